@@ -68,7 +68,7 @@ def ingest_log(spark: SparkSession, settings: IngestSettings) -> IngestReport:
         lines.withColumn("run_no", F.lit(settings.run_no).cast("int")), settings.rules, index.schema
     )
     # Only the text of a quarantined line is needed again, and it is the bulk of each row.
-    kept_text = F.when(F.col("reason").isNotNull() & F.lit(settings.quarantine_path is not None), F.col("line"))
+    kept_text = F.when((F.col("reason") != events.LATE) & F.lit(settings.quarantine_path is not None), F.col("line"))
 
     with cached(events.after_high_water(screened.withColumn("line", kept_text), marks)) as judged:
         counters, report, new_span = _count(judged)
@@ -76,8 +76,7 @@ def ingest_log(spark: SparkSession, settings: IngestSettings) -> IngestReport:
             rows = events.flatten_events(judged.where(F.col("reason").isNull()), index.schema)
             index.append(_not_yet_stored(rows, index, marks, new_span))
         if settings.quarantine_path is not None:
-            refused = events.rejected_lines(judged).where(F.col("reason") != "late")
-            SnapshotTable(spark, settings.quarantine_path).replace(refused)
+            SnapshotTable(spark, settings.quarantine_path).replace(events.rejected_lines(judged))
     marks_of(index).replace(events.raise_marks(marks, counters))
     log.info("ingested %s into %s: %s", settings.log_path, settings.index_path, report)
     return report

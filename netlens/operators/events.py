@@ -72,6 +72,8 @@ FIELDS_BY_TYPE = {
 KEYED_TYPES = ("alert", "anomaly")
 # Rejections that point to a faulty sensor. The others are routine and count as skipped.
 INVALID_REASONS = (NOT_OBJECT, "bad_timestamp", "bad_port")
+# A blank line is neither kept, nor counted, nor quarantined. A late one is counted but not quarantined.
+BLANK, LATE = "blank", "late"
 
 
 @dataclass(frozen=True)
@@ -100,7 +102,7 @@ class EventRules:
 
 
 def screen_lines(lines: DataFrame, rules: EventRules = EventRules(), target: StructType = EVENT_INDEX) -> DataFrame:
-    """Parse the non-blank log lines and judge each one.
+    """Parse the log lines and judge each one.
 
     Adds the ``event`` struct, its ``event_time`` and the ``reason`` for rejecting it, which is null for a line
     to keep. Any typed event with a valid time has an ``event_time``, kept or not, because all of them show how
@@ -108,13 +110,14 @@ def screen_lines(lines: DataFrame, rules: EventRules = EventRules(), target: Str
     """
     taken = {*lines.columns, *SENSOR_EVENT.names, *EVENT_INDEX.names}
     schema = StructType(SENSOR_EVENT.fields + [field for field in target if field.name not in taken])
-    parsed = parse_objects(lines.where(F.col("line").rlike(r"[^ \t\r\n]")), "line", schema)
+    parsed = parse_objects(lines, "line", schema)
 
     event_type = F.col("parsed.event_type")
     timed = evaluated_once(parsed, event_time=F.when(is_filled(event_type), parse_iso_time("parsed.timestamp")))
     rule_key = _rule_key(event_type, F.col("parsed.alert.signature_id"), F.col("parsed.anomaly.event"))
+    unreadable = F.when(F.col("line").rlike(r"[^ \t\r\n]"), F.col("defect")).otherwise(BLANK)
     reason = (
-        F.when(F.col("defect").isNotNull(), F.col("defect"))
+        F.when(F.col("defect").isNotNull(), unreadable)
         .when(~is_filled(event_type) | ~is_filled("parsed.timestamp"), "missing_field")
         .when(F.col("event_time").isNull(), "bad_timestamp")
         .when(F.col("event_time") <= EPOCH, "too_old")
@@ -199,7 +202,7 @@ def ingest_events(lines: DataFrame, rules: EventRules = EventRules(), target: St
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
     """The refused lines, unchanged, each with the first reason that applies."""
-    return screened.where(F.col("reason").isNotNull()).select("line_no", "sensor", "reason", "line")
+    return screened.where(~F.col("reason").isin(BLANK, LATE)).select("line_no", "sensor", "reason", "line")
 
 
 def filter_allow_deny(events: DataFrame, lists: DataFrame) -> DataFrame:
@@ -225,7 +228,7 @@ def filter_allow_deny(events: DataFrame, lists: DataFrame) -> DataFrame:
 
 def after_high_water(screened: DataFrame, marks: DataFrame, by: Sequence[str] = ("sensor",)) -> DataFrame:
     """Give each line its ``mark``, and reject as ``late`` the kept lines that are not strictly newer."""
-    late = F.when(F.col("event_time") <= F.col("mark"), "late")
+    late = F.when(F.col("event_time") <= F.col("mark"), LATE)
     return Lookup(marks, by).attach(screened).withColumn("reason", F.coalesce("reason", late))
 
 
@@ -234,9 +237,9 @@ def outcome_counts() -> list[Column]:
     reason = F.col("reason")
     return [
         F.count_if(reason.isNull()).alias("processed"),
-        F.count_if(~reason.isin(*INVALID_REASONS)).alias("skipped"),
+        F.count_if(~reason.isin(BLANK, *INVALID_REASONS)).alias("skipped"),
         F.count_if(reason.isin(*INVALID_REASONS)).alias("invalid"),
-        F.count_if(reason == "late").alias("late"),
+        F.count_if(reason == LATE).alias("late"),
     ]
 
 

@@ -57,7 +57,9 @@ def train_model(alerts: DataFrame, prior_strength: float = 2.0) -> LogisticRegre
 def score_alerts(alerts: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """``(alert_id, score, label)``: the estimated chance of a false positive, beside the analyst's mark if any."""
     described = alerts.withColumns({**_features(), "label": analyst_label()})
-    return model.transform(_hashed(described)).select("alert_id", vector_to_array("probability")[1].alias("score"), "label")
+    # The last digits depend on the order in which tasks finished during the fit.
+    score = F.round(vector_to_array("probability")[1], 6)
+    return model.transform(_hashed(described)).select("alert_id", score.alias("score"), "label")
 
 
 def area_under_roc(scored: DataFrame) -> float | None:

@@ -9,15 +9,16 @@ WITH kept AS (
     WHERE reason IS NULL
 )
 SELECT line_no, sensor, event_us // 1000 AS timestamp_ms,
-    TRY_CAST((event -> '$.flow_id')::TEXT AS BIGINT) AS flow_id, event ->> '$.in_iface' AS in_iface, event_type,
+    TRY_CAST(regexp_extract(json_extract(event, '$.flow_id'), '^-?\d+$') AS BIGINT) AS flow_id,
+    event ->> '$.in_iface' AS in_iface, event_type,
     ips[1] AS src_ip, ports[1] AS src_port, ips[2] AS dest_ip, ports[2] AS dest_port,
     ips[client] AS client_ip, ports[client] AS client_port,
     ips[3 - client] AS server_ip, ports[3 - client] AS server_port,
     event ->> '$.proto' AS proto, alert ->> '$.action' AS alert_action,
-    TRY_CAST((alert -> '$.gid')::TEXT AS INT) AS alert_gid,
-    TRY_CAST((alert -> '$.signature_id')::TEXT AS INT) AS alert_signature_id,
-    TRY_CAST((alert -> '$.rev')::TEXT AS INT) AS alert_rev,
+    TRY_CAST(regexp_extract(json_extract(alert, '$.gid'), '^-?\d+$') AS INT) AS alert_gid,
+    TRY_CAST(regexp_extract(json_extract(alert, '$.signature_id'), '^-?\d+$') AS INT) AS alert_signature_id,
+    TRY_CAST(regexp_extract(json_extract(alert, '$.rev'), '^-?\d+$') AS INT) AS alert_rev,
     if(event_type = 'alert', alert ->> '$.signature', event ->> '$.anomaly.event') AS event_signature,
     if(event_type = 'alert', alert ->> '$.category', event ->> '$.anomaly.type') AS event_category,
-    TRY_CAST((alert -> '$.severity')::TEXT AS INT) AS alert_severity, event ->> '$.app_proto' AS app_proto
+    TRY_CAST(regexp_extract(json_extract(alert, '$.severity'), '^-?\d+$') AS INT) AS alert_severity, event ->> '$.app_proto' AS app_proto
 FROM kept

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -23,6 +24,26 @@ def ago(**span: float) -> datetime:
     return AS_OF - timedelta(**span)
 
 
+@contextmanager
+def configured(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    for name, value in overrides.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as it stands, which is the final adaptive one once the rows have been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def table(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> DataFrame:
     """A table from dicts; fields that a dict leaves out are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
