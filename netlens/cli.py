@@ -8,15 +8,21 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
+from functools import partial
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from netlens.functions.times import TimeRange
 from netlens.jobs import alert_outbox, alert_triage, event_ingest, host_poll, ipam_sync, metric_load, metric_sync
+from netlens.jobs.event_reports import export_events, refresh_dashboard
 from netlens.jobs.incident_sync import sync_incidents
 from netlens.jobs.inventory_sync import sync_inventory
+from netlens.jobs.response_import import import_responses
+from netlens.operators import dashboards
 from netlens.operators.checks import host_list
 from netlens.operators.events import EVENT_INDEX, KEYED_TYPES, EventRules
 from netlens.operators.incidents import DEFAULT_PROJECT
@@ -27,11 +33,14 @@ from netlens.operators.metrics import METRIC_INDEX
 from netlens.operators.scorecard import Lookbacks
 from netlens.operators.subnets import Privacy
 from netlens.plans.catalog import QUERIES
+from netlens.schemas import SUBNET_LOOKUP
 from netlens.session import open_session
+from netlens.sources import lookup_files
 from netlens.sources.event_log import LAYOUTS, RAW, stream_event_log
 from netlens.sources.index import ROTATIONS, Index
+from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.stored_lookups import alert_routes
-from netlens.sources.tables import read_table, table_path
+from netlens.sources.tables import read_table
 from netlens.streaming.events import stream_event_counts, stream_event_ingest
 from netlens.streaming.hosts import stream_alert_levels, stream_connections
 from netlens.streaming.incidents import stream_incidents
@@ -159,6 +168,54 @@ def _stream_event_counts(spark: SparkSession, args: Namespace) -> StreamingQuery
     return stream_event_counts(lines, args.out, _stream_settings(args), _event_rules(args))
 
 
+_EVENT_LOOKBACK = _option("--lookback", "minutes of events to read", type=_minutes, default=dashboards.LOOKBACK)
+
+
+@_command(
+    "refresh-dashboard",
+    *(_INDEX, _OUT, _NOW, _EVENT_LOOKBACK),
+    _option("--bucket", "minutes per bar of the time chart", type=_minutes, default=dashboards.BUCKET),
+)
+def _refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the intrusion dashboard's charts from the event index."""
+    whole_bars = TimeRange.before(args.now, args.lookback).widened(args.bucket)
+    refresh_dashboard(Index.open(spark, args.index), args.out, whole_bars, args.bucket)
+
+
+@_command("export-events", _INDEX, _OUT, _NOW, _EVENT_LOOKBACK)
+def _export_events(spark: SparkSession, args: Namespace) -> None:
+    """Export recent events as JSON documents of positional rows."""
+    export_events(Index.open(spark, args.index), args.out, TimeRange.before(args.now, args.lookback))
+
+
+@_command("import-responses", _required("--responses", "folder of files laid out as <kind>/<origin>/<name>"), _DATA)
+def _import_responses(spark: SparkSession, args: Namespace) -> None:
+    """Build the host, item, history, subnet and address tables from saved API responses."""
+    import_responses(spark, args.responses, args.data)
+
+
+_LOOKUP_FILES = (
+    _required("--lookup", "path of the stored lookup"),
+    _required("--files", "the lookup's file, or folder of files"),
+    _option("--form", "the form of the files", choices=lookup_files.FORMS, default=lookup_files.CSV),
+)
+
+
+@_command("import-lookup", *_LOOKUP_FILES, _list("--columns", "the lookup's columns", default=SUBNET_LOOKUP.names[1:]))
+def _import_lookup(spark: SparkSession, args: Namespace) -> None:
+    """Replace a stored lookup with the content of CSV files or lookup documents."""
+    rows = lookup_files.read_lookup(spark, args.files, args.form, args.columns)
+    SnapshotTable(spark, args.lookup).replace_if_changed(rows.withColumnRenamed("row_pos", "row_no"))
+
+
+@_command("export-lookup", *_LOOKUP_FILES, _option("--order", "the column that orders the rows", default="row_no"))
+def _export_lookup(spark: SparkSession, args: Namespace) -> None:
+    """Write a stored lookup as CSV files or lookup documents."""
+    rows = SnapshotTable(spark, args.lookup).read()
+    export = lookup_files.LookupExport(rows, PurePosixPath(args.lookup).stem, rows.drop(args.order).columns, args.order)
+    export.write(args.files, args.form)
+
+
 @_command(
     "sync-metrics",
     *(_DATA, _INDEX, _NOW, _IPS),
@@ -281,8 +338,9 @@ def _sync_incidents(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-incidents", _DATA, _ARRIVALS, _STORE, _PROJECT, *_STREAM)
 def _stream_incidents(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Open and comment on incidents as alerts arrive."""
-    alerts, tracker_path = stream_table(spark, args.arrivals, "alerts"), table_path(args.data, "incidents")
-    return stream_incidents(alerts, tracker_path, args.store, _stream_settings(args), args.project)
+    alerts = stream_table(spark, args.arrivals, "alerts")
+    read_tracked = partial(read_table, data_dir=args.data, name="incidents")
+    return stream_incidents(alerts, read_tracked, args.store, _stream_settings(args), args.project)
 
 
 @_command("queue-alerts", _DATA, _OUT, _BASE_URL, _PROJECT)

@@ -35,7 +35,8 @@ def queue_alerts(
     """Queue each alert for the destinations of its routes, one folder per destination; return the number added."""
     outbox = routed_outbox(alerts.sparkSession, outbox_path)
     # Bodies are far larger than alerts, so they are rendered only after the comparison with the outbox.
-    queued = outbox.append(messages.render_routed(outbox.missing(messages.route_alerts(alerts, routes)), project, console))
+    fresh = outbox.missing(messages.route_alerts(alerts, routes))
+    queued = outbox.append(messages.render_routed(fresh, project, console))
     log.info("queued %d messages in %s", queued, outbox_path)
     return queued
 

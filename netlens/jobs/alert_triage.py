@@ -27,10 +27,10 @@ class TriageReport:
 
 
 def triage_alerts(alerts: DataFrame, model_path: str, since: datetime) -> TriageReport:
-    """Learn from the alerts before ``since``, save the model in a new folder, and score the rest with the saved model."""
-    is_old = F.col("ts") < since
-    triage.train_model(alerts.where(is_old).distinct()).save(model_path)
-    scored = checkpoint(triage.score_alerts(alerts.where(~is_old).distinct(), LogisticRegressionModel.load(model_path)))
+    """Learn from the alerts before ``since``, save the model in a new folder, and score the rest with it as saved."""
+    old, new = (triage.describe_alerts(alerts.where(part)) for part in (F.col("ts") < since, F.col("ts") >= since))
+    triage.train_model(old).save(model_path)
+    scored = checkpoint(triage.score_alerts(new, LogisticRegressionModel.load(model_path)))
     quality = triage.area_under_roc(scored)
     summary = json.dumps({"scored_since": since.isoformat(), "area_under_roc": quality})
     files.create_text(alerts.sparkSession, f"{model_path}/quality.json", summary)

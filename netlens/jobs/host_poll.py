@@ -66,4 +66,4 @@ def refresh_problems(
     ).select("host_ip", "item", "priority", "value")
     table = SnapshotTable(alerts.sparkSession, problems_path)
     table.replace(raised)
-    return table.read(raised.schema)
+    return table.read()

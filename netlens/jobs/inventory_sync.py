@@ -13,7 +13,11 @@ log = logging.getLogger(__name__)
 
 
 def sync_inventory(
-    hosts: DataFrame, items: DataFrame, lookup_path: str, links: MonitorLinks = MonitorLinks(), allow_empty: bool = False
+    hosts: DataFrame,
+    items: DataFrame,
+    lookup_path: str,
+    links: MonitorLinks = MonitorLinks(),
+    allow_empty: bool = False,
 ) -> str:
     """Create or replace the lookup if it differs; return ``created``, ``replaced`` or ``unchanged``.
 

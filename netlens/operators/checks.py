@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import datetime, timedelta
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -160,23 +161,25 @@ def profile_peer_counts(flows: DataFrame, profiles: ProfileMatcher, privacy: Pri
 
     The client counts are of distinct addresses. The server is the host itself, so its counts are 0 or 1.
     """
-    served = filter_by_endpoint(flows.select("window_end", *CONVERSATION).distinct(), hosts, SERVER)
+    served = hosts.matching(flows.select("window_end", *CONVERSATION), [SERVER]).distinct()
     clients = (
         profiles.flag_allowed(served)
-        .groupBy(*HOST_WINDOW, CLIENT)
+        .groupBy(F.col(SERVER).alias("host_ip"), "window_end", CLIENT)
         .agg(F.bool_or("allowed").alias("matched"), F.bool_or(~F.col("allowed")).alias("unmatched"))
     )
-    clients = privacy.flag(privacy.flag(clients, CLIENT, "client_private"), "host_ip", "server_private")
-
-    counts = []
-    for verdict in ("matched", "unmatched"):
-        for side in ("client", "server"):
-            private = F.col(f"{side}_private")
-            for scope, in_scope in (("public", ~private), ("private", private)):
-                seen = F.col(verdict) & in_scope
-                count = F.count_if(seen & is_filled(CLIENT)) if side == "client" else F.bool_or(seen).cast("long")
-                counts.append(count.alias(f"{verdict}_{side}_{scope}"))
-    return clients.groupBy(*HOST_WINDOW).agg(*counts)
+    verdicts, scopes = ("matched", "unmatched"), {"public": ~F.col("private"), "private": F.col("private")}
+    client_counts = (
+        F.count_if(F.col(verdict) & in_scope & is_filled(CLIENT)).alias(f"{verdict}_client_{scope}")
+        for verdict, (scope, in_scope) in product(verdicts, scopes.items())
+    )
+    server_counts = {
+        f"{verdict}_server_{scope}": (F.col(verdict) & in_scope).cast("long")
+        for verdict, (scope, in_scope) in product(verdicts, scopes.items())
+    }
+    any_flow = (F.bool_or(verdict).alias(verdict) for verdict in verdicts)
+    windows = privacy.flag(clients, CLIENT).groupBy(*HOST_WINDOW).agg(*client_counts, *any_flow)
+    names = map("_".join, product(verdicts, ("client", "server"), scopes))
+    return privacy.flag(windows, "host_ip").withColumns(server_counts).select(*HOST_WINDOW, *names)
 
 
 def distinct_peers(flows: DataFrame, hosts: Lookup) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from netlens.functions.ip import ADDRESS_BITS, cidr_length
 from netlens.functions.times import bucket_start
 from netlens.operators.ranking import top_rows
-from netlens.operators.subnets import SubnetMatcher
+from netlens.operators.subnets import lookup_cidr
+
+LOOKBACK, BUCKET = timedelta(hours=24), timedelta(minutes=30)
 
 
 def top_values(events: DataFrame, name: str, limit: int, *further: Column) -> DataFrame:
@@ -21,7 +23,7 @@ def top_values(events: DataFrame, name: str, limit: int, *further: Column) -> Da
 
 def top_signatures(events: DataFrame, limit: int = 50) -> DataFrame:
     """The most frequent signatures, each with the type of its earliest event."""
-    first_type = F.min_by("event_type", F.struct("timestamp_ms", "line_no")).alias("event_type")
+    first_type = F.min(F.struct("timestamp_ms", "line_no", "event_type"))["event_type"].alias("event_type")
     return top_values(events, "event_signature", limit, first_type)
 
 
@@ -48,11 +50,7 @@ def keep_top_categories(rows: DataFrame, name: str, limit: int = 10, weight: str
 
 
 def events_over_time(
-    events: DataFrame,
-    by: str = "event_type",
-    interval: timedelta = timedelta(minutes=5),
-    series: int = 10,
-    limit: int = 100,
+    events: DataFrame, by: str = "event_type", interval: timedelta = BUCKET, series: int = 10, limit: int = 100
 ) -> DataFrame:
     """Events per time bucket for the most frequent values of ``by``, newest bucket first."""
     start = bucket_start(F.timestamp_millis("timestamp_ms"), interval).alias("bucket_start")
@@ -64,10 +62,10 @@ def events_over_time(
 
 def subnet_exposure(events: DataFrame, subnet_lookup: DataFrame) -> DataFrame:
     """Events, signatures and clients per targeted subnet. Servers in no subnet form one row of nulls."""
-    subnets = SubnetMatcher(subnet_lookup.where(cidr_length("cidr") < ADDRESS_BITS), ["cidr", "name"])
+    subnets = subnet_lookup.where(cidr_length("cidr") < ADDRESS_BITS)
     needed = events.select("server_ip", "client_ip", "event_type", "event_signature", "timestamp_ms")
     return (
-        subnets.attach(needed, "server_ip")
+        lookup_cidr(needed, "server_ip", subnets, ["cidr", "name"])
         .groupBy("cidr", "name")
         .agg(
             F.count("*").alias("events"),

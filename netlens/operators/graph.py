@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netlens.operators.lookup import Lookup
+from netlens.operators.lookup import HotKeyLookup, Lookup
 from netlens.workspace import observed, write_through
 
 _HOPS_BETWEEN_COMPACTIONS = 10
@@ -21,17 +21,26 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     only logarithmically many, and a hub's neighbours are never gathered in one place.
     """
     labelled = vertices.withColumn("component", F.col("vertex"))
-    ends = F.explode(F.array("source", "target"))
     for turn in count():
         edges, size = observed(_undirected(edges), edges=F.count("*"))
         edges = write_through(edges)
         if size.get["edges"] == 0:
             return labelled
-        neighbourhoods = edges.withColumn("vertex", ends).withColumn("neighbour", ends)
-        lowest = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(turn)))
-        leaders = Lookup(neighbourhoods.groupBy("vertex").agg(lowest.alias("leader")), ["vertex"])
+        leaders = _choose_leaders(edges, turn)
         edges = _follow(_follow(edges, leaders, "source"), leaders, "target")
         labelled = _follow(labelled, leaders, "component")
+        if not leaders.fits_broadcast:
+            labelled = write_through(labelled)
+
+
+def _choose_leaders(edges: DataFrame, turn: int) -> Lookup:
+    ends = F.explode(F.array("source", "target"))
+    neighbourhoods = edges.withColumn("vertex", ends).withColumn("neighbour", ends)
+    lowest = F.min_by("neighbour", F.xxhash64("neighbour", F.lit(turn)))
+    nearest = HotKeyLookup(neighbourhoods.groupBy("vertex").agg(lowest.alias("leader")), ["vertex"])
+    # Two further steps downhill bring most vertices to a local minimum, which saves more than half of the turns.
+    descent = _follow(_follow(nearest.entries.toDF("vertex", "reached"), nearest, "reached"), nearest, "reached")
+    return HotKeyLookup(descent.toDF("vertex", "leader"), ["vertex"])
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -49,7 +58,7 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     A breadth-first search from all origins at once, with one pass over the edges per hop.
     """
     edges = write_through(edges.select("source", "target").distinct())
-    frontier = Lookup(origins.select("vertex", F.col("vertex").alias("origin")).distinct(), ["vertex"])
+    frontier = HotKeyLookup(origins.select("vertex", F.col("vertex").alias("origin")).distinct(), ["vertex"])
     reached = frontier.entries.withColumn("hops", F.lit(0))
     for hops in count(1):
         if frontier.is_empty:
@@ -58,5 +67,5 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
             reached = write_through(reached)
         steps = frontier.attach(edges, ["source"], how="inner")
         arrivals = steps.groupBy(F.col("target").alias("vertex")).agg(F.min("origin").alias("origin"))
-        frontier = Lookup(arrivals.join(reached, "vertex", "left_anti"), ["vertex"])
+        frontier = HotKeyLookup(arrivals.join(reached, "vertex", "left_anti"), ["vertex"])
         reached = reached.unionByName(frontier.entries.withColumn("hops", F.lit(hops)))

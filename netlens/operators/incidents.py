@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from netlens.functions.columns import all_of, any_of, or_else
 from netlens.functions.text import compose, empty_to_null
 from netlens.operators.endpoints import ENDPOINTS, as_pattern, under_each_pattern
-from netlens.operators.lookup import Lookup
+from netlens.operators.lookup import HotKeyLookup
 from netlens.operators.messages import MISSING, UNNAMED_ALERT
 from netlens.schemas import INCIDENTS, LONG, TEXT, extended, record
 from netlens.workspace import checkpoint, observed
@@ -83,7 +83,8 @@ class IncidentMatcher:
 
     def actions(self, incidents: DataFrame) -> DataFrame:
         """For each alert, one ``open`` row or its ``comment`` rows. ``incidents`` must include the new ones."""
-        openings = incidents.select(F.col("opened_by").alias("alert_id"), "issue_key").join(self._alerts, "alert_id", "semi")
+        opened = incidents.select(F.col("opened_by").alias("alert_id"), "issue_key")
+        openings = opened.join(self._alerts, "alert_id", "semi")
         comments = self.comments(incidents).drop("ts")
         return openings.withColumn("action", F.lit(OPEN)).unionByName(comments.withColumn("action", F.lit(COMMENT)))
 
@@ -94,7 +95,7 @@ class IncidentMatcher:
         earliest = F.timestamp_micros(F.lit(self._earliest).cast("long"))
         candidates = incidents.where((F.col("project") == self.project) & self._open_at(earliest))
         state = ["status_category", "created", "closed_at"] if self.at_alert_time else []
-        by_trouble = Lookup(_findable(candidates.select(*_TROUBLE, "issue_key", "opened_by", *state)), _TROUBLE)
+        by_trouble = HotKeyLookup(_findable(candidates.select(*_TROUBLE, "issue_key", "opened_by", *state)), _TROUBLE)
 
         opened_earlier = F.col("opened_by") < F.col("alert_id")
         if self.at_alert_time:

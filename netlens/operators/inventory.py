@@ -13,7 +13,6 @@ from netlens.functions.ip import ip_number
 from netlens.functions.text import compose, empty_to_null, is_filled
 from netlens.operators.lookup import Lookup
 from netlens.operators.ranking import first_per_key, top_rows
-from netlens.schemas import LONG, record, texts
 
 # Codes used by the monitoring system.
 ICMP_INTERFACE, SNMP_INTERFACE = "1", "2"
@@ -21,7 +20,6 @@ MAIN_INTERFACE = "1"
 HOST_STATUSES = {"0": "Enabled", "1": "Disabled"}
 
 ATTRIBUTES = ("hostname", "host_type", "host_group", "icmp_url", "graph_url", "os", "serial_no", "notes", "status")
-INVENTORY = record(hostid=LONG, **texts("ip", *ATTRIBUTES))
 
 
 @dataclass(frozen=True)
@@ -122,7 +120,9 @@ def device_fields() -> dict[str, Column]:
     }
 
 
-def with_saved_fields(devices: DataFrame, inventory: DataFrame, fields: Mapping[str, Column] | None = None) -> DataFrame:
+def with_saved_fields(
+    devices: DataFrame, inventory: DataFrame, fields: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Give sightings their derived ``fields`` and, in a single join, all inventory attributes."""
     derived = devices.withColumns(dict(device_fields() if fields is None else fields)).drop("additional")
     return inventory_by_ip(inventory).attach(derived)

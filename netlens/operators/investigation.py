@@ -11,7 +11,7 @@ from netlens.functions.columns import all_of, any_of
 from netlens.functions.text import is_filled, says_true
 from netlens.operators import graph
 from netlens.operators.endpoints import ENDPOINTS, as_pattern, under_each_pattern
-from netlens.operators.lookup import Lookup
+from netlens.operators.lookup import HotKeyLookup
 from netlens.operators.trailing import trailing_counts
 from netlens.workspace import checkpoint
 
@@ -55,7 +55,7 @@ def endpoint_clusters(alerts: DataFrame) -> DataFrame:
     clusters = members.groupBy("component").agg(
         F.min("vertex").alias("cluster_id"), F.count("*").alias("cluster_size"), F.sum("alerts").alias("cluster_alerts")
     )
-    described = Lookup(clusters, ["component"]).attach(members, how="inner")
+    described = HotKeyLookup(clusters, ["component"]).attach(members, how="inner")
     return described.select(F.col("vertex").alias("ip"), "cluster_id", "cluster_size", "cluster_alerts")
 
 

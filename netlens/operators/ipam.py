@@ -6,7 +6,7 @@ are local to a source. ``pos`` is the order in which rows were fetched.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -78,7 +78,9 @@ def judge_addresses(addresses: DataFrame, subnets: DataFrame, rules: AddressFilt
     return attach_subnets(addresses, subnets).withColumn("decision", decision.otherwise(KEPT))
 
 
-def filter_ipam_addresses(addresses: DataFrame, subnets: DataFrame, rules: AddressFilter = AddressFilter()) -> DataFrame:
+def filter_ipam_addresses(
+    addresses: DataFrame, subnets: DataFrame, rules: AddressFilter = AddressFilter()
+) -> DataFrame:
     """The addresses that ``rules`` keep, with their subnet's details."""
     return judge_addresses(addresses, subnets, rules).where(F.col("decision") == KEPT).drop("decision", "has_subnet")
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
+from pyspark.sql.types import AtomicType, StringType, StructField, VariantType
 
-from netlens.functions.columns import ColumnOrName, all_of, column
+from netlens.functions.columns import ColumnOrName, all_of, column, or_else
 from netlens.workspace import checkpoint, observed
 
 BROADCAST_BYTES_SETTING = "spark.netlens.lookup.broadcastBytes"
@@ -17,7 +17,8 @@ SALTS_SETTING = "spark.netlens.lookup.salts"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _DEFAULT_SALTS = 8
-_ROW_OVERHEAD_BYTES = 32
+_ROW_BYTES, _FIELD_BYTES = 32, 8
+_HOT_SHARE = 0.002
 
 
 class Lookup:
@@ -28,27 +29,27 @@ class Lookup:
     is taken up front:
 
     * Within the broadcast limit, the entries are broadcast and the large side does not move.
-    * Beyond it, both sides are shuffled on the keys and a salt, which divides every hot key among several
-      tasks. The salt also gives each side an exchange of its own. Adaptive execution needs that to split
-      what is still skewed; it leaves a join alone whose input comes straight from an aggregation.
+    * Beyond it, both sides are shuffled on the keys and a salt, which divides every key among several tasks. The
+      salt also gives each side an exchange of its own. Adaptive execution needs that to split what is still
+      skewed; it leaves a join alone whose input comes straight from an aggregation.
 
     Null keys match nothing; wrap the key in a struct to have nulls match. Entries may share a key, in which
     case a row comes out once for each.
     """
 
     def __init__(self, entries: DataFrame, keys: Sequence[str]) -> None:
-        row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-        entries, size = observed(entries, rows=F.count("*"), bytes=F.sum(row_bytes))
+        row_bytes = sum(map(_field_bytes, entries.schema), F.lit(_ROW_BYTES).cast("long"))
+        entries, size = observed(entries, bytes=or_else(F.sum(row_bytes), 0))
         self.keys = list(keys)
         self.entries = checkpoint(entries)
-        measured = size.get
-        self.is_empty: bool = measured["rows"] == 0
-        self.fits_broadcast: bool = (measured["bytes"] or 0) <= _broadcast_limit(entries.sparkSession)
+        total_bytes = size.get["bytes"]
+        self.is_empty: bool = total_bytes == 0
+        self.fits_broadcast: bool = total_bytes <= _broadcast_limit(entries.sparkSession)
 
     def narrowed(self, condition: Column) -> Lookup:
         """The entries that satisfy ``condition``. They are measured again only if the whole was too large."""
         if not self.fits_broadcast:
-            return Lookup(self.entries.where(condition), self.keys)
+            return type(self)(self.entries.where(condition), self.keys)
         part = copy.copy(self)
         part.entries = self.entries.where(condition)
         return part
@@ -69,21 +70,50 @@ class Lookup:
         hidden = [f"_lookup_key_{place}" for place in range(len(self.keys))]
         renamed = dict(zip(self.keys, hidden))
         entries = self.entries.toDF(*(renamed.get(name, prefix + name) for name in self.entries.columns))
-        conditions = [column(own) == F.col(key) for own, key in zip(on or self.keys, hidden, strict=True)]
+        own_keys = [column(own) for own in on or self.keys]
+        conditions = [own == F.col(key) for own, key in zip(own_keys, hidden, strict=True)]
         if provided is not None:
             conditions.append(provided)
         if self.fits_broadcast:
             return rows.join(F.broadcast(entries), all_of(conditions), how).drop(*hidden)
 
-        salts = int(rows.sparkSession.conf.get(SALTS_SETTING, str(_DEFAULT_SALTS)))
-        copies = entries.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        conditions.append(_salt(rows, salts) == F.col("_lookup_salt"))
+        row_salts, entry_salts = self._salt_counts(rows, own_keys, hidden)
+        copies = entries.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), entry_salts - 1)))
+        conditions.append(F.pmod(_content_hash(rows), row_salts).cast("int") == F.col("_lookup_salt"))
         return rows.join(copies.hint("merge"), all_of(conditions), how).drop("_lookup_salt", *hidden)
 
     def matching(self, rows: DataFrame, on: Sequence[ColumnOrName] | None = None) -> DataFrame:
         """The rows that have an entry, each once."""
         return self.attach(rows, on, how="left_semi")
 
+    def _salt_counts(self, rows: DataFrame, own_keys: list[Column], entry_keys: list[str]) -> tuple[Column, Column]:
+        """The number of salts for a row's key and for an entry's key, which must agree for equal keys."""
+        salts = F.lit(int(rows.sparkSession.conf.get(SALTS_SETTING, str(_DEFAULT_SALTS))))
+        return salts, salts
+
+
+class HotKeyLookup(Lookup):
+    """A lookup with about as many entries as the table joined to it, where copying every entry would cost too much.
+
+    When it is too large to broadcast, one extra pass over the rows finds their hot keys, 500 at most. Only those
+    are salted, and over all tasks. The rows should therefore be cheap to read again, and cannot be a stream.
+    """
+
+    def _salt_counts(self, rows: DataFrame, own_keys: list[Column], entry_keys: list[str]) -> tuple[Column, Column]:
+        typed = (own.cast(self.entries.schema[key].dataType) for own, key in zip(own_keys, self.keys))
+        row_hash, entry_hash = F.xxhash64(*typed), F.xxhash64(*entry_keys)
+        hot = rows.select(row_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.when(row_hash.isin(hot), tasks).otherwise(1), F.when(entry_hash.isin(hot), tasks).otherwise(1)
+
+
+def _field_bytes(field: StructField) -> Column | int:
+    if isinstance(field.dataType, StringType):
+        return or_else(F.octet_length(field.name), 0) + _FIELD_BYTES
+    if isinstance(field.dataType, AtomicType):
+        return _FIELD_BYTES
+    return or_else(F.octet_length(F.to_json(field.name)), 0) + _FIELD_BYTES
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
@@ -91,11 +121,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _salt(rows: DataFrame, salts: int) -> Column:
-    """A salt taken from the row's content, so that a retried task sends each row the same way."""
+def _content_hash(rows: DataFrame) -> Column:
+    """Salts come from a row's content, not from chance, so that a retried task sends each row the same way."""
     scalars = [
         field.name
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return F.pmod(F.xxhash64(F.lit(salts), *scalars), F.lit(salts)).cast("int")
+    return F.xxhash64(F.lit(0), *scalars)

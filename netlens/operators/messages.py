@@ -203,14 +203,18 @@ def _ticket_body(project: str, detailed: bool = True) -> Column:
 def render_chat_blocks(alerts: DataFrame, console: Console = Console()) -> DataFrame:
     """A chat message per alert row: its ``header``, four ``field_values`` and the ``body``."""
     return for_display(alerts, console).select(
-        "alert_id", _chat_header().alias("header"), F.array(*CHAT_FIELDS).alias("field_values"), _chat_body().alias("body")
+        "alert_id",
+        _chat_header().alias("header"),
+        F.array(*CHAT_FIELDS).alias("field_values"),
+        _chat_body().alias("body"),
     )
 
 
 def render_adaptive_cards(messages: DataFrame, console: Console = Console()) -> DataFrame:
     """A card per normalised webhook message, styled by its severity."""
     linked = label_severity(messages).withColumn("alert_url", console.alert_url(or_else("message_id", "")))
-    return linked.select("payload_id", "title", "style", "severity_label", "threshold_label", _card_body().alias("body"))
+    body = _card_body().alias("body")
+    return linked.select("payload_id", "title", "style", "severity_label", "threshold_label", body)
 
 
 def render_incidents(alerts: DataFrame, project: str, console: Console = Console(), detailed: bool = True) -> DataFrame:
@@ -228,7 +232,7 @@ def render_comments(matches: DataFrame, console: Console = Console()) -> DataFra
     """The comment that tells an incident of a recurrence, for each row of ``(alert_id, issue_key, ts)``."""
     notice = _paragraph(compose("The alert fired again at ", F.col("time_text"), "."))
     body = render_json({"body": _document(notice, _paragraph("Open the alert", link="alert_url"))})
-    linked = matches.select("alert_id", "issue_key", iso_text("ts").alias("time_text"), console.alert_url().alias("alert_url"))
+    linked = matches.withColumns({"time_text": iso_text("ts"), "alert_url": console.alert_url()}).drop("ts")
     return linked.withColumn("body", body)
 
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else, recode
 from netlens.functions.numbers import decimal_number, round_exact
-from netlens.functions.times import epoch_ms
-from netlens.operators.lookup import Lookup
+from netlens.functions.text import is_filled
+from netlens.functions.times import bucket_start, epoch_ms, shift
+from netlens.operators.lookup import HotKeyLookup, Lookup
 from netlens.operators.parsing import evaluated_once
 from netlens.operators.ranking import last_per_key
 from netlens.schemas import DOUBLE, LONG, TEXT, record
@@ -178,15 +179,21 @@ def coverage_gaps(samples: DataFrame) -> DataFrame:
     )
 
 
-def metrics_at_alerts(alerts: DataFrame, rows: DataFrame) -> DataFrame:
-    """For each side of each alert, the metric row of that address in the minute in which the alert fired."""
+def metrics_at_alerts(alerts: DataFrame, samples: DataFrame, addresses: Lookup) -> DataFrame:
+    """For each side of each alert, the aligned metrics of that address in the minute in which the alert fired.
+
+    Only the slots that some alert asks for are aligned.
+    """
+    slot = shift(bucket_start("ts", timedelta(seconds=SLOT_SECONDS)), timedelta(seconds=SLOT_OFFSET))
     sides = (
-        alerts.select("alert_id", "alert_name", F.unix_millis("ts").alias("fired_ms"), "client_ip", "server_ip")
-        .withColumnsRenamed({"client_ip": "client", "server_ip": "server"})
-        .unpivot(["alert_id", "alert_name", "fired_ms"], ["client", "server"], "side", "ip")
+        alerts.withColumns({"slot": slot, "client": F.col("client_ip"), "server": F.col("server_ip")})
+        .unpivot(["alert_id", "alert_name", "slot"], ["client", "server"], "side", "ip")
+        .where(is_filled("ip"))
     )
-    minutes = Lookup(rows.withColumn("minute", _minute("timestamp_ms")).drop("timestamp_ms"), ["ip", "minute"])
-    found = minutes.attach(sides, ["ip", _minute("fired_ms")], how="inner")
+    asked = Lookup(sides.select("ip", "slot").distinct().join(addresses.entries, "ip"), ["hostid", "slot"])
+    aligned = asof_nearest(asked.matching(with_slots(samples))).dropna(how="all", subset=list(METRIC_NAMES))
+    answers = HotKeyLookup(asked.attach(aligned, how="inner"), ["ip", "slot"])
+    found = answers.attach(sides, how="inner")
     return found.select("alert_id", "side", "alert_name", "ip", "hostname", *METRIC_NAMES).distinct()
 
 

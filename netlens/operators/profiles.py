@@ -10,7 +10,7 @@ from netlens.functions import ip
 from netlens.functions.columns import all_of, or_else
 from netlens.functions.numbers import whole_number
 from netlens.functions.text import empty_to_null, is_filled
-from netlens.operators.lookup import Lookup
+from netlens.operators.lookup import HotKeyLookup, Lookup
 from netlens.schemas import BOOLEAN, INT, record
 
 CONVERSATION = ("client_ip", "server_ip", "server_port", "protocol")
@@ -45,19 +45,21 @@ class ProfileMatcher:
             )
             .select(F.struct(*CONVERSATION).alias("conversation"), "profile_names", "strict_names")
         )
-        named = Lookup(names, ["conversation"]).attach(flows, [F.struct(*CONVERSATION)])
+        named = HotKeyLookup(names, ["conversation"]).attach(flows, [F.struct(*CONVERSATION)])
         none = F.array().cast("array<string>")
         return named.withColumns({column: F.coalesce(column, none) for column in ("profile_names", "strict_names")})
 
     def flag_allowed(self, conversations: DataFrame) -> DataFrame:
         """Add ``allowed``, true if any profile matches, to rows that are already distinct."""
-        probes = self._probe(conversations, "left")
-        return probes.groupBy(*conversations.columns).agg(F.bool_or(F.col("_rule_name").isNotNull()).alias("allowed"))
+        hit = F.col("_rule_name").isNotNull()
+        # One probe keeps the row present; the other misses need not reach the aggregation.
+        probes = self._probe(conversations, "left").where(hit | (or_else("_shape_no", 0) == 0))
+        return probes.groupBy(*conversations.columns).agg(F.bool_or(hit).alias("allowed"))
 
     def _probe(self, conversations: DataFrame, how: str) -> DataFrame:
         numbers = {"_client": ip.ip_number("client_ip"), "_server": ip.ip_number("server_ip")}
         shapes = F.from_json(F.lit(self._shapes_json), ArrayType(_SHAPE))
-        probes = conversations.withColumns(numbers).withColumn("_shape", F.explode_outer(shapes))
+        probes = conversations.withColumns(numbers).select("*", F.posexplode_outer(shapes).alias("_shape_no", "_shape"))
         port = F.col("server_port")
         rest = all_of(
             F.col(bound).isNull() | accepts

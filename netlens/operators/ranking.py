@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import ColumnOrName
 from netlens.operators.lookup import Lookup
-from netlens.workspace import checkpoint
+from netlens.workspace import checkpoint, write_through
 
 PAGE_SIZE = 50_000
 
@@ -82,14 +82,15 @@ def paginate(
     )
 
 
-def page_results(rows: DataFrame, order: Sequence[ColumnOrName], limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
-    """One page of an ordered result, with each row's ``row_pos`` in the whole.
+class OrderedResult:
+    """A result that is sorted and stored once, from which a client then fetches any pages it likes.
 
-    ``OFFSET`` passes all skipped rows through one task, so it serves only near the top.
+    ``LIMIT`` with ``OFFSET`` would run the query again for each page and pass all skipped rows through one task.
     """
-    if offset + limit <= 2 * PAGE_SIZE:
-        numbered = top_rows(rows, order, offset + limit).withColumn("row_pos", F.col("position").cast("long") - 1)
-    else:
-        numbered = number_rows(rows, order)
-    page = numbered.where(F.col("row_pos").between(offset, offset + limit - 1))
-    return page.select(*rows.columns, "row_pos").orderBy("row_pos")
+
+    def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> None:
+        self.rows = write_through(number_rows(rows, order))
+
+    def page(self, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
+        """The rows of one page in order, each with its ``row_pos``. Parquet statistics skip all others."""
+        return self.rows.where(F.col("row_pos").between(offset, offset + limit - 1)).orderBy("row_pos")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netlens.functions import ip
-from netlens.functions.text import compose, is_filled
+from netlens.functions.text import is_filled
 from netlens.functions.times import utc_date
 from netlens.operators.profiles import CONVERSATION, ProfileMatcher
 from netlens.operators.ranking import top_rows
@@ -77,7 +77,7 @@ def suggest_profiles(
     )
     rules, total = observed(rules, flow_rows=F.sum("flow_rows"))
     conditions = ["client_cidr", "server_cidr", "port_from", "port_to", "protocol"]
-    name = compose(F.col("protocol"), " ", F.col("port_from"), " from ", F.col("client_cidr"), " to ", F.col("server_cidr"))
+    name = F.format_string("%s %d from %s to %s", "protocol", "port_from", "client_cidr", "server_cidr")
     named = checkpoint(rules).select(name.alias("name"), *conditions, "conversations", "flow_rows")
     best = top_rows(named, [F.desc("flow_rows"), *conditions], limit)
     return best.withColumn("flow_share", F.col("flow_rows") / (total.get["flow_rows"] or 1))

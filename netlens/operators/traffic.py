@@ -76,7 +76,9 @@ def group_matrix(flows: DataFrame, inventory: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_services(flows: DataFrame, profiles: ProfileMatcher, privacy: Privacy, applications: DataFrame) -> DataFrame:
+def unmatched_services(
+    flows: DataFrame, profiles: ProfileMatcher, privacy: Privacy, applications: DataFrame
+) -> DataFrame:
     """Per service and protocol, the traffic that no profile allows and how many of its clients are public."""
     conversations = (
         flows.where(is_filled("server_ip"))

@@ -10,76 +10,82 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else
 from netlens.functions.times import micros
-from netlens.operators.lookup import Lookup
+from netlens.operators.lookup import HotKeyLookup
 
 _SEGMENT = timedelta(seconds=10)
+_KINDS = ("entries", "expiries")
 
 
 def trailing_counts(probes: DataFrame, events: DataFrame, keys: Sequence[str], lookback: timedelta) -> DataFrame:
-    """Add to each probe the number of ``events`` with its keys and a ``ts`` in ``[ts - lookback, ts)``.
+    """Add to each probe the number of ``events`` with its ``keys`` and a time in ``[ts - lookback, ts)``.
 
     Also adds ``first_event`` and ``last_event``, null without events. Keys must not be null, and event rows that
     are equal in all columns count once.
 
-    An interval join would grow with the square of a busy key. This is a sweep instead: an event enters at its time
-    and expires one lookback later, and a probe reads the running balance. The balance is the sum of two running
-    totals, one within ten-second segments and one over them, so what a task sorts for one key is bounded by the
+    An interval join would grow with the square of a busy key. Instead, each key's time is cut into lanes one
+    lookback long. An event enters in one lane and expires at the same offset in the next. A probe sees exactly the
+    entries before it and the expiries from it onwards in its own lane, which are two running totals. These are
+    taken within ten-second segments and then over the segments, so what a task sorts for one key is bounded by the
     clock and not by the key's share of the rows.
     """
     span, at = micros(lookback), F.col("at")
+    lane_key = [*keys, _floor(at, span)]
     probes = probes.withColumn("at", F.unix_micros("ts"))
-    relevant = _near_probes(events.withColumn("at", F.unix_micros("ts")).drop("ts"), probes, keys, span).distinct()
-
-    steps = relevant.select(*keys, F.posexplode(F.array(at, at + span)).alias("step", "at"))
-    moments = (
-        steps.unionByName(probes.select(*keys, "at"), allowMissingColumns=True)
-        .groupBy(*keys, "at")
-        .agg(F.count_if(F.col("step") == 0).alias("entered"), F.count_if(F.col("step") == 1).alias("expired"))
-        .select(
-            *keys,
-            "at",
-            _floor(at, micros(_SEGMENT)).alias("segment"),
-            (F.col("entered") - F.col("expired")).alias("change"),
-            F.when(F.col("entered") > 0, at).alias("entry"),
-            F.when(F.col("expired") > 0, at).alias("expiry"),
-        )
+    probed = probes.select(*lane_key).toDF(*keys, "lane_start").distinct()
+    # Numbering the lanes drops the events that no probe sees, and leaves only whole numbers to shuffle and sort.
+    lanes = HotKeyLookup(probed.withColumn("lane", F.monotonically_increasing_id()), probed.columns)
+    probes = lanes.attach(probes, lane_key, how="inner")
+
+    entry = F.unix_micros("ts")
+    steps = events.select("*", F.posexplode(F.array(entry, entry + span)).alias("step", "at")).drop("ts")
+    steps = lanes.attach(steps, lane_key, how="inner").drop(*keys).distinct()
+    marks = steps.select("lane", "at", "step").unionByName(probes.select("lane", "at"), allowMissingColumns=True)
+    return probes.join(_readings(marks, span), ["lane", "at"]).drop("lane", "at")
+
+
+def _readings(marks: DataFrame, span: int) -> DataFrame:
+    """What a probe would see at each distinct ``lane`` and ``at``. Step 0 marks an entry and step 1 an expiry."""
+    at = F.col("at")
+    moments = marks.groupBy("lane", "at").agg(*(F.count_if(F.col("step") == n).alias(k) for n, k in enumerate(_KINDS)))
+    for kind, event_time in zip(_KINDS, (at, at - span)):
+        time = F.when(F.col(kind) > 0, event_time)
+        moments = moments.withColumns({f"first_{kind}": time, f"last_{kind}": time})
+    moments = moments.withColumn("segment", _floor(at, micros(_SEGMENT)))
+    segments = moments.groupBy("lane", "segment").agg(
+        *(total.alias(name) for kind in _KINDS for name, total in _totals(kind).items())
     )
-    segments = moments.groupBy(*keys, "segment").agg(
-        F.sum("change").alias("change"), F.max("entry").alias("entry"), F.min("expiry").alias("expiry")
-    )
-    # An event that expires at the probe's own moment still counts, so the near search starts at that moment.
-    near = moments.select(*keys, "segment", "at", _sweep([*keys, "segment"], "at", expiries_from=0).alias("near"))
-    far = segments.select(*keys, "segment", _sweep(keys, "segment", expiries_from=1).alias("far"))
 
-    count = or_else("near.balance", 0) + or_else("far.balance", 0)
-    readings = near.join(far, [*keys, "segment"]).select(
-        *keys,
+    # An event that expires at the probe's own moment still counts, so the near search includes that moment.
+    near = moments.select("lane", "segment", "at", _seen(["lane", "segment"], "at", expiries_from=0).alias("near"))
+    far = segments.select("lane", "segment", _seen(["lane"], "segment", expiries_from=1).alias("far"))
+    return near.join(far, ["lane", "segment"]).select(
+        "lane",
         "at",
-        count.alias("events"),
-        F.timestamp_micros(F.when(count > 0, F.coalesce("near.expiry", "far.expiry") - span)).alias("first_event"),
-        F.timestamp_micros(F.when(count > 0, F.coalesce("near.entry", "far.entry"))).alias("last_event"),
+        (F.col("near.events") + F.col("far.events")).alias("events"),
+        F.timestamp_micros(F.least("near.first", "far.first")).alias("first_event"),
+        F.timestamp_micros(F.greatest("near.last", "far.last")).alias("last_event"),
     )
-    return probes.join(readings, [*keys, "at"]).drop("at")
-
-
-def _floor(instant: Column, width: int) -> Column:
-    return instant - F.pmod(instant, F.lit(width))
 
 
-def _near_probes(events: DataFrame, probes: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
-    """Drop the events that no probe can see. A lookback lies within two epoch-aligned stretches of its length."""
-    stretch = _floor(F.col("at"), span)
-    wanted = probes.select(*keys, F.explode(F.array(stretch - span, stretch)).alias("stretch")).distinct()
-    return Lookup(wanted, [*keys, "stretch"]).matching(events, [*keys, stretch])
+def _totals(kind: str) -> dict[str, Column]:
+    return {kind: F.sum(kind), f"first_{kind}": F.min(f"first_{kind}"), f"last_{kind}": F.max(f"last_{kind}")}
 
 
-def _sweep(within: Sequence[str], order: str, expiries_from: int) -> Column:
-    """The balance and last entry before a row, and the next expiry from ``expiries_from`` rows on."""
-    before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _seen(within: Sequence[str], order: str, expiries_from: int) -> Column:
+    """Count, first and last time of the entries before a row and of the expiries from ``expiries_from`` rows on."""
+    group = Window.partitionBy(*within)
+    before = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     # Spark evaluates a frame that runs to the end anew for every row, so the order is reversed instead.
-    onwards = Window.partitionBy(*within).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -expiries_from)
+    onwards = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -expiries_from)
+    frames = zip(_KINDS, (before, onwards))
+    running = ([total.over(frame) for total in _totals(kind).values()] for kind, frame in frames)
+    counts, firsts, lasts = zip(*running)
     return F.struct(
-        F.sum("change").over(before).alias("balance"),
-        F.max("entry").over(before).alias("entry"),
-        F.min("expiry").over(onwards).alias("expiry"),
+        sum(or_else(count, 0) for count in counts).alias("events"),
+        F.least(*firsts).alias("first"),
+        F.greatest(*lasts).alias("last"),
     )
+
+
+def _floor(instant: Column, width: int) -> Column:
+    return instant - F.pmod(instant, F.lit(width))

@@ -5,58 +5,59 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else, recode
-from netlens.workspace import checkpoint
+from netlens.workspace import checkpoint, observed
 
+FEATURES = ("rule", "rule_type", "severity", "level", "client_net", "server_net")
+
+_LEADING_PART = r"\A[^.:]*"
 _HASH_BUCKETS = 2**16
 _SCORE_STEPS = 10_000
 
 
-def _features() -> dict[str, Column]:
-    """What is known when an alert fires. Analysts' marks come later, so they must never be among these."""
-    known = {
-        "rule": F.col("alert_name"),
-        "rule_type": F.col("rule_type"),
-        "severity": F.lower("severity"),
-        "level": F.lower("threshold_level"),
-        "client_net": F.regexp_extract("client_ip", r"\A[^.:]*", 0),
-        "server_net": F.regexp_extract("server_ip", r"\A[^.:]*", 0),
-    }
-    return {name: or_else(value, "") for name, value in known.items()}
-
+def describe_alerts(alerts: DataFrame) -> DataFrame:
+    """Each distinct alert as its ``alert_id``, its features, and its ``label``.
 
-def analyst_label() -> Column:
-    """1 for an alert marked as a false positive, 0 for one marked as real, null for any other mark."""
-    return recode(F.lower("false_positive"), {"true": 1.0, "false": 0.0})
+    Features are what is known when an alert fires; analysts' marks come later and must never be among them. The
+    label is 1 for an alert marked as a false positive, 0 for one marked as real, and null for any other mark.
+    """
+    features = (
+        F.col("alert_name"),
+        F.col("rule_type"),
+        F.lower("severity"),
+        F.lower("threshold_level"),
+        F.regexp_extract("client_ip", _LEADING_PART, 0),
+        F.regexp_extract("server_ip", _LEADING_PART, 0),
+    )
+    label = recode(F.lower("false_positive"), {"true": 1.0, "false": 0.0})
+    named = (or_else(value, "").alias(name) for name, value in zip(FEATURES, features, strict=True))
+    return alerts.select("alert_id", *named, label.alias("label")).distinct()
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    return FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(_features()), outputCol="features").transform(rows)
+    return FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=list(FEATURES), outputCol="features").transform(rows)
 
 
-def train_model(alerts: DataFrame, prior_strength: float = 2.0) -> LogisticRegressionModel:
-    """Fit a logistic regression to the labelled ones among distinct alerts.
+def train_model(described: DataFrame, prior_strength: float = 2.0) -> LogisticRegressionModel:
+    """Fit a logistic regression to the labelled ones among described alerts.
 
     All features are categories, so the alerts are first folded into weighted combinations, and the optimiser's
     many passes run over those. ``prior_strength`` pulls the weights of rarely seen values towards zero.
     """
-    features = _features()
-    examples = alerts.withColumns({**features, "label": analyst_label()}).where(F.col("label").isNotNull())
-    combinations = examples.groupBy(*features, "label").agg(F.count("*").cast("double").alias("weight"))
     # One featureless example of each label keeps the fit defined when the marks are all alike or absent.
-    prior = alerts.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"), F.lit(1.0).alias("weight"))
-    training = checkpoint(combinations.unionByName(prior, allowMissingColumns=True))
-    penalty = prior_strength / training.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return regression.fit(_hashed(training))
+    prior = described.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
+    examples = described.dropna(subset=["label"]).unionByName(prior, allowMissingColumns=True)
+    combinations, total = observed(examples.groupBy(*FEATURES, "label").count(), examples=F.sum("count"))
+    training = _hashed(checkpoint(combinations))
+    penalty = prior_strength / total.get["examples"]
+    return LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=15).fit(training)
 
 
-def score_alerts(alerts: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+def score_alerts(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """``(alert_id, score, label)``: the estimated chance of a false positive, beside the analyst's mark if any."""
-    described = alerts.withColumns({**_features(), "label": analyst_label()})
     # The last digits depend on the order in which tasks finished during the fit.
     score = F.round(vector_to_array("probability")[1], 6)
     return model.transform(_hashed(described)).select("alert_id", score.alias("score"), "label")

@@ -16,7 +16,7 @@ from netlens.operators.incidents import DEFAULT_PROJECT, IncidentMatcher
 from netlens.operators.sets import union_relaxed
 from netlens.plans import AS_OF
 from netlens.sources.stored_lookups import alert_routes
-from netlens.sources.tables import read_table, table_path
+from netlens.sources.tables import read_table
 from netlens.streaming.incidents import stream_incidents
 from netlens.streaming.replay import replay_table
 from netlens.workspace import new_folder
@@ -36,7 +36,8 @@ def incident_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle the alerts as a stream against the incidents open when each fired, and return the queued actions."""
     store = IncidentStore(spark, new_folder(spark, "incidents"))
-    start = partial(stream_incidents, tracker_path=table_path(data_dir, "incidents"), store_path=store.path)
+    read_tracked = partial(read_table, data_dir=data_dir, name="incidents")
+    start = partial(stream_incidents, read_tracked=read_tracked, store_path=store.path)
     replay_table(spark, data_dir, "alerts", "alert_id", start)
     return store.outbox.read()
 

@@ -127,7 +127,8 @@ def host_stream_alert_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_stream_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's distinct private and public peers per half hour, kept current from a stream."""
     path = new_folder(spark, "connections")
-    start = partial(live.stream_connections, privacy=_privacy(spark, data_dir), hosts=_hosts(spark, data_dir), path=path)
+    privacy, hosts = _privacy(spark, data_dir), _hosts(spark, data_dir)
+    start = partial(live.stream_connections, privacy=privacy, hosts=hosts, path=path)
     replay_table(spark, data_dir, "flows", "flow_id", start)
     return live.connection_table(spark, path).read()
 

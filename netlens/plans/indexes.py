@@ -79,4 +79,5 @@ def flow_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_result_page(spark: SparkSession, data_dir: str, limit: int = ranking.PAGE_SIZE, offset: int = 0) -> DataFrame:
     """Fetch one page of that list, with all columns."""
-    return ranking.page_results(read_table(spark, data_dir, "flows").distinct(), _newest_flows_first(), limit, offset)
+    flows = read_table(spark, data_dir, "flows").distinct()
+    return ranking.OrderedResult(flows, _newest_flows_first()).page(limit, offset)

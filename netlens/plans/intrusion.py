@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ from netlens.operators import dashboards, events
 from netlens.operators.parsing import spread
 from netlens.plans import AS_OF
 from netlens.schemas import INT, extended
-from netlens.sources.batch_export import export_batches, to_inject_batches
+from netlens.sources.batch_export import export_batches, to_event_batches
 from netlens.sources.event_log import SHIPPED, ship_event_log, stream_event_log
 from netlens.sources.index import Index
 from netlens.sources.snapshots import SnapshotTable
@@ -28,8 +28,6 @@ from netlens.streaming.replay import deliveries, replay_table
 from netlens.streaming.running import StreamSettings
 from netlens.workspace import checkpoint, new_folder
 
-DASHBOARD_LOOKBACK = timedelta(hours=24)
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ids_log"), "line_no")
@@ -40,7 +38,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_day(spark: SparkSession, data_dir: str, now: datetime) -> DataFrame:
-    return _events(spark, data_dir).where(TimeRange.before(now, DASHBOARD_LOOKBACK).contains_ms("timestamp_ms"))
+    return _events(spark, data_dir).where(TimeRange.before(now, dashboards.LOOKBACK).contains_ms("timestamp_ms"))
 
 
 def _new_index(spark: SparkSession, folder: str, schema: StructType = events.EVENT_INDEX) -> Index:
@@ -76,7 +74,7 @@ def ids_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = events.rejected_lines(events.screen_lines(_lines(spark, data_dir)))
     quarantine = SnapshotTable(spark, new_folder(spark, "quarantine"))
     quarantine.replace(rejected)
-    return quarantine.read(rejected.schema)
+    return quarantine.read()
 
 
 def ids_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +92,7 @@ def ids_allow_deny(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ids_export_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each sensor's events in time order as JSON documents of 500 positional rows."""
-    columns = [name for name in events.EVENT_INDEX.names if name not in ("line_no", "sensor")]
-    batches = to_inject_batches(_events(spark, data_dir), "ids_events", columns, ["sensor"], tie_break=["line_no"])
-    return export_batches(batches, new_folder(spark, "event-export"))
+    return export_batches(to_event_batches(_events(spark, data_dir)), new_folder(spark, "event-export"))
 
 
 def ids_stream_ingest(spark: SparkSession, data_dir: str, rotations: int = 3) -> DataFrame:
@@ -119,7 +115,7 @@ def ids_stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ids_events_over_time(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Events per half hour and type over the last day, newest first."""
-    return dashboards.events_over_time(_last_day(spark, data_dir, now), interval=timedelta(minutes=30))
+    return dashboards.events_over_time(_last_day(spark, data_dir, now))
 
 
 def ids_top_signatures(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

@@ -34,7 +34,7 @@ def inventory_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the host records into a new stored inventory lookup, and return it."""
     path = new_folder(spark, "inventory")
     sync_inventory(_hosts(spark, data_dir), read_table(spark, data_dir, "mon_items"), path)
-    return SnapshotTable(spark, path).read(inventory.INVENTORY)
+    return SnapshotTable(spark, path).read()
 
 
 def host_export_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,7 +101,9 @@ def metric_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_metric_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load, latency and loss of each alert's endpoints in the minute it fired."""
-    return metrics.metrics_at_alerts(read_table(spark, data_dir, "alerts"), metric_minute_align(spark, data_dir))
+    monitored = _monitored(spark, data_dir)
+    samples = monitored.cleaner.clean(_history(spark, data_dir))
+    return metrics.metrics_at_alerts(read_table(spark, data_dir, "alerts"), samples, monitored.addresses)
 
 
 def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH responses AS (
         CASE WHEN kind LIKE '%response' THEN body -> '$.result'
             WHEN (body -> '$.success')::TEXT = 'true' THEN body -> '$.data' END AS listed
     FROM json_payloads
-    WHERE kind IN ('host_response', 'history_response', 'sections', 'vlans', 'vrfs', 'l2domains', 'devices', 'tags')
+    WHERE kind IN ('host_response', 'item_response', 'history_response',
+        'subnets', 'addresses', 'sections', 'vlans', 'vrfs', 'l2domains', 'devices', 'tags')
 )
 SELECT kind, count(*) FILTER (json_type(listed) = 'ARRAY') AS succeeded,
     count(*) FILTER (NOT is_broken AND json_type(listed) IS DISTINCT FROM 'ARRAY') AS failed,

@@ -48,6 +48,11 @@ def to_inject_batches(
     return batches.withColumn("body", render_json(body)).drop("ordered")
 
 
+def to_event_batches(events: DataFrame) -> DataFrame:
+    """Documents for rows of the event index. Sensor and line number group and order the rows but are not sent."""
+    return to_inject_batches(events, "ids_events", events.drop("sensor", "line_no").columns, ["sensor"], ["line_no"])
+
+
 def export_batches(batches: DataFrame, path: str) -> DataFrame:
     """Write the documents to a new export folder, one JSON record each, and return what the folder holds."""
     batches.write.json(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -17,17 +18,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
+def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The last parts of the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or ()) > 0
-
-
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside ``folder``; none if it is absent."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    return (status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

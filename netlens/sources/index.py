@@ -66,7 +66,7 @@ class Index:
         return F.timestamp_millis(self.time_field) if self._time_in_ms else F.col(self.time_field)
 
     def is_empty(self) -> bool:
-        return not files.matches_any(self.spark, f"{self.path}/{PERIOD}=*")
+        return not any(files.matching_names(self.spark, f"{self.path}/{PERIOD}=*"))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the index's fields, in its order and types. Fields that ``rows`` lack are null."""

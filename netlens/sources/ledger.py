@@ -39,7 +39,7 @@ class Ledger:
         return written.get["rows"]
 
     def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """The rows whose keys are not stored. ``among`` is a filter that they all satisfy; it spares reading the rest."""
+        """The rows whose keys are not stored. ``among``, a filter that they all satisfy, spares reading the rest."""
         stored = self.read() if among is None else self.read().where(among)
         return rows.join(stored.select(*self.keys), list(self.keys), "left_anti")
 

@@ -8,20 +8,23 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from netlens.functions.columns import or_else, recode
 from netlens.functions.numbers import whole_number
 from netlens.operators.parsing import evaluated_once, parse_objects
+from netlens.operators.ranking import number_rows
 from netlens.schemas import ANY_JSON, BOOLEAN, HOST_FIELDS, TEXT, record, texts
 
 log = logging.getLogger(__name__)
 
-HOST_RESPONSE, HISTORY_RESPONSE = "host_response", "history_response"
-MONITORING_KINDS = (HOST_RESPONSE, HISTORY_RESPONSE)
+# The monitoring system answers with {result: [...]}, and the address databases with {success, data: [...]}.
+MONITORING_KINDS = HOST_RESPONSE, ITEM_RESPONSE, HISTORY_RESPONSE = "host_response", "item_response", "history_response"
+SUBNET_RESPONSE, ADDRESS_RESPONSE = "subnets", "addresses"
 IPAM_KINDS = ("sections", "vlans", "vrfs", "l2domains", "devices", "tags")
+RESPONSE_KINDS = (*MONITORING_KINDS, SUBNET_RESPONSE, ADDRESS_RESPONSE, *IPAM_KINDS)
 
 # Elements are typed one by one after unwrapping, so that an odd one cannot spoil its neighbours.
 _RESPONSE = record(result=ArrayType(ANY_JSON), success=BOOLEAN, data=ArrayType(ANY_JSON))
@@ -32,6 +35,19 @@ _DEVICE = record(ip=TEXT, additional=MapType(TEXT, TEXT))
 _MAX_CLOCK = 10**11 - 1
 
 
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One payload for each file ``<folder>/<kind>/<origin>/<name>``, numbered in the order of the paths."""
+    steps = F.split("_metadata.file_path", "/")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.element_at(steps, -3).alias("kind"),
+        F.element_at(steps, -2).alias("origin"),
+        F.col("value").alias("body"),
+    )
+    return number_rows(files, ["file_path"]).withColumnRenamed("row_pos", "payload_id").drop("file_path")
+
+
 def of_kind(payloads: DataFrame, kinds: Sequence[str], schema: StructType) -> DataFrame:
     """The payloads of these kinds with their bodies parsed; see ``parse_objects`` for the added columns."""
     return parse_objects(payloads.where(F.col("kind").isin(*kinds)), "body", schema)
@@ -44,14 +60,14 @@ def _responses(payloads: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return of_kind(payloads, kinds, _RESPONSE).withColumn("elements", elements)
 
 
-def _elements(payloads: DataFrame, kinds: Sequence[str], place: str, schema: StructType) -> DataFrame:
-    listed = _responses(payloads, kinds).select(
-        "payload_id", "kind", "origin", F.posexplode("elements").alias(place, "raw")
-    )
-    return evaluated_once(listed, element=F.col("raw").try_cast(schema))
+def read_elements(payloads: DataFrame, kinds: Sequence[str], schema: StructType) -> DataFrame:
+    """Each ``element`` of the successful responses of these kinds, typed by ``schema``, with its ``place`` from 0."""
+    listed = F.posexplode("elements").alias("place", "raw")
+    rows = _responses(payloads, kinds).select("payload_id", "kind", "origin", listed)
+    return evaluated_once(rows, element=F.col("raw").try_cast(schema)).drop("raw")
 
 
-def payload_outcomes(payloads: DataFrame, kinds: Sequence[str] = MONITORING_KINDS + IPAM_KINDS) -> DataFrame:
+def payload_outcomes(payloads: DataFrame, kinds: Sequence[str] = RESPONSE_KINDS) -> DataFrame:
     """Per kind of response, how many ``succeeded``, ``failed`` (an error reply) or are ``broken`` (no object)."""
     broken, succeeded = F.col("defect").isNotNull(), F.col("elements").isNotNull()
     return (
@@ -66,22 +82,25 @@ def payload_outcomes(payloads: DataFrame, kinds: Sequence[str] = MONITORING_KIND
     )
 
 
-def log_outcomes(payloads: DataFrame, kinds: Sequence[str]) -> None:
-    """Log one line for each of ``kinds`` with its counts of good, failed and broken responses."""
-    for outcome in payload_outcomes(payloads, kinds).collect():
+def log_outcomes(payloads: DataFrame, kinds: Sequence[str]) -> set[str]:
+    """Log the counts of good, failed and broken responses for each of ``kinds``; return the kinds with a good one."""
+    outcomes = payload_outcomes(payloads, kinds).collect()
+    for outcome in outcomes:
         log.info("%(kind)s: %(succeeded)d succeeded, %(failed)d failed, %(broken)d broken", outcome.asDict())
+    return {outcome.kind for outcome in outcomes if outcome.succeeded}
 
 
 def read_host_export(payloads: DataFrame) -> DataFrame:
     """The host records in saved responses, nested like the host table but with ``hostid`` as text."""
-    return _elements(payloads, [HOST_RESPONSE], "host_pos", _HOST).select("payload_id", "host_pos", "element.*")
+    hosts = read_elements(payloads, [HOST_RESPONSE], _HOST)
+    return hosts.select("payload_id", F.col("place").alias("host_pos"), "element.*")
 
 
 def read_history_export(payloads: DataFrame) -> DataFrame:
     """The samples in saved responses. Ids and clocks that are not plain digits are null; values stay text."""
-    samples = _elements(payloads, [HISTORY_RESPONSE], "sample_pos", _SAMPLE).select(
+    samples = read_elements(payloads, [HISTORY_RESPONSE], _SAMPLE).select(
         "payload_id",
-        "sample_pos",
+        F.col("place").alias("sample_pos"),
         whole_number("element.itemid", max_digits=18).alias("itemid"),
         whole_number("element.clock", max_digits=18).alias("clock"),
         "element.value",
@@ -97,9 +116,9 @@ def read_ipam_export(payloads: DataFrame) -> DataFrame:
         return F.col("element")[name]
 
     labels = {"vlans": field("number"), "devices": field("hostname"), "tags": field("type")}
-    return _elements(payloads, IPAM_KINDS, "entry_pos", _IPAM_ENTRY).select(
+    return read_elements(payloads, IPAM_KINDS, _IPAM_ENTRY).select(
         "payload_id",
-        "entry_pos",
+        F.col("place").alias("entry_pos"),
         "kind",
         whole_number("origin").cast("int").alias("source_rank"),
         recode("kind", {"vlans": field("vlanId")}, default=field("id")).alias("entry_id"),

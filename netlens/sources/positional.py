@@ -63,7 +63,8 @@ def read_named_batches(bodies: DataFrame, schema: StructType) -> DataFrame:
     Fields that a document lacks are null. Rows without a usable value for the first field are left out.
     """
     context = [name for name in bodies.columns if name != "body"]
-    places = F.struct(*((F.array_position("parsed.columns", name) - 1).cast("int").alias(name) for name in schema.names))
+    found = ((F.array_position("parsed.columns", name) - 1).cast("int").alias(name) for name in schema.names)
+    places = F.struct(*found)
     rows = (
         parse_objects(bodies, "body", _BATCH)
         .select(*context, "parsed.rows", places.alias("places"))

@@ -39,10 +39,13 @@ class SnapshotTable:
         folders = (self._folder(version) for version in sorted(self._versions(), reverse=True))
         return next((folder for folder in folders if files.exists(self.spark, f"{folder}/_SUCCESS")), None)
 
-    def read(self, schema_if_absent: StructType) -> DataFrame:
-        """The current rows with the columns they were stored with, or no rows if nothing is stored."""
-        folder = self.current_folder()
-        return self.spark.read.parquet(folder) if folder else empty_table(self.spark, schema_if_absent)
+    def read(self, schema_if_absent: StructType | None = None) -> DataFrame:
+        """The current rows with the columns they were stored with. Given a schema, an absent table is empty."""
+        if folder := self.current_folder():
+            return self.spark.read.parquet(folder)
+        if schema_if_absent is None:
+            raise FileNotFoundError(f"no complete version is stored in {self.path}")
+        return empty_table(self.spark, schema_if_absent)
 
     def replace(self, rows: DataFrame) -> None:
         folder = self._folder(max(self._versions(), default=0) + 1)
@@ -56,7 +59,7 @@ class SnapshotTable:
         if self.current_folder() is None:
             self.replace(rows)
             return "created"
-        stored = self.read(rows.schema)
+        stored = self.read()
         if stored.dtypes == rows.dtypes and snapshot_diff(rows, stored).isEmpty():
             return "unchanged"
         if not allow_empty and rows.isEmpty():
@@ -65,7 +68,7 @@ class SnapshotTable:
         return "replaced"
 
     def _versions(self) -> list[int]:
-        found = map(_VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.path))
+        found = map(_VERSION_FOLDER.fullmatch, files.matching_names(self.spark, f"{self.path}/version-*"))
         return [int(match[1]) for match in found if match]
 
     def _folder(self, version: int) -> str:

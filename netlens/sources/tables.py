@@ -1,10 +1,14 @@
-"""A folder of telemetry tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""A folder of telemetry tables, each named ``<table>.parquet``.
+
+A table is a Parquet file, a folder of them, or a snapshot table, so that what one job stores another can read.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from netlens import schemas
+from netlens.sources.snapshots import SnapshotTable
 
 TABLES = {
     "flows": schemas.FLOWS,
@@ -28,4 +32,5 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table against its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    return spark.read.schema(TABLES[name]).parquet(SnapshotTable(spark, path).current_folder() or path)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from netlens.jobs.incident_sync import sync_incidents
 from netlens.operators.incidents import DEFAULT_PROJECT
-from netlens.schemas import INCIDENTS
 from netlens.streaming.running import StreamSettings
 
 
 def stream_incidents(
-    alerts: DataFrame, tracker_path: str, store_path: str, settings: StreamSettings, project: str = DEFAULT_PROJECT
+    alerts: DataFrame,
+    read_tracked: Callable[[SparkSession], DataFrame],
+    store_path: str,
+    settings: StreamSettings,
+    project: str = DEFAULT_PROJECT,
 ) -> StreamingQuery:
     """Keep the incident table and the outbox current from alerts that arrive in ``alert_id`` order.
 
@@ -22,7 +27,6 @@ def stream_incidents(
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        tracked = batch.sparkSession.read.schema(INCIDENTS).parquet(tracker_path)
-        sync_incidents(batch, tracked, store_path, project, at_alert_time=True)
+        sync_incidents(batch, read_tracked(batch.sparkSession), store_path, project, at_alert_time=True)
 
     return settings.start(alerts.writeStream.foreachBatch(handle))

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from netlens.functions.times import TimeRange, micros
 from netlens.operators.ranking import last_per_key
 from netlens.schemas import LONG
+from netlens.sources import files
 from netlens.sources.index import Index
 from netlens.sources.tables import TABLES
 
@@ -69,6 +70,8 @@ class LiveTable:
         fields = [StructField(field.name, field.dataType) for field in aggregation.schema]
         schema = StructType([*fields, StructField(REVISION, LONG)])
         index = Index.create(self.spark, self.path, schema, time_field=self.keys[-1])
+        if not index.is_empty() and not files.exists(self.spark, settings.checkpoint_path):
+            raise ValueError(f"{self.path} was written under another checkpoint, whose revisions would hide new ones")
 
         def store(changed: DataFrame, batch_id: int) -> None:
             index.append(changed.withColumn(REVISION, F.lit(batch_id)))

@@ -17,7 +17,7 @@ IPS = GOOD_IPS * 2 + [None, "", "-", "::1", "10.0.0.01", "10.0.0.1\n", " 10.0.0.
 CIDRS = ["0.0.0.0/0", "10.9.9.9/8", "10.0.0.0/15", "10.0.0.0/16", "10.0.0.0/17", "10.0.0.0/23", "10.0.0.0/24"]
 CIDRS += ["10.0.0.1/30", "10.0.0.0/30", "10.0.0.2/31", "10.0.0.1/32", "128.0.0.0/1", "255.255.255.255/32"]
 BAD_CIDRS = ["10.0.0.0/33", "10.0.0.0/08", "10.0.0.0", "::/0", " 10.0.0.0/8", "10.0.0.0/8\n", ""]
-TEXTS = [None, "", "a", "A", " a ", 'say "hi", \\ ok', "two\r\nlines\n", "żółć 夜 😀", "￿", "[x]", "50% *~+"]
+TEXTS = [None, "", "a", "A", " a ", 'say "hi", \\ ok', "two\r\nlines\n", "żółć 夜 😀", chr(0xFFFF), "[x]", "50% *~+"]
 ALERT_NAMES = ["Horizontal Scan"] * 3 + ["High Client Network Latency", "Alert", "", None, 'a "b"\n\\ 😀*~']
 SEVERITIES = ["Critical", "HIGH", "high", "Medium", "low", "Info", " High", "very HIGH", "unknown", "", None]
 LEVELS = ["Critical", "Major", "minor", "Odd", "", None]
@@ -202,10 +202,12 @@ def _payload(draw: _Draw, number: int) -> dict:
 
     def host() -> dict | None:
         record = _host(draw, draw.randrange(5))
-        return draw.choice([record | {"hostid": str(record["hostid"]), "inventory": record["inventory"] or []}] * 8 + [None])
+        as_exported = record | {"hostid": str(record["hostid"]), "inventory": record["inventory"] or []}
+        return draw.choice([as_exported] * 8 + [None])
 
     def sample() -> dict:
-        return draw.sparse(itemid=["1", "007", "-1", "9" * 19], clock=["1741500000", "9" * 11, "1" * 12, ""], value=TEXTS)
+        clocks = ["1741500000", "9" * 11, "1" * 12, ""]
+        return draw.sparse(itemid=["1", "007", "-1", "9" * 19], clock=clocks, value=TEXTS)
 
     def cells(columns: list[str]) -> list:
         times = [epoch_ms(AS_OF) - 60_000 * minutes + 715 for minutes in (1, 2, 21)] * 2 + ["1", 1.0, None]
@@ -225,7 +227,8 @@ def _payload(draw: _Draw, number: int) -> dict:
         "metric_batch": draw.sparse(columns=[shuffled], rows=[draw.some(lambda: cells(shuffled), 5)]),
         "device": draw.sparse(ip=IPS, additional=[draw.sparse(Hostname=TEXTS, status=TEXTS, Status=TEXTS), [], None]),
         "alert_message": draw.sparse(id=TEXTS, name=TEXTS, Name=TEXTS, severity=SEVERITIES, timestamp=TEXTS[:3])
-        | draw.sparse(unixTimestamp=[17, "17", None], clientIp=address, serverIp=address, alertFlagThresholdLevel=LEVELS),
+        | draw.sparse(unixTimestamp=[17, "17", None], clientIp=address, serverIp=address)
+        | draw.sparse(alertFlagThresholdLevel=LEVELS),
         "check_alerts": draw.sparse(value=counts, severity_critical=counts, severity_high=counts, message=TEXTS),
         "check_services": draw.sparse(value=counts, Value=counts, message=TEXTS),
         "check_connections": draw.sparse(Public_Connections_To_Node=counts),

@@ -77,12 +77,14 @@ def keyed(rows: DataFrame, key: str, value: str) -> dict:
 def _plain(value: object) -> object:
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)
+    if isinstance(value, dict):
+        return _plain(list(value.values()))
     return tuple(map(_plain, value)) if isinstance(value, list) else value
 
 
 def bag(rows: DataFrame | pa.Table) -> Counter:
     """The rows as a multiset of tuples."""
-    return Counter(tuple(map(_plain, row.values())) for row in dicts(rows))
+    return Counter(map(_plain, dicts(rows)))
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

@@ -5,10 +5,10 @@ import shutil
 import pytest
 
 from netlens.cli import main, parse_arguments
-from netlens.schemas import SUBNET_LOOKUP
 from netlens.sources.index import Index
 from netlens.sources.snapshots import SnapshotTable
-from tests.support import data_files, stored
+from netlens.sources.tables import read_table
+from tests.support import assert_same, data_files, stored
 
 NOW = "--now 2025-03-10T01:00"
 STREAM = "--checkpoint {work}/checkpoint --until-done"
@@ -20,7 +20,8 @@ def run(spark, awkward_data, tmp_path):
         (tmp_path / name).mkdir()
         shutil.copy(f"{awkward_data}/{name}.parquet", tmp_path / name)
     (tmp_path / "logs" / "sensor").mkdir(parents=True)
-    (tmp_path / "logs" / "sensor" / "0.json").write_text("\n".join(row["line"] for row in stored(awkward_data, "ids_log")))
+    lines = (row["line"] for row in stored(awkward_data, "ids_log"))
+    (tmp_path / "logs" / "sensor" / "0.json").write_text("\n".join(lines), encoding="utf-8")
     (tmp_path / "rows").mkdir()
     (tmp_path / "rows" / "0.json").write_text('[[1, "10.0.0.1", "a", 1, 1, 1, 1]]')
     return lambda line: main(line.format(data=awkward_data, work=tmp_path, out=tmp_path / "out").split())
@@ -68,10 +69,28 @@ def test_commands_that_write_a_table(run, tmp_path, command):
 
 def test_the_address_sync_takes_its_switches(spark, run, tmp_path):
     run("sync-ipam --sources {data} --own-ranks --lookup {out} --no-dhcp --offline --exclude-prefixes temp retired")
-    lookup = SnapshotTable(spark, str(tmp_path / "out")).read(SUBNET_LOOKUP)
+    lookup = SnapshotTable(spark, str(tmp_path / "out")).read()
     assert lookup.count() > 0 == lookup.where("description LIKE 'retired%'").count()
 
 
+def test_reports_read_the_ingested_index(spark, run, tmp_path):
+    run("create-index --index {work}/index --fields events")
+    run("ingest-events --log {work}/logs --index {work}/index")
+    run(f"refresh-dashboard --index {{work}}/index --out {{out}} {NOW} --bucket 60")
+    run(f"export-events --index {{work}}/index --out {{work}}/export {NOW}")
+    bars = SnapshotTable(spark, str(tmp_path / "out" / "events_over_time")).read().collect()
+    documents = spark.read.json(str(tmp_path / "export")).collect()
+    assert sum(bar.events for bar in bars) == sum(document.row_count for document in documents) > 0
+
+
+def test_a_lookup_passes_through_files_into_a_data_folder(spark, run, tmp_path):
+    run("sync-ipam --sources {data} --own-ranks --lookup {out}")
+    run("export-lookup --lookup {out} --files {work}/files --form document")
+    run("import-lookup --lookup {work}/subnet_lookup.parquet --files {work}/files --form document")
+    synced = SnapshotTable(spark, str(tmp_path / "out")).read()
+    assert_same(read_table(spark, str(tmp_path), "subnet_lookup").drop("row_no"), synced.drop("row_no"))
+
+
 def test_options_can_come_from_a_file(tmp_path):
     (tmp_path / "site.args").write_text("--log=logs\n--index=index\n--alert-deny\n7\n8\n")
     assert parse_arguments(["ingest-events", f"@{tmp_path / 'site.args'}"]).alert_deny == [7, 8]

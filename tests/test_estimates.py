@@ -60,7 +60,8 @@ def test_percentiles_have_nearly_the_right_rank(spark, any_data):
         ordered = sorted(values[row["host_group"], row["metric"]])
         assert row["samples"] == len(ordered) and row["p50"] <= row["p95"] <= row["p99"]
         for name, quantile in metrics.QUANTILES.items():
-            first, last, slack = bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name]), 0.005 * len(ordered) + 1
+            first, last = bisect_left(ordered, row[name]) + 1, bisect_right(ordered, row[name])
+            slack = 0.005 * len(ordered) + 1
             assert first <= last and first - slack <= quantile * len(ordered) <= last + slack
 
 
@@ -127,7 +128,8 @@ def test_scores_do_not_peek_at_marks(spark, sample_data, tmp_path):
     mark = F.lower("false_positive")
     flipped = F.when(F.col("ts") < since, mark).when(mark == "true", "false").when(mark == "false", "true")
     honest = triage_alerts(alerts, str(tmp_path / "one"), since)
-    tampered = triage_alerts(alerts.withColumns({"false_positive": flipped, "seen": F.lit("x")}), str(tmp_path / "two"), since)
+    remarked = alerts.withColumns({"false_positive": flipped, "seen": F.lit("x")})
+    tampered = triage_alerts(remarked, str(tmp_path / "two"), since)
     assert keyed(tampered.scores, "alert_id", "score") == keyed(honest.scores, "alert_id", "score")
     assert tampered.area_under_roc == pytest.approx(1 - honest.area_under_roc) and honest.area_under_roc > 0.7
     assert json.loads((tmp_path / "one" / "quality.json").read_text())["area_under_roc"] == honest.area_under_roc
@@ -136,7 +138,8 @@ def test_scores_do_not_peek_at_marks(spark, sample_data, tmp_path):
 @pytest.mark.parametrize("marks", [[], ["false"] * 20])
 def test_alerts_get_a_score_with_nothing_to_learn_from(spark, tmp_path, marks):
     old = [{"alert_id": n, "ts": ago(days=1), "false_positive": mark} for n, mark in enumerate(marks)]
-    report = triage_alerts(table(spark, ALERTS, [*old, {"alert_id": -1, "ts": ago()}]), str(tmp_path / "model"), ago(hours=1))
+    alerts = table(spark, ALERTS, [*old, {"alert_id": -1, "ts": ago()}])
+    report = triage_alerts(alerts, str(tmp_path / "model"), ago(hours=1))
     assert 0 < report.scores.first().score <= 0.5 and report.area_under_roc is None
 
 
@@ -154,7 +157,7 @@ def test_suggestions_take_regular_traffic_and_leave_scans(spark, tmp_path):
         tmp_path,
         flows=regular + scan + daily(5, "10.1.0.1", "10.2.0.9", 443) + daily(5, "::1", "10.2.0.9", 22),
         lookup_rows=[{"row_no": 0, "lookup_name": "profiles", "cells": ["web", "", "", "443", "443"]}],
-        subnet_lookup=[{"row_no": n, "cidr": cidr} for n, cidr in enumerate(["10.0.0.0/8", "10.1.0.0/24", "10.1.0.0/30"])],
+        subnet_lookup=[{"row_no": 0, "cidr": cidr} for cidr in ("10.0.0.0/8", "10.1.0.0/24", "10.1.0.0/30")],
     )
     rules = flows.traffic_profile_suggestions(spark, data_dir).orderBy("position").drop("name", "position")
     assert [tuple(rule) for rule in rules.collect()] == [
@@ -171,6 +174,7 @@ def test_adopting_the_suggestions_allows_most_unmatched_flows(spark, sample_data
     assert all(ip_network(rule[side]).prefixlen >= 12 for rule in rules for side in ("client_cidr", "server_cidr"))
     cells = ("name", "client_cidr", "server_cidr", "port_from", "port_to", "protocol")
     adopted = [{"lookup_name": "profiles", "cells": [str(rule[cell]) for cell in cells]} for rule in rules]
-    after = write_tables(tmp_path, flows=stored(sample_data, "flows"), lookup_rows=stored(sample_data, "lookup_rows") + adopted)
+    lookup_rows = stored(sample_data, "lookup_rows") + adopted
+    after = write_tables(tmp_path, flows=stored(sample_data, "flows"), lookup_rows=lookup_rows)
     gained = unmatched(sample_data) - unmatched(after)
     assert gained >= sum(rule["flow_rows"] for rule in rules) and sum(rule["flow_share"] for rule in rules) > 0.75

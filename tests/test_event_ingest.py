@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from netlens.jobs.event_ingest import MARKS, IngestReport, IngestSettings, ingest_log, marks_of
+from netlens.jobs.event_ingest import IngestReport, IngestSettings, ingest_log, marks_of
 from netlens.operators import events
 from netlens.operators.events import EVENT_INDEX, EventRules
 from netlens.plans import intrusion
@@ -18,7 +18,8 @@ from tests.support import ago, data_files, dicts, expected, keyed, physical_plan
 
 
 def alert(seconds_ago, signature_id=1, **fields):
-    event = {"timestamp": ago(seconds=seconds_ago).isoformat(), "event_type": "alert", "alert": {"signature_id": signature_id}}
+    written = ago(seconds=seconds_ago).isoformat()
+    event = {"timestamp": written, "event_type": "alert", "alert": {"signature_id": signature_id}}
     return json.dumps(event | fields)
 
 
@@ -41,7 +42,7 @@ class Site:
         return sorted(row.alert_signature_id for row in self.index.read().collect())
 
     def marks(self):
-        return keyed(marks_of(self.index).read(MARKS), "sensor", "mark")
+        return keyed(marks_of(self.index).read(), "sensor", "mark")
 
 
 @pytest.fixture
@@ -59,7 +60,8 @@ def test_each_sensor_resumes_from_its_own_mark(site, tmp_path):
     site.log("b", alert(60, 5))
     quarantine = SnapshotTable(site.spark, str(tmp_path / "quarantine"))
     assert site.ingest(quarantine_path=quarantine.path) == IngestReport(processed=2, skipped=6, invalid=2, late=4)
-    assert {row.reason for row in quarantine.read(MARKS).collect()} == {"other_type", "malformed", "not_object", "bad_port"}
+    reasons = {row.reason for row in quarantine.read().collect()}
+    assert reasons == {"other_type", "malformed", "not_object", "bad_port"}
 
     written = data_files(f"{site.index.path}/period_start=2025-03-10")
     assert site.ingest().processed == 0 and data_files(f"{site.index.path}/period_start=2025-03-10") == written
@@ -118,7 +120,8 @@ def test_settings_and_index_are_checked_first(spark, tmp_path):
     ],
 )
 def test_an_allow_list_decides_alone(spark, rules, kept):
-    texts = [alert(1, 1), alert(1, 2), alert(1, event_type="anomaly", anomaly={"event": "odd"}), alert(1, event_type="dns")]
+    anomaly = alert(1, event_type="anomaly", anomaly={"event": "odd"})
+    texts = [alert(1, 1), alert(1, 2), anomaly, alert(1, event_type="dns")]
     lines = table(spark, LOG_LINES, ({"line_no": n, "line": text} for n, text in enumerate(texts)))
     assert sorted(row.line_no for row in events.ingest_events(lines, rules).collect()) == kept
 
@@ -135,7 +138,8 @@ def test_lines_are_parsed_once_and_never_shuffled(spark, sample_data):
 
 def test_exported_batches_parse_back_to_the_index_rows(spark, any_data):
     wanted = defaultdict(list)
-    for row in sorted(dicts(expected("ids_ingest", any_data)), key=lambda row: (row["timestamp_ms"], row.pop("line_no"))):
+    for row in dicts(expected("ids_ingest", any_data).sort_by("line_no").sort_by("timestamp_ms")):
+        del row["line_no"]
         wanted[row.pop("sensor")].append(row)
     batches = dicts(intrusion.ids_export_batches(spark, any_data))
     assert sorted((batch["sensor"], batch["batch_no"]) for batch in batches) == sorted(

@@ -37,7 +37,8 @@ def test_addresses_round_trip_through_numbers(evaluate):
 
 
 def test_only_strict_dotted_quads_are_addresses(evaluate):
-    bad = [None, "", "10.1", "256.1.1.1", "01.1.1.1", "1.1.1.1\n", " 1.1.1.1", "1.1.1.1.1", "::1", "0x1.1.1.1", "١.1.1.1"]
+    bad = [None, "", "10.1", "256.1.1.1", "01.1.1.1", "1.1.1.1\n", " 1.1.1.1", "1.1.1.1.1", "::1", "0x1.1.1.1"]
+    bad.append("\N{ARABIC-INDIC DIGIT ONE}.1.1.1")
     assert evaluate(ip.ip_number("x"), bad) == [None] * len(bad)
 
 
@@ -59,7 +60,8 @@ def test_numbers_are_read_strictly(evaluate):
 
 
 def test_iso_times_equal_pythons(evaluate):
-    good = ["2025-03-09T02:30:00", "2024-02-29T23:59:59.5Z", "2025-01-01T00:00:00.123456+0530", "2025-01-01T00:00:00-03:30"]
+    good = ["2025-03-09T02:30:00", "2024-02-29T23:59:59.5Z"]
+    good += ["2025-01-01T00:00:00.123456+0530", "2025-01-01T00:00:00-03:30"]
     parsed = (datetime.fromisoformat(text) for text in good)
     assert evaluate(parse_iso_time("x"), good) == [t if t.tzinfo else t.replace(tzinfo=UTC) for t in parsed]
     bad = ["2025", "2025-02-29T00:00:00", "2025-01-01T00:00:60", "2025-01-01T00:00:00.", "2025-01-01T00:00:00+01"]
@@ -71,7 +73,8 @@ def test_calendar_functions_ignore_the_session_zone(evaluate):
     assert evaluate(iso_text("x"), times, TIME) == [f"{time:%Y-%m-%dT%H:%M:%SZ}" for time in times]
     assert evaluate(utc_date("x"), times, TIME) == [time.date() for time in times]
     hour = timedelta(hours=1)
-    assert evaluate(bucket_end("x", hour), times, TIME) == [t.replace(minute=0, second=0, microsecond=0) + hour for t in times]
+    ends = [time.replace(minute=0, second=0, microsecond=0) + hour for time in times]
+    assert evaluate(bucket_end("x", hour), times, TIME) == ends
 
 
 def test_time_ranges_round_outwards_and_count_elapsed_time():

@@ -11,7 +11,8 @@ def search(neighbours, origins):
     while frontier:
         reached |= {vertex: (hops, origin) for vertex, origin in frontier.items()}
         steps = [(target, origin) for vertex, origin in frontier.items() for target in neighbours[vertex]]
-        frontier, hops = {target: origin for target, origin in sorted(steps, reverse=True) if target not in reached}, hops + 1
+        frontier = {target: origin for target, origin in sorted(steps, reverse=True) if target not in reached}
+        hops += 1
     return reached
 
 
@@ -36,7 +37,8 @@ def assert_hops_are_right(spark, data_dir):
     for flow in stored(data_dir, "flows"):
         if flow["client_ip"] and flow["server_ip"]:
             neighbours[flow["client_ip"]].add(flow["server_ip"])
-    scanners = {a["client_ip"] for a in stored(data_dir, "alerts") if a["alert_name"] == "Horizontal Scan" and a["client_ip"]}
+    scans = (alert for alert in stored(data_dir, "alerts") if alert["alert_name"] == "Horizontal Scan")
+    scanners = {scan["client_ip"] for scan in scans if scan["client_ip"]}
     wanted = {(ip, *found): 1 for ip, found in search(neighbours, scanners).items()}
     assert bag(alerting.alert_reach_hops(spark, data_dir)) == wanted
 
@@ -60,5 +62,6 @@ def test_clusters_of_chains_hubs_and_loops(spark, tmp_path):
 
 def test_hops_along_a_long_cycle_with_ties(spark, tmp_path):
     pairs = [*pairwise(f"n{n % 25}" for n in range(26)), ("b", "n0"), ("a", "n0"), ("upstream", "a")]
-    scans = [{"alert_id": 0, "ts": ago(), "alert_name": "Horizontal Scan", "client_ip": ip} for ip in ("a", "b", "alone")]
+    scan = {"alert_id": 0, "ts": ago(), "alert_name": "Horizontal Scan"}
+    scans = [scan | {"client_ip": client} for client in ("a", "b", "alone")]
     assert_hops_are_right(spark, write_tables(tmp_path, flows=links("flow_id", pairs), alerts=scans))

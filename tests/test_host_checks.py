@@ -26,17 +26,20 @@ def hosts(host_ips):
 def alerts(spark, *groups, side="server_ip"):
     """Alerts of ten minutes ago, given as (name, severity, count)."""
     rows = [{"alert_name": name, "severity": severity} for name, severity, count in groups for _ in range(count)]
-    return table(spark, ALERTS, (row | {"alert_id": n, "ts": ago(minutes=10), side: HOST} for n, row in enumerate(rows)))
+    shared = {"ts": ago(minutes=10), side: HOST}
+    return table(spark, ALERTS, (row | shared | {"alert_id": n} for n, row in enumerate(rows)))
 
 
 def summary_of(rows, hosts):
-    return checks.severity_summary(checks.alert_breakdown(checks.at_poll(rows, AS_OF, checks.ALERT_LOOKBACK), hosts)).first()
+    recent = checks.at_poll(rows, AS_OF, checks.ALERT_LOOKBACK)
+    return checks.severity_summary(checks.alert_breakdown(recent, hosts)).first()
 
 
 def test_the_summary_lists_severities_by_name_and_groups_by_size(spark, hosts):
     summary = summary_of(alerts(spark, ("Rare", "medium", 1), ("Common", "Medium", 7), (None, None, 2)), hosts)
     assert (summary.total, summary.severity_medium, summary.severity_high) == (10, 8, 0)
-    assert summary.message == "Total: 10 | Medium: 8, Unknown: 2 | Common [Medium]: 7 | Unknown [?]: 2 | Rare [Medium]: 1"
+    groups = "Common [Medium]: 7 | Unknown [?]: 2 | Rare [Medium]: 1"
+    assert summary.message == f"Total: 10 | Medium: 8, Unknown: 2 | {groups}"
 
 
 def test_the_summary_counts_only_the_hundred_largest_groups(spark, hosts):
@@ -51,7 +54,8 @@ def test_alerts_as_client_can_be_left_out(spark, hosts):
 
 
 def test_services_are_the_lowest_thousand_ports(spark, hosts):
-    names = applications(table(spark, LOOKUP_ROWS, [{"row_no": 0, "lookup_name": "apps", "cells": [HOST, "22", "SSH"]}]))
+    entry = {"row_no": 0, "lookup_name": "apps", "cells": [HOST, "22", "SSH"]}
+    names = applications(table(spark, LOOKUP_ROWS, [entry]))
 
     def services(ports, **options):
         flows = table(spark, FLOWS, ({"server_ip": HOST, "server_port": port} for port in ports))
@@ -75,7 +79,8 @@ def test_problems_follow_the_counts_from_poll_to_poll(spark, host_ips, tmp_path)
 
 
 def test_a_repeated_poll_is_stored_once(spark, host_ips, tmp_path):
-    inputs = [alerts(spark, ("Vertical Scan", "Low", 2)), *(table(spark, s, []) for s in (FLOWS, SUBNET_LOOKUP, LOOKUP_ROWS))]
+    nothing = (table(spark, schema, []) for schema in (FLOWS, SUBNET_LOOKUP, LOOKUP_ROWS))
+    inputs = [alerts(spark, ("Vertical Scan", "Low", 2)), *nothing]
     path = str(tmp_path / "items")
     first = poll_hosts(*inputs, host_ips, path, AS_OF)
     assert keyed(first, "item", "value")["alerts"] == 2

@@ -46,7 +46,8 @@ def test_overlapping_and_interrupted_runs_act_once(spark, awkward_data, tmp_path
     store, append = IncidentStore(spark, str(tmp_path)), Ledger.append
 
     def run(last_id):
-        return sync_incidents(alerts.where(F.col("alert_id") <= last_id), tracked, store.path, at_alert_time=at_alert_time)
+        so_far = alerts.where(F.col("alert_id") <= last_id)
+        return sync_incidents(so_far, tracked, store.path, at_alert_time=at_alert_time)
 
     def stop_at_outbox(ledger, rows):
         if ledger.path == store.outbox.path:
@@ -74,6 +75,7 @@ def test_an_opened_incident_can_be_closed_in_the_tracker(spark, tmp_path):
 
     run([1, 2], [])
     opened = store.incidents.read().toArrow().to_pylist()
-    assert [(i["project"], i["summary"], i["client_ip"], i["server_ip"]) for i in opened] == [("SEC", "Alert", "10.0.0.1", "-")]
+    described = bag(store.incidents.read().select("project", "summary", "client_ip", "server_ip"))
+    assert described == {("SEC", "Alert", "10.0.0.1", "-"): 1}
     run([1, 2, 3], [opened[0] | {"status_category": "Done"}])
     assert set(bag(store.outbox.read())) == {(1, "NEW-1", "open"), (2, "NEW-1", "comment"), (3, "NEW-3", "open")}

@@ -49,7 +49,8 @@ def test_chat_messages(spark, any_data, alerts):
     for row in rows:
         alert, blocks = alerts[row["alert_id"]], json.loads(row["body"])["blocks"]
         assert row["header"] == f"{shown(alert['rule_type'], 'n/a')} Alert: {shown(alert['alert_name'], 'Alert')}"
-        assert row["field_values"] == [shown(alert[f]) for f in ("time_text", "client_ip", "threshold_level", "server_ip")]
+        fields = ("time_text", "client_ip", "threshold_level", "server_ip")
+        assert row["field_values"] == [shown(alert[name]) for name in fields]
         assert [block["type"] for block in blocks] == ["header", "section", "divider", "context", "actions"]
         assert shows(blocks[0], row["header"])
         assert all(shows(field, value) for field, value in zip(blocks[1]["fields"], row["field_values"], strict=True))
@@ -70,7 +71,8 @@ def test_cards(spark, any_data):
         assert card["body"][0]["style"] == row["style"] == styles.get(severity, "emphasis")
         assert message["title"] in texts_in(card["body"][0])
         assert shows(card["body"][0], row["severity_label"], message["rule_type"])
-        assert shows(card, message["time_text"] or "", row["threshold_label"], message["client_ip"], message["server_ip"])
+        assert shows(card, message["time_text"] or "", row["threshold_label"])
+        assert shows(card, message["client_ip"], message["server_ip"])
         link = Console.base_url + quote(f'id = "{message["message_id"] or ""}"', safe="")
         assert [action["url"] for action in card["actions"]] == [link]
 
@@ -83,10 +85,12 @@ def test_tickets(spark, any_data, alerts, detailed):
         alert, fields = alerts[row["alert_id"]], json.loads(row["body"])["fields"]
         assert row["details"] == [shown(alert[name]) for name in (DETAILS if detailed else DETAILS[:2])]
         assert row["summary"] == fields["summary"] == shown(alert["alert_name"], "Alert")
-        assert (fields["project"]["key"], fields["issuetype"]["name"], fields["labels"]) == ("IT", "Incident", ["security"])
+        assert (fields["project"]["key"], fields["issuetype"]["name"]) == ("IT", "Incident")
+        assert fields["labels"] == ["security"]
         assert [fields["clientIp"], fields["serverIp"]] == row["details"][:2] and row["time_text"] == alert["time_text"]
         description = fields["description"]
-        assert shows(description, *(shown(alert[name]) for name in ("time_text", "threshold_level", "severity", "alert_url")))
+        assert shows(description, alert["time_text"], alert["alert_url"])
+        assert shows(description, shown(alert["threshold_level"]), shown(alert["severity"]))
         assert shows(description, alert["related_url"]) == detailed
         _header, *lines = next(part for part in description["content"] if part["type"] == "table")["content"]
         assert [texts_in(line)[-1] for line in lines] == row["details"]
@@ -119,13 +123,15 @@ def test_routing(spark, any_data, alerts):
         alert, body = alerts[row["alert_id"]], json.loads(row["body"])
         assert (row["alert_name"], row["threshold_level"]) == (alert["alert_name"], alert["threshold_level"])
         assert shapes[row["destination"]] in body
-        assert shows(body, *(alert[name] or "" for name in ("alert_name", "threshold_level", "alert_url", *DETAILS[:2])))
+        assert shows(body, alert["alert_name"], alert["threshold_level"], alert["alert_url"])
+        assert shows(body, alert["client_ip"] or "", alert["server_ip"] or "")
 
 
 def test_a_rerun_queues_only_what_is_missing(spark, sample_data, tmp_path):
     alerts, lookups, payloads = (read_table(spark, sample_data, t) for t in ("alerts", "lookup_rows", "saved_payloads"))
     outbox, cards, broken = (str(tmp_path / name) for name in ("outbox", "cards", "broken"))
-    counts = [queue_alerts(part, alert_routes(lookups), outbox) for part in (alerts.where("alert_id < 900"), alerts, alerts)]
+    runs = (alerts.where("alert_id < 900"), alerts, alerts)
+    counts = [queue_alerts(part, alert_routes(lookups), outbox) for part in runs]
     assert counts[0] > 0 and counts[1] > 0 and counts[2] == 0
     assert spark.read.parquet(outbox).select("alert_id", "destination").distinct().count() == sum(counts)
     assert len(list((tmp_path / "outbox").glob("destination=*"))) == 3

@@ -18,14 +18,16 @@ PING_A, CPU_A, PING_B, FAN_A = 1, 2, 3, 4
 
 def monitored(spark, **options):
     hosts = [{"hostid": n, "interfaces": [{"ip": f"10.0.0.{n}", "main": "1"}]} for n in (1, 2)]
-    keys = {PING_A: (1, "icmppingsec"), CPU_A: (1, "system.cpu.util[,idle]"), PING_B: (2, "icmppingsec"), FAN_A: (1, "fan")}
+    keys = {PING_A: (1, "icmppingsec"), CPU_A: (1, "system.cpu.util[,idle]"), FAN_A: (1, "fan")}
+    keys[PING_B] = (2, "icmppingsec")
     items = [{"itemid": item, "hostid": host, "name": "", "key_": key} for item, (host, key) in keys.items()]
     return MonitoredHosts(table(spark, HOSTS, hosts), table(spark, ITEMS, items), **options)
 
 
 def history(spark, *samples):
     """Samples as (item, seconds after the slot, value)."""
-    return table(spark, HISTORY, ({"itemid": item, "clock": SLOT + after, "value": text} for item, after, text in samples))
+    rows = ({"itemid": item, "clock": SLOT + after, "value": text} for item, after, text in samples)
+    return table(spark, HISTORY, rows)
 
 
 @pytest.fixture
@@ -92,5 +94,5 @@ def test_plain_files_are_loaded_and_bad_ones_set_aside(spark, index, tmp_path):
 
     assert load_metric_files(spark, str(folder), index.path, AS_OF) == LoadReport(2, rejected_rows=2, broken_files=1)
     assert keyed(index.read(), "timestamp_ms", "memory_usage") == {epoch_ms(AS_OF) - 3000: None, epoch_ms(AS_OF): None}
-    set_aside = {(row["file"], row["row_pos"]) for row in dicts(set_aside_of(index).read(METRIC_INDEX))}
+    set_aside = {(row["file"], row["row_pos"]) for row in dicts(set_aside_of(index).read())}
     assert set_aside == {("good.json", 1), ("good.json", 2), ("cut.json", None)}

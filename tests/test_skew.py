@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netlens.operators import ranking
-from netlens.operators.lookup import BROADCAST_BYTES_SETTING, Lookup
+from netlens.operators.lookup import BROADCAST_BYTES_SETTING, HotKeyLookup, Lookup
 from netlens.operators.trailing import trailing_counts
 from netlens.schemas import LONG, TEXT, TIME, record
 from tests.support import ago, assert_same, configured, dicts, keyed, physical_plan, table
@@ -38,9 +38,10 @@ def test_a_small_lookup_leaves_the_large_side_in_place(facts, entries):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-def test_a_lookup_over_the_limit_is_salted_instead(spark, facts, entries):
+@pytest.mark.parametrize("kind", [Lookup, HotKeyLookup])
+def test_a_lookup_over_the_limit_is_salted_instead(spark, facts, entries, kind):
     with configured(spark, {BROADCAST_BYTES_SETTING: "1000", **UNCOALESCED}):
-        joined = Lookup(entries, ["key"]).attach(facts)
+        joined = kind(entries, ["key"]).attach(facts)
         assert_same(joined, facts.join(entries, "key", "left").select("id", "key", "value"))
         assert "Broadcast" not in physical_plan(joined)
         assert largest_share(joined) < 0.15
@@ -76,10 +77,11 @@ def test_all_pages_but_the_last_are_full(spark, facts):
     assert [(row["page_no"], row["page_pos"]) for row in in_order] == [divmod(place, 7000) for place in range(30_000)]
 
 
-@pytest.mark.parametrize("offset", [0, 17, 119_995, 200_000])
-def test_any_page_can_be_fetched_alone(spark, offset):
-    page = ranking.page_results(spark.range(120_000), [F.desc("id")], limit=10, offset=offset)
-    assert [tuple(row) for row in page.collect()] == [(119_999 - n, n) for n in range(offset, min(offset + 10, 120_000))]
+def test_any_page_can_be_fetched_alone(spark):
+    result = ranking.OrderedResult(spark.range(120_000), [F.desc("id")])
+    for offset in (0, 17, 119_995, 200_000):
+        wanted = [(119_999 - place, place) for place in range(offset, min(offset + 10, 120_000))]
+        assert [tuple(row) for row in result.page(10, offset).collect()] == wanted
 
 
 def test_top_rows_per_key_are_cut_before_the_shuffle(facts):
@@ -90,10 +92,11 @@ def test_trailing_counts_equal_a_search_per_probe(spark, either_join):
     random, lookback = Random(3), timedelta(seconds=25)
 
     def rows(count):
-        moments = (ago(seconds=random.randrange(0, 300, 5), microseconds=random.choice([0, 0, 1])) for _ in range(count))
+        moments = (ago(seconds=random.randrange(0, 300, 5), microseconds=n % 3 // 2) for n in range(count))
         return [{"id": n, "key": random.choice("aaaaaabcdefg"), "ts": moment} for n, moment in enumerate(moments)]
 
-    probes, events, schema = [*rows(300), {"id": -1, "key": "z", "ts": ago()}], rows(200), record(id=LONG, key=TEXT, ts=TIME)
+    probes, events = [*rows(300), {"id": -1, "key": "z", "ts": ago()}], rows(200)
+    schema = record(id=LONG, key=TEXT, ts=TIME)
     times = defaultdict(list)
     for event in sorted(events, key=lambda event: event["ts"]):
         times[event["key"]].append(event["ts"])

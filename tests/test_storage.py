@@ -32,7 +32,8 @@ def test_an_index_conforms_sorts_and_rotates_its_loads(spark, tmp_path):
     assert index.append(table(spark, record(id=INT, extra=TEXT, ts=TIME), load).coalesce(1)) == 24
     assert index.read().dtypes == [("ts", "timestamp"), ("id", "bigint"), ("note", "string")]
     weeks = {path.parent.name: pq.read_table(path)["ts"].to_pylist() for path in data_files(tmp_path)}
-    assert {name[-10:]: len(times) for name, times in weeks.items()} == {"2025-02-24": 4, "2025-03-03": 12, "2025-03-10": 8}
+    sizes = {name.removeprefix("period_start="): len(times) for name, times in weeks.items()}
+    assert sizes == {"2025-02-24": 4, "2025-03-03": 12, "2025-03-10": 8}
     assert all(times == sorted(times) for times in weeks.values())
 
 
@@ -98,7 +99,8 @@ def test_a_ledger_holds_each_key_once(spark, tmp_path):
 @settings(max_examples=2)
 @given(st.lists(st.text(), min_size=40, max_size=60))
 def test_lookups_come_back_from_files_in_order(spark, tmp_path_factory, texts):
-    texts = [*texts, None, "", " a ", '"', '""', "\\", '\\"', "a,b", "\r\n", "\r", "a\n\nb", "#x", "\0", "﻿a", "x" * 70_000]
+    texts = [*texts, None, "", " a ", '"', '""', "\\", '\\"', "a,b", "\r\n", "\r", "a\n\nb", "#x", "\0"]
+    texts += ["\N{ZERO WIDTH NO-BREAK SPACE}a", "x" * 70_000]
     rows = [{"row_no": n * 5, "cidr": text, "name": texts[-n]} for n, text in enumerate(texts)]
     lookup = table(spark, record(row_no=LONG, cidr=TEXT, name=TEXT), reversed(rows))
     export = LookupExport(lookup, "test", ["cidr", "name"], rows_per_part=5)
@@ -107,7 +109,8 @@ def test_lookups_come_back_from_files_in_order(spark, tmp_path_factory, texts):
         export.write(path, form)
         assert len(data_files(path)) == -(-len(rows) // 5)
         loaded = read_lookup(spark, path, form, ["cidr", "name"]).orderBy("row_pos")
-        assert dicts(loaded) == [{"row_pos": n, "cidr": r["cidr"] or "", "name": r["name"] or ""} for n, r in enumerate(rows)]
+        wanted = [{"row_pos": n, "cidr": row["cidr"] or "", "name": row["name"] or ""} for n, row in enumerate(rows)]
+        assert dicts(loaded) == wanted
 
 
 def test_lookups_made_elsewhere_load_by_column_name(spark, tmp_path):

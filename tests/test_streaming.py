@@ -16,7 +16,7 @@ from netlens.schemas import ALERTS, FLOWS, SUBNET_LOOKUP, TEXT, record
 from netlens.sources.event_log import stream_event_log
 from netlens.sources.index import Index
 from netlens.sources.ledger import Ledger
-from netlens.sources.tables import read_table, table_path
+from netlens.sources.tables import read_table
 from netlens.streaming import hosts as live
 from netlens.streaming.events import COUNTERS, event_count_table, stream_event_counts, stream_event_ingest
 from netlens.streaming.incidents import stream_incidents
@@ -68,8 +68,11 @@ def hosts(spark, awkward_data):
 
 
 def test_event_counts(spark, awkward_data, tmp_path, out):
-    Feed(spark, tmp_path, "ids_log", partial(stream_event_counts, path=out)).deliver_shuffled(awkward_data)
+    start = partial(stream_event_counts, path=out)
+    Feed(spark, tmp_path, "ids_log", start).deliver_shuffled(awkward_data)
     assert_same(event_count_table(spark, out).read(), expected("ids_stream_event_counts", awkward_data))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        Feed(spark, tmp_path / "afresh", "ids_log", start).deliver(read_table(spark, awkward_data, "ids_log"))
 
 
 def test_metrics(spark, awkward_data, tmp_path, out):
@@ -77,11 +80,13 @@ def test_metrics(spark, awkward_data, tmp_path, out):
     start = partial(stream_metric_sync, monitored=monitored, index_path=out)
     Feed(spark, tmp_path, "mon_history", start).deliver_shuffled(awkward_data)
     assert_same(read_streamed_metrics(spark, out), expected("metric_stream_sync", awkward_data))
-    assert_same(read_streamed_metrics(spark, out, keep_partial_rows=True), expected("metric_minute_align", awkward_data))
+    all_minutes = read_streamed_metrics(spark, out, keep_partial_rows=True)
+    assert_same(all_minutes, expected("metric_minute_align", awkward_data))
 
 
 def test_alert_levels(spark, awkward_data, hosts, tmp_path, out):
-    Feed(spark, tmp_path, "alerts", partial(live.stream_alert_levels, hosts=hosts, path=out)).deliver_shuffled(awkward_data)
+    start = partial(live.stream_alert_levels, hosts=hosts, path=out)
+    Feed(spark, tmp_path, "alerts", start).deliver_shuffled(awkward_data)
     assert_same(live.alert_level_table(spark, out).read(), expected("host_stream_alert_levels", awkward_data))
 
 
@@ -93,7 +98,8 @@ def test_connections(spark, awkward_data, hosts, tmp_path, out):
 
 
 def test_incidents(spark, awkward_data, tmp_path, out):
-    start = partial(stream_incidents, tracker_path=table_path(awkward_data, "incidents"), store_path=out)
+    read_tracked = partial(read_table, data_dir=awkward_data, name="incidents")
+    start = partial(stream_incidents, read_tracked=read_tracked, store_path=out)
     feed, alerts = Feed(spark, tmp_path, "alerts", start), read_table(spark, awkward_data, "alerts")
     feed.deliver(alerts.where("alert_id < 50"))
     feed.deliver_and_crash(alerts.where("alert_id BETWEEN 40 AND 300"), Ledger)

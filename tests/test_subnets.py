@@ -14,7 +14,7 @@ def addresses(spark, texts):
 
 
 def lookup(spark, *entries):
-    rows = ({"row_no": n, "cidr": cidr, "name": str(n), "privacy": privacy} for n, (cidr, privacy) in enumerate(entries))
+    rows = ({"row_no": n, "cidr": cidr, "name": str(n), "privacy": word} for n, (cidr, word) in enumerate(entries))
     return table(spark, SUBNET_LOOKUP, rows)
 
 
