@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netlens.operators.endpoints import ENDPOINTS
 from netlens.operators.incidents import ACTIONS, DEFAULT_PROJECT, OPENED_INCIDENTS, IncidentMatcher, with_opened
+from netlens.schemas import LONG, record
 from netlens.sources.ledger import Ledger
 
 log = logging.getLogger(__name__)
@@ -16,7 +18,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IncidentStore:
-    """A folder with the incidents that alerts have opened and the outbox of all actions."""
+    """A folder with the incidents that alerts have opened, the outbox of all actions, and the handled alerts."""
 
     spark: SparkSession
     path: str
@@ -29,6 +31,10 @@ class IncidentStore:
     def outbox(self) -> Ledger:
         return Ledger(self.spark, f"{self.path}/outbox", ACTIONS, ["alert_id", "issue_key"])
 
+    @property
+    def handled(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/handled", record(alert_id=LONG), ["alert_id"])
+
 
 @dataclass(frozen=True)
 class IncidentReport:
@@ -39,25 +45,25 @@ class IncidentReport:
 def sync_incidents(
     alerts: DataFrame, tracked: DataFrame, store_path: str, project: str = DEFAULT_PROJECT, at_alert_time: bool = False
 ) -> IncidentReport:
-    """Handle the alerts that the outbox does not know yet. ``tracked`` is the tracker's table of incidents.
+    """Handle the alerts that have not been handled yet. ``tracked`` is the tracker's table of incidents.
 
-    Incidents are stored before actions. If a run stops in between, the next one finds that the same alerts open
-    the same incidents and stores none twice. All actions of an alert go into one file, so an alert is either
-    handled in full or not at all.
+    Incidents are stored first, then the actions, and only then are the alerts noted as handled. After a stop
+    anywhere in between, the same alerts lead to the same incidents and actions, and only the missing ones are added.
     """
     store = IncidentStore(alerts.sparkSession, store_path)
-    matcher = IncidentMatcher(_unhandled(alerts, store.outbox), project, at_alert_time)
+    own_ids = None
+    if store.handled.exists():
+        own_ids = _id_range(alerts)
+        alerts = store.handled.missing(alerts.select("alert_id", "ts", "alert_name", *ENDPOINTS).distinct(), own_ids)
+    matcher = IncidentMatcher(alerts, project, at_alert_time)
     opened = store.incidents.append_missing(matcher.new_incidents(with_opened(tracked, store.incidents.read())))
-    actions = matcher.actions(with_opened(tracked, store.incidents.read()))
-    report = IncidentReport(opened, store.outbox.append(actions.repartition("alert_id")))
+    queued = store.outbox.append_missing(matcher.actions(with_opened(tracked, store.incidents.read())), own_ids)
+    store.handled.append(matcher.alerts)
+    report = IncidentReport(opened, queued)
     log.info("synced incidents in %s: %s", store_path, report)
     return report
 
 
-def _unhandled(alerts: DataFrame, outbox: Ledger) -> DataFrame:
-    if not outbox.exists():
-        return alerts
-    # Ids grow over time, so the Parquet statistics rule out most of the outbox for a batch of new alerts.
-    lowest, highest = alerts.agg(F.min("alert_id"), F.max("alert_id")).first()
-    handled = outbox.read().where(F.col("alert_id").between(lowest, highest)).select("alert_id").distinct()
-    return alerts.distinct().join(handled, "alert_id", "left_anti")
+def _id_range(alerts: DataFrame) -> Column:
+    """Ids grow over time, so with this filter Parquet statistics rule out most of what earlier runs stored."""
+    return F.col("alert_id").between(*alerts.agg(F.min("alert_id"), F.max("alert_id")).first())

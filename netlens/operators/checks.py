@@ -247,7 +247,7 @@ def unique_external_peers(
     visits = flows.where(is_filled(CLIENT)).select(
         F.col(SERVER).alias("host_ip"), CLIENT, first.alias("first_poll"), last.alias("last_poll")
     )
-    outside = privacy.flag(hosts.matching(visits.distinct()), CLIENT).where(~F.col("private"))
+    outside = privacy.flag(hosts.matching(visits), CLIENT).where(~F.col("private")).distinct()
     reached = F.lag("last_poll").over(Window.partitionBy("host_ip", CLIENT).orderBy("first_poll"))
     claims = outside.withColumn("first_poll", F.greatest("first_poll", reached + micros(every)))
     polls = claims.select("host_ip", F.explode(F.sequence("first_poll", "last_poll", F.lit(micros(every)))).alias("at"))

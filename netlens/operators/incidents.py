@@ -6,7 +6,7 @@ name and those addresses that it has. If there is none it opens one, which later
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import all_of, any_of, or_else
@@ -39,7 +39,7 @@ class IncidentMatcher:
         troubles = alerts.select("alert_id", "ts", or_else("alert_name", UNNAMED_ALERT).alias("summary"), *ENDPOINTS)
         troubles, span = observed(as_pattern(troubles).distinct(), earliest=F.min(F.unix_micros("ts")))
         self.project, self.at_alert_time = project, at_alert_time
-        self._alerts = checkpoint(troubles)
+        self.alerts = checkpoint(troubles)
         self._earliest = span.get["earliest"]
 
     def new_incidents(self, incidents: DataFrame) -> DataFrame:
@@ -49,7 +49,10 @@ class IncidentMatcher:
         so does the incident that it opened or found. An alert thus opens an incident exactly when it is the first
         of the unmatched alerts that cover it.
         """
-        unmatched = self._match(incidents, "left_anti")
+        # To tell whether any incident matches, the earliest of those that end together stands for all of them.
+        alike = self._open_incidents(incidents).groupBy(*_TROUBLE, "until", F.isnull("opened_by").alias("tracked"))
+        earliest = alike.agg(F.min("opened_by").alias("opened_by"), F.min("since").alias("since"))
+        unmatched = self._match(earliest, "left_anti")
         # An address that reads "missing" equals nothing, not even that of the incident which it opened.
         unmatchable = any_of(F.col(side) == MISSING for side in ENDPOINTS)
         own = {f"own_{side}": F.col(side) for side in ENDPOINTS}
@@ -63,7 +66,7 @@ class IncidentMatcher:
                 F.min_by(asks, "alert_id").alias("opens"),
             )
         )
-        openers = firsts.where("opens").drop("opens").unionByName(self._alerts.where(unmatchable))
+        openers = firsts.where("opens").drop("opens").unionByName(self.alerts.where(unmatchable))
         return openers.select(
             compose("NEW-", F.col("alert_id")).alias("issue_key"),
             F.lit(self.project).alias("project"),
@@ -79,34 +82,31 @@ class IncidentMatcher:
 
     def comments(self, incidents: DataFrame) -> DataFrame:
         """``(alert_id, issue_key, ts)`` for each match. ``incidents`` must include the new ones."""
-        return self._match(incidents, "inner").select("alert_id", "issue_key", "ts")
+        return self._match(self._open_incidents(incidents), "inner").select("alert_id", "issue_key", "ts")
 
     def actions(self, incidents: DataFrame) -> DataFrame:
         """For each alert, one ``open`` row or its ``comment`` rows. ``incidents`` must include the new ones."""
         opened = incidents.select(F.col("opened_by").alias("alert_id"), "issue_key")
-        openings = opened.join(self._alerts, "alert_id", "semi")
+        openings = opened.join(self.alerts, "alert_id", "semi")
         comments = self.comments(incidents).drop("ts")
         return openings.withColumn("action", F.lit(OPEN)).unionByName(comments.withColumn("action", F.lit(COMMENT)))
 
-    def _match(self, incidents: DataFrame, how: str) -> DataFrame:
+    def _open_incidents(self, incidents: DataFrame) -> DataFrame:
+        """The project's incidents under each pattern that finds them, open ``since`` and ``until``; null is always."""
         if "opened_by" not in incidents.columns:
             incidents = incidents.withColumn("opened_by", F.lit(None).cast("long"))
+        done, always = F.col("status_category") == DONE, F.lit(None).cast("timestamp")
+        since, until = (F.col("created"), F.when(done, F.col("closed_at"))) if self.at_alert_time else (always, always)
         # Incidents that closed before the whole batch are left out, so a long history costs the join nothing.
-        earliest = F.timestamp_micros(F.lit(self._earliest).cast("long"))
-        candidates = incidents.where((F.col("project") == self.project) & self._open_at(earliest))
-        state = ["status_category", "created", "closed_at"] if self.at_alert_time else []
-        by_trouble = HotKeyLookup(_findable(candidates.select(*_TROUBLE, "issue_key", "opened_by", *state)), _TROUBLE)
-
-        opened_earlier = F.col("opened_by") < F.col("alert_id")
-        if self.at_alert_time:
-            is_open = F.coalesce(opened_earlier, F.col("created") <= F.col("ts")) & self._open_at(F.col("ts"))
-        else:
-            is_open = or_else(opened_earlier, True)
-        return by_trouble.attach(self._alerts, how=how, provided=is_open)
-
-    def _open_at(self, time: Column) -> Column:
-        not_done = F.col("status_category") != DONE
-        return not_done | (F.col("closed_at") > time) if self.at_alert_time else not_done
+        still_open = ~done | (F.unix_micros(until) > self._earliest)
+        relevant = incidents.where((F.col("project") == self.project) & still_open)
+        spans = relevant.select(*_TROUBLE, "issue_key", "opened_by", since.alias("since"), until.alias("until"))
+        return _findable(spans)
+
+    def _match(self, open_incidents: DataFrame, how: str) -> DataFrame:
+        begun = F.coalesce(F.col("opened_by") < F.col("alert_id"), F.col("since") <= F.col("ts"), F.lit(True))
+        is_open = begun & or_else(F.col("until") > F.col("ts"), True)
+        return HotKeyLookup(open_incidents, _TROUBLE).attach(self.alerts, how=how, provided=is_open)
 
 
 def _findable(incidents: DataFrame) -> DataFrame:

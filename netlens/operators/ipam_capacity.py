@@ -13,7 +13,7 @@ from netlens.functions import ip
 from netlens.functions.columns import or_else
 from netlens.functions.text import is_filled
 from netlens.operators.ipam import subnet_cidr
-from netlens.operators.lookup import Lookup
+from netlens.operators.lookup import HotKeyLookup, Lookup
 from netlens.operators.subnets import with_networks
 
 _FILED_UNDER = ["source_rank", "subnet_id"]
@@ -50,7 +50,7 @@ def subnet_usage(subnets: DataFrame, addresses: DataFrame) -> DataFrame:
     counts = _uses(ranges, addresses).groupBy(*_RANGE).agg(F.count_distinct("address").alias("used"))
     first, last = _usable()
     capacity, used = last - first + 1, or_else("used", 0)
-    return ranges.join(counts, _RANGE, "left").select(
+    return HotKeyLookup(counts, _RANGE).attach(ranges).select(
         "pos",
         "cidr",
         capacity.alias("capacity"),
@@ -79,4 +79,4 @@ def first_free_address(subnets: DataFrame, addresses: DataFrame) -> DataFrame:
     )
     lowest = F.when(F.col("lowest_used") == first, F.col("lowest_gap")).otherwise(first)
     first_free = ip.ip_text(F.when(lowest <= last, lowest))
-    return ranges.join(gaps, _RANGE, "left").select("pos", "cidr", first_free.alias("first_free"))
+    return HotKeyLookup(gaps, _RANGE).attach(ranges).select("pos", "cidr", first_free.alias("first_free"))

@@ -24,14 +24,6 @@ def evaluated_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def spread(rows: DataFrame, by: str) -> DataFrame:
-    """Share out a small input among all cores ahead of heavy work per row. A large one is left where it is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, by)
-
-
 def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Parse column ``text`` as one JSON object, adding three columns.
 

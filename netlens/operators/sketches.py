@@ -60,7 +60,9 @@ def heavy_services(flows: DataFrame, sure_share: float = 0.002, least_share: flo
         F.count("*").alias("total_rows"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    leaders = partial.agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows")).where("total_rows > 0")
+    # An ungrouped aggregation would make empty tasks emit a merge of no sketches, which Spark cannot serialise.
+    everything = partial.groupBy(F.lit(True).alias("everything"))
+    leaders = everything.agg(merged.alias("sketch"), F.sum("total_rows").alias("total_rows"))
     estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most))
     parts = F.split("item", " ", 2)
     return (

@@ -17,6 +17,7 @@ from netlens.functions.text import empty_to_null, is_filled
 from netlens.functions.times import TimeRange, bucket_start, utc_date
 from netlens.operators.inventory import inventory_by_ip
 from netlens.operators.lookup import Lookup
+from netlens.operators.parsing import evaluated_once
 from netlens.operators.profiles import CONVERSATION, ProfileMatcher
 from netlens.operators.sets import union_relaxed
 from netlens.operators.subnets import Privacy
@@ -101,15 +102,18 @@ def new_services(
     flows: DataFrame, applications: DataFrame, now: datetime, lookback: timedelta = timedelta(days=1)
 ) -> DataFrame:
     """The services whose very first flow lies within ``lookback`` of ``now``."""
+    recent = TimeRange.before(now, lookback)
     services = (
         flows.where(is_service() & (F.col("ts") < now))
+        # An older flow only rules its service out. Without their clients, such flows fold up before the shuffle.
+        .withColumn("client_ip", F.when(recent.contains("ts"), F.col("client_ip")))
         .groupBy(*SERVICE)
         .agg(
             F.min("ts").alias("first_ts"),
             F.count("*").alias("flow_rows"),
             distinct_addresses("client_ip").alias("client_count"),
         )
-        .where(TimeRange.before(now, lookback).contains("first_ts"))
+        .where(recent.contains("first_ts"))
     )
     return services.join(applications, list(SERVICE), "left").withColumn("app_name", application_label())
 
@@ -151,4 +155,4 @@ def reconcile_addresses(flows: DataFrame, ipam_addresses: DataFrame, hosts: Data
             F.max("ts").alias("last_flow"),
         )
     )
-    return counts.where(is_ipv4("ip"))
+    return evaluated_once(counts, valid=is_ipv4("ip")).where("valid").drop("valid")

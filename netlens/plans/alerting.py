@@ -16,7 +16,7 @@ from netlens.operators.incidents import DEFAULT_PROJECT, IncidentMatcher
 from netlens.operators.sets import union_relaxed
 from netlens.plans import AS_OF
 from netlens.sources.stored_lookups import alert_routes
-from netlens.sources.tables import read_table
+from netlens.sources.tables import read_table, spread
 from netlens.streaming.incidents import stream_incidents
 from netlens.streaming.replay import replay_table
 from netlens.workspace import new_folder
@@ -26,6 +26,10 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alerts")
 
 
+def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "saved_payloads"))
+
+
 def incident_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handle every alert against the incidents that are not done, and return the queued open and comment actions."""
     store = IncidentStore(spark, new_folder(spark, "incidents"))
@@ -65,13 +69,13 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_message_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved webhook messages as flat rows with display defaults; broken ones are set aside."""
-    return receive_messages(read_table(spark, data_dir, "saved_payloads"), new_folder(spark, "broken-messages"))
+    return receive_messages(_saved(spark, data_dir), new_folder(spark, "broken-messages"))
 
 
 def alert_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue a card, styled by severity, for every sound webhook message, and return the outbox."""
     folder = new_folder(spark, "cards")
-    queue_cards(read_table(spark, data_dir, "saved_payloads"), f"{folder}/outbox", f"{folder}/broken")
+    queue_cards(_saved(spark, data_dir), f"{folder}/outbox", f"{folder}/broken")
     return card_outbox(spark, f"{folder}/outbox").read()
 
 

@@ -16,7 +16,7 @@ from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.subnets import Privacy
 from netlens.plans import AS_OF
 from netlens.sources import check_replies, stored_lookups
-from netlens.sources.tables import read_table
+from netlens.sources.tables import read_table, spread
 from netlens.streaming import hosts as live
 from netlens.streaming.replay import replay_table
 from netlens.workspace import new_folder
@@ -135,7 +135,7 @@ def host_stream_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_result_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per item of every saved check reply, with stand-ins where a check failed."""
-    return check_replies.extract_check_values(read_table(spark, data_dir, "saved_payloads"))
+    return check_replies.extract_check_values(spread(read_table(spark, data_dir, "saved_payloads")))
 
 
 def check_result_triggers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from netlens.functions.times import TimeRange
 from netlens.jobs.event_ingest import IngestSettings, ingest_log
 from netlens.operators import dashboards, events
-from netlens.operators.parsing import spread
 from netlens.plans import AS_OF
 from netlens.schemas import INT, extended
 from netlens.sources.batch_export import export_batches, to_event_batches
@@ -22,7 +21,7 @@ from netlens.sources.event_log import SHIPPED, ship_event_log, stream_event_log
 from netlens.sources.index import Index
 from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.stored_lookups import sensor_lists
-from netlens.sources.tables import read_table
+from netlens.sources.tables import read_table, spread
 from netlens.streaming.events import event_count_table, stream_event_counts, stream_event_ingest
 from netlens.streaming.replay import deliveries, replay_table
 from netlens.streaming.running import StreamSettings
@@ -30,7 +29,7 @@ from netlens.workspace import checkpoint, new_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "ids_log"), "line_no")
+    return spread(read_table(spark, data_dir, "ids_log"))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def ids_stream_ingest(spark: SparkSession, data_dir: str, rotations: int = 3) ->
     index = _new_index(spark, folder)
     settings = StreamSettings(f"{folder}/checkpoint", until_done=True)
     for rotated in deliveries(read_table(spark, data_dir, "ids_log"), "line_no", rotations):
-        ship_event_log(spread(rotated, "line_no"), f"{folder}/log")
+        ship_event_log(spread(rotated), f"{folder}/log")
         stream_event_ingest(stream_event_log(spark, f"{folder}/log", SHIPPED), index, settings).awaitTermination()
     return index.read()
 

@@ -14,7 +14,7 @@ from netlens.operators.sets import snapshot_diff
 from netlens.plans import AS_OF
 from netlens.sources import payloads
 from netlens.sources.snapshots import SnapshotTable
-from netlens.sources.tables import read_table
+from netlens.sources.tables import read_table, spread
 from netlens.workspace import new_folder
 
 
@@ -23,7 +23,7 @@ def _hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "saved_payloads")
+    return spread(read_table(spark, data_dir, "saved_payloads"))
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:

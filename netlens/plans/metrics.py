@@ -18,7 +18,7 @@ from netlens.schemas import INT, LONG, extended
 from netlens.sources import payloads
 from netlens.sources.index import Index
 from netlens.sources.positional import write_row_bundles
-from netlens.sources.tables import read_table
+from netlens.sources.tables import read_table, spread
 from netlens.streaming.metrics import read_streamed_metrics, stream_metric_sync
 from netlens.streaming.replay import replay_table
 from netlens.workspace import new_folder
@@ -34,6 +34,10 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "mon_history")
 
 
+def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "saved_payloads"))
+
+
 def _new_index(spark: SparkSession) -> Index:
     return Index.create(spark, new_folder(spark, "metric-index"), extended(METRIC_INDEX, run_no=INT), "timestamp_ms")
 
@@ -75,7 +79,7 @@ def metric_sync(
 
 def metric_batch_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Another collector's batches, whose columns differ in choice and order, as one typed table."""
-    return read_metric_batches(read_table(spark, data_dir, "saved_payloads"))
+    return read_metric_batches(_saved(spark, data_dir))
 
 
 def metric_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +119,7 @@ def approx_metric_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_bulk_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Load the saved files of positional rows into a new index, moved so that the newest row lands on ``now``."""
     folder = new_folder(spark, "metric-load")
-    saved = read_table(spark, data_dir, "saved_payloads").where(F.col("kind") == "metric_rows")
+    saved = _saved(spark, data_dir).where(F.col("kind") == "metric_rows")
     write_row_bundles(saved, f"{folder}/files")
     traceable = extended(METRIC_INDEX, payload_id=LONG, row_pos=INT)
     index = Index.create(spark, f"{folder}/index", traceable, "timestamp_ms")
@@ -125,6 +129,6 @@ def metric_bulk_load(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 def history_export_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples in saved history responses. Failed and broken responses are counted in the log."""
-    saved = read_table(spark, data_dir, "saved_payloads")
+    saved = _saved(spark, data_dir)
     payloads.log_outcomes(saved, [payloads.HISTORY_RESPONSE])
     return payloads.read_history_export(saved)

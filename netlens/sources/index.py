@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +67,7 @@ class Index:
         return F.timestamp_millis(self.time_field) if self._time_in_ms else F.col(self.time_field)
 
     def is_empty(self) -> bool:
-        return not any(files.matching_names(self.spark, f"{self.path}/{PERIOD}=*"))
+        return not any(self._period_folders())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the index's fields, in its order and types. Fields that ``rows`` lack are null."""
@@ -105,25 +106,30 @@ class Index:
 
     def read_with_period(self, within: TimeRange | None = None) -> DataFrame:
         """Like ``read``, with the first day of each row's period as ``period_start``."""
-        stored = StructType([*self.schema.fields, StructField(PERIOD, DateType())])
-        rows = self.spark.read.schema(stored).parquet(self.path)
+        reader = self.spark.read.schema(StructType([*self.schema.fields, StructField(PERIOD, DateType())]))
         if within is None:
-            return rows
-        last_instant = within.end - timedelta(microseconds=1)
-        touched = F.col(PERIOD).between(self._period_of(F.lit(within.start)), self._period_of(F.lit(last_instant)))
+            return reader.parquet(self.path)
+        first, last = (moment.astimezone(UTC).date() for moment in (within.start, within.end - timedelta.resolution))
+        first -= timedelta(days=first.weekday() if self.rotation == "weekly" else 0)
+        if self._is_streamed():
+            rows = reader.parquet(self.path)
+        else:
+            # Spark lists all files below a path before it prunes any, which takes long for a large index.
+            periods = (name for name in self._period_folders() if f"{PERIOD}={first}" <= name <= f"{PERIOD}={last}")
+            rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in periods))
         contains = within.contains_ms if self._time_in_ms else within.contains
-        return rows.where(touched & contains(self.time_field))
+        return rows.where(F.col(PERIOD).between(first, last) & contains(self.time_field))
 
     @property
     def _time_in_ms(self) -> bool:
         return self.schema[self.time_field].dataType == LongType()
 
-    def _period_of(self, time: Column) -> Column:
-        day = utc_date(time)
-        return day if self.rotation == "daily" else F.trunc(day, "week")
-
     def _with_period(self, rows: DataFrame) -> DataFrame:
-        return self.conform(rows).withColumn(PERIOD, self._period_of(self.time))
+        day = utc_date(self.time)
+        return self.conform(rows).withColumn(PERIOD, F.trunc(day, "week") if self.rotation == "weekly" else day)
+
+    def _period_folders(self) -> Iterator[str]:
+        return files.matching_names(self.spark, f"{self.path}/{PERIOD}=*")
 
     def _is_streamed(self) -> bool:
         return files.exists(self.spark, f"{self.path}/{_STREAM_LOG_FOLDER}")

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from netlens.operators.parsing import spread
-from netlens.sources.tables import read_table
+from netlens.sources.tables import read_table, spread
 from netlens.streaming.running import StreamSettings, stream_table
 from netlens.workspace import new_folder
 
@@ -41,5 +40,5 @@ def replay_table(
     folder = new_folder(spark, f"{table}-replay")
     settings = StreamSettings(f"{folder}/checkpoint", until_done=True)
     for delivery in deliveries(read_table(spark, data_dir, table), order, count):
-        spread(delivery, order).write.mode("append").parquet(f"{folder}/arrivals")
+        spread(delivery).write.mode("append").parquet(f"{folder}/arrivals")
         start(stream_table(spark, f"{folder}/arrivals", table), settings=settings).awaitTermination()

@@ -15,7 +15,7 @@ from netlens.operators import roles
 from netlens.plans import alerting, flows, metrics
 from netlens.schemas import ALERTS
 from netlens.sources.tables import read_table
-from tests.support import ago, dicts, expected, keyed, stored, table, write_tables
+from tests.support import ago, configured, dicts, expected, keyed, stored, table, write_tables
 
 
 def test_peer_estimates_are_close(spark, any_data):
@@ -37,7 +37,9 @@ def test_heavy_services_are_found_among_more_than_the_sketch_tracks(spark, sampl
     data_dir = write_tables(tmp_path, flows=stored(sample_data, "flows") + noise)
     services = ((flow["server_ip"], flow["server_port"]) for flow in stored(data_dir, "flows"))
     counts = Counter((ip, port) for ip, port in services if ip and port is not None)
-    total, rows = counts.total(), dicts(flows.approx_heavy_services(spark, data_dir))
+    mostly_empty_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
+    with configured(spark, mostly_empty_tasks):
+        total, rows = counts.total(), dicts(flows.approx_heavy_services(spark, data_dir))
     found = {(row["server_ip"], row["server_port"]): row["flow_estimate"] for row in rows}
     assert len(found) == len(rows) and {row["total_rows"] for row in rows} == {total}
     assert {service for service, count in counts.items() if count >= 0.002 * total} <= set(found)

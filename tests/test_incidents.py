@@ -49,15 +49,19 @@ def test_overlapping_and_interrupted_runs_act_once(spark, awkward_data, tmp_path
         so_far = alerts.where(F.col("alert_id") <= last_id)
         return sync_incidents(so_far, tracked, store.path, at_alert_time=at_alert_time)
 
-    def stop_at_outbox(ledger, rows):
-        if ledger.path == store.outbox.path:
-            raise KeyboardInterrupt
-        return append(ledger, rows)
+    def run_and_stop(last_id, short_of):
+        def append_or_stop(ledger, rows):
+            if ledger == short_of:
+                raise KeyboardInterrupt
+            return append(ledger, rows)
+
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Ledger, "append", append_or_stop)
+            run(last_id)
 
     run(30)
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Ledger, "append", stop_at_outbox)
-        run(200)
+    run_and_stop(200, short_of=store.outbox)
+    run_and_stop(300, short_of=store.handled)
     run(10_000)
     assert run(10_000) == IncidentReport(incidents_opened=0, actions_queued=0)
 

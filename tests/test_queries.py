@@ -6,7 +6,7 @@ import pytest
 
 from netlens.plans.catalog import QUERIES
 from netlens.plans.equivalents import has_equivalent
-from tests.support import assert_same, expected, physical_plan
+from tests.support import assert_same, expected, physical_plan, write_tables
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
@@ -18,5 +18,10 @@ def test_query_equals_its_sql(spark, any_data, name):
     assert not UNSCALABLE.search(physical_plan(result))
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_equivalent(name)])
+def test_no_input_gives_no_rows(spark, tmp_path, name):
+    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+
+
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in QUERIES.values())

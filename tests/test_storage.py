@@ -35,6 +35,8 @@ def test_an_index_conforms_sorts_and_rotates_its_loads(spark, tmp_path):
     sizes = {name.removeprefix("period_start="): len(times) for name, times in weeks.items()}
     assert sizes == {"2025-02-24": 4, "2025-03-03": 12, "2025-03-10": 8}
     assert all(times == sorted(times) for times in weeks.values())
+    assert index.read(TimeRange(ago(hours=100), ago(hours=2))).count() == 8
+    assert index.read(TimeRange(ago(days=90), ago(days=60))).count() == 0
 
 
 def test_an_empty_load_writes_nothing(spark, tmp_path):
