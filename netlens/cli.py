@@ -277,6 +277,7 @@ def _sync_inventory(spark: SparkSession, args: Namespace) -> None:
     _list("--include-sections", "take addresses only from these section ids"),
     _list("--exclude-sections", "take no addresses from these section ids"),
     _list("--exclude-prefixes", "leave out entries whose description starts with one of these"),
+    _option("--excluded", "table for the entries that those prefixes left out"),
     *(
         _option(f"--{state}", f"take {state} addresses", action=argparse.BooleanOptionalAction, default=default)
         for state, default in (("offline", False), ("reserved", True), ("dhcp", True))
@@ -286,7 +287,9 @@ def _sync_ipam(spark: SparkSession, args: Namespace) -> None:
     """Merge address databases into the host and subnet lookup."""
     sources = [ipam_sync.IpamSource(path, None if args.own_ranks else rank) for rank, path in enumerate(args.sources)]
     rules = AddressFilter(args.include_sections, args.exclude_sections, args.offline, args.reserved, args.dhcp)
-    ipam_sync.sync_ipam(spark, sources, args.lookup, rules, args.exclude_prefixes, args.skip_unreadable)
+    report = ipam_sync.sync_ipam(spark, sources, args.lookup, rules, args.exclude_prefixes, args.skip_unreadable)
+    if args.excluded:
+        SnapshotTable(spark, args.excluded).replace(report.excluded_rows)
 
 
 @_command(

@@ -28,6 +28,15 @@ def epoch_ms(moment: datetime) -> int:
     return (moment - EPOCH) // timedelta(milliseconds=1)
 
 
+_FIRST_MS, _LAST_MS = (epoch_ms(datetime(year, 1, 1, tzinfo=UTC)) for year in (1001, 9999))
+
+
+def time_of_ms(count: ColumnOrName) -> Column:
+    """Epoch milliseconds as a timestamp; null, rather than an overflow, beyond the four-digit years."""
+    count = column(count)
+    return F.timestamp_millis(F.when(count.between(_FIRST_MS, _LAST_MS), count))
+
+
 def parse_iso_time(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-ddTHH:mm:ss`` with optional fraction and offset (none means UTC); else null."""
     text = column(text)
@@ -88,9 +97,8 @@ class TimeRange:
     @classmethod
     def covering_ms(cls, first_ms: int, last_ms: int) -> TimeRange:
         """The range from one epoch millisecond through another, as far as the calendar reaches."""
-        earliest, latest = (limit.replace(tzinfo=UTC) - EPOCH for limit in (datetime.min, datetime.max))
-        spans = (timedelta(milliseconds=count) for count in (first_ms, last_ms + 1))
-        return cls(*(EPOCH + min(max(span, earliest), latest) for span in spans))
+        ends = (min(max(count, _FIRST_MS), _LAST_MS) for count in (first_ms, last_ms + 1))
+        return cls(*(EPOCH + timedelta(milliseconds=count) for count in ends))
 
     def widened(self, unit: timedelta) -> TimeRange:
         """Round both ends outwards to multiples of ``unit``."""

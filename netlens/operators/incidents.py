@@ -6,14 +6,16 @@ name and those addresses that it has. If there is none it opens one, which later
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import all_of, any_of, or_else
 from netlens.functions.text import compose, empty_to_null
+from netlens.functions.times import utc_date
 from netlens.operators.endpoints import ENDPOINTS, as_pattern, under_each_pattern
 from netlens.operators.lookup import HotKeyLookup
 from netlens.operators.messages import MISSING, UNNAMED_ALERT
+from netlens.operators.sets import union_relaxed
 from netlens.schemas import INCIDENTS, LONG, TEXT, extended, record
 from netlens.workspace import checkpoint, observed
 
@@ -25,6 +27,8 @@ OPENED_INCIDENTS = extended(INCIDENTS, opened_by=LONG)
 ACTIONS = record(alert_id=LONG, issue_key=TEXT, action=TEXT)
 
 _TROUBLE = ("summary", *ENDPOINTS)
+_LISTING = (*_TROUBLE, "day")
+_EVERY_DAY = 2**31 - 1
 
 
 class IncidentMatcher:
@@ -37,37 +41,15 @@ class IncidentMatcher:
 
     def __init__(self, alerts: DataFrame, project: str = DEFAULT_PROJECT, at_alert_time: bool = False) -> None:
         troubles = alerts.select("alert_id", "ts", or_else("alert_name", UNNAMED_ALERT).alias("summary"), *ENDPOINTS)
-        troubles, span = observed(as_pattern(troubles).distinct(), earliest=F.min(F.unix_micros("ts")))
+        day = _day("ts")
+        troubles, days = observed(as_pattern(troubles).distinct(), first=F.min(day), last=F.max(day))
         self.project, self.at_alert_time = project, at_alert_time
         self.alerts = checkpoint(troubles)
-        self._earliest = span.get["earliest"]
+        self._first_day, self._last_day = (F.lit(days.get[end] or 0) for end in ("first", "last"))
 
     def new_incidents(self, incidents: DataFrame) -> DataFrame:
-        """The incidents that the alerts open, given the existing ones.
-
-        No loop is needed, because matching is transitive: if an earlier unmatched alert would cover this one, then
-        so does the incident that it opened or found. An alert thus opens an incident exactly when it is the first
-        of the unmatched alerts that cover it.
-        """
-        # To tell whether any incident matches, the earliest of those that end together stands for all of them.
-        alike = self._open_incidents(incidents).groupBy(*_TROUBLE, "until", F.isnull("opened_by").alias("tracked"))
-        earliest = alike.agg(F.min("opened_by").alias("opened_by"), F.min("since").alias("since"))
-        unmatched = self._match(earliest, "left_anti")
-        # An address that reads "missing" equals nothing, not even that of the incident which it opened.
-        unmatchable = any_of(F.col(side) == MISSING for side in ENDPOINTS)
-        own = {f"own_{side}": F.col(side) for side in ENDPOINTS}
-        asks = all_of(F.col(side) == F.col(f"own_{side}") for side in ENDPOINTS)
-        firsts = (
-            _findable(unmatched.withColumns(own))
-            .groupBy(*_TROUBLE)
-            .agg(
-                F.min("alert_id").alias("alert_id"),
-                F.min_by("ts", "alert_id").alias("ts"),
-                F.min_by(asks, "alert_id").alias("opens"),
-            )
-        )
-        openers = firsts.where("opens").drop("opens").unionByName(self.alerts.where(unmatchable))
-        return openers.select(
+        """The incidents that the alerts open, given the existing ones."""
+        return self._openers(self._unmatched(incidents)).select(
             compose("NEW-", F.col("alert_id")).alias("issue_key"),
             F.lit(self.project).alias("project"),
             "summary",
@@ -82,7 +64,9 @@ class IncidentMatcher:
 
     def comments(self, incidents: DataFrame) -> DataFrame:
         """``(alert_id, issue_key, ts)`` for each match. ``incidents`` must include the new ones."""
-        return self._match(self._open_incidents(incidents), "inner").select("alert_id", "issue_key", "ts")
+        listed = HotKeyLookup(self._listings(incidents), _LISTING)
+        matches = (listed.attach(self.alerts, key, "inner", provided=_is_open()) for key in self._listing_keys())
+        return union_relaxed(matches).select("alert_id", "issue_key", "ts")
 
     def actions(self, incidents: DataFrame) -> DataFrame:
         """For each alert, one ``open`` row or its ``comment`` rows. ``incidents`` must include the new ones."""
@@ -91,22 +75,67 @@ class IncidentMatcher:
         comments = self.comments(incidents).drop("ts")
         return openings.withColumn("action", F.lit(OPEN)).unionByName(comments.withColumn("action", F.lit(COMMENT)))
 
-    def _open_incidents(self, incidents: DataFrame) -> DataFrame:
-        """The project's incidents under each pattern that finds them, open ``since`` and ``until``; null is always."""
+    def _unmatched(self, incidents: DataFrame) -> DataFrame:
+        # To tell whether any incident matches, the earliest of those that end together stands for all of them.
+        alike = self._listings(incidents).groupBy(*_LISTING, "until", F.isnull("opened_by").alias("tracked"))
+        listed = HotKeyLookup(alike.agg(F.min("opened_by").alias("opened_by"), F.min("since").alias("since")), _LISTING)
+        unmatched = self.alerts
+        for key in self._listing_keys():
+            unmatched = listed.attach(unmatched, key, "left_anti", provided=_is_open())
+        return unmatched
+
+    def _openers(self, unmatched: DataFrame) -> DataFrame:
+        """The alerts that open an incident.
+
+        No loop is needed, because matching is transitive: if an earlier unmatched alert would cover this one, then
+        so does the incident that it opened or found. An alert thus opens an incident exactly when it is the first
+        of the unmatched alerts that cover it.
+        """
+        own = {f"own_{side}": F.col(side) for side in ENDPOINTS}
+        is_own_pattern = all_of(F.col(side) == F.col(f"own_{side}") for side in ENDPOINTS)
+        firsts = (
+            _findable(unmatched.withColumns(own))
+            .groupBy(*_TROUBLE)
+            .agg(
+                F.min("alert_id").alias("alert_id"),
+                F.min_by("ts", "alert_id").alias("ts"),
+                F.min_by(is_own_pattern, "alert_id").alias("opens"),
+            )
+        )
+        # An address that reads "missing" equals nothing, not even that of the incident which it opened.
+        unmatchable = self.alerts.where(any_of(F.col(side) == MISSING for side in ENDPOINTS))
+        return firsts.where("opens").drop("opens").unionByName(unmatchable)
+
+    def _listings(self, incidents: DataFrame) -> DataFrame:
+        """The project's incidents under each pattern that finds them, open ``since`` and ``until``; null is always.
+
+        A closed incident is listed only under those days of the batch on which it was open. A trouble with a long
+        history is therefore not compared with all of it.
+        """
         if "opened_by" not in incidents.columns:
             incidents = incidents.withColumn("opened_by", F.lit(None).cast("long"))
         done, always = F.col("status_category") == DONE, F.lit(None).cast("timestamp")
-        since, until = (F.col("created"), F.when(done, F.col("closed_at"))) if self.at_alert_time else (always, always)
-        # Incidents that closed before the whole batch are left out, so a long history costs the join nothing.
-        still_open = ~done | (F.unix_micros(until) > self._earliest)
-        relevant = incidents.where((F.col("project") == self.project) & still_open)
-        spans = relevant.select(*_TROUBLE, "issue_key", "opened_by", since.alias("since"), until.alias("until"))
-        return _findable(spans)
-
-    def _match(self, open_incidents: DataFrame, how: str) -> DataFrame:
-        begun = F.coalesce(F.col("opened_by") < F.col("alert_id"), F.col("since") <= F.col("ts"), F.lit(True))
-        is_open = begun & or_else(F.col("until") > F.col("ts"), True)
-        return HotKeyLookup(open_incidents, _TROUBLE).attach(self.alerts, how=how, provided=is_open)
+        since = F.when(F.isnull("opened_by"), F.col("created")) if self.at_alert_time else always
+        until = F.when(done, F.col("closed_at")) if self.at_alert_time else always
+        first, last = F.greatest(_day(since), self._first_day), F.least(_day(until), self._last_day)
+        days = F.when(~done, F.lit([_EVERY_DAY])).when(until.isNotNull() & (first <= last), F.sequence(first, last))
+        ours = incidents.where(F.col("project") == self.project).withColumn("day", F.explode(days))
+        return _findable(ours.select(*_LISTING, "issue_key", "opened_by", since.alias("since"), until.alias("until")))
+
+    def _listing_keys(self) -> list[list[Column | str]]:
+        """Where an alert looks: among the incidents that are not done, and among the closed ones of its day."""
+        days = [F.lit(_EVERY_DAY), _day("ts")] if self.at_alert_time else [F.lit(_EVERY_DAY)]
+        return [[*_TROUBLE, day] for day in days]
+
+
+def _day(time: Column | str) -> Column:
+    return F.unix_date(utc_date(time))
+
+
+def _is_open() -> Column:
+    """Whether a listed incident exists and is open for an alert."""
+    limits = (F.col("opened_by") < F.col("alert_id"), F.col("since") <= F.col("ts"), F.col("until") > F.col("ts"))
+    return all_of(or_else(limit, True) for limit in limits)
 
 
 def _findable(incidents: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from netlens.schemas import DOUBLE, LONG, TEXT, record
 
 # Slots lie at second 30 of every minute and take samples up to 59 seconds away.
 SLOT_SECONDS, SLOT_OFFSET, TOLERANCE = 60, 30, 59
+# Clocks beyond this many seconds from the epoch do not fit in a timestamp.
+_LATEST_CLOCK = 9 * 10**12
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,8 @@ def _slot_at_or_before(clock: Column) -> Column:
 def with_slots(samples: DataFrame) -> DataFrame:
     """Each sample once for every ``slot`` that it could fill: the one before it and the one after."""
     before = _slot_at_or_before(F.col("clock"))
-    candidates = samples.withColumn("_slot", F.explode(F.array(before, before + SLOT_SECONDS)))
+    on_calendar = samples.where(F.col("clock").between(-_LATEST_CLOCK, _LATEST_CLOCK))
+    candidates = on_calendar.withColumn("_slot", F.explode(F.array(before, before + SLOT_SECONDS)))
     near = candidates.where(F.abs(F.col("clock") - F.col("_slot")) <= TOLERANCE)
     return near.select(*samples.columns, F.timestamp_seconds("_slot").alias("slot"))
 

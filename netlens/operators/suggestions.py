@@ -10,7 +10,7 @@ from netlens.functions.text import is_filled
 from netlens.functions.times import utc_date
 from netlens.operators.profiles import CONVERSATION, ProfileMatcher
 from netlens.operators.ranking import top_rows
-from netlens.operators.subnets import SubnetMatcher, outermost_networks
+from netlens.operators.subnets import Privacy, SubnetMatcher, outermost_networks
 from netlens.workspace import checkpoint, observed
 
 _SIDES = ("client", "server")
@@ -46,11 +46,12 @@ def suggest_profiles(
     A rule never spans zones, which are the lookup's outermost subnets no wider than ``widest_zone``, or /16s for
     addresses outside them. Between two zones, adjacent ports of a protocol share a rule, and each side is then
     narrowed to the smallest network that holds the addresses actually seen. ``flow_share`` is the rule's part of
-    all recurring unmatched flows.
+    all recurring unmatched flows. Regular is not the same as wanted: ``from_public`` marks the rules that would
+    admit public clients, which deserve the closest look.
     """
     subnets = subnet_lookup.where(ip.cidr_length("cidr").between(widest_zone, ip.ADDRESS_BITS - 1))
     zones = SubnetMatcher(outermost_networks(subnets), ["cidr"])
-    conversations = recurring_unmatched(flows, profiles, min_days)
+    conversations = Privacy(subnet_lookup).flag(recurring_unmatched(flows, profiles, min_days), "client_ip")
     for side in _SIDES:
         length = F.lit(_UNLISTED_ZONE_LENGTH)
         zone = F.coalesce(f"{side}_cidr", ip.cidr_text(ip.network_of(side, length), length))
@@ -60,6 +61,7 @@ def suggest_profiles(
     per_port = conversations.groupBy(*between, "server_port").agg(
         F.sum("flow_rows").alias("flow_rows"),
         F.count("*").alias("conversations"),
+        F.bool_or(~F.col("private")).alias("from_public"),
         *(F.min(side).alias(f"lowest_{side}") for side in _SIDES),
         *(F.max(side).alias(f"highest_{side}") for side in _SIDES),
     )
@@ -73,12 +75,13 @@ def suggest_profiles(
             F.max("server_port").alias("port_to"),
             F.sum("flow_rows").alias("flow_rows"),
             F.sum("conversations").alias("conversations"),
+            F.bool_or("from_public").alias("from_public"),
         )
     )
     rules, total = observed(rules, flow_rows=F.sum("flow_rows"))
     conditions = ["client_cidr", "server_cidr", "port_from", "port_to", "protocol"]
     name = F.format_string("%s %d from %s to %s", "protocol", "port_from", "client_cidr", "server_cidr")
-    named = checkpoint(rules).select(name.alias("name"), *conditions, "conversations", "flow_rows")
+    named = checkpoint(rules).select(name.alias("name"), *conditions, "from_public", "conversations", "flow_rows")
     best = top_rows(named, [F.desc("flow_rows"), *conditions], limit)
     return best.withColumn("flow_share", F.col("flow_rows") / (total.get["flow_rows"] or 1))
 

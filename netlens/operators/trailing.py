@@ -13,7 +13,7 @@ from netlens.functions.times import micros
 from netlens.operators.lookup import HotKeyLookup
 
 _SEGMENT = timedelta(seconds=10)
-_KINDS = ("entries", "expiries")
+_ENTRY, _EXPIRY = 0, 1
 
 
 def trailing_counts(probes: DataFrame, events: DataFrame, keys: Sequence[str], lookback: timedelta) -> DataFrame:
@@ -44,16 +44,18 @@ def trailing_counts(probes: DataFrame, events: DataFrame, keys: Sequence[str], l
 
 
 def _readings(marks: DataFrame, span: int) -> DataFrame:
-    """What a probe would see at each distinct ``lane`` and ``at``. Step 0 marks an entry and step 1 an expiry."""
-    at = F.col("at")
-    moments = marks.groupBy("lane", "at").agg(*(F.count_if(F.col("step") == n).alias(k) for n, k in enumerate(_KINDS)))
-    for kind, event_time in zip(_KINDS, (at, at - span)):
-        time = F.when(F.col(kind) > 0, event_time)
-        moments = moments.withColumns({f"first_{kind}": time, f"last_{kind}": time})
-    moments = moments.withColumn("segment", _floor(at, micros(_SEGMENT)))
-    segments = moments.groupBy("lane", "segment").agg(
-        *(total.alias(name) for kind in _KINDS for name, total in _totals(kind).items())
+    """What a probe would see at each distinct ``lane`` and ``at``."""
+    at, step = F.col("at"), F.col("step")
+    entry_time, expiring_time = F.when(F.col("entries") > 0, at), F.when(F.col("expiries") > 0, at - span)
+    moments = (
+        marks.groupBy("lane", "at")
+        .agg(F.count_if(step == _ENTRY).alias("entries"), F.count_if(step == _EXPIRY).alias("expiries"))
+        .withColumns({"first_entries": entry_time, "last_entries": entry_time})
+        .withColumns({"first_expiries": expiring_time, "last_expiries": expiring_time})
+        .withColumn("segment", _floor(at, micros(_SEGMENT)))
     )
+    totals = _totals("entries") | _totals("expiries")
+    segments = moments.groupBy("lane", "segment").agg(*(total.alias(name) for name, total in totals.items()))
 
     # An event that expires at the probe's own moment still counts, so the near search includes that moment.
     near = moments.select("lane", "segment", "at", _seen(["lane", "segment"], "at", expiries_from=0).alias("near"))
@@ -68,6 +70,7 @@ def _readings(marks: DataFrame, span: int) -> DataFrame:
 
 
 def _totals(kind: str) -> dict[str, Column]:
+    """Aggregates that merge the number of entries or of expiries, and the times of their first and last event."""
     return {kind: F.sum(kind), f"first_{kind}": F.min(f"first_{kind}"), f"last_{kind}": F.max(f"last_{kind}")}
 
 
@@ -77,13 +80,12 @@ def _seen(within: Sequence[str], order: str, expiries_from: int) -> Column:
     before = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     # Spark evaluates a frame that runs to the end anew for every row, so the order is reversed instead.
     onwards = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -expiries_from)
-    frames = zip(_KINDS, (before, onwards))
-    running = ([total.over(frame) for total in _totals(kind).values()] for kind, frame in frames)
-    counts, firsts, lasts = zip(*running)
+    entries, first_entry, last_entry = (total.over(before) for total in _totals("entries").values())
+    expiries, first_expiring, last_expiring = (total.over(onwards) for total in _totals("expiries").values())
     return F.struct(
-        sum(or_else(count, 0) for count in counts).alias("events"),
-        F.least(*firsts).alias("first"),
-        F.greatest(*lasts).alias("last"),
+        (or_else(entries, 0) + or_else(expiries, 0)).alias("events"),
+        F.least(first_entry, first_expiring).alias("first"),
+        F.greatest(last_entry, last_expiring).alias("last"),
     )
 
 

@@ -1,11 +1,15 @@
-"""Listing folders and keeping small text files, on whatever file system the session can reach."""
+"""Listing folders, keeping small text files and appending to tables, on whatever file system the session can reach."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import secrets
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from netlens.workspace import observed
 
 
 def _locate(spark: SparkSession, path: str):
@@ -35,3 +39,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
+
+
+def append_parquet(rows: DataFrame, path: str, folders_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
+    """Add ``rows`` to a Parquet table and return their number."""
+    rows, written = observed(rows, rows=F.count("*"))
+    if sort_by:
+        rows = rows.sortWithinPartitions(*folders_by, *sort_by)
+    options = {
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        # All writes share one staging folder by default, so this one would publish what a killed one left there.
+        "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
+    }
+    rows.write.mode("append").partitionBy(*folders_by).options(**options).parquet(path)
+    return written.get["rows"]

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampType
 
-from netlens.functions.times import TimeRange, utc_date
+from netlens.functions.times import TimeRange, time_of_ms, utc_date
 from netlens.sources import files
-from netlens.workspace import observed
 
 PERIOD = "period_start"
 ROTATIONS = ("daily", "weekly")
@@ -64,7 +63,7 @@ class Index:
     @property
     def time(self) -> Column:
         """The time field as a timestamp."""
-        return F.timestamp_millis(self.time_field) if self._time_in_ms else F.col(self.time_field)
+        return time_of_ms(self.time_field) if self._time_in_ms else F.col(self.time_field)
 
     def is_empty(self) -> bool:
         return not any(self._period_folders())
@@ -89,10 +88,7 @@ class Index:
         """
         if self._is_streamed():
             raise ValueError(f"a stream writes {self.path}; readers would not see rows appended beside it")
-        counted, written = observed(self._with_period(rows), rows=F.count("*"))
-        writer = counted.sortWithinPartitions(PERIOD, self.time_field).write.mode("append").partitionBy(PERIOD)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self.path)
-        return written.get["rows"]
+        return files.append_parquet(self._with_period(rows), self.path, [PERIOD], sort_by=[self.time_field])
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The stream must be the index's only writer."""

@@ -6,12 +6,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netlens.sources import files
 from netlens.sources.snapshots import empty_table
-from netlens.workspace import observed
 
 
 @dataclass(frozen=True)
@@ -34,9 +32,7 @@ class Ledger:
 
     def append(self, rows: DataFrame) -> int:
         """Add rows that are known to be new, and return their number."""
-        counted, written = observed(rows.select(*self.schema.names), rows=F.count("*"))
-        counted.write.mode("append").partitionBy(*self.folders_by).parquet(self.path)
-        return written.get["rows"]
+        return files.append_parquet(rows.select(*self.schema.names), self.path, self.folders_by)
 
     def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """The rows whose keys are not stored. ``among``, a filter that they all satisfy, spares reading the rest."""

@@ -37,9 +37,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a small table among all cores, by its first column, ahead of heavy work such as parsing JSON.
+    """Share out a small table among all cores ahead of heavy work such as parsing JSON.
 
     A table with enough files or bytes to occupy the cores is left where it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, scan.columns[0])
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

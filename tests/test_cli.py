@@ -68,7 +68,9 @@ def test_commands_that_write_a_table(run, tmp_path, command):
 
 
 def test_the_address_sync_takes_its_switches(spark, run, tmp_path):
-    run("sync-ipam --sources {data} --own-ranks --lookup {out} --no-dhcp --offline --exclude-prefixes temp retired")
+    switches = "--no-dhcp --offline --exclude-prefixes temp retired --excluded {work}/excluded"
+    run("sync-ipam --sources {data} --own-ranks --lookup {out} " + switches)
+    assert SnapshotTable(spark, str(tmp_path / "excluded")).read().count() > 0
     lookup = SnapshotTable(spark, str(tmp_path / "out")).read()
     assert lookup.count() > 0 == lookup.where("description LIKE 'retired%'").count()
 

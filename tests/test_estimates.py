@@ -159,12 +159,16 @@ def test_suggestions_take_regular_traffic_and_leave_scans(spark, tmp_path):
         tmp_path,
         flows=regular + scan + daily(5, "10.1.0.1", "10.2.0.9", 443) + daily(5, "::1", "10.2.0.9", 22),
         lookup_rows=[{"row_no": 0, "lookup_name": "profiles", "cells": ["web", "", "", "443", "443"]}],
-        subnet_lookup=[{"row_no": 0, "cidr": cidr} for cidr in ("10.0.0.0/8", "10.1.0.0/24", "10.1.0.0/30")],
+        subnet_lookup=[
+            {"row_no": 0, "cidr": "10.0.0.0/8"},
+            {"row_no": 1, "cidr": "10.1.0.0/24", "privacy": "Private"},
+            {"row_no": 2, "cidr": "10.1.0.0/30"},
+        ],
     )
     rules = flows.traffic_profile_suggestions(spark, data_dir).orderBy("position").drop("name", "position")
     assert [tuple(rule) for rule in rules.collect()] == [
-        ("10.1.0.0/29", "10.2.0.9/32", 8080, 8081, "TCP", 2, 7, 0.7),
-        ("10.1.1.1/32", "10.2.0.9/32", 8080, 8080, "TCP", 1, 3, 0.3),
+        ("10.1.0.0/29", "10.2.0.9/32", 8080, 8081, "TCP", False, 2, 7, 0.7),
+        ("10.1.1.1/32", "10.2.0.9/32", 8080, 8080, "TCP", True, 1, 3, 0.3),
     ]
 
 

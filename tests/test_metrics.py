@@ -84,6 +84,13 @@ def test_a_backfill_respects_rows_stored_at_any_second(spark, index):
     assert [backfill_metrics(hosts, samples, index.path) for _ in range(2)] == [1, 0]
 
 
+def test_absurd_times_do_not_stop_a_backfill(spark, index):
+    index.append(table(spark, METRIC_INDEX, [{"ip": "10.0.0.1", "timestamp_ms": 2**62}]))
+    samples = history(spark, (PING_A, 0, "1"), (PING_A, 2**62, "1"), (PING_A, -(2**62), "1"))
+    assert backfill_metrics(monitored(spark), samples, index.path) == 1
+    assert index.read().count() == 2
+
+
 def test_plain_files_are_loaded_and_bad_ones_set_aside(spark, index, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()

@@ -98,6 +98,13 @@ def test_a_ledger_holds_each_key_once(spark, tmp_path):
     assert bag(ledger.read()) == bag(spark.range(5))
 
 
+def test_what_a_killed_write_left_in_staging_is_never_published(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "_temporary" / "0" / "task_202503100100_0001_m_000000"))
+    ledger = Ledger(spark, str(tmp_path), record(id=LONG), ["id"])
+    ledger.append_missing(spark.range(5))
+    assert bag(ledger.read()) == bag(spark.range(5))
+
+
 @settings(max_examples=2)
 @given(st.lists(st.text(), min_size=40, max_size=60))
 def test_lookups_come_back_from_files_in_order(spark, tmp_path_factory, texts):
