@@ -142,7 +142,7 @@ def active_services(
 ) -> DataFrame:
     """For every host, the number of ports it served in ``flows``, at most the ``limit`` lowest, and their list."""
     served = traffic.is_service() if drop_ephemeral else F.col("server_port").isNotNull()
-    services = hosts.matching(flows.where(served).select(*traffic.SERVICE).distinct(), [SERVER])
+    services = hosts.distinct_matching(flows.where(served).select(*traffic.SERVICE), [SERVER])
     named = services.join(applications, list(traffic.SERVICE), "left")
     entry = F.struct("server_port", compose(F.col("server_port"), " (", traffic.application_label(), ")").alias("text"))
     lists = (
@@ -161,7 +161,7 @@ def profile_peer_counts(flows: DataFrame, profiles: ProfileMatcher, privacy: Pri
 
     The client counts are of distinct addresses. The server is the host itself, so its counts are 0 or 1.
     """
-    served = hosts.matching(flows.select("window_end", *CONVERSATION), [SERVER]).distinct()
+    served = hosts.distinct_matching(flows.select("window_end", *CONVERSATION), [SERVER])
     clients = (
         profiles.flag_allowed(served)
         .groupBy(F.col(SERVER).alias("host_ip"), "window_end", CLIENT)
@@ -192,7 +192,7 @@ def distinct_peers(flows: DataFrame, hosts: Lookup) -> DataFrame:
         "outbound",
         F.when(outbound, server).otherwise(client).alias("peer"),
     )
-    return hosts.matching(contacts).distinct()
+    return hosts.distinct_matching(contacts)
 
 
 def connection_counts(flows: DataFrame, privacy: Privacy, hosts: Lookup) -> DataFrame:
@@ -247,7 +247,7 @@ def unique_external_peers(
     visits = flows.where(is_filled(CLIENT)).select(
         F.col(SERVER).alias("host_ip"), CLIENT, first.alias("first_poll"), last.alias("last_poll")
     )
-    outside = privacy.flag(hosts.matching(visits), CLIENT).where(~F.col("private")).distinct()
+    outside = privacy.flag(hosts.distinct_matching(visits), CLIENT).where(~F.col("private"))
     reached = F.lag("last_poll").over(Window.partitionBy("host_ip", CLIENT).orderBy("first_poll"))
     claims = outside.withColumn("first_poll", F.greatest("first_poll", reached + micros(every)))
     polls = claims.select("host_ip", F.explode(F.sequence("first_poll", "last_poll", F.lit(micros(every)))).alias("at"))

@@ -78,14 +78,21 @@ class Lookup:
             return rows.join(F.broadcast(entries), all_of(conditions), how).drop(*hidden)
 
         row_salts, entry_salts = self._salt_counts(rows, own_keys, hidden)
-        copies = entries.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), entry_salts - 1)))
-        conditions.append(F.pmod(_content_hash(rows), row_salts).cast("int") == F.col("_lookup_salt"))
-        return rows.join(copies.hint("merge"), all_of(conditions), how).drop("_lookup_salt", *hidden)
+        salted = rows.withColumn("_row_salt", F.pmod(_row_hash(rows), row_salts).cast("int"))
+        copies = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), entry_salts - 1)))
+        conditions.append(F.col("_row_salt") == F.col("_entry_salt"))
+        return salted.join(copies.hint("merge"), all_of(conditions), how).drop("_row_salt", "_entry_salt", *hidden)
 
     def matching(self, rows: DataFrame, on: Sequence[ColumnOrName] | None = None) -> DataFrame:
         """The rows that have an entry, each once."""
         return self.attach(rows, on, how="left_semi")
 
+    def distinct_matching(self, rows: DataFrame, on: Sequence[ColumnOrName] | None = None) -> DataFrame:
+        """The distinct rows that have an entry. If the join has to shuffle, repeats are folded before it."""
+        if self.fits_broadcast or rows.isStreaming:
+            return self.matching(rows, on).distinct()
+        return self.matching(rows.distinct(), on)
+
     def _salt_counts(self, rows: DataFrame, own_keys: list[Column], entry_keys: list[str]) -> tuple[Column, Column]:
         """The number of salts for a row's key and for an entry's key, which must agree for equal keys."""
         salts = F.lit(int(rows.sparkSession.conf.get(SALTS_SETTING, str(_DEFAULT_SALTS))))
@@ -121,11 +128,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
-def _content_hash(rows: DataFrame) -> Column:
-    """Salts come from a row's content, not from chance, so that a retried task sends each row the same way."""
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of the row's content and, to part identical rows, of the task that holds it.
+
+    Unlike a random number or a row counter, both are the same when a lost task is run again.
+    """
     scalars = [
         field.name
         for field in rows.schema
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
-    return F.xxhash64(F.lit(0), *scalars)
+    return F.xxhash64(F.spark_partition_id(), *scalars)

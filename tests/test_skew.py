@@ -47,7 +47,12 @@ def test_a_lookup_over_the_limit_is_salted_instead(spark, facts, entries, kind):
         assert largest_share(joined) < 0.15
 
 
-def test_identical_rows_that_no_salt_can_part_are_split_adaptively(spark, facts, entries):
+def test_identical_rows_are_parted_too(spark, facts, entries):
+    with configured(spark, {BROADCAST_BYTES_SETTING: "1000", **UNCOALESCED}):
+        assert largest_share(Lookup(entries, ["key"]).attach(facts.select("key"))) < 0.2
+
+
+def test_what_stays_skewed_after_salting_is_split_adaptively(spark, facts, entries):
     tiny = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
