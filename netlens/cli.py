@@ -12,7 +12,6 @@ from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -23,17 +22,16 @@ from netlens.jobs.incident_sync import sync_incidents
 from netlens.jobs.inventory_sync import sync_inventory
 from netlens.jobs.response_import import import_responses
 from netlens.operators import dashboards
-from netlens.operators.checks import host_list
 from netlens.operators.events import EVENT_INDEX, KEYED_TYPES, EventRules
 from netlens.operators.incidents import DEFAULT_PROJECT
-from netlens.operators.inventory import MonitorLinks, discover_host_ips
+from netlens.operators.inventory import MonitorLinks
 from netlens.operators.ipam import AddressFilter
 from netlens.operators.messages import Console
 from netlens.operators.metrics import METRIC_INDEX
 from netlens.operators.scorecard import Lookbacks
 from netlens.operators.subnets import Privacy
 from netlens.plans.catalog import QUERIES
-from netlens.schemas import SUBNET_LOOKUP
+from netlens.schemas import ALERTS, FLOWS, SUBNET_LOOKUP
 from netlens.session import open_session
 from netlens.sources import lookup_files
 from netlens.sources.event_log import LAYOUTS, RAW, stream_event_log
@@ -51,7 +49,7 @@ Option = tuple[str, dict]
 Handler = Callable[[SparkSession, Namespace], StreamingQuery | None]
 
 _COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
-_INDEX_FIELDS = {"events": EVENT_INDEX, "metrics": METRIC_INDEX}
+_INDEX_FIELDS = {"events": EVENT_INDEX, "metrics": METRIC_INDEX, "flows": FLOWS, "alerts": ALERTS}
 
 
 def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
@@ -128,23 +126,24 @@ def _monitored(spark: SparkSession, args: Namespace) -> metric_sync.MonitoredHos
     return metric_sync.MonitoredHosts(*_tables(spark, args, "mon_hosts", "mon_items"), args.ips)
 
 
-def _host_ips(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.ips is None:
-        return discover_host_ips(*_tables(spark, args, "mon_hosts"))
-    return spark.range(1).select(F.explode(F.lit(sorted(set(args.ips)))).alias("ip"))
-
-
 @_command(
     "create-index",
     _INDEX,
-    _required("--fields", "'events', 'metrics', or a field list such as 'ts timestamp, ip string'"),
-    _option("--time-field", "the field to rotate by", default="timestamp_ms"),
+    _required("--fields", f"one of {', '.join(_INDEX_FIELDS)}, or a field list such as 'ts timestamp, ip string'"),
+    _option("--time-field", "the field to rotate by, if it is neither ts nor timestamp_ms"),
     _option("--rotation", "how much time each folder holds", choices=ROTATIONS, default="daily"),
 )
 def _create_index(spark: SparkSession, args: Namespace) -> None:
     """Define an index that jobs can append to."""
     schema = _INDEX_FIELDS.get(args.fields) or StructType.fromDDL(args.fields)
-    Index.create(spark, args.index, schema, args.time_field, args.rotation)
+    time_field = args.time_field or ("ts" if "ts" in schema.names else "timestamp_ms")
+    Index.create(spark, args.index, schema, time_field, args.rotation)
+
+
+@_command("append-index", _INDEX, _required("--rows", "Parquet table to add"))
+def _append_index(spark: SparkSession, args: Namespace) -> None:
+    """Conform a table to an index's field list and append it."""
+    Index.open(spark, args.index).append(spark.read.parquet(args.rows))
 
 
 @_command("ingest-events", *_EVENT_LOG, _INDEX, _option("--quarantine", "table for the rejected lines"))
@@ -303,28 +302,26 @@ def _sync_ipam(spark: SparkSession, args: Namespace) -> None:
 def _poll_hosts(spark: SparkSession, args: Namespace) -> None:
     """Store all check items of every host."""
     lookbacks = Lookbacks(**{family: getattr(args, f"{family}_lookback") for family in vars(Lookbacks())})
-    tables = _tables(spark, args, "alerts", "flows", "subnet_lookup", "lookup_rows")
-    host_poll.poll_hosts(*tables, _host_ips(spark, args), args.out, args.now, lookbacks)
+    host_poll.poll_hosts(spark, args.data, args.out, args.now, args.ips, lookbacks)
 
 
 @_command("refresh-problems", _DATA, _OUT, _NOW, _IPS)
 def _refresh_problems(spark: SparkSession, args: Namespace) -> None:
     """Replace the table of open problems with what the triggers raise now."""
-    tables = _tables(spark, args, "alerts", "lookup_rows")
-    host_poll.refresh_problems(*tables, _host_ips(spark, args), args.out, args.now)
+    host_poll.refresh_problems(spark, args.data, args.out, args.now, args.ips)
 
 
 @_command("stream-alert-levels", _DATA, _ARRIVALS, _OUT, _IPS, *_STREAM, _LATENESS)
 def _stream_alert_levels(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every host's alert counts and trigger level current."""
-    alerts, hosts = stream_table(spark, args.arrivals, "alerts"), host_list(_host_ips(spark, args))
+    alerts, hosts = stream_table(spark, args.arrivals, "alerts"), host_poll.hosts_to_check(spark, args.data, args.ips)
     return stream_alert_levels(alerts, hosts, args.out, _stream_settings(args))
 
 
 @_command("stream-connections", _DATA, _ARRIVALS, _OUT, _IPS, *_STREAM, _LATENESS)
 def _stream_connections(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every host's counts of distinct peers current."""
-    flows, hosts = stream_table(spark, args.arrivals, "flows"), host_list(_host_ips(spark, args))
+    flows, hosts = stream_table(spark, args.arrivals, "flows"), host_poll.hosts_to_check(spark, args.data, args.ips)
     privacy = Privacy(read_table(spark, args.data, "subnet_lookup"))
     return stream_connections(flows, privacy, hosts, args.out, _stream_settings(args))
 

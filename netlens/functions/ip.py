@@ -13,9 +13,9 @@ from netlens.functions.columns import ColumnOrName, column
 
 ADDRESS_BITS = 32
 
-_OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _ADDRESS = r"\.".join([_OCTET] * 4)
-_PREFIX_LENGTH = r"(3[0-2]|[12]?[0-9])"
+_PREFIX_LENGTH = r"(?:3[0-2]|[12]?[0-9])"
 
 
 def is_ipv4(text: ColumnOrName) -> Column:

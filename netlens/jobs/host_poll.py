@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netlens.functions.times import TimeRange
 from netlens.operators import checks, scorecard, triggers
+from netlens.operators.inventory import discover_host_ips
+from netlens.operators.lookup import Lookup
 from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.scorecard import Lookbacks
 from netlens.operators.subnets import Privacy
@@ -16,34 +20,47 @@ from netlens.schemas import DATE, LONG, TEXT, TIME, record
 from netlens.sources import stored_lookups
 from netlens.sources.ledger import Ledger
 from netlens.sources.snapshots import SnapshotTable
+from netlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 POLLED_ITEMS = record(poll_time=TIME, host_ip=TEXT, item=TEXT, value=LONG, message=TEXT, poll_day=DATE)
 
 
+def hosts_to_check(spark: SparkSession, data_dir: str, ips: Collection[str] | None = None) -> Lookup:
+    """The given addresses, or else all that the monitoring system watches."""
+    if ips is None:
+        return checks.host_list(discover_host_ips(read_table(spark, data_dir, "mon_hosts")))
+    listed = F.lit(sorted(set(ips))).cast("array<string>")
+    return checks.host_list(spark.range(1).select(F.explode(listed).alias("ip")))
+
+
 def poll_hosts(
-    alerts: DataFrame,
-    flows: DataFrame,
-    subnet_lookup: DataFrame,
-    lookup_rows: DataFrame,
-    host_ips: DataFrame,
+    spark: SparkSession,
+    data_dir: str,
     items_path: str,
     now: datetime,
+    ips: Collection[str] | None = None,
     lookbacks: Lookbacks = Lookbacks(),
 ) -> DataFrame:
-    """Store all 33 items of every ``ip`` in ``host_ips`` as of ``now``, and return that poll's stored items.
+    """Store all 33 items of every host as of ``now``, and return that poll's stored items.
 
     Repeating a poll, whole or interrupted, adds only the items that are missing.
     """
-    hosts = checks.host_list(host_ips)
-    profiles = ProfileMatcher(stored_lookups.traffic_profiles(lookup_rows))
+    flow_lookback = max(lookbacks.services, lookbacks.profiles, lookbacks.connections)
+    flows = read_table(spark, data_dir, "flows", TimeRange.before(now, flow_lookback))
+    alerts = read_table(spark, data_dir, "alerts", TimeRange.before(now, lookbacks.alerts))
+    lookup_rows = read_table(spark, data_dir, "lookup_rows")
+
+    hosts = hosts_to_check(spark, data_dir, ips)
     applications = stored_lookups.applications(lookup_rows)
+    profiles = ProfileMatcher(stored_lookups.traffic_profiles(lookup_rows))
+    privacy = Privacy(read_table(spark, data_dir, "subnet_lookup"))
     items = scorecard.alert_items(alerts, hosts, now, lookbacks.alerts).unionByName(
-        scorecard.flow_items(flows, hosts, applications, profiles, Privacy(subnet_lookup), now, lookbacks)
+        scorecard.flow_items(flows, hosts, applications, profiles, privacy, now, lookbacks)
     )
 
-    table = Ledger(alerts.sparkSession, items_path, POLLED_ITEMS, ["poll_time", "host_ip", "item"], ["poll_day"])
+    table = Ledger(spark, items_path, POLLED_ITEMS, ["poll_time", "host_ip", "item"], folders_by=["poll_day"])
     day = now.astimezone(UTC).date()
     this_poll = (F.col("poll_day") == day) & (F.col("poll_time") == now)
     added = table.append_missing(items.withColumns({"poll_time": F.lit(now), "poll_day": F.lit(day)}), this_poll)
@@ -52,18 +69,18 @@ def poll_hosts(
 
 
 def refresh_problems(
-    alerts: DataFrame,
-    lookup_rows: DataFrame,
-    host_ips: DataFrame,
+    spark: SparkSession,
+    data_dir: str,
     problems_path: str,
     now: datetime,
+    ips: Collection[str] | None = None,
     lookback: timedelta = checks.ALERT_LOOKBACK,
 ) -> DataFrame:
     """Replace the table of open problems with those that the alert triggers raise at ``now``, and return it."""
-    items = scorecard.alert_items(alerts, checks.host_list(host_ips), now, lookback).drop("message")
-    raised = triggers.evaluate_triggers(
-        items, "value", triggers.alert_triggers(), stored_lookups.host_thresholds(lookup_rows)
-    ).select("host_ip", "item", "priority", "value")
-    table = SnapshotTable(alerts.sparkSession, problems_path)
-    table.replace(raised)
+    alerts = read_table(spark, data_dir, "alerts", TimeRange.before(now, lookback))
+    thresholds = stored_lookups.host_thresholds(read_table(spark, data_dir, "lookup_rows"))
+    items = scorecard.alert_items(alerts, hosts_to_check(spark, data_dir, ips), now, lookback)
+    raised = triggers.evaluate_triggers(items, "value", triggers.alert_triggers(), thresholds)
+    table = SnapshotTable(spark, problems_path)
+    table.replace(raised.select("host_ip", "item", "priority", "value"))
     return table.read()

@@ -202,7 +202,7 @@ def ingest_events(lines: DataFrame, rules: EventRules = EventRules(), target: St
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
     """The refused lines, unchanged, each with the first reason that applies."""
-    return screened.where(~F.col("reason").isin(BLANK, LATE)).select("line_no", "sensor", "reason", "line")
+    return screened.where(~F.col("reason").isin(BLANK, LATE)).select("line_no", "sensor", "log_file", "reason", "line")
 
 
 def filter_allow_deny(events: DataFrame, lists: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from netlens.functions.columns import or_else
 from netlens.functions.times import micros
 from netlens.operators.lookup import HotKeyLookup
+from netlens.workspace import checkpoint
 
 _SEGMENT = timedelta(seconds=10)
 _ENTRY, _EXPIRY = 0, 1
@@ -47,9 +48,9 @@ def _readings(marks: DataFrame, span: int) -> DataFrame:
     """What a probe would see at each distinct ``lane`` and ``at``."""
     at, step = F.col("at"), F.col("step")
     entry_time, expiring_time = F.when(F.col("entries") > 0, at), F.when(F.col("expiries") > 0, at - span)
+    counts = F.count_if(step == _ENTRY).alias("entries"), F.count_if(step == _EXPIRY).alias("expiries")
     moments = (
-        marks.groupBy("lane", "at")
-        .agg(F.count_if(step == _ENTRY).alias("entries"), F.count_if(step == _EXPIRY).alias("expiries"))
+        checkpoint(marks.groupBy("lane", "at").agg(*counts))
         .withColumns({"first_entries": entry_time, "last_entries": entry_time})
         .withColumns({"first_expiries": expiring_time, "last_expiries": expiring_time})
         .withColumn("segment", _floor(at, micros(_SEGMENT)))

@@ -8,10 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.jobs.host_poll import poll_hosts, refresh_problems
+from netlens.functions.times import TimeRange
+from netlens.jobs.host_poll import hosts_to_check, poll_hosts, refresh_problems
 from netlens.operators import checks, triggers
-from netlens.operators.inventory import discover_host_ips
-from netlens.operators.lookup import Lookup
 from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.subnets import Privacy
 from netlens.plans import AS_OF
@@ -22,14 +21,6 @@ from netlens.streaming.replay import replay_table
 from netlens.workspace import new_folder
 
 
-def _host_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discover_host_ips(read_table(spark, data_dir, "mon_hosts"))
-
-
-def _hosts(spark: SparkSession, data_dir: str) -> Lookup:
-    return checks.host_list(_host_ips(spark, data_dir))
-
-
 def _privacy(spark: SparkSession, data_dir: str) -> Privacy:
     return Privacy(read_table(spark, data_dir, "subnet_lookup"))
 
@@ -48,24 +39,22 @@ def _flows_by(spark: SparkSession, data_dir: str, width: timedelta) -> DataFrame
 
 def host_scorecard(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Poll every host once, store its 33 alert, service, profile and connection items, and return them."""
-    tables = (read_table(spark, data_dir, name) for name in ("alerts", "flows", "subnet_lookup", "lookup_rows"))
-    return poll_hosts(*tables, _host_ips(spark, data_dir), new_folder(spark, "host-items"), now)
+    return poll_hosts(spark, data_dir, new_folder(spark, "host-items"), now)
 
 
 def host_triggers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Test every host's current alert counts against the triggers, store the open problems, and return them."""
-    tables = (read_table(spark, data_dir, name) for name in ("alerts", "lookup_rows"))
-    return refresh_problems(*tables, _host_ips(spark, data_dir), new_folder(spark, "host-problems"), now)
+    return refresh_problems(spark, data_dir, new_folder(spark, "host-problems"), now)
 
 
 def host_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, acknowledged and false-positive alerts of the six watched rules, per host and quarter hour."""
-    return checks.alert_counts(_alerts_by_quarter_hour(spark, data_dir), _hosts(spark, data_dir))
+    return checks.alert_counts(_alerts_by_quarter_hour(spark, data_dir), hosts_to_check(spark, data_dir))
 
 
 def host_alert_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's 100 most frequent pairs of alert name and severity, per quarter hour."""
-    return checks.alert_breakdown(_alerts_by_quarter_hour(spark, data_dir), _hosts(spark, data_dir))
+    return checks.alert_breakdown(_alerts_by_quarter_hour(spark, data_dir), hosts_to_check(spark, data_dir))
 
 
 def host_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,51 +64,52 @@ def host_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_active_services(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The ports and applications that each host served in the last seven days."""
-    flows = checks.at_poll(read_table(spark, data_dir, "flows"), now, checks.SERVICE_LOOKBACK)
+    flows = read_table(spark, data_dir, "flows", TimeRange.before(now, checks.SERVICE_LOOKBACK))
     applications = stored_lookups.applications(read_table(spark, data_dir, "lookup_rows"))
-    return checks.active_services(flows, applications, _hosts(spark, data_dir))
+    return checks.active_services(flows, applications, hosts_to_check(spark, data_dir))
 
 
 def host_profile_peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's public and private peers inside and outside the traffic profiles, per hour."""
     profiles = ProfileMatcher(stored_lookups.traffic_profiles(read_table(spark, data_dir, "lookup_rows")))
     flows = _flows_by(spark, data_dir, checks.PROFILE_LOOKBACK)
-    return checks.profile_peer_counts(flows, profiles, _privacy(spark, data_dir), _hosts(spark, data_dir))
+    return checks.profile_peer_counts(flows, profiles, _privacy(spark, data_dir), hosts_to_check(spark, data_dir))
 
 
 def host_connection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct private and public addresses that each host contacted and was contacted by, per half hour."""
     flows = _flows_by(spark, data_dir, checks.CONNECTION_LOOKBACK)
-    return checks.connection_counts(flows, _privacy(spark, data_dir), _hosts(spark, data_dir))
+    return checks.connection_counts(flows, _privacy(spark, data_dir), hosts_to_check(spark, data_dir))
 
 
 def host_inbound_by_first_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's distinct clients per half hour, all credited to the privacy of the first one."""
     flows = _flows_by(spark, data_dir, checks.CONNECTION_LOOKBACK)
-    return checks.inbound_by_first_client(flows, _privacy(spark, data_dir), _hosts(spark, data_dir))
+    return checks.inbound_by_first_client(flows, _privacy(spark, data_dir), hosts_to_check(spark, data_dir))
 
 
 def host_external_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's distinct outside clients over the trailing hour, at every five-minute poll."""
     flows = read_table(spark, data_dir, "flows")
-    return checks.unique_external_peers(flows, _privacy(spark, data_dir), _hosts(spark, data_dir))
+    return checks.unique_external_peers(flows, _privacy(spark, data_dir), hosts_to_check(spark, data_dir))
 
 
 def host_rolling_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's alerts per rule over the trailing quarter hour, at every five-minute poll."""
-    counts = checks.count_alerts(_alerts_by_poll(spark, data_dir), _hosts(spark, data_dir), "alert_name")
+    counts = checks.count_alerts(_alerts_by_poll(spark, data_dir), hosts_to_check(spark, data_dir), "alert_name")
     return counts.select("host_ip", "alert_name", F.col("window_end").alias("poll_time"), "alert_count")
 
 
 def host_problem_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each host's alert trigger began to fire, how high the count went, and when it cleared."""
-    return triggers.problem_episodes(checks.count_alerts(_alerts_by_poll(spark, data_dir), _hosts(spark, data_dir)))
+    counts = checks.count_alerts(_alerts_by_poll(spark, data_dir), hosts_to_check(spark, data_dir))
+    return triggers.problem_episodes(counts)
 
 
 def host_stream_alert_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's trailing alert counts and trigger level at every poll, kept current from a stream."""
     path = new_folder(spark, "alert-levels")
-    start = partial(live.stream_alert_levels, hosts=_hosts(spark, data_dir), path=path)
+    start = partial(live.stream_alert_levels, hosts=hosts_to_check(spark, data_dir), path=path)
     replay_table(spark, data_dir, "alerts", "alert_id", start)
     return live.alert_level_table(spark, path).read()
 
@@ -127,7 +117,7 @@ def host_stream_alert_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def host_stream_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's distinct private and public peers per half hour, kept current from a stream."""
     path = new_folder(spark, "connections")
-    privacy, hosts = _privacy(spark, data_dir), _hosts(spark, data_dir)
+    privacy, hosts = _privacy(spark, data_dir), hosts_to_check(spark, data_dir)
     start = partial(live.stream_connections, privacy=privacy, hosts=hosts, path=path)
     replay_table(spark, data_dir, "flows", "flow_id", start)
     return live.connection_table(spark, path).read()

@@ -73,7 +73,7 @@ def ids_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = events.rejected_lines(events.screen_lines(_lines(spark, data_dir)))
     quarantine = SnapshotTable(spark, new_folder(spark, "quarantine"))
     quarantine.replace(rejected)
-    return quarantine.read()
+    return quarantine.read().drop("log_file")
 
 
 def ids_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:

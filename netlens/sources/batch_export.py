@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField
 
+from netlens.functions.columns import or_else
 from netlens.functions.json_values import RawJson, render_json
 from netlens.functions.text import compose
 from netlens.operators.ranking import paginate
@@ -27,7 +29,7 @@ def to_inject_batches(
     which holds ``columns``, ``indexName``, ``sortTimestamp`` and ``rows``.
     """
     order = ["timestamp_ms", *tie_break]
-    cells = render_json([F.col(name) for name in columns])
+    cells = render_json([_cell(rows.schema[name]) for name in columns])
     rendered = checkpoint(rows.select(*within, *order, cells.alias("cells")))
     batches = (
         paginate(rendered, [*order, "cells"], batch_size, within)
@@ -48,6 +50,12 @@ def to_inject_batches(
     return batches.withColumn("body", render_json(body)).drop("ordered")
 
 
+def _cell(field: StructField) -> Column | RawJson:
+    """Whole numbers need no quoting, and a cast is far cheaper than the JSON writer."""
+    value = F.col(field.name)
+    return RawJson(or_else(value.cast("string"), "null")) if isinstance(field.dataType, IntegralType) else value
+
+
 def to_event_batches(events: DataFrame) -> DataFrame:
     """Documents for rows of the event index. Sensor and line number group and order the rows but are not sent."""
     return to_inject_batches(events, "ids_events", events.drop("sensor", "line_no").columns, ["sensor"], ["line_no"])

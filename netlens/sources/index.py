@@ -46,16 +46,20 @@ class Index:
         if time_field not in schema.names or schema[time_field].dataType not in (TimestampType(), LongType()):
             raise ValueError(f"{time_field!r} must be a timestamp or bigint field of the index")
         index = cls(spark, path, schema, time_field, rotation)
-        if not files.exists(spark, f"{path}/{_DEFINITION_FILE}"):
+        if not cls.exists(spark, path):
             definition = {"schema": schema.jsonValue(), "time_field": time_field, "rotation": rotation}
             files.create_text(spark, f"{path}/{_DEFINITION_FILE}", json.dumps(definition, indent=2))
         elif cls.open(spark, path) != index:
             raise ValueError(f"{path} already holds an index with another definition")
         return index
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        return files.exists(spark, f"{path}/{_DEFINITION_FILE}")
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Index:
-        if not files.exists(spark, f"{path}/{_DEFINITION_FILE}"):
+        if not cls.exists(spark, path):
             raise IndexNotFound(f"there is no index at {path}; create it first")
         stored = json.loads(files.read_text(spark, f"{path}/{_DEFINITION_FILE}"))
         return cls(spark, path, StructType.fromJson(stored["schema"]), stored["time_field"], stored["rotation"])

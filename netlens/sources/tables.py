@@ -1,6 +1,7 @@
 """A folder of telemetry tables, each named ``<table>.parquet``.
 
-A table is a Parquet file, a folder of them, or a snapshot table, so that what one job stores another can read.
+A table is a Parquet file, a folder of them, a snapshot table or an index, so that what one job stores another can
+read. Keep flows and alerts in indexes to have the periodic jobs open only the latest days.
 """
 
 from __future__ import annotations
@@ -8,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netlens import schemas
+from netlens.functions.times import TimeRange
+from netlens.sources.index import Index
 from netlens.sources.snapshots import SnapshotTable
 
 TABLES = {
@@ -30,10 +33,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table against its declared schema."""
-    path = table_path(data_dir, name)
-    return spark.read.schema(TABLES[name]).parquet(SnapshotTable(spark, path).current_folder() or path)
+def read_table(spark: SparkSession, data_dir: str, name: str, within: TimeRange | None = None) -> DataFrame:
+    """Read one table against its declared schema. Flows and alerts can be limited to a range of their ``ts``."""
+    path, schema = table_path(data_dir, name), TABLES[name]
+    if Index.exists(spark, path):
+        return Index.open(spark, path).read(within).to(schema)
+    rows = spark.read.schema(schema).parquet(SnapshotTable(spark, path).current_folder() or path)
+    return rows if within is None else rows.where(within.contains("ts"))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ def run(spark, awkward_data, tmp_path):
         ("events", f"stream-events --log {{work}}/logs {STREAM}"),
         ("metrics", f"sync-metrics --data {{data}} {NOW} --period 60 --keep-partial-rows"),
         ("metrics", "backfill-metrics --data {data} --ips 10.0.0.1 10.0.0.2"),
+        ("flows", "append-index --rows {work}/flows"),
         ("metrics", "load-metrics --folder {work}/rows --now now"),
     ],
 )

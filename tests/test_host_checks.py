@@ -6,28 +6,28 @@ from netlens.jobs.host_poll import poll_hosts, refresh_problems
 from netlens.operators import checks
 from netlens.operators.scorecard import Lookbacks
 from netlens.plans import AS_OF
-from netlens.schemas import ALERTS, FLOWS, LOOKUP_ROWS, SUBNET_LOOKUP, TEXT, record
+from netlens.schemas import ALERTS, FLOWS, LOOKUP_ROWS, TEXT, record
+from netlens.sources.index import Index
 from netlens.sources.stored_lookups import applications
-from tests.support import ago, bag, keyed, table
+from netlens.sources.tables import table_path
+from tests.support import ago, bag, data_files, keyed, table, write_tables
 
 HOST = "10.0.0.5"
 
 
 @pytest.fixture(scope="module")
-def host_ips(spark):
-    return table(spark, record(ip=TEXT), [{"ip": HOST}])
+def hosts(spark):
+    return checks.host_list(table(spark, record(ip=TEXT), [{"ip": HOST}]))
 
 
-@pytest.fixture(scope="module")
-def hosts(host_ips):
-    return checks.host_list(host_ips)
+def alert_rows(*groups, side="server_ip"):
+    """Alerts of ten minutes ago, given as (name, severity, count)."""
+    rows = [{"alert_name": name, "severity": severity} for name, severity, count in groups for _ in range(count)]
+    return [row | {"alert_id": n, "ts": ago(minutes=10), side: HOST} for n, row in enumerate(rows)]
 
 
 def alerts(spark, *groups, side="server_ip"):
-    """Alerts of ten minutes ago, given as (name, severity, count)."""
-    rows = [{"alert_name": name, "severity": severity} for name, severity, count in groups for _ in range(count)]
-    shared = {"ts": ago(minutes=10), side: HOST}
-    return table(spark, ALERTS, (row | shared | {"alert_id": n} for n, row in enumerate(rows)))
+    return table(spark, ALERTS, alert_rows(*groups, side=side))
 
 
 def summary_of(rows, hosts):
@@ -67,25 +67,37 @@ def test_services_are_the_lowest_thousand_ports(spark, hosts):
     assert scanned.services == 1000 and scanned.message.endswith(", 1000 (not defined)")
 
 
-def test_problems_follow_the_counts_from_poll_to_poll(spark, host_ips, tmp_path):
+def test_problems_follow_the_counts_from_poll_to_poll(spark, tmp_path):
     def problems(count, *limits):
-        overrides = table(spark, LOOKUP_ROWS, [{"row_no": 0, "lookup_name": "thresholds", "cells": [HOST, *limits]}])
-        rows = alerts(spark, ("High Server Network Latency", "Low", count))
-        return keyed(refresh_problems(rows, overrides, host_ips, str(tmp_path), AS_OF), "item", "priority")
+        data_dir = write_tables(
+            tmp_path / "data",
+            alerts=alert_rows(("High Server Network Latency", "Low", count)),
+            lookup_rows=[{"row_no": 0, "lookup_name": "thresholds", "cells": [HOST, *limits]}],
+        )
+        return keyed(refresh_problems(spark, data_dir, str(tmp_path / "problems"), AS_OF, [HOST]), "item", "priority")
 
     assert problems(6) == {"alerts": "HIGH", "High Server Network Latency": "WARNING"}
     assert problems(5) == problems(6, "x", "6") == {"alerts": "WARNING", "High Server Network Latency": "WARNING"}
     assert problems(1) == {}
 
 
-def test_a_repeated_poll_is_stored_once(spark, host_ips, tmp_path):
-    nothing = (table(spark, schema, []) for schema in (FLOWS, SUBNET_LOOKUP, LOOKUP_ROWS))
-    inputs = [alerts(spark, ("Vertical Scan", "Low", 2)), *nothing]
+def test_a_repeated_poll_is_stored_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", alerts=alert_rows(("Vertical Scan", "Low", 2)))
     path = str(tmp_path / "items")
-    first = poll_hosts(*inputs, host_ips, path, AS_OF)
+    first = poll_hosts(spark, data_dir, path, AS_OF, [HOST, HOST])
     assert keyed(first, "item", "value")["alerts"] == 2
-    assert bag(poll_hosts(*inputs, host_ips, path, AS_OF)) == bag(first)
+    assert bag(poll_hosts(spark, data_dir, path, AS_OF, [HOST])) == bag(first)
 
-    quiet = poll_hosts(*inputs, host_ips, path, ago(minutes=1), Lookbacks(alerts=timedelta(minutes=5)))
+    quiet = poll_hosts(spark, data_dir, path, ago(minutes=1), [HOST], Lookbacks(alerts=timedelta(minutes=5)))
     assert keyed(quiet, "item", "message")["alerts (detail)"] == "Total: 0 |  | No alerts"
     assert spark.read.parquet(path).count() == 2 * 33
+
+
+def test_a_poll_over_an_index_opens_only_the_latest_days(spark, tmp_path):
+    index = Index.create(spark, table_path(str(tmp_path), "alerts"), ALERTS, "ts")
+    index.append(table(spark, ALERTS, [*alert_rows(("Any", "High", 1)), {"alert_id": -1, "ts": ago(days=3)}]))
+    for path in data_files(f"{index.path}/period_start=2025-03-07"):
+        path.write_text("deliberately corrupted, so that opening it would fail the test")
+    table(spark, LOOKUP_ROWS, []).write.parquet(table_path(str(tmp_path), "lookup_rows"))
+    problems = refresh_problems(spark, str(tmp_path), str(tmp_path / "problems"), AS_OF, [HOST])
+    assert keyed(problems, "item", "priority") == {"severity_high": "HIGH"}
