@@ -327,12 +327,18 @@ def _stream_connections(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 
 _STORE = _required("--store", "folder for the opened incidents and the outbox")
+_RECENT = (_NOW, _option("--lookback", "minutes of alerts to read, instead of all", type=_minutes))
 
 
-@_command("sync-incidents", _DATA, _STORE, _PROJECT)
+def _recent_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
+    within = None if args.lookback is None else TimeRange.before(args.now, args.lookback)
+    return read_table(spark, args.data, "alerts", within)
+
+
+@_command("sync-incidents", _DATA, _STORE, _PROJECT, *_RECENT)
 def _sync_incidents(spark: SparkSession, args: Namespace) -> None:
     """Open an incident, or comment on the open ones, for every alert not handled yet."""
-    sync_incidents(*_tables(spark, args, "alerts", "incidents"), args.store, args.project)
+    sync_incidents(_recent_alerts(spark, args), read_table(spark, args.data, "incidents"), args.store, args.project)
 
 
 @_command("stream-incidents", _DATA, _ARRIVALS, _STORE, _PROJECT, *_STREAM)
@@ -343,11 +349,11 @@ def _stream_incidents(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return stream_incidents(alerts, read_tracked, args.store, _stream_settings(args), args.project)
 
 
-@_command("queue-alerts", _DATA, _OUT, _BASE_URL, _PROJECT)
+@_command("queue-alerts", _DATA, _OUT, _BASE_URL, _PROJECT, *_RECENT)
 def _queue_alerts(spark: SparkSession, args: Namespace) -> None:
     """Queue alerts for the destinations of their routes."""
-    alerts, lookup_rows = _tables(spark, args, "alerts", "lookup_rows")
-    alert_outbox.queue_alerts(alerts, alert_routes(lookup_rows), args.out, Console(args.base_url), args.project)
+    routes = alert_routes(read_table(spark, args.data, "lookup_rows"))
+    alert_outbox.queue_alerts(_recent_alerts(spark, args), routes, args.out, Console(args.base_url), args.project)
 
 
 @_command("queue-cards", _DATA, _OUT, _BASE_URL, _required("--set-aside", "table for the broken messages"))

@@ -9,24 +9,33 @@ from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from netlens.functions.columns import ColumnOrName, column
 from netlens.functions.text import compose
 
+# Options that stop ``from_json`` from accepting more than JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Names that ``schema_of_variant`` gives. Integers beyond 64 bits are reported as wide decimals.
 _INTEGER_TYPE = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
 _NUMBER_TYPE = r"\A(BIGINT|DECIMAL|DOUBLE)"
 
 
-def parse_value(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null.
+def is_one_value(text: ColumnOrName) -> Column:
+    """True if the text is exactly one JSON value, surrounding white space aside; never null.
 
     Spark stops reading after the first value and so accepts two glued lines. The text is therefore parsed
     inside an array, followed by its own hash, which ends up in second place only after exactly one value.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(compose("[", column(text), ",", seal, "]"))
-    return F.when(F.try_variant_get(sealed, "$[1]", "long") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(compose("[", column(text), ",", seal, "]"), ArrayType(StringType()), STRICT_JSON)
+    return F.get(sealed, 1).eqNullSafe(seal)
+
+
+def parse_value(text: ColumnOrName) -> Column:
+    """The text as a variant if it is exactly one JSON value, else null."""
+    return F.when(is_one_value(text), F.try_parse_json(text))
 
 
 def is_integer(value: ColumnOrName) -> Column:

@@ -35,7 +35,7 @@ def queue_alerts(
     """Queue each alert for the destinations of its routes, one folder per destination; return the number added."""
     outbox = routed_outbox(alerts.sparkSession, outbox_path)
     # Bodies are far larger than alerts, so they are rendered only after the comparison with the outbox.
-    fresh = outbox.missing(messages.route_alerts(alerts, routes))
+    fresh = outbox.missing(messages.route_alerts(alerts, routes), outbox.id_range(alerts))
     queued = outbox.append(messages.render_routed(fresh, project, console))
     log.info("queued %d messages in %s", queued, outbox_path)
     return queued
@@ -53,7 +53,7 @@ def receive_messages(payloads: DataFrame, set_aside_path: str) -> DataFrame:
 def queue_cards(payloads: DataFrame, outbox_path: str, set_aside_path: str, console: Console = Console()) -> int:
     """Queue a card for each sound webhook message; return the number added."""
     outbox = card_outbox(payloads.sparkSession, outbox_path)
-    fresh = outbox.missing(receive_messages(payloads, set_aside_path))
+    fresh = outbox.missing(receive_messages(payloads, set_aside_path), outbox.id_range(payloads))
     queued = outbox.append(messages.render_adaptive_cards(fresh, console))
     log.info("queued %d cards in %s", queued, outbox_path)
     return queued

@@ -62,7 +62,7 @@ def ingest_log(spark: SparkSession, settings: IngestSettings) -> IngestReport:
     The log is parsed once. Marks move only after the rows are written, so a stop in between loses nothing.
     """
     index = Index.open(spark, settings.index_path)
-    marks = marks_of(index).read(MARKS)
+    marks = Lookup(marks_of(index).read(MARKS), ["sensor"])
     lines = read_event_log(spark, settings.log_path, settings.layout)
     screened = events.screen_lines(
         lines.withColumn("run_no", F.lit(settings.run_no).cast("int")), settings.rules, index.schema
@@ -77,7 +77,7 @@ def ingest_log(spark: SparkSession, settings: IngestSettings) -> IngestReport:
             index.append(_not_yet_stored(rows, index, marks, new_span))
         if settings.quarantine_path is not None:
             SnapshotTable(spark, settings.quarantine_path).replace(events.rejected_lines(judged))
-    marks_of(index).replace(events.raise_marks(marks, counters))
+    marks_of(index).replace(events.raise_marks(marks.entries, counters))
     log.info("ingested %s into %s: %s", settings.log_path, settings.index_path, report)
     return report
 
@@ -98,10 +98,10 @@ def _count(judged: DataFrame) -> tuple[DataFrame, IngestReport, TimeRange | None
     return counters, IngestReport(*(total[name] for name in names)), span
 
 
-def _not_yet_stored(rows: DataFrame, index: Index, marks: DataFrame, span: TimeRange) -> DataFrame:
+def _not_yet_stored(rows: DataFrame, index: Index, marks: Lookup, span: TimeRange) -> DataFrame:
     """Leave out what a run wrote before it was stopped short of its marks: the stored rows beyond them."""
     if "sensor" not in index.schema.names or index.is_empty():
         return rows
-    stored = Lookup(marks, ["sensor"]).attach(index.read(span))
+    stored = marks.attach(index.read(span))
     unconfirmed = stored.where(F.col("mark").isNull() | (index.time > F.col("mark"))).drop("mark")
     return rows if unconfirmed.isEmpty() else index.conform(rows).exceptAll(unconfirmed)

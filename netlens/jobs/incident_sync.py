@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from netlens.operators.endpoints import ENDPOINTS
 from netlens.operators.incidents import ACTIONS, DEFAULT_PROJECT, OPENED_INCIDENTS, IncidentMatcher, with_opened
@@ -51,9 +50,8 @@ def sync_incidents(
     anywhere in between, the same alerts lead to the same incidents and actions, and only the missing ones are added.
     """
     store = IncidentStore(alerts.sparkSession, store_path)
-    own_ids = None
-    if store.handled.exists():
-        own_ids = _id_range(alerts)
+    own_ids = store.handled.id_range(alerts)
+    if own_ids is not None:
         alerts = store.handled.missing(alerts.select("alert_id", "ts", "alert_name", *ENDPOINTS).distinct(), own_ids)
     matcher = IncidentMatcher(alerts, project, at_alert_time)
     opened = store.incidents.append_missing(matcher.new_incidents(with_opened(tracked, store.incidents.read())))
@@ -62,8 +60,3 @@ def sync_incidents(
     report = IncidentReport(opened, queued)
     log.info("synced incidents in %s: %s", store_path, report)
     return report
-
-
-def _id_range(alerts: DataFrame) -> Column:
-    """Ids grow over time, so with this filter Parquet statistics rule out most of what earlier runs stored."""
-    return F.col("alert_id").between(*alerts.agg(F.min("alert_id"), F.max("alert_id")).first())

@@ -20,7 +20,7 @@ from netlens.functions.text import compose, is_filled
 from netlens.functions.times import EPOCH, parse_iso_time
 from netlens.operators.lookup import Lookup
 from netlens.operators.parsing import NOT_OBJECT, evaluated_once, parse_objects
-from netlens.schemas import BOOLEAN, INT, LONG, TEXT, record, texts
+from netlens.schemas import ANY_JSON, BOOLEAN, INT, LONG, TEXT, record, texts
 
 SENSOR_EVENT = record(
     **texts("timestamp", "event_type", "in_iface", "src_ip", "dest_ip", "proto", "app_proto"),
@@ -136,7 +136,7 @@ def _rule_key(event_type: Column, signature_id: Column, anomaly_name: Column) ->
 
 def _is_bad_port(field: str) -> Column:
     """Typed parsing leaves null for an absent port and for a word alike; only the line tells them apart."""
-    port = F.try_variant_get(F.try_parse_json("line"), f"$.{field}", "variant")
+    port = F.from_json("line", record(**{field: ANY_JSON}))[field]
     return ~F.is_variant_null(port) & ~is_integer(port)
 
 
@@ -226,10 +226,10 @@ def filter_allow_deny(events: DataFrame, lists: DataFrame) -> DataFrame:
     return judged.where(F.coalesce("_allowed", F.col("_restricted").isNull())).drop("_allowed", "_restricted")
 
 
-def after_high_water(screened: DataFrame, marks: DataFrame, by: Sequence[str] = ("sensor",)) -> DataFrame:
+def after_high_water(screened: DataFrame, marks: Lookup) -> DataFrame:
     """Give each line its ``mark``, and reject as ``late`` the kept lines that are not strictly newer."""
     late = F.when(F.col("event_time") <= F.col("mark"), LATE)
-    return Lookup(marks, by).attach(screened).withColumn("reason", F.coalesce("reason", late))
+    return marks.attach(screened).withColumn("reason", F.coalesce("reason", late))
 
 
 def outcome_counts() -> list[Column]:
@@ -267,7 +267,7 @@ def counters_per_file(screened: DataFrame) -> DataFrame:
         .agg(F.max("event_time").alias("newest"))
         .select(*run, F.greatest(F.max("newest").over(earlier_files), F.lit(EPOCH)).alias("mark"))
     )
-    return ingest_counters(after_high_water(screened, marks, run), [*run, "mark"]).select(
+    return ingest_counters(after_high_water(screened, Lookup(marks, run)), [*run, "mark"]).select(
         *run,
         "processed",
         "skipped",

@@ -6,14 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from netlens.functions.json_values import parse_value
+from netlens.functions.json_values import STRICT_JSON, is_one_value
 from netlens.functions.text import compose
 
 MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-
 
 def evaluated_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add expensive columns so that later filters read the results.
@@ -40,7 +38,8 @@ def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     element = StructType([*schema.fields, StructField("_seal", LongType())])
     envelope = StructType([StructField("values", ArrayType(element)), StructField("misfit", StringType())])
     sealed = compose('{"values":[', seal, ",", F.col(text), ",", seal, "]}")
-    read = evaluated_once(rows, _envelope=F.from_json(sealed, envelope, _STRICT_JSON))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"}
+    read = evaluated_once(rows, _envelope=F.from_json(sealed, envelope, options))
 
     values = F.col("_envelope.values")
     opening, content, closing = (F.get(values, place) for place in range(3))
@@ -48,7 +47,7 @@ def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
     well_typed = (intact & content.isNotNull() & F.col("_envelope.misfit").isNull()).eqNullSafe(True)
     defect = (
         F.when(well_typed, None)
-        .when(parse_value(text).isNull(), MALFORMED)
+        .when(~is_one_value(text), MALFORMED)
         .when(~F.col(text).rlike(r"\A\s*\{"), NOT_OBJECT)
     )
     judged = evaluated_once(read, defect=defect, well_typed=well_typed)

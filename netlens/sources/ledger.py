@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netlens.sources import files
@@ -34,6 +35,14 @@ class Ledger:
         """Add rows that are known to be new, and return their number."""
         return files.append_parquet(rows.select(*self.schema.names), self.path, self.folders_by)
 
+    def id_range(self, rows: DataFrame) -> Column | None:
+        """A filter for ``among`` on the span of the first key in ``rows``; none while nothing is stored.
+
+        Where ids grow over time, Parquet statistics then rule out most of what earlier runs stored.
+        """
+        key = self.keys[0]
+        return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()) if self.exists() else None
+
     def missing(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
         """The rows whose keys are not stored. ``among``, a filter that they all satisfy, spares reading the rest."""
         stored = self.read() if among is None else self.read().where(among)

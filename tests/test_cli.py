@@ -48,7 +48,7 @@ def test_commands_that_fill_an_index(spark, run, tmp_path, fields, command):
     "command",
     [
         "sync-inventory --data {data} --lookup {out}",
-        "sync-incidents --data {data} --store {out} --project OPS",
+        f"sync-incidents --data {{data}} --store {{out}} --project OPS {NOW} --lookback 60",
         "queue-alerts --data {data} --out {out} --base-url https://other.example/?q=",
         "queue-cards --data {data} --out {out} --set-aside {work}/broken",
         "triage-alerts --data {data} --out {out} --model {work}/model --since 2025-03-10",

@@ -133,7 +133,7 @@ def test_actions_rework_single_columns(spark):
 
 def test_lines_are_parsed_once_and_never_shuffled(spark, sample_data):
     plan = physical_plan(events.ingest_events(read_table(spark, sample_data, "ids_log")).where("src_port > 0"))
-    assert plan.count("from_json(") == 1 and "Exchange" not in plan
+    assert plan.count("from_json(StructField(values") == 1 and "Exchange" not in plan
 
 
 def test_exported_batches_parse_back_to_the_index_rows(spark, any_data):

@@ -110,6 +110,7 @@ def test_a_text_must_be_exactly_one_json_value(spark, evaluate):
     malformed += ['{"a":1}],"values":[{"a":2}', '{"a":1},{"_seal":0}]}', "{'a':1}", '{"a":01}', '{"n":{"k":1,,"j":2}}']
     not_objects = ["null", "7", '"{}"', "[]", '[{"a":1}]', "true"]
     objects = {' {"a":1}\r\n': 1, '{"a":"1"}': None, '{"a":1,"a":2}': 2, '{"n":[],"a":3}': 3, '{"A":1}': None}
+    objects['{"a":1,"a":4,"n":"mistyped"}'] = 4
     texts = [*malformed, *not_objects, *objects]
     rows = table(spark, record(text=TEXT), ({"text": text} for text in texts))
     found = {row["text"]: row for row in dicts(parse_objects(rows, "text", record(a=INT, n=record(k=INT))))}
