@@ -11,6 +11,7 @@ from netlens.functions.ip import ADDRESS_BITS, cidr_length
 from netlens.functions.times import bucket_start
 from netlens.operators.ranking import top_rows
 from netlens.operators.subnets import lookup_cidr
+from netlens.workspace import checkpoint
 
 LOOKBACK, BUCKET = timedelta(hours=24), timedelta(minutes=30)
 
@@ -54,7 +55,7 @@ def events_over_time(
 ) -> DataFrame:
     """Events per time bucket for the most frequent values of ``by``, newest bucket first."""
     start = bucket_start(F.timestamp_millis("timestamp_ms"), interval).alias("bucket_start")
-    buckets = events.groupBy(start, by).agg(F.count("*").alias("events"))
+    buckets = checkpoint(events.groupBy(start, by).agg(F.count("*").alias("events")))
     shown = keep_top_categories(buckets, by, series, weight="events")
     newest_first = [F.desc("bucket_start"), F.asc_nulls_last(by)]
     return top_rows(shown, newest_first, limit).select(*buckets.columns, "position")

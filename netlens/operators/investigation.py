@@ -33,7 +33,7 @@ def related_alerts(alerts: DataFrame, lookback: timedelta = timedelta(days=30))
 def flow_evidence(alerts: DataFrame, flows: DataFrame, lookback: timedelta = timedelta(hours=1)) -> DataFrame:
     """Per alert with an address, the flows between its endpoints shortly before it fired, and the last one's time."""
     has_address = any_of(map(is_filled, ENDPOINTS))
-    probes = as_pattern(alerts.where(has_address).select("alert_id", "ts", *ENDPOINTS)).distinct()
+    probes = checkpoint(as_pattern(alerts.where(has_address).select("alert_id", "ts", *ENDPOINTS)).distinct())
     candidates = under_each_pattern(flows.select("flow_id", "ts", *ENDPOINTS)).where(has_address)
     counted = trailing_counts(probes, candidates, ENDPOINTS, lookback)
     return counted.select("alert_id", F.col("events").alias("flow_count"), F.col("last_event").alias("last_flow"))

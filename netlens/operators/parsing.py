@@ -16,10 +16,12 @@ NOT_OBJECT = "not_object"
 def evaluated_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add expensive columns so that later filters read the results.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it, which would
-    parse a line once per field that the filter mentions. It does not push filters through a generator.
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, which would parse a
+    line once per field that the filter mentions. It leaves a projection alone that depends on the partition, hence
+    the test that is always true. No filter gets past this point, so apply those meant for the scan before it.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    always = F.spark_partition_id() >= 0
+    return rows.withColumns({name: F.when(always, value) for name, value in columns.items()})
 
 
 def parse_objects(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
