@@ -145,7 +145,10 @@ def flatten_events(
     target: StructType = EVENT_INDEX,
     actions: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
-    """Project screened events onto the fields of ``target``. ``actions`` rework single columns at the end."""
+    """Project screened events onto the fields of ``target``. ``actions`` rework single columns at the end.
+
+    The event time goes into ``timestamp_ms`` or ``timestamp``, as epoch milliseconds if the field is a number.
+    """
     event_fields = screened.schema["event"].dataType
     top_level = {
         field.name: F.col("event")[field.name] if field.name in SENSOR_EVENT.names else _unless_blank(field)
@@ -157,7 +160,9 @@ def flatten_events(
         )
         for name, paths in FIELDS_BY_TYPE.items()
     }
-    flat = screened.withColumns({**top_level, **by_type, "timestamp_ms": F.unix_millis("event_time")})
+    time_ms, wants_number = F.unix_millis("event_time"), StructField("timestamp", LONG) in target.fields
+    times = {"timestamp_ms": time_ms, "timestamp": time_ms if wants_number else F.col("event_time")}
+    flat = screened.withColumns(top_level | by_type | times)
     flat = assign_client_server(validate_ipv4(flat, ["src_ip", "dest_ip"]))
     reworked = {name: action(F.col(name)) for name, action in (actions or {}).items()}
     return flat.withColumns(reworked).select(*target.names)

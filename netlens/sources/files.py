@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The last parts of the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)

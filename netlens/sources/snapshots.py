@@ -36,6 +36,13 @@ class SnapshotTable:
     path: str
 
     def current_folder(self) -> str | None:
+        """Where the current rows lie. A plain Parquet table found at the path counts as the first version."""
+        if version := self.newest_version():
+            return version
+        plain_files = files.matching_names(self.spark, f"{self.path}/*.parquet")
+        return self.path if any(plain_files) or files.is_file(self.spark, self.path) else None
+
+    def newest_version(self) -> str | None:
         folders = (self._folder(version) for version in sorted(self._versions(), reverse=True))
         return next((folder for folder in folders if files.exists(self.spark, f"{folder}/_SUCCESS")), None)
 

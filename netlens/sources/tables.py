@@ -38,7 +38,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, within: TimeRange
     path, schema = table_path(data_dir, name), TABLES[name]
     if Index.exists(spark, path):
         return Index.open(spark, path).read(within).to(schema)
-    rows = spark.read.schema(schema).parquet(SnapshotTable(spark, path).current_folder() or path)
+    rows = spark.read.schema(schema).parquet(SnapshotTable(spark, path).newest_version() or path)
     return rows if within is None else rows.where(within.contains("ts"))
 
 

@@ -6,11 +6,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from netlens.functions.times import epoch_ms
 from netlens.jobs.event_ingest import IngestReport, IngestSettings, ingest_log, marks_of
 from netlens.operators import events
 from netlens.operators.events import EVENT_INDEX, EventRules
 from netlens.plans import intrusion
-from netlens.schemas import INT, LOG_LINES, LONG, TEXT, record
+from netlens.schemas import INT, LOG_LINES, LONG, TEXT, TIME, record
 from netlens.sources.index import Index, IndexNotFound
 from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.tables import read_table
@@ -131,6 +132,12 @@ def test_actions_rework_single_columns(spark):
     assert events.flatten_events(screened, actions={"proto": F.upper}).first().proto == "TCP"
 
 
+@pytest.mark.parametrize(("kind", "value"), [(LONG, epoch_ms(ago(seconds=1))), (TIME, ago(seconds=1))])
+def test_a_timestamp_field_takes_the_event_time_in_its_own_type(spark, kind, value):
+    rows = events.ingest_events(table(spark, LOG_LINES, [{"line": alert(1)}]), target=record(timestamp=kind))
+    assert dicts(rows) == [{"timestamp": value}]
+
+
 def test_lines_are_parsed_once_and_never_shuffled(spark, sample_data):
     plan = physical_plan(events.ingest_events(read_table(spark, sample_data, "ids_log")).where("src_port > 0"))
     assert plan.count("from_json(StructField(values") == 1 and "Exchange" not in plan

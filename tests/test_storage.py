@@ -92,6 +92,15 @@ def test_an_interrupted_replacement_leaves_the_old_snapshot(spark, tmp_path):
     assert stored.read(FIELDS).count() == 4
 
 
+def test_a_plain_table_is_taken_over_as_the_first_snapshot(spark, tmp_path):
+    stored = SnapshotTable(spark, str(tmp_path / "lookup"))
+    spark.range(3).write.parquet(stored.path)
+    stored.replace(stored.read().union(spark.range(1)))
+    assert stored.read().count() == 4
+    Path(stored.current_folder(), "_SUCCESS").unlink()
+    assert stored.read().count() == 3
+
+
 def test_a_ledger_holds_each_key_once(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"), record(id=LONG), ["id"])
     assert [ledger.append_missing(spark.range(size)) for size in (0, 3, 3, 5)] == [0, 3, 0, 2]
