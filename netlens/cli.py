@@ -21,6 +21,7 @@ from netlens.jobs.event_reports import export_events, refresh_dashboard
 from netlens.jobs.incident_sync import sync_incidents
 from netlens.jobs.inventory_sync import sync_inventory
 from netlens.jobs.response_import import import_responses
+from netlens.jobs.server_summaries import estimate_peers, label_servers
 from netlens.operators import dashboards
 from netlens.operators.events import EVENT_INDEX, KEYED_TYPES, EventRules
 from netlens.operators.incidents import DEFAULT_PROJECT
@@ -375,6 +376,25 @@ def _triage_alerts(spark: SparkSession, args: Namespace) -> None:
     report.scores.write.parquet(args.out)
 
 
+@_command("label-servers", _DATA, _OUT, _required("--model", "file with the roles; they are learned if it is absent"))
+def _label_servers(spark: SparkSession, args: Namespace) -> None:
+    """Give every server a role by the mix of ports that it serves."""
+    SnapshotTable(spark, args.out).replace(label_servers(read_table(spark, args.data, "flows"), args.model))
+
+
+@_command(
+    "estimate-peers",
+    *(_DATA, _OUT, _NOW),
+    _required("--sketches", "table of the daily sketches"),
+    _option("--days", "whole days before today to sketch", type=int, default=1),
+)
+def _estimate_peers(spark: SparkSession, args: Namespace) -> None:
+    """Sketch the latest whole days, and estimate every server's distinct clients over all sketched days."""
+    midnight = args.now.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
+    flows = read_table(spark, args.data, "flows", TimeRange.before(midnight, timedelta(days=args.days)))
+    SnapshotTable(spark, args.out).replace(estimate_peers(flows, args.sketches))
+
+
 @_command(
     "query",
     _option("name", "one of: %(choices)s", choices=QUERIES, metavar="NAME"),

@@ -6,19 +6,19 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else
 from netlens.operators.parsing import evaluated_once
 from netlens.operators.traffic import SERVICE, is_service
-from netlens.sources import files
 from netlens.workspace import checkpoint
 
 _SEED_SAMPLE = 2048
 _SEED_TRIES = 24
 _MAX_PASSES = 30
 _TOLERANCE = 0.005
+_MAX_SQUARED_DISTANCE = 2.0
 
 
 @dataclass(frozen=True)
@@ -28,13 +28,6 @@ class RoleModel:
     ports: list[int]
     means: list[list[float]]
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.create_text(spark, path, json.dumps(vars(self)))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> RoleModel:
-        return cls(**json.loads(files.read_text(spark, path)))
-
     def label(self, port_counts: DataFrame) -> DataFrame:
         """``(server_ip, flow_rows, top_port, role)``, the role being the one with the nearest mean mix."""
         servers = _with_nearest(_mixes(port_counts, self.ports), self.means)
@@ -55,11 +48,11 @@ def learn_roles(port_counts: DataFrame, roles: int = 8, common_ports: int = 20,
     """
     busiest = port_counts.groupBy("server_port").agg(F.sum("count").alias("count"))
     ports = [row.server_port for row in busiest.orderBy(F.desc("count"), "server_port").limit(common_ports).collect()]
-    mixes = checkpoint(_mixes(port_counts, ports).groupBy("mix").agg(F.count("*").alias("servers")))
     if not ports:
         return RoleModel([], [])
 
-    means, cost = _best_start(*_priority_sample(mixes, seed), roles, np.random.default_rng(seed)), np.inf
+    mixes = checkpoint(_mixes(port_counts, ports).groupBy("mix").agg(F.count("*").alias("servers")))
+    means, cost = _best_start(*_priority_sample(mixes, seed), roles, seed), np.inf
     for _ in range(_MAX_PASSES):
         previous_means, previous_cost = means, cost
         means, cost = _lloyd_pass(mixes, means)
@@ -109,25 +102,32 @@ def _priority_sample(mixes: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarra
     return np.array([row.mix for row in rows]), np.array([max(row.servers, threshold) for row in rows], float)
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, roles: int, random: np.random.Generator) -> np.ndarray:
+def _best_start(points: np.ndarray, weights: np.ndarray, roles: int, seed: int) -> np.ndarray:
     """The means of the cheapest of several weighted k-means++ runs on the sample."""
     if len(points) <= roles:
         return points
-    best_cost, best = np.inf, None
-    for _ in range(_SEED_TRIES):
-        means, nearest = np.empty((0, points.shape[1])), np.full(len(points), 2.0)
-        while len(means) < roles:
-            chances = weights * nearest
-            means = np.vstack([means, points[random.choice(len(points), p=chances / chances.sum())]])
-            nearest = np.minimum(nearest, ((points - means[-1]) ** 2).sum(axis=1))
-        cost = np.inf
-        for _ in range(_MAX_PASSES):
-            labels = ((means**2).sum(axis=1) - 2 * np.einsum("pd,md->pm", points, means)).argmin(axis=1)
-            for role in np.unique(labels):
-                means[role] = np.average(points[labels == role], axis=0, weights=weights[labels == role])
-            previous_cost, cost = cost, (weights * ((points - means[labels]) ** 2).sum(axis=1)).sum()
-            if cost >= previous_cost:
-                break
-        if cost < best_cost:
-            best_cost, best = cost, means
-    return best
+    random = np.random.default_rng(seed)
+    runs = (_settle(points, weights, _far_apart(points, weights, roles, random)) for _ in range(_SEED_TRIES))
+    return min(runs, key=lambda run: run[1])[0]
+
+
+def _far_apart(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Points drawn one by one, each with a chance in proportion to its squared distance from those before."""
+    drawn, nearest = [], np.full(len(points), _MAX_SQUARED_DISTANCE)
+    while len(drawn) < count:
+        chances = weights * nearest
+        drawn.append(random.choice(points, p=chances / chances.sum()))
+        nearest = np.minimum(nearest, ((points - drawn[-1]) ** 2).sum(axis=1))
+    return np.array(drawn)
+
+
+def _settle(points: np.ndarray, weights: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, float]:
+    cost = np.inf
+    for _ in range(_MAX_PASSES):
+        labels = ((means**2).sum(axis=1) - 2 * np.einsum("pd,md->pm", points, means)).argmin(axis=1)
+        for role in np.unique(labels):
+            means[role] = np.average(points[labels == role], axis=0, weights=weights[labels == role])
+        previous_cost, cost = cost, (weights * ((points - means[labels]) ** 2).sum(axis=1)).sum()
+        if cost >= previous_cost:
+            break
+    return means, cost

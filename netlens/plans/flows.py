@@ -6,13 +6,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from netlens.operators import roles, sketches, traffic
+from netlens.jobs.server_summaries import estimate_peers, label_servers
+from netlens.operators import sketches, traffic
 from netlens.operators.profiles import CONVERSATION, ProfileMatcher
 from netlens.operators.subnets import Privacy, SubnetMatcher, traffic_rollup
 from netlens.operators.suggestions import suggest_profiles
 from netlens.plans import AS_OF
 from netlens.sources import stored_lookups
-from netlens.sources.ledger import Ledger
 from netlens.sources.tables import read_table
 from netlens.workspace import new_folder
 
@@ -80,10 +80,7 @@ def subnet_traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_server_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small sketch per server and day; estimate distinct clients per day and overall from those alone."""
-    daily = sketches.daily_peer_sketches(_flows(spark, data_dir))
-    stored = Ledger(spark, new_folder(spark, "peer-sketches"), daily.schema, ["server_ip", "flow_day"])
-    stored.append_missing(daily)
-    return sketches.peer_estimates(stored.read())
+    return estimate_peers(_flows(spark, data_dir), new_folder(spark, "peer-sketches"))
 
 
 def approx_heavy_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,9 +90,7 @@ def approx_heavy_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def server_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn eight server roles from port mixes, save them, and label every server with the saved roles."""
-    port_counts, path = roles.count_ports(_flows(spark, data_dir)), f"{new_folder(spark, 'roles')}/model.json"
-    roles.learn_roles(port_counts).save(spark, path)
-    return roles.RoleModel.load(spark, path).label(port_counts)
+    return label_servers(_flows(spark, data_dir), f"{new_folder(spark, 'roles')}/model.json")
 
 
 def traffic_profile_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

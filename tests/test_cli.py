@@ -52,6 +52,8 @@ def test_commands_that_fill_an_index(spark, run, tmp_path, fields, command):
         "queue-alerts --data {data} --out {out} --base-url https://other.example/?q=",
         "queue-cards --data {data} --out {out} --set-aside {work}/broken",
         "triage-alerts --data {data} --out {out} --model {work}/model --since 2025-03-10",
+        "label-servers --data {data} --out {out} --model {work}/roles.json",
+        f"estimate-peers --data {{data}} --out {{out}} --sketches {{work}}/sketches {NOW} --days 2",
         f"poll-hosts --data {{data}} --out {{out}} {NOW} --ips 10.0.0.1 --alerts-lookback 60",
         f"refresh-problems --data {{data}} --out {{out}} {NOW}",
         f"query ids_top_signatures --data {{data}} --out {{out}} {NOW}",

@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from netlens.jobs.alert_triage import triage_alerts
+from netlens.jobs.server_summaries import estimate_peers, label_servers
 from netlens.operators import roles
 from netlens.plans import alerting, flows, metrics
 from netlens.schemas import ALERTS
 from netlens.sources.tables import read_table
-from tests.support import ago, configured, dicts, expected, keyed, stored, table, write_tables
+from tests.support import ago, assert_same, configured, dicts, expected, keyed, stored, table, write_tables
 
 
 def test_peer_estimates_are_close(spark, any_data):
@@ -32,6 +33,13 @@ def test_peer_estimates_are_close(spark, any_data):
         assert row["client_estimate"] == pytest.approx(len(set(seen)), rel=0.05, abs=2)
 
 
+def test_sketches_outlive_their_flows(spark, awkward_data, tmp_path):
+    traffic, path = read_table(spark, awkward_data, "flows"), str(tmp_path / "sketches")
+    estimate_peers(traffic.where(F.col("ts") < ago(hours=1)), path)
+    latest_days = traffic.where(F.col("ts") >= ago(hours=25))
+    assert_same(estimate_peers(latest_days, path), flows.approx_server_peers(spark, awkward_data))
+
+
 def test_heavy_services_are_found_among_more_than_the_sketch_tracks(spark, sample_data, tmp_path):
     noise = [{"flow_id": -n, "ts": ago(), "server_ip": f"scan {n % 900}", "server_port": n} for n in range(60_000)]
     data_dir = write_tables(tmp_path, flows=stored(sample_data, "flows") + noise)
@@ -108,6 +116,14 @@ def test_roles_stay_tight_when_the_start_sees_only_some_mixes(spark, sample_data
     assert_roles_are_good(spark, sample_data)
 
 
+def test_saved_roles_label_new_servers_like_their_twins(spark, sample_data, tmp_path):
+    traffic, model_path = read_table(spark, sample_data, "flows"), str(tmp_path / "roles.json")
+    known = keyed(label_servers(traffic, model_path), "server_ip", "role")
+    twins = traffic.where("server_ip LIKE '10.2.1.%'").withColumn("server_ip", F.concat(F.lit("twin "), "server_ip"))
+    labelled = keyed(label_servers(twins, model_path), "server_ip", "role")
+    assert labelled == {f"twin {ip}": role for ip, role in known.items() if ip.startswith("10.2.1.")}
+
+
 def area_under_roc(scores, labels):
     ranks, false, real = scores.rank(), labels.sum(), (~labels).sum()
     return (ranks[labels].sum() - false * (false + 1) / 2) / (false * real)

@@ -140,3 +140,19 @@ def test_rotated_raw_files_are_ingested_once_however_late(spark, tmp_path):
     assert site.signatures() == [1, 1, 2, 3]
     with pytest.raises(ValueError, match="a stream writes"):
         site.index.append(site.index.read())
+
+
+def test_a_timed_stream_keeps_picking_up_files(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    site.log("a", alert(10, 1), name="00.json")
+    settings = StreamSettings(str(tmp_path / "checkpoint"), every=timedelta(milliseconds=200))
+    query = stream_event_ingest(stream_event_log(spark, str(site.logs)), site.index, settings)
+    try:
+        query.processAllAvailable()
+        site.log("a", alert(5, 2), name=".01.json")
+        (site.logs / "a" / ".01.json").rename(site.logs / "a" / "01.json")
+        for _ in range(2):  # the first wait may end with a look that began before the file was there
+            query.processAllAvailable()
+        assert query.isActive and site.signatures() == [1, 2]
+    finally:
+        query.stop()
