@@ -3,420 +3,20 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
-from functools import partial
-from pathlib import PurePosixPath
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from netlens.functions.times import TimeRange
-from netlens.jobs import alert_outbox, alert_triage, event_ingest, host_poll, ipam_sync, metric_load, metric_sync
-from netlens.jobs.event_reports import export_events, refresh_dashboard
-from netlens.jobs.incident_sync import sync_incidents
-from netlens.jobs.inventory_sync import sync_inventory
-from netlens.jobs.response_import import import_responses
-from netlens.jobs.server_summaries import estimate_peers, label_servers
-from netlens.operators import dashboards
-from netlens.operators.events import EVENT_INDEX, KEYED_TYPES, EventRules
-from netlens.operators.incidents import DEFAULT_PROJECT
-from netlens.operators.inventory import MonitorLinks
-from netlens.operators.ipam import AddressFilter
-from netlens.operators.messages import Console
-from netlens.operators.metrics import METRIC_INDEX
-from netlens.operators.scorecard import Lookbacks
-from netlens.operators.subnets import Privacy
-from netlens.plans.catalog import QUERIES
-from netlens.schemas import ALERTS, FLOWS, SUBNET_LOOKUP
+from netlens.commands import COMMANDS
 from netlens.session import open_session
-from netlens.sources import lookup_files
-from netlens.sources.event_log import LAYOUTS, RAW, stream_event_log
-from netlens.sources.index import ROTATIONS, Index
-from netlens.sources.snapshots import SnapshotTable
-from netlens.sources.stored_lookups import alert_routes
-from netlens.sources.tables import read_table
-from netlens.streaming.events import stream_event_counts, stream_event_ingest
-from netlens.streaming.hosts import stream_alert_levels, stream_connections
-from netlens.streaming.incidents import stream_incidents
-from netlens.streaming.metrics import stream_metric_sync
-from netlens.streaming.running import StreamSettings, stream_table
-
-Option = tuple[str, dict]
-Handler = Callable[[SparkSession, Namespace], StreamingQuery | None]
-
-_COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
-_INDEX_FIELDS = {"events": EVENT_INDEX, "metrics": METRIC_INDEX, "flows": FLOWS, "alerts": ALERTS}
-
-
-def _command(name: str, *options: Option) -> Callable[[Handler], Handler]:
-    def register(handler: Handler) -> Handler:
-        _COMMANDS[name] = handler, options
-        return handler
-
-    return register
-
-
-def _option(flag: str, text: str, **details: object) -> Option:
-    return flag, {"help": text, **details}
-
-
-def _required(flag: str, text: str, **details: object) -> Option:
-    return _option(flag, text, required=True, **details)
-
-
-def _switch(flag: str, text: str) -> Option:
-    return _option(flag, text, action="store_true")
-
-
-def _list(flag: str, text: str, default: Sequence | None = (), **details: object) -> Option:
-    return _option(flag, text, nargs="+", default=default, **details)
-
-
-def _moment(text: str) -> datetime:
-    moment = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
-def _minutes(text: str) -> timedelta:
-    return timedelta(minutes=float(text))
-
-
-_DATA = _required("--data", "folder of telemetry tables")
-_INDEX = _required("--index", "path of the index")
-_OUT = _required("--out", "path of the table to write")
-_NOW = _option("--now", "ISO time of the run, UTC unless it has an offset", type=_moment, default="now")
-_IPS = _list("--ips", "addresses to use instead of discovering the monitored ones", default=None)
-_PROJECT = _option("--project", "key of the tracker's project", default=DEFAULT_PROJECT)
-_BASE_URL = _option("--base-url", "start of the links into the alert console", default=Console.base_url)
-_ARRIVALS = _required("--arrivals", "folder in which new Parquet files appear")
-_EVENT_LOG = (
-    _required("--log", "log file, or folder of log files"),
-    _option("--layout", "how the log files are laid out", choices=LAYOUTS, default=RAW),
-    _list("--event-types", "event types to keep", default=KEYED_TYPES),
-    _list("--alert-allow", "keep only these signature ids", type=int),
-    _list("--alert-deny", "drop these signature ids", type=int),
-    _list("--anomaly-allow", "keep only these anomaly events"),
-    _list("--anomaly-deny", "drop these anomaly events"),
-)
-_STREAM = (
-    _required("--checkpoint", "folder in which the stream records its progress"),
-    _switch("--until-done", "stop once the files at hand are used up"),
-    _option("--every", "minutes between batches", type=_minutes, default=StreamSettings.every),
-)
-_LATENESS = _option("--lateness", "minutes after which a window is closed and forgotten", type=_minutes)
-
-
-def _event_rules(args: Namespace) -> EventRules:
-    return EventRules(args.event_types, args.alert_allow, args.alert_deny, args.anomaly_allow, args.anomaly_deny)
-
-
-def _stream_settings(args: Namespace) -> StreamSettings:
-    return StreamSettings(args.checkpoint, args.until_done, args.every, getattr(args, "lateness", None))
-
-
-def _tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
-    return [read_table(spark, args.data, name) for name in names]
-
-
-def _monitored(spark: SparkSession, args: Namespace) -> metric_sync.MonitoredHosts:
-    return metric_sync.MonitoredHosts(*_tables(spark, args, "mon_hosts", "mon_items"), args.ips)
-
-
-@_command(
-    "create-index",
-    _INDEX,
-    _required("--fields", f"one of {', '.join(_INDEX_FIELDS)}, or a field list such as 'ts timestamp, ip string'"),
-    _option("--time-field", "the field to rotate by, if it is neither ts nor timestamp_ms"),
-    _option("--rotation", "how much time each folder holds", choices=ROTATIONS, default="daily"),
-)
-def _create_index(spark: SparkSession, args: Namespace) -> None:
-    """Define an index that jobs can append to."""
-    schema = _INDEX_FIELDS.get(args.fields) or StructType.fromDDL(args.fields)
-    time_field = args.time_field or ("ts" if "ts" in schema.names else "timestamp_ms")
-    Index.create(spark, args.index, schema, time_field, args.rotation)
-
-
-@_command("append-index", _INDEX, _required("--rows", "Parquet table to add"))
-def _append_index(spark: SparkSession, args: Namespace) -> None:
-    """Conform a table to an index's field list and append it."""
-    Index.open(spark, args.index).append(spark.read.parquet(args.rows))
-
-
-@_command("ingest-events", *_EVENT_LOG, _INDEX, _option("--quarantine", "table for the rejected lines"))
-def _ingest_events(spark: SparkSession, args: Namespace) -> None:
-    """Add the events that are new since the last run to the event index."""
-    settings = event_ingest.IngestSettings(args.log, args.index, _event_rules(args), args.layout, args.quarantine)
-    event_ingest.ingest_log(spark, settings)
-
-
-@_command("stream-events", *_EVENT_LOG, _INDEX, *_STREAM)
-def _stream_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Ingest rotated log files into the event index as they arrive."""
-    lines, index = stream_event_log(spark, args.log, args.layout), Index.open(spark, args.index)
-    return stream_event_ingest(lines, index, _stream_settings(args), _event_rules(args))
-
-
-@_command("stream-event-counts", *_EVENT_LOG, _OUT, *_STREAM, _LATENESS)
-def _stream_event_counts(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep five-minute event counts current."""
-    lines = stream_event_log(spark, args.log, args.layout)
-    return stream_event_counts(lines, args.out, _stream_settings(args), _event_rules(args))
-
-
-_EVENT_LOOKBACK = _option("--lookback", "minutes of events to read", type=_minutes, default=dashboards.LOOKBACK)
-
-
-@_command(
-    "refresh-dashboard",
-    *(_INDEX, _OUT, _NOW, _EVENT_LOOKBACK),
-    _option("--bucket", "minutes per bar of the time chart", type=_minutes, default=dashboards.BUCKET),
-)
-def _refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Recompute the intrusion dashboard's charts from the event index."""
-    whole_bars = TimeRange.before(args.now, args.lookback).widened(args.bucket)
-    refresh_dashboard(Index.open(spark, args.index), args.out, whole_bars, args.bucket)
-
-
-@_command("export-events", _INDEX, _OUT, _NOW, _EVENT_LOOKBACK)
-def _export_events(spark: SparkSession, args: Namespace) -> None:
-    """Export recent events as JSON documents of positional rows."""
-    export_events(Index.open(spark, args.index), args.out, TimeRange.before(args.now, args.lookback))
-
-
-@_command("import-responses", _required("--responses", "folder of files laid out as <kind>/<origin>/<name>"), _DATA)
-def _import_responses(spark: SparkSession, args: Namespace) -> None:
-    """Build the host, item, history, subnet and address tables from saved API responses."""
-    import_responses(spark, args.responses, args.data)
-
-
-_LOOKUP_FILES = (
-    _required("--lookup", "path of the stored lookup"),
-    _required("--files", "the lookup's file, or folder of files"),
-    _option("--form", "the form of the files", choices=lookup_files.FORMS, default=lookup_files.CSV),
-)
-
-
-@_command("import-lookup", *_LOOKUP_FILES, _list("--columns", "the lookup's columns", default=SUBNET_LOOKUP.names[1:]))
-def _import_lookup(spark: SparkSession, args: Namespace) -> None:
-    """Replace a stored lookup with the content of CSV files or lookup documents."""
-    rows = lookup_files.read_lookup(spark, args.files, args.form, args.columns)
-    SnapshotTable(spark, args.lookup).replace_if_changed(rows.withColumnRenamed("row_pos", "row_no"))
-
-
-@_command("export-lookup", *_LOOKUP_FILES, _option("--order", "the column that orders the rows", default="row_no"))
-def _export_lookup(spark: SparkSession, args: Namespace) -> None:
-    """Write a stored lookup as CSV files or lookup documents."""
-    rows = SnapshotTable(spark, args.lookup).read()
-    export = lookup_files.LookupExport(rows, PurePosixPath(args.lookup).stem, rows.drop(args.order).columns, args.order)
-    export.write(args.files, args.form)
-
-
-@_command(
-    "sync-metrics",
-    *(_DATA, _INDEX, _NOW, _IPS),
-    _option("--period", "minutes to look back", type=_minutes, default=metric_sync.PERIOD),
-    _switch("--keep-partial-rows", "also store minutes that lack some metrics"),
-)
-def _sync_metrics(spark: SparkSession, args: Namespace) -> None:
-    """Add the latest settled minutes to the metric index."""
-    history = read_table(spark, args.data, "mon_history")
-    monitored = _monitored(spark, args)
-    metric_sync.sync_metrics(monitored, history, args.index, args.now, args.period, args.keep_partial_rows)
-
-
-@_command("backfill-metrics", _DATA, _INDEX, _IPS)
-def _backfill_metrics(spark: SparkSession, args: Namespace) -> None:
-    """Fill the holes in the metric index from the whole history."""
-    metric_sync.backfill_metrics(_monitored(spark, args), read_table(spark, args.data, "mon_history"), args.index)
-
-
-@_command("stream-metrics", _DATA, _ARRIVALS, _OUT, _IPS, *_STREAM, _LATENESS)
-def _stream_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep minute-aligned metrics current from arriving samples."""
-    history = stream_table(spark, args.arrivals, "mon_history")
-    return stream_metric_sync(history, _monitored(spark, args), args.out, _stream_settings(args))
-
-
-@_command(
-    "load-metrics",
-    _required("--folder", "folder of JSON files with positional rows"),
-    _INDEX,
-    _option("--now", "move the rows so that the newest lands on this ISO time, or on 'now'", type=_moment),
-    _switch("--bundled", "each file packs many bodies as JSON records"),
-)
-def _load_metrics(spark: SparkSession, args: Namespace) -> None:
-    """Load another collector's files into the metric index."""
-    metric_load.load_metric_files(spark, args.folder, args.index, args.now, args.bundled)
-
-
-@_command(
-    "sync-inventory",
-    _DATA,
-    _required("--lookup", "path of the stored inventory lookup"),
-    _option("--history-link", "start of the links to ping history", default=MonitorLinks.history),
-    _option("--charts-link", "start of the links to charts", default=MonitorLinks.charts),
-    _switch("--allow-empty", "let an empty inventory replace the stored one"),
-)
-def _sync_inventory(spark: SparkSession, args: Namespace) -> None:
-    """Replace the inventory lookup if the hosts have changed."""
-    links = MonitorLinks(args.history_link, args.charts_link)
-    sync_inventory(*_tables(spark, args, "mon_hosts", "mon_items"), args.lookup, links, args.allow_empty)
-
-
-@_command(
-    "sync-ipam",
-    _required("--sources", "export folders, highest priority first", nargs="+"),
-    _required("--lookup", "path of the stored host and subnet lookup"),
-    _switch("--own-ranks", "the one source holds several databases, told apart by source_rank"),
-    _switch("--skip-unreadable", "go on without sources that cannot be read"),
-    _list("--include-sections", "take addresses only from these section ids"),
-    _list("--exclude-sections", "take no addresses from these section ids"),
-    _list("--exclude-prefixes", "leave out entries whose description starts with one of these"),
-    _option("--excluded", "table for the entries that those prefixes left out"),
-    *(
-        _option(f"--{state}", f"take {state} addresses", action=argparse.BooleanOptionalAction, default=default)
-        for state, default in (("offline", False), ("reserved", True), ("dhcp", True))
-    ),
-)
-def _sync_ipam(spark: SparkSession, args: Namespace) -> None:
-    """Merge address databases into the host and subnet lookup."""
-    sources = [ipam_sync.IpamSource(path, None if args.own_ranks else rank) for rank, path in enumerate(args.sources)]
-    rules = AddressFilter(args.include_sections, args.exclude_sections, args.offline, args.reserved, args.dhcp)
-    report = ipam_sync.sync_ipam(spark, sources, args.lookup, rules, args.exclude_prefixes, args.skip_unreadable)
-    if args.excluded:
-        SnapshotTable(spark, args.excluded).replace(report.excluded_rows)
-
-
-@_command(
-    "poll-hosts",
-    *(_DATA, _OUT, _NOW, _IPS),
-    *(
-        _option(f"--{family}-lookback", "in minutes", type=_minutes, default=default)
-        for family, default in vars(Lookbacks()).items()
-    ),
-)
-def _poll_hosts(spark: SparkSession, args: Namespace) -> None:
-    """Store all check items of every host."""
-    lookbacks = Lookbacks(**{family: getattr(args, f"{family}_lookback") for family in vars(Lookbacks())})
-    host_poll.poll_hosts(spark, args.data, args.out, args.now, args.ips, lookbacks)
-
-
-@_command("refresh-problems", _DATA, _OUT, _NOW, _IPS)
-def _refresh_problems(spark: SparkSession, args: Namespace) -> None:
-    """Replace the table of open problems with what the triggers raise now."""
-    host_poll.refresh_problems(spark, args.data, args.out, args.now, args.ips)
-
-
-@_command("stream-alert-levels", _DATA, _ARRIVALS, _OUT, _IPS, *_STREAM, _LATENESS)
-def _stream_alert_levels(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep every host's alert counts and trigger level current."""
-    alerts, hosts = stream_table(spark, args.arrivals, "alerts"), host_poll.hosts_to_check(spark, args.data, args.ips)
-    return stream_alert_levels(alerts, hosts, args.out, _stream_settings(args))
-
-
-@_command("stream-connections", _DATA, _ARRIVALS, _OUT, _IPS, *_STREAM, _LATENESS)
-def _stream_connections(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep every host's counts of distinct peers current."""
-    flows, hosts = stream_table(spark, args.arrivals, "flows"), host_poll.hosts_to_check(spark, args.data, args.ips)
-    privacy = Privacy(read_table(spark, args.data, "subnet_lookup"))
-    return stream_connections(flows, privacy, hosts, args.out, _stream_settings(args))
-
-
-_STORE = _required("--store", "folder for the opened incidents and the outbox")
-_RECENT = (_NOW, _option("--lookback", "minutes of alerts to read, instead of all", type=_minutes))
-
-
-def _recent_alerts(spark: SparkSession, args: Namespace) -> DataFrame:
-    within = None if args.lookback is None else TimeRange.before(args.now, args.lookback)
-    return read_table(spark, args.data, "alerts", within)
-
-
-@_command("sync-incidents", _DATA, _STORE, _PROJECT, *_RECENT)
-def _sync_incidents(spark: SparkSession, args: Namespace) -> None:
-    """Open an incident, or comment on the open ones, for every alert not handled yet."""
-    sync_incidents(_recent_alerts(spark, args), read_table(spark, args.data, "incidents"), args.store, args.project)
-
-
-@_command("stream-incidents", _DATA, _ARRIVALS, _STORE, _PROJECT, *_STREAM)
-def _stream_incidents(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Open and comment on incidents as alerts arrive."""
-    alerts = stream_table(spark, args.arrivals, "alerts")
-    read_tracked = partial(read_table, data_dir=args.data, name="incidents")
-    return stream_incidents(alerts, read_tracked, args.store, _stream_settings(args), args.project)
-
-
-@_command("queue-alerts", _DATA, _OUT, _BASE_URL, _PROJECT, *_RECENT)
-def _queue_alerts(spark: SparkSession, args: Namespace) -> None:
-    """Queue alerts for the destinations of their routes."""
-    routes = alert_routes(read_table(spark, args.data, "lookup_rows"))
-    alert_outbox.queue_alerts(_recent_alerts(spark, args), routes, args.out, Console(args.base_url), args.project)
-
-
-@_command("queue-cards", _DATA, _OUT, _BASE_URL, _required("--set-aside", "table for the broken messages"))
-def _queue_cards(spark: SparkSession, args: Namespace) -> None:
-    """Queue a card for every saved webhook message."""
-    payloads = read_table(spark, args.data, "saved_payloads")
-    alert_outbox.queue_cards(payloads, args.out, args.set_aside, Console(args.base_url))
-
-
-@_command(
-    "triage-alerts",
-    *(_DATA, _OUT),
-    _required("--model", "new folder for the model"),
-    _required("--since", "score the alerts from this ISO time on, and learn from the earlier ones", type=_moment),
-)
-def _triage_alerts(spark: SparkSession, args: Namespace) -> None:
-    """Score the newest alerts by their chance of being false positives."""
-    report = alert_triage.triage_alerts(read_table(spark, args.data, "alerts"), args.model, args.since)
-    report.scores.write.parquet(args.out)
-
-
-@_command("label-servers", _DATA, _OUT, _required("--model", "file with the roles; they are learned if it is absent"))
-def _label_servers(spark: SparkSession, args: Namespace) -> None:
-    """Give every server a role by the mix of ports that it serves."""
-    SnapshotTable(spark, args.out).replace(label_servers(read_table(spark, args.data, "flows"), args.model))
-
-
-@_command(
-    "estimate-peers",
-    *(_DATA, _OUT, _NOW),
-    _required("--sketches", "table of the daily sketches"),
-    _option("--days", "whole days before today to sketch", type=int, default=1),
-)
-def _estimate_peers(spark: SparkSession, args: Namespace) -> None:
-    """Sketch the latest whole days, and estimate every server's distinct clients over all sketched days."""
-    midnight = args.now.astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
-    flows = read_table(spark, args.data, "flows", TimeRange.before(midnight, timedelta(days=args.days)))
-    SnapshotTable(spark, args.out).replace(estimate_peers(flows, args.sketches))
-
-
-@_command(
-    "query",
-    _option("name", "one of: %(choices)s", choices=QUERIES, metavar="NAME"),
-    _DATA,
-    _option("--now", "ISO time, or 'now', for a query that describes a moment", type=_moment),
-    _option("--out", "write the result to this new Parquet table instead of showing its first rows"),
-)
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query."""
-    query = QUERIES[args.name]
-    moment = {"now": args.now} if args.now and "now" in inspect.signature(query).parameters else {}
-    result = query(spark, args.data, **moment)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=60)
 
 
 def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser = argparse.ArgumentParser(prog="netlens", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (handler, options) in _COMMANDS.items():
+    for name, (handler, options) in COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
         for flag, details in options:
