@@ -18,6 +18,8 @@ COMMANDS: dict[str, tuple[Handler, Sequence[Option]]] = {}
 
 
 def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
+    """Register a function as a command. Its docstring is the help text; a stream that it returns is awaited."""
+
     def register(handler: Handler) -> Handler:
         COMMANDS[name] = handler, options
         return handler
@@ -38,10 +40,12 @@ def switch(flag: str, text: str) -> Option:
 
 
 def many(flag: str, text: str, default: Sequence | None = (), **details: object) -> Option:
+    """An option that takes one or more values."""
     return option(flag, text, nargs="+", default=default, **details)
 
 
 def moment(text: str) -> datetime:
+    """An ISO time, UTC unless it has an offset, or the word ``now``."""
     time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 

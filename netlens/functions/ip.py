@@ -23,6 +23,7 @@ def is_ipv4(text: ColumnOrName) -> Column:
 
 
 def is_cidr(text: ColumnOrName) -> Column:
+    """True for a valid address followed by ``/`` and a length from 0 to 32. Host bits may be set."""
     return column(text).rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z")
 
 
@@ -31,10 +32,12 @@ def ipv4_or_null(text: ColumnOrName) -> Column:
 
 
 def ip_number(text: ColumnOrName) -> Column:
+    """The address as a number below 2**32."""
     return F.when(is_ipv4(text), _dotted_to_number(text))
 
 
 def ip_text(number: ColumnOrName) -> Column:
+    """The dotted form of an address number."""
     octets = (F.shiftright(number, bits).bitwiseAND(255).cast("string") for bits in (24, 16, 8, 0))
     return F.when(column(number).isNotNull(), F.concat_ws(".", *octets))
 
@@ -54,6 +57,7 @@ def cidr_text(network: ColumnOrName, length: ColumnOrName) -> Column:
 
 
 def network_size(length: ColumnOrName) -> Column:
+    """The number of addresses in a network with this prefix length."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), ADDRESS_BITS - column(length))
 
 

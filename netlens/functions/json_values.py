@@ -39,6 +39,7 @@ def parse_value(text: ColumnOrName) -> Column:
 
 
 def is_integer(value: ColumnOrName) -> Column:
+    """True if the variant was written as a JSON integer, which ``80.0`` and ``"80"`` were not."""
     return F.schema_of_variant(value).rlike(_INTEGER_TYPE)
 
 

@@ -92,6 +92,7 @@ class TimeRange:
 
     @classmethod
     def before(cls, end: datetime, lookback: timedelta = timedelta(minutes=15)) -> TimeRange:
+        """The ``lookback`` of elapsed time that leads up to ``end``."""
         return cls(EPOCH + (end - EPOCH - lookback), end)
 
     @classmethod

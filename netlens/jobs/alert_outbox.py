@@ -22,10 +22,12 @@ BROKEN_MESSAGES = record(payload_id=LONG, **texts("defect", "body"))
 
 
 def routed_outbox(spark: SparkSession, path: str) -> Ledger:
+    """The table that ``queue_alerts`` fills."""
     return Ledger(spark, path, ROUTED_MESSAGES, ["alert_id", "destination"], folders_by=["destination"])
 
 
 def card_outbox(spark: SparkSession, path: str) -> Ledger:
+    """The table that ``queue_cards`` fills."""
     return Ledger(spark, path, CARDS, ["payload_id"])
 
 

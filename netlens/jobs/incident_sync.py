@@ -37,6 +37,8 @@ class IncidentStore:
 
 @dataclass(frozen=True)
 class IncidentReport:
+    """The rows that one run added."""
+
     incidents_opened: int
     actions_queued: int
 

@@ -25,6 +25,8 @@ COLLECTOR_COLUMNS = record(timestamp=LONG, ip=TEXT, hostname=TEXT, **dict.fromke
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What one load appended and what it set aside."""
+
     loaded_rows: int
     rejected_rows: int
     broken_files: int

@@ -28,6 +28,7 @@ def label_servers(flows: DataFrame, model_path: str) -> DataFrame:
 
 
 def peer_sketch_table(spark: SparkSession, path: str) -> Ledger:
+    """The table of daily sketches that ``estimate_peers`` fills."""
     return Ledger(spark, path, PEER_SKETCHES, ["flow_day", "server_ip"])
 
 

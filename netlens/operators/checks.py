@@ -45,16 +45,24 @@ def host_list(ips: DataFrame) -> Lookup:
     return Lookup(ips.select(F.col("ip").alias("host_ip")), ["host_ip"])
 
 
-def filter_by_endpoint(rows: DataFrame, hosts: Lookup, side: str = EITHER) -> DataFrame:
-    """Each row once for every listed host on the given side, as ``host_ip``. A host on both sides counts once."""
-    return hosts.matching(rows.withColumn("host_ip", traffic.either_endpoint() if side == EITHER else F.col(side)))
+def per_host(
+    rows: DataFrame, hosts: Lookup, measures: Sequence[Column], by: Sequence[str] = (), side: str = EITHER
+) -> DataFrame:
+    """Aggregate per listed host on the given side, window, and the columns ``by``.
+
+    A row counts for each of its two ends that is listed, but only once if they are the same host.
+    """
+    owned = rows.withColumn("host_ip", traffic.either_endpoint() if side == EITHER else F.col(side))
+    return hosts.aggregate_matching(owned, lambda part: part.groupBy(*HOST_WINDOW, *by).agg(*measures))
 
 
 def in_fixed_windows(rows: DataFrame, width: timedelta) -> DataFrame:
+    """Put each row in its window of this width, aligned to the epoch."""
     return rows.withColumn("window_end", bucket_end("ts", width))
 
 
 def at_poll(rows: DataFrame, now: datetime, lookback: timedelta) -> DataFrame:
+    """The rows that one poll at ``now`` sees."""
     return rows.where(TimeRange.before(now, lookback).contains("ts")).withColumn("window_end", F.lit(now))
 
 
@@ -81,26 +89,20 @@ def alert_counts(
     alerts: DataFrame, hosts: Lookup, names: Collection[str] = WATCHED_ALERTS, include_client: bool = True
 ) -> DataFrame:
     """Alerts of each named rule: in total, against the host as server, acknowledged, and marked false."""
-    watched = alerts.where(F.col("alert_name").isin(*names)).select(
-        "window_end", "alert_name", CLIENT, SERVER, "seen", "false_positive", "alert_id"
-    )
-    counts = (
-        filter_by_endpoint(watched, hosts, EITHER if include_client else SERVER)
-        .groupBy(*HOST_WINDOW, "alert_name")
-        .agg(
-            F.count("*").alias("total"),
-            F.count_if(F.col(SERVER) == F.col("host_ip")).alias("as_server"),
-            F.count_if(says_true("seen")).alias("acknowledged"),
-            F.count_if(says_true("false_positive")).alias("false_positives"),
-        )
-    )
+    measures = [
+        F.count("*").alias("total"),
+        F.count_if(F.col(SERVER) == F.col("host_ip")).alias("as_server"),
+        F.count_if(says_true("seen")).alias("acknowledged"),
+        F.count_if(says_true("false_positive")).alias("false_positives"),
+    ]
+    watched = alerts.where(F.col("alert_name").isin(*names))
+    counts = per_host(watched, hosts, measures, ["alert_name"], EITHER if include_client else SERVER)
     return counts.withColumn("message", alert_count_message(*map(F.col, ("total", "acknowledged", "false_positives"))))
 
 
 def count_alerts(alerts: DataFrame, hosts: Lookup, *by: str) -> DataFrame:
     """The ``alert_count`` per host, window and the columns ``by``."""
-    needed = alerts.select("window_end", CLIENT, SERVER, "alert_id", *by)
-    return filter_by_endpoint(needed, hosts).groupBy(*HOST_WINDOW, *by).agg(F.count("*").alias("alert_count"))
+    return per_host(alerts, hosts, [F.count("*").alias("alert_count")], by)
 
 
 def alert_breakdown(alerts: DataFrame, hosts: Lookup, limit: int = 100) -> DataFrame:
@@ -111,6 +113,7 @@ def alert_breakdown(alerts: DataFrame, hosts: Lookup, limit: int = 100) -> DataF
 
 
 def severity_message(total: Column, per_severity: Column | str = "", per_group: Column | str = "No alerts") -> Column:
+    """The text of a severity summary. The defaults are those of a host without alerts."""
     return compose("Total: ", total, " | ", per_severity, " | ", per_group)
 
 
@@ -213,15 +216,11 @@ def inbound_by_first_client(flows: DataFrame, privacy: Privacy, hosts: Lookup) -
 
     Some pollers report inbound peers this way. Use it to continue their series, and ``connection_counts`` otherwise.
     """
-    needed = flows.where(is_filled(CLIENT)).select("window_end", CLIENT, SERVER, "ts", "flow_id")
-    windows = (
-        filter_by_endpoint(needed, hosts, SERVER)
-        .groupBy(*HOST_WINDOW)
-        .agg(
-            F.count_distinct(CLIENT).alias("clients"),
-            F.min(F.struct("ts", "flow_id", CLIENT))[CLIENT].alias("first_client"),
-        )
-    )
+    measures = [
+        F.count_distinct(CLIENT).alias("clients"),
+        F.min(F.struct("ts", "flow_id", CLIENT))[CLIENT].alias("first_client"),
+    ]
+    windows = per_host(flows.where(is_filled(CLIENT)), hosts, measures, side=SERVER)
     private, clients = F.col("private"), F.col("clients")
     return privacy.flag(windows, "first_client").select(
         *HOST_WINDOW,

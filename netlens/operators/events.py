@@ -93,6 +93,7 @@ class EventRules:
             raise ValueError("at least one event type is required")
 
     def denies(self, event_type: Column, rule_key: Column) -> Column:
+        """True for an event that the lists of its type rule out."""
         lists = {"alert": (self.alert_allow, self.alert_deny), "anomaly": (self.anomaly_allow, self.anomaly_deny)}
         return any_of(
             (event_type == kind) & (~rule_key.isin(*map(str, allow)) if allow else rule_key.isin(*map(str, deny)))

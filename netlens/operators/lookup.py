@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import copy
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,11 +87,20 @@ class Lookup:
         """The rows that have an entry, each once."""
         return self.attach(rows, on, how="left_semi")
 
-    def distinct_matching(self, rows: DataFrame, on: Sequence[ColumnOrName] | None = None) -> DataFrame:
-        """The distinct rows that have an entry. If the join has to shuffle, repeats are folded before it."""
+    def aggregate_matching(
+        self, rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], on: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Apply an aggregation that groups by the keys, at least, to the rows that have an entry.
+
+        A broadcast filter is free and goes first. One that has to shuffle waits until the rows have shrunk.
+        """
         if self.fits_broadcast or rows.isStreaming:
-            return self.matching(rows, on).distinct()
-        return self.matching(rows.distinct(), on)
+            return aggregate(self.matching(rows, on))
+        return self.matching(aggregate(rows), on)
+
+    def distinct_matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The distinct rows that have an entry."""
+        return self.aggregate_matching(rows, lambda part: part.distinct(), on)
 
     def _salt_counts(self, rows: DataFrame, own_keys: list[Column], entry_keys: list[str]) -> tuple[Column, Column]:
         """The number of salts for a row's key and for an entry's key, which must agree for equal keys."""

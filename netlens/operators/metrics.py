@@ -86,6 +86,7 @@ class SampleCleaner:
 
 
 def sample_quality(samples: DataFrame, *by: str) -> DataFrame:
+    """Valid and invalid samples, and the clock of the last valid one, per group."""
     valid = F.col("value").isNotNull()
     return samples.groupBy(*by).agg(
         F.count_if(valid).alias("valid"),
@@ -136,6 +137,7 @@ def align_metrics(samples: DataFrame, addresses: Lookup, names: Sequence[str] =
 
 
 def drop_incomplete_rows(rows: DataFrame, names: Sequence[str] = METRIC_NAMES) -> DataFrame:
+    """The aligned rows that have a value for each of the named metrics."""
     return rows.dropna(how="any", subset=list(names))
 
 

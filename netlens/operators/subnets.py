@@ -106,10 +106,10 @@ class Privacy:
         stated = subnet_lookup.where(is_filled("privacy")).withColumn("private", F.col("privacy") == PRIVATE)
         self._matcher = SubnetMatcher(stated, ["private", "cidr"])
 
-    def flag(self, rows: DataFrame, address: str, name: str = "private") -> DataFrame:
-        """Add a boolean column that is true for a private address and never null."""
+    def flag(self, rows: DataFrame, address: str) -> DataFrame:
+        """Add the boolean ``private``, which is never null."""
         matched = self._matcher.attach(rows, address, prefix="_privacy_")
-        return matched.select(*rows.columns, or_else("_privacy_private", False).alias(name))
+        return matched.select(*rows.columns, or_else("_privacy_private", False).alias("private"))
 
     def classify(self, rows: DataFrame, address: str) -> DataFrame:
         """Add ``privacy`` as a word, and the ``cidr`` of the entry that decided it, if any."""

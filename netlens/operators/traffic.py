@@ -28,6 +28,7 @@ UNKNOWN_APPLICATION = "not defined"
 
 
 def distinct_addresses(name: str) -> Column:
+    """An aggregate that counts the distinct non-empty values of an address column."""
     return F.count_distinct(empty_to_null(name))
 
 
@@ -51,6 +52,7 @@ def seen_addresses(flows: DataFrame) -> DataFrame:
 
 
 def flow_totals(flows: DataFrame) -> DataFrame:
+    """One row with the number of flows and of distinct clients and servers."""
     return flows.agg(
         F.count("*").alias("flow_rows"),
         distinct_addresses("client_ip").alias("client_count"),

@@ -61,15 +61,8 @@ def _priority_of_total(total: Column) -> Column:
 
 def alert_levels(alerts: DataFrame, hosts: Lookup) -> DataFrame:
     """Per host and window, its ``total``, ``critical`` and ``high`` alerts and the most urgent ``priority``."""
-    needed = alerts.select("window_end", "client_ip", "server_ip", "alert_id", F.lower("severity").alias("severity"))
-    counts = (
-        checks.filter_by_endpoint(needed, hosts)
-        .groupBy(*checks.HOST_WINDOW)
-        .agg(
-            F.count("*").alias("total"),
-            *(F.count_if(F.col("severity") == name).alias(name) for name in ("critical", "high")),
-        )
-    )
+    severe = (F.count_if(F.lower("severity") == name).alias(name) for name in ("critical", "high"))
+    counts = checks.per_host(alerts, hosts, [F.count("*").alias("total"), *severe])
     by_severity = F.when(F.col("critical") >= 1, DISASTER).when(F.col("high") >= 1, HIGH)
     return counts.withColumn("priority", by_severity.otherwise(_priority_of_total(F.col("total"))))
 

@@ -22,6 +22,7 @@ BOOLEAN, DATE, TIME, ANY_JSON = BooleanType(), DateType(), TimestampType(), Vari
 
 
 def record(**fields: DataType) -> StructType:
+    """A struct type with these nullable fields, in order."""
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 

@@ -59,6 +59,7 @@ class Index:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Index:
+        """An existing index, with the definition that it was created with."""
         if not cls.exists(spark, path):
             raise IndexNotFound(f"there is no index at {path}; create it first")
         stored = json.loads(files.read_text(spark, f"{path}/{_DEFINITION_FILE}"))

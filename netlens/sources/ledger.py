@@ -27,6 +27,7 @@ class Ledger:
         return files.exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """All stored rows; none before the first write."""
         if not self.exists():
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -33,6 +33,7 @@ def read_row_files(spark: SparkSession, folder: str, bundled: bool = False) -> D
 
 
 def write_row_bundles(bodies: DataFrame, folder: str) -> None:
+    """Write saved bodies to a new folder as bundles for ``read_row_files``."""
     bodies.select(*_BUNDLE.names).write.json(folder)
 
 

@@ -43,6 +43,7 @@ class SnapshotTable:
         return self.path if any(plain_files) or files.is_file(self.spark, self.path) else None
 
     def newest_version(self) -> str | None:
+        """The folder of the newest version that was written to the end."""
         folders = (self._folder(version) for version in sorted(self._versions(), reverse=True))
         return next((folder for folder in folders if files.exists(self.spark, f"{folder}/_SUCCESS")), None)
 
@@ -55,6 +56,7 @@ class SnapshotTable:
         return empty_table(self.spark, schema_if_absent)
 
     def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next version."""
         folder = self._folder(max(self._versions(), default=0) + 1)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 

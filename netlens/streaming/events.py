@@ -31,6 +31,7 @@ def stream_event_ingest(
 
 
 def event_count_table(spark: SparkSession, path: str) -> LiveTable:
+    """The table that ``stream_event_counts`` keeps."""
     return LiveTable(spark, path, ["sensor", "event_type", "bucket_start"])
 
 

@@ -14,6 +14,7 @@ from netlens.streaming.running import LiveTable, StreamSettings
 
 
 def alert_level_table(spark: SparkSession, path: str) -> LiveTable:
+    """The table that ``stream_alert_levels`` keeps."""
     return LiveTable(spark, path, ["host_ip", "poll_time"])
 
 
@@ -27,6 +28,7 @@ def stream_alert_levels(
 
 
 def connection_table(spark: SparkSession, path: str) -> LiveTable:
+    """The table that ``stream_connections`` keeps."""
     return LiveTable(spark, path, checks.HOST_WINDOW)
 
 

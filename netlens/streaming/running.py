@@ -67,6 +67,7 @@ class LiveTable:
     keys: Sequence[str]
 
     def follow(self, aggregation: DataFrame, settings: StreamSettings) -> StreamingQuery:
+        """Start, or resume, writing the changes of a streaming aggregation to this table."""
         fields = [StructField(field.name, field.dataType) for field in aggregation.schema]
         schema = StructType([*fields, StructField(REVISION, LONG)])
         index = Index.create(self.spark, self.path, schema, time_field=self.keys[-1])
@@ -79,5 +80,6 @@ class LiveTable:
         return settings.start(aggregation.writeStream.outputMode("update").foreachBatch(store))
 
     def read(self, within: TimeRange | None = None) -> DataFrame:
+        """The current row of every key, optionally only for a range of their times."""
         revisions = Index.open(self.spark, self.path).read(within)
         return last_per_key(revisions, self.keys, [REVISION]).drop(REVISION)

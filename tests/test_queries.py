@@ -6,7 +6,7 @@ import pytest
 
 from netlens.plans.catalog import QUERIES
 from netlens.plans.equivalents import has_equivalent
-from tests.support import assert_same, expected, physical_plan, write_tables
+from tests.support import assert_same, configured, expected, physical_plan, write_tables
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
@@ -18,6 +18,15 @@ def test_query_equals_its_sql(spark, any_data, name):
     assert not UNSCALABLE.search(physical_plan(result))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["host_scorecard", "host_stream_connections", "flow_profile_match", "alert_metric_context", "incident_stream"],
+)
+def test_results_are_the_same_when_no_lookup_fits_a_broadcast(spark, awkward_data, name):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same(QUERIES[name](spark, awkward_data), expected(name, awkward_data))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_equivalent(name)])
 def test_no_input_gives_no_rows(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
