@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, VariantType
 
 from netlens.functions.columns import ColumnOrName, all_of, column, or_else
-from netlens.workspace import checkpoint, observed
+from netlens.workspace import checkpoint, observed, shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.netlens.lookup.broadcastBytes"
 SALTS_SETTING = "spark.netlens.lookup.salts"
@@ -45,6 +45,13 @@ class Lookup:
         total_bytes = size.get["bytes"]
         self.is_empty: bool = total_bytes == 0
         self.fits_broadcast: bool = total_bytes <= _broadcast_limit(entries.sparkSession)
+        self._requirements: list[Column] = []
+
+    def requiring(self, condition: Column) -> Lookup:
+        """The same entries, each of which matches only the rows that meet ``condition`` together with it."""
+        stricter = copy.copy(self)
+        stricter._requirements = [*self._requirements, condition]
+        return stricter
 
     def narrowed(self, condition: Column) -> Lookup:
         """The entries that satisfy ``condition``. They are measured again only if the whole was too large."""
@@ -72,6 +79,7 @@ class Lookup:
         entries = self.entries.toDF(*(renamed.get(name, prefix + name) for name in self.entries.columns))
         own_keys = [column(own) for own in on or self.keys]
         conditions = [own == F.col(key) for own, key in zip(own_keys, hidden, strict=True)]
+        conditions += self._requirements
         if provided is not None:
             conditions.append(provided)
         if self.fits_broadcast:
@@ -92,15 +100,18 @@ class Lookup:
     ) -> DataFrame:
         """Apply an aggregation that groups by the keys, at least, to the rows that have an entry.
 
-        A broadcast filter is free and goes first. One that has to shuffle waits until the rows have shrunk.
+        A broadcast filter is free and goes first. One that has to shuffle waits until the rows have shrunk, unless
+        it has requirements that single rows must meet.
         """
-        if self.fits_broadcast or rows.isStreaming:
+        if self.fits_broadcast or rows.isStreaming or self._requirements:
             return aggregate(self.matching(rows, on))
         return self.matching(aggregate(rows), on)
 
-    def distinct_matching(self, rows: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The distinct rows that have an entry."""
-        return self.aggregate_matching(rows, lambda part: part.distinct(), on)
+    def distinct_matching(
+        self, rows: DataFrame, on: Sequence[str] | None = None, columns: Sequence[str] = ("*",)
+    ) -> DataFrame:
+        """The distinct ``columns`` of the rows that have an entry."""
+        return self.aggregate_matching(rows, lambda part: part.select(*columns).distinct(), on)
 
     def _salt_counts(self, rows: DataFrame, own_keys: list[Column], entry_keys: list[str]) -> tuple[Column, Column]:
         """The number of salts for a row's key and for an entry's key, which must agree for equal keys."""
@@ -118,11 +129,15 @@ class HotKeyLookup(Lookup):
     def _salt_counts(self, rows: DataFrame, own_keys: list[Column], entry_keys: list[str]) -> tuple[Column, Column]:
         typed = (own.cast(self.entries.schema[key].dataType) for own, key in zip(own_keys, self.keys))
         row_hash, entry_hash = F.xxhash64(*typed), F.xxhash64(*entry_keys)
-        hot = rows.select(row_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hot, tasks = hot_hashes(rows, row_hash), shuffle_partitions(rows.sparkSession)
         return F.when(row_hash.isin(hot), tasks).otherwise(1), F.when(entry_hash.isin(hot), tasks).otherwise(1)
 
 
+def hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """At most 500 values of ``key_hash``, among them all that a five-hundredth of the rows or more have."""
+    return rows.select(key_hash.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
+
+
 def _field_bytes(field: StructField) -> Column | int:
     if isinstance(field.dataType, StringType):
         return or_else(F.octet_length(field.name), 0) + _FIELD_BYTES

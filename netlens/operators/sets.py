@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+
+def literal_table(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of settings or reports as a table. Unlike ``createDataFrame``, it needs no Python on executors."""
+    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
 
 
 def union_relaxed(tables: Iterable[DataFrame]) -> DataFrame:

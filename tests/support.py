@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,25 +26,48 @@ def ago(**span: float) -> datetime:
 
 
 @contextmanager
-def configured(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
+def configured(spark: SparkSession, overrides: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings for a block. None stands for the default."""
+
+    def apply(settings: Mapping[str, str | None]) -> None:
+        for name, value in settings.items():
             if value is None:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
 
+    before = {name: spark.conf.get(name, None) for name in overrides}
+    apply(overrides)
+    try:
+        yield
+    finally:
+        apply(before)
+
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands, which is the final adaptive one once the rows have been collected."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all tables that are written, checkpointed or fetched within the block."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows, *arguments, **options):
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows, *arguments, **options)
+
+        return record
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame, "write", property(recording(frame.write.fget)))
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame, name, recording(getattr(frame, name)))
+        yield plans
+
+
 def table(spark: SparkSession, schema: StructType, rows: Iterable[Mapping]) -> DataFrame:
     """A table from dicts; fields that a dict leaves out are null."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
