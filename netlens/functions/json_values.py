@@ -1,4 +1,4 @@
-"""JSON as column expressions: strict parsing, typed access to variants, and rendering."""
+"""JSON as column expressions: strict parsing, typed access to values, and rendering."""
 
 from __future__ import annotations
 
@@ -9,17 +9,18 @@ from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from netlens.functions.columns import ColumnOrName, column
 from netlens.functions.text import compose
+from netlens.schemas import TEXT
 
-# Options that stop ``from_json`` from accepting more than JSON.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+TEXTS = ArrayType(TEXT)
 
-# Names that ``schema_of_variant`` gives. Integers beyond 64 bits are reported as wide decimals.
-_INTEGER_TYPE = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
-_NUMBER_TYPE = r"\A(BIGINT|DECIMAL|DOUBLE)"
+# By default, Spark takes a record with a string of over 20 million characters for a corrupt one.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+# Options that make ``from_json`` accept all JSON and no more.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
 
 
 def is_one_value(text: ColumnOrName) -> Column:
@@ -29,28 +30,39 @@ def is_one_value(text: ColumnOrName) -> Column:
     inside an array, followed by its own hash, which ends up in second place only after exactly one value.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.from_json(compose("[", column(text), ",", seal, "]"), ArrayType(StringType()), STRICT_JSON)
+    sealed = F.from_json(compose("[", column(text), ",", seal, "]"), TEXTS, STRICT_JSON)
     return F.get(sealed, 1).eqNullSafe(seal)
 
 
-def parse_value(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one JSON value, else null."""
-    return F.when(is_one_value(text), F.try_parse_json(text))
+def mark_strings(text: ColumnOrName, shape: ArrayType | StructType) -> Column:
+    """Parse an array, or top-level fields, so that ``is_marked`` tells which of the texts were JSON strings.
+
+    Read as text, the string ``"5"`` and the number ``5`` look alike. Variants keep them apart, but are limited in
+    size and by default refuse repeated keys. So a space is put after every quote, and then leads each string and key.
+    """
+    spaced = F.replace(text, F.lit('"'), F.lit('" '))
+    if isinstance(shape, ArrayType):
+        return F.from_json(spaced, shape, STRICT_JSON)
+    spaced_keys = StructType([StructField(f" {field.name}", field.dataType) for field in shape])
+    return F.from_json(spaced, spaced_keys, STRICT_JSON).cast(shape)
+
+
+def is_marked(mark: Column) -> Column:
+    return mark.startswith(" ")
 
 
-def is_integer(value: ColumnOrName) -> Column:
-    """True if the variant was written as a JSON integer, which ``80.0`` and ``"80"`` were not."""
-    return F.schema_of_variant(value).rlike(_INTEGER_TYPE)
+def unless_string(value: Column, mark: Column) -> Column:
+    """The JSON text of a number, truth value, array or object; null for a string."""
+    return F.when(~is_marked(mark), value)
 
 
-def integer_of(value: ColumnOrName) -> Column:
-    """The variant as a long if it is a JSON integer. A cast would also take ``"5"``, ``5.5`` and ``true``."""
-    return F.when(is_integer(value), column(value).try_cast("long"))
+def integer_of(json_text: Column) -> Column:
+    """A value from ``unless_string`` as a long if it was written as an integer, which ``80.0`` was not."""
+    return F.when(is_integer(json_text), json_text.try_cast("long"))
 
 
-def number_of(value: ColumnOrName) -> Column:
-    """The variant as a double if it is a JSON number."""
-    return F.when(F.schema_of_variant(value).rlike(_NUMBER_TYPE), column(value).try_cast("double"))
+def is_integer(json_text: Column) -> Column:
+    return json_text.rlike(r"\A-?[0-9]+\z")
 
 
 @dataclass(frozen=True)

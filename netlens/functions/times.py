@@ -15,8 +15,10 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
-_ISO_LOCAL = rf"{_DATE}T{_CLOCK}(\.[0-9]{{1,6}})?"
+_ISO_LOCAL = rf"{_DATE}T{_CLOCK}(?:\.[0-9]{{1,6}})?"
 _ISO_OFFSET = r"(Z|[+-][0-9]{2}:?[0-9]{2})"
+# Offsets of 18 hours or more, beyond most of which Spark's own parser gives up.
+_WIDE_ISO_TIME = rf"\A({_ISO_LOCAL})([+-])(1[89]|2[0-3]):?([0-5][0-9])\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -38,10 +40,15 @@ def time_of_ms(count: ColumnOrName) -> Column:
 
 
 def parse_iso_time(text: ColumnOrName) -> Column:
-    """Read ``yyyy-MM-ddTHH:mm:ss`` with optional fraction and offset (none means UTC); else null."""
+    """Read ``yyyy-MM-ddTHH:mm:ss`` with optional fraction and offset up to ±23:59 (none means UTC); else null."""
     text = column(text)
-    with_offset = F.when(text.rlike(rf"\A{_ISO_LOCAL}{_ISO_OFFSET}\z"), text)
-    return with_offset.when(text.rlike(rf"\A{_ISO_LOCAL}\z"), compose(text, "Z")).try_cast("timestamp")
+    local, sign, hours, minutes = (F.regexp_extract(text, _WIDE_ISO_TIME, group) for group in range(1, 5))
+    offset = F.when(sign == "+", 1).otherwise(-1) * (hours.try_cast("long") * 60 + minutes.try_cast("long"))
+    by_hand = F.unix_micros(compose(local, "Z").try_cast("timestamp")) - offset * micros(timedelta(minutes=1))
+    with_offset = F.coalesce(text.try_cast("timestamp"), F.timestamp_micros(by_hand))
+    return F.when(text.rlike(rf"\A{_ISO_LOCAL}{_ISO_OFFSET}\z"), with_offset).when(
+        text.rlike(rf"\A{_ISO_LOCAL}\z"), compose(text, "Z").try_cast("timestamp")
+    )
 
 
 def parse_plain_time(text: ColumnOrName) -> Column:
@@ -96,7 +103,7 @@ class TimeRange:
         return cls(EPOCH + (end - EPOCH - lookback), end)
 
     @classmethod
-    def covering_ms(cls, first_ms: int, last_ms: int) -> TimeRange:
+    def covering_ms(cls, first_ms: int, last_ms: int = _LAST_MS) -> TimeRange:
         """The range from one epoch millisecond through another, as far as the calendar reaches."""
         ends = (min(max(count, _FIRST_MS), _LAST_MS) for count in (first_ms, last_ms + 1))
         return cls(*(EPOCH + timedelta(milliseconds=count) for count in ends))

@@ -9,24 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else
-from netlens.functions.times import TimeRange
+from netlens.functions.times import TimeRange, utc_date
 from netlens.operators import events
-from netlens.operators.events import EventRules
+from netlens.operators.events import Actions, EventRules
 from netlens.operators.lookup import Lookup
-from netlens.schemas import TEXT, TIME, record
-from netlens.sources.event_log import RAW, read_event_log
+from netlens.schemas import DATE, LOG_LINES, TEXT, TIME, extended, record
+from netlens.sources.event_log import RAW, list_log_files, read_event_log
 from netlens.sources.index import Index
+from netlens.sources.ledger import Ledger
 from netlens.sources.snapshots import SnapshotTable
 from netlens.workspace import cached, checkpoint, observed
 
 log = logging.getLogger(__name__)
 
 MARKS = record(sensor=TEXT, mark=TIME)
+QUARANTINE = extended(LOG_LINES, reason=TEXT, line_key=TEXT, event_day=DATE)
 
 
 @dataclass(frozen=True)
 class IngestSettings:
-    """``run_no`` is stored with each row if the index has a field of that name."""
+    """``run_no`` is stored with each row if the index has a field of that name. ``actions`` rework columns."""
 
     log_path: str
     index_path: str
@@ -34,6 +36,7 @@ class IngestSettings:
     layout: str = RAW
     quarantine_path: str | None = None
     run_no: int | None = None
+    actions: Actions | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in ("log_path", "index_path") if not getattr(self, name)]
@@ -43,7 +46,7 @@ class IngestSettings:
 
 @dataclass(frozen=True)
 class IngestReport:
-    """Non-blank lines by outcome. The ``late`` ones, at or before their sensor's mark, are among the skipped."""
+    """The non-blank lines read, by outcome. The ``late`` ones, not after their sensor's mark, are also skipped."""
 
     processed: int
     skipped: int
@@ -56,14 +59,34 @@ def marks_of(index: Index) -> SnapshotTable:
     return SnapshotTable(index.spark, f"{index.path}/_marks")
 
 
+def quarantine_table(spark: SparkSession, path: str) -> Ledger:
+    """The rejected lines of all runs. Each is there once per sensor and line number, whichever files held it."""
+    return Ledger(spark, path, QUARANTINE, ["line_key"], folders_by=["event_day"])
+
+
 def ingest_log(spark: SparkSession, settings: IngestSettings) -> IngestReport:
     """Append the events that are newer than their sensor's mark to an existing index, then raise the marks.
 
-    The log is parsed once. Marks move only after the rows are written, so a stop in between loses nothing.
+    Only the files that are new or have changed since the last finished run are opened, and they are parsed once.
+    Marks move only after the rows are written, and the files are noted last, so a stop in between loses nothing.
     """
     index = Index.open(spark, settings.index_path)
+    present = checkpoint(list_log_files(spark, settings.log_path))
+    finished = SnapshotTable(spark, f"{index.path}/_files")
+    changed = None
+    if finished.current_folder():
+        changed = [file.file_path for file in present.exceptAll(finished.read()).collect()]
+
+    report = IngestReport(processed=0, skipped=0, invalid=0, late=0)
+    if changed != []:
+        report = _ingest_lines(read_event_log(spark, settings.log_path, settings.layout, changed), index, settings)
+        finished.replace(present)
+    log.info("ingested %s into %s: %s", settings.log_path, settings.index_path, report)
+    return report
+
+
+def _ingest_lines(lines: DataFrame, index: Index, settings: IngestSettings) -> IngestReport:
     marks = Lookup(marks_of(index).read(MARKS), ["sensor"])
-    lines = read_event_log(spark, settings.log_path, settings.layout)
     screened = events.screen_lines(
         lines.withColumn("run_no", F.lit(settings.run_no).cast("int")), settings.rules, index.schema
     )
@@ -73,15 +96,23 @@ def ingest_log(spark: SparkSession, settings: IngestSettings) -> IngestReport:
     with cached(events.after_high_water(screened.withColumn("line", kept_text), marks)) as judged:
         counters, report, new_span = _count(judged)
         if new_span is not None:
-            rows = events.flatten_events(judged.where(F.col("reason").isNull()), index.schema)
+            rows = events.flatten_events(judged.where(F.col("reason").isNull()), index.schema, settings.actions)
             index.append(_not_yet_stored(rows, index, marks, new_span))
         if settings.quarantine_path is not None:
-            SnapshotTable(spark, settings.quarantine_path).replace(events.rejected_lines(judged))
+            _quarantine(events.rejected_lines(judged), quarantine_table(index.spark, settings.quarantine_path))
     marks_of(index).replace(events.raise_marks(marks.entries, counters))
-    log.info("ingested %s into %s: %s", settings.log_path, settings.index_path, report)
     return report
 
 
+def _quarantine(rejected: DataFrame, table: Ledger) -> None:
+    """Add the lines that are not there yet, looking only at the days that they belong to and at the undated ones."""
+    line_key = F.sha2(F.to_json(F.struct("sensor", "line_no", "line")), 256)
+    rejected = rejected.withColumns({"line_key": line_key, "event_day": utc_date("event_time")})
+    day = F.col("event_day")
+    first, last = rejected.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
+    table.append_missing(rejected.dropDuplicates(["line_key"]), day.isNull() | F.unix_date(day).between(first, last))
+
+
 def _count(judged: DataFrame) -> tuple[DataFrame, IngestReport, TimeRange | None]:
     """The counters of each sensor, their totals, and the span of the new events if there are any."""
     names = ("processed", "skipped", "invalid", "late")

@@ -15,12 +15,12 @@ from pyspark.sql.types import NumericType, StructField, StructType
 
 from netlens.functions.columns import any_of, or_else
 from netlens.functions.ip import ipv4_or_null
-from netlens.functions.json_values import is_integer
+from netlens.functions.json_values import is_integer, is_marked, mark_strings
 from netlens.functions.text import compose, is_filled
 from netlens.functions.times import EPOCH, parse_iso_time
 from netlens.operators.lookup import Lookup
 from netlens.operators.parsing import NOT_OBJECT, evaluated_once, parse_objects
-from netlens.schemas import ANY_JSON, BOOLEAN, INT, LONG, TEXT, record, texts
+from netlens.schemas import BOOLEAN, INT, LONG, TEXT, address_fields, record, texts, with_addresses
 
 SENSOR_EVENT = record(
     **texts("timestamp", "event_type", "in_iface", "src_ip", "dest_ip", "proto", "app_proto"),
@@ -31,7 +31,7 @@ SENSOR_EVENT = record(
     anomaly=record(type=TEXT, event=TEXT),
 )
 
-EVENT_INDEX = record(
+_EVENT_FIELDS = record(
     line_no=LONG,
     sensor=TEXT,
     timestamp_ms=LONG,
@@ -56,6 +56,11 @@ EVENT_INDEX = record(
     alert_severity=INT,
     app_proto=TEXT,
 )
+SIDES = ("src_ip", "dest_ip")
+EVENT_INDEX = with_addresses(_EVENT_FIELDS, *SIDES)
+
+# Functions that rework single columns of the index, by column name.
+Actions = Mapping[str, Callable[[Column], Column]]
 
 # Index columns that depend on the event type, and the field that each type fills them from.
 FIELDS_BY_TYPE = {
@@ -107,11 +112,14 @@ def screen_lines(lines: DataFrame, rules: EventRules = EventRules(), target: Str
 
     Adds the ``event`` struct, its ``event_time`` and the ``reason`` for rejecting it, which is null for a line
     to keep. Any typed event with a valid time has an ``event_time``, kept or not, because all of them show how
-    far the sensor has got. Fields of ``target`` that no rule fills are read from the top level of the event.
+    far the sensor has got. Fields of ``target`` that no rule fills are read from the top level of the event. Such a
+    text field, like a source or destination that is not typed as an address, takes JSON strings only.
     """
     taken = {*lines.columns, *SENSOR_EVENT.names, *EVENT_INDEX.names}
-    schema = StructType(SENSOR_EVENT.fields + [field for field in target if field.name not in taken])
-    parsed = parse_objects(lines, "line", schema)
+    extras = [field for field in target if field.name not in taken]
+    parsed = parse_objects(lines, "line", StructType(SENSOR_EVENT.fields + extras))
+    free_texts = [*SIDES, *(field.name for field in extras if field.dataType == TEXT)]
+    parsed = _strings_only(parsed, [name for name in free_texts if name not in address_fields(target)])
 
     event_type = F.col("parsed.event_type")
     timed = evaluated_once(parsed, event_time=F.when(is_filled(event_type), parse_iso_time("parsed.timestamp")))
@@ -135,20 +143,26 @@ def _rule_key(event_type: Column, signature_id: Column, anomaly_name: Column) ->
     return F.when(event_type == "alert", signature_id.cast("string")).when(event_type == "anomaly", anomaly_name)
 
 
+def _strings_only(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Null these parsed fields wherever the line has a number, an object or the like in place of a string."""
+    if not names:
+        return parsed
+    event = F.col("parsed")
+    for name in names:
+        event = event.withField(name, F.when(is_marked(F.col("_marks")[name]), F.col("parsed")[name]))
+    return evaluated_once(parsed, _marks=mark_strings("line", record(**texts(*names)))).withColumn("parsed", event)
+
+
 def _is_bad_port(field: str) -> Column:
     """Typed parsing leaves null for an absent port and for a word alike; only the line tells them apart."""
-    port = F.from_json("line", record(**{field: ANY_JSON}))[field]
-    return ~F.is_variant_null(port) & ~is_integer(port)
+    return ~is_integer(mark_strings("line", record(**texts(field)))[field])
 
 
-def flatten_events(
-    screened: DataFrame,
-    target: StructType = EVENT_INDEX,
-    actions: Mapping[str, Callable[[Column], Column]] | None = None,
-) -> DataFrame:
+def flatten_events(screened: DataFrame, target: StructType = EVENT_INDEX, actions: Actions | None = None) -> DataFrame:
     """Project screened events onto the fields of ``target``. ``actions`` rework single columns at the end.
 
-    The event time goes into ``timestamp_ms`` or ``timestamp``, as epoch milliseconds if the field is a number.
+    The event time goes into ``timestamp_ms`` or ``timestamp``, as epoch milliseconds if the field is a number. The
+    fields that are typed as addresses, and no others, are null unless they hold a valid IPv4 address.
     """
     event_fields = screened.schema["event"].dataType
     top_level = {
@@ -164,7 +178,9 @@ def flatten_events(
     time_ms, wants_number = F.unix_millis("event_time"), StructField("timestamp", LONG) in target.fields
     times = {"timestamp_ms": time_ms, "timestamp": time_ms if wants_number else F.col("event_time")}
     flat = screened.withColumns(top_level | by_type | times)
-    flat = assign_client_server(validate_ipv4(flat, ["src_ip", "dest_ip"]))
+    addresses = address_fields(target)
+    flat = assign_client_server(validate_ipv4(flat, [name for name in addresses if name in SIDES]))
+    flat = validate_ipv4(flat, [name for name in addresses if name not in SIDES])
     reworked = {name: action(F.col(name)) for name, action in (actions or {}).items()}
     return flat.withColumns(reworked).select(*target.names)
 
@@ -201,14 +217,17 @@ def assign_client_server(events: DataFrame) -> DataFrame:
     )
 
 
-def ingest_events(lines: DataFrame, rules: EventRules = EventRules(), target: StructType = EVENT_INDEX) -> DataFrame:
+def ingest_events(
+    lines: DataFrame, rules: EventRules = EventRules(), target: StructType = EVENT_INDEX, actions: Actions | None = None
+) -> DataFrame:
     """The index rows for the log lines that ``rules`` keep."""
-    return flatten_events(screen_lines(lines, rules, target).where(F.col("reason").isNull()), target)
+    return flatten_events(screen_lines(lines, rules, target).where(F.col("reason").isNull()), target, actions)
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
-    """The refused lines, unchanged, each with the first reason that applies."""
-    return screened.where(~F.col("reason").isin(BLANK, LATE)).select("line_no", "sensor", "log_file", "reason", "line")
+    """The refused lines, unchanged, each with the first reason that applies and its ``event_time`` if it has one."""
+    refused = screened.where(~F.col("reason").isin(BLANK, LATE))
+    return refused.select("line_no", "sensor", "log_file", "reason", "line", "event_time")
 
 
 def filter_allow_deny(events: DataFrame, lists: DataFrame) -> DataFrame:

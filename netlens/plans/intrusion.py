@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from netlens.functions.times import TimeRange
 from netlens.jobs.event_ingest import IngestSettings, ingest_log
-from netlens.operators import dashboards, events
+from netlens.operators import correlation, dashboards, events
 from netlens.plans import AS_OF
-from netlens.schemas import INT, extended
+from netlens.schemas import INT, extended, parse_fields
 from netlens.sources.batch_export import export_batches, to_event_batches
 from netlens.sources.event_log import SHIPPED, ship_event_log, stream_event_log
 from netlens.sources.index import Index
@@ -27,6 +27,12 @@ from netlens.streaming.replay import deliveries, replay_table
 from netlens.streaming.running import StreamSettings
 from netlens.workspace import checkpoint, new_folder
 
+SESSION_TYPES = (*events.KEYED_TYPES, "dns", "tls", "flow")
+SESSION_FIELDS = """
+    line_no bigint, sensor string, timestamp_ms bigint, event_type string, src_ip string, src_port int, dest_ip ip4,
+    dest_port int, client_ip string, server_ip string, event_signature string, payload_printable string
+"""
+
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "ids_log"))
@@ -44,15 +50,29 @@ def _new_index(spark: SparkSession, folder: str, schema: StructType = events.EVE
     return Index.create(spark, f"{folder}/index", schema, "timestamp_ms")
 
 
-def ids_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the archived log from files into a new event index, and return the index."""
+def _ingested(spark: SparkSession, data_dir: str, schema: StructType, rules: events.EventRules) -> DataFrame:
     folder = new_folder(spark, "event-ingest")
-    index = _new_index(spark, folder)
+    index = _new_index(spark, folder, schema)
     ship_event_log(_lines(spark, data_dir), f"{folder}/log")
-    ingest_log(spark, IngestSettings(f"{folder}/log", index.path, layout=SHIPPED))
+    ingest_log(spark, IngestSettings(f"{folder}/log", index.path, rules, SHIPPED))
     return index.read()
 
 
+def ids_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the archived log from files into a new event index, and return the index."""
+    return _ingested(spark, data_dir, events.EVENT_INDEX, events.EventRules())
+
+
+def ids_custom_index_ingest(
+    spark: SparkSession, data_dir: str, fields: str = SESSION_FIELDS, event_types: Sequence[str] = SESSION_TYPES
+) -> DataFrame:
+    """Ingest the log into a new index with a field list of one's own, and return the index.
+
+    The default also keeps DNS, TLS and flow events and their payloads, and validates only the destination address.
+    """
+    return _ingested(spark, data_dir, parse_fields(fields), events.EventRules(event_types))
+
+
 def ids_ingest_resume(spark: SparkSession, data_dir: str, stops: Sequence[str] = ("ids-20250309-12",)) -> DataFrame:
     """Ingest the log as it grew, stopping before each file name in ``stops``, to show which run stored each event.
 
@@ -73,7 +93,7 @@ def ids_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = events.rejected_lines(events.screen_lines(_lines(spark, data_dir)))
     quarantine = SnapshotTable(spark, new_folder(spark, "quarantine"))
     quarantine.replace(rejected)
-    return quarantine.read().drop("log_file")
+    return quarantine.read().drop("log_file", "event_time")
 
 
 def ids_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +161,9 @@ def ids_keep_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def ids_subnet_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which named subnets are the targets of events, by how many signatures and from how many clients."""
     return dashboards.subnet_exposure(_events(spark, data_dir), read_table(spark, data_dir, "subnet_lookup"))
+
+
+def ids_event_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every event, the flows between its addresses and the alerts on either within an hour, and the nearest."""
+    found = _events(spark, data_dir).select("line_no", "timestamp_ms", "client_ip", "server_ip")
+    return correlation.correlate_events(found, *(read_table(spark, data_dir, name) for name in ("flows", "alerts")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -14,11 +16,13 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-BOOLEAN, DATE, TIME, ANY_JSON = BooleanType(), DateType(), TimestampType(), VariantType()
+BOOLEAN, DATE, TIME = BooleanType(), DateType(), TimestampType()
+
+_ADDRESS_MARK = {"logical": "ip4"}
+_ADDRESS_FIELD = re.compile(r"(\w+)\s+ip4(?=\s*(?:,|$))")
 
 
 def record(**fields: DataType) -> StructType:
@@ -35,6 +39,22 @@ def extended(schema: StructType, **fields: DataType) -> StructType:
     return StructType(schema.fields + record(**fields).fields)
 
 
+def with_addresses(schema: StructType, *names: str) -> StructType:
+    """The same fields, with the named ones typed as IPv4 addresses: text that ingest validates."""
+    typed = {name: StructField(name, TEXT, metadata=_ADDRESS_MARK) for name in names}
+    return StructType([typed.get(field.name, field) for field in schema])
+
+
+def address_fields(schema: StructType) -> list[str]:
+    return [field.name for field in schema if field.metadata == _ADDRESS_MARK]
+
+
+def parse_fields(field_list: str) -> StructType:
+    """Read a list such as ``ts timestamp, peer ip4``, which has Spark's types and ``ip4``."""
+    schema = StructType.fromDDL(_ADDRESS_FIELD.sub(r"\1 string", field_list))
+    return with_addresses(schema, *_ADDRESS_FIELD.findall(field_list))
+
+
 FLOWS = record(flow_id=LONG, ts=TIME, client_ip=TEXT, server_ip=TEXT, server_port=INT, protocol=TEXT)
 
 ALERTS = record(

@@ -11,8 +11,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default timestamp encoding has no statistics, so a time range could skip nothing inside a sorted file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Let the last of repeated JSON keys win everywhere, as it does in typed parsing.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a skewed join even when that costs the following stage another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove its checkpoint files once nothing refers to them, which matters to a long-running stream.

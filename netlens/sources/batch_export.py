@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
 from netlens.functions.columns import or_else
-from netlens.functions.json_values import RawJson, render_json
+from netlens.functions.json_values import ANY_LENGTH, RawJson, render_json
 from netlens.functions.text import compose
 from netlens.operators.ranking import paginate
 from netlens.workspace import checkpoint
@@ -64,4 +64,4 @@ def to_event_batches(events: DataFrame) -> DataFrame:
 def export_batches(batches: DataFrame, path: str) -> DataFrame:
     """Write the documents to a new export folder, one JSON record each, and return what the folder holds."""
     batches.write.json(path)
-    return batches.sparkSession.read.schema(batches.schema).json(path)
+    return batches.sparkSession.read.schema(batches.schema).options(**ANY_LENGTH).json(path)

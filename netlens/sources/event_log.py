@@ -9,24 +9,34 @@ Two layouts are understood:
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from netlens.functions.json_values import ANY_LENGTH
 from netlens.schemas import LOG_LINES, TEXT, extended
 
 RAW, SHIPPED = "raw", "shipped"
 LAYOUTS = (RAW, SHIPPED)
 
 
-def read_event_log(spark: SparkSession, path: str, layout: str = RAW) -> DataFrame:
-    """The lines of a log file, or of all files below a folder."""
-    return _lines(spark.read, path, layout)
+def list_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``file_size`` and ``file_modification_time`` of each file with content. None is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return found.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def read_event_log(spark: SparkSession, path: str, layout: str = RAW, only: Collection[str] | None = None) -> DataFrame:
+    """The lines of a log file, or of all files below a folder. Given ``only`` some listed paths, no other is opened."""
+    records = _records(spark.read, path, layout)
+    return _lines(records if only is None else records.where(F.col("_metadata.file_path").isin(*only)), layout)
 
 
 def stream_event_log(spark: SparkSession, path: str, layout: str = RAW, files_per_batch: int = 1000) -> DataFrame:
     """The lines of files as they arrive. A file is read once, so it must be complete when it appears."""
-    return _lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, layout)
+    return _lines(_records(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, layout), layout)
 
 
 def ship_event_log(lines: DataFrame, path: str) -> None:
@@ -34,15 +44,21 @@ def ship_event_log(lines: DataFrame, path: str) -> None:
     lines.select(*LOG_LINES.names).write.mode("append").json(path)
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:
+def _records(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:
     if layout not in LAYOUTS:
         raise ValueError(f"the log layout must be one of {LAYOUTS}, not {layout!r}")
     reader = reader.option("recursiveFileLookup", "true")
+    if layout == RAW:
+        return reader.text(path)
+    reader = reader.schema(extended(LOG_LINES, damaged=TEXT)).options(**ANY_LENGTH)
+    return reader.json(path, columnNameOfCorruptRecord="damaged")
+
+
+def _lines(records: DataFrame, layout: str) -> DataFrame:
     if layout == SHIPPED:
-        records = reader.schema(extended(LOG_LINES, damaged=TEXT)).json(path, columnNameOfCorruptRecord="damaged")
         # A damaged record stands in for its line, so that it is counted and quarantined.
         return records.withColumn("line", F.coalesce("line", "damaged")).drop("damaged")
-    return reader.text(path).select(
+    return records.select(
         F.lit(None).cast("long").alias("line_no"),
         F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1).alias("sensor"),
         F.col("_metadata.file_name").alias("log_file"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from netlens.functions.columns import or_else
-from netlens.functions.json_values import RawJson, render_json
+from netlens.functions.json_values import ANY_LENGTH, RawJson, render_json
 from netlens.operators.parsing import evaluated_once
 from netlens.operators.ranking import number_chunks, paginate
 from netlens.schemas import LONG, TEXT, record, texts
@@ -72,7 +72,8 @@ def read_lookup(spark: SparkSession, path: str, form: str, columns: Sequence[str
         rows = reader.schema(schema).options(**_QUOTING, **strict).csv(path).select(source, *columns)
     else:
         documents = reader.text(path, wholetext=True).select(source, "value")
-        parsed = evaluated_once(documents, document=F.from_json("value", _DOCUMENT, {"mode": "FAILFAST"}))
+        document = F.from_json("value", _DOCUMENT, {"mode": "FAILFAST", **ANY_LENGTH})
+        parsed = evaluated_once(documents, document=document)
         listed = parsed.select("_file", "document.file.columns", F.explode("document.file.rows").alias("cells"))
         cells = (F.get("cells", (F.array_position("columns", name) - 1).cast("int")).alias(name) for name in columns)
         rows = listed.select("_file", *cells)

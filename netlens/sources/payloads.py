@@ -10,13 +10,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import MapType, StructType
 
 from netlens.functions.columns import or_else, recode
+from netlens.functions.json_values import STRICT_JSON, TEXTS, mark_strings, unless_string
 from netlens.functions.numbers import whole_number
 from netlens.operators.parsing import evaluated_once, parse_objects
 from netlens.operators.ranking import number_rows
-from netlens.schemas import ANY_JSON, BOOLEAN, HOST_FIELDS, TEXT, record, texts
+from netlens.schemas import BOOLEAN, HOST_FIELDS, TEXT, record, texts
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ IPAM_KINDS = ("sections", "vlans", "vrfs", "l2domains", "devices", "tags")
 RESPONSE_KINDS = (*MONITORING_KINDS, SUBNET_RESPONSE, ADDRESS_RESPONSE, *IPAM_KINDS)
 
 # Elements are typed one by one after unwrapping, so that an odd one cannot spoil its neighbours.
-_RESPONSE = record(result=ArrayType(ANY_JSON), success=BOOLEAN, data=ArrayType(ANY_JSON))
+_RESPONSE = record(result=TEXTS, success=BOOLEAN, data=TEXTS)
 _HOST = record(hostid=TEXT, **HOST_FIELDS)
 _SAMPLE = record(**texts("itemid", "clock", "value"))
 _IPAM_ENTRY = record(**texts("id", "name", "hostname", "type", "vlanId", "number", "domainId"))
@@ -53,18 +54,26 @@ def of_kind(payloads: DataFrame, kinds: Sequence[str], schema: StructType) -> Da
     return parse_objects(payloads.where(F.col("kind").isin(*kinds)), "body", schema)
 
 
-def _responses(payloads: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Responses with their ``elements``, which are null unless the request succeeded."""
+def _listed(response: Column) -> Column:
     from_monitoring = F.col("kind").isin(*MONITORING_KINDS)
-    elements = F.when(from_monitoring, F.col("parsed.result")).when(F.col("parsed.success"), F.col("parsed.data"))
-    return of_kind(payloads, kinds, _RESPONSE).withColumn("elements", elements)
+    return F.when(from_monitoring, response["result"]).when(response["success"], response["data"])
+
+
+def _responses(payloads: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """Responses with the texts of their ``elements``, which are null unless the request succeeded."""
+    return of_kind(payloads, kinds, _RESPONSE).withColumn("elements", _listed(F.col("parsed")))
 
 
 def read_elements(payloads: DataFrame, kinds: Sequence[str], schema: StructType) -> DataFrame:
-    """Each ``element`` of the successful responses of these kinds, typed by ``schema``, with its ``place`` from 0."""
-    listed = F.posexplode("elements").alias("place", "raw")
-    rows = _responses(payloads, kinds).select("payload_id", "kind", "origin", listed)
-    return evaluated_once(rows, element=F.col("raw").try_cast(schema)).drop("raw")
+    """Each ``element`` of the successful responses of these kinds, typed by ``schema``, with its ``place`` from 0.
+
+    A field of another type is null, and of repeated keys the last counts.
+    """
+    responses = evaluated_once(_responses(payloads, kinds), marks=mark_strings("body", _RESPONSE))
+    listed = F.posexplode(F.zip_with("elements", _listed(F.col("marks")), unless_string)).alias("place", "raw")
+    # A variant confines a misfit to the innermost field, but may refuse repeated keys, which typed parsing takes.
+    element = F.coalesce(F.try_parse_json("raw").try_cast(schema), F.from_json("raw", schema, STRICT_JSON))
+    return evaluated_once(responses.select("payload_id", "kind", "origin", listed), element=element).drop("raw")
 
 
 def payload_outcomes(payloads: DataFrame, kinds: Sequence[str] = RESPONSE_KINDS) -> DataFrame:

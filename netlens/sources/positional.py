@@ -6,17 +6,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType, NumericType, StructField, StructType
-
-from netlens.functions.json_values import integer_of, number_of, parse_value
+from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+
+from netlens.functions.json_values import (
+    ANY_LENGTH,
+    STRICT_JSON,
+    TEXTS,
+    integer_of,
+    is_one_value,
+    mark_strings,
+    unless_string,
+)
 from netlens.operators.parsing import evaluated_once, parse_objects
-from netlens.schemas import ANY_JSON, LONG, TEXT, record
+from netlens.schemas import LONG, TEXT, record
 
 BROKEN_FILE, REJECTED_ROW = "broken_file", "rejected_row"
 
-_CELLS = ArrayType(ANY_JSON)
 _BUNDLE = record(payload_id=LONG, body=TEXT)
-_BATCH = record(columns=ArrayType(TEXT), rows=ArrayType(ANY_JSON))
+_BATCH = record(columns=TEXTS, rows=TEXTS)
 
 
 def read_row_files(spark: SparkSession, folder: str, bundled: bool = False) -> DataFrame:
@@ -27,7 +34,8 @@ def read_row_files(spark: SparkSession, folder: str, bundled: bool = False) -> D
     """
     name = F.col("_metadata.file_name")
     if bundled:
-        return spark.read.schema(_BUNDLE).json(folder).select("payload_id", name.alias("file"), "body")
+        bundles = spark.read.schema(_BUNDLE).options(**ANY_LENGTH).json(folder)
+        return bundles.select("payload_id", name.alias("file"), "body")
     files = spark.read.text(folder, wholetext=True)
     return files.select(F.xxhash64(name).alias("payload_id"), name.alias("file"), F.col("value").alias("body"))
 
@@ -44,9 +52,9 @@ def read_positional_rows(bodies: DataFrame, schema: StructType) -> DataFrame:
     Other rows, and bodies that are no array, are marked there and keep their JSON as ``text``.
     """
     context = [name for name in bodies.columns if name != "body"]
-    listed = evaluated_once(bodies, rows=parse_value("body").try_cast(_CELLS)).where(
-        F.col("rows").isNull() | (F.size("rows") > 0)
-    )
+    row_texts = F.zip_with(F.from_json("body", TEXTS, STRICT_JSON), mark_strings("body", TEXTS), unless_string)
+    listed = evaluated_once(bodies, rows=F.when(is_one_value("body"), row_texts))
+    listed = listed.where(F.col("rows").isNull() | (F.size("rows") > 0))
     unreadable = F.when(F.col("rows").isNull(), F.coalesce("body", F.lit("")))
     rows = listed.select(*context, "rows", unreadable.alias("unreadable")).select(
         *context, "unreadable", F.posexplode_outer("rows").alias("row_pos", "row")
@@ -54,7 +62,7 @@ def read_positional_rows(bodies: DataFrame, schema: StructType) -> DataFrame:
     typed = _typed(_with_cells(rows), schema, {name: F.lit(place) for place, name in enumerate(schema.names)})
     accepted = (F.size("cells") == len(schema)) & F.col(schema.names[0]).isNotNull()
     problem = F.when(F.col("unreadable").isNotNull(), BROKEN_FILE).when(accepted, None).otherwise(REJECTED_ROW)
-    text = F.when(problem.isNotNull(), F.coalesce("unreadable", F.to_json("row")))
+    text = F.when(problem.isNotNull(), F.coalesce("unreadable", "row"))
     return typed.select(*context, "row_pos", *schema.names, problem.alias("problem"), text.alias("text"))
 
 
@@ -66,9 +74,10 @@ def read_named_batches(bodies: DataFrame, schema: StructType) -> DataFrame:
     context = [name for name in bodies.columns if name != "body"]
     found = ((F.array_position("parsed.columns", name) - 1).cast("int").alias(name) for name in schema.names)
     places = F.struct(*found)
+    row_texts = F.zip_with("parsed.rows", mark_strings("body", record(rows=TEXTS))["rows"], unless_string)
     rows = (
-        parse_objects(bodies, "body", _BATCH)
-        .select(*context, "parsed.rows", places.alias("places"))
+        evaluated_once(parse_objects(bodies, "body", _BATCH), rows=row_texts)
+        .select(*context, "rows", places.alias("places"))
         .select(*context, "places", F.posexplode("rows").alias("row_pos", "row"))
     )
     typed = _typed(_with_cells(rows), schema, {name: F.col("places")[name] for name in schema.names})
@@ -76,16 +85,16 @@ def read_named_batches(bodies: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _with_cells(rows: DataFrame) -> DataFrame:
-    return evaluated_once(rows, cells=F.col("row").try_cast(_CELLS))
+    return evaluated_once(rows, cells=F.from_json("row", TEXTS, STRICT_JSON), marks=mark_strings("row", TEXTS))
 
 
 def _typed(rows: DataFrame, schema: StructType, places: Mapping[str, Column]) -> DataFrame:
     def value(field: StructField) -> Column:
         cell = F.get("cells", places[field.name])
+        if isinstance(field.dataType, NumericType):
+            cell = unless_string(cell, F.get("marks", places[field.name]))
         if isinstance(field.dataType, IntegralType):
             cell = integer_of(cell)
-        elif isinstance(field.dataType, NumericType):
-            cell = number_of(cell)
         return cell.try_cast(field.dataType)
 
     return evaluated_once(rows, **{field.name: value(field) for field in schema})

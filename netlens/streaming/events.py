@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netlens.functions.times import bucket_start
 from netlens.operators import events
-from netlens.operators.events import EventRules
+from netlens.operators.events import Actions, EventRules
 from netlens.sources.index import Index
 from netlens.streaming.running import LiveTable, StreamSettings
 
@@ -18,7 +18,11 @@ COUNTERS = "ingest"
 
 
 def stream_event_ingest(
-    lines: DataFrame, index: Index, settings: StreamSettings, rules: EventRules = EventRules()
+    lines: DataFrame,
+    index: Index,
+    settings: StreamSettings,
+    rules: EventRules = EventRules(),
+    actions: Actions | None = None,
 ) -> StreamingQuery:
     """Append the events of arriving log files to the index, each exactly once.
 
@@ -26,7 +30,7 @@ def stream_event_ingest(
     report carries its line counts among the observed metrics, under ``ingest``.
     """
     screened = events.screen_lines(lines, rules, index.schema).observe(COUNTERS, *events.outcome_counts())
-    rows = events.flatten_events(screened.where(F.col("reason").isNull()), index.schema)
+    rows = events.flatten_events(screened.where(F.col("reason").isNull()), index.schema, actions)
     return settings.start(index.stream_writer(rows))
 
 

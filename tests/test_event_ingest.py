@@ -1,21 +1,22 @@
 """The log lines here, sound and corrupted, are made up for the tests."""
 
 import json
-from collections import defaultdict
+import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from netlens.functions.times import epoch_ms
-from netlens.jobs.event_ingest import IngestReport, IngestSettings, ingest_log, marks_of
+from netlens.jobs.event_ingest import IngestReport, IngestSettings, ingest_log, marks_of, quarantine_table
 from netlens.operators import events
 from netlens.operators.events import EVENT_INDEX, EventRules
 from netlens.plans import intrusion
-from netlens.schemas import INT, LOG_LINES, LONG, TEXT, TIME, record
+from netlens.schemas import INT, LOG_LINES, LONG, TEXT, TIME, parse_fields, record
 from netlens.sources.index import Index, IndexNotFound
 from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.tables import read_table
-from tests.support import ago, data_files, dicts, expected, keyed, physical_plan, table
+from tests.support import ago, assert_same, bag, data_files, dicts, expected, keyed, physical_plan, table
 
 
 def alert(seconds_ago, signature_id=1, **fields):
@@ -59,7 +60,7 @@ def test_each_sensor_resumes_from_its_own_mark(site, tmp_path):
 
     site.log("a", alert(40, 3), alert(39.999999, 4))
     site.log("b", alert(60, 5))
-    quarantine = SnapshotTable(site.spark, str(tmp_path / "quarantine"))
+    quarantine = quarantine_table(site.spark, str(tmp_path / "quarantine"))
     assert site.ingest(quarantine_path=quarantine.path) == IngestReport(processed=2, skipped=6, invalid=2, late=4)
     reasons = {row.reason for row in quarantine.read().collect()}
     assert reasons == {"other_type", "malformed", "not_object", "bad_port"}
@@ -69,6 +70,37 @@ def test_each_sensor_resumes_from_its_own_mark(site, tmp_path):
     assert site.signatures() == [1, 1, 2, 4, 5]
 
 
+def test_a_later_run_opens_only_new_and_grown_files(site):
+    site.log("a b", alert(50, 1), name="old [1].json")
+    site.log("a b", alert(40, 2), name="growing 100%.json")
+    site.ingest()
+
+    # Swapping a file's content while keeping its size and time shows whether it is read again.
+    old = site.logs / "a b" / "old [1].json"
+    stamp = old.stat().st_mtime_ns
+    old.write_text(f"{alert(10, 9)}\n")
+    os.utime(old, ns=(stamp, stamp))
+    assert site.ingest() == IngestReport(processed=0, skipped=0, invalid=0, late=0)
+
+    site.log("a b", alert(30, 3), name="growing 100%.json")
+    site.log("c", alert(20, 4))
+    assert site.ingest() == IngestReport(processed=2, skipped=1, invalid=0, late=1)
+    assert site.signatures() == [1, 2, 3, 4]
+
+
+def test_rejected_lines_outlive_their_log_and_are_kept_once(site, tmp_path):
+    quarantine, lookup = quarantine_table(site.spark, str(tmp_path / "quarantine")), alert(40, event_type="dns")
+    site.log("a", "{cut", lookup)
+    site.ingest(quarantine_path=quarantine.path)
+    site.log("a", "[]")
+    (site.logs / "a" / "events.json").rename(site.logs / "a" / "events.1.json")
+    site.ingest(quarantine_path=quarantine.path)
+    (site.logs / "a" / "events.1.json").write_text("{cut again")
+    site.ingest(quarantine_path=quarantine.path)
+    wanted = {"{cut": "malformed", lookup: "other_type", "[]": "not_object", "{cut again": "malformed"}
+    assert keyed(quarantine.read(), "line", "reason") == wanted
+
+
 def test_a_mark_never_falls_when_the_log_is_rotated(site):
     site.log("a", alert(10))
     site.ingest()
@@ -101,6 +133,37 @@ def test_the_field_list_of_the_index_decides_the_columns(spark, tmp_path):
     assert [tuple(row) for row in rows] == [(7, "10.0.0.1", 0, "probe"), (None, None, None, None)]
 
 
+def test_exactly_the_fields_typed_as_addresses_are_validated(spark, tmp_path):
+    fields = "timestamp_ms bigint, src_ip string, dest_ip ip4, client_ip string, relay ip4, note string, proto string"
+    site = Site(spark, tmp_path, parse_fields(fields))
+    site.log("a", alert(3, src_ip="::1", dest_ip="::2", relay="10.0.0.3", note='say "5"', proto="tcp"))
+    site.log("a", alert(2, src_ip="", dest_ip="10.0.0.2", dest_port=1, relay="10.0.0.03", note=""))
+    site.log("a", alert(1, src_ip=5, dest_ip="10.0.0", dest_port=1, relay=7, note={"not": "text"}))
+    site.ingest(actions={"proto": F.upper})
+    assert [tuple(row) for row in site.index.read().orderBy("timestamp_ms").drop("timestamp_ms").collect()] == [
+        ("::1", None, "::1", "10.0.0.3", 'say "5"', "TCP"),
+        ("", "10.0.0.2", "10.0.0.2", None, None, None),
+        (None, None, None, None, None, None),
+    ]
+
+
+def test_a_custom_index_adds_its_event_types_to_the_standard_rows(spark, any_data):
+    custom = intrusion.ids_custom_index_ingest(spark, any_data)
+    shared = ["line_no", "sensor", "timestamp_ms", "event_type", "src_port", "dest_ip", "dest_port", "event_signature"]
+    is_standard = F.col("event_type").isin(*events.KEYED_TYPES)
+    assert_same(custom.where(is_standard).select(shared), expected("ids_ingest", any_data).select(shared))
+
+    wanted = Counter()
+    for row in dicts(expected("ids_rejected_lines", any_data)):
+        event = defaultdict(lambda: None, json.loads(row["line"]) if row["reason"] == "other_type" else {})
+        has_ports = all(type(event[port]) in (int, type(None)) for port in ("src_port", "dest_port"))
+        if event["event_type"] in ("dns", "tls", "flow") and has_ports:
+            texts = {name: value for name, value in event.items() if isinstance(value, str)}
+            source, payload = texts.get("src_ip"), texts.get("payload_printable")
+            wanted[row["line_no"], source, payload or None, None] += 1
+    assert bag(custom.where(~is_standard).select("line_no", "src_ip", "payload_printable", "event_signature")) == wanted
+
+
 def test_settings_and_index_are_checked_first(spark, tmp_path):
     with pytest.raises(ValueError, match="log_path"):
         IngestSettings("", "index")

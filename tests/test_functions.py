@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from netlens.functions import ip
-from netlens.functions.json_values import parse_value, render_json
+from netlens.functions.json_values import is_one_value, render_json
 from netlens.functions.numbers import decimal_number, round_exact, whole_number
 from netlens.functions.text import capitalize, percent_encode
 from netlens.functions.times import TimeRange, bucket_end, iso_text, parse_iso_time, utc_date
@@ -62,9 +62,11 @@ def test_numbers_are_read_strictly(evaluate):
 def test_iso_times_equal_pythons(evaluate):
     good = ["2025-03-09T02:30:00", "2024-02-29T23:59:59.5Z"]
     good += ["2025-01-01T00:00:00.123456+0530", "2025-01-01T00:00:00-03:30"]
+    good += ["2025-01-01T00:00:00+1900", "2025-01-01T00:00:00.25-23:59", "2025-01-01T00:00:00+18:01"]
     parsed = (datetime.fromisoformat(text) for text in good)
     assert evaluate(parse_iso_time("x"), good) == [t if t.tzinfo else t.replace(tzinfo=UTC) for t in parsed]
     bad = ["2025", "2025-02-29T00:00:00", "2025-01-01T00:00:60", "2025-01-01T00:00:00.", "2025-01-01T00:00:00+01"]
+    bad += ["2025-01-01T00:00:00+2400", "2025-01-01T00:00:00+19:60", "2025-02-29T00:00:00+1900"]
     assert evaluate(parse_iso_time("x"), bad) == [None] * len(bad)
 
 
@@ -117,4 +119,4 @@ def test_a_text_must_be_exactly_one_json_value(spark, evaluate):
     defects = ["malformed"] * len(malformed) + ["not_object"] * len(not_objects) + [None] * len(objects)
     assert [found[text]["defect"] for text in texts] == defects
     assert {text: found[text]["parsed"]["a"] for text in objects} == objects
-    assert evaluate(parse_value("x").isNull(), malformed) == [True] * len(malformed)
+    assert evaluate(~is_one_value("x"), malformed) == [True] * len(malformed)
