@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import inspect
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
-from netlens.commands.options import DATA, INDEX, command, moment, option, required
+from netlens.commands.options import DATA, INDEX, NOW, command, moment, option, required
+from netlens.jobs.index_maintenance import ROWS_PER_FILE, maintain_index
 from netlens.operators.events import EVENT_INDEX
 from netlens.operators.metrics import METRIC_INDEX
 from netlens.plans.catalog import QUERIES
-from netlens.schemas import ALERTS, FLOWS
+from netlens.schemas import ALERTS, FLOWS, parse_fields
 from netlens.sources.index import ROTATIONS, Index
 
 _INDEX_FIELDS = {"events": EVENT_INDEX, "metrics": METRIC_INDEX, "flows": FLOWS, "alerts": ALERTS}
@@ -39,13 +40,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 @command(
     "create-index",
     INDEX,
-    required("--fields", f"one of {', '.join(_INDEX_FIELDS)}, or a field list such as 'ts timestamp, ip string'"),
+    required("--fields", f"one of {', '.join(_INDEX_FIELDS)}, or a field list such as 'ts timestamp, peer ip4'"),
     option("--time-field", "the field to rotate by, if it is neither ts nor timestamp_ms"),
     option("--rotation", "how much time each folder holds", choices=ROTATIONS, default="daily"),
 )
 def _create_index(spark: SparkSession, args: Namespace) -> None:
     """Define an index that jobs can append to."""
-    schema = _INDEX_FIELDS.get(args.fields) or StructType.fromDDL(args.fields)
+    schema = _INDEX_FIELDS.get(args.fields) or parse_fields(args.fields)
     time_field = args.time_field or ("ts" if "ts" in schema.names else "timestamp_ms")
     Index.create(spark, args.index, schema, time_field, args.rotation)
 
@@ -54,3 +55,18 @@ def _create_index(spark: SparkSession, args: Namespace) -> None:
 def _append_index(spark: SparkSession, args: Namespace) -> None:
     """Conform a table to an index's field list and append it."""
     Index.open(spark, args.index).append(spark.read.parquet(args.rows))
+
+
+@command(
+    "maintain-index",
+    INDEX,
+    NOW,
+    option("--retention-days", "expire the periods that ended this long ago", type=int),
+    option("--rows-per-file", "the most rows in a compacted file", type=int, default=ROWS_PER_FILE),
+)
+def _maintain_index(spark: SparkSession, args: Namespace) -> None:
+    """Expire old periods, compact finished ones, and print the folders that are no longer needed."""
+    retention = None if args.retention_days is None else timedelta(days=args.retention_days)
+    for period in maintain_index(Index.open(spark, args.index), args.now, retention, args.rows_per_file):
+        for folder in period.retired:
+            print(f"{args.index}/{folder}")

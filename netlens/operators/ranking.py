@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import ColumnOrName
 from netlens.operators.lookup import Lookup
-from netlens.workspace import checkpoint, write_through
+from netlens.sources.snapshots import SnapshotTable
+from netlens.workspace import checkpoint, new_folder, observed, write_through
 
 PAGE_SIZE = 50_000
+# The most rows that each task passes on to find the head of a result without sorting all of it.
+_LONGEST_HEAD = 500_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -83,14 +86,41 @@ def paginate(
 
 
 class OrderedResult:
-    """A result that is sorted and stored once, from which a client then fetches any pages it likes.
+    """An ordered result, optionally of ``distinct`` rows, from which a client fetches any pages it likes.
 
-    ``LIMIT`` with ``OFFSET`` would run the query again for each page and pass all skipped rows through one task.
+    An early page needs only each task's leading rows. For a deep one, ``LIMIT`` with ``OFFSET`` would pass all
+    skipped rows through one task, so the result is instead sorted and stored at ``path``, once. From then on all
+    pages are read from there, also by later runs, and so stay stable while the table changes.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[ColumnOrName]) -> None:
-        self.rows = write_through(number_rows(rows, order))
+    def __init__(
+        self, rows: DataFrame, order: Sequence[ColumnOrName], path: str | None = None, distinct: bool = False
+    ) -> None:
+        self._rows, self._order, self._distinct = rows, order, distinct
+        self._stored = SnapshotTable(rows.sparkSession, path or new_folder(rows.sparkSession, "result"))
 
     def page(self, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
         """The rows of one page in order, each with its ``row_pos``. Parquet statistics skip all others."""
-        return self.rows.where(F.col("row_pos").between(offset, offset + limit - 1)).orderBy("row_pos")
+        numbered = None if self._stored.current_folder() else self._head(offset + limit)
+        numbered = self._whole() if numbered is None else numbered
+        return numbered.where(F.col("row_pos").between(offset, offset + limit - 1)).orderBy("row_pos")
+
+    def _head(self, count: int) -> DataFrame | None:
+        """The first ``count`` rows, unless that takes too many. Repeats are merged only among the rows fetched."""
+        fetched = 2 * count if self._distinct else count
+        while 0 < fetched <= _LONGEST_HEAD:
+            head, found = observed(self._rows.orderBy(*self._order).limit(fetched), rows=F.count("*"))
+            head = self._merged(write_through(head))
+            if found.get["rows"] < fetched or head.count() >= count:
+                numbered = top_rows(head, self._order, count)
+                return numbered.select(*head.columns, (F.col("position") - 1).cast("long").alias("row_pos"))
+            fetched *= 4
+        return None
+
+    def _whole(self) -> DataFrame:
+        if not self._stored.current_folder():
+            self._stored.replace(number_rows(self._merged(self._rows), self._order))
+        return self._stored.read()
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct() if self._distinct else rows

@@ -10,18 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.times import TimeRange
+from netlens.jobs.index_maintenance import maintain_index
 from netlens.operators import ranking, traffic
-from netlens.operators.sets import union_relaxed
+from netlens.operators.sets import literal_table, union_relaxed
 from netlens.plans import AS_OF
-from netlens.schemas import ALERTS, FLOWS
+from netlens.schemas import ALERTS, DATE, FLOWS, LONG, TEXT, record
 from netlens.sources.index import PERIOD, Index
-from netlens.sources.tables import read_table
+from netlens.sources.tables import TABLES, read_table
 from netlens.workspace import new_folder
 
 MONTH_START = datetime(2025, 3, 1, tzinfo=UTC)
 INSPECTED_DAY = TimeRange(datetime(2025, 3, 8, 10, 20, tzinfo=UTC), datetime(2025, 3, 9, 10, 20, tzinfo=UTC))
 LOOKBACKS = {"last_15m": timedelta(minutes=15), "last_60m": timedelta(minutes=60), "last_7d": timedelta(days=7)}
 
+_MAINTAINED_DAYS = record(index_name=TEXT, index_day=DATE, state=TEXT, rows_before=LONG)
+
 
 def _newest_flows_first() -> list[Column]:
     return [F.desc("ts"), F.asc("flow_id")]
@@ -41,7 +44,7 @@ def alert_index_weekly(
         index.append(alerts.where(TimeRange(since, until).contains("ts")))
     index.append(alerts.where(F.col("ts") >= load_times[-1]))
     return (
-        index.read_with_period()
+        index.with_period(index.read())
         .groupBy(F.col(PERIOD).alias("week_start"))
         .agg(
             F.count("*").alias("row_count"),
@@ -52,6 +55,29 @@ def alert_index_weekly(
     )
 
 
+def index_maintenance(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, retention: timedelta = timedelta(days=14), loads: int = 4
+) -> DataFrame:
+    """Fill daily indexes of alerts and flows in several ``loads``, maintain them, and summarise what each day kept."""
+
+    def maintained(name: str, row_id: str) -> DataFrame:
+        rows = read_table(spark, data_dir, name)
+        index = Index.create(spark, new_folder(spark, name), TABLES[name], "ts")
+        for load in range(loads):
+            index.append(rows.where(F.pmod(row_id, F.lit(loads)) == load))
+        days = [(name, day.start, day.state, day.rows_before) for day in maintain_index(index, now, retention)]
+        kept = index.with_period(index.read()).groupBy(F.col(PERIOD).alias("index_day")).agg(
+            F.count("*").alias("rows_after"),
+            F.count_distinct(row_id).alias("distinct_ids"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+        report = literal_table(spark, _MAINTAINED_DAYS, days).join(kept, "index_day", "left")
+        return report.select(*_MAINTAINED_DAYS.names, *kept.columns[1:]).fillna(0)
+
+    return maintained("alerts", "alert_id").union(maintained("flows", "flow_id"))
+
+
 def flow_time_range_scan(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, inspected: TimeRange = INSPECTED_DAY
 ) -> DataFrame:
@@ -77,7 +103,9 @@ def flow_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.paginate(flows, _newest_flows_first())
 
 
-def flow_result_page(spark: SparkSession, data_dir: str, limit: int = ranking.PAGE_SIZE, offset: int = 0) -> DataFrame:
-    """Fetch one page of that list, with all columns."""
-    flows = read_table(spark, data_dir, "flows").distinct()
-    return ranking.OrderedResult(flows, _newest_flows_first()).page(limit, offset)
+def flow_result_page(
+    spark: SparkSession, data_dir: str, limit: int = ranking.PAGE_SIZE, offset: int = 0, result_path: str | None = None
+) -> DataFrame:
+    """Fetch one page of that list, with all columns. Calls with one ``result_path`` share the sort for deep pages."""
+    flows = read_table(spark, data_dir, "flows")
+    return ranking.OrderedResult(flows, _newest_flows_first(), result_path, distinct=True).page(limit, offset)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, timedelta
+from datetime import UTC, date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,10 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType, Times
 
 from netlens.functions.times import TimeRange, time_of_ms, utc_date
 from netlens.sources import files
+from netlens.sources.manifests import Manifest
 
 PERIOD = "period_start"
-ROTATIONS = ("daily", "weekly")
+ROTATIONS = {"daily": timedelta(days=1), "weekly": timedelta(weeks=1)}
 
 _DEFINITION_FILE = "_index.json"
 _STREAM_LOG_FOLDER = "_spark_metadata"
@@ -28,7 +30,11 @@ class IndexNotFound(LookupError):
 
 @dataclass(frozen=True)
 class Index:
-    """An index at ``path``. Its ``time_field`` is a timestamp or epoch milliseconds; weeks start on Monday."""
+    """An index at ``path``. Its ``time_field`` is a timestamp or epoch milliseconds; weeks start on Monday.
+
+    Rows are appended to the period folders of the *inbox*, which at first is the path itself. Maintenance writes
+    compacted periods to a new segment, then commits a manifest with the folders that still count and a new inbox.
+    """
 
     spark: SparkSession
     path: str
@@ -42,7 +48,7 @@ class Index:
     ) -> Index:
         """Define an index. Defining it again in the same way changes nothing."""
         if rotation not in ROTATIONS:
-            raise ValueError(f"rotation must be one of {ROTATIONS}, not {rotation!r}")
+            raise ValueError(f"rotation must be one of {tuple(ROTATIONS)}, not {rotation!r}")
         if time_field not in schema.names or schema[time_field].dataType not in (TimestampType(), LongType()):
             raise ValueError(f"{time_field!r} must be a timestamp or bigint field of the index")
         index = cls(spark, path, schema, time_field, rotation)
@@ -71,7 +77,7 @@ class Index:
         return time_of_ms(self.time_field) if self._time_in_ms else F.col(self.time_field)
 
     def is_empty(self) -> bool:
-        return not any(self._period_folders())
+        return not self.folders()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the index's fields, in its order and types. Fields that ``rows`` lack are null."""
@@ -91,46 +97,75 @@ class Index:
 
         Telemetry arrives roughly in time order, so a task touches few periods and nothing is shuffled.
         """
-        if self._is_streamed():
+        if self.is_streamed():
             raise ValueError(f"a stream writes {self.path}; readers would not see rows appended beside it")
-        return files.append_parquet(self._with_period(rows), self.path, [PERIOD], sort_by=[self.time_field])
+        inbox = f"{self.path}/{self._layout()['inbox']}"
+        return files.append_parquet(self.with_period(rows), inbox, [PERIOD], sort_by=[self.time_field])
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The stream must be the index's only writer."""
-        if not self._is_streamed() and not self.is_empty():
+        if not self.is_streamed() and not self.is_empty():
             raise ValueError(f"{self.path} holds batch loads, which a stream's commit log would hide")
-        return self._with_period(rows).writeStream.format("parquet").partitionBy(PERIOD).option("path", self.path)
+        return self.with_period(rows).writeStream.format("parquet").partitionBy(PERIOD).option("path", self.path)
 
     def read(self, within: TimeRange | None = None) -> DataFrame:
         """The stored rows. Given a range, only the periods that it touches are opened."""
-        return self.read_with_period(within).drop(PERIOD)
-
-    def read_with_period(self, within: TimeRange | None = None) -> DataFrame:
-        """Like ``read``, with the first day of each row's period as ``period_start``."""
-        reader = self.spark.read.schema(StructType([*self.schema.fields, StructField(PERIOD, DateType())]))
         if within is None:
-            return reader.parquet(self.path)
+            return self._read_streamed().drop(PERIOD) if self.is_streamed() else self.read_folders(self.folders())
         first, last = (moment.astimezone(UTC).date() for moment in (within.start, within.end - timedelta.resolution))
         first -= timedelta(days=first.weekday() if self.rotation == "weekly" else 0)
-        if self._is_streamed():
-            rows = reader.parquet(self.path)
+        if self.is_streamed():
+            rows = self._read_streamed().where(F.col(PERIOD).between(first, last)).drop(PERIOD)
         else:
             # Spark lists all files below a path before it prunes any, which takes long for a large index.
-            periods = (name for name in self._period_folders() if f"{PERIOD}={first}" <= name <= f"{PERIOD}={last}")
-            rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{name}" for name in periods))
-        contains = within.contains_ms if self._time_in_ms else within.contains
-        return rows.where(F.col(PERIOD).between(first, last) & contains(self.time_field))
+            rows = self.read_folders(name for name, start in self.folders().items() if start and first <= start <= last)
+        return rows.where((within.contains_ms if self._time_in_ms else within.contains)(self.time_field))
+
+    def with_period(self, rows: DataFrame) -> DataFrame:
+        """Conformed rows with the first day of their period as ``period_start``."""
+        day = utc_date(self.time)
+        return self.conform(rows).withColumn(PERIOD, F.trunc(day, "week") if self.rotation == "weekly" else day)
+
+    def is_streamed(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{_STREAM_LOG_FOLDER}")
+
+    def folders(self) -> dict[str, date | None]:
+        """The folders that hold the rows, relative to the path, each with its period; none for rows without a time."""
+        layout = self._layout()
+        return {name: _period_of(name) for name in (*layout["folders"], *self.period_folders(layout["inbox"]))}
+
+    def period_folders(self, segment: str) -> list[str]:
+        return [segment + name for name in files.matching_names(self.spark, f"{self.path}/{segment}{PERIOD}=*")]
+
+    def read_folders(self, names: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{name}" for name in names))
+
+    def commit_folders(self, names: Iterable[str]) -> None:
+        """Make exactly these folders the content of the index, at a stroke."""
+        self._manifest.commit({"folders": sorted(names), "inbox": new_segment()})
 
     @property
     def _time_in_ms(self) -> bool:
         return self.schema[self.time_field].dataType == LongType()
 
-    def _with_period(self, rows: DataFrame) -> DataFrame:
-        day = utc_date(self.time)
-        return self.conform(rows).withColumn(PERIOD, F.trunc(day, "week") if self.rotation == "weekly" else day)
+    @property
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, f"{self.path}/_manifests")
 
-    def _period_folders(self) -> Iterator[str]:
-        return files.matching_names(self.spark, f"{self.path}/{PERIOD}=*")
+    def _layout(self) -> dict:
+        return self._manifest.read() or {"folders": [], "inbox": ""}
 
-    def _is_streamed(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/{_STREAM_LOG_FOLDER}")
+    def _read_streamed(self) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, StructField(PERIOD, DateType())])).parquet(self.path)
+
+
+def new_segment(kind: str = "appended") -> str:
+    """An unused prefix for period folders."""
+    return f"{kind}-{uuid.uuid4().hex}/"
+
+
+def _period_of(folder: str) -> date | None:
+    try:
+        return date.fromisoformat(folder.rpartition("=")[2])
+    except ValueError:
+        return None
