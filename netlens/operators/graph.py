@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.operators.lookup import HotKeyLookup, Lookup
-from netlens.workspace import observed, write_through
+from netlens.operators.lookup import HotKeyLookup, Lookup, hot_hashes
+from netlens.sources.buckets import Bucketing
+from netlens.workspace import new_folder, observed, shuffle_partitions, write_through
 
 _HOPS_BETWEEN_COMPACTIONS = 10
 
@@ -55,9 +56,10 @@ def _follow(rows: DataFrame, leaders: Lookup, name: str) -> DataFrame:
 def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """``(vertex, hops, origin)`` for all that a ``vertex`` of ``origins`` reaches; of equally near origins, the least.
 
-    A breadth-first search from all origins at once, with one pass over the edges per hop.
+    A breadth-first search from all origins at once, with one pass over the edges per hop. The edges are stored in
+    buckets by source, those of a hub spread over all, so even a frontier too large to broadcast does not move them.
     """
-    edges = write_through(edges.select("source", "target").distinct())
+    edges, salts = _bucketed_by_source(write_through(edges.select("source", "target").distinct()))
     frontier = HotKeyLookup(origins.select("vertex", F.col("vertex").alias("origin")).distinct(), ["vertex"])
     reached = frontier.entries.withColumn("hops", F.lit(0))
     for hops in count(1):
@@ -65,7 +67,19 @@ def shortest_hops(edges: DataFrame, origins: DataFrame) -> DataFrame:
             return reached.select("vertex", "hops", "origin")
         if hops % _HOPS_BETWEEN_COMPACTIONS == 0:
             reached = write_through(reached)
-        steps = frontier.attach(edges, ["source"], how="inner")
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        starts = frontier.entries.toDF("source", "origin").withColumn("salt", each_salt)
+        steps = edges.join(starts.hint("broadcast" if frontier.fits_broadcast else "merge"), ["source", "salt"])
         arrivals = steps.groupBy(F.col("target").alias("vertex")).agg(F.min("origin").alias("origin"))
         frontier = HotKeyLookup(arrivals.join(reached, "vertex", "left_anti"), ["vertex"])
         reached = reached.unionByName(frontier.entries.withColumn("hops", F.lit(hops)))
+
+
+def _bucketed_by_source(edges: DataFrame) -> tuple[DataFrame, Column]:
+    """The edges with a ``salt``, and the number of salts that a ``source`` has."""
+    spark = edges.sparkSession
+    layout, path = Bucketing(["source", "salt"], shuffle_partitions(spark)), new_folder(spark, "edges")
+    salts = F.when(F.xxhash64("source").isin(hot_hashes(edges, F.xxhash64("source"))), layout.buckets).otherwise(1)
+    salted = edges.withColumn("salt", F.pmod(F.hash("target"), salts))
+    layout.write(layout.deal(salted), path)
+    return layout.read(spark, path, salted.schema.toDDL()), salts

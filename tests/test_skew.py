@@ -9,10 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from netlens.operators import ranking
+from netlens.operators.graph import shortest_hops
 from netlens.operators.lookup import BROADCAST_BYTES_SETTING, HotKeyLookup, Lookup
 from netlens.operators.trailing import trailing_counts
+from netlens.plans.indexes import flow_result_page
 from netlens.schemas import LONG, TEXT, TIME, record
-from tests.support import ago, assert_same, configured, dicts, keyed, physical_plan, table
+from tests.support import (
+    ago,
+    assert_same,
+    configured,
+    data_files,
+    dicts,
+    expected,
+    keyed,
+    physical_plan,
+    recorded_plans,
+    table,
+    write_tables,
+)
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
 
@@ -89,6 +103,32 @@ def test_any_page_can_be_fetched_alone(spark):
         assert [tuple(row) for row in result.page(10, offset).collect()] == wanted
 
 
+def test_only_a_deep_page_sorts_the_table_and_later_calls_reuse_that(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "_LONGEST_HEAD", 1000)
+    path, wanted = str(tmp_path / "result"), expected("flow_result_page", sample_data).sort_by("row_pos")
+    with recorded_plans(spark) as plans:
+        assert_same(flow_result_page(spark, sample_data, 100, 200, path), wanted[200:300])
+    assert "TakeOrderedAndProject" in plans[0] and "Aggregate" not in plans[0] and not data_files(path)
+
+    assert_same(flow_result_page(spark, sample_data, 100, 40_000, path), wanted[40_000:40_100])
+    no_flows = write_tables(tmp_path / "empty")
+    assert_same(flow_result_page(spark, no_flows, 50, 30_000, path), wanted[30_000:30_050])
+
+
+def test_repeats_do_not_shorten_an_early_page(spark):
+    repeated = spark.range(5000).select((F.col("id") % 100).alias("id"))
+    page = ranking.OrderedResult(repeated, ["id"], distinct=True).page(3, 4)
+    assert [tuple(row) for row in page.collect()] == [(4, 4), (5, 5), (6, 6)]
+
+
+def test_a_search_does_not_shuffle_its_edges_on_each_hop(spark):
+    star = spark.range(1, 3000).selectExpr("IF(id < 2000, 0, id - 1000) AS source", "id AS target")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_plans(spark) as plans:
+        hops = keyed(shortest_hops(star, spark.range(1).toDF("vertex")), "vertex", "hops")
+    assert Counter(hops.values()) == {0: 1, 1: 1999, 2: 1000}
+    assert sum("Bucketed: true" in plan for plan in plans) == 3
+
+
 def test_top_rows_per_key_are_cut_before_the_shuffle(facts):
     assert "Partial" in physical_plan(ranking.top_rows_per_key(facts, ["key"], ["id"], 1000))
 
