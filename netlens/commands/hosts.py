@@ -11,21 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 from netlens.commands.options import (
     ARRIVALS,
     DATA,
+    FILES_PER_BATCH,
     IPS,
     LATENESS,
     NOW,
     OUT,
     STREAM,
     command,
+    many,
     minutes,
     option,
     required,
     stream_settings,
+    switch,
 )
 from netlens.functions.times import TimeRange
 from netlens.jobs import host_poll
 from netlens.jobs.server_summaries import estimate_peers, label_servers
-from netlens.operators.scorecard import Lookbacks
+from netlens.operators.scorecard import OVERRIDES, CheckOptions, Lookbacks
 from netlens.operators.subnets import Privacy
 from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.tables import read_table
@@ -43,11 +46,17 @@ from netlens.streaming.running import stream_table
         option(f"--{family}-lookback", "in minutes", type=minutes, default=default)
         for family, default in vars(Lookbacks()).items()
     ),
+    many("--alert-names", "the rules that get items of their own", default=CheckOptions.alert_names),
+    switch("--server-only", "count those rules' alerts only against the host as server"),
+    switch("--ephemeral-ports", "list the ports from 49152 up as services too"),
+    option("--overrides", f"Parquet table of single hosts' settings, with any of {', '.join(OVERRIDES.names)}"),
 )
 def _poll_hosts(spark: SparkSession, args: Namespace) -> None:
     """Store all check items of every host."""
     lookbacks = Lookbacks(**{family: getattr(args, f"{family}_lookback") for family in vars(Lookbacks())})
-    host_poll.poll_hosts(spark, args.data, args.out, args.now, args.ips, lookbacks)
+    options = CheckOptions(args.alert_names, args.server_only, args.ephemeral_ports)
+    overrides = SnapshotTable(spark, args.overrides).read() if args.overrides else None
+    host_poll.poll_hosts(spark, args.data, args.out, args.now, args.ips, lookbacks, options, overrides)
 
 
 @command("refresh-problems", DATA, OUT, NOW, IPS)
@@ -56,17 +65,19 @@ def _refresh_problems(spark: SparkSession, args: Namespace) -> None:
     host_poll.refresh_problems(spark, args.data, args.out, args.now, args.ips)
 
 
-@command("stream-alert-levels", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS)
+@command("stream-alert-levels", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS, FILES_PER_BATCH)
 def _stream_alert_levels(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every host's alert counts and trigger level current."""
-    alerts, hosts = stream_table(spark, args.arrivals, "alerts"), host_poll.hosts_to_check(spark, args.data, args.ips)
+    alerts = stream_table(spark, args.arrivals, "alerts", args.files_per_batch)
+    hosts = host_poll.hosts_to_check(spark, args.data, args.ips)
     return stream_alert_levels(alerts, hosts, args.out, stream_settings(args))
 
 
-@command("stream-connections", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS)
+@command("stream-connections", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS, FILES_PER_BATCH)
 def _stream_connections(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every host's counts of distinct peers current."""
-    flows, hosts = stream_table(spark, args.arrivals, "flows"), host_poll.hosts_to_check(spark, args.data, args.ips)
+    flows = stream_table(spark, args.arrivals, "flows", args.files_per_batch)
+    hosts = host_poll.hosts_to_check(spark, args.data, args.ips)
     privacy = Privacy(read_table(spark, args.data, "subnet_lookup"))
     return stream_connections(flows, privacy, hosts, args.out, stream_settings(args))
 
@@ -83,7 +94,7 @@ def _label_servers(spark: SparkSession, args: Namespace) -> None:
     OUT,
     NOW,
     required("--sketches", "table of the daily sketches"),
-    option("--days", "whole days before today to sketch", type=int, default=1),
+    option("--days", "whole days before today to sketch; the earlier ones gain their late flows", type=int, default=2),
 )
 def _estimate_peers(spark: SparkSession, args: Namespace) -> None:
     """Sketch the latest whole days, and estimate every server's distinct clients over all sketched days."""

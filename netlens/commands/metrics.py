@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from netlens.commands.options import (
     ARRIVALS,
     DATA,
+    FILES_PER_BATCH,
     INDEX,
     IPS,
     LATENESS,
@@ -57,10 +58,10 @@ def _backfill_metrics(spark: SparkSession, args: Namespace) -> None:
     metric_sync.backfill_metrics(_monitored(spark, args), read_table(spark, args.data, "mon_history"), args.index)
 
 
-@command("stream-metrics", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS)
+@command("stream-metrics", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS, FILES_PER_BATCH)
 def _stream_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep minute-aligned metrics current from arriving samples."""
-    history = stream_table(spark, args.arrivals, "mon_history")
+    history = stream_table(spark, args.arrivals, "mon_history", args.files_per_batch)
     return stream_metric_sync(history, _monitored(spark, args), args.out, stream_settings(args))
 
 

@@ -66,6 +66,7 @@ STREAM = (
     option("--every", "minutes between batches", type=minutes, default=StreamSettings.every),
 )
 LATENESS = option("--lateness", "minutes after which a window is closed and forgotten", type=minutes)
+FILES_PER_BATCH = option("--files-per-batch", "the most files that one batch takes", type=int, default=1000)
 
 
 def stream_settings(args: Namespace) -> StreamSettings:

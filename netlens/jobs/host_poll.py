@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.times import TimeRange
-from netlens.operators import checks, scorecard, triggers
-from netlens.operators.inventory import discover_host_ips
+from netlens.operators import checks, triggers
+from netlens.operators.inventory import discover_host_ips, resolve_hosts
 from netlens.operators.lookup import Lookup
 from netlens.operators.profiles import ProfileMatcher
-from netlens.operators.scorecard import Lookbacks
+from netlens.operators.scorecard import CheckOptions, Lookbacks, Poll
 from netlens.operators.subnets import Privacy
 from netlens.schemas import DATE, LONG, TEXT, TIME, record
 from netlens.sources import stored_lookups
@@ -35,6 +35,14 @@ def hosts_to_check(spark: SparkSession, data_dir: str, ips: Collection[str] | No
     return checks.host_list(spark.range(1).select(F.explode(listed).alias("ip")))
 
 
+def overrides_by_group(hosts: DataFrame, group_settings: DataFrame) -> DataFrame:
+    """Hand the rows of ``group_settings`` to the monitored addresses whose host is in their ``host_group``."""
+    members = hosts.select("hostid", F.explode("hostgroups.name").alias("host_group"))
+    settings = Lookup(group_settings, ["host_group"]).attach(members, how="inner")
+    addresses = resolve_hosts(hosts).select(F.col("ip").alias("host_ip"), "hostid")
+    return addresses.join(settings, "hostid").drop("hostid", "host_group")
+
+
 def poll_hosts(
     spark: SparkSession,
     data_dir: str,
@@ -42,22 +50,23 @@ def poll_hosts(
     now: datetime,
     ips: Collection[str] | None = None,
     lookbacks: Lookbacks = Lookbacks(),
+    options: CheckOptions = CheckOptions(),
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
-    """Store all 33 items of every host as of ``now``, and return that poll's stored items.
+    """Store all items of every host as of ``now``, 33 by default, and return that poll's stored items.
 
-    Repeating a poll, whole or interrupted, adds only the items that are missing.
+    ``overrides`` gives single hosts their own lookbacks and switches; see ``Poll``. Repeating a poll, whole or
+    interrupted, adds only the items that are missing.
     """
-    flow_lookback = max(lookbacks.services, lookbacks.profiles, lookbacks.connections)
-    flows = read_table(spark, data_dir, "flows", TimeRange.before(now, flow_lookback))
-    alerts = read_table(spark, data_dir, "alerts", TimeRange.before(now, lookbacks.alerts))
+    poll = Poll(hosts_to_check(spark, data_dir, ips), now, lookbacks, options, overrides)
+    flow_reach = max(poll.reach.services, poll.reach.profiles, poll.reach.connections)
     lookup_rows = read_table(spark, data_dir, "lookup_rows")
-
-    hosts = hosts_to_check(spark, data_dir, ips)
-    applications = stored_lookups.applications(lookup_rows)
-    profiles = ProfileMatcher(stored_lookups.traffic_profiles(lookup_rows))
-    privacy = Privacy(read_table(spark, data_dir, "subnet_lookup"))
-    items = scorecard.alert_items(alerts, hosts, now, lookbacks.alerts).unionByName(
-        scorecard.flow_items(flows, hosts, applications, profiles, privacy, now, lookbacks)
+    items = poll.all_items(
+        read_table(spark, data_dir, "alerts", TimeRange.before(now, poll.reach.alerts)),
+        read_table(spark, data_dir, "flows", TimeRange.before(now, flow_reach)),
+        stored_lookups.applications(lookup_rows),
+        ProfileMatcher(stored_lookups.traffic_profiles(lookup_rows)),
+        Privacy(read_table(spark, data_dir, "subnet_lookup")),
     )
 
     table = Ledger(spark, items_path, POLLED_ITEMS, ["poll_time", "host_ip", "item"], folders_by=["poll_day"])
@@ -79,7 +88,7 @@ def refresh_problems(
     """Replace the table of open problems with those that the alert triggers raise at ``now``, and return it."""
     alerts = read_table(spark, data_dir, "alerts", TimeRange.before(now, lookback))
     thresholds = stored_lookups.host_thresholds(read_table(spark, data_dir, "lookup_rows"))
-    items = scorecard.alert_items(alerts, hosts_to_check(spark, data_dir, ips), now, lookback)
+    items = Poll(hosts_to_check(spark, data_dir, ips), now, Lookbacks(alerts=lookback)).alert_items(alerts)
     raised = triggers.evaluate_triggers(items, "value", triggers.alert_triggers(), thresholds)
     table = SnapshotTable(spark, problems_path)
     table.replace(raised.select("host_ip", "item", "priority", "value"))

@@ -7,7 +7,7 @@ itself is the same in each case. A host without rows in a window gets no row.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 from itertools import product
 
@@ -37,6 +37,7 @@ WATCHED_ALERTS = THREAT_ALERTS + LATENCY_ALERTS
 SEVERITIES = ("Critical", "High", "Medium", "Low", "Info")
 
 SEVERITY_COUNTS = tuple(f"severity_{severity.lower()}" for severity in SEVERITIES)
+CONNECTION_COUNTS = ("private_from", "public_from", "private_to", "public_to")
 NO_SERVICES = "No active services found"
 
 
@@ -144,11 +145,16 @@ def active_services(
     flows: DataFrame, applications: DataFrame, hosts: Lookup, drop_ephemeral: bool = True, limit: int = 1000
 ) -> DataFrame:
     """For every host, the number of ports it served in ``flows``, at most the ``limit`` lowest, and their list."""
-    served = traffic.is_service() if drop_ephemeral else F.col("server_port").isNotNull()
-    services = hosts.distinct_matching(flows.where(served).select(*traffic.SERVICE), [SERVER])
+    lists = service_lists(flows.where(traffic.is_service()) if drop_ephemeral else flows, applications, hosts, limit)
+    return hosts.entries.join(lists, "host_ip", "left").fillna({"services": 0, "message": NO_SERVICES})
+
+
+def service_lists(flows: DataFrame, applications: DataFrame, hosts: Lookup, limit: int = 1000) -> DataFrame:
+    """Like ``active_services``, but with all ports, and only for the hosts that served any."""
+    services = hosts.distinct_matching(flows.where(F.col("server_port").isNotNull()), [SERVER], traffic.SERVICE)
     named = services.join(applications, list(traffic.SERVICE), "left")
     entry = F.struct("server_port", compose(F.col("server_port"), " (", traffic.application_label(), ")").alias("text"))
-    lists = (
+    return (
         top_rows_per_key(named, [SERVER], ["server_port"], limit)
         .groupBy(F.col(SERVER).alias("host_ip"))
         .agg(
@@ -156,7 +162,6 @@ def active_services(
             F.array_join(F.sort_array(F.collect_list(entry))["text"], ", ").alias("message"),
         )
     )
-    return hosts.entries.join(lists, "host_ip", "left").fillna({"services": 0, "message": NO_SERVICES})
 
 
 def profile_peer_counts(flows: DataFrame, profiles: ProfileMatcher, privacy: Privacy, hosts: Lookup) -> DataFrame:
@@ -164,7 +169,7 @@ def profile_peer_counts(flows: DataFrame, profiles: ProfileMatcher, privacy: Pri
 
     The client counts are of distinct addresses. The server is the host itself, so its counts are 0 or 1.
     """
-    served = hosts.distinct_matching(flows.select("window_end", *CONVERSATION), [SERVER])
+    served = hosts.distinct_matching(flows, [SERVER], ["window_end", *CONVERSATION])
     clients = (
         profiles.flag_allowed(served)
         .groupBy(F.col(SERVER).alias("host_ip"), "window_end", CLIENT)
@@ -186,21 +191,22 @@ def profile_peer_counts(flows: DataFrame, profiles: ProfileMatcher, privacy: Pri
 
 
 def distinct_peers(flows: DataFrame, hosts: Lookup) -> DataFrame:
-    """Each distinct ``peer`` of a host in a window, ``outbound`` if the host was the client."""
-    ends = flows.select("window_end", CLIENT, SERVER, F.explode(F.lit([True, False])).alias("outbound"))
+    """Each distinct ``peer`` of a host in a window, ``''`` if missing, and ``outbound`` if the host was the client."""
+    ends = flows.withColumn("outbound", F.explode(F.lit([True, False])))
     outbound, client, server = F.col("outbound"), F.col(CLIENT), F.col(SERVER)
-    contacts = ends.select(
-        F.when(outbound, client).otherwise(server).alias("host_ip"),
-        "window_end",
-        "outbound",
-        F.when(outbound, server).otherwise(client).alias("peer"),
-    )
-    return hosts.distinct_matching(contacts)
+    host, peer = F.when(outbound, client).otherwise(server), F.when(outbound, server).otherwise(client)
+    contacts = ends.withColumns({"host_ip": host, "peer": or_else(peer, "")})
+    return hosts.distinct_matching(contacts, columns=[*HOST_WINDOW, "outbound", "peer"])
 
 
 def connection_counts(flows: DataFrame, privacy: Privacy, hosts: Lookup) -> DataFrame:
     """Distinct private and public peers that the host contacted (``_from``) and was contacted by (``_to``)."""
-    peers = privacy.flag(distinct_peers(flows, hosts), "peer")
+    return count_peers(distinct_peers(flows, hosts), privacy)
+
+
+def count_peers(peers: DataFrame, privacy: Privacy) -> DataFrame:
+    """The ``CONNECTION_COUNTS`` of rows from ``distinct_peers``."""
+    peers = privacy.flag(peers, "peer")
     outbound, private = F.col("outbound"), F.col("private")
     return peers.groupBy(*HOST_WINDOW).agg(
         *(

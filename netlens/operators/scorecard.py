@@ -5,7 +5,7 @@ A numeric item fills ``value`` and a detail item ``message``. Every host gets ev
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else
 from netlens.functions.text import compose
-from netlens.operators import checks
+from netlens.functions.times import micros
+from netlens.operators import checks, traffic
 from netlens.operators.lookup import Lookup
 from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.sets import union_relaxed
 from netlens.operators.subnets import Privacy
+from netlens.schemas import BOOLEAN, INT, TEXT, record
 
 ALL_ALERTS, SERVICES = "alerts", "services"
 
@@ -33,41 +35,118 @@ class Lookbacks:
     connections: timedelta = checks.CONNECTION_LOOKBACK
 
 
-def alert_items(
-    alerts: DataFrame, hosts: Lookup, now: datetime, lookback: timedelta = checks.ALERT_LOOKBACK
-) -> DataFrame:
-    """The 19 alert items: a count and a detail for each watched rule and for all rules, and five severities."""
-    recent, zero = checks.at_poll(alerts, now, lookback), F.lit(0)
-
-    watched = hosts.entries.withColumn("alert_name", F.explode(F.lit(list(checks.WATCHED_ALERTS))))
-    by_rule = watched.join(checks.alert_counts(recent, hosts), ["host_ip", "alert_name"], "left")
-    rule_message = F.coalesce("message", checks.alert_count_message(zero, zero, zero))
-    rule_items = _stack(by_rule, _described(F.col("alert_name"), "total", rule_message))
-
-    summary = hosts.entries.join(checks.severity_summary(checks.alert_breakdown(recent, hosts)), "host_ip", "left")
-    overall = _described(F.lit(ALL_ALERTS), "total", F.coalesce("message", checks.severity_message(zero)))
-    return rule_items.unionByName(_stack(summary, overall + _counts(checks.SEVERITY_COUNTS)))
-
-
-def flow_items(
-    flows: DataFrame,
-    hosts: Lookup,
-    applications: DataFrame,
-    profiles: ProfileMatcher,
-    privacy: Privacy,
-    now: datetime,
-    lookbacks: Lookbacks = Lookbacks(),
-) -> DataFrame:
-    """The 14 flow items: services with their detail, eight profile counts and four connection counts."""
-    services = checks.active_services(checks.at_poll(flows, now, lookbacks.services), applications, hosts)
-    parts = [_stack(services, _described(F.lit(SERVICES), SERVICES, F.col("message")))]
-    for counts in (
-        checks.profile_peer_counts(checks.at_poll(flows, now, lookbacks.profiles), profiles, privacy, hosts),
-        checks.connection_counts(checks.at_poll(flows, now, lookbacks.connections), privacy, hosts),
-    ):
-        names = [name for name in counts.columns if name not in checks.HOST_WINDOW]
-        parts.append(_stack(hosts.entries.join(counts, "host_ip", "left"), _counts(names)))
-    return union_relaxed(parts)
+@dataclass(frozen=True)
+class CheckOptions:
+    """The alert rules that get items of their own, whether those count a host as client, and which ports are listed."""
+
+    alert_names: Sequence[str] = checks.WATCHED_ALERTS
+    server_only: bool = False
+    ephemeral_ports: bool = False
+
+
+FAMILIES = tuple(vars(Lookbacks()))
+SWITCHES = ("server_only", "ephemeral_ports")
+# A host's own settings. Null keeps the default.
+OVERRIDES = record(host_ip=TEXT, **{f"{name}_minutes": INT for name in FAMILIES}, **dict.fromkeys(SWITCHES, BOOLEAN))
+
+
+@dataclass(frozen=True)
+class _Items:
+    """The items that a check found, and what each of its items reads for a host without findings."""
+
+    found: DataFrame
+    quiet: list[Column]
+
+
+class Poll:
+    """The checks of ``hosts`` at ``now``.
+
+    ``overrides`` has ``host_ip`` and any other columns of ``OVERRIDES``. Of several rows for one host, the longest
+    lookback counts, and a switch that any of them turns on. Each table is still read once, over the ``reach`` of
+    the longest lookbacks, and a row counts for a host only if it lies within that host's own.
+    """
+
+    def __init__(
+        self,
+        hosts: Lookup,
+        now: datetime,
+        lookbacks: Lookbacks = Lookbacks(),
+        options: CheckOptions = CheckOptions(),
+        overrides: DataFrame | None = None,
+    ) -> None:
+        self.hosts, self.now, self.lookbacks, self.options, self.reach = hosts, now, lookbacks, options, lookbacks
+        given = [field for field in OVERRIDES[1:] if overrides is not None and field.name in overrides.columns]
+        self._overridden = {field.name for field in given}
+        if given:
+            merged = [F.max(F.col(field.name).cast(field.dataType)).alias(field.name) for field in given]
+            own_settings = overrides.groupBy("host_ip").agg(*merged)
+            self.hosts = Lookup(hosts.entries.join(own_settings, "host_ip", "left"), hosts.keys)
+            most = self.hosts.entries.agg(*merged).first().asDict()
+            longest = (timedelta(minutes=most.get(f"{family}_minutes") or 0) for family in FAMILIES)
+            self.reach = Lookbacks(*map(max, vars(lookbacks).values(), longest))
+
+    def alert_items(self, alerts: DataFrame) -> DataFrame:
+        """A count and a detail for each named rule and for all rules, and five severities: by default 19 items."""
+        return self._complete(self._alert_checks(alerts))
+
+    def all_items(
+        self, alerts: DataFrame, flows: DataFrame, applications: DataFrame, profiles: ProfileMatcher, privacy: Privacy
+    ) -> DataFrame:
+        """The alert items and 14 more: services with their detail, eight profile counts and four connection counts."""
+        served, hosts = self._seen(flows, "services")
+        served, hosts = self._unless(served, hosts, "ephemeral_ports", traffic.is_service())
+        services = checks.service_lists(served, applications, hosts)
+        listed = _Items(
+            _stack(services, _described(F.lit(SERVICES), F.col(SERVICES), F.col("message"))),
+            _described(F.lit(SERVICES), F.lit(0), F.lit(checks.NO_SERVICES)),
+        )
+        profiled, hosts = self._seen(flows, "profiles")
+        peers = _counted(checks.profile_peer_counts(profiled, profiles, privacy, hosts))
+        connected, hosts = self._seen(flows, "connections")
+        connections = _counted(checks.connection_counts(connected, privacy, hosts))
+        return self._complete([*self._alert_checks(alerts), listed, peers, connections])
+
+    def _alert_checks(self, alerts: DataFrame) -> list[_Items]:
+        recent, hosts = self._seen(alerts, "alerts")
+        total, message, zero = F.col("total"), F.col("message"), F.lit(0)
+        summary = checks.severity_summary(checks.alert_breakdown(recent, hosts))
+        overall = _Items(
+            _stack(summary, _described(F.lit(ALL_ALERTS), total, message) + _counts(checks.SEVERITY_COUNTS)),
+            _described(F.lit(ALL_ALERTS), zero, checks.severity_message(zero)) + _zeros(checks.SEVERITY_COUNTS),
+        )
+
+        names, server_only = list(dict.fromkeys(self.options.alert_names)), self.options.server_only
+        if "server_only" in self._overridden:
+            is_server = F.col(checks.SERVER) == F.col("host_ip")
+            hosts, server_only = hosts.requiring(is_server | ~or_else("server_only", server_only)), False
+        by_rule = checks.alert_counts(recent, hosts, names, include_client=not server_only)
+        no_alerts = checks.alert_count_message(zero, zero, zero)
+        quiet = [item for name in names for item in _described(F.lit(name), zero, no_alerts)]
+        return [_Items(_stack(by_rule, _described(F.col("alert_name"), total, message)), quiet), overall]
+
+    def _seen(self, rows: DataFrame, family: str) -> tuple[DataFrame, Lookup]:
+        """The rows within a family's reach, and the hosts, each matching only those within its own lookback."""
+        rows, minutes = checks.at_poll(rows, self.now, getattr(self.reach, family)), f"{family}_minutes"
+        if minutes not in self._overridden:
+            return rows, self.hosts
+        own = F.col(minutes).cast("long") * micros(timedelta(minutes=1))
+        age = F.unix_micros("window_end") - F.unix_micros("ts")
+        return rows, self.hosts.requiring(age <= or_else(own, micros(getattr(self.lookbacks, family))))
+
+    def _unless(self, rows: DataFrame, hosts: Lookup, switch: str, condition: Column) -> tuple[DataFrame, Lookup]:
+        """Make rows meet ``condition`` for the hosts that have ``switch`` off."""
+        default = getattr(self.options, switch)
+        if switch in self._overridden:
+            return rows, hosts.requiring(condition | or_else(switch, default))
+        return rows if default else rows.where(condition), hosts
+
+    def _complete(self, results: Sequence[_Items]) -> DataFrame:
+        quiet = _stack(self.hosts.entries, [item for result in results for item in result.quiet])
+        found = union_relaxed(result.found for result in results)
+        found = found.withColumnsRenamed({"value": "found_value", "message": "found_message"})
+        return quiet.join(found, ["host_ip", "item"], "left").select(
+            "host_ip", "item", *(F.coalesce(f"found_{name}", name).alias(name) for name in ("value", "message"))
+        )
 
 
 def _item(name: Column, value: Column, message: Column) -> Column:
@@ -75,11 +154,20 @@ def _item(name: Column, value: Column, message: Column) -> Column:
 
 
 def _counts(columns: Iterable[str]) -> list[Column]:
-    return [_item(F.lit(name), or_else(name, 0), F.lit(None)) for name in columns]
+    return [_item(F.lit(name), F.col(name), F.lit(None)) for name in columns]
+
+
+def _zeros(names: Iterable[str]) -> list[Column]:
+    return [_item(F.lit(name), F.lit(0), F.lit(None)) for name in names]
+
+
+def _described(name: Column, count: Column, message: Column) -> list[Column]:
+    return [_item(name, count, F.lit(None)), _item(compose(name, " (detail)"), F.lit(None), message)]
 
 
-def _described(name: Column, count: str, message: Column) -> list[Column]:
-    return [_item(name, or_else(count, 0), F.lit(None)), _item(compose(name, " (detail)"), F.lit(None), message)]
+def _counted(counts: DataFrame) -> _Items:
+    names = [name for name in counts.columns if name not in checks.HOST_WINDOW]
+    return _Items(_stack(counts, _counts(names)), _zeros(names))
 
 
 def _stack(results: DataFrame, items: list[Column]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.times import TimeRange
-from netlens.jobs.host_poll import hosts_to_check, poll_hosts, refresh_problems
+from netlens.jobs.host_poll import hosts_to_check, overrides_by_group, poll_hosts, refresh_problems
 from netlens.operators import checks, triggers
 from netlens.operators.profiles import ProfileMatcher
+from netlens.operators.scorecard import OVERRIDES, CheckOptions
+from netlens.operators.sets import literal_table
 from netlens.operators.subnets import Privacy
 from netlens.plans import AS_OF
 from netlens.sources import check_replies, stored_lookups
@@ -20,6 +23,16 @@ from netlens.streaming import hosts as live
 from netlens.streaming.replay import replay_table
 from netlens.workspace import new_folder
 
+EXTRA_ALERTS = ('Beacon-like "heartbeat" & retry',)
+GROUP_SETTINGS = {
+    "Core": {"alerts_minutes": 1440, "server_only": True, "ephemeral_ports": True},
+    "Web servers": {"alerts_minutes": 1440},
+    "Databases": {"services_minutes": 1440, "server_only": True},
+    "App servers": {"profiles_minutes": 240},
+    "Workstations": {"connections_minutes": 120},
+    "Storage": {"ephemeral_ports": True},
+}
+
 
 def _privacy(spark: SparkSession, data_dir: str) -> Privacy:
     return Privacy(read_table(spark, data_dir, "subnet_lookup"))
@@ -42,6 +55,21 @@ def host_scorecard(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return poll_hosts(spark, data_dir, new_folder(spark, "host-items"), now)
 
 
+def host_configured_poll(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = AS_OF,
+    extra_alerts: Sequence[str] = EXTRA_ALERTS,
+    group_settings: Mapping[str, Mapping[str, int | bool]] = GROUP_SETTINGS,
+) -> DataFrame:
+    """Poll every host with the lookbacks and switches of its host groups, and with items for further alert rules."""
+    rows = [(group, *map(own.get, OVERRIDES.names[1:])) for group, own in group_settings.items()]
+    by_group = literal_table(spark, OVERRIDES, rows).withColumnRenamed("host_ip", "host_group")
+    overrides = overrides_by_group(read_table(spark, data_dir, "mon_hosts"), by_group)
+    options = CheckOptions(alert_names=(*checks.WATCHED_ALERTS, *extra_alerts))
+    return poll_hosts(spark, data_dir, new_folder(spark, "host-items"), now, options=options, overrides=overrides)
+
+
 def host_triggers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Test every host's current alert counts against the triggers, store the open problems, and return them."""
     return refresh_problems(spark, data_dir, new_folder(spark, "host-problems"), now)

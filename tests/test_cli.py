@@ -55,6 +55,7 @@ def test_commands_that_fill_an_index(spark, run, tmp_path, fields, command):
         "label-servers --data {data} --out {out} --model {work}/roles.json",
         f"estimate-peers --data {{data}} --out {{out}} --sketches {{work}}/sketches {NOW} --days 2",
         f"poll-hosts --data {{data}} --out {{out}} {NOW} --ips 10.0.0.1 --alerts-lookback 60",
+        f"poll-hosts --data {{data}} --out {{out}} {NOW} --alert-names A B --server-only --ephemeral-ports",
         f"refresh-problems --data {{data}} --out {{out}} {NOW}",
         f"query ids_top_signatures --data {{data}} --out {{out}} {NOW}",
         f"stream-event-counts --log {{work}}/logs --out {{out}} {STREAM} --lateness 60",
@@ -70,6 +71,13 @@ def test_commands_that_write_a_table(run, tmp_path, command):
     assert data_files(tmp_path / "out")
 
 
+def test_maintenance_names_the_folders_that_can_go(spark, run, tmp_path, capsys):
+    run("create-index --index {out} --fields flows")
+    run("append-index --rows {work}/flows --index {out}")
+    run(f"maintain-index --index {{out}} {NOW} --retention-days 1")
+    assert f"{tmp_path}/out/period_start=2025-03-09" in capsys.readouterr().out.split()
+
+
 def test_the_address_sync_takes_its_switches(spark, run, tmp_path):
     switches = "--no-dhcp --offline --exclude-prefixes temp retired --excluded {work}/excluded"
     run("sync-ipam --sources {data} --own-ranks --lookup {out} " + switches)

@@ -4,7 +4,7 @@ import pytest
 
 from netlens.jobs.host_poll import poll_hosts, refresh_problems
 from netlens.operators import checks
-from netlens.operators.scorecard import Lookbacks
+from netlens.operators.scorecard import OVERRIDES, CheckOptions, Lookbacks
 from netlens.plans import AS_OF
 from netlens.schemas import ALERTS, FLOWS, LOOKUP_ROWS, TEXT, record
 from netlens.sources.index import Index
@@ -42,6 +42,13 @@ def test_the_summary_lists_severities_by_name_and_groups_by_size(spark, hosts):
     assert summary.message == f"Total: 10 | Medium: 8, Unknown: 2 | {groups}"
 
 
+def test_the_summary_of_two_medium_rules(spark, hosts):
+    counts = {"Unauthorized LLMNR/NetBIOS Activity": 1, "Only SYN Client TCP Flag": 7}
+    rows = alerts(spark, *((name, "Medium", count) for name, count in counts.items()))
+    groups = "Only SYN Client TCP Flag [Medium]: 7 | Unauthorized LLMNR/NetBIOS Activity [Medium]: 1"
+    assert summary_of(rows, hosts)[2:] == (8, 0, 0, 8, 0, 0, f"Total: 8 | Medium: 8 | {groups}")
+
+
 def test_the_summary_counts_only_the_hundred_largest_groups(spark, hosts):
     summary = summary_of(alerts(spark, *((f"rule {n}", "Low", 2) for n in range(100)), ("rare", "Critical", 1)), hosts)
     assert (summary.total, summary.severity_critical) == (200, 0)
@@ -93,6 +100,39 @@ def test_a_repeated_poll_is_stored_once(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2 * 33
 
 
+def test_each_host_is_polled_with_its_own_lookbacks_and_switches(spark, tmp_path, either_join):
+    ips = ["plain", "patient", "hasty"]
+    hits = [(10, "server_ip"), (10, "client_ip"), (60, "server_ip"), (61, "server_ip")]
+    visits = [(10, "a", 22), (45, "b", 50_000), (100, "c", 80)]
+    data_dir = write_tables(
+        tmp_path / "data",
+        alerts=[{"ts": ago(minutes=age), "alert_name": "Own rule", side: ip} for ip in ips for age, side in hits],
+        flows=[
+            {"ts": ago(minutes=age), "client_ip": client, "server_ip": ip, "server_port": port}
+            for ip in ips
+            for age, client, port in visits
+        ],
+    )
+    overrides = [
+        {"host_ip": "patient", "alerts_minutes": 60, "profiles_minutes": 100, "server_only": False},
+        {"host_ip": "patient", "alerts_minutes": 20, "connections_minutes": 45, "server_only": True},
+        {"host_ip": "hasty", "alerts_minutes": 5, "services_minutes": 50, "ephemeral_ports": True},
+        {"host_ip": "unlisted", "alerts_minutes": 1},
+    ]
+
+    def poll(name, **settings):
+        items = poll_hosts(spark, data_dir, str(tmp_path / name), AS_OF, ips, **settings).collect()
+        values = {(row.host_ip, row.item): row.value for row in items}
+        assert len(items) == len(values) == 3 * 23
+        shown = ("Own rule", "alerts", "services", "unmatched_client_public", "public_to")
+        return [[values[ip, item] for item in shown] for ip in ips]
+
+    own = poll("own", options=CheckOptions(["Own rule"] * 2), overrides=table(spark, OVERRIDES, overrides))
+    assert own == [[2, 2, 2, 2, 1], [2, 3, 2, 3, 2], [0, 0, 2, 2, 1]]
+    switched = CheckOptions(["Own rule"], server_only=True, ephemeral_ports=True)
+    assert poll("all", options=switched) == [[1, 2, 3, 2, 1]] * 3
+
+
 def test_a_poll_over_an_index_opens_only_the_latest_days(spark, tmp_path):
     index = Index.create(spark, table_path(str(tmp_path), "alerts"), ALERTS, "ts")
     index.append(table(spark, ALERTS, [*alert_rows(("Any", "High", 1)), {"alert_id": -1, "ts": ago(days=3)}]))
