@@ -5,12 +5,19 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from netlens.functions.times import TimeRange, micros
 from netlens.operators import checks, triggers
 from netlens.operators.lookup import Lookup
 from netlens.operators.subnets import Privacy
+from netlens.schemas import BOOLEAN, LONG, TEXT, TIME, extended, record
 from netlens.streaming.running import LiveTable, StreamSettings
+from netlens.workspace import cached
+
+_HOST_WINDOW = record(host_ip=TEXT, window_end=TIME)
+_PEER_KEYS = ("host_ip", "outbound", "peer", "window_end")
 
 
 def alert_level_table(spark: SparkSession, path: str) -> LiveTable:
@@ -42,9 +49,40 @@ def stream_connections(
 ) -> StreamingQuery:
     """Keep every host's exact counts of distinct peers current for each window.
 
-    The state is one small entry per peer and one row of counts per window, never a set per host, so the peers of
-    a busy server are spread over all state partitions.
+    Spark's streaming deduplication would send every flow of a busy pair to one task. Here each task first reduces
+    its own flows to distinct peers, and only those are looked up in a stored table of the peers already seen.
     """
-    windowed = settings.bounded(checks.in_fixed_windows(flows, width), "window_end")
-    counts = checks.connection_counts(windowed, privacy, hosts)
-    return connection_table(flows.sparkSession, path).follow(counts, settings)
+    spark = flows.sparkSession
+    counts, seen = connection_table(spark, path), LiveTable(spark, f"{settings.checkpoint_path}/peers", _PEER_KEYS)
+    counts.prepare(extended(_HOST_WINDOW, **dict.fromkeys(checks.CONNECTION_COUNTS, LONG)), settings)
+    seen.prepare(extended(_HOST_WINDOW, outbound=BOOLEAN, peer=TEXT), settings)
+
+    def count_new_peers(batch: DataFrame, batch_id: int) -> None:
+        with cached(checks.distinct_peers(checks.in_fixed_windows(batch, width), hosts)) as peers:
+            windows = _open_windows(peers, counts, batch_id, settings.lateness)
+            if windows is None:
+                return
+            known = seen.revisions(windows, before=batch_id)
+            with cached(peers.where(windows.contains("window_end")).join(known, list(_PEER_KEYS), "left_anti")) as new:
+                seen.store(new, batch_id, settings)
+                totals = _added(checks.count_peers(new, privacy), counts.read(windows, before=batch_id))
+                counts.store(totals, batch_id, settings)
+
+    return settings.start(flows.writeStream.foreachBatch(count_new_peers))
+
+
+def _open_windows(peers: DataFrame, counts: LiveTable, batch_id: int, lateness: timedelta | None) -> TimeRange | None:
+    """The ends of the batch's windows, without those that earlier batches have passed by ``lateness`` or more."""
+    end_ms = F.unix_millis("window_end")
+    first, last = peers.agg(F.min(end_ms), F.max(end_ms)).first()
+    if first is not None and lateness is not None:
+        reached = counts.revisions(TimeRange.covering_ms(first), before=batch_id).agg(F.max(end_ms)).first()[0]
+        first = first if reached is None else max(first, reached - micros(lateness) // 1000 + 1)
+    return None if first is None or first > last else TimeRange.covering_ms(first, last)
+
+
+def _added(gains: DataFrame, before: DataFrame) -> DataFrame:
+    """The new totals of the windows that gained peers."""
+    both = gains.withColumn("gained", F.lit(True)).unionByName(before, allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in checks.CONNECTION_COUNTS)
+    return both.groupBy(*checks.HOST_WINDOW).agg(F.bool_or("gained").alias("gained"), *sums).where("gained")

@@ -21,6 +21,9 @@ def stream_incidents(
 ) -> StreamingQuery:
     """Keep the incident table and the outbox current from alerts that arrive in ``alert_id`` order.
 
+    Order within a batch plays no part, but a later batch must not bring lower ids. So read ``alerts`` without a
+    limit on files per batch, as ``stream_table`` does by default.
+
     An alert comments on the incidents that were open when it fired. The tracker's table is read anew for each
     batch, so that closures take effect. The state is the stored incident table rather than per-key stream state,
     because an alert without an address matches across keys, and one rule may own most of the alerts.

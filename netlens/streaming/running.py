@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from netlens.functions.times import TimeRange, micros
+from netlens.jobs.index_maintenance import maintain_index
 from netlens.operators.ranking import last_per_key
 from netlens.schemas import LONG
 from netlens.sources import files
@@ -34,6 +36,7 @@ class StreamSettings:
     until_done: bool = False
     every: timedelta = timedelta(seconds=30)
     lateness: timedelta | None = None
+    batches_per_compaction: int = 500
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_done else {"processingTime": _interval(self.every)}
@@ -48,18 +51,24 @@ def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, read against the declared schema of a telemetry table."""
-    return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that arrive below ``folder``, read against the declared schema of a telemetry table.
+
+    A batch takes all files at hand, so a delivery that is moved in as one folder stays together. ``files_per_batch``
+    cuts deliveries apart in no particular order, which suits only jobs that do not depend on order.
+    """
+    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
+    return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(folder)
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """The current result of a streaming aggregation, one row per ``keys``, the last of which is its time.
+    """The current result of a streaming job, one row per ``keys``, the last of which is its time.
 
     Each batch appends only the rows that it changed, under its batch id as their revision, and readers take the
     highest revision of each key. A batch that is replayed after a stop writes the same revision with the same
-    values, so nothing counts twice. The rows lie in a daily index, so reading recent times stays cheap.
+    values, so nothing counts twice. The rows lie in a daily index, so reading recent times stays cheap, and the
+    stream compacts finished days to their current rows as it goes.
     """
 
     spark: SparkSession
@@ -68,18 +77,40 @@ class LiveTable:
 
     def follow(self, aggregation: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Start, or resume, writing the changes of a streaming aggregation to this table."""
-        fields = [StructField(field.name, field.dataType) for field in aggregation.schema]
-        schema = StructType([*fields, StructField(REVISION, LONG)])
-        index = Index.create(self.spark, self.path, schema, time_field=self.keys[-1])
+        self.prepare(aggregation.schema, settings)
+        store = partial(self.store, settings=settings)
+        return settings.start(aggregation.writeStream.outputMode("update").foreachBatch(store))
+
+    def prepare(self, schema: StructType, settings: StreamSettings) -> None:
+        """Create the table for a stream, unless that stream has done so before."""
+        fields = [*(StructField(field.name, field.dataType) for field in schema), StructField(REVISION, LONG)]
+        index = Index.create(self.spark, self.path, StructType(fields), time_field=self.keys[-1])
         if not index.is_empty() and not files.exists(self.spark, settings.checkpoint_path):
             raise ValueError(f"{self.path} was written under another checkpoint, whose revisions would hide new ones")
 
-        def store(changed: DataFrame, batch_id: int) -> None:
-            index.append(changed.withColumn(REVISION, F.lit(batch_id)))
+    def store(self, changed: DataFrame, batch_id: int, settings: StreamSettings) -> None:
+        """Append the rows that a batch changed."""
+        Index.open(self.spark, self.path).append(changed.withColumn(REVISION, F.lit(batch_id)))
+        if (batch_id + 1) % settings.batches_per_compaction == 0:
+            self.compact(datetime.now(UTC), unsettled=batch_id)
 
-        return settings.start(aggregation.writeStream.outputMode("update").foreachBatch(store))
+    def compact(self, now: datetime, retention: timedelta | None = None, unsettled: int | None = None) -> None:
+        """Drop the outdated revisions of the days that ended by ``now``, and any days beyond ``retention``.
+
+        The batch ``unsettled`` may yet be replayed, so its rows do not displace those that it was computed from.
+        """
+
+        def current(revisions: DataFrame) -> DataFrame:
+            marked = revisions.withColumn("_unsettled", F.col(REVISION).eqNullSafe(unsettled))
+            return last_per_key(marked, [*self.keys, "_unsettled"], [REVISION])
+
+        maintain_index(Index.open(self.spark, self.path), now, retention, condense=current)
+
+    def revisions(self, within: TimeRange | None = None, before: int | None = None) -> DataFrame:
+        """All stored rows, optionally only for a range of their times and from the batches ``before`` one."""
+        rows = Index.open(self.spark, self.path).read(within)
+        return rows if before is None else rows.where(F.col(REVISION) < before)
 
-    def read(self, within: TimeRange | None = None) -> DataFrame:
-        """The current row of every key, optionally only for a range of their times."""
-        revisions = Index.open(self.spark, self.path).read(within)
-        return last_per_key(revisions, self.keys, [REVISION]).drop(REVISION)
+    def read(self, within: TimeRange | None = None, before: int | None = None) -> DataFrame:
+        """The current row of every key among those ``revisions``."""
+        return last_per_key(self.revisions(within, before), self.keys, [REVISION]).drop(REVISION)

@@ -1,12 +1,16 @@
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from netlens.cli import main
 from netlens.jobs.incident_sync import IncidentReport, IncidentStore, sync_incidents
+from netlens.plans.alerting import incident_stream
 from netlens.schemas import ALERTS, INCIDENTS
 from netlens.sources.ledger import Ledger
 from netlens.sources.tables import read_table
+from netlens.streaming import replay
 from tests.support import ago, bag, expected, stored, table
 
 
@@ -70,6 +74,23 @@ def test_overlapping_and_interrupted_runs_act_once(spark, awkward_data, tmp_path
     assert bag(store.incidents.read().select("issue_key")) == Counter((key,) for _, key, act in wanted if act == "open")
 
 
+def test_the_stream_command_keeps_a_delivery_of_over_a_thousand_files_together(spark, sample_data, tmp_path):
+    alerts = pq.read_table(f"{sample_data}/alerts.parquet").sort_by([("alert_id", "descending")])
+    (tmp_path / "arrivals" / "delivery").mkdir(parents=True)
+    for part in range(1100):
+        pq.write_table(alerts[part::1100], tmp_path / "arrivals" / "delivery" / f"{part}.parquet")
+    folders = [f"--{name}={tmp_path / name}" for name in ("arrivals", "store", "checkpoint")]
+    main(["stream-incidents", f"--data={sample_data}", *folders, "--until-done"])
+    assert bag(IncidentStore(spark, str(tmp_path / "store")).outbox.read()) == one_by_one(sample_data, True)
+
+
+def test_the_replay_takes_one_batch_for_each_delivery(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "spread", lambda rows: rows.repartition(40))
+    monkeypatch.setattr(replay, "new_folder", lambda *_: str(tmp_path))
+    assert bag(incident_stream(spark, awkward_data)) == one_by_one(awkward_data, True)
+    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 2
+
+
 def test_an_opened_incident_can_be_closed_in_the_tracker(spark, tmp_path):
     store = IncidentStore(spark, str(tmp_path))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netlens.jobs.incident_sync import IncidentStore
 from netlens.jobs.metric_sync import MonitoredHosts
-from netlens.operators.checks import host_list
+from netlens.operators.checks import distinct_peers, host_list, in_fixed_windows
 from netlens.operators.inventory import discover_host_ips
 from netlens.operators.subnets import Privacy
 from netlens.schemas import ALERTS, FLOWS, SUBNET_LOOKUP, TEXT, record
@@ -21,8 +21,8 @@ from netlens.streaming import hosts as live
 from netlens.streaming.events import COUNTERS, event_count_table, stream_event_counts, stream_event_ingest
 from netlens.streaming.incidents import stream_incidents
 from netlens.streaming.metrics import read_streamed_metrics, stream_metric_sync
-from netlens.streaming.running import StreamSettings, stream_table
-from tests.support import ago, assert_same, expected, keyed, table
+from netlens.streaming.running import LiveTable, StreamSettings, stream_table
+from tests.support import ago, assert_same, expected, keyed, physical_plan, table
 from tests.test_event_ingest import Site, alert
 
 
@@ -87,7 +87,11 @@ def test_metrics(spark, awkward_data, tmp_path, out):
 def test_alert_levels(spark, awkward_data, hosts, tmp_path, out):
     start = partial(live.stream_alert_levels, hosts=hosts, path=out)
     Feed(spark, tmp_path, "alerts", start).deliver_shuffled(awkward_data)
-    assert_same(live.alert_level_table(spark, out).read(), expected("host_stream_alert_levels", awkward_data))
+    levels, wanted = live.alert_level_table(spark, out), expected("host_stream_alert_levels", awkward_data)
+    assert_same(levels.read(), wanted)
+    assert levels.revisions().count() > len(wanted)
+    levels.compact(ago(days=-2))
+    assert_same(levels.revisions().drop("revision"), wanted)
 
 
 def test_connections(spark, awkward_data, hosts, tmp_path, out):
@@ -97,6 +101,43 @@ def test_connections(spark, awkward_data, hosts, tmp_path, out):
     assert_same(live.connection_table(spark, out).read(), expected("host_stream_connections", awkward_data))
 
 
+def test_a_busy_pair_shrinks_to_one_row_per_task_before_any_shuffle(spark, tmp_path, out, either_join):
+    host, privacy = host_list(table(spark, record(ip=TEXT), [{"ip": "h"}])), Privacy(table(spark, SUBNET_LOOKUP, []))
+    rows = [{"flow_id": n, "ts": ago(), "client_ip": f"c{n % 3 and n}", "server_ip": "h"} for n in range(3000)]
+    table(spark, FLOWS, rows).write.parquet(str(tmp_path / "flows"))
+    settings = StreamSettings(str(tmp_path / "checkpoint"), until_done=True)
+    query = live.stream_connections(stream_table(spark, str(tmp_path / "flows"), "flows"), privacy, host, out, settings)
+    query.awaitTermination()
+    assert live.connection_table(spark, out).read().first().public_to == 2001
+    assert not query.lastProgress.stateOperators
+
+    batch = in_fixed_windows(spark.read.parquet(str(tmp_path / "flows")), timedelta(minutes=30))
+    above_the_flows = physical_plan(distinct_peers(batch, host)).partition("FileScan")[0]
+    assert "HashAggregate" in above_the_flows.rpartition("Exchange hashpartitioning")[2]
+
+
+def test_compaction_keeps_what_a_replayed_batch_builds_on(spark, awkward_data, hosts, tmp_path, out, monkeypatch):
+    privacy, counts = Privacy(read_table(spark, awkward_data, "subnet_lookup")), live.connection_table(spark, out)
+    start = partial(live.stream_connections, privacy=privacy, hosts=hosts, path=out)
+    feed = Feed(spark, tmp_path, "flows", start, batches_per_compaction=2)
+    flows = read_table(spark, awkward_data, "flows")
+    compact = LiveTable.compact
+
+    def compact_and_stop(live_table, *arguments, **options):
+        compact(live_table, *arguments, **options)
+        if live_table.path == out:
+            raise RuntimeError("stopped")
+
+    feed.deliver(flows.where("flow_id % 2 = 0"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(LiveTable, "compact", compact_and_stop)
+        feed.deliver(flows.where("flow_id % 2 != 0"))
+    feed.deliver(flows.limit(5))
+
+    assert_same(counts.read(), expected("host_stream_connections", awkward_data))
+    assert counts.revisions().groupBy(*counts.keys).count().agg(F.max("count")).first()[0] == 2
+
+
 def test_incidents(spark, awkward_data, tmp_path, out):
     read_tracked = partial(read_table, data_dir=awkward_data, name="incidents")
     start = partial(stream_incidents, read_tracked=read_tracked, store_path=out)
