@@ -11,12 +11,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netlens.functions.columns import or_else
 from netlens.functions.times import TimeRange
 from netlens.operators import metrics
 from netlens.operators.inventory import resolve_hosts
 from netlens.operators.lookup import Lookup
 from netlens.operators.metrics import METRICS, Metric, SampleCleaner
 from netlens.sources.index import Index
+from netlens.workspace import observed, write_through
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +44,13 @@ class MonitoredHosts:
         """The aligned rows for this history, including those that lack some metrics."""
         return metrics.align_metrics(self.cleaner.clean(history), self.addresses, self.cleaner.names)
 
+    def unbroken_minutes(self, history: DataFrame, span: TimeRange) -> DataFrame:
+        """A row for every address and every minute of ``span``, with nulls where a host was silent."""
+        first, last = math.floor(span.start.timestamp()), math.ceil(span.end.timestamp())
+        near = history.where(F.col("clock").between(first - metrics.TOLERANCE, last + metrics.TOLERANCE))
+        grid = metrics.minute_grid(self.addresses.entries.select("ip", "hostname"), span)
+        return grid.join(self.minute_rows(near).drop("hostname"), ["ip", "timestamp_ms"], "left")
+
 
 @dataclass(frozen=True)
 class SyncReport:
@@ -71,28 +80,38 @@ def sync_metrics(
     first, last = now - period, now - SETTLING_TIME
     minutes = TimeRange(first, last + timedelta.resolution).widened(_MINUTE)
     seen = history.where(F.col("clock").between(math.ceil(first.timestamp()), math.floor(last.timestamp())))
-    samples = monitored.cleaner.clean(seen)
+    names = monitored.cleaner.names
+    aligned, valid, invalid = _align_and_count(monitored.cleaner.clean(seen), names)
 
-    quality = metrics.sample_quality(samples, "metric").collect()  # one row per metric
-    rows = metrics.align_metrics(samples, monitored.addresses, monitored.cleaner.names)
+    rows = metrics.name_hosts(aligned.dropna(how="all", subset=names), monitored.addresses, names)
     rows = rows.where(minutes.contains_ms("timestamp_ms"))
     if not keep_partial_rows:
-        rows = metrics.drop_incomplete_rows(rows, [counts.metric for counts in quality])
+        rows = metrics.drop_incomplete_rows(rows, list(valid))
     new_rows = metrics.anti_join_stored(rows, index.read(minutes)).withColumn("run_no", F.lit(run_no))
 
-    report = SyncReport(
-        valid={counts.metric: counts.valid for counts in quality},
-        invalid={counts.metric: counts.invalid for counts in quality},
-        appended=index.append(new_rows) if quality else 0,
-    )
+    report = SyncReport(valid, invalid, appended=index.append(new_rows) if valid else 0)
     log.info("synced metrics up to %s into %s: %s", last, index_path, report)
     return report
 
 
+def _align_and_count(samples: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
+    """From one pass over the samples: the aligned slots, and the valid and invalid samples of each reported metric."""
+    columns = {(name, valid): f"_{name}_{valid}" for name in names for valid in (True, False)}
+    tallies = (metrics.slot_tally(*kind).alias(column) for kind, column in columns.items())
+    aligned = metrics.asof_nearest(metrics.with_slots(samples), names, *tallies)
+    aligned, sums = observed(aligned, **{column: or_else(F.sum(column), 0) for column in columns.values()})
+    aligned = write_through(aligned.drop(*columns.values()))
+    counts = dict(zip(columns, map(sums.get.get, columns.values())))
+    reported = [name for name in names if counts[name, True] or counts[name, False]]
+    return aligned, *({name: counts[name, valid] for name in reported} for valid in (True, False))
+
+
 def backfill_metrics(monitored: MonitoredHosts, history: DataFrame, index_path: str, run_no: int | None = None) -> int:
     """Append every minute of the whole history that the index lacks, complete or not; return how many."""
     index = Index.open(history.sparkSession, index_path)
-    first, last = history.agg(F.min("clock"), F.max("clock")).first()
+    first, last, absurd = history.agg(F.min("clock"), F.max("clock"), F.count_if(~metrics.is_on_calendar())).first()
+    if absurd:
+        log.warning("%d samples have a clock that no timestamp can hold, and fill no minute", absurd)
     if first is None:
         return 0
     reach = TimeRange.covering_ms((first - metrics.TOLERANCE) * 1000, (last + metrics.TOLERANCE) * 1000)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from netlens.functions.columns import or_else, recode
 from netlens.functions.numbers import decimal_number, round_exact
 from netlens.functions.text import is_filled
-from netlens.functions.times import bucket_start, epoch_ms, shift
+from netlens.functions.times import EPOCH, TimeRange, bucket_start, epoch_ms, shift
 from netlens.operators.lookup import HotKeyLookup, Lookup
 from netlens.operators.parsing import evaluated_once
 from netlens.operators.ranking import last_per_key
 from netlens.schemas import DOUBLE, LONG, TEXT, record
+from netlens.workspace import shuffle_partitions
 
 # Slots lie at second 30 of every minute and take samples up to 59 seconds away.
 SLOT_SECONDS, SLOT_OFFSET, TOLERANCE = 60, 30, 59
@@ -99,17 +100,21 @@ def _slot_at_or_before(clock: Column) -> Column:
     return clock - F.pmod(clock - SLOT_OFFSET, F.lit(SLOT_SECONDS))
 
 
+def is_on_calendar() -> Column:
+    """True for a sample whose ``clock`` a timestamp can hold. No other can fill a slot."""
+    return F.col("clock").between(-_LATEST_CLOCK, _LATEST_CLOCK)
+
+
 def with_slots(samples: DataFrame) -> DataFrame:
     """Each sample once for every ``slot`` that it could fill: the one before it and the one after."""
     before = _slot_at_or_before(F.col("clock"))
-    on_calendar = samples.where(F.col("clock").between(-_LATEST_CLOCK, _LATEST_CLOCK))
-    candidates = on_calendar.withColumn("_slot", F.explode(F.array(before, before + SLOT_SECONDS)))
+    candidates = samples.where(is_on_calendar()).withColumn("_slot", F.explode(F.array(before, before + SLOT_SECONDS)))
     near = candidates.where(F.abs(F.col("clock") - F.col("_slot")) <= TOLERANCE)
     return near.select(*samples.columns, F.timestamp_seconds("_slot").alias("slot"))
 
 
-def asof_nearest(slotted: DataFrame, names: Sequence[str] = METRIC_NAMES) -> DataFrame:
-    """One wide row per host and slot, holding the nearest sample of each metric.
+def asof_nearest(slotted: DataFrame, names: Sequence[str] = METRIC_NAMES, *further: Column) -> DataFrame:
+    """One wide row per host and slot, holding the nearest sample of each metric and any ``further`` aggregates.
 
     Offering samples to their slots turns the as-of join and the pivot into a single aggregation, which merges
     partial results and so also runs on a stream. Ties go to the later sample, then the greater item, then the
@@ -118,7 +123,13 @@ def asof_nearest(slotted: DataFrame, names: Sequence[str] = METRIC_NAMES) -> Dat
     nearness = -F.abs(F.col("clock") - F.unix_seconds("slot"))
     claim = F.struct(nearness.alias("nearness"), "clock", "itemid", "value")
     winners = (F.max(F.when(F.col("metric") == name, claim))["value"].alias(name) for name in names)
-    return slotted.groupBy("hostid", "slot").agg(*winners)
+    return slotted.groupBy("hostid", "slot").agg(*winners, *further)
+
+
+def slot_tally(name: str, valid: bool) -> Column:
+    """An aggregate over slotted samples that counts each valid, or each invalid, one of a metric in one slot only."""
+    in_own_minute = F.col("clock") >= F.unix_seconds("slot")
+    return F.count_if(in_own_minute & (F.col("metric") == name) & (F.isnotnull("value") == valid))
 
 
 def name_hosts(aligned: DataFrame, addresses: Lookup, names: Sequence[str] = METRIC_NAMES) -> DataFrame:
@@ -152,14 +163,37 @@ def anti_join_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return candidates.join(taken, ["ip", "_minute"], "left_anti").select(*rows.columns)
 
 
-def minute_grid(rows: DataFrame, names: Sequence[str] = METRIC_NAMES) -> DataFrame:
-    """Aligned rows plus a row of nulls for each minute missing between two of them, so charts show the breaks."""
-    time, step = F.col("timestamp_ms"), SLOT_SECONDS * 1000
-    following = F.lead(time).over(Window.partitionBy("ip").orderBy(time))
-    spans = rows.withColumn("_until", F.coalesce(following - step, time))
-    grid = spans.withColumn("_slot", F.explode(F.sequence(time, "_until", F.lit(step).cast("long"))))
-    values = (F.when(F.col("_slot") == time, F.col(name)).alias(name) for name in names)
-    return grid.select("ip", F.col("_slot").alias("timestamp_ms"), "hostname", *values)
+def minute_grid(addresses: DataFrame, span: TimeRange) -> DataFrame:
+    """Each row of ``addresses`` with the ``timestamp_ms`` of every slot in ``span``.
+
+    The grid is laid out day by day, so no row holds more than a day's slots and a long range spreads over all tasks.
+    """
+    step, offset = timedelta(seconds=SLOT_SECONDS), timedelta(seconds=SLOT_OFFSET)
+    first, beyond = (-((EPOCH + offset - moment) // step) for moment in (span.start, span.end))
+    per_day, day = timedelta(days=1) // step, F.col("_day")
+    days = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(beyond), F.lit(per_day)))
+    stretches = addresses.withColumn("_day", days).where(day < beyond)
+    stretches = stretches.repartition(shuffle_partitions(addresses.sparkSession))
+    slots = stretches.withColumn("_slot", F.explode(F.sequence(day, F.least(day + per_day, F.lit(beyond)) - 1)))
+    seconds = F.col("_slot") * SLOT_SECONDS + SLOT_OFFSET
+    return slots.select(*addresses.columns, (seconds * 1000).alias("timestamp_ms"))
+
+
+def trends(rows: DataFrame, bucket_minutes: Sequence[int] = (5, 60), names: Sequence[str] = METRIC_NAMES) -> DataFrame:
+    """The lowest, mean and highest value of each address and metric over its aligned rows, per bucket of each width."""
+    values = rows.unpivot(["ip", "hostname", "timestamp_ms"], list(names), "metric", "value").dropna(subset="value")
+    width = F.col("bucket_minutes").cast("long") * 60_000
+    start = F.timestamp_millis(F.col("timestamp_ms") - F.pmod("timestamp_ms", width)).alias("bucket_start")
+    return (
+        values.withColumn("bucket_minutes", F.explode(F.lit(sorted(set(bucket_minutes)))))
+        .groupBy("ip", "metric", "bucket_minutes", start, "hostname")
+        .agg(
+            F.count("*").alias("slots"),
+            F.min("value").alias("min_value"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+        )
+    )
 
 
 def coverage_gaps(samples: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netlens.functions.times import TimeRange
 from netlens.jobs.metric_load import load_metric_files, read_metric_batches
 from netlens.jobs.metric_sync import MonitoredHosts, backfill_metrics, sync_metrics
 from netlens.operators import metrics
@@ -62,9 +63,17 @@ def metric_minute_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitored(spark, data_dir).minute_rows(_history(spark, data_dir))
 
 
-def metric_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's unbroken series of minutes from its first to its last, with nulls during outages."""
-    return metrics.minute_grid(metric_minute_align(spark, data_dir))
+def metric_minute_grid(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, lookback: timedelta = timedelta(minutes=75)
+) -> DataFrame:
+    """Every minute of the ``lookback``, and the one that begins now, for every monitored address; outages are null."""
+    span = TimeRange(now - lookback, now + timedelta(minutes=1))
+    return _monitored(spark, data_dir).unbroken_minutes(_history(spark, data_dir), span)
+
+
+def metric_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each address's lowest, mean and highest value of each metric, per five minutes and per hour."""
+    return metrics.trends(metric_minute_align(spark, data_dir))
 
 
 def metric_sync(

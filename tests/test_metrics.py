@@ -3,14 +3,14 @@ from datetime import timedelta
 
 import pytest
 
-from netlens.functions.times import epoch_ms
+from netlens.functions.times import TimeRange, epoch_ms
 from netlens.jobs.metric_load import LoadReport, load_metric_files, set_aside_of
 from netlens.jobs.metric_sync import MonitoredHosts, backfill_metrics, sync_metrics
 from netlens.operators.metrics import METRIC_INDEX, Metric
 from netlens.plans import AS_OF
 from netlens.schemas import HISTORY, HOSTS, ITEMS
 from netlens.sources.index import Index
-from tests.support import data_files, dicts, keyed, table
+from tests.support import ago, data_files, dicts, keyed, table
 
 SLOT = int(AS_OF.timestamp()) - 570
 PING_A, CPU_A, PING_B, FAN_A = 1, 2, 3, 4
@@ -50,6 +50,22 @@ def test_a_slot_takes_its_nearest_sample(spark, samples, by_slot):
     assert keyed(rows, "timestamp_ms", "response_time") == {(SLOT + after) * 1000: v for after, v in by_slot.items()}
 
 
+def test_the_grid_shows_silent_hosts_and_outages_that_last_until_now(spark):
+    samples = history(spark, (PING_A, -SLOT, "9"), (PING_A, -119, "1"), (PING_A, 60, "2"))
+    grid = monitored(spark).unbroken_minutes(samples, TimeRange(ago(seconds=630), AS_OF))
+    slots = [(SLOT + 60 * minute) * 1000 for minute in range(-1, 10)]
+    wanted = dict.fromkeys(slots) | {slots[0]: 1000, slots[2]: 2000}
+    assert keyed(grid.where("ip = '10.0.0.1'"), "timestamp_ms", "response_time") == wanted
+    assert keyed(grid.where("ip = '10.0.0.2'"), "timestamp_ms", "response_time") == dict.fromkeys(slots)
+
+
+@pytest.mark.parametrize(("seconds", "minutes"), [(0, 0), (59, 0), (60, 1), (86_400, 1440), (400_000, 6666)])
+def test_the_grid_has_a_row_for_each_address_and_minute(spark, seconds, minutes):
+    span = TimeRange.before(ago(seconds=30), timedelta(seconds=seconds))
+    rows = dicts(monitored(spark).unbroken_minutes(history(spark), span))
+    assert len(rows) == len({(row["ip"], row["timestamp_ms"]) for row in rows}) == 2 * minutes
+
+
 def test_a_sync_waits_for_complete_rows_and_never_repeats_a_minute(spark, index):
     hosts = monitored(spark)
     first = [(PING_A, 0, "1"), (CPU_A, 0, "50"), (PING_B, 0, "1"), (PING_A, 60, "1"), (CPU_A, 61, "101")]
@@ -84,11 +100,11 @@ def test_a_backfill_respects_rows_stored_at_any_second(spark, index):
     assert [backfill_metrics(hosts, samples, index.path) for _ in range(2)] == [1, 0]
 
 
-def test_absurd_times_do_not_stop_a_backfill(spark, index):
+def test_absurd_times_do_not_stop_a_backfill(spark, index, caplog):
     index.append(table(spark, METRIC_INDEX, [{"ip": "10.0.0.1", "timestamp_ms": 2**62}]))
     samples = history(spark, (PING_A, 0, "1"), (PING_A, 2**62, "1"), (PING_A, -(2**62), "1"))
     assert backfill_metrics(monitored(spark), samples, index.path) == 1
-    assert index.read().count() == 2
+    assert index.read().count() == 2 and "2 samples have a clock" in caplog.text
 
 
 def test_plain_files_are_loaded_and_bad_ones_set_aside(spark, index, tmp_path):
