@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -11,13 +13,17 @@ from netlens.functions.columns import all_of, or_else
 from netlens.functions.numbers import whole_number
 from netlens.functions.text import empty_to_null, is_filled
 from netlens.operators.lookup import HotKeyLookup, Lookup
+from netlens.operators.parsing import evaluated_once
 from netlens.schemas import BOOLEAN, INT, record
 
 CONVERSATION = ("client_ip", "server_ip", "server_port", "protocol")
 
 _CONDITIONS = ("client_cidr", "server_cidr", "port_from", "port_to", "protocol")
 _SHAPE = record(client_len=INT, server_len=INT, single_port=BOOLEAN)
+_KEYS = ("client_key", "server_key", "port_key")
 _ANY = -1
+# One stage can take about this many joins before its generated code grows too large.
+_MOST_JOINS = 32
 
 
 class ProfileMatcher:
@@ -30,11 +36,35 @@ class ProfileMatcher:
     """
 
     def __init__(self, profiles: DataFrame) -> None:
-        self._rules = Lookup(_readable_rules(profiles), ["client_key", "server_key", "port_key"])
+        self._rules = Lookup(_readable_rules(profiles), _KEYS)
         self._shapes_json = self._rules.entries.agg(F.to_json(F.collect_set("shape"))).first()[0]
 
     def with_profile_names(self, flows: DataFrame) -> DataFrame:
         """Add the sorted ``profile_names`` that match, and the ``strict_names`` of those without a wildcard."""
+        shapes = json.loads(self._shapes_json)
+        if self._rules.fits_broadcast and 0 < len(shapes) <= _MOST_JOINS:
+            return self._named_in_place(flows, shapes)
+        return self._named_by_conversation(flows)
+
+    def _named_in_place(self, flows: DataFrame, shapes: list[dict]) -> DataFrame:
+        """Look up each shape's rules in one shared broadcast, so that no flow is copied or shuffled."""
+        rule = F.struct("name", "strict", "port_from", "port_to", "protocol")
+        by_key = Lookup(self._rules.entries.groupBy(*_KEYS).agg(F.collect_list(rule).alias("rules")), _KEYS)
+        rows = evaluated_once(flows, _client=ip.ip_number("client_ip"), _server=ip.ip_number("server_ip"))
+        for place, shape in enumerate(shapes):
+            known = {name: F.lit(shape.get(name)).cast(_SHAPE[name].dataType) for name in _SHAPE.names}
+            keys = _keys(known, F.col("_client"), F.col("_server"), F.col("server_port"))
+            rows = by_key.attach(rows, list(keys.values()), prefix=f"_{place}_")
+        candidates = F.concat(*(F.coalesce(f"_{place}_rules", F.array()) for place in range(len(shapes))))
+        rows = rows.withColumn("_matches", F.filter(candidates, _accepts))
+        strict = F.filter("_matches", lambda match: match["strict"])
+        return rows.select(
+            *flows.columns,
+            F.sort_array(F.array_distinct("_matches.name")).alias("profile_names"),
+            F.sort_array(F.array_distinct(strict["name"])).alias("strict_names"),
+        )
+
+    def _named_by_conversation(self, flows: DataFrame) -> DataFrame:
         name = F.col("_rule_name")
         names = (
             self._probe(flows.select(*CONVERSATION).distinct(), "inner")
@@ -56,24 +86,62 @@ class ProfileMatcher:
         probes = self._probe(conversations, "left").where(hit | (or_else("_shape_no", 0) == 0))
         return probes.groupBy(*conversations.columns).agg(F.bool_or(hit).alias("allowed"))
 
+    def matches(self, conversations: DataFrame) -> DataFrame:
+        """Each row once for every rule that matches it, with that rule's name as ``profile``."""
+        return self._probe(conversations, "inner").select(*conversations.columns, F.col("_rule_name").alias("profile"))
+
     def _probe(self, conversations: DataFrame, how: str) -> DataFrame:
         numbers = {"_client": ip.ip_number("client_ip"), "_server": ip.ip_number("server_ip")}
         shapes = F.from_json(F.lit(self._shapes_json), ArrayType(_SHAPE))
         probes = conversations.withColumns(numbers).select("*", F.posexplode_outer(shapes).alias("_shape_no", "_shape"))
-        port = F.col("server_port")
-        rest = all_of(
-            F.col(bound).isNull() | accepts
-            for bound, accepts in (
-                ("_rule_port_from", port >= F.col("_rule_port_from")),
-                ("_rule_port_to", port <= F.col("_rule_port_to")),
-                ("_rule_protocol", F.col("protocol") == F.col("_rule_protocol")),
-            )
-        )
-        keys = _keys(F.col("_shape"), F.col("_client"), F.col("_server"), port)
+        rest = _accepts({name: F.col(f"_rule_{name}") for name in ("port_from", "port_to", "protocol")})
+        keys = _keys(F.col("_shape"), F.col("_client"), F.col("_server"), F.col("server_port"))
         return self._rules.attach(probes, list(keys.values()), how, prefix="_rule_", provided=rest)
 
 
-def _keys(shape: Column, client: Column, server: Column, port: Column) -> dict[str, Column]:
+def audit_profiles(flows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """How much traffic each stored rule (``row_no``) allows, how much of it no other rule does, and its ``status``.
+
+    A rule is ``unreadable``, ``unused`` without traffic, ``redundant`` if others allow all its traffic, or ``needed``.
+    Redundant rules may cover for each other, so remove them one at a time. Flows shrink to conversations before they
+    are matched.
+    """
+    rules = profiles.where(is_filled("name")).withColumn("profile", F.col("row_no").cast("string"))
+    conversations = flows.groupBy(*CONVERSATION).agg(F.count("*").alias("rows"), F.max("ts").alias("last_ts"))
+    matches = ProfileMatcher(rules.withColumn("name", F.col("profile"))).matches(conversations)
+    usage = (
+        matches.withColumn("is_sole", F.count("*").over(Window.partitionBy(*CONVERSATION)) == 1)
+        .groupBy("profile")
+        .agg(
+            F.sum("rows").alias("flow_rows"),
+            F.sum(F.when(F.col("is_sole"), F.col("rows"))).alias("sole_rows"),
+            F.count_distinct(empty_to_null("client_ip")).alias("client_count"),
+            F.count_distinct(empty_to_null("server_ip")).alias("server_count"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )
+    status = (
+        F.when(~_is_readable(), "unreadable")
+        .when(F.col("flow_rows") == 0, "unused")
+        .when(F.col("sole_rows") == 0, "redundant")
+        .otherwise("needed")
+    )
+    audited = rules.join(usage, "profile", "left").fillna(0)
+    return audited.select("row_no", "name", *usage.columns[1:], status.alias("status"))
+
+
+def _accepts(rule: Column | dict[str, Column]) -> Column:
+    """Whether a rule's port bounds and protocol accept the row."""
+    port = F.col("server_port")
+    tests = {
+        "port_from": port >= rule["port_from"],
+        "port_to": port <= rule["port_to"],
+        "protocol": F.col("protocol") == rule["protocol"],
+    }
+    return all_of(rule[condition].isNull() | holds for condition, holds in tests.items())
+
+
+def _keys(shape: Column | dict[str, Column], client: Column, server: Column, port: Column) -> dict[str, Column]:
     """The join keys of a rule or a conversation under a shape. What a shape leaves open gets a fixed key."""
 
     def prefix(address: Column, length: Column) -> Column:
@@ -86,16 +154,20 @@ def _keys(shape: Column, client: Column, server: Column, port: Column) -> dict[s
     }
 
 
-def _readable_rules(profiles: DataFrame) -> DataFrame:
+def _is_readable() -> Column:
     readable = [~is_filled(name) | ip.is_cidr(name) for name in ("client_cidr", "server_cidr")]
     readable += [~is_filled(name) | whole_number(name).isNotNull() for name in ("port_from", "port_to")]
+    return all_of(readable)
+
+
+def _readable_rules(profiles: DataFrame) -> DataFrame:
     lowest, highest = (whole_number(name).cast("int") for name in ("port_from", "port_to"))
     shape = F.struct(
         ip.cidr_length("client_cidr").alias("client_len"),
         ip.cidr_length("server_cidr").alias("server_len"),
         or_else(lowest == highest, False).alias("single_port"),
     )
-    rules = profiles.where(is_filled("name") & all_of(readable)).select(
+    rules = profiles.where(is_filled("name") & _is_readable()).select(
         "name",
         all_of(map(is_filled, _CONDITIONS)).alias("strict"),
         shape.alias("shape"),

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from netlens.functions import ip
 from netlens.functions.text import is_filled
 from netlens.functions.times import utc_date
+from netlens.operators.lookup import HotKeyLookup
 from netlens.operators.profiles import CONVERSATION, ProfileMatcher
 from netlens.operators.ranking import top_rows
 from netlens.operators.subnets import Privacy, SubnetMatcher, outermost_networks
 from netlens.workspace import checkpoint, observed
 
+PAIRS_PER_FLOW = 256
+
 _SIDES = ("client", "server")
 _UNLISTED_ZONE_LENGTH = 16
 _LAST_PORT = 65535
+# The client and server prefix lengths at which traffic is cut into ever smaller cells. Servers are narrowed first.
+_LEVELS = ((0, 0), (16, 16), (16, 24), (16, 32), (20, 32), (24, 32), (28, 32), (32, 32))
+_BETWEEN = ("client_zone", "server_zone", "protocol")
+_CELL = (*_BETWEEN, "port_run", "level", "client_cell", "server_cell")
 
 
 def recurring_unmatched(flows: DataFrame, profiles: ProfileMatcher, min_days: int) -> DataFrame:
@@ -40,14 +47,18 @@ def suggest_profiles(
     limit: int = 25,
     min_days: int = 3,
     widest_zone: int = 12,
+    pairs_per_flow: float = PAIRS_PER_FLOW,
 ) -> DataFrame:
     """The ``limit`` rules without wildcards that would allow the most recurring unmatched flows.
 
     A rule never spans zones, which are the lookup's outermost subnets no wider than ``widest_zone``, or /16s for
-    addresses outside them. Between two zones, adjacent ports of a protocol share a rule, and each side is then
-    narrowed to the smallest network that holds the addresses actually seen. ``flow_share`` is the rule's part of
-    all recurring unmatched flows. Regular is not the same as wanted: ``from_public`` marks the rules that would
-    admit public clients, which deserve the closest look.
+    addresses outside them. Between two zones, adjacent ports of a protocol share a rule, and each side is the
+    smallest network that holds the addresses actually seen. A rule may open at most ``pairs_per_flow`` of its
+    ``address_pairs`` for each flow that it covers; traffic that is too scattered for that is split by address until
+    its parts qualify, so the rules never overlap.
+
+    ``flow_share`` is the rule's part of all recurring unmatched flows. Regular is not the same as wanted:
+    ``from_public`` marks the rules with public clients, which deserve the closest look.
     """
     subnets = subnet_lookup.where(ip.cidr_length("cidr").between(widest_zone, ip.ADDRESS_BITS - 1))
     zones = SubnetMatcher(outermost_networks(subnets), ["cidr"])
@@ -57,36 +68,54 @@ def suggest_profiles(
         zone = F.coalesce(f"{side}_cidr", ip.cidr_text(ip.network_of(side, length), length))
         conversations = zones.attach(conversations, f"{side}_ip", f"{side}_").withColumn(f"{side}_zone", zone)
 
-    between = ["client_zone", "server_zone", "protocol"]
-    per_port = conversations.groupBy(*between, "server_port").agg(
-        F.sum("flow_rows").alias("flow_rows"),
-        F.count("*").alias("conversations"),
-        F.bool_or(~F.col("private")).alias("from_public"),
-        *(F.min(side).alias(f"lowest_{side}") for side in _SIDES),
-        *(F.max(side).alias(f"highest_{side}") for side in _SIDES),
+    conversations, total = observed(conversations, flow_rows=F.sum("flow_rows"))
+    candidates = _candidate_rules(_with_port_runs(checkpoint(conversations)))
+    rules = _outermost(checkpoint(candidates.where(F.col("address_pairs") <= pairs_per_flow * F.col("flow_rows"))))
+
+    conditions = ["client_cidr", "server_cidr", "port_from", "port_to", "protocol"]
+    name = F.format_string("%s %d from %s to %s", "protocol", "port_from", "client_cidr", "server_cidr")
+    named = rules.select(name.alias("name"), *conditions, "from_public", "address_pairs", "conversations", "flow_rows")
+    best = top_rows(named, [F.desc("flow_rows"), "address_pairs", *conditions], limit)
+    return best.withColumn("flow_share", F.col("flow_rows") / (total.get["flow_rows"] or 1))
+
+
+def _with_port_runs(conversations: DataFrame) -> DataFrame:
+    """Add ``port_run``, which is equal for adjacent ports between two zones."""
+    ports = conversations.select(*_BETWEEN, "server_port").distinct()
+    run = F.col("server_port") - F.row_number().over(Window.partitionBy(*_BETWEEN).orderBy("server_port"))
+    return HotKeyLookup(ports.withColumn("port_run", run), ports.columns).attach(conversations, how="inner")
+
+
+def _cells(client: str, server: str) -> Column:
+    """A generator of the cell at each level that holds a pair of addresses."""
+    cells = (
+        F.struct(F.lit(level), ip.network_of(client, F.lit(client_length)), ip.network_of(server, F.lit(server_length)))
+        for level, (client_length, server_length) in enumerate(_LEVELS)
     )
-    port_run = F.col("server_port") - F.row_number().over(Window.partitionBy(*between).orderBy("server_port"))
-    rules = (
-        per_port.withColumn("port_run", port_run)
-        .groupBy(*between, "port_run")
+    return F.inline(F.array(*cells))
+
+
+def _candidate_rules(conversations: DataFrame) -> DataFrame:
+    """The tightest rule for the traffic of every cell."""
+    lengths = {side: ip.shared_prefix_length(F.min(side), F.max(side)) for side in _SIDES}
+    networks = {side: ip.cidr_text(ip.network_of(F.min(side), length), length) for side, length in lengths.items()}
+    return (
+        conversations.select("*", _cells(*_SIDES).alias(*_CELL[-3:]))
+        .groupBy(*_CELL)
         .agg(
-            *(_tightest_network(side).alias(f"{side}_cidr") for side in _SIDES),
+            *(network.alias(f"{side}_cidr") for side, network in networks.items()),
+            F.try_multiply(*map(ip.network_size, lengths.values())).alias("address_pairs"),
             F.min("server_port").alias("port_from"),
             F.max("server_port").alias("port_to"),
             F.sum("flow_rows").alias("flow_rows"),
-            F.sum("conversations").alias("conversations"),
-            F.bool_or("from_public").alias("from_public"),
+            F.count("*").alias("conversations"),
+            F.bool_or(~F.col("private")).alias("from_public"),
         )
     )
-    rules, total = observed(rules, flow_rows=F.sum("flow_rows"))
-    conditions = ["client_cidr", "server_cidr", "port_from", "port_to", "protocol"]
-    name = F.format_string("%s %d from %s to %s", "protocol", "port_from", "client_cidr", "server_cidr")
-    named = checkpoint(rules).select(name.alias("name"), *conditions, "from_public", "conversations", "flow_rows")
-    best = top_rows(named, [F.desc("flow_rows"), *conditions], limit)
-    return best.withColumn("flow_share", F.col("flow_rows") / (total.get["flow_rows"] or 1))
 
 
-def _tightest_network(side: str) -> Column:
-    lowest = F.min(f"lowest_{side}")
-    length = ip.shared_prefix_length(lowest, F.max(f"highest_{side}"))
-    return ip.cidr_text(ip.network_of(lowest, length), length)
+def _outermost(rules: DataFrame) -> DataFrame:
+    """The rules whose cell lies in that of no other."""
+    around = rules.select(F.struct(*_CELL).alias("own"), *_CELL[:-3], _cells(*_CELL[-2:]).alias(*_CELL[-3:]))
+    inner = HotKeyLookup(rules.select(*_CELL), _CELL).matching(around.where(F.col("level") < F.col("own.level")))
+    return rules.join(inner.select("own.*"), list(_CELL), "left_anti")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from netlens.jobs.server_summaries import estimate_peers, label_servers
 from netlens.operators import sketches, traffic
-from netlens.operators.profiles import CONVERSATION, ProfileMatcher
+from netlens.operators.profiles import CONVERSATION, ProfileMatcher, audit_profiles
 from netlens.operators.subnets import Privacy, SubnetMatcher, traffic_rollup
-from netlens.operators.suggestions import suggest_profiles
+from netlens.operators.suggestions import PAIRS_PER_FLOW, suggest_profiles
 from netlens.plans import AS_OF
 from netlens.sources import stored_lookups
 from netlens.sources.tables import read_table
@@ -93,6 +93,15 @@ def server_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_servers(_flows(spark, data_dir), f"{new_folder(spark, 'roles')}/model.json")
 
 
-def traffic_profile_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 new profiles that would allow the most recurring flows that no profile allows now."""
-    return suggest_profiles(_flows(spark, data_dir), _profiles(spark, data_dir), _lookup(spark, data_dir))
+def traffic_profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored profile with the traffic that it allows, as unreadable, unused, redundant or needed."""
+    profiles = stored_lookups.traffic_profiles(read_table(spark, data_dir, "lookup_rows"))
+    return audit_profiles(_flows(spark, data_dir), profiles)
+
+
+def traffic_profile_suggestions(
+    spark: SparkSession, data_dir: str, pairs_per_flow: float = PAIRS_PER_FLOW
+) -> DataFrame:
+    """The 25 narrow new profiles that would allow the most recurring flows that no profile allows now."""
+    flows, profiles = _flows(spark, data_dir), _profiles(spark, data_dir)
+    return suggest_profiles(flows, profiles, _lookup(spark, data_dir), pairs_per_flow=pairs_per_flow)

@@ -30,9 +30,9 @@ def applications(lookup_rows: DataFrame) -> DataFrame:
 
 
 def traffic_profiles(lookup_rows: DataFrame) -> DataFrame:
-    """``(name, client_cidr, server_cidr, port_from, port_to, protocol)`` as written; empty means any."""
+    """``(row_no, name, client_cidr, server_cidr, port_from, port_to, protocol)`` as written; empty means any."""
     names = ("name", "client_cidr", "server_cidr", "port_from", "port_to", "protocol")
-    return _cells(lookup_rows, "profiles", *names).select(*names)
+    return _cells(lookup_rows, "profiles", *names).select("row_no", *names)
 
 
 def alert_routes(lookup_rows: DataFrame) -> DataFrame:
