@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
 from netlens.operators import roles, sketches
+from netlens.operators.ranking import last_per_key
 from netlens.schemas import DATE, LONG, TEXT, record
 from netlens.sources import files
 from netlens.sources.ledger import Ledger
@@ -28,15 +29,16 @@ def label_servers(flows: DataFrame, model_path: str) -> DataFrame:
 
 
 def peer_sketch_table(spark: SparkSession, path: str) -> Ledger:
-    """The table of daily sketches that ``estimate_peers`` fills."""
-    return Ledger(spark, path, PEER_SKETCHES, ["flow_day", "server_ip"])
+    """The table of daily sketches that ``estimate_peers`` fills. A day's revisions differ in their ``flow_rows``."""
+    return Ledger(spark, path, PEER_SKETCHES, ["flow_day", "server_ip", "flow_rows"])
 
 
 def estimate_peers(flows: DataFrame, sketches_path: str) -> DataFrame:
-    """Store a sketch for each server and day that has none, and estimate distinct clients from all stored sketches.
+    """Sketch each server's days in ``flows``, and estimate its distinct clients from all stored sketches.
 
-    A stored sketch is final, so ``flows`` should hold whole days. Days that have since left the flow table still count.
+    The revision of a day that covers the most flows counts. So a later run corrects a day with its late flows, an
+    unchanged day is not stored again, and a day that has since left the flow table, wholly or in part, still counts.
     """
     stored = peer_sketch_table(flows.sparkSession, sketches_path)
     stored.append_missing(sketches.daily_peer_sketches(flows))
-    return sketches.peer_estimates(stored.read())
+    return sketches.peer_estimates(last_per_key(stored.read(), ["server_ip", "flow_day"], ["flow_rows"]))

@@ -3,21 +3,21 @@
 from __future__ import annotations
 
 import json
+import math
+from collections import defaultdict
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else
 from netlens.operators.parsing import evaluated_once
 from netlens.operators.traffic import SERVICE, is_service
+from netlens.sources.tables import spread
 from netlens.workspace import checkpoint
 
-_SEED_SAMPLE = 2048
-_SEED_TRIES = 24
-_MAX_PASSES = 30
-_TOLERANCE = 0.005
+Means = list[list[float]]
+
 _MAX_SQUARED_DISTANCE = 2.0
 
 
@@ -26,11 +26,11 @@ class RoleModel:
     """The common ports and each role's mean mix: one share per common port and a last one for all others."""
 
     ports: list[int]
-    means: list[list[float]]
+    means: Means
 
     def label(self, port_counts: DataFrame) -> DataFrame:
         """``(server_ip, flow_rows, top_port, role)``, the role being the one with the nearest mean mix."""
-        servers = _with_nearest(_mixes(port_counts, self.ports), self.means)
+        servers = _with_nearest(_mixes(port_counts, self.ports), [self.means])
         return servers.select("server_ip", "flow_rows", "top_port", "role")
 
 
@@ -39,12 +39,20 @@ def count_ports(flows: DataFrame) -> DataFrame:
     return checkpoint(flows.where(is_service()).groupBy(*SERVICE).count())
 
 
-def learn_roles(port_counts: DataFrame, roles: int = 8, common_ports: int = 20, seed: int = 1) -> RoleModel:
+def learn_roles(
+    port_counts: DataFrame,
+    roles: int = 8,
+    common_ports: int = 20,
+    seed: int = 1,
+    starts: int = 24,
+    tolerance: float = 0.005,
+) -> RoleModel:
     """Fit k-means to the servers' port mixes.
 
     Many servers share a mix, so the distinct mixes are clustered with weights. Mixes pile up in a few corners,
-    where a single start often settles badly; many starts are therefore tried on a sample of bounded size. The
-    best one is then improved by Lloyd's algorithm over all mixes, each pass being one aggregation.
+    where a single start often settles badly, so several k-means++ ``starts`` run side by side: each step of all of
+    them is one aggregation over all mixes. A run goes on until a step gains less than ``tolerance`` of its cost, and
+    the cheapest run wins.
     """
     busiest = port_counts.groupBy("server_port").agg(F.sum("count").alias("count"))
     ports = [row.server_port for row in busiest.orderBy(F.desc("count"), "server_port").limit(common_ports).collect()]
@@ -52,14 +60,13 @@ def learn_roles(port_counts: DataFrame, roles: int = 8, common_ports: int = 20,
         return RoleModel([], [])
 
     mixes = checkpoint(_mixes(port_counts, ports).groupBy("mix").agg(F.count("*").alias("servers")))
-    means, cost = _best_start(*_priority_sample(mixes, seed), roles, seed), np.inf
-    for _ in range(_MAX_PASSES):
-        previous_means, previous_cost = means, cost
-        means, cost = _lloyd_pass(mixes, means)
-        settled = means.shape == previous_means.shape and np.allclose(means, previous_means, rtol=0, atol=1e-9)
-        if settled or previous_cost - cost <= _TOLERANCE * cost:
-            break
-    return RoleModel(ports, means.tolist())
+    mixes = checkpoint(spread(mixes))
+    running, settled = [(math.inf, means) for means in _far_apart(mixes, roles, starts, seed)], []
+    while running:
+        before, running = running, []
+        for (old_cost, _), (cost, means) in zip(before, _lloyd_pass(mixes, [means for _, means in before])):
+            (running if old_cost - cost > tolerance * cost else settled).append((cost, means))
+    return RoleModel(ports, min(settled, key=lambda run: round(run[0], 6))[1])
 
 
 def _mixes(port_counts: DataFrame, ports: list[int]) -> DataFrame:
@@ -73,61 +80,41 @@ def _mixes(port_counts: DataFrame, ports: list[int]) -> DataFrame:
     )
 
 
-def _with_nearest(mixes: DataFrame, means: list[list[float]]) -> DataFrame:
+def _with_nearest(mixes: DataFrame, runs: list[Means]) -> DataFrame:
+    """Each mix once per ``run``, with the ``role`` of that run's nearest mean and its squared ``distance``."""
+
     def squared_distance(mean: Column) -> Column:
         squares = F.zip_with("mix", mean, lambda own, other: (own - other) * (own - other))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    centres = F.from_json(F.lit(json.dumps(means)), "array<array<double>>")
-    measured = evaluated_once(mixes, distances=F.transform(centres, squared_distance))
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(runs)), "array<array<array<double>>>")).alias("run", "means")
+    measured = evaluated_once(mixes.select("*", listed), distances=F.transform("means", squared_distance))
     least = F.array_min("distances")
     return measured.withColumns({"distance": least, "role": (F.array_position("distances", least) - 1).cast("int")})
 
 
-def _lloyd_pass(mixes: DataFrame, means: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the servers nearest to each of ``means``, and the cost of that assignment."""
-    weight = F.col("servers")
-    mean = F.array(*(F.sum(F.col("mix")[place] * weight) / F.sum(weight) for place in range(means.shape[1])))
-    groups = _with_nearest(mixes, means.tolist()).groupBy("role")
-    rows = sorted(groups.agg(mean.alias("mean"), F.sum(F.col("distance") * weight).alias("cost")).collect())
-    return np.array([row.mean for row in rows]), sum(row.cost for row in rows)
-
-
-def _priority_sample(mixes: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A bounded sample of mixes with weights that stand for all (Duffield, Lund and Thorup, 2007)."""
-    uniform = (F.pmod(F.xxhash64("mix", F.lit(seed)), F.lit(2**32)) + 1) / 2**32
-    ranked = mixes.withColumn("priority", F.col("servers") / uniform).orderBy(F.desc("priority"), "mix")
-    rows = ranked.limit(_SEED_SAMPLE + 1).collect()
-    threshold = rows.pop().priority if len(rows) > _SEED_SAMPLE else 0
-    return np.array([row.mix for row in rows]), np.array([max(row.servers, threshold) for row in rows], float)
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, roles: int, seed: int) -> np.ndarray:
-    """The means of the cheapest of several weighted k-means++ runs on the sample."""
-    if len(points) <= roles:
-        return points
-    random = np.random.default_rng(seed)
-    runs = (_settle(points, weights, _far_apart(points, weights, roles, random)) for _ in range(_SEED_TRIES))
-    return min(runs, key=lambda run: run[1])[0]
-
-
-def _far_apart(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Points drawn one by one, each with a chance in proportion to its squared distance from those before."""
-    drawn, nearest = [], np.full(len(points), _MAX_SQUARED_DISTANCE)
-    while len(drawn) < count:
-        chances = weights * nearest
-        drawn.append(random.choice(points, p=chances / chances.sum()))
-        nearest = np.minimum(nearest, ((points - drawn[-1]) ** 2).sum(axis=1))
-    return np.array(drawn)
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, float]:
-    cost = np.inf
-    for _ in range(_MAX_PASSES):
-        labels = ((means**2).sum(axis=1) - 2 * np.einsum("pd,md->pm", points, means)).argmin(axis=1)
-        for role in np.unique(labels):
-            means[role] = np.average(points[labels == role], axis=0, weights=weights[labels == role])
-        previous_cost, cost = cost, (weights * ((points - means[labels]) ** 2).sum(axis=1)).sum()
-        if cost >= previous_cost:
-            break
-    return means, cost
+def _far_apart(mixes: DataFrame, count: int, starts: int, seed: int) -> list[Means]:
+    """For each run, mixes drawn one by one, with chances in proportion to their squared distance from those before.
+
+    Every mix draws an exponential waiting time at the rate of its chance, and the shortest wins.
+    """
+    runs: list[Means] = [[] for _ in range(starts)]
+    for turn in range(count):
+        uniform = (F.pmod(F.xxhash64("mix", "run", F.lit(seed), F.lit(turn)), F.lit(2**53)) + 1) / 2**53
+        chance = F.col("servers") * or_else("distance", _MAX_SQUARED_DISTANCE)
+        candidates = _with_nearest(mixes, runs).where(chance > 0)
+        for run, mix in candidates.groupBy("run").agg(F.min_by("mix", -F.log(uniform) / chance)).collect():
+            runs[run].append(mix)
+    return runs
+
+
+def _lloyd_pass(mixes: DataFrame, runs: list[Means]) -> list[tuple[float, Means]]:
+    """For each run, the cost of giving every server its nearest mean, and the means of the groups so formed."""
+    shares = (f"sum(mix[{place}] * servers) / sum(servers)" for place in range(len(runs[0][0])))
+    groups = _with_nearest(mixes, runs).groupBy("run", "role")
+    rows = groups.agg(F.expr(f"array({', '.join(shares)})"), F.sum(F.col("distance") * F.col("servers"))).collect()
+    costs, means = defaultdict(float), defaultdict(list)
+    for run, _, mean, cost in sorted(rows):
+        costs[run] += cost
+        means[run].append(mean)
+    return list(zip(costs.values(), means.values()))

@@ -16,6 +16,8 @@ FEATURES = ("rule", "rule_type", "severity", "level", "client_net", "server_net"
 _LEADING_PART = r"\A[^.:]*"
 _HASH_BUCKETS = 2**16
 _SCORE_STEPS = 10_000
+# The penalty makes the problem strictly convex, so the fit always ends at its tolerance and needs no other limit.
+_TO_TOLERANCE = {"tol": 1e-6, "maxIter": 2**31 - 1}
 
 
 def describe_alerts(alerts: DataFrame) -> DataFrame:
@@ -53,7 +55,7 @@ def train_model(described: DataFrame, prior_strength: float = 2.0) -> LogisticRe
     combinations, total = observed(examples.groupBy(*FEATURES, "label").count(), examples=F.sum("count"))
     training = _hashed(checkpoint(combinations))
     penalty = prior_strength / total.get["examples"]
-    return LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=15).fit(training)
+    return LogisticRegression(weightCol="count", regParam=penalty, standardization=False, **_TO_TOLERANCE).fit(training)
 
 
 def score_alerts(described: DataFrame, model: LogisticRegressionModel) -> DataFrame:

@@ -1,9 +1,11 @@
 """Sketches and models, held to their error bounds against exact answers."""
 
 import json
+import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from ipaddress import ip_network
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -12,9 +14,8 @@ from pyspark.sql import functions as F
 
 from netlens.jobs.alert_triage import triage_alerts
 from netlens.jobs.server_summaries import estimate_peers, label_servers
-from netlens.operators import roles
 from netlens.plans import alerting, flows, metrics
-from netlens.schemas import ALERTS
+from netlens.schemas import ALERTS, FLOWS
 from netlens.sources.tables import read_table
 from tests.support import ago, assert_same, configured, dicts, expected, keyed, stored, table, write_tables
 
@@ -40,6 +41,15 @@ def test_sketches_outlive_their_flows(spark, awkward_data, tmp_path):
     assert_same(estimate_peers(latest_days, path), flows.approx_server_peers(spark, awkward_data))
 
 
+def test_late_flows_correct_a_stored_day(spark, tmp_path):
+    def run(first, end):
+        rows = ({"ts": ago(hours=5), "client_ip": f"c{n}", "server_ip": "s"} for n in range(first, end))
+        estimates = estimate_peers(table(spark, FLOWS, rows), str(tmp_path / "sketches"))
+        return {(row["flow_rows"], row["client_estimate"]) for row in dicts(estimates)}
+
+    assert [run(0, 10), run(0, 100), run(0, 100), run(60, 100)] == [{(10, 10)}] + [{(100, 100)}] * 3
+
+
 def test_heavy_services_are_found_among_more_than_the_sketch_tracks(spark, sample_data, tmp_path):
     noise = [{"flow_id": -n, "ts": ago(), "server_ip": f"scan {n % 900}", "server_port": n} for n in range(60_000)]
     data_dir = write_tables(tmp_path, flows=stored(sample_data, "flows") + noise)
@@ -111,9 +121,13 @@ def test_roles_are_as_tight_as_the_best_of_ten_plain_runs(spark, any_data):
     assert_roles_are_good(spark, any_data)
 
 
-def test_roles_stay_tight_when_the_start_sees_only_some_mixes(spark, sample_data, monkeypatch):
-    monkeypatch.setattr(roles, "_SEED_SAMPLE", 128)
-    assert_roles_are_good(spark, sample_data)
+def test_roles_stay_tight_among_thousands_of_mixes(spark, tmp_path):
+    random = np.random.default_rng(1)
+    habits = random.dirichlet(np.full(24, 0.3), size=10)
+    served = [random.choice(24, size=12, p=habits[server % 10]) for server in range(3000)]
+    assert len({tuple(sorted(ports)) for ports in served}) > 2500
+    rows = [{"server_ip": f"s{server}", "server_port": port} for server, ports in enumerate(served) for port in ports]
+    assert_roles_are_good(spark, write_tables(tmp_path, flows=rows))
 
 
 def test_saved_roles_label_new_servers_like_their_twins(spark, sample_data, tmp_path):
@@ -183,16 +197,31 @@ def test_suggestions_take_regular_traffic_and_leave_scans(spark, tmp_path):
     )
     rules = flows.traffic_profile_suggestions(spark, data_dir).orderBy("position").drop("name", "position")
     assert [tuple(rule) for rule in rules.collect()] == [
-        ("10.1.0.0/29", "10.2.0.9/32", 8080, 8081, "TCP", False, 2, 7, 0.7),
-        ("10.1.1.1/32", "10.2.0.9/32", 8080, 8080, "TCP", True, 1, 3, 0.3),
+        ("10.1.0.0/29", "10.2.0.9/32", 8080, 8081, "TCP", False, 8, 2, 7, 0.7),
+        ("10.1.1.1/32", "10.2.0.9/32", 8080, 8080, "TCP", True, 1, 1, 3, 0.3),
     ]
 
 
-def test_adopting_the_suggestions_allows_most_unmatched_flows(spark, sample_data, tmp_path):
+def test_scattered_traffic_is_split_into_narrow_rules_that_do_not_overlap(spark, sample_data):
+    def networks(rule):
+        return [ip_network(rule[side]) for side in ("client_cidr", "server_cidr")]
+
+    rules = dicts(flows.traffic_profile_suggestions(spark, sample_data))
+    assert len(rules) == 25 and any(rule["conversations"] > 1 for rule in rules)
+    for rule in rules:
+        assert rule["address_pairs"] == math.prod(network.num_addresses for network in networks(rule))
+        assert rule["address_pairs"] <= 256 * rule["flow_rows"]
+    for one, other in combinations(rules, 2):
+        shares_a_port = max(one["port_from"], other["port_from"]) <= min(one["port_to"], other["port_to"])
+        if one["protocol"] == other["protocol"] and shares_a_port:
+            assert not all(ours.overlaps(theirs) for ours, theirs in zip(networks(one), networks(other)))
+
+
+def test_adopting_the_widest_suggestions_allows_most_unmatched_flows(spark, sample_data, tmp_path):
     def unmatched(data_dir):
         return sum(not row["profile_names"] for row in dicts(expected("flow_profile_match", data_dir)))
 
-    rules = dicts(flows.traffic_profile_suggestions(spark, sample_data))
+    rules = dicts(flows.traffic_profile_suggestions(spark, sample_data, pairs_per_flow=math.inf))
     assert all(ip_network(rule[side]).prefixlen >= 12 for rule in rules for side in ("client_cidr", "server_cidr"))
     cells = ("name", "client_cidr", "server_cidr", "port_from", "port_to", "protocol")
     adopted = [{"lookup_name": "profiles", "cells": [str(rule[cell]) for cell in cells]} for rule in rules]
