@@ -6,16 +6,23 @@ import pytest
 
 from netlens.plans.catalog import QUERIES
 from netlens.plans.equivalents import has_equivalent
-from tests.support import assert_same, configured, expected, physical_plan, write_tables
+from netlens.session import SETTINGS
+from tests.support import assert_same, configured, expected, recorded_plans, write_tables
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_equivalent(name)])
 def test_query_equals_its_sql(spark, any_data, name):
-    result = QUERIES[name](spark, any_data)
-    assert_same(result, expected(name, any_data))
-    assert not UNSCALABLE.search(physical_plan(result))
+    with recorded_plans(spark) as plans:
+        assert_same(QUERIES[name](spark, any_data), expected(name, any_data))
+    assert plans and not UNSCALABLE.search("".join(plans))
+
+
+@pytest.mark.parametrize("name", ["ids_ingest", "host_export_read", "metric_bulk_load", "flow_time_range_scan"])
+def test_results_are_the_same_with_sparks_default_settings(spark, awkward_data, name):
+    with configured(spark, {setting: None for setting in SETTINGS if setting.startswith("spark.sql.")}):
+        assert_same(QUERIES[name](spark, awkward_data), expected(name, awkward_data))
 
 
 @pytest.mark.parametrize(
@@ -29,7 +36,9 @@ def test_results_are_the_same_when_no_lookup_fits_a_broadcast(spark, awkward_dat
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if not has_equivalent(name)])
 def test_no_input_gives_no_rows(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+    with recorded_plans(spark) as plans:
+        assert QUERIES[name](spark, write_tables(tmp_path)).collect() == []
+    assert not UNSCALABLE.search("".join(plans))
 
 
 def test_every_query_says_what_it_returns():
