@@ -28,7 +28,8 @@ def label_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, lev
     edges, size = observed(edges.where(F.col("left") != F.col("right")).distinct(), edges=F.count("*"))
     edges = write_through(edges)
     tasks = math.ceil(size.get["edges"] / edges_per_task) or 1
-    contracted = edges.repartition(tasks).mapInArrow(partial(_contract, level=level), "vertex long, root long, rank long")
+    contract = partial(_contract, level=level)
+    contracted = edges.repartition(tasks).mapInArrow(contract, "vertex long, root long, rank long")
     roots = write_through(contracted)
     if tasks == 1:
         return roots.select("vertex", F.col("root").alias("component"))

@@ -36,7 +36,8 @@ def find_exact_duplicates(docs: DataFrame, normalise=without_white_space) -> Dat
     ``retain(..., distinct=True)``. Other columns are ignored, and an empty table gives an empty report.
     """
     texts = keyed(docs, text_or_empty())
-    contents = texts.select(*KEY, F.length("text").alias("chars"), normalise(F.col("text")).cast("binary").alias("content"))
+    content = normalise(F.col("text")).cast("binary").alias("content")
+    contents = texts.select(*KEY, F.length("text").alias("chars"), content)
     contents = contents.withColumns({"digest": F.unhex(F.sha2("content", 256)), "origin": F.spark_partition_id()})
     by_content = [F.substring("content", 1, _SPLITTER_BYTES), "digest"]
     by_preference = [F.desc("chars"), F.asc_nulls_last("doc_id"), "row_hash"]

@@ -53,7 +53,8 @@ def drop_repeats(docs: DataFrame, repeats: DataFrame, min_documents: int = 3) ->
     # Until they are counted, the two result columns hold the lines and the numbers of those to drop.
     cuts = surplus.groupBy(*KEY).agg(F.collect_list("line_no").alias("n_dropped"))
     all_lines, dropped = F.col("n_lines"), F.col("n_dropped")
-    staying = F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped), lambda no: all_lines[no])
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), dropped)
+    staying = F.transform(numbers, lambda number: all_lines[number])
     return (
         attach(docs, cuts)
         .withColumn("n_lines", lines(text_or_empty()))

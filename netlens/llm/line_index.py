@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -13,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.llm.documents import KEY_SCHEMA
-from netlens.llm.groups import shuffle_partitions
-from netlens.sources import files
+from netlens.sources.buckets import Bucketing
+from netlens.sources.manifests import Manifest
+from netlens.workspace import shuffle_partitions
 
 _RUN_SCHEMA = "line_hash binary, keeper long"
 _LINE_SCHEMA = f"{KEY_SCHEMA}, line_no int, line_hash binary"
@@ -42,16 +40,11 @@ class LineIndex:
         if fan_out < 2:
             raise ValueError("a compaction merges at least two runs")
         self.spark, self.folder, self.fan_out = spark, folder.rstrip("/"), fan_out
-        self.buckets = buckets or shuffle_partitions(spark)
-        self.runs: list[Run] = []
-        self._repeat_tables: list[str] = []
-        manifests = sorted(files.matching_names(spark, f"{self.folder}/manifest-*.json"), reverse=True)
-        self._commits = len(manifests)
-        # A job that is killed while committing leaves an empty manifest.
-        if newest := next(filter(None, (files.read_text(spark, f"{self.folder}/{name}") for name in manifests)), None):
-            state = json.loads(newest)
-            self.buckets, self._repeat_tables = state["buckets"], state["repeats"]
-            self.runs = [Run(*run) for run in state["runs"]]
+        self._manifest = Manifest(spark, self.folder)
+        state = self._manifest.read() or {"buckets": buckets or shuffle_partitions(spark), "runs": [], "repeats": []}
+        self.layout = Bucketing(["line_hash"], state["buckets"])
+        self.runs = [Run(*run) for run in state["runs"]]
+        self._repeat_tables: list[str] = state["repeats"]
 
     def add(self, batch: DataFrame) -> None:
         """Take in ``(doc_id, row_hash, line_no, line_hash)`` for all lines of some documents not added before."""
@@ -65,7 +58,7 @@ class LineIndex:
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """``(line_hash, keeper)`` for the batch's lines that no run holds."""
-        fresh = batch.groupBy("line_hash").agg(F.max("doc_id").alias("keeper")).repartition(self.buckets, "line_hash")
+        fresh = self.layout.deal(batch.groupBy("line_hash").agg(F.max("doc_id").alias("keeper")))
         for run in self.runs:
             fresh = fresh.join(self._read(run).hint("merge"), "line_hash", "left_anti")
         return fresh
@@ -77,35 +70,17 @@ class LineIndex:
     def compact(self) -> None:
         """Merge full levels. Runs share no hash, so that takes no aggregation."""
         while len(newest := self.runs[-self.fan_out :]) == self.fan_out and newest[0].level == newest[-1].level:
-            entries = reduce(DataFrame.union, map(self._read, newest)).repartition(self.buckets, "line_hash")
+            entries = self.layout.deal(reduce(DataFrame.union, map(self._read, newest)))
             self._commit([*self.runs[: -self.fan_out], self._write(entries, newest[0].level + 1)], self._repeat_tables)
 
     def _commit(self, runs: list[Run], repeat_tables: list[str]) -> None:
-        state = json.dumps({"buckets": self.buckets, "runs": runs, "repeats": repeat_tables})
-        files.create_text(self.spark, f"{self.folder}/manifest-{self._commits:09d}.json", state)
-        self.runs, self._repeat_tables, self._commits = runs, repeat_tables, self._commits + 1
+        self._manifest.commit({"buckets": self.layout.buckets, "runs": runs, "repeats": repeat_tables})
+        self.runs, self._repeat_tables = runs, repeat_tables
 
     def _write(self, entries: DataFrame, level: int) -> Run:
         run = Run(level, f"run-{level}-{uuid.uuid4().hex}")
-        with self._table_name() as table:
-            writer = entries.write.bucketBy(self.buckets, "line_hash").sortBy("line_hash")
-            writer.saveAsTable(table, format="parquet", path=f"{self.folder}/{run.name}")
+        self.layout.write(entries, f"{self.folder}/{run.name}")
         return run
 
     def _read(self, run: Run) -> DataFrame:
-        with self._table_name() as table:
-            self.spark.sql(
-                f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet "
-                f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.buckets:d} BUCKETS LOCATION {{path}}",
-                path=f"{self.folder}/{run.name}",
-            )
-            return self.spark.table(table)
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark learns of buckets only through its catalog. The entries are external, so their files outlive them."""
-        name = f"line_run_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return self.layout.read(self.spark, f"{self.folder}/{run.name}", _RUN_SCHEMA)

@@ -69,7 +69,8 @@ def _stray_tiles(crowds: DataFrame, block_weight: int) -> DataFrame:
         F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("stray_blocks"),
     )
-    in_core, stray_blocks, core_blocks = F.col("component") == F.col("core"), F.col("stray_blocks"), F.col("core_blocks")
+    in_core = F.col("component") == F.col("core")
+    stray_blocks, core_blocks = F.col("stray_blocks"), F.col("core_blocks")
     partners = F.when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)
     return (
         salted_join(crowds, cores.where(stray_blocks > 0), ["group"], spread_by=["vertex"])

@@ -37,7 +37,7 @@ class MinHash:
 
     @cached_property
     def band_rows(self) -> int:
-        """The most minima per band, and so the fewest false candidates, at which true pairs are all but never missed."""
+        """The most minima per band, and so the fewest false candidates, at which hardly any true pair is missed."""
         similarity = self.percent / 100
         safe = (n for n in range(1, self.hashes + 1) if (1 - similarity**n) ** (self.hashes // n) < _BAND_MISS_RATE)
         return max(safe, default=1)
@@ -55,7 +55,7 @@ class MinHash:
         return scramble(np.arange(1, self.hashes + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
     def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted distinct 64-bit hashes of a text's shingles. Too few words make one shingle, and none make none."""
+        """The sorted distinct 64-bit hashes of a text's shingles. Too few words make one shingle; none make none."""
         words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
         width = min(self.shingle_words, len(words))
         hashes = words[: len(words) - width + 1]

@@ -43,7 +43,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
     is_special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     is_text = np.array([not any(test(piece) for test in is_special) for piece in ids])
-    spellings = [model.id_to_piece(piece).replace(_SPACE_MARK, " ").encode() if is_text[piece] else b"" for piece in ids]
+    spellings = [model.id_to_piece(n).replace(_SPACE_MARK, " ").encode() if is_text[n] else b"" for n in ids]
     if any(b" " in spelling.lstrip(b" ") for spelling in spellings):
         raise ValueError(f"{model_file} has pieces that span words")
     for byte, piece in enumerate(byte_pieces):
@@ -94,7 +94,10 @@ def segmentation(rank: int) -> Column:
 
 
 def decode(piece_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
-    """The text that ids spell. Null gives null; null, unknown and control ids spell nothing; broken bytes give U+FFFD."""
+    """The text that ids spell, or null for null.
+
+    Null, unknown and control ids spell nothing, and bytes that are no UTF-8 give the replacement character.
+    """
 
     @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:
@@ -121,7 +124,8 @@ def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     opens_word[1:-1] = is_space[1:] & ~is_space[:-1]
     opens_word[text_offsets] = True
     offsets = np.flatnonzero(opens_word)
-    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     return words.dictionary_encode(), np.searchsorted(offsets, text_offsets)
 
 
@@ -143,8 +147,10 @@ def _segment(vocabulary: Vocabulary, texts: list[bytes], n_best: int) -> dict[st
     }
 
 
-def _runners_up(lattice: Lattice, words: np.ndarray, places: np.ndarray, best_score: int, wanted: int) -> Iterator[dict]:
-    """Search only the ``wanted`` words with the least margins: each gives a path as good as any that changes another."""
+def _runners_up(
+    lattice: Lattice, words: np.ndarray, places: np.ndarray, best_score: int, wanted: int
+) -> Iterator[dict]:
+    """Search only the ``wanted`` words of least margin: each gives a path as good as any that changes another."""
     if not len(words):
         return
     chosen = np.sort(np.argsort(lattice.margins[words], kind="stable")[:wanted])

@@ -92,7 +92,8 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining = CoT
     unlabelled = worded.join(verdicts, "doc_id", "left_anti").distinct()
 
     calibrates = F.pmod(F.hash("doc_id"), _CALIBRATION_FOLDS) == 0
-    sample = labelled.orderBy(F.xxhash64(*KEY)).limit(training.max_labelled).select(*VIEWS, "good", calibrates).toArrow()
+    sample = labelled.orderBy(F.xxhash64(*KEY)).limit(training.max_labelled)
+    sample = sample.select(*VIEWS, "good", calibrates).toArrow()
     held_out = sample.column(-1).to_numpy()
     fitting, calibrating = sample.filter(~held_out), sample.filter(held_out)
 
@@ -156,7 +157,7 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table, calibrating: pa.T
 
 
 def _fit_combination(views: dict[str, np.ndarray], calibrating: pa.Table) -> np.ndarray:
-    """Start from independent views, whose log odds add up with the base rate counted once, and let the labels correct that."""
+    """Start as if the views were independent, adding their log odds with one base rate, and let labels correct that."""
     good = calibrating["good"].to_numpy()
     base_rate = np.log((good.sum() + 1) / ((~good).sum() + 1))
     log_odds = np.column_stack([views[view][0] + _features(view, calibrating) @ views[view][1:] for view in VIEWS])
@@ -164,7 +165,7 @@ def _fit_combination(views: dict[str, np.ndarray], calibrating: pa.Table) -> np.
 
 
 def _logistic_fit(
-    features: np.ndarray, good: np.ndarray, prior: np.ndarray, penalty: float = 1.0, importance: np.ndarray | float = 1.0
+    features: np.ndarray, good: np.ndarray, prior: np.ndarray, penalty: float = 1, importance: np.ndarray | float = 1
 ) -> np.ndarray:
     """Intercept and slopes with a ridge penalty around ``prior``, by Newton steps that are halved until they help."""
     design = np.column_stack([np.ones(len(features)), features])

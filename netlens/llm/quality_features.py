@@ -36,11 +36,13 @@ def describe(docs: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     ``content`` holds statistics of the whole text, and is null without words. ``metadata`` holds the hash slots of
     the source, the language, the declared length and the parts of the url; null is a value like any other.
     """
-    rows = keyed(docs, F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("long"), text_or_empty())
+    declared = F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("long")
+    rows = keyed(docs, *declared, text_or_empty())
     rows = write_through(rows.mapInArrow(_with_content, _DESCRIBED_SCHEMA))
     traits = [F.col("source"), F.col("lang"), F.length(F.bin("n_chars"))]
     if urls is not None:
-        rows = salted_join(rows, urls.groupBy("doc_id").agg(F.min("url").alias("url")), ["doc_id"], ["row_hash"], "left")
+        first_urls = urls.groupBy("doc_id").agg(F.min("url").alias("url"))
+        rows = salted_join(rows, first_urls, ["doc_id"], spread_by=["row_hash"], how="left")
         traits += _url_traits(F.col("url"))
     slots = (F.pmod(F.hash(F.lit(place), trait), METADATA_SLOTS) for place, trait in enumerate(traits))
     return write_through(rows.select(*KEY, "content", F.array(*slots).alias("metadata")))

@@ -97,7 +97,8 @@ def _weighted_sources(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     key = F.struct("source").alias("source_key")
     sources = sizes.groupBy(key).agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     given = weights.groupBy(key).agg(F.sum("weight").cast("double").alias("weight"))
-    return write_through(sources.join(given, "source_key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0))))
+    weighted = sources.join(given, "source_key", "left")
+    return write_through(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))))
 
 
 def _with_targets(sources: DataFrame, volume: float, max_epochs: int) -> DataFrame:

@@ -44,7 +44,8 @@ class TokenCounter:
     def open(self) -> Callable[[str], int]:
         entries = (line.split() for line in self.rank_file.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        encode = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        encode = encoding.encode_ordinary
         return lambda text: len(encode(text))
 
 
@@ -72,7 +73,8 @@ def with_edits(trees: DataFrame, edit_log: DataFrame) -> DataFrame:
     """
     fields = ("start", "end", "replacement")
     logged = edit_log.select("doc_id", "edit_no", F.struct(*fields).alias("edit")).dropna(subset="doc_id").distinct()
-    edits = logged.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("edit_no", "edit")))["edit"].alias("edits"))
+    in_order = F.sort_array(F.collect_list(F.struct("edit_no", "edit")))["edit"]
+    edits = logged.groupBy("doc_id").agg(in_order.alias("edits"))
     return trees.drop("edits").join(edits, "doc_id", "left")
 
 
@@ -95,7 +97,8 @@ def apply_edits(trees: DataFrame, counter: TokenCounter, edits: ColumnOrName = "
                 for tree, changes in zip(trees, batch["edits"].to_pylist())
             ]
             costs = {"n_edits": batch["edits"].value_lengths().cast(pa.int64()), "reencoded_chars": reencoded}
-            yield pa.record_batch({**_columns(batch["doc_id"], trees), "n_tokens_before": batch["n_tokens"], **costs}, schema)
+            edited = _columns(batch["doc_id"], trees)
+            yield pa.record_batch({**edited, "n_tokens_before": batch["n_tokens"], **costs}, schema)
 
     placed = F.filter(column(edits).cast(EDITS_TYPE), lambda change: change["start"].isNotNull())
     rows = trees.select(*arrow_schema(TREE_SCHEMA).names, F.coalesce(placed, F.array()).alias("edits"))

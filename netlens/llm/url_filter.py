@@ -69,7 +69,7 @@ def filter_urls(
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, compound_suffixes: Collection[str] = COMPOUND_SUFFIXES
 ) -> DataFrame:
-    """The posterior ``bad_rate`` and its ``lower_bound`` for each host in ``outcomes``, where a null ``bad`` is unknown.
+    """The posterior ``bad_rate`` and its ``lower_bound`` for each host in ``outcomes``; a null ``bad`` is unknown.
 
     A suffix is shrunk towards all pages, a registered domain towards its suffix and a host towards its domain, each
     level by a beta prior of its own fitted strength. So a host with few outcomes or none is judged by its relatives.

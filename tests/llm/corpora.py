@@ -19,7 +19,8 @@ from netlens.llm.batches import arrow_schema
 from netlens.llm.corpus import SCHEMAS
 from tests.support import bag
 
-WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(("ka", "lo", "mi", "né", "ru", "sta", "th", "ven"), repeat=size)]
+SYLLABLES = ("ka", "lo", "mi", "né", "ru", "sta", "th", "ven")
+WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(SYLLABLES, repeat=size)]
 
 # Names that the operators use for their results and working columns.
 CLASHING_NAMES = """
@@ -70,7 +71,8 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = SCHEMAS["
     """A table in several partitions, with an extra column for each clashing name that it does not have itself."""
     fields = arrow_schema(schema)
     table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
-    return table.repartition(3).withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in fields.names})
+    extras = {name: F.lit("extra") for name in CLASHING_NAMES if name not in fields.names}
+    return table.repartition(3).withColumns(extras)
 
 
 def rows_of(table: DataFrame, *columns: str) -> Counter:

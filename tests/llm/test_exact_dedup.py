@@ -21,7 +21,9 @@ def by_grouping(docs):
     for doc in sorted(docs, key=lambda doc: (-len(doc.text or ""), doc.doc_id is None, doc.doc_id or 0)):
         groups["".join(split_words(doc.text))].append(doc.doc_id)
     return Counter(
-        (doc_id, ids[0], len(ids), place == 0, sha256(text)) for text, ids in groups.items() for place, doc_id in enumerate(ids)
+        (doc_id, ids[0], len(ids), place == 0, sha256(text))
+        for text, ids in groups.items()
+        for place, doc_id in enumerate(ids)
     )
 
 

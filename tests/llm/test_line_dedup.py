@@ -33,9 +33,10 @@ def test_any_number_of_batches_drops_the_same_lines(spark, batches):
     chance = random.Random(batches)
     pool = [prose(seed, 6) for seed in range(250)] + ["", "x" * 19, "😀" * 19, "y" * 20, "É" * 20, "é" * 20]
     disguises = [str, str.upper, " {}\r".format, "\t{}\x0b".format, "{}\u00a0".format]
-    docs = [Doc(n, "\n".join(chance.choice(disguises)(line) for line in chance.choices(pool, k=12))) for n in range(120)]
+    texts = ("\n".join(chance.choice(disguises)(line) for line in chance.choices(pool, k=12)) for _ in range(120))
+    docs = list(map(Doc, range(120), texts))
     docs += [*odd_documents(), docs[5], docs[6]._replace(doc_id=None), docs[7]._replace(doc_id=8)]
-    docs += [Doc(200 + number, "the same footer on every page\n" * times) for number, times in enumerate([30_000, 1, 2])]
+    docs += [Doc(200 + n, "the same footer on every page\n" * times) for n, times in enumerate([30_000, 1, 2])]
     result = dedup_lines(frame(spark, docs), batches=batches)
     wanted = Counter((*row, "extra") for row in without_common_lines(docs))
     assert rows_of(result, "doc_id", "text", "n_lines", "n_dropped", "line_hash") == wanted
@@ -50,11 +51,11 @@ def test_a_lasting_index_compacts_and_carries_on_after_a_stop(spark, tmp_path):
         index.add(hashed_lines(frame(spark, batch(number))))
     assert [run.level for run in index.runs] == [1, 0]
 
-    (tmp_path / f"manifest-{len(list(tmp_path.glob('manifest-*'))):09d}.json").touch()
+    (tmp_path / "manifest-000000099.json").write_text('{"deliberately cut')
     index = LineIndex(spark, str(tmp_path))
     for number in range(3, 5):
         index.add(hashed_lines(frame(spark, batch(number))))
-    assert (index.buckets, [run.level for run in index.runs]) == (3, [2, 0])
+    assert (index.layout.buckets, [run.level for run in index.runs]) == (3, [2, 0])
     assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
 
     docs = [doc for number in range(5) for doc in batch(number)]

@@ -29,9 +29,10 @@ def best_scores(text, vocabulary, pieces):
     text = f" {text}" if text else ""
     best = [[0]]
     for end in range(1, len(text) + 1):
-        steps = [(start, pieces[text[start:end]]) for start in range(max(end - 16, 0), end) if text[start:end] in pieces]
+        starts = range(max(end - 16, 0), end)
+        steps = [(start, pieces[text[start:end]]) for start in starts if text[start:end] in pieces]
         if text[end - 1] not in pieces:
-            steps.append((end - 1, sum(vocabulary.scores[vocabulary.byte_pieces[byte]] for byte in text[end - 1].encode())))
+            steps.append((end - 1, vocabulary.scores[vocabulary.byte_pieces[list(text[end - 1].encode())]].sum()))
         best.append(sorted((before + score for start, score in steps for before in best[start]), reverse=True)[:N_BEST])
     return best[-1]
 
@@ -61,7 +62,7 @@ def test_odd_texts_survive_the_round_trip(spark, vocabulary):
 
 
 def test_the_best_segmentation_is_as_short_as_the_model_s_own(spark, vocabulary, model):
-    text = "The quick brown fox jumps over the lazy dog, and internationalisation is a rather long word.\n" + prose(1, 500)
+    text = "The quick brown fox jumps over the lazy dog, and internationalisation is a long word.\n" + prose(1, 500)
     (row,) = dicts(encode_nbest(frame(spark, [Doc(1, text)]), vocabulary, n_best=1))
     assert row["piece_ids"][:3] == model.encode(text)[:3] and row["alternatives"] == []
     assert row["n_pieces"] == pytest.approx(len(model.encode(text)), rel=0.05)
@@ -69,7 +70,8 @@ def test_the_best_segmentation_is_as_short_as_the_model_s_own(spark, vocabulary,
 
 def test_any_ids_decode(spark, vocabulary, model):
     hello, broken = model.encode("Hello"), [model.piece_to_id("<0xC3>")]
-    cases = [(None, None), ([], ""), ([1, *hello, 2], "Hello"), ([None, -1, 0, 10**6, *hello], "Hello"), (broken, "\ufffd")]
+    cases = [(None, None), ([], ""), ([1, *hello, 2], "Hello"), ([None, -1, 0, 10**6, *hello], "Hello")]
+    cases.append((broken, "\ufffd"))
     table = frame(spark, cases, "ids array<int>, wanted string").withColumn("text", decode("ids", vocabulary))
     assert rows_of(table, "wanted", "text") == Counter((text, text) for _, text in cases)
 

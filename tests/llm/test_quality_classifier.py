@@ -38,7 +38,8 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_no_label_shows(spark):
 
 def test_scores_are_calibrated_when_labels_are_noisy_and_metadata_says_nothing(spark):
     chance = random.Random(2)
-    docs = [Doc(n, (stuttered if n % 4 == 0 else str)(prose(n, 80)), source=f"s{chance.randrange(9)}") for n in range(4000)]
+    texts = [(stuttered if number % 4 == 0 else str)(prose(number, 80)) for number in range(4000)]
+    docs = [Doc(number, text, source=f"s{chance.randrange(9)}") for number, text in enumerate(texts)]
     labels = [(number, int((number % 4 != 0) != (chance.random() < 0.15)), 0) for number in range(3000)]
     report = classify_quality(frame(spark, docs), frame(spark, labels, SCHEMAS["labels"]), training=CoTraining(2500))
     unseen = dicts(report.where("doc_id >= 3000"))
@@ -47,9 +48,11 @@ def test_scores_are_calibrated_when_labels_are_noisy_and_metadata_says_nothing(s
 
 
 def test_odd_documents_and_labels(spark):
-    docs = [Doc(number, (stuttered if number % 2 else str)(prose(number, 40))) for number in range(200)] + odd_documents()
-    labels = [(number, 1 - number % 2, None) for number in range(200)] + [(1, 1, 0), (2, None, 0), (None, 0, 0), (9001, 1, 0)]
-    urls = frame(spark, [(1, None), (2, "http://b.test/"), (2, "http://a.test/"), (None, "x")], "doc_id long, url string")
+    docs = [Doc(n, (stuttered if n % 2 else str)(prose(n, 40))) for n in range(200)] + odd_documents()
+    labels = [(number, 1 - number % 2, None) for number in range(200)]
+    labels += [(1, 1, 0), (2, None, 0), (None, 0, 0), (9001, 1, 0)]
+    urls = [(1, None), (2, "http://b.test/"), (2, "http://a.test/"), (None, "x")]
+    urls = frame(spark, urls, "doc_id long, url string")
     report = dicts(classify_quality(frame(spark, docs), frame(spark, labels, SCHEMAS["labels"]), urls))
 
     assert Counter((row["doc_id"], row["score"] == 0) for row in report) == Counter(
@@ -62,5 +65,6 @@ def test_odd_documents_and_labels(spark):
 
 def test_without_labels_every_text_is_kept(spark):
     no_labels = frame(spark, [], SCHEMAS["labels"])
-    assert rows_of(classify_quality(frame(spark, [Doc(1, "some text")]), no_labels), "score", "kept") == {(0.5, True): 1}
+    report = classify_quality(frame(spark, [Doc(1, "some text")]), no_labels)
+    assert rows_of(report, "score", "kept") == {(0.5, True): 1}
     assert classify_quality(frame(spark, []), no_labels).count() == 0

@@ -37,7 +37,8 @@ def test_secret_digests_equal_a_plain_search(spark, sample_data):
     for row in found:
         spans = [f"{kind}:{start}:{end}" for kind, start, end in wanted[row["doc_id"]]]
         assert row["base_sha256"] == sha256(",".join(spans)) and set(spans) <= set(row["spans"].split(","))
-        assert all(row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
+        for kind in ("assign", "access", "hex"):
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
 def test_every_page_is_judged_and_every_document_mixed_and_encoded(spark, sample_data):

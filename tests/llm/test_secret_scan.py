@@ -12,13 +12,13 @@ from tests.support import dicts
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 OPAQUE = "MadeUp0123456789forTheTest/xyzXYZ+abcd42"
-ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 
 
 def strong_spans(text):
     spans = [(found.start(), 0, "assign", found.end()) for found in ASSIGN.finditer(text) if len(found[2]) >= 8]
     for place, (kind, pattern, least) in enumerate([("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32)], 1):
-        spans += [(found.start(), place, kind, found.end()) for found in re.finditer(pattern, text) if len(found[0]) >= least]
+        spans += [(hit.start(), place, kind, hit.end()) for hit in re.finditer(pattern, text) if len(hit[0]) >= least]
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
@@ -37,7 +37,8 @@ def linked_spans(text, reach):
     ]
     spans = []
     for start, _, end, detector, scope in sorted(parts, key=lambda part: part[:2]):
-        near = {other.role for first, _, last, other, its in parts if its == scope and max(first - end, start - last) <= reach}
+        in_scope = [part for part in parts if part[-1] == scope]
+        near = {other.role for first, _, last, other, _ in in_scope if max(first - end, start - last) <= reach}
         roles = tuple(sorted(role for role in near if (role == SECRET) != (detector.role == SECRET)))
         if detector.strong or roles:
             spans.append((detector.kind, start, end, detector.role, detector.strong, roles))
@@ -60,7 +61,7 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
         f"pwd=x1 {OPAQUE}": [],
         ACCESS + " " * 200 + OPAQUE: [("access", ACCESS), ("opaque", OPAQUE)],
         ACCESS + " " * 201 + OPAQUE: [("access", ACCESS)],
-        "see pg://ann:x1@db.example.org:5432/shop": [("url", "pg://ann:x1@db.example.org:5432"), ("url_login", "ann:x1")],
+        "see pg://ann:x1@example.org:5432/shop": [("url", "pg://ann:x1@example.org:5432"), ("url_login", "ann:x1")],
         "token=secret: abcdefghij": [],
         'ApiKey": "abcd==12"': [("assign", 'ApiKey": "abcd==12')],
     }
@@ -70,7 +71,8 @@ def test_weak_parts_are_reported_only_beside_a_complementary_one(spark):
 @pytest.mark.parametrize("reach", [7, 200])
 def test_spans_equal_those_of_testing_every_pair(spark, reach):
     bits = [
-        *(ACCESS, "AKIA12345", OPAQUE, "0f" * 16, "ab" * 15, "PassWord = 'abcdefgh", "token:", "secret=ab", "toKen=", "ſecret="),
+        *(ACCESS, "AKIA12345", OPAQUE, "0f" * 16, "ab" * 15),
+        *("PassWord = 'abcdefgh", "token:", "secret=ab", "toKen=", "ſecret="),
         *("user: ann", "server=db.example.org", "ftp://ann:x1@example.org", "pwd=q", "\n\n", "\n[part]\n", "\n---\n"),
         *("😀é", " ", " ", " ", "\n", "\r\n", " filler " * 12),
     ]

@@ -16,7 +16,7 @@ BLOCK = 64
 def corpus():
     chance = random.Random(4)
     sources = ["hot"] * 12 + ["a", "a", "B", "c", "d", "é", "😀", "\uffff", None]
-    docs = [Doc(number, prose(number, chance.randrange(1, 300)), source=chance.choice(sources)) for number in range(900)]
+    docs = [Doc(n, prose(n, chance.randrange(1, 300)), source=chance.choice(sources)) for n in range(900)]
     return [*docs, *odd_documents(), Doc(8000, " ", source="wordless")]
 
 
@@ -29,7 +29,7 @@ def targets_of(docs):
     full = {}
     while True:
         unit = (Fraction(3, 2) * sizes.total() - sum(full.values())) / sum(weights[s] for s in sizes if s not in full)
-        over = {source: 2 * size for source, size in sizes.items() if source not in full and unit * weights[source] > 2 * size}
+        over = {s: 2 * size for s, size in sizes.items() if s not in full and unit * weights[s] > 2 * size}
         if not over:
             return sizes, {source: full.get(source, unit * weights[source]) for source in sizes}
         full |= over
@@ -51,7 +51,8 @@ def test_each_source_gives_its_target_to_the_word(mix):
         (doc.doc_id, len(split_words(doc.text))) for doc in corpus()
     )
     for row in report:
-        assert (row["source_size"], row["target"]) == (sizes[row["source"]], pytest.approx(float(targets[row["source"]])))
+        assert row["source_size"] == sizes[row["source"]]
+        assert row["target"] == pytest.approx(float(targets[row["source"]]))
         epochs = row["target"] / max(row["source_size"], 1)
         assert math.floor(epochs) * row["size"] <= row["taken"] <= math.ceil(epochs) * row["size"] <= 2 * row["size"]
         taken[row["source"]] += row["taken"]
@@ -91,7 +92,8 @@ def test_only_the_seed_changes_the_plan(spark, mix):
 
 def test_sources_without_weight_give_nothing_and_no_source_exceeds_its_epochs(spark):
     docs = frame(spark, [Doc(number, "w " * 10, source=source) for number, source in enumerate("abcd")])
-    weights = frame(spark, [("a", 1.0), ("a", 1.0), ("b", -1.0), ("c", None), ("z", 9.0)], "source string, weight double")
+    given = [("a", 1.0), ("a", 1.0), ("b", -1.0), ("c", None), ("z", 9.0)]
+    weights = frame(spark, given, "source string, weight double")
     report = plan_mix(docs, weights, volume=5, max_epochs=3).report()
     assert rows_of(report, "source", "taken") == Counter([("a", 30), ("b", 0), ("c", 0), ("d", 0)])
 

@@ -32,7 +32,8 @@ def whole_count(counter):
 @pytest.mark.parametrize("leaf_chars", [1, 3, 20])
 def test_counts_stay_exact_through_random_edits(counter, whole_count, leaf_chars):
     chance, count = random.Random(leaf_chars), counter.open()
-    bits = ["the", "re", "l", "'", "'ll", "s", " ", " ", "  ", "\n", "\n\n", "\u00a0", "\x1c", "\x85", ".", "..", "。", "_", "7", "😀"]
+    bits = ["the", "re", "l", "'", "'ll", "s", ".", "..", "。", "_", "7", "😀"]
+    bits += [" ", " ", "  ", "\n", "\n\n", "\u00a0", "\x1c", "\x85"]
 
     def scrap(most):
         return "".join(chance.choices(bits, k=chance.randrange(most)))
@@ -62,7 +63,8 @@ def test_stored_trees_take_logged_edits_and_encode_little_again(spark, counter,
     long = prose(1, 50_000)
     docs = [Doc(1, long), Doc(2, "one two"), Doc(2, "one two"), Doc(3, None), Doc(4, "untouched"), Doc(None, "no id")]
     log = [(1, 2, 100_000, 100_050, None), (1, 1, 5, None, "new "), (1, 1, 5, None, "new "), (None, 1, 0, 1, "x")]
-    log += [(2, 1, -5, 3, "1"), (2, 2, 99, 0, "!"), (2, 3, None, 2, "x"), (3, 1, 0, 9, "from nothing"), (9, 1, 0, 0, "x")]
+    log += [(2, 1, -5, 3, "1"), (2, 2, 99, 0, "!"), (2, 3, None, 2, "x")]
+    log += [(3, 1, 0, 9, "from nothing"), (9, 1, 0, 0, "x")]
     trees = write_through(build_count_trees(frame(spark, docs), counter))
     edited = dicts(apply_edits(with_edits(trees, frame(spark, log, EDIT_LOG)), counter))
 

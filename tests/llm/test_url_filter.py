@@ -87,7 +87,8 @@ def test_the_prior_strength_is_recovered_from_beta_binomial_counts(spark):
 
 
 def test_registered_domains(spark):
-    cases = [("a.b.shop.co.uk", "co.uk", "shop.co.uk"), ("www.shop.uk.", "uk", "shop.uk"), ("10.0.0.1:80", "", "10.0.0.1")]
+    cases = [("a.b.shop.co.uk", "co.uk", "shop.co.uk"), ("www.shop.uk.", "uk", "shop.uk")]
+    cases += [("10.0.0.1:80", "", "10.0.0.1")]
     cases += [("localhost", "localhost", "localhost"), ("[::1]:443", "", "[::1]"), ("", "", "")]
     hosts = frame(spark, [case[:1] for case in cases], "given string").withColumn("name", host_name("given"))
     named = hosts.withColumns({"suffix": public_suffix("name"), "domain": registered_domain(F.col("name"))})
@@ -97,7 +98,8 @@ def test_registered_domains(spark):
 def test_pages_take_the_labels_of_the_document_in_their_path(spark):
     urls = ["http://a.org/en/1.html", "http://a.org/2/?x=3", "http://a.org/3#top", "http://a.org/4", "http://1/", None]
     pages = frame(spark, [(0, url, None) for url in [*urls, urls[0], f"http://a.org/{'9' * 30}"]], SCHEMAS["pages"])
-    labels = frame(spark, [(1, 1, 0), (2, 1, 0), (2, 0, 0), (3, None, 1), (4, None, None), (None, 0, 0)], SCHEMAS["labels"])
+    marks = [(1, 1, 0), (2, 1, 0), (2, 0, 0), (3, None, 1), (4, None, None), (None, 0, 0)]
+    labels = frame(spark, marks, SCHEMAS["labels"])
     assert keyed(page_outcomes(pages, labels), "url", "bad") == dict(zip(urls, [False, True, True]))
 
 
