@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,7 +23,7 @@ def without_white_space(text: Column) -> Column:
     return F.regexp_replace(text, f"{SPACE}+", "")
 
 
-def find_exact_duplicates(docs: DataFrame, normalise=without_white_space) -> DataFrame:
+def find_exact_duplicates(docs: DataFrame, normalise: Callable[[Column], Column] = without_white_space) -> DataFrame:
     """Report each row's ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` of its normalised text.
 
     Of the texts that ``normalise`` makes equal, the one with the most code points stays, and of those the smallest

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else
 from netlens.llm.documents import KEY
+from netlens.llm.groups import salted_join
 from netlens.llm.quality_features import CONTENT_FEATURES, METADATA_SLOTS, describe
 from netlens.workspace import write_through
 
@@ -88,8 +89,8 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining = CoT
     """Fit a model. Spark picks the rows to learn from among all, and only those bounded picks are collected."""
     verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("good"))
     worded = described.where(F.isnotnull("content"))
-    labelled = worded.join(verdicts, "doc_id").distinct()
-    unlabelled = worded.join(verdicts, "doc_id", "left_anti").distinct()
+    judged = write_through(salted_join(worded, verdicts, ["doc_id"], spread_by=["row_hash"], how="left").distinct())
+    labelled, unlabelled = judged.where(F.isnotnull("good")), judged.where(F.isnull("good"))
 
     calibrates = F.pmod(F.hash("doc_id"), _CALIBRATION_FOLDS) == 0
     sample = labelled.orderBy(F.xxhash64(*KEY)).limit(training.max_labelled)
@@ -99,8 +100,6 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining = CoT
 
     lessons = {view: fitting.slice(0, 0) for view in VIEWS}
     views = {view: _fit_view(view, fitting, lessons[view], calibrating) for view in VIEWS}
-    if training.exchanges:
-        unlabelled = write_through(unlabelled)
     for exchange in range(1, training.exchanges + 1):
         for teacher, student in (VIEWS, VIEWS[::-1]):
             log_odds = _log_odds(teacher, views[teacher])
