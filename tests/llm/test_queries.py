@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from netlens.llm import equivalents, queries
+from netlens.llm.__main__ import main
 from netlens.llm.corpus import document_urls, read_corpus
 from netlens.llm.quality_classifier import classify_quality
 from tests.llm.corpora import sha256
@@ -57,3 +58,8 @@ def test_the_classifier_agrees_with_held_out_labels(spark, sample_data):
     held_out = [label for label in stored(sample_data, "labels") if label["doc_id"] % 3 == 0]
     assert mean(kept[label["doc_id"]] for label in held_out if label["quality"]) >= 0.97
     assert mean(kept[label["doc_id"]] for label in held_out if not label["quality"]) <= 0.1
+
+
+def test_a_query_runs_from_the_command_line(spark, sample_data, tmp_path):
+    main(["exact_duplicates", "--data", sample_data, "--out", str(tmp_path / "groups.parquet")])
+    assert len(stored(str(tmp_path), "groups")) == len(stored(sample_data, "documents"))
