@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ BROADCAST_BYTES_SETTING = "spark.netlens.lookup.broadcastBytes"
 SALTS_SETTING = "spark.netlens.lookup.salts"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 2**20
-_DEFAULT_SALTS = 8
+_LEAST_SALTS = 8
 _ROW_BYTES, _FIELD_BYTES = 32, 8
 _HOT_SHARE = 0.002
 
@@ -115,7 +116,9 @@ class Lookup:
 
     def _salt_counts(self, rows: DataFrame, own_keys: list[Column], entry_keys: list[str]) -> tuple[Column, Column]:
         """The number of salts for a row's key and for an entry's key, which must agree for equal keys."""
-        salts = F.lit(int(rows.sparkSession.conf.get(SALTS_SETTING, str(_DEFAULT_SALTS))))
+        # Each salt costs a copy of the entries, so their number grows more slowly than that of the tasks.
+        usual = max(math.isqrt(shuffle_partitions(rows.sparkSession)), _LEAST_SALTS)
+        salts = F.lit(int(rows.sparkSession.conf.get(SALTS_SETTING, str(usual))))
         return salts, salts
 
 

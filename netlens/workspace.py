@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,10 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="netlens-"))
+        context.setCheckpointDir(configured or _folder_until_exit())
     return configured or context.getCheckpointDir()
 
 
+def _folder_until_exit() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="netlens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path below the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
