@@ -14,6 +14,7 @@ from netlens.operators.trailing import trailing_counts
 from netlens.workspace import write_through
 
 _SUBJECT = ("kind", "one", "other")
+_MOMENT = (*_SUBJECT, "ts")
 _FLOW_BETWEEN, _ALERT_ON, _ALERT_BETWEEN = range(3)
 
 
@@ -39,9 +40,8 @@ def correlate_events(
     counted = trailing_counts(probes, sightings.drop("name"), _SUBJECT, span).where("events > 0")
     counted = write_through(counted.select("_event", "timestamp_ms", *_SUBJECT, "events", closest.alias("ts")))
 
-    moments = sightings.groupBy(*_SUBJECT, "ts").agg(F.min("id").alias("id"), F.min_by("name", "id").alias("name"))
-    needed = moments.join(counted.select(*_SUBJECT, "ts").distinct(), [*_SUBJECT, "ts"])
-    named = HotKeyLookup(needed, [*_SUBJECT, "ts"]).attach(counted, how="inner")
+    nearest = HotKeyLookup(counted.select(*_MOMENT).distinct(), _MOMENT).aggregate_matching(sightings, _lowest_ids)
+    named = HotKeyLookup(nearest, _MOMENT).attach(counted, how="inner")
     found = events.join(_per_event(named), "_event", "left").drop("_event")
     return found.fillna(0, ["flow_count", "alert_count"])
 
@@ -69,6 +69,10 @@ def _sightings(rows: DataFrame, row_id: str, name: Column, *kinds: int) -> DataF
     return rows.select(_subjects(*kinds), whole_ms, F.col(row_id).alias("id"), name.cast("string").alias("name"))
 
 
+def _lowest_ids(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_MOMENT).agg(F.min("id").alias("id"), F.min_by("name", "id").alias("name"))
+
+
 def _per_event(named: DataFrame) -> DataFrame:
     kind, count = F.col("kind"), F.col("events")
     candidate = F.struct(F.abs(F.unix_millis("ts") - F.col("timestamp_ms")), "id", "name")
