@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let Spark remove its checkpoint files once nothing refers to them, which matters to a long-running stream.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and stream batches repeat their plans, whose generated classes outnumber the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

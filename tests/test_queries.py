@@ -21,7 +21,7 @@ def test_query_equals_its_sql(spark, any_data, name):
 
 @pytest.mark.parametrize("name", ["ids_ingest", "host_export_read", "metric_bulk_load", "flow_time_range_scan"])
 def test_results_are_the_same_with_sparks_default_settings(spark, awkward_data, name):
-    with configured(spark, {setting: None for setting in SETTINGS if setting.startswith("spark.sql.")}):
+    with configured(spark, dict.fromkeys(filter(spark.conf.isModifiable, SETTINGS))):
         assert_same(QUERIES[name](spark, awkward_data), expected(name, awkward_data))
 
 
