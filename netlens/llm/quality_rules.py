@@ -71,7 +71,7 @@ def apply_quality_rules(
 def _measure(texts: DataFrame) -> DataFrame:
     """Add the ``MEASURES``. Each is worked out within its row, so no text is shuffled."""
     split = texts.withColumns({"words": words("text"), "lines": F.filter(lines("text"), lambda line: line.rlike(WORD))})
-    return split.withColumn("windows", _windows(F.col("words"))).withColumns(
+    return _with_windows(split).withColumns(
         {
             "n_words": count("words"),
             "word_chars": F.length(F.concat_ws("", "words")).cast("long"),
@@ -83,12 +83,14 @@ def _measure(texts: DataFrame) -> DataFrame:
     )
 
 
-def _windows(all_words: Column) -> Column:
-    """The text of each run of ``WINDOW_WORDS`` words."""
-    first_words = F.slice(all_words, 1, F.greatest(F.size(all_words) - (WINDOW_WORDS - 1), F.lit(0)))
-    return F.transform(
-        first_words, lambda word, at: F.concat_ws(" ", word, *(all_words[at + on] for on in range(1, WINDOW_WORDS)))
-    )
+def _with_windows(split: DataFrame) -> DataFrame:
+    """Add ``windows``, a 64-bit hash of each run of ``WINDOW_WORDS`` words. Each step joins two shorter runs."""
+    rows, width = split.withColumn("windows", F.transform("words", lambda word: F.xxhash64(word))), 1
+    while step := min(width, WINDOW_WORDS - width):
+        left, right = (F.slice("windows", at, F.greatest(F.size("windows") - step, F.lit(0))) for at in (1, 1 + step))
+        rows = rows.withColumn("windows", F.zip_with(left, right, lambda one, other: F.xxhash64(one, other)))
+        width += step
+    return rows
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -102,10 +104,10 @@ def _words_in_repeats(windows: Column) -> Column:
         )[0]
 
     def starts_if_equal(one: Column, other: Column) -> Column:
-        return F.when(one["text"] == other["text"], F.array(one["at"], other["at"])).otherwise(F.array())
+        return F.when(one["hash"] == other["hash"], F.array(one["at"], other["at"])).otherwise(F.array())
 
-    by_text = F.sort_array(F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at"))))
-    starts = F.sort_array(F.flatten(with_next(by_text, starts_if_equal)))
+    by_hash = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("at"))))
+    starts = F.sort_array(F.flatten(with_next(by_hash, starts_if_equal)))
     up_to_next = with_next(starts, lambda start, following: F.least(following - start, F.lit(WINDOW_WORDS)))
     covered = F.aggregate(up_to_next, F.lit(WINDOW_WORDS).cast("long"), lambda total, more: total + more)
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
