@@ -24,7 +24,7 @@ _SKETCH_SCHEMA = f"{KEY_SCHEMA}, n_shingles long, set_digest binary, band_keys a
 
 
 def find_near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), block_signatures: int = 512, block_shingles: int = 250_000
+    docs: DataFrame, minhash: MinHash = MinHash(), block_texts: int = 512, block_shingles: int = 250_000
 ) -> DataFrame:
     """Report each row's ``n_shingles``, its ``component_id`` (the least ``doc_id`` linked to it) and ``kept``.
 
@@ -52,10 +52,12 @@ def find_near_duplicates(
         F.explode("band_keys").alias("group"), "vertex", F.lit(1).alias("weight")
     )
     signatures = representatives.select("vertex", "signature")
-    neighbourhoods = link_within_groups(buckets, signatures, partial(_Estimated, minhash), block_signatures)
+    neighbourhoods = link_within_groups(buckets, signatures, partial(_Estimated, minhash), block_texts)
 
     suspects = write_through(representatives.join(neighbourhoods, "vertex"))
-    members = suspects.select(F.col("component").alias("group"), "vertex", F.col("n_shingles").alias("weight"))
+    # Short texts weigh more than their shingles, so that a block of them holds no more than ``block_texts`` either.
+    weight = F.greatest("n_shingles", F.lit(block_shingles // block_texts))
+    members = suspects.select(F.col("component").alias("group"), "vertex", weight.alias("weight"))
     texts = attach(docs, suspects.select(*KEY, "vertex", "signature"), "inner", distinct=True)
     texts = write_through(texts.select("vertex", "signature", "text"))
     confirmed = link_within_groups(members, texts, partial(_Confirmed, minhash), block_shingles)

@@ -40,7 +40,7 @@ def numbered(first, end):
     return " ".join(f"w{number}" for number in range(first, end))
 
 
-@pytest.mark.parametrize(("width", "blocks"), [(2, {"block_signatures": 16, "block_shingles": 1500}), (5, {})])
+@pytest.mark.parametrize(("width", "blocks"), [(2, {"block_texts": 16, "block_shingles": 1500}), (5, {})])
 def test_components_equal_those_of_comparing_all_pairs(spark, width, blocks):
     chance = random.Random(width)
     texts = [prose(seed, 60) for seed in range(40)]
