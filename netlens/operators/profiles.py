@@ -22,8 +22,9 @@ _CONDITIONS = ("client_cidr", "server_cidr", "port_from", "port_to", "protocol")
 _SHAPE = record(client_len=INT, server_len=INT, single_port=BOOLEAN)
 _KEYS = ("client_key", "server_key", "port_key")
 _ANY = -1
-# One stage can take about this many joins before its generated code grows too large.
-_MOST_JOINS = 32
+_FEW_CONVERSATIONS, _MOST_JOINS = 300_000, 32
+# Joins in a row are generated as one method, which the JVM no longer compiles once it grows too long.
+_JOINS_PER_STEP = 4
 
 
 class ProfileMatcher:
@@ -40,10 +41,16 @@ class ProfileMatcher:
         self._shapes_json = self._rules.entries.agg(F.to_json(F.collect_set("shape"))).first()[0]
 
     def with_profile_names(self, flows: DataFrame) -> DataFrame:
-        """Add the sorted ``profile_names`` that match, and the ``strict_names`` of those without a wildcard."""
+        """Add the sorted ``profile_names`` that match, and the ``strict_names`` of those without a wildcard.
+
+        A few conversations are matched once each and broadcast. Many would have to be shuffled together with the
+        flows, so then each flow is matched where it lies, provided that the rules fit a broadcast.
+        """
         shapes = json.loads(self._shapes_json)
         if self._rules.fits_broadcast and 0 < len(shapes) <= _MOST_JOINS:
-            return self._named_in_place(flows, shapes)
+            conversations = flows.agg(F.approx_count_distinct(F.xxhash64(*CONVERSATION), 0.1)).first()[0]
+            if conversations > _FEW_CONVERSATIONS:
+                return self._named_in_place(flows, shapes)
         return self._named_by_conversation(flows)
 
     def _named_in_place(self, flows: DataFrame, shapes: list[dict]) -> DataFrame:
@@ -51,12 +58,9 @@ class ProfileMatcher:
         rule = F.struct("name", "strict", "port_from", "port_to", "protocol")
         by_key = Lookup(self._rules.entries.groupBy(*_KEYS).agg(F.collect_list(rule).alias("rules")), _KEYS)
         rows = evaluated_once(flows, _client=ip.ip_number("client_ip"), _server=ip.ip_number("server_ip"))
-        for place, shape in enumerate(shapes):
-            known = {name: F.lit(shape.get(name)).cast(_SHAPE[name].dataType) for name in _SHAPE.names}
-            keys = _keys(known, F.col("_client"), F.col("_server"), F.col("server_port"))
-            rows = by_key.attach(rows, list(keys.values()), prefix=f"_{place}_")
-        candidates = F.concat(*(F.coalesce(f"_{place}_rules", F.array()) for place in range(len(shapes))))
-        rows = rows.withColumn("_matches", F.filter(candidates, _accepts))
+        rows = rows.withColumn("_matches", F.array())
+        for first in range(0, len(shapes), _JOINS_PER_STEP):
+            rows = _add_matches(rows, by_key, shapes[first : first + _JOINS_PER_STEP])
         strict = F.filter("_matches", lambda match: match["strict"])
         return rows.select(
             *flows.columns,
@@ -130,6 +134,17 @@ def audit_profiles(flows: DataFrame, profiles: DataFrame) -> DataFrame:
     return audited.select("row_no", "name", *usage.columns[1:], status.alias("status"))
 
 
+def _add_matches(rows: DataFrame, by_key: Lookup, shapes: list[dict]) -> DataFrame:
+    """Extend ``_matches`` by the rules of these shapes that accept each row."""
+    probed = rows
+    for place, shape in enumerate(shapes):
+        known = {name: F.lit(shape.get(name)).cast(_SHAPE[name].dataType) for name in _SHAPE.names}
+        keys = _keys(known, F.col("_client"), F.col("_server"), F.col("server_port"))
+        probed = by_key.attach(probed, list(keys.values()), prefix=f"_{place}_")
+    candidates = F.concat(*(F.coalesce(f"_{place}_rules", F.array()) for place in range(len(shapes))))
+    return probed.withColumn("_matches", F.concat("_matches", F.filter(candidates, _accepts))).select(*rows.columns)
+
+
 def _accepts(rule: Column | dict[str, Column]) -> Column:
     """Whether a rule's port bounds and protocol accept the row."""
     port = F.col("server_port")

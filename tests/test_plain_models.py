@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from netlens.operators import profiles
 from netlens.operators.metrics import METRIC_NAMES
 from netlens.plans import flows, hosts, metrics
 from netlens.plans.catalog import QUERIES
@@ -71,8 +72,11 @@ def test_host_groups_change_only_their_own_items(spark, sample_data):
         assert bool(profiled) == bool(seen(traffic, ip, 240 if "App servers" in own else 60, SIDES))
 
 
-def test_flows_are_matched_to_profiles_where_they_lie(spark, sample_data):
-    plan = physical_plan(flows.flow_profile_match(spark, sample_data))
+def test_many_conversations_are_matched_to_profiles_where_they_lie(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(profiles, "_FEW_CONVERSATIONS", 10)
+    matched = flows.flow_profile_match(spark, awkward_data)
+    plan = physical_plan(matched)
+    assert bag(matched) == Counter(plain(awkward_data).flow_profile_match())
     assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan and "Generate" not in plan
 
 
