@@ -21,6 +21,8 @@ VIEWS = ("content", "metadata")
 _PENALTIES = {"content": 1.0, "metadata": 10.0}
 _PSEUDO_LABEL_WEIGHT = 0.5
 _CALIBRATION_FOLDS = 4
+# A text statistic that hardly varies among the examples is not magnified beyond this.
+_LEAST_SPREAD = 0.05
 _TOLERANCE = 1e-7
 
 
@@ -133,7 +135,7 @@ def _features(view: str, rows: pa.Table) -> np.ndarray:
     lists = rows[view].combine_chunks()
     if view == "content":
         return lists.flatten().to_numpy().astype(np.float64).reshape(len(rows), CONTENT_FEATURES)
-    counts = np.zeros((len(rows), METADATA_SLOTS))
+    counts = np.zeros((len(rows), METADATA_SLOTS), np.uint8)
     np.add.at(counts, (lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()), 1)
     return counts
 
@@ -145,8 +147,9 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table, calibrating: pa.T
     importance = np.repeat([1.0, _PSEUDO_LABEL_WEIGHT], [len(labelled), len(taught)])
     centre, scale = np.zeros(features.shape[1]), np.ones(features.shape[1])
     if view == "content" and len(features):
-        centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
-    fitted = _logistic_fit((features - centre) / scale, good, np.zeros(len(scale) + 1), _PENALTIES[view], importance)
+        centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
+        features = (features - centre) / scale
+    fitted = _logistic_fit(features, good, np.zeros(len(scale) + 1), _PENALTIES[view], importance)
     slopes = fitted[1:] / scale
     intercept = fitted[0] - centre @ slopes
 
