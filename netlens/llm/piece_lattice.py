@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, count, pairwise
 
@@ -27,6 +27,9 @@ class Vocabulary:
     """The ``spellings`` and ``scores`` of pieces by id, the ids of the 256 byte pieces, and a trie of the others.
 
     ``branches`` holds ``256 * node + byte`` for each step in the trie. The n-th leads to node n + 1; 0 is the root.
+
+    ``merge``, if set, gives the pieces that a BPE model's merges make of some words, with one byte piece after each
+    word. Such a piece is certain in its place and scores 0 there, so a path pays only for where it departs from them.
     """
 
     spellings: pa.BinaryArray
@@ -34,6 +37,7 @@ class Vocabulary:
     byte_pieces: np.ndarray
     branches: pd.Index
     piece_at_node: np.ndarray
+    merge: Callable[[list[bytes]], np.ndarray] | None = None
 
     @classmethod
     def of(cls, spellings: Sequence[bytes], log_probabilities: np.ndarray, byte_pieces: Sequence[int]) -> Vocabulary:
@@ -72,6 +76,15 @@ class Vocabulary:
         found.append((loose, loose + 1, self.byte_pieces[data[loose]]))
         return tuple(np.concatenate(column) for column in zip(*found))
 
+    def edge_scores(self, words: list[bytes], start: np.ndarray, end: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """The score of each occurrence in ``words``, which are laid end to end with one byte after each."""
+        if self.merge is None:
+            return self.scores[piece]
+        borders = offsets_of(pc.binary_length(self.spellings).to_numpy()[self.merge(words)])
+        merged_end = np.zeros(borders[-1], np.int64)
+        merged_end[borders[:-1]] = borders[1:]
+        return np.where(merged_end[start] == end, 0, self.scores[piece])
+
 
 class Lattice:
     """The lattices of many words side by side: a node before each byte and after each word, an edge for each piece.
@@ -82,13 +95,14 @@ class Lattice:
     def __init__(self, vocabulary: Vocabulary, words: pa.BinaryArray) -> None:
         offsets = offsets_of(pc.binary_length(words).to_numpy() + 1)
         self._first_node, self._last_node = offsets[:-1], offsets[1:] - 1
-        data = np.frombuffer(bytes([_WORD_END]).join([*words.to_pylist(), b""]), np.uint8)
+        spelled = words.to_pylist()
+        data = np.frombuffer(bytes([_WORD_END]).join([*spelled, b""]), np.uint8)
         depth = np.arange(len(data)) - np.repeat(self._first_node, np.diff(offsets))
 
         start, end, piece = vocabulary.occurrences(data)
         order = np.argsort(depth[end] * len(data) + end, kind="stable")
         self._start, self._end, self._piece = start[order], end[order], piece[order]
-        self._score = vocabulary.scores[self._piece]
+        self._score = vocabulary.edge_scores(spelled, self._start, self._end, self._piece)
         self._arrivals = np.bincount(self._end, minlength=len(data))
         self._first_arrival = np.zeros(len(data), np.int64)
         opening = np.flatnonzero(np.diff(self._end, prepend=-1))

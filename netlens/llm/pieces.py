@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from dataclasses import replace
+from functools import partial
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ from netlens.llm.text import text_or_empty
 _SPACE, _SPACE_MARK = ord(" "), "\N{LOWER ONE EIGHTH BLOCK}"
 # A byte piece is this much less likely, as a logarithm, than the rarest other piece.
 _BYTE_PENALTY = 10
+# SentencePiece lets no piece hold this character, so nothing merges across it.
+_BARRIER = b"\0"
+_WORDS_MERGED_AT_ONCE = 16
 _ENCODED_SCHEMA = f"""
     {KEY_SCHEMA}, piece_ids array<int>, n_pieces long, score double,
     alternatives array<struct<score: double, changes: array<struct<at: int, replaces: int, piece_ids: array<int>>>>>,
@@ -28,11 +33,13 @@ _ENCODED_SCHEMA = f"""
 """
 
 
-def load_vocabulary(model_file: str) -> Vocabulary:
+def load_vocabulary(model_file: str, follow_merges: bool = True) -> Vocabulary:
     """Read a model that has byte fallback, splits at spaces and leaves text unnormalised.
 
     A unigram model's scores are its log probabilities. A BPE model only ranks its pieces, so Zipf's law gives them
-    theirs; its best segmentation is then a valid one in the model's ids, but not always the one that merging yields.
+    theirs. With ``follow_merges``, the pieces that its merges yield cost nothing: the best segmentation then scores 0
+    and is the model's own encoding, and the others rank by the pieces that they put in instead. Without it, the model
+    is treated as a unigram one, whose best segmentation differs from that encoding in many words.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = range(model.get_piece_size())
@@ -50,11 +57,13 @@ def load_vocabulary(model_file: str) -> Vocabulary:
         spellings[piece] = bytes([byte])
 
     scores = np.array([model.get_score(piece) for piece in ids])
-    if np.array_equal(scores, np.round(scores)):
+    is_bpe = np.array_equal(scores, np.round(scores))
+    if is_bpe:
         frequencies = 1 / np.arange(1, is_text.sum() + 1)
         scores[is_text] = np.log(frequencies / frequencies.sum())
     scores[byte_pieces] = scores[is_text].min() - _BYTE_PENALTY
-    return Vocabulary.of(spellings, scores, byte_pieces)
+    vocabulary = Vocabulary.of(spellings, scores, byte_pieces)
+    return replace(vocabulary, merge=partial(_merge, model)) if is_bpe and follow_merges else vocabulary
 
 
 def encode_nbest(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFrame:
@@ -66,7 +75,7 @@ def encode_nbest(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Da
 
     A null or empty text has no pieces and no alternatives, and a short one may have fewer than asked for. Texts and
     words may have any length. Every row is encoded by itself, whatever its id, and other columns are ignored. An empty
-    table gives an empty report.
+    table gives an empty report. The mark "▁", which the model itself would take for a space, is spelled in bytes.
     """
     if n_best < 1:
         raise ValueError("n_best counts the best segmentation too")
@@ -107,6 +116,14 @@ def decode(piece_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(spell(piece_ids).cast("string"))
 
 
+def _merge(model: sentencepiece.SentencePieceProcessor, words: list[bytes]) -> np.ndarray:
+    """The merged pieces of all words, with a barrier after each. The model itself puts a space before a stretch."""
+    mark, step = _SPACE_MARK.encode(), _WORDS_MERGED_AT_ONCE
+    stretches = (_BARRIER.join([*words[at : at + step], b""])[1:] for at in range(0, len(words), step))
+    merged = (model.encode(stretch.replace(mark, _BARRIER * len(mark))) for stretch in stretches)
+    return np.fromiter(chain.from_iterable(merged), np.int32)
+
+
 def _spell(vocabulary: Vocabulary, piece_ids: pa.ListArray) -> pa.BinaryArray:
     ids = piece_ids.flatten().fill_null(-1).to_numpy()
     parts = vocabulary.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.spellings)))).fill_null(b"")

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import accumulate, cycle
 
 import pytest
 import sentencepiece
@@ -9,9 +10,10 @@ from netlens.llm.corpus import PIECE_MODEL, tokenizer_file
 from netlens.llm.piece_lattice import SCORE_UNIT
 from netlens.llm.pieces import decode, encode_nbest, load_vocabulary, segmentation
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of
-from tests.support import dicts
+from tests.support import dicts, keyed, stored
 
 N_BEST = 6
+BITS = ["the", "information", "a", " ", " ", "   ", "\n", ");\r", "é", "😀", "𠀀", "▁", "привет", "1234", "====="]
 
 
 @pytest.fixture(scope="module")
@@ -24,31 +26,50 @@ def model():
     return sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
 
 
-def best_scores(text, vocabulary, pieces):
+def placed(ids, vocabulary, at=0):
+    """Each piece with the byte at which it starts."""
+    return zip(accumulate((len(vocabulary.spellings[piece].as_py()) for piece in ids), initial=at), ids)
+
+
+def path_score(ids, vocabulary, certain, at=0):
+    return sum(vocabulary.scores[step[1]] for step in placed(ids, vocabulary, at) if step not in certain)
+
+
+def own_encoding(text, model):
+    """What the model makes of a whole text, but with the space mark spelled in bytes."""
+    mark = cycle(model.piece_to_id(f"<0x{byte:02X}>") for byte in "▁".encode())
+    stand_in = model.piece_to_id("<0x09>")
+    return [next(mark) if piece == stand_in else piece for piece in model.encode(text.replace("▁", "\t" * 3))]
+
+
+def best_scores(text, vocabulary, pieces, certain):
     """The best scores of all spellings, by keeping a list of the best at every character of the whole text."""
     text = f" {text}" if text else ""
     best = [[0]]
     for end in range(1, len(text) + 1):
         starts = range(max(end - 16, 0), end)
-        steps = [(start, pieces[text[start:end]]) for start in starts if text[start:end] in pieces]
+        steps = [(start, [pieces[text[start:end]]]) for start in starts if text[start:end] in pieces]
         if text[end - 1] not in pieces:
-            steps.append((end - 1, vocabulary.scores[vocabulary.byte_pieces[list(text[end - 1].encode())]].sum()))
+            steps.append((end - 1, vocabulary.byte_pieces[list(text[end - 1].encode())].tolist()))
+        steps = [(start, path_score(ids, vocabulary, certain, len(text[:start].encode()))) for start, ids in steps]
         best.append(sorted((before + score for start, score in steps for before in best[start]), reverse=True)[:N_BEST])
     return best[-1]
 
 
-def test_the_segmentations_are_exactly_the_best_and_all_spell_the_text(spark, vocabulary, model):
-    pieces = {model.id_to_piece(piece).replace("▁", " "): vocabulary.scores[piece] for piece in range(259, len(model))}
-    bits = ["the", "information", "a", " ", " ", "   ", "\n", ");\r", "é", "😀", "𠀀", "▁", "привет", "1234", "====="]
-    texts = ["".join(random.Random(seed).choices(bits, k=seed % 25)) for seed in range(200)]
+@pytest.mark.parametrize("follow_merges", [True, False])
+def test_the_segmentations_are_exactly_the_best_and_all_spell_the_text(spark, model, follow_merges):
+    vocabulary = load_vocabulary(tokenizer_file(PIECE_MODEL), follow_merges)
+    pieces = {model.id_to_piece(piece).replace("▁", " "): piece for piece in range(259, len(model))}
+    texts = ["".join(random.Random(seed).choices(BITS, k=seed % 25)) for seed in range(200)]
     texts += [*(prose(seed, 80) for seed in range(20)), "again " * 30, "aaaaaaaa" * 20, "\x00"]
     encoded = encode_nbest(frame(spark, map(Doc, range(len(texts)), texts)), vocabulary, N_BEST)
 
     for row in dicts(encoded.withColumn("all", F.array_compact(F.array(*map(segmentation, range(N_BEST + 1)))))):
         text, scores = texts[row["doc_id"]], [row["score"], *(other["score"] for other in row["alternatives"])]
-        wanted = best_scores(text, vocabulary, pieces)
+        certain = set(placed(own_encoding(text, model), vocabulary)) if follow_merges else set()
+        wanted = best_scores(text, vocabulary, pieces, certain)
         assert [round(score * SCORE_UNIT) for score in scores] == wanted
-        assert [vocabulary.scores[ids].sum() for ids in row["all"]] == wanted
+        assert [path_score(ids, vocabulary, certain) for ids in row["all"]] == wanted
         assert len(set(map(tuple, row["all"]))) == len(wanted)
         assert [model.decode(ids) for ids in row["all"] if ids] == [text] * len(wanted) * bool(text)
 
@@ -61,7 +82,16 @@ def test_odd_texts_survive_the_round_trip(spark, vocabulary):
     assert rows_of(checked, "doc_id", "decoded", "round_trip", "counted") == wanted
 
 
-def test_the_best_segmentation_is_as_short_as_the_model_s_own(spark, vocabulary, model):
+def test_the_best_segmentation_is_the_model_s_own_encoding(spark, sample_data, vocabulary, model):
+    texts = [doc["text"] for doc in stored(sample_data, "documents")] + [doc.text for doc in odd_documents()]
+    texts += ["".join(random.Random(seed).choices([*BITS, "\x00", "\t"], k=seed % 40)) for seed in range(300)]
+    texts = [(text or "").replace("▁", "_") for text in texts] + [" " * length for length in range(40)]
+    encoded = encode_nbest(frame(spark, map(Doc, range(len(texts)), texts)), vocabulary)
+    assert keyed(encoded, "doc_id", "piece_ids") == dict(enumerate(map(model.encode, texts)))
+
+
+def test_the_best_segmentation_by_rank_alone_is_as_short_as_the_model_s_own(spark, model):
+    vocabulary = load_vocabulary(tokenizer_file(PIECE_MODEL), follow_merges=False)
     text = "The quick brown fox jumps over the lazy dog, and internationalisation is a long word.\n" + prose(1, 500)
     (row,) = dicts(encode_nbest(frame(spark, [Doc(1, text)]), vocabulary, n_best=1))
     assert row["piece_ids"][:3] == model.encode(text)[:3] and row["alternatives"] == []
