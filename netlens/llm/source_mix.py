@@ -42,10 +42,14 @@ class Mix:
         )
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """Whole rows of ``docs``, once for each ``epoch`` whose blocks hold their middle word, with that ``slot``."""
+        """Whole rows of ``docs``, once for each ``epoch`` whose blocks hold their middle word, with that ``slot``.
+
+        Each partition holds a random share of the documents in the order of the schedule. So a reader of any one file
+        meets the sources interleaved and a document's epochs apart, and texts need no second shuffle.
+        """
         middle = whole_quotient(F.col("size") - 1, 2) - F.col("first_word")
         copies = self.schedule.where((middle >= 0) & (middle < F.col("n_words")))
-        return attach(docs, copies.select(*KEY, "epoch", "slot"), "inner", distinct=True)
+        return attach(docs, copies.select(*KEY, "epoch", "slot"), "inner", distinct=True).sortWithinPartitions("slot")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

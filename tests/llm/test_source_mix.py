@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from netlens.llm.source_mix import cyclic_weights, golden_stride, plan_mix
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of, split_words
@@ -84,6 +85,14 @@ def test_documents_come_out_whole_as_often_as_they_are_read(spark, mix):
     assert Counter((row["doc_id"], len(split_words(row["text"]))) for row in copies) == +wanted
 
 
+def test_every_partition_of_the_documents_follows_the_schedule(spark, mix):
+    slots = defaultdict(list)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for row in dicts(mix.documents(frame(spark, corpus())).select(F.spark_partition_id().alias("part"), "slot")):
+            slots[row["part"]].append(row["slot"])
+    assert len(slots) > 1 and all(own == sorted(own) for own in slots.values())
+
+
 def test_only_the_seed_changes_the_plan(spark, mix):
     with configured(spark, {"spark.sql.shuffle.partitions": "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         again = bag(planned(frame(spark, corpus()[::-1])).report())
