@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import ColumnOrName
-from netlens.llm.batches import arrow_schema, offsets_of, portions, utf8_texts
+from netlens.llm.batches import arrow_schema, offsets_of, portions, stretches, utf8_texts
 from netlens.llm.documents import KEY, KEY_SCHEMA, keyed
 from netlens.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
 from netlens.llm.text import text_or_empty
@@ -26,6 +26,8 @@ _BYTE_PENALTY = 10
 # SentencePiece lets no piece hold this character, so nothing merges across it.
 _BARRIER = b"\0"
 _WORDS_MERGED_AT_ONCE = 16
+# The more text is taken at once, the more of its words repeat. A lattice needs some hundred times its words' bytes.
+_TEXT_BYTES, _LATTICE_BYTES = 8 * 2**20, 2**16
 _ENCODED_SCHEMA = f"""
     {KEY_SCHEMA}, piece_ids array<int>, n_pieces long, score double,
     alternatives array<struct<score: double, changes: array<struct<at: int, replaces: int, piece_ids: array<int>>>>>,
@@ -82,7 +84,7 @@ def encode_nbest(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Da
     schema = arrow_schema(_ENCODED_SCHEMA)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, "text"):
+        for batch in portions(batches, "text", _TEXT_BYTES):
             found = _segment(vocabulary, utf8_texts(batch), n_best)
             round_trip = pc.equal(_spell(vocabulary, found["piece_ids"]), batch["text"].cast(pa.binary()))
             yield pa.record_batch({**{name: batch[name] for name in KEY}, **found, "round_trip": round_trip}, schema)
@@ -119,8 +121,8 @@ def decode(piece_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 def _merge(model: sentencepiece.SentencePieceProcessor, words: list[bytes]) -> np.ndarray:
     """The merged pieces of all words, with a barrier after each. The model itself puts a space before a stretch."""
     mark, step = _SPACE_MARK.encode(), _WORDS_MERGED_AT_ONCE
-    stretches = (_BARRIER.join([*words[at : at + step], b""])[1:] for at in range(0, len(words), step))
-    merged = (model.encode(stretch.replace(mark, _BARRIER * len(mark))) for stretch in stretches)
+    joined = (_BARRIER.join([*words[at : at + step], b""])[1:] for at in range(0, len(words), step))
+    merged = (model.encode(stretch.replace(mark, _BARRIER * len(mark))) for stretch in joined)
     return np.fromiter(chain.from_iterable(merged), np.int32)
 
 
@@ -147,33 +149,53 @@ def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _segment(vocabulary: Vocabulary, texts: list[bytes], n_best: int) -> dict[str, object]:
-    """No piece spans two words, so a text's lattice is a chain of word lattices, each built once for all texts."""
+    """No piece spans two words, so a text's lattice is a chain of word lattices, each solved once for all texts.
+
+    The runners-up change only a text's ``n_best - 1`` words of least margin, since each of those gives a path as good
+    as any that changes another word. Only their lattices are kept for the search.
+    """
     tokens, bounds = _split_words(texts)
-    lattice, words = Lattice(vocabulary, tokens.dictionary), tokens.indices.to_numpy()
-    best = lattice.best_pieces.take(words)
+    words = tokens.indices.to_numpy()
+    word_pieces, word_scores, margins = _best_spellings(vocabulary, tokens.dictionary)
+    best = word_pieces.take(words)
     places = best.offsets.to_numpy()
-    scores = np.diff(offsets_of(lattice.best_scores[words])[bounds])
+    scores = np.diff(offsets_of(word_scores[words])[bounds])
+
+    chosen = [first + _least(margins[words[first:end]], n_best - 1) for first, end in pairwise(bounds)]
+    searched = np.unique(words[np.concatenate(chosen)])
+    lattice = Lattice(vocabulary, tokens.dictionary.take(searched))
+    searches = (
+        _runners_up(lattice, np.searchsorted(searched, words[at]), places[at] - places[first], score)
+        for at, first, score in zip(chosen, bounds, scores.tolist())
+    )
     return {
         "piece_ids": pa.ListArray.from_arrays(places[bounds], best.values),
         "n_pieces": np.diff(places[bounds]).astype(np.int64),
         "score": scores / SCORE_UNIT,
-        "alternatives": [
-            list(islice(_runners_up(lattice, words[first:end], places[first:end], score, n_best - 1), n_best - 1))
-            for (first, end), score in zip(pairwise(bounds), scores.tolist())
-        ],
+        "alternatives": [list(islice(search, n_best - 1)) for search in searches],
     }
 
 
-def _runners_up(
-    lattice: Lattice, words: np.ndarray, places: np.ndarray, best_score: int, wanted: int
-) -> Iterator[dict]:
-    """Search only the ``wanted`` words of least margin: each gives a path as good as any that changes another."""
+def _best_spellings(vocabulary: Vocabulary, words: pa.BinaryArray) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """Each word's best pieces, score and margin. One small lattice exists at a time, however many words there are."""
+    offsets = offsets_of(pc.binary_length(words).to_numpy())
+    parts = [words[first:end] for first, end in stretches(offsets, _LATTICE_BYTES)] or [words]
+    lattices = (Lattice(vocabulary, part) for part in parts)
+    pieces, scores, margins = zip(*((one.best_pieces, one.best_scores, one.margins) for one in lattices))
+    return pa.concat_arrays(pieces), np.concatenate(scores), np.concatenate(margins)
+
+
+def _least(values: np.ndarray, wanted: int) -> np.ndarray:
+    """The positions, in order, of the ``wanted`` least values. Of equal ones, the earlier are taken."""
+    return np.sort(np.argsort(values, kind="stable")[:wanted])
+
+
+def _runners_up(lattice: Lattice, words: np.ndarray, starts: np.ndarray, best_score: int) -> Iterator[dict]:
+    """The other spellings of a text, best first, that change only ``words``, whose pieces begin at ``starts``."""
     if not len(words):
         return
-    chosen = np.sort(np.argsort(lattice.margins[words], kind="stable")[:wanted])
-    elsewhere = best_score - lattice.best_scores[words[chosen]].sum().item()
-    usual = [lattice.best_pieces[word].as_py() for word in words[chosen].tolist()]
-    starts = (places[chosen] - places[0]).tolist()
-    for score, spelled in lattice.search(words[chosen]):
-        if changes := [(at, len(old), new) for at, old, new in zip(starts, usual, spelled) if new != old]:
+    elsewhere = best_score - lattice.best_scores[words].sum().item()
+    usual = [lattice.best_pieces[word].as_py() for word in words.tolist()]
+    for score, spelled in lattice.search(words):
+        if changes := [(at, len(old), new) for at, old, new in zip(starts.tolist(), usual, spelled) if new != old]:
             yield {"score": (elsewhere + score) / SCORE_UNIT, "changes": changes}

@@ -98,6 +98,15 @@ def test_the_best_segmentation_by_rank_alone_is_as_short_as_the_model_s_own(spar
     assert row["n_pieces"] == pytest.approx(len(model.encode(text)), rel=0.05)
 
 
+def test_a_text_of_many_distinct_words_is_searched_to_its_end(spark, vocabulary, model):
+    """Digits have one spelling each, so all alternatives lie in the last word, many lattices after the first."""
+    text = " ".join(map(str, range(100_000))) + " information"
+    encoded = encode_nbest(frame(spark, [Doc(1, text)]), vocabulary)
+    (row,) = dicts(encoded.select(F.array(*map(segmentation, range(4))).alias("all")))
+    assert row["all"][0] == model.encode(text) and len(set(map(tuple, row["all"]))) == 4
+    assert [model.decode(ids) for ids in row["all"]] == [text] * 4
+
+
 def test_any_ids_decode(spark, vocabulary, model):
     hello, broken = model.encode("Hello"), [model.piece_to_id("<0xC3>")]
     cases = [(None, None), ([], ""), ([1, *hello, 2], "Hello"), ([None, -1, 0, 10**6, *hello], "Hello")]
