@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this package. Its task-side code is sent along with each job, so executors
-need NumPy, pandas, PyArrow, xxhash and tiktoken, but no copy of the library or of a tokenizer file.
+need NumPy, pandas, PyArrow, regex, xxhash and tiktoken, but no copy of the library or of a tokenizer file.
 """
 
 import sys

@@ -14,12 +14,14 @@ from netlens.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "embeddings": "vec_id long, embedding array<double>",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",
 }
 DOCUMENT_COLUMNS = ("doc_id", *CONTENT)
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS, MULTILINGUAL_BYTE_RANKS = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
 
 # The last part of a page's path is the id of the document that the page shows, as in /en/18815.html.
 _DOCUMENT_IN_PATH = r"/([0-9]+)(?:\.html|/)?\z"
