@@ -113,3 +113,40 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
        failed_rules = '' AND rejected IS NOT TRUE AS kept, failed_rules, rejected IS TRUE AS host_rejected
 FROM measured LEFT JOIN verdicts USING (source)
 """
+
+FILTER_ORDERS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter
+    FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic,
+           concat(if(len(words) < 100, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), steps AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, filter_order[step]) AS fails,
+           translate(failed, left(filter_order, step - 1), '') <> failed AS gone
+    FROM judged, orders, range(1, 6) AS numbers(step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step,
+       count(*) FILTER (NOT gone AND NOT fails) AS kept,
+       count(*) FILTER (NOT gone AND fails) AS removed,
+       count(*) FILTER (gone AND fails) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+       count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost,
+       (sum(count(*) FILTER (NOT gone AND fails)) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM steps
+GROUP BY part, filter_order, step, letter
+"""
