@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm.corpus import PIECE_MODEL, document_urls, page_outcomes, read_corpus, tokenizer_file
+from netlens.llm import filter_audit, whitening
+from netlens.llm.byte_bpe import ByteBpe, decode_bytes, encode_documents, packed_ids
+from netlens.llm.corpus import (
+    MULTILINGUAL_BYTE_RANKS,
+    PIECE_MODEL,
+    document_urls,
+    page_outcomes,
+    read_corpus,
+    tokenizer_file,
+)
 from netlens.llm.exact_dedup import find_exact_duplicates
 from netlens.llm.line_dedup import dedup_lines
 from netlens.llm.minhash import MinHash
@@ -17,6 +26,8 @@ from netlens.llm.secret_scan import DETECTORS, scan_secrets
 from netlens.llm.source_mix import cyclic_weights, plan_mix
 from netlens.llm.text import count, text_or_empty
 from netlens.llm.url_filter import UrlRule, filter_urls
+from netlens.operators.parsing import evaluated_once
+from netlens.workspace import write_through
 
 URL_RULES = (
     UrlRule("allow", "com", "/"),
@@ -101,3 +112,55 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: which of the texts that equal it apart from white space stays, and how many there are."""
     return find_exact_duplicates(read_corpus(spark, data_dir)).drop("row_hash")
+
+
+def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document: the number of its byte-level BPE tokens, a digest of their ids, and one of what they decode to."""
+    bpe = ByteBpe.load(tokenizer_file(MULTILINGUAL_BYTE_RANKS, tokenizer_dir))
+    return encode_documents(read_corpus(spark, data_dir), bpe).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(decode_bytes("token_ids", bpe), 256).alias("decoded_sha256"),
+        "n_chunks",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sound embedding and each of the 16 leading components: its whitened value, and how good the fit is.
+
+    Entries are first put on a grid of 1/64, so that vectors which differ only by noise count once in the fit. ``n``
+    is the number of those distinct vectors, and ``deviation`` n² times a vector's squared distance from their mean.
+    """
+    on_grid = whitening.quantised("embedding", steps=64, offset=1_000_000)
+    rows = evaluated_once(read_corpus(spark, data_dir, "embeddings"), x=on_grid).where(whitening.is_sound("x"))
+    distinct = write_through(rows.select("x").distinct())
+    fit = whitening.fit_whitening(distinct, "x", n_components=16)
+    sums = whitening.dimension_sums(distinct.where(F.size("x") == len(fit.mean)), "x", "decimal(28, 0)")
+    deviation = whitening.scaled_deviation("x", fit.n, list(map(int, sums)))
+    whitened = rows.select("vec_id", deviation.alias("deviation"), fit.whitened("x").alias("vector"))
+    return whitened.select("*", F.posexplode("vector").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(fit.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(fit.identity_error(distinct, "x")).alias("identity_error"),
+    )
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, order of five filters and step: the documents kept and removed, and the labelled ones lost.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with symbols, and E later copies.
+    """
+    conditions = {
+        "A": filter_audit.is_short(least_words=100),
+        "B": filter_audit.is_repetitive(least_distinct_percent=80),
+        "C": filter_audit.is_shouting(most_capitals_percent=10),
+        "D": filter_audit.has_symbols(),
+    }
+    failures = filter_audit.filter_failures(read_corpus(spark, data_dir), conditions, copies="E", part="lang")
+    labelled = filter_audit.with_labels(failures, read_corpus(spark, data_dir, "labels"))
+    return filter_audit.audit_filter_orders(labelled, [*conditions, "E"], {"good_lost": "good", "toxic_lost": "toxic"})

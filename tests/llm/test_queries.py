@@ -23,11 +23,13 @@ from tests.support import assert_same, dicts, keyed, stored
         pytest.param(queries.near_duplicates, equivalents.NEAR_DUPLICATES_SQL, id="near_duplicates"),
         pytest.param(queries.common_lines, equivalents.COMMON_LINES_SQL, id="common_lines"),
         pytest.param(queries.rule_verdicts, equivalents.RULE_VERDICTS_SQL, id="rule_verdicts"),
+        pytest.param(queries.filter_orders, equivalents.FILTER_ORDERS_SQL, id="filter_orders"),
     ],
 )
 def test_query_equals_its_sql(spark, sample_data, query, statement):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_data}/documents.parquet").create_view("documents")
+        for name in ("documents", "labels"):
+            database.read_parquet(f"{sample_data}/{name}.parquet").create_view(name)
         assert_same(query(spark, sample_data), pa.table(database.sql(statement)))
 
 
