@@ -42,12 +42,12 @@ def maintain_index(
 ) -> list[PeriodReport]:
     """Expire the periods that ended ``retention`` or more before ``now``, and compact the others that have ended.
 
-    A compacted period is a few time-sorted files of at most ``rows_per_file``. It is left alone until late rows are
+    A compacted period is a few sorted files of at most ``rows_per_file``. It is left alone until late rows are
     appended to it, and so is an open one. Rows stay as they are unless ``condense`` reduces them.
 
     The new files are written beside the old ones and a single manifest swaps them, so a stop at any point leaves
-    every row readable exactly once. Nothing is deleted; the report names the folders that have become dispensable.
-    Like any other write, this must not overlap with an append.
+    every row readable exactly once. Nothing is deleted: the report names the folders that this run retired, and
+    ``Index.dispensable_folders`` those of all runs. Like any other write, this must not overlap with an append.
     """
     if index.is_streamed():
         raise ValueError(f"a stream's commit log decides which files of {index.path} count")
@@ -103,9 +103,9 @@ def _sizes(index: Index, periods: dict[date | None, Collection[str]]) -> dict[da
 
 
 def _write_compact(index: Index, rows: DataFrame, tasks: int, rows_per_file: int) -> list[str]:
-    """Ranges of time give each period as many files as its size calls for."""
+    """Ranges of the index's sort order give each period as many files as its size calls for."""
     segment = new_segment(COMPACTED)
-    ranges = index.with_period(rows).repartitionByRange(tasks, index.time_field)
-    in_order = ranges.sortWithinPartitions(PERIOD, index.time_field)
-    in_order.write.partitionBy(PERIOD).option("maxRecordsPerFile", rows_per_file).parquet(f"{index.path}/{segment}")
+    ranges = index.with_period(rows).repartitionByRange(tasks, PERIOD, *index.sort_order)
+    writer = ranges.sortWithinPartitions(PERIOD, *index.sort_order).write.partitionBy(PERIOD)
+    writer.options(maxRecordsPerFile=rows_per_file, **index.file_layout).parquet(f"{index.path}/{segment}")
     return index.period_folders(segment)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.workspace import observed
@@ -27,10 +28,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isFile()
 
 
-def matching_names(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The last parts of the paths that match a glob pattern."""
+def matching_names(spark: SparkSession, pattern: str, parts: int = 1) -> Iterator[str]:
+    """The last ``parts`` of the paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return (status.getPath().getName() for status in system.globStatus(location) or ())
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return ("/".join(path.split("/")[-parts:]) for path in paths)
+
+
+def real_uri(spark: SparkSession, path: str) -> str:
+    """The full address of an existing path behind any mount points, for readers other than Spark's."""
+    system, location = _locate(spark, path)
+    uri = system.resolvePath(location).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+
+def source_name(levels_up: int = 0) -> Column:
+    """The name of the file that a row was read from, or of a folder above it, as it is spelled in storage."""
+    escaped = F.element_at(F.split("_metadata.file_path", "/"), -1 - levels_up)
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -46,8 +61,32 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def append_parquet(rows: DataFrame, path: str, folders_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> int:
-    """Add ``rows`` to a Parquet table and return their number."""
+class OwnPaths:
+    """The files and folders that one run of a job has made for itself. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark, self._made = spark, set()
+
+    def note(self, path: str) -> str:
+        """Record a path that did not exist until this run wrote it."""
+        self._made.add(path)
+        return path
+
+    def keep_only(self, needed: set[str]) -> None:
+        for path in self._made - needed:
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+        self._made &= needed
+
+
+def append_parquet(
+    rows: DataFrame,
+    path: str,
+    folders_by: Sequence[str] = (),
+    sort_by: Sequence[str] = (),
+    layout: Mapping[str, object] | None = None,
+) -> int:
+    """Add ``rows`` to a Parquet table and return their number. ``layout`` holds options of the Parquet writer."""
     rows, written = observed(rows, rows=F.count("*"))
     if sort_by:
         rows = rows.sortWithinPartitions(*folders_by, *sort_by)
@@ -56,5 +95,5 @@ def append_parquet(rows: DataFrame, path: str, folders_by: Sequence[str] = (), s
         # All writes share one staging folder by default, so this one would publish what a killed one left there.
         "mapreduce.job.application.attempt.id": str(secrets.randbelow(2**31)),
     }
-    rows.write.mode("append").partitionBy(*folders_by).options(**options).parquet(path)
+    rows.write.mode("append").partitionBy(*folders_by).options(**options, **(layout or {})).parquet(path)
     return written.get["rows"]

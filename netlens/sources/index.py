@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ ROTATIONS = {"daily": timedelta(days=1), "weekly": timedelta(weeks=1)}
 
 _DEFINITION_FILE = "_index.json"
 _STREAM_LOG_FOLDER = "_spark_metadata"
+_LOADED_MARK = "_LOADED"
+_OWN_FOLDER = re.compile(rf"(?:[^/]+-[0-9a-f]{{32}}/)*{PERIOD}=[^/]+")
 
 
 class IndexNotFound(LookupError):
@@ -34,6 +37,9 @@ class Index:
 
     Rows are appended to the period folders of the *inbox*, which at first is the path itself. Maintenance writes
     compacted periods to a new segment, then commits a manifest with the folders that still count and a new inbox.
+
+    Files are sorted by time or, if ``cluster_by`` names a field, by that first. The rows of one of its values then lie
+    in a few small pages of one file per load, and a filter on it skips the rest by statistics and Bloom filters.
     """
 
     spark: SparkSession
@@ -41,19 +47,28 @@ class Index:
     schema: StructType
     time_field: str
     rotation: str
+    cluster_by: str | None = None
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: StructType, time_field: str, rotation: str = "daily"
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        time_field: str,
+        rotation: str = "daily",
+        cluster_by: str | None = None,
     ) -> Index:
         """Define an index. Defining it again in the same way changes nothing."""
         if rotation not in ROTATIONS:
             raise ValueError(f"rotation must be one of {tuple(ROTATIONS)}, not {rotation!r}")
         if time_field not in schema.names or schema[time_field].dataType not in (TimestampType(), LongType()):
             raise ValueError(f"{time_field!r} must be a timestamp or bigint field of the index")
-        index = cls(spark, path, schema, time_field, rotation)
+        if cluster_by not in (None, *schema.names):
+            raise ValueError(f"{cluster_by!r} must be a field of the index")
+        index = cls(spark, path, schema, time_field, rotation, cluster_by)
         if not cls.exists(spark, path):
-            definition = {"schema": schema.jsonValue(), "time_field": time_field, "rotation": rotation}
+            definition = dict(schema=schema.jsonValue(), time_field=time_field, rotation=rotation, cluster_by=cluster_by)
             files.create_text(spark, f"{path}/{_DEFINITION_FILE}", json.dumps(definition, indent=2))
         elif cls.open(spark, path) != index:
             raise ValueError(f"{path} already holds an index with another definition")
@@ -69,13 +84,31 @@ class Index:
         if not cls.exists(spark, path):
             raise IndexNotFound(f"there is no index at {path}; create it first")
         stored = json.loads(files.read_text(spark, f"{path}/{_DEFINITION_FILE}"))
-        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["time_field"], stored["rotation"])
+        return cls(spark, path, StructType.fromJson(stored.pop("schema")), **stored)
 
     @property
     def time(self) -> Column:
         """The time field as a timestamp."""
         return time_of_ms(self.time_field) if self._time_in_ms else F.col(self.time_field)
 
+    @property
+    def sort_order(self) -> list[str]:
+        return [self.time_field] if self.cluster_by is None else [self.cluster_by, self.time_field]
+
+    @property
+    def file_layout(self) -> dict[str, object]:
+        """The options of the Parquet writer. A reader can skip no less than a page, so clustered ones are small."""
+        if self.cluster_by is None:
+            return {}
+        return {
+            "parquet.block.size": 32 * 2**20,
+            "parquet.page.row.count.limit": 1000,
+            f"parquet.bloom.filter.enabled#{self.cluster_by}": True,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            # A column's dictionary would have to be read whole for the sake of one page.
+            "parquet.enable.dictionary": False,
+        }
+
     def is_empty(self) -> bool:
         return not self.folders()
 
@@ -93,14 +126,31 @@ class Index:
         return rows.select(*map(value, self.schema))
 
     def append(self, rows: DataFrame) -> int:
-        """Add ``rows``, time-sorted within each file, and return their number. No rows, no files.
+        """Add ``rows``, sorted within each file, and return their number. No rows, no files.
 
-        Telemetry arrives roughly in time order, so a task touches few periods and nothing is shuffled.
+        Telemetry arrives roughly in time order, so a task touches few periods, and only a clustered index shuffles.
         """
-        if self.is_streamed():
-            raise ValueError(f"a stream writes {self.path}; readers would not see rows appended beside it")
-        inbox = f"{self.path}/{self._layout()['inbox']}"
-        return files.append_parquet(self.with_period(rows), inbox, [PERIOD], sort_by=[self.time_field])
+        return self._write(rows, self._layout()["inbox"])
+
+    def append_once(self, rows: DataFrame, label: str) -> int:
+        """Add ``rows`` at a stroke, unless the load with this ``label`` is in already; return the number added.
+
+        A load has a segment of its own, which counts only once it is marked as complete. Repeating an interrupted
+        one is therefore safe even for rows without a key.
+        """
+        if self.has_load(label):
+            return 0
+        segment = self._layout()["inbox"] + new_segment(f"load-{label}.")
+        added = self._write(rows, segment)
+        files.create_text(self.spark, f"{self.path}/{segment}{_LOADED_MARK}", "")
+        return added
+
+    def has_load(self, label: str) -> bool:
+        """Whether a load with this label was completed, also if its rows have been compacted or expired since."""
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
+            raise ValueError(f"a label consists of letters, digits, '_' and '-', unlike {label!r}")
+        marks = (f"{self.path}/{inbox}load-{label}.-*/{_LOADED_MARK}" for inbox in ("", "appended-*/"))
+        return any(any(files.matching_names(self.spark, mark)) for mark in marks)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The stream must be the index's only writer."""
@@ -132,7 +182,17 @@ class Index:
     def folders(self) -> dict[str, date | None]:
         """The folders that hold the rows, relative to the path, each with its period; none for rows without a time."""
         layout = self._layout()
-        return {name: _period_of(name) for name in (*layout["folders"], *self.period_folders(layout["inbox"]))}
+        names = (*layout["folders"], *self.period_folders(layout["inbox"]), *self._loaded_folders(layout["inbox"]))
+        return {name: _period_of(name) for name in names}
+
+    def dispensable_folders(self) -> list[str]:
+        """The period folders in storage that do not count: expired, compacted, or left by an interrupted write.
+
+        They may be deleted once no reader uses them. Ask while nothing writes, since a load under way is among them.
+        """
+        patterns = {depth + 1: f"{self.path}/{'*/' * depth}{PERIOD}=*" for depth in range(3)}
+        stored = {name for parts, glob in patterns.items() for name in files.matching_names(self.spark, glob, parts)}
+        return sorted(filter(_OWN_FOLDER.fullmatch, stored - self.folders().keys()))
 
     def period_folders(self, segment: str) -> list[str]:
         return [segment + name for name in files.matching_names(self.spark, f"{self.path}/{segment}{PERIOD}=*")]
@@ -155,6 +215,20 @@ class Index:
     def _layout(self) -> dict:
         return self._manifest.read() or {"folders": [], "inbox": ""}
 
+    def _write(self, rows: DataFrame, segment: str) -> int:
+        if self.is_streamed():
+            raise ValueError(f"a stream writes {self.path}; readers would not see rows appended beside it")
+        rows = self.with_period(rows)
+        if self.cluster_by is not None:
+            rows = rows.repartitionByRange(PERIOD, *self.sort_order)
+        return files.append_parquet(rows, f"{self.path}/{segment}", [PERIOD], self.sort_order, self.file_layout)
+
+    def _loaded_folders(self, inbox: str) -> list[str]:
+        loads = f"{self.path}/{inbox}load-*"
+        marks = set(files.matching_names(self.spark, f"{loads}/{_LOADED_MARK}", parts=2))
+        names = files.matching_names(self.spark, f"{loads}/{PERIOD}=*", parts=2) if marks else ()
+        return [inbox + name for name in names if f"{name.partition('/')[0]}/{_LOADED_MARK}" in marks]
+
     def _read_streamed(self) -> DataFrame:
         return self.spark.read.schema(StructType([*self.schema, StructField(PERIOD, DateType())])).parquet(self.path)
 

@@ -25,8 +25,11 @@ class Manifest:
                 return json.loads(files.read_text(self.spark, self._file(number)))
         return None
 
-    def commit(self, state: dict) -> None:
-        files.create_text(self.spark, self._file(max(self._numbers(), default=0) + 1), json.dumps(state))
+    def commit(self, state: dict) -> str:
+        """Make ``state`` the current one, and return the path of the new file that holds it."""
+        path = self._file(max(self._numbers(), default=0) + 1)
+        files.create_text(self.spark, path, json.dumps(state))
+        return path
 
     def _numbers(self) -> list[int]:
         names = files.matching_names(self.spark, f"{self.folder}/manifest-*.json")

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from netlens.functions.columns import ColumnOrName, column
 from netlens.sources.tables import read_table, spread
 from netlens.streaming.running import StreamSettings, stream_table
 from netlens.workspace import new_folder
 
 
-def deliveries(archive: DataFrame, order: str, count: int) -> Iterator[DataFrame]:
+def deliveries(archive: DataFrame, order: ColumnOrName, count: int) -> Iterator[DataFrame]:
     """All rows of ``archive`` in ``count`` consecutive stretches of the non-null whole-number column ``order``."""
     low, high = archive.agg(F.min(order), F.max(order)).first()
     if low is None:
@@ -22,23 +23,28 @@ def deliveries(archive: DataFrame, order: str, count: int) -> Iterator[DataFrame
         return
     cuts = sorted({low + (high + 1 - low) * part // count for part in range(count + 1)})
     for first, beyond in pairwise(cuts):
-        yield archive.where(F.col(order).between(first, beyond - 1))
+        yield archive.where(column(order).between(first, beyond - 1))
 
 
 def replay_table(
     spark: SparkSession,
     data_dir: str,
     table: str,
-    order: str,
+    order: ColumnOrName,
     start: Callable[..., StreamingQuery],
     count: int = 2,
 ) -> None:
-    """Feed a whole table to the streaming job that ``start(rows, settings=...)`` begins.
+    """Feed a whole table to a streaming job, in ``count`` deliveries by ``order``."""
+    replay(spark, table, deliveries(read_table(spark, data_dir, table), order, count), start)
+
+
+def replay(spark: SparkSession, table: str, parts: Iterable[DataFrame], start: Callable[..., StreamingQuery]) -> None:
+    """Feed the ``parts`` of a table, one batch each, to the streaming job that ``start(rows, settings=...)`` begins.
 
     The job catches up and stops after each delivery, and resumes from its checkpoint for the next one.
     """
     folder = new_folder(spark, f"{table}-replay")
     settings = StreamSettings(f"{folder}/checkpoint", until_done=True)
-    for delivery in deliveries(read_table(spark, data_dir, table), order, count):
+    for delivery in parts:
         spread(delivery).write.mode("append").parquet(f"{folder}/arrivals")
         start(stream_table(spark, f"{folder}/arrivals", table), settings=settings).awaitTermination()

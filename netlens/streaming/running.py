@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
@@ -18,6 +18,7 @@ from netlens.operators.ranking import last_per_key
 from netlens.schemas import LONG
 from netlens.sources import files
 from netlens.sources.index import Index
+from netlens.sources.memory import JobMemory
 from netlens.sources.tables import TABLES
 
 REVISION = "revision"
@@ -42,6 +43,35 @@ class StreamSettings:
         trigger = {"availableNow": True} if self.until_done else {"processingTime": _interval(self.every)}
         return writer.option("checkpointLocation", self.checkpoint_path).trigger(**trigger).start()
 
+    def memory(self, spark: SparkSession, schema: StructType | None = None, **fixed: object) -> JobMemory:
+        """The stream's memory, kept with its checkpoint so that both speak of the same batches."""
+        return JobMemory(spark, f"{self.checkpoint_path}/memory", schema, **fixed)
+
+    def start_batches(
+        self,
+        rows: DataFrame,
+        memory: JobMemory,
+        handle: Callable[[DataFrame, int], None],
+        indexes: Sequence[Index] = (),
+    ) -> StreamingQuery:
+        """Have each batch handled until ``memory`` records it, and compact the ``indexes`` now and then.
+
+        ``handle`` writes its results in a way that is safe to repeat, and commits to the memory last. After a stop
+        it thus sees the same batch with the same memory again.
+        """
+
+        def handle_once(batch: DataFrame, batch_id: int) -> None:
+            if batch_id > memory.batch:
+                handle(batch, batch_id)
+            if self.compacts_after(batch_id):
+                for index in indexes:
+                    maintain_index(index, datetime.now(UTC))
+
+        return self.start(rows.writeStream.foreachBatch(handle_once))
+
+    def compacts_after(self, batch_id: int) -> bool:
+        return (batch_id + 1) % self.batches_per_compaction == 0
+
     def bounded(self, rows: DataFrame, time: str) -> DataFrame:
         """Apply ``lateness``, if any, to the time column that the state is keyed by."""
         return rows if self.lateness is None else rows.withWatermark(time, _interval(self.lateness))
@@ -51,13 +81,16 @@ def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive below ``folder``, read against the declared schema of a telemetry table.
+def stream_table(
+    spark: SparkSession, folder: str, table: str | StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive below ``folder``, read against a schema or that of the named telemetry table.
 
     A batch takes all files at hand, so a delivery that is moved in as one folder stays together. ``files_per_batch``
     cuts deliveries apart in no particular order, which suits only jobs that do not depend on order.
     """
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
+    schema = TABLES[table] if isinstance(table, str) else table
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     return (reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)).parquet(folder)
 
 
@@ -91,7 +124,7 @@ class LiveTable:
     def store(self, changed: DataFrame, batch_id: int, settings: StreamSettings) -> None:
         """Append the rows that a batch changed."""
         Index.open(self.spark, self.path).append(changed.withColumn(REVISION, F.lit(batch_id)))
-        if (batch_id + 1) % settings.batches_per_compaction == 0:
+        if settings.compacts_after(batch_id):
             self.compact(datetime.now(UTC), unsettled=batch_id)
 
     def compact(self, now: datetime, retention: timedelta | None = None, unsettled: int | None = None) -> None:
