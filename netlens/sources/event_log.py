@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from netlens.functions.json_values import ANY_LENGTH
 from netlens.schemas import LOG_LINES, TEXT, extended
+from netlens.sources.files import source_name
 
 RAW, SHIPPED = "raw", "shipped"
 LAYOUTS = (RAW, SHIPPED)
@@ -35,7 +36,7 @@ def read_event_log(spark: SparkSession, path: str, layout: str = RAW, only: Coll
 
 
 def stream_event_log(spark: SparkSession, path: str, layout: str = RAW, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of files as they arrive. A file is read once, so it must be complete when it appears."""
+    """The lines of files as they arrive, each complete. Logs that grow in place are for ``jobs.log_follow``."""
     return _lines(_records(spark.readStream.option("maxFilesPerTrigger", files_per_batch), path, layout), layout)
 
 
@@ -60,7 +61,7 @@ def _lines(records: DataFrame, layout: str) -> DataFrame:
         return records.withColumn("line", F.coalesce("line", "damaged")).drop("damaged")
     return records.select(
         F.lit(None).cast("long").alias("line_no"),
-        F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1).alias("sensor"),
-        F.col("_metadata.file_name").alias("log_file"),
+        source_name(levels_up=1).alias("sensor"),
+        source_name().alias("log_file"),
         F.col("value").alias("line"),
     )

@@ -18,6 +18,7 @@ from netlens.functions.numbers import whole_number
 from netlens.operators.parsing import evaluated_once, parse_objects
 from netlens.operators.ranking import number_rows
 from netlens.schemas import BOOLEAN, HOST_FIELDS, TEXT, record, texts
+from netlens.sources.files import source_name
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +39,11 @@ _MAX_CLOCK = 10**11 - 1
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """One payload for each file ``<folder>/<kind>/<origin>/<name>``, numbered in the order of the paths."""
-    steps = F.split("_metadata.file_path", "/")
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
         "_metadata.file_path",
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.element_at(steps, -3).alias("kind"),
-        F.element_at(steps, -2).alias("origin"),
+        source_name(levels_up=2).alias("kind"),
+        source_name(levels_up=1).alias("origin"),
         F.col("value").alias("body"),
     )
     return number_rows(files, ["file_path"]).withColumnRenamed("row_pos", "payload_id").drop("file_path")
