@@ -34,12 +34,14 @@ class SubnetMatcher:
     Gupta, Lin and McKeown (1998). Networks up to /16 are filed in /8 blocks and longer ones in /24 blocks. Each
     block is one row that names the winner for all 256 values of the next octet. A match is then two equi-joins
     and two array reads: no row is multiplied or regrouped, and it works on streams.
+
+    A row is matched only among the entries that agree with it in the columns ``within``, such as a version.
     """
 
-    def __init__(self, entries: DataFrame, columns: Sequence[str]) -> None:
-        self.columns = list(columns)
-        networks = with_networks(entries).select(*_NETWORK, "row_no", F.struct(*columns).alias("entry"))
-        blocks = Lookup(_blocks(last_per_key(networks, _NETWORK, ["row_no"])), ["block"])
+    def __init__(self, entries: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> None:
+        self.columns, self._within = list(columns), within
+        networks = with_networks(entries).select(*within, *_NETWORK, "row_no", F.struct(*columns).alias("entry"))
+        blocks = Lookup(_blocks(last_per_key(networks, [*within, *_NETWORK], ["row_no"]), within), [*within, "block"])
         # There are at most 256 wide blocks, so they stay broadcast when the narrow ones no longer are.
         self._levels = {size: blocks.narrowed(F.col("block_len") == size) for size in (_NARROW_BLOCK, _WIDE_BLOCK)}
 
@@ -50,16 +52,17 @@ class SubnetMatcher:
             host_bits = ip.ADDRESS_BITS - block_len
             slot = F.shiftright("_address", host_bits - _SLOT_BITS).bitwiseAND(_SLOTS - 1).cast("int")
             winner = F.get("_block_entries", F.get("_block_winners", slot))
-            matched = blocks.attach(matched, [F.shiftright("_address", host_bits)], prefix="_block_")
+            matched = blocks.attach(matched, [*self._within, F.shiftright("_address", host_bits)], prefix="_block_")
             matched = matched.select(*rows.columns, "_address", F.coalesce("_entry", winner).alias("_entry"))
         return matched.select(*rows.columns, *(F.col("_entry")[name].alias(prefix + name) for name in self.columns))
 
 
-def _blocks(networks: DataFrame) -> DataFrame:
+def _blocks(networks: DataFrame, within: Sequence[str]) -> DataFrame:
     """One row per block that distinct networks touch. At most 519 can: 511 inside it and 8 around it."""
     wide = F.col("prefix_len") <= _WIDE_BLOCK + _SLOT_BITS
     slot_size = ip.network_size(F.col("block_len") + _SLOT_BITS)
     spans = networks.withColumn("block_len", F.when(wide, _WIDE_BLOCK).otherwise(_NARROW_BLOCK)).select(
+        *within,
         "block_len",
         "prefix_len",
         "entry",
@@ -76,7 +79,7 @@ def _blocks(networks: DataFrame) -> DataFrame:
     )
     blocks = (
         spans.withColumn("block", F.explode(touched))
-        .groupBy("block_len", "block")
+        .groupBy(*within, "block_len", "block")
         .agg(F.sort_array(F.collect_list(stripe)).alias("stripes"))
     )
 
@@ -87,7 +90,7 @@ def _blocks(networks: DataFrame) -> DataFrame:
 
     widest_first = F.sequence(F.lit(0), F.size("stripes") - 1)
     winners = F.aggregate(widest_first, F.array_repeat(F.lit(-1), _SLOTS), paint)
-    return blocks.select("block_len", "block", F.col("stripes.entry").alias("entries"), winners.alias("winners"))
+    return blocks.withColumns({"entries": F.col("stripes.entry"), "winners": winners}).drop("stripes")
 
 
 def lookup_cidr(rows: DataFrame, address: str, entries: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -102,9 +105,9 @@ class Privacy:
     itself, and entries that a sync added without a privacy hide nothing.
     """
 
-    def __init__(self, subnet_lookup: DataFrame) -> None:
+    def __init__(self, subnet_lookup: DataFrame, within: Sequence[str] = ()) -> None:
         stated = subnet_lookup.where(is_filled("privacy")).withColumn("private", F.col("privacy") == PRIVATE)
-        self._matcher = SubnetMatcher(stated, ["private", "cidr"])
+        self._matcher = SubnetMatcher(stated, ["private", "cidr"], within)
 
     def flag(self, rows: DataFrame, address: str) -> DataFrame:
         """Add the boolean ``private``, which is never null."""

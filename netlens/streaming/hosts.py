@@ -1,4 +1,4 @@
-"""Host checks kept current from streams. Hosts and subnets are as they were when the stream was started."""
+"""Host checks kept current from streams. The hosts are those that were monitored when the stream was started."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from netlens.operators import checks, triggers
 from netlens.operators.lookup import Lookup
 from netlens.operators.subnets import Privacy
 from netlens.schemas import BOOLEAN, LONG, TEXT, TIME, extended, record
+from netlens.sources.subnet_versions import SubnetVersions, privacy_during
 from netlens.streaming.running import LiveTable, StreamSettings
 from netlens.workspace import cached
 
@@ -41,7 +42,7 @@ def connection_table(spark: SparkSession, path: str) -> LiveTable:
 
 def stream_connections(
     flows: DataFrame,
-    privacy: Privacy,
+    privacy: Privacy | SubnetVersions,
     hosts: Lookup,
     path: str,
     settings: StreamSettings,
@@ -51,6 +52,7 @@ def stream_connections(
 
     Spark's streaming deduplication would send every flow of a busy pair to one task. Here each task first reduces
     its own flows to distinct peers, and only those are looked up in a stored table of the peers already seen.
+    Given versions of the subnet lookup, each window takes its ``privacy`` from the one valid at its end.
     """
     spark = flows.sparkSession
     counts, seen = connection_table(spark, path), LiveTable(spark, f"{settings.checkpoint_path}/peers", _PEER_KEYS)
@@ -65,8 +67,8 @@ def stream_connections(
             known = seen.revisions(windows, before=batch_id)
             with cached(peers.where(windows.contains("window_end")).join(known, list(_PEER_KEYS), "left_anti")) as new:
                 seen.store(new, batch_id, settings)
-                totals = _added(checks.count_peers(new, privacy), counts.read(windows, before=batch_id))
-                counts.store(totals, batch_id, settings)
+                gains = checks.count_peers(new, privacy_during(privacy, windows))
+                counts.store(_added(gains, counts.read(windows, before=batch_id)), batch_id, settings)
 
     return settings.start(flows.writeStream.foreachBatch(count_new_peers))
 
