@@ -100,6 +100,11 @@ def _slot_at_or_before(clock: Column) -> Column:
     return clock - F.pmod(clock - SLOT_OFFSET, F.lit(SLOT_SECONDS))
 
 
+def last_slot_of(clock: Column) -> Column:
+    """The later of the slots that a sample can fill, in epoch seconds. One that lies on a slot reaches no other."""
+    return F.try_add(clock, F.pmod(SLOT_OFFSET - F.pmod(clock, F.lit(SLOT_SECONDS)), F.lit(SLOT_SECONDS)))
+
+
 def is_on_calendar() -> Column:
     """True for a sample whose ``clock`` a timestamp can hold. No other can fill a slot."""
     return F.col("clock").between(-_LATEST_CLOCK, _LATEST_CLOCK)
@@ -120,12 +125,21 @@ def asof_nearest(slotted: DataFrame, names: Sequence[str] = METRIC_NAMES, *furth
     partial results and so also runs on a stream. Ties go to the later sample, then the greater item, then the
     greater value. An invalid sample can win, and then leaves null.
     """
-    nearness = -F.abs(F.col("clock") - F.unix_seconds("slot"))
-    claim = F.struct(nearness.alias("nearness"), "clock", "itemid", "value")
+    claim = _claim()
     winners = (F.max(F.when(F.col("metric") == name, claim))["value"].alias(name) for name in names)
     return slotted.groupBy("hostid", "slot").agg(*winners, *further)
 
 
+def nearest_samples(slotted: DataFrame) -> DataFrame:
+    """Only the slotted samples that win their host's metric and slot. No other can win, whatever is added later."""
+    return last_per_key(slotted, ["hostid", "slot", "metric"], [_claim()])
+
+
+def _claim() -> Column:
+    nearness = -F.abs(F.col("clock") - F.unix_seconds("slot"))
+    return F.struct(nearness.alias("nearness"), "clock", "itemid", "value")
+
+
 def slot_tally(name: str, valid: bool) -> Column:
     """An aggregate over slotted samples that counts each valid, or each invalid, one of a metric in one slot only."""
     in_own_minute = F.col("clock") >= F.unix_seconds("slot")
