@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.times import TimeRange
+from netlens.jobs.service_history import ServiceHistory
 from netlens.operators import checks, triggers
 from netlens.operators.inventory import discover_host_ips, resolve_hosts
 from netlens.operators.lookup import Lookup
 from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.scorecard import CheckOptions, Lookbacks, Poll
+from netlens.operators.services import SUMMARY_PERIOD
 from netlens.operators.subnets import Privacy
 from netlens.schemas import DATE, LONG, TEXT, TIME, record
 from netlens.sources import stored_lookups
@@ -52,14 +54,16 @@ def poll_hosts(
     lookbacks: Lookbacks = Lookbacks(),
     options: CheckOptions = CheckOptions(),
     overrides: DataFrame | None = None,
+    service_history: ServiceHistory | None = None,
 ) -> DataFrame:
     """Store all items of every host as of ``now``, 33 by default, and return that poll's stored items.
 
     ``overrides`` gives single hosts their own lookbacks and switches; see ``Poll``. Repeating a poll, whole or
-    interrupted, adds only the items that are missing.
+    interrupted, adds only the items that are missing. With a current ``service_history`` the items are the same, but
+    an hour of flows is read instead of a week.
     """
     poll = Poll(hosts_to_check(spark, data_dir, ips), now, lookbacks, options, overrides)
-    flow_reach = max(poll.reach.services, poll.reach.profiles, poll.reach.connections)
+    flow_reach = max(poll.reach.profiles, poll.reach.connections)
     lookup_rows = read_table(spark, data_dir, "lookup_rows")
     items = poll.all_items(
         read_table(spark, data_dir, "alerts", TimeRange.before(now, poll.reach.alerts)),
@@ -67,6 +71,7 @@ def poll_hosts(
         stored_lookups.applications(lookup_rows),
         ProfileMatcher(stored_lookups.traffic_profiles(lookup_rows)),
         Privacy(read_table(spark, data_dir, "subnet_lookup")),
+        _service_flows(spark, data_dir, poll, service_history),
     )
 
     table = Ledger(spark, items_path, POLLED_ITEMS, ["poll_time", "host_ip", "item"], folders_by=["poll_day"])
@@ -77,6 +82,18 @@ def poll_hosts(
     return table.read().where(this_poll).drop("poll_time", "poll_day")
 
 
+def _service_flows(spark: SparkSession, data_dir: str, poll: Poll, history: ServiceHistory | None) -> DataFrame:
+    span = TimeRange.before(poll.now, poll.reach.services)
+    if history is None:
+        return read_table(spark, data_dir, "flows", span)
+    summarised = history.flows(span)
+    if not poll.may_look_back_less_than("services", SUMMARY_PERIOD):
+        return summarised
+    # So short a range may lie between the first and last flow of the poll's own day, so that day is read in full.
+    own_day = TimeRange(poll.now, poll.now).widened(SUMMARY_PERIOD)
+    return summarised.union(read_table(spark, data_dir, "flows", own_day).select(*summarised.columns))
+
+
 def refresh_problems(
     spark: SparkSession,
     data_dir: str,

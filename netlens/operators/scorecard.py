@@ -62,8 +62,8 @@ class Poll:
     """The checks of ``hosts`` at ``now``.
 
     ``overrides`` has ``host_ip`` and any other columns of ``OVERRIDES``. Of several rows for one host, the longest
-    lookback counts, and a switch that any of them turns on. Each table is still read once, over the ``reach`` of
-    the longest lookbacks, and a row counts for a host only if it lies within that host's own.
+    lookback counts, and a switch that any of them turns on. Each check still makes one scan for all hosts, over the
+    ``reach`` of its longest lookback, and a row counts for a host only if it lies within that host's own.
     """
 
     def __init__(
@@ -85,15 +85,27 @@ class Poll:
             longest = (timedelta(minutes=most.get(f"{family}_minutes") or 0) for family in FAMILIES)
             self.reach = Lookbacks(*map(max, vars(lookbacks).values(), longest))
 
+    def may_look_back_less_than(self, family: str, span: timedelta) -> bool:
+        return f"{family}_minutes" in self._overridden or getattr(self.lookbacks, family) < span
+
     def alert_items(self, alerts: DataFrame) -> DataFrame:
         """A count and a detail for each named rule and for all rules, and five severities: by default 19 items."""
         return self._complete(self._alert_checks(alerts))
 
     def all_items(
-        self, alerts: DataFrame, flows: DataFrame, applications: DataFrame, profiles: ProfileMatcher, privacy: Privacy
+        self,
+        alerts: DataFrame,
+        flows: DataFrame,
+        applications: DataFrame,
+        profiles: ProfileMatcher,
+        privacy: Privacy,
+        service_flows: DataFrame | None = None,
     ) -> DataFrame:
-        """The alert items and 14 more: services with their detail, eight profile counts and four connection counts."""
-        served, hosts = self._seen(flows, "services")
+        """The alert items and 14 more: services with their detail, eight profile counts and four connection counts.
+
+        The service check looks back furthest, and can be given ``service_flows`` of its own, such as summarised ones.
+        """
+        served, hosts = self._seen(flows if service_flows is None else service_flows, "services")
         served, hosts = self._unless(served, hosts, "ephemeral_ports", traffic.is_service())
         services = checks.service_lists(served, applications, hosts)
         listed = _Items(
