@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from netlens.functions.columns import ColumnOrName
 from netlens.operators.lookup import Lookup
 from netlens.sources.snapshots import SnapshotTable
-from netlens.workspace import checkpoint, new_folder, observed, write_through
+from netlens.workspace import checkpoint, observed, write_through
 
 PAGE_SIZE = 50_000
 # The most rows that each task passes on to find the head of a result without sorting all of it.
@@ -86,25 +86,34 @@ def paginate(
 
 
 class OrderedResult:
-    """An ordered result, optionally of ``distinct`` rows, from which a client fetches any pages it likes.
+    """An ordered result, optionally of ``distinct`` rows, from which a client fetches any pages by offset.
 
-    An early page needs only each task's leading rows. For a deep one, ``LIMIT`` with ``OFFSET`` would pass all
-    skipped rows through one task, so the result is instead sorted and stored at ``path``, once. From then on all
-    pages are read from there, also by later runs, and so stay stable while the table changes.
+    With a ``path``, the first fetch sorts the result and stores it there. All pages are read from that, also by later
+    runs, so they never overlap while the table changes, and Parquet statistics skip all other rows. Without one, each
+    page is computed from ``rows`` as they are. No page passes the rows that it skips through one task.
     """
 
     def __init__(
         self, rows: DataFrame, order: Sequence[ColumnOrName], path: str | None = None, distinct: bool = False
     ) -> None:
         self._rows, self._order, self._distinct = rows, order, distinct
-        self._stored = SnapshotTable(rows.sparkSession, path or new_folder(rows.sparkSession, "result"))
+        self._table = None if path is None else SnapshotTable(rows.sparkSession, path)
+
+    def total(self) -> int:
+        """The number of rows on all pages."""
+        return (self._merged(self._rows) if self._table is None else self._stored()).count()
 
     def page(self, limit: int = PAGE_SIZE, offset: int = 0) -> DataFrame:
-        """The rows of one page in order, each with its ``row_pos``. Parquet statistics skip all others."""
-        numbered = None if self._stored.current_folder() else self._head(offset + limit)
-        numbered = self._whole() if numbered is None else numbered
+        """The rows of one page in order, each with its ``row_pos`` in the whole result."""
+        if limit < 1 or offset < 0:
+            raise ValueError("a page holds at least one row, and its offset cannot be negative")
+        numbered = self._live(offset + limit) if self._table is None else self._stored()
         return numbered.where(F.col("row_pos").between(offset, offset + limit - 1)).orderBy("row_pos")
 
+    def _live(self, count: int) -> DataFrame:
+        head = self._head(count)
+        return number_rows(self._merged(self._rows), self._order) if head is None else head
+
     def _head(self, count: int) -> DataFrame | None:
         """The first ``count`` rows, unless that takes too many. Repeats are merged only among the rows fetched."""
         fetched = 2 * count if self._distinct else count
@@ -117,10 +126,10 @@ class OrderedResult:
             fetched *= 4
         return None
 
-    def _whole(self) -> DataFrame:
-        if not self._stored.current_folder():
-            self._stored.replace(number_rows(self._merged(self._rows), self._order))
-        return self._stored.read()
+    def _stored(self) -> DataFrame:
+        if not self._table.current_folder():
+            self._table.replace(number_rows(self._merged(self._rows), self._order))
+        return self._table.read()
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return rows.distinct() if self._distinct else rows

@@ -103,16 +103,19 @@ def test_any_page_can_be_fetched_alone(spark):
         assert [tuple(row) for row in result.page(10, offset).collect()] == wanted
 
 
-def test_only_a_deep_page_sorts_the_table_and_later_calls_reuse_that(spark, sample_data, tmp_path, monkeypatch):
+def test_an_early_live_page_needs_no_sort_and_a_stored_result_only_one(spark, sample_data, tmp_path, monkeypatch):
     monkeypatch.setattr(ranking, "_LONGEST_HEAD", 1000)
     path, wanted = str(tmp_path / "result"), expected("flow_result_page", sample_data).sort_by("row_pos")
     with recorded_plans(spark) as plans:
-        assert_same(flow_result_page(spark, sample_data, 100, 200, path), wanted[200:300])
-    assert "TakeOrderedAndProject" in plans[0] and "Aggregate" not in plans[0] and not data_files(path)
+        assert_same(flow_result_page(spark, sample_data, 100, 200), wanted[200:300])
+    assert "TakeOrderedAndProject" in plans[0] and "Aggregate" not in plans[0]
 
-    assert_same(flow_result_page(spark, sample_data, 100, 40_000, path), wanted[40_000:40_100])
+    assert_same(flow_result_page(spark, sample_data, 100, 40_000), wanted[40_000:40_100])
+    assert_same(flow_result_page(spark, sample_data, 100, 200, path), wanted[200:300])
+    written = data_files(path)
     no_flows = write_tables(tmp_path / "empty")
     assert_same(flow_result_page(spark, no_flows, 50, 30_000, path), wanted[30_000:30_050])
+    assert written and data_files(path) == written
 
 
 def test_repeats_do_not_shorten_an_early_page(spark):
