@@ -14,7 +14,7 @@ from netlens.operators import events
 from netlens.operators.events import Actions, EventRules
 from netlens.operators.lookup import Lookup
 from netlens.schemas import DATE, LOG_LINES, TEXT, TIME, extended, record
-from netlens.sources.event_log import RAW, list_log_files, read_event_log
+from netlens.sources.event_log import LISTING, RAW, list_log_files, read_event_log
 from netlens.sources.index import Index
 from netlens.sources.ledger import Ledger
 from netlens.sources.snapshots import SnapshotTable
@@ -60,7 +60,7 @@ def marks_of(index: Index) -> SnapshotTable:
 
 
 def quarantine_table(spark: SparkSession, path: str) -> Ledger:
-    """The rejected lines of all runs. Each is there once per sensor and line number, whichever files held it."""
+    """The rejected lines of all runs. Equal lines each have a row, but reading a line again adds none."""
     return Ledger(spark, path, QUARANTINE, ["line_key"], folders_by=["event_day"])
 
 
@@ -69,27 +69,27 @@ def ingest_log(spark: SparkSession, settings: IngestSettings) -> IngestReport:
 
     Only the files that are new or have changed since the last finished run are opened, and they are parsed once.
     Marks move only after the rows are written, and the files are noted last, so a stop in between loses nothing.
+    A file that has grown is read from its start; ``LogFollower`` reads only its new bytes, and keeps late events.
     """
     index = Index.open(spark, settings.index_path)
-    present = checkpoint(list_log_files(spark, settings.log_path))
-    finished = SnapshotTable(spark, f"{index.path}/_files")
-    changed = None
-    if finished.current_folder():
-        changed = [file.file_path for file in present.exceptAll(finished.read()).collect()]
+    finished = Ledger(spark, f"{index.path}/_files/finished", LISTING, LISTING.names)
+    changed, found = observed(finished.missing(list_log_files(spark, settings.log_path)), files=F.count("*"))
+    changed = checkpoint(changed)
 
     report = IngestReport(processed=0, skipped=0, invalid=0, late=0)
-    if changed != []:
-        report = _ingest_lines(read_event_log(spark, settings.log_path, settings.layout, changed), index, settings)
-        finished.replace(present)
+    if found.get["files"]:
+        lines = read_event_log(spark, settings.log_path, settings.layout, changed if finished.exists() else None)
+        report = _ingest_lines(lines, index, settings)
+        finished.append(changed)
     log.info("ingested %s into %s: %s", settings.log_path, settings.index_path, report)
     return report
 
 
 def _ingest_lines(lines: DataFrame, index: Index, settings: IngestSettings) -> IngestReport:
     marks = Lookup(marks_of(index).read(MARKS), ["sensor"])
-    screened = events.screen_lines(
-        lines.withColumn("run_no", F.lit(settings.run_no).cast("int")), settings.rules, index.schema
-    )
+    place = F.struct("place", F.xxhash64("line").alias("line_hash")) if settings.quarantine_path else F.lit(0)
+    lines = lines.withColumns({"run_no": F.lit(settings.run_no).cast("int"), "_place": place}).drop("place")
+    screened = events.screen_lines(lines, settings.rules, index.schema)
     # Only the text of a quarantined line is needed again, and it is the bulk of each row.
     kept_text = F.when((F.col("reason") != events.LATE) & F.lit(settings.quarantine_path is not None), F.col("line"))
 
@@ -99,18 +99,26 @@ def _ingest_lines(lines: DataFrame, index: Index, settings: IngestSettings) -> I
             rows = events.flatten_events(judged.where(F.col("reason").isNull()), index.schema, settings.actions)
             index.append(_not_yet_stored(rows, index, marks, new_span))
         if settings.quarantine_path is not None:
-            _quarantine(events.rejected_lines(judged), quarantine_table(index.spark, settings.quarantine_path))
+            _quarantine(judged, quarantine_table(index.spark, settings.quarantine_path))
     marks_of(index).replace(events.raise_marks(marks.entries, counters))
     return report
 
 
-def _quarantine(rejected: DataFrame, table: Ledger) -> None:
-    """Add the lines that are not there yet, looking only at the days that they belong to and at the undated ones."""
-    line_key = F.sha2(F.to_json(F.struct("sensor", "line_no", "line")), 256)
-    rejected = rejected.withColumns({"line_key": line_key, "event_day": utc_date("event_time")})
+def _quarantine(judged: DataFrame, table: Ledger) -> None:
+    """Add the rejected lines that are not there yet, looking only at their days and at the undated ones.
+
+    A line without a number is known by its count among the equal lines of its file, and a file by its first line,
+    since both stay the same when the file grows or is renamed.
+    """
+    rejected, is_raw = events.rejected_lines(judged).withColumn("event_day", utc_date("event_time")), F.isnull("line_no")
+    openings = judged.groupBy("sensor", "log_file").agg(F.min("_place")["line_hash"].alias("opening"))
+    counted = Lookup(openings, ["sensor", "log_file"]).attach(rejected.groupBy(*rejected.columns).count())
+    numbered = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(is_raw, F.col("count")).otherwise(1))))
+    origin = F.when(is_raw, F.struct("opening", "copy")).alias("origin")
+    keyed = numbered.withColumn("line_key", F.sha2(F.to_json(F.struct("sensor", "line_no", "line", origin)), 256))
     day = F.col("event_day")
     first, last = rejected.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
-    table.append_missing(rejected.dropDuplicates(["line_key"]), day.isNull() | F.unix_date(day).between(first, last))
+    table.append_missing(keyed.dropDuplicates(["line_key"]), day.isNull() | F.unix_date(day).between(first, last))
 
 
 def _count(judged: DataFrame) -> tuple[DataFrame, IngestReport, TimeRange | None]:

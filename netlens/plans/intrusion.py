@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from netlens.functions.times import TimeRange
-from netlens.jobs.event_ingest import IngestSettings, ingest_log
+from netlens.jobs.event_ingest import IngestSettings, ingest_log, quarantine_table
 from netlens.operators import correlation, dashboards, events
 from netlens.plans import AS_OF
 from netlens.schemas import INT, extended, parse_fields
 from netlens.sources.batch_export import export_batches, to_event_batches
 from netlens.sources.event_log import SHIPPED, ship_event_log, stream_event_log
 from netlens.sources.index import Index
-from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.stored_lookups import sensor_lists
 from netlens.sources.tables import read_table, spread
 from netlens.streaming.events import event_count_table, stream_event_counts, stream_event_ingest
@@ -90,10 +89,11 @@ def ids_ingest_resume(spark: SparkSession, data_dir: str, stops: Sequence[str] =
 
 def ids_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every line that ingest refuses, with the reason, and return the quarantine table."""
-    rejected = events.rejected_lines(events.screen_lines(_lines(spark, data_dir)))
-    quarantine = SnapshotTable(spark, new_folder(spark, "quarantine"))
-    quarantine.replace(rejected)
-    return quarantine.read().drop("log_file", "event_time")
+    folder = new_folder(spark, "event-ingest")
+    index, quarantine = _new_index(spark, folder), quarantine_table(spark, f"{folder}/quarantine")
+    ship_event_log(_lines(spark, data_dir), f"{folder}/log")
+    ingest_log(spark, IngestSettings(f"{folder}/log", index.path, layout=SHIPPED, quarantine_path=quarantine.path))
+    return quarantine.read().select("line_no", "sensor", "reason", "line")
 
 
 def ids_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:

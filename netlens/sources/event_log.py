@@ -9,30 +9,52 @@ Two layouts are understood:
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import math
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from netlens.functions.json_values import ANY_LENGTH
-from netlens.schemas import LOG_LINES, TEXT, extended
+from netlens.schemas import LOG_LINES, LONG, TEXT, TIME, extended, record
 from netlens.sources.files import source_name
+from netlens.workspace import new_folder
 
 RAW, SHIPPED = "raw", "shipped"
 LAYOUTS = (RAW, SHIPPED)
+LISTING = record(file_path=TEXT, file_size=LONG, file_modification_time=TIME)
+
+_PATHS_PER_PORTION = 1000
 
 
 def list_log_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path``, ``file_size`` and ``file_modification_time`` of each file with content. None is opened."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return found.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return found.select(*(f"_metadata.{name}" for name in LISTING.names))
+
 
+def read_event_log(spark: SparkSession, path: str, layout: str = RAW, only: DataFrame | None = None) -> DataFrame:
+    """The lines of a log file, or of all files below a folder, each with a ``place`` that orders it within its file.
 
-def read_event_log(spark: SparkSession, path: str, layout: str = RAW, only: Collection[str] | None = None) -> DataFrame:
-    """The lines of a log file, or of all files below a folder. Given ``only`` some listed paths, no other is opened."""
+    Given ``only`` some rows of the listing, no other file is opened. Their paths become part of a plan, so a backlog
+    of more than a thousand files is gathered in the shared folder portion by portion.
+    """
     records = _records(spark.read, path, layout)
-    return _lines(records if only is None else records.where(F.col("_metadata.file_path").isin(*only)), layout)
+
+    def lines_of(chosen: DataFrame) -> DataFrame:
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return _lines(chosen.withColumn("place", place), layout)
+
+    if only is None:
+        return lines_of(records)
+    portions, gathered = math.ceil(only.count() / _PATHS_PER_PORTION) or 1, new_folder(spark, "backlog")
+    for portion in range(portions):
+        listed = only.where(F.pmod(F.xxhash64("file_path"), F.lit(portions)) == portion).collect()
+        lines = lines_of(records.where(F.col("_metadata.file_path").isin([file.file_path for file in listed])))
+        if portions == 1:
+            return lines
+        lines.write.mode("append").parquet(gathered)
+    return spark.read.schema(lines.schema).parquet(gathered)
 
 
 def stream_event_log(spark: SparkSession, path: str, layout: str = RAW, files_per_batch: int = 1000) -> DataFrame:
@@ -64,4 +86,5 @@ def _lines(records: DataFrame, layout: str) -> DataFrame:
         source_name(levels_up=1).alias("sensor"),
         source_name().alias("log_file"),
         F.col("value").alias("line"),
+        *records.columns[1:],
     )

@@ -13,6 +13,7 @@ from netlens.operators import events
 from netlens.operators.events import EVENT_INDEX, EventRules
 from netlens.plans import intrusion
 from netlens.schemas import INT, LOG_LINES, LONG, TEXT, TIME, parse_fields, record
+from netlens.sources import event_log
 from netlens.sources.index import Index, IndexNotFound
 from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.tables import read_table
@@ -101,6 +102,27 @@ def test_rejected_lines_outlive_their_log_and_are_kept_once(site, tmp_path):
     assert keyed(quarantine.read(), "line", "reason") == wanted
 
 
+def test_equal_bad_lines_each_reach_the_quarantine_under_their_sensors_own_name(site, tmp_path):
+    quarantine, sensor = quarantine_table(site.spark, str(tmp_path / "quarantine")), "site b+ż 50%20"
+    site.log(sensor, alert(50), *["{cut"] * 3, name="day 1.json")
+    site.ingest(quarantine_path=quarantine.path)
+    site.log(sensor, "{cut", name="day 1.json")
+    site.log(sensor, alert(40), *["{cut"] * 2, name="day 2.json")
+    site.ingest(quarantine_path=quarantine.path)
+    assert bag(quarantine.read().select("sensor", "log_file")) == {(sensor, "day 1.json"): 4, (sensor, "day 2.json"): 2}
+    assert site.marks() == {sensor: ago(seconds=40)}
+
+
+def test_a_backlog_is_read_in_portions_under_the_marks_of_its_start(site, monkeypatch):
+    monkeypatch.setattr(event_log, "_PATHS_PER_PORTION", 4)
+    site.log("a", alert(100, 0))
+    site.ingest()
+    for number in range(1, 13):
+        site.log("a", alert(number, number), alert(50, 50), name=f"rotated-{number}.json")
+    assert site.ingest() == IngestReport(processed=24, skipped=0, invalid=0, late=0)
+    assert site.signatures() == [*range(13), *[50] * 12]
+
+
 def test_a_mark_never_falls_when_the_log_is_rotated(site):
     site.log("a", alert(10))
     site.ingest()
