@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from netlens.jobs.alert_outbox import card_outbox, queue_alerts, queue_cards, receive_messages, routed_outbox
 from netlens.jobs.alert_triage import triage_alerts
 from netlens.jobs.incident_sync import IncidentStore, sync_incidents
-from netlens.operators import investigation, messages
+from netlens.operators import investigation, messages, related
+from netlens.operators.incident_spans import CHANGES, status_changes
 from netlens.operators.incidents import DEFAULT_PROJECT, IncidentMatcher
 from netlens.operators.sets import union_relaxed
 from netlens.plans import AS_OF
 from netlens.sources.stored_lookups import alert_routes
 from netlens.sources.tables import read_table, spread
 from netlens.streaming.incidents import stream_incidents
-from netlens.streaming.replay import replay_table
+from netlens.streaming.replay import deliveries, replay_table
+from netlens.streaming.running import StreamSettings, stream_table
+from netlens.streaming.tracked_incidents import stream_tracked_incidents
 from netlens.workspace import new_folder
 
 
@@ -46,6 +49,31 @@ def incident_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.outbox.read()
 
 
+def incident_stream_closures(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Handle the alerts against a stream of the tracker's openings and closings, and return the queued actions.
+
+    Each delivery of alerts comes with the changes up to its newest one, as it would from a tracker that keeps up.
+    """
+    folder = new_folder(spark, "incidents")
+    store, settings = IncidentStore(spark, f"{folder}/store"), StreamSettings(f"{folder}/checkpoint", until_done=True)
+    waiting = status_changes(read_table(spark, data_dir, "incidents"))
+    for alerts in deliveries(_alerts(spark, data_dir), "alert_id", batches):
+        is_due = F.unix_micros("changed_at") <= (alerts.agg(F.max(F.unix_micros("ts"))).first()[0] or 0)
+        waiting.where(is_due).write.mode("append").parquet(f"{folder}/changes")
+        spread(alerts).write.mode("append").parquet(f"{folder}/alerts")
+        waiting = waiting.where(~is_due)
+        streams = stream_table(spark, f"{folder}/alerts", "alerts"), stream_table(spark, f"{folder}/changes", CHANGES)
+        stream_tracked_incidents(*streams, store.path, settings).awaitTermination()
+    return store.outbox.read()
+
+
+def incident_related_alerts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """For every incident that the alerts open, the whole list behind its link to related alerts, newest first."""
+    alerts = _alerts(spark, data_dir)
+    opened = IncidentMatcher(alerts).new_incidents(read_table(spark, data_dir, "incidents"))
+    return related.list_related_alerts(related.incident_seeds(opened, alerts, now), alerts, "issue_key")
+
+
 def incident_ticket_bodies(spark: SparkSession, data_dir: str, detailed: bool = True) -> DataFrame:
     """The ticket for every incident that the alerts open, with its table of details and its links."""
     alerts = _alerts(spark, data_dir)
@@ -95,6 +123,13 @@ def related_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return investigation.related_alerts(_alerts(spark, data_dir))
 
 
+def related_alert_search(spark: SparkSession, data_dir: str, seed_every: int = 50) -> DataFrame:
+    """Search all alerts for the earlier related ones of each alert whose id is divisible by ``seed_every``."""
+    alerts = _alerts(spark, data_dir)
+    seeds = related.alert_seeds(alerts.where(F.col("alert_id") % seed_every == 0))
+    return related.list_related_alerts(seeds, alerts, "seed_id")
+
+
 def alert_flow_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every alert, the flows between its endpoints in the hour before it fired."""
     return investigation.flow_evidence(_alerts(spark, data_dir), read_table(spark, data_dir, "flows"))

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.times import TimeRange
+from netlens.jobs.address_timeline import AddressTimeline
 from netlens.jobs.host_poll import hosts_to_check, overrides_by_group, poll_hosts, refresh_problems
-from netlens.operators import checks, triggers
+from netlens.jobs.service_history import ServiceHistory
+from netlens.operators import checks, events, triggers
 from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.scorecard import OVERRIDES, CheckOptions
 from netlens.operators.sets import literal_table
@@ -20,8 +22,10 @@ from netlens.plans import AS_OF
 from netlens.sources import check_replies, stored_lookups
 from netlens.sources.tables import read_table, spread
 from netlens.streaming import hosts as live
-from netlens.streaming.replay import replay_table
-from netlens.workspace import new_folder
+from netlens.streaming.flows import stream_service_history
+from netlens.streaming.peer_polls import peer_poll_table, stream_peer_polls
+from netlens.streaming.replay import deliveries, replay_table
+from netlens.workspace import new_folder, write_through
 
 EXTRA_ALERTS = ('Beacon-like "heartbeat" & retry',)
 GROUP_SETTINGS = {
@@ -55,6 +59,14 @@ def host_scorecard(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return poll_hosts(spark, data_dir, new_folder(spark, "host-items"), now)
 
 
+def host_summarised_scorecard(spark: SparkSession, data_dir: str, now: datetime = AS_OF, loads: int = 2) -> DataFrame:
+    """Summarise the flows' ports in several ``loads``, then poll the same 33 items with only the last hour's flows."""
+    history = ServiceHistory.create(spark, new_folder(spark, "service-history"))
+    for arrived in deliveries(read_table(spark, data_dir, "flows"), "flow_id", loads):
+        history.add(arrived)
+    return poll_hosts(spark, data_dir, new_folder(spark, "host-items"), now, service_history=history)
+
+
 def host_configured_poll(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +87,16 @@ def host_triggers(spark: SparkSession, data_dir: str, now: datetime = AS_OF) ->
     return refresh_problems(spark, data_dir, new_folder(spark, "host-problems"), now)
 
 
+def host_drilldown(
+    spark: SparkSession, data_dir: str, now: datetime = AS_OF, lookback: timedelta = timedelta(days=1)
+) -> DataFrame:
+    """File all flows, alerts and intrusion events by address, and return the last day of each host with a problem."""
+    flows, alerts, lines = (read_table(spark, data_dir, name) for name in ("flows", "alerts", "ids_log"))
+    timeline = AddressTimeline.create(spark, new_folder(spark, "address-timeline"))
+    timeline.add(flows, alerts, write_through(events.ingest_events(spread(lines))))
+    return timeline.look_up(host_triggers(spark, data_dir, now), TimeRange.before(now, lookback))
+
+
 def host_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, acknowledged and false-positive alerts of the six watched rules, per host and quarter hour."""
     return checks.alert_counts(_alerts_by_quarter_hour(spark, data_dir), hosts_to_check(spark, data_dir))
@@ -151,6 +173,25 @@ def host_stream_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.connection_table(spark, path).read()
 
 
+def host_stream_peer_polls(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Each host's distinct peers of the trailing half hour at every five-minute poll, kept current from a stream.
+
+    A row of zeros ends each active stretch. The archive is replayed by time, so none of its flows is too late.
+    """
+    path = new_folder(spark, "peer-polls")
+    privacy, hosts = _privacy(spark, data_dir), hosts_to_check(spark, data_dir)
+    start = partial(stream_peer_polls, privacy=privacy, hosts=hosts, path=path)
+    replay_table(spark, data_dir, "flows", F.unix_seconds("ts"), start, batches)
+    return peer_poll_table(spark, path).read()
+
+
+def host_service_changes(spark: SparkSession, data_dir: str, now: datetime = AS_OF, batches: int = 3) -> DataFrame:
+    """The ports that enter and leave each host's seven-day list at every poll so far, from streamed summaries."""
+    history = ServiceHistory.create(spark, new_folder(spark, "service-history"))
+    replay_table(spark, data_dir, "flows", "flow_id", partial(stream_service_history, history=history), batches)
+    return history.changes(hosts_to_check(spark, data_dir), until=now)
+
+
 def check_result_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One value per item of every saved check reply, with stand-ins where a check failed."""
     return check_replies.extract_check_values(spread(read_table(spark, data_dir, "saved_payloads")))

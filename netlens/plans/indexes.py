@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
@@ -15,6 +16,7 @@ from netlens.operators import ranking, traffic
 from netlens.operators.sets import literal_table, union_relaxed
 from netlens.plans import AS_OF
 from netlens.schemas import ALERTS, DATE, FLOWS, LONG, TEXT, record
+from netlens.sources.cursors import IndexPager
 from netlens.sources.index import PERIOD, Index
 from netlens.sources.tables import TABLES, read_table
 from netlens.workspace import new_folder
@@ -106,6 +108,38 @@ def flow_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_result_page(
     spark: SparkSession, data_dir: str, limit: int = ranking.PAGE_SIZE, offset: int = 0, result_path: str | None = None
 ) -> DataFrame:
-    """Fetch one page of that list, with all columns. Calls with one ``result_path`` share the sort for deep pages."""
+    """Fetch one page of that list, with all columns. It is live, or from the result stored at ``result_path``."""
     flows = read_table(spark, data_dir, "flows")
     return ranking.OrderedResult(flows, _newest_flows_first(), result_path, distinct=True).page(limit, offset)
+
+
+def flow_page_walk(spark: SparkSession, data_dir: str, pages: int = 5, pages_before_append: int = 2) -> DataFrame:
+    """What two readers receive who page through the flow index while it grows, a fifth of all flows at a time.
+
+    Every fourth flow is appended only after their first pages. The ``offset`` reader keeps to the result stored at
+    its first fetch; the ``cursor`` reader follows the current index, and so also gets the new flows still ahead of it.
+    """
+    flows, is_appended = read_table(spark, data_dir, "flows"), F.col("flow_id") % 4 == 0
+    limit = max(math.ceil(flows.select("flow_id").distinct().count() / pages), 1)
+    index = Index.create(spark, new_folder(spark, "flow-index"), FLOWS, "ts")
+    index.append(flows.where(~is_appended))
+
+    stored = ranking.OrderedResult(index.read(), _newest_flows_first(), new_folder(spark, "result"), distinct=True)
+    total, pager, cursor = stored.total(), IndexPager(index, "flow_id"), None
+    by_cursor = []
+    for _ in range(pages_before_append):
+        by_cursor.append(page := pager.page(limit, cursor))
+        cursor = page.cursor
+    index.append(flows.where(is_appended))
+    by_cursor += pager.pages(limit, cursor)
+
+    def received(reader: str, page_no: int, rows: DataFrame) -> DataFrame:
+        marked = rows.withColumns({"reader": F.lit(reader), "page_no": F.lit(page_no)})
+        return marked.select("reader", "flow_id", "page_no", "page_pos", *FLOWS.names[1:])
+
+    def by_offset(offset: int) -> DataFrame:
+        rows = stored.page(limit, offset).withColumn("page_pos", F.col("row_pos") - offset)
+        return received("offset", offset // limit, rows)
+
+    cursor_walk = (received("cursor", page_no, page.rows) for page_no, page in enumerate(by_cursor))
+    return union_relaxed([*map(by_offset, range(0, total, limit)), *cursor_walk])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -21,10 +22,12 @@ from netlens.sources.index import Index
 from netlens.sources.positional import write_row_bundles
 from netlens.sources.tables import read_table, spread
 from netlens.streaming.metrics import read_streamed_metrics, stream_metric_sync
-from netlens.streaming.replay import replay_table
+from netlens.streaming.replay import replay, replay_table
+from netlens.streaming.settled_metrics import settled_index, stream_settled_minutes
 from netlens.workspace import new_folder
 
 QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+BATCH_ENDS = (AS_OF - timedelta(minutes=40), AS_OF - timedelta(minutes=20))
 
 
 def _monitored(spark: SparkSession, data_dir: str) -> MonitoredHosts:
@@ -107,6 +110,23 @@ def metric_stream_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_streamed_metrics(spark, path)
 
 
+def metric_settled_minutes(
+    spark: SparkSession, data_dir: str, batch_ends: Sequence[datetime] = BATCH_ENDS, delayed_one_in: int = 7
+) -> DataFrame:
+    """Stream the history into an index that takes each minute once, when it is 75 seconds old, and return the index.
+
+    The batches end at ``batch_ends``, and clocks divisible by ``delayed_one_in`` come one batch late, which shows what
+    slow pollers cost against ``metric_stream_sync``. Each row has the ``batch_no`` that settled it.
+    """
+    folder, history, clock = new_folder(spark, "settled-metrics"), _history(spark, data_dir), F.col("clock")
+    delay = (clock % delayed_one_in == 0).cast("int")
+    batch = sum(((clock >= end.timestamp()).cast("int") for end in batch_ends), delay)
+    paths = {"index_path": f"{folder}/index", "late_path": f"{folder}/late"}
+    start = partial(stream_settled_minutes, monitored=_monitored(spark, data_dir), **paths)
+    replay(spark, "mon_history", (history.where(batch == number) for number in range(len(batch_ends) + 2)), start)
+    return settled_index(spark, paths["index_path"]).read()
+
+
 def metric_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of minutes in which a host's metric has no valid sample."""
     return metrics.coverage_gaps(metric_samples_clean(spark, data_dir))
