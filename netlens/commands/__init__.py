@@ -1,6 +1,6 @@
 """The commands of the command line, by subject. Each only translates its options into a call of a job."""
 
-from netlens.commands import alerts, events, general, hosts, lookups, metrics
+from netlens.commands import alerts, events, flows, general, hosts, lookups, metrics
 from netlens.commands.options import COMMANDS
 
-__all__ = ["COMMANDS", "alerts", "events", "general", "hosts", "lookups", "metrics"]
+__all__ = ["COMMANDS", "alerts", "events", "flows", "general", "hosts", "lookups", "metrics"]

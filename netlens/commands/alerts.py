@@ -13,23 +13,28 @@ from netlens.commands.options import (
     DATA,
     NOW,
     OUT,
+    RESULT,
     STREAM,
     command,
     minutes,
     moment,
     option,
+    present,
     required,
     stream_settings,
 )
 from netlens.functions.times import TimeRange
 from netlens.jobs import alert_outbox, alert_triage
 from netlens.jobs.incident_sync import sync_incidents
+from netlens.operators.incident_spans import CHANGES
 from netlens.operators.incidents import DEFAULT_PROJECT
 from netlens.operators.messages import Console
+from netlens.operators.related import list_related_alerts
 from netlens.sources.stored_lookups import alert_routes
 from netlens.sources.tables import read_table
 from netlens.streaming.incidents import stream_incidents
 from netlens.streaming.running import stream_table
+from netlens.streaming.tracked_incidents import stream_tracked_incidents
 
 _PROJECT = option("--project", "key of the tracker's project", default=DEFAULT_PROJECT)
 _BASE_URL = option("--base-url", "start of the links into the alert console", default=Console.base_url)
@@ -56,6 +61,33 @@ def _stream_incidents(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return stream_incidents(alerts, read_tracked, args.store, stream_settings(args), args.project)
 
 
+@command(
+    "stream-tracked-incidents",
+    ARRIVALS,
+    required("--changes", f"folder in which the tracker's changes appear, with {', '.join(CHANGES.names)}"),
+    _STORE,
+    _PROJECT,
+    *STREAM,
+)
+def _stream_tracked_incidents(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Open and comment on incidents as alerts and the tracker's openings and closings arrive."""
+    alerts, changes = stream_table(spark, args.arrivals, "alerts"), stream_table(spark, args.changes, CHANGES)
+    return stream_tracked_incidents(alerts, changes, args.store, stream_settings(args), args.project)
+
+
+@command(
+    "list-related-alerts",
+    DATA,
+    RESULT,
+    required("--seeds", "Parquet table with a key, alert_name, client_ip, server_ip, since and until"),
+    option("--key", "the column that identifies a seed", default="issue_key"),
+)
+def _list_related_alerts(spark: SparkSession, args: Namespace) -> None:
+    """List the alerts of each seed's rule and endpoints within its time range."""
+    alerts = read_table(spark, args.data, "alerts")
+    present(list_related_alerts(spark.read.parquet(args.seeds), alerts, args.key), args)
+
+
 @command("queue-alerts", DATA, OUT, _BASE_URL, _PROJECT, *_RECENT)
 def _queue_alerts(spark: SparkSession, args: Namespace) -> None:
     """Queue alerts for the destinations of their routes."""

@@ -19,25 +19,30 @@ from netlens.commands.options import (
     option,
     required,
     stream_settings,
+    switch,
 )
 from netlens.functions.times import TimeRange
 from netlens.jobs import event_ingest
 from netlens.jobs.event_reports import export_events, refresh_dashboard
+from netlens.jobs.log_follow import INTERVAL, FollowSettings, LogFollower
 from netlens.operators import dashboards
 from netlens.operators.events import KEYED_TYPES, EventRules
 from netlens.sources.event_log import LAYOUTS, RAW, stream_event_log
 from netlens.sources.index import Index
 from netlens.streaming.events import stream_event_counts, stream_event_ingest
 
-_EVENT_LOG = (
-    required("--log", "log file, or folder of log files"),
-    option("--layout", "how the log files are laid out", choices=LAYOUTS, default=RAW),
+_RULES = (
     many("--event-types", "event types to keep", default=KEYED_TYPES),
     many("--alert-allow", "keep only these signature ids", type=int),
     many("--alert-deny", "drop these signature ids", type=int),
     many("--anomaly-allow", "keep only these anomaly events"),
     many("--anomaly-deny", "drop these anomaly events"),
 )
+_EVENT_LOG = (
+    required("--log", "log file, or folder of log files"),
+    option("--layout", "how the log files are laid out", choices=LAYOUTS, default=RAW),
+    *_RULES,
+)
 _EVENT_LOOKBACK = option("--lookback", "minutes of events to read", type=minutes, default=dashboards.LOOKBACK)
 
 
@@ -52,6 +57,27 @@ def _ingest_events(spark: SparkSession, args: Namespace) -> None:
     event_ingest.ingest_log(spark, settings)
 
 
+@command(
+    "follow-log",
+    required("--log", "folder with one folder per sensor, or one live file"),
+    INDEX,
+    required("--state", "folder for the read positions"),
+    *_RULES,
+    option("--quarantine", "index for the rejected lines, if not with the state"),
+    option("--files", "pattern for the names of the live and rotated files"),
+    option("--every", "minutes between runs", type=minutes, default=INTERVAL),
+    switch("--once", "stop after one run"),
+)
+def _follow_log(spark: SparkSession, args: Namespace) -> None:
+    """Follow logs that grow and rotate, taking each complete line once."""
+    settings = FollowSettings(args.log, args.index, args.state, _event_rules(args), args.quarantine, args.files)
+    follower = LogFollower(spark, settings)
+    if args.once:
+        follower.run()
+    else:
+        follower.follow(args.every)
+
+
 @command("stream-events", *_EVENT_LOG, INDEX, *STREAM)
 def _stream_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Ingest rotated log files into the event index as they arrive."""

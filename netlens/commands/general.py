@@ -7,16 +7,32 @@ from argparse import Namespace
 from datetime import timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from netlens.commands.options import DATA, INDEX, NOW, command, moment, option, required
+from netlens.commands.options import DATA, INDEX, NOW, RESULT, command, moment, option, present, required
 from netlens.jobs.index_maintenance import ROWS_PER_FILE, maintain_index
+from netlens.jobs.log_follow import FOLLOWED_EVENTS
 from netlens.operators.events import EVENT_INDEX
 from netlens.operators.metrics import METRIC_INDEX
+from netlens.operators.ranking import PAGE_SIZE, OrderedResult
 from netlens.plans.catalog import QUERIES
 from netlens.schemas import ALERTS, FLOWS, parse_fields
+from netlens.sources.cursors import Cursor, IndexPager
 from netlens.sources.index import ROTATIONS, Index
 
-_INDEX_FIELDS = {"events": EVENT_INDEX, "metrics": METRIC_INDEX, "flows": FLOWS, "alerts": ALERTS}
+_INDEX_FIELDS = {
+    "events": EVENT_INDEX,
+    "followed-events": FOLLOWED_EVENTS,
+    "metrics": METRIC_INDEX,
+    "flows": FLOWS,
+    "alerts": ALERTS,
+}
+_PAGE = (
+    INDEX,
+    RESULT,
+    option("--id-field", "the number that orders rows of equal time", default="flow_id"),
+    option("--limit", "rows per page", type=int, default=PAGE_SIZE),
+)
 
 
 @command(
@@ -24,17 +40,13 @@ _INDEX_FIELDS = {"events": EVENT_INDEX, "metrics": METRIC_INDEX, "flows": FLOWS,
     option("name", "one of: %(choices)s", choices=QUERIES, metavar="NAME"),
     DATA,
     option("--now", "ISO time, or 'now', for a query that describes a moment", type=moment),
-    option("--out", "write the result to this new Parquet table instead of showing its first rows"),
+    RESULT,
 )
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query."""
     query = QUERIES[args.name]
     timing = {"now": args.now} if args.now and "now" in inspect.signature(query).parameters else {}
-    result = query(spark, args.data, **timing)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=60)
+    present(query(spark, args.data, **timing), args)
 
 
 @command(
@@ -65,8 +77,31 @@ def _append_index(spark: SparkSession, args: Namespace) -> None:
     option("--rows-per-file", "the most rows in a compacted file", type=int, default=ROWS_PER_FILE),
 )
 def _maintain_index(spark: SparkSession, args: Namespace) -> None:
-    """Expire old periods, compact finished ones, and print the folders that are no longer needed."""
+    """Expire old periods, compact finished ones, and print all folders that the index no longer needs."""
     retention = None if args.retention_days is None else timedelta(days=args.retention_days)
-    for period in maintain_index(Index.open(spark, args.index), args.now, retention, args.rows_per_file):
-        for folder in period.retired:
-            print(f"{args.index}/{folder}")
+    index = Index.open(spark, args.index)
+    maintain_index(index, args.now, retention, args.rows_per_file)
+    for folder in index.dispensable_folders():
+        print(f"{args.index}/{folder}")
+
+
+@command("fetch-page", *_PAGE, option("--cursor", "what the fetch before printed", type=Cursor.parse))
+def _fetch_page(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the first or next page of the current index, newest first, and print the cursor to go on from."""
+    page = IndexPager(Index.open(spark, args.index), args.id_field).page(args.limit, args.cursor)
+    present(page.rows.orderBy("page_pos"), args)
+    print(page.cursor or "")
+
+
+@command(
+    "fetch-offset",
+    *_PAGE,
+    option("--offset", "rows to skip", type=int, default=0),
+    option("--result", "folder in which the first fetch stores the result for all later ones"),
+)
+def _fetch_offset(spark: SparkSession, args: Namespace) -> None:
+    """Fetch any page of an index by its offset, newest first, and print the total number of rows."""
+    index = Index.open(spark, args.index)
+    result = OrderedResult(index.read(), [F.desc(index.time_field), args.id_field], args.result, distinct=True)
+    present(result.page(args.limit, args.offset), args)
+    print(result.total())

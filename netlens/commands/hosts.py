@@ -28,13 +28,25 @@ from netlens.commands.options import (
 from netlens.functions.times import TimeRange
 from netlens.jobs import host_poll
 from netlens.jobs.server_summaries import estimate_peers, label_servers
+from netlens.jobs.service_history import ServiceHistory
 from netlens.operators.scorecard import OVERRIDES, CheckOptions, Lookbacks
+from netlens.operators.sliding_peers import SlidingPeers
 from netlens.operators.subnets import Privacy
 from netlens.sources.snapshots import SnapshotTable
+from netlens.sources.subnet_versions import SubnetVersions
 from netlens.sources.tables import read_table
 from netlens.streaming.hosts import stream_alert_levels, stream_connections
+from netlens.streaming.peer_polls import ALLOWED_LATENESS, stream_peer_polls
 from netlens.streaming.running import stream_table
 
+_VERSIONS = option("--versions", "folder of the subnet lookup's versions, to follow its changes without a restart")
+
+
+def _privacy(spark: SparkSession, args: Namespace) -> Privacy | SubnetVersions:
+    if args.versions:
+        return SubnetVersions(spark, args.versions)
+    return Privacy(read_table(spark, args.data, "subnet_lookup"))
+
 
 @command(
     "poll-hosts",
@@ -50,13 +62,15 @@ from netlens.streaming.running import stream_table
     switch("--server-only", "count those rules' alerts only against the host as server"),
     switch("--ephemeral-ports", "list the ports from 49152 up as services too"),
     option("--overrides", f"Parquet table of single hosts' settings, with any of {', '.join(OVERRIDES.names)}"),
+    option("--service-history", "index of port summaries to read in place of a week of flows"),
 )
 def _poll_hosts(spark: SparkSession, args: Namespace) -> None:
     """Store all check items of every host."""
     lookbacks = Lookbacks(**{family: getattr(args, f"{family}_lookback") for family in vars(Lookbacks())})
     options = CheckOptions(args.alert_names, args.server_only, args.ephemeral_ports)
     overrides = SnapshotTable(spark, args.overrides).read() if args.overrides else None
-    host_poll.poll_hosts(spark, args.data, args.out, args.now, args.ips, lookbacks, options, overrides)
+    history = ServiceHistory.open(spark, args.service_history) if args.service_history else None
+    host_poll.poll_hosts(spark, args.data, args.out, args.now, args.ips, lookbacks, options, overrides, history)
 
 
 @command("refresh-problems", DATA, OUT, NOW, IPS)
@@ -73,13 +87,32 @@ def _stream_alert_levels(spark: SparkSession, args: Namespace) -> StreamingQuery
     return stream_alert_levels(alerts, hosts, args.out, stream_settings(args))
 
 
-@command("stream-connections", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS, FILES_PER_BATCH)
+@command("stream-connections", DATA, ARRIVALS, OUT, IPS, *STREAM, LATENESS, FILES_PER_BATCH, _VERSIONS)
 def _stream_connections(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every host's counts of distinct peers current."""
     flows = stream_table(spark, args.arrivals, "flows", args.files_per_batch)
     hosts = host_poll.hosts_to_check(spark, args.data, args.ips)
-    privacy = Privacy(read_table(spark, args.data, "subnet_lookup"))
-    return stream_connections(flows, privacy, hosts, args.out, stream_settings(args))
+    return stream_connections(flows, _privacy(spark, args), hosts, args.out, stream_settings(args))
+
+
+@command(
+    "stream-peer-polls",
+    DATA,
+    ARRIVALS,
+    OUT,
+    IPS,
+    *STREAM,
+    FILES_PER_BATCH,
+    _VERSIONS,
+    option("--lookback", "minutes that a poll sees", type=minutes, default=SlidingPeers.lookback),
+    option("--poll-interval", "minutes between polls", type=minutes, default=SlidingPeers.every),
+    option("--lateness", "minutes by which a flow may lag and still count", type=minutes, default=ALLOWED_LATENESS),
+)
+def _stream_peer_polls(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep every host's sliding counts of distinct peers current at each poll."""
+    flows = stream_table(spark, args.arrivals, "flows", args.files_per_batch)
+    hosts, polls = host_poll.hosts_to_check(spark, args.data, args.ips), SlidingPeers(args.lookback, args.poll_interval)
+    return stream_peer_polls(flows, _privacy(spark, args), hosts, args.out, stream_settings(args), polls, args.lateness)
 
 
 @command("label-servers", DATA, OUT, required("--model", "file with the roles; they are learned if it is absent"))

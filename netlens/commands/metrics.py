@@ -30,6 +30,9 @@ from netlens.jobs import metric_load, metric_sync
 from netlens.sources.tables import read_table
 from netlens.streaming.metrics import stream_metric_sync
 from netlens.streaming.running import stream_table
+from netlens.streaming.settled_metrics import stream_settled_minutes
+
+_PARTIAL_ROWS = switch("--keep-partial-rows", "also store minutes that lack some metrics")
 
 
 def _monitored(spark: SparkSession, args: Namespace) -> metric_sync.MonitoredHosts:
@@ -43,7 +46,7 @@ def _monitored(spark: SparkSession, args: Namespace) -> metric_sync.MonitoredHos
     NOW,
     IPS,
     option("--period", "minutes to look back", type=minutes, default=metric_sync.PERIOD),
-    switch("--keep-partial-rows", "also store minutes that lack some metrics"),
+    _PARTIAL_ROWS,
 )
 def _sync_metrics(spark: SparkSession, args: Namespace) -> None:
     """Add the latest settled minutes to the metric index."""
@@ -65,6 +68,24 @@ def _stream_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return stream_metric_sync(history, _monitored(spark, args), args.out, stream_settings(args))
 
 
+@command(
+    "stream-settled-metrics",
+    DATA,
+    ARRIVALS,
+    INDEX,
+    IPS,
+    *STREAM,
+    _PARTIAL_ROWS,
+    required("--late", "index for the samples that come too late"),
+    option("--settling-time", "minutes to wait for a slot's samples", type=minutes, default=metric_sync.SETTLING_TIME),
+)
+def _stream_settled_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Append each minute to the metric index once, when it has settled."""
+    history, options = stream_table(spark, args.arrivals, "mon_history"), (args.settling_time, args.keep_partial_rows)
+    monitored = _monitored(spark, args)
+    return stream_settled_minutes(history, monitored, args.index, args.late, stream_settings(args), *options)
+
+
 @command(
     "load-metrics",
     required("--folder", "folder of JSON files with positional rows"),

@@ -57,6 +57,7 @@ def minutes(text: str) -> timedelta:
 DATA = required("--data", "folder of telemetry tables")
 INDEX = required("--index", "path of the index")
 OUT = required("--out", "path of the table to write")
+RESULT = option("--out", "write the result to this new Parquet table instead of showing its first rows")
 NOW = option("--now", "ISO time of the run, UTC unless it has an offset", type=moment, default="now")
 IPS = many("--ips", "addresses to use instead of discovering the monitored ones", default=None)
 ARRIVALS = required("--arrivals", "folder in which new Parquet files appear")
@@ -75,3 +76,11 @@ def stream_settings(args: Namespace) -> StreamSettings:
 
 def read_tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:
     return [read_table(spark, args.data, name) for name in names]
+
+
+def present(result: DataFrame, args: Namespace) -> None:
+    """Write or show a result, as ``RESULT`` says."""
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=60)
