@@ -25,8 +25,9 @@ def stream_incidents(
     limit on files per batch, as ``stream_table`` does by default.
 
     An alert comments on the incidents that were open when it fired. The tracker's table is read anew for each
-    batch, so that closures take effect. The state is the stored incident table rather than per-key stream state,
-    because an alert without an address matches across keys, and one rule may own most of the alerts.
+    batch, so that closures take effect; ``stream_tracked_incidents`` takes them from a stream instead. The state is
+    the stored incident table rather than per-key stream state, because an alert without an address matches across
+    keys, and one rule may own most of the alerts.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
