@@ -10,7 +10,7 @@ together and scanned again. The ids are thus always those of one scan through th
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -21,12 +21,14 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
-from netlens.functions.columns import ColumnOrName, or_else
+from netlens.functions.columns import or_else
 from netlens.llm.batches import offsets_of, portions
-from netlens.llm.byte_merges import PieceIds
+from netlens.llm.byte_merges import PACKED_ID, PieceEncoder
 from netlens.llm.count_tree import PRE_TOKENS
 from netlens.llm.text import count, matches, text_or_empty
+from netlens.schemas import extended
 from netlens.workspace import observed, shuffle_partitions, write_through
 
 # A stretch of a row's text, from one of its chunks through the same or a later one.
@@ -34,6 +36,7 @@ _STRETCH = ("row", "doc_id", "n_chunks", "first_chunk", "last_chunk")
 _ROW = _STRETCH[:3]
 # How many pre-tokens before a cut may differ from those of the uncut text.
 _UNSETTLED = 2
+_PORTION_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -69,21 +72,25 @@ class ByteBpe:
 
     def own_pieces(self, text: str, first_chunk: int, last_chunk: int, n_chunks: int) -> list[str] | None:
         """The pre-tokens between a stretch's two stitches, or none if it cannot be stitched to the next chunk."""
-        pieces = regex.findall(self.pattern, text)
+        # Keeping the interpreter lock between matches nearly halves the time of a scan.
+        scan = partial(regex.compile(self.pattern).findall, concurrent=False)
+        pieces = scan(text)
         if last_chunk < n_chunks - 1:
-            handed_on = regex.findall(self.pattern, text[-self.overlap_chars :])[-_UNSETTLED:]
+            handed_on = scan(text[-self.overlap_chars :])[-_UNSETTLED:]
             if len(handed_on) < _UNSETTLED or pieces[-_UNSETTLED:] != handed_on:
                 return None
             del pieces[-_UNSETTLED:]
         if first_chunk > 0:
-            del pieces[: len(regex.findall(self.pattern, text[: self.overlap_chars])[:-_UNSETTLED])]
+            del pieces[: len(scan(text[: self.overlap_chars])[:-_UNSETTLED])]
         return pieces
 
 
-def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
+def encode_documents(docs: DataFrame, bpe: ByteBpe, packed: bool = False) -> DataFrame:
     """Each row's ``doc_id``, its ``token_ids`` and ``n_tokens``, and the ``n_chunks`` that its text was cut into.
 
+    The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers, the form that training loaders map.
     A text of one chunk has nothing to be stitched to, so it is encoded where it lies; only longer ones are shuffled.
+
     A null text is empty and has no tokens. Texts of any length are encoded whole, though one pre-token is always
     merged by one task. Every row is encoded by itself, repeated ones and those without an id too. Other columns are
     ignored, and an empty table gives an empty one.
@@ -91,37 +98,34 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty(), F.monotonically_increasing_id().alias("row"))
     is_one_chunk = F.octet_length("text") <= bpe.chunk_chars
     whole = {"n_chunks": F.lit(1), "first_chunk": F.lit(0), "last_chunk": F.lit(0)}
-    short = _encode_stretches(texts.where(is_one_chunk).withColumns(whole), bpe)
-    long = _encode_chunks(write_through(_cut(texts.where(~is_one_chunk), bpe)), bpe)
-    both = short.select(*long.columns).union(long)
-    return both.select("doc_id", "token_ids", count("token_ids").alias("n_tokens"), "n_chunks")
-
-
-def decode_bytes(token_ids: ColumnOrName, bpe: ByteBpe) -> Column:
-    """The bytes of the tokens, end to end. Null for a null list, and for one that holds a null or unknown id."""
-    spellings = {rank: token for token, rank in bpe.ranks().items()}
-    tokens = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
-
-    def spell(lists: pa.Array) -> pa.Array:
-        parts = portions([pa.record_batch({"ids": lists})], "ids")
-        return pa.chunked_array([_spell(part["ids"], tokens) for part in parts], pa.binary()).combine_chunks()
+    encode = _stretch_encoder(bpe, packed)
+    short = encode(texts.where(is_one_chunk).withColumns(whole))
+    stretches = _encode_chunks(write_through(_cut(texts.where(~is_one_chunk), bpe)), encode, bpe)
 
-    return F.arrow_udf(spell, "binary")(token_ids)
+    parts = _in_order("token_ids")
+    joined = F.array_join(parts.cast("array<string>"), "").cast("binary") if packed else F.flatten(parts)
+    n_tokens = (F.octet_length("token_ids") / PACKED_ID.itemsize).cast("long") if packed else count("token_ids")
+    both = short.select(*_ROW, "token_ids").union(stretches.groupBy(*_ROW).agg(joined))
+    return both.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), "n_chunks")
 
 
-def decode_text(token_ids: ColumnOrName, bpe: ByteBpe) -> Column:
-    """The same as text. Where the ids end or begin within a character, U+FFFD stands for the stray bytes."""
-    return F.make_valid_utf8(decode_bytes(token_ids, bpe).cast("string"))
+def decode_documents(encoded: DataFrame, bpe: ByteBpe, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns to ``keep``, with each row's ``token_ids``, packed or not, ``decoded`` to bytes and as ``text``.
 
+    Where the ids begin or end within a character, U+FFFD stands for the stray bytes in the text. Both are null for
+    null ids, for packed ones of an odd length, and if any id is null or unknown. Every row is decoded by itself and
+    whole, however long. Other columns are ignored, and an empty table gives an empty one.
+    """
+    spellings = {rank: token for token, rank in bpe.ranks().items()}
+    tokens = pa.array(map(spellings.get, range(max(spellings) + 1)), pa.binary())
 
-def packed_ids(token_ids: ColumnOrName) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the form that training loaders map. Null stays null."""
-
-    def pack(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists)
-        return pa.array(packed, pa.binary())
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "token_ids"):
+            yield batch.select(keep).append_column("decoded", _spell(_as_lists(batch["token_ids"]), tokens))
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+    schema = extended(encoded.select(*keep).schema, decoded=BinaryType())
+    decoded = encoded.select(*dict.fromkeys([*keep, "token_ids"])).mapInArrow(decode, schema)
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
 
 
 def _cut(texts: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -137,16 +141,16 @@ def _cut(texts: DataFrame, bpe: ByteBpe) -> DataFrame:
     return cut.withColumn("last_chunk", F.col("first_chunk"))
 
 
-def _encode_chunks(chunks: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """Encode all chunks, then welded stretches until every seam is stitched, and put each row's ids together."""
+def _encode_chunks(chunks: DataFrame, encode: Callable[[DataFrame], DataFrame], bpe: ByteBpe) -> DataFrame:
+    """Encode all chunks, then welded stretches until every seam is stitched."""
     stretches, encoded = chunks, None
     while True:
         dealt = stretches.repartition(shuffle_partitions(chunks.sparkSession), "row", "first_chunk")
-        attempt, seams = observed(_encode_stretches(dealt, bpe), open=F.count_if(F.isnull("token_ids")))
+        attempt, seams = observed(encode(dealt), open=F.count_if(F.isnull("token_ids")))
         attempt = write_through(attempt)
         encoded = attempt if encoded is None else encoded.union(attempt)
         if not seams.get["open"]:
-            return _widest(encoded).groupBy(*_ROW).agg(F.flatten(_in_order("token_ids")).alias("token_ids"))
+            return _widest(encoded)
         stretches = _weld(encoded.select(*_STRETCH, F.isnotnull("token_ids").alias("stitched")), chunks, bpe)
 
 
@@ -178,20 +182,27 @@ def _in_order(name: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("first_chunk", name)))[name]
 
 
-def _encode_stretches(stretches: DataFrame, bpe: ByteBpe) -> DataFrame:
-    """The ``token_ids`` of each stretch; null if it could not be stitched."""
-    schema = "row long, doc_id long, n_chunks int, first_chunk int, last_chunk int, token_ids array<int>"
-    return stretches.select(*_STRETCH, "text").mapInArrow(partial(_encode, bpe), schema)
+def _stretch_encoder(bpe: ByteBpe, packed: bool) -> Callable[[DataFrame], DataFrame]:
+    """A step that gives stretches their ``token_ids``; null to those that could not be stitched."""
+    encoder, ids_type = PieceEncoder(bpe.ranks()), "binary" if packed else "array<int>"
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, "text", _PORTION_BYTES):
+            columns = (batch[name].to_pylist() for name in ("text", "first_chunk", "last_chunk", "n_chunks"))
+            texts = list(map(bpe.own_pieces, *columns))
+            unstitched = np.array([pieces is None for pieces in texts])
+            ids = pa.array(encoder.encode([pieces or [] for pieces in texts]), pa.binary(), mask=unstitched)
+            yield batch.select(_STRETCH).append_column("token_ids", ids if packed else _as_lists(ids))
+
+    schema = f"row long, doc_id long, n_chunks int, first_chunk int, last_chunk int, token_ids {ids_type}"
+    return lambda stretches: stretches.select(*_STRETCH, "text").mapInArrow(encode, schema)
 
 
-def _encode(bpe: ByteBpe, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids_of = None
-    for batch in portions(batches, "text"):
-        ids_of = ids_of or PieceIds(bpe.ranks()).__getitem__
-        columns = (batch[name].to_pylist() for name in ("text", "first_chunk", "last_chunk", "n_chunks"))
-        packed = [None if pieces is None else b"".join(map(ids_of, pieces)) for pieces in map(bpe.own_pieces, *columns)]
-        ids = pa.array([None if row is None else np.frombuffer(row, np.int32) for row in packed], pa.list_(pa.int32()))
-        yield batch.select(_STRETCH).append_column("token_ids", ids)
+def _as_lists(ids: pa.Array) -> pa.ListArray:
+    if pa.types.is_list(ids.type):
+        return ids
+    rows = (None if row is None or len(row) % 4 else np.frombuffer(row, "<i4") for row in ids.to_pylist())
+    return pa.array(rows, pa.list_(pa.int32()))
 
 
 def _spell(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:

@@ -2,31 +2,78 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import chain, pairwise
 
-WINDOW_BYTES = 4096
+import numpy as np
 
-_CACHED_PIECES, _LONGEST_CACHED = 400_000, 64
+from netlens.llm.batches import offsets_of
 
+PACKED_ID = np.dtype("<u4")
 
-class PieceIds(dict):
-    """Gives the ids of any pre-token as packed 32-bit integers, remembering a bounded number of them."""
+_WINDOW_BYTES, _LONGEST_WORD, _CACHED_WORDS = 4096, 32, 300_000
+_NO_MERGE = 2**31 - 1
 
-    def __init__(self, ranks: Mapping[bytes, int], window_bytes: int = WINDOW_BYTES) -> None:
-        self.ranks, self.window_bytes = ranks, window_bytes
 
-    def __missing__(self, piece: str) -> bytes:
-        raw = piece.encode()
-        tokens = [raw] if raw in self.ranks else merge_in_windows(raw, self.ranks, self.window_bytes)
-        packed = array("i", map(self.ranks.__getitem__, tokens)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED:
-            self[piece] = packed
+class PieceEncoder:
+    """Encodes pre-tokens. Short ones, nearly all, are merged many at a time and remembered, up to a bound."""
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._ranks, self._known = ranks, {}
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        pairs = sorted((ranks[a] << 32 | ranks[b], rank) for a, b, rank in halves if a in ranks and b in ranks)
+        self._pairs, self._pair_ranks = map(np.array, zip(*pairs, (_NO_MERGE << 32, _NO_MERGE)))
+
+    def encode(self, texts: Sequence[list[str]]) -> list[bytes]:
+        """The packed ids of each list of pre-tokens."""
+        if len(self._known) > _CACHED_WORDS:
+            self._known.clear()
+        known, words, long_pieces = self._known, {}, []
+        for piece in set(chain.from_iterable(texts)).difference(known):
+            raw = piece.encode()
+            if raw in self._ranks:
+                known[piece] = self._ranks[raw].to_bytes(PACKED_ID.itemsize, "little")
+            elif len(piece) <= _LONGEST_WORD:
+                words[piece] = raw
+            else:
+                tokens = merge_in_windows(raw, self._ranks, _WINDOW_BYTES)
+                known[piece] = np.fromiter(map(self._ranks.get, tokens), PACKED_ID).tobytes()
+                long_pieces.append(piece)
+        known.update(zip(words, self._merge_together(list(words.values()))))
+        packed = [b"".join(map(known.__getitem__, pieces)) for pieces in texts]
+        for piece in long_pieces:
+            del known[piece]
         return packed
 
+    def _merge_together(self, words: list[bytes]) -> list[bytes]:
+        """``merge_bytes`` for all words in step: on each turn, every unfinished word makes its next merge."""
+        bounds = offsets_of(np.fromiter(map(len, words), np.int64))
+        # Each token's id stands at its first byte; ``places`` are the first bytes within unfinished words.
+        ids = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+        places, word = np.arange(len(ids)), np.repeat(np.arange(len(words)), np.diff(bounds))
+
+        def rank_with_next(at: np.ndarray) -> np.ndarray:
+            following = np.minimum(at + 1, len(places) - 1)
+            pairs = ids[places[at]] << 32 | ids[places[following]]
+            found = self._pairs.searchsorted(pairs)
+            merges = (self._pairs[found] == pairs) & (word[at] == word[following]) & (at < following)
+            return np.where(merges, self._pair_ranks[found], _NO_MERGE)
+
+        ranks = rank_with_next(places)
+        while len(places):
+            starts = np.flatnonzero(np.diff(word, prepend=-1))
+            least, leftmost = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(places)), starts), 2**32)
+            merged, stays = leftmost[least < _NO_MERGE], np.repeat(least < _NO_MERGE, np.diff(starts, append=len(word)))
+            ids[places[merged]], ids[places[merged + 1]], stays[merged + 1] = ranks[merged], -1, False
+            ranks[merged] = ranks[merged - 1] = -1
+            places, word, ranks = places[stays], word[stays], ranks[stays]
+            ranks[ranks < 0] = rank_with_next(np.flatnonzero(ranks < 0))
+        packed = ids[ids >= 0].astype(PACKED_ID).tobytes()
+        cuts = offsets_of(ids >= 0)[bounds] * PACKED_ID.itemsize
+        return [packed[start:end] for start, end in pairwise(cuts.tolist())]
+
 
 def merge_bytes(raw: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     """Join the two neighbours that spell the token of least rank, the leftmost on a tie, until no two spell one."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.llm import filter_audit, whitening
-from netlens.llm.byte_bpe import ByteBpe, decode_bytes, encode_documents, packed_ids
+from netlens.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
 from netlens.llm.corpus import (
     MULTILINGUAL_BYTE_RANKS,
     PIECE_MODEL,
@@ -117,11 +117,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: the number of its byte-level BPE tokens, a digest of their ids, and one of what they decode to."""
     bpe = ByteBpe.load(tokenizer_file(MULTILINGUAL_BYTE_RANKS, tokenizer_dir))
-    return encode_documents(read_corpus(spark, data_dir), bpe).select(
+    encoded = encode_documents(read_corpus(spark, data_dir), bpe, packed=True)
+    return decode_documents(encoded, bpe, keep=encoded.columns).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(decode_bytes("token_ids", bpe), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "n_chunks",
     )
 

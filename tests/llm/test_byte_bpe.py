@@ -13,8 +13,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from netlens.llm import queries
-from netlens.llm.byte_bpe import ByteBpe, decode_bytes, decode_text, encode_documents, packed_ids
-from netlens.llm.byte_merges import merge_bytes, merge_in_windows
+from netlens.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
+from netlens.llm.byte_merges import PieceEncoder, merge_bytes, merge_in_windows
 from netlens.llm.corpus import MULTILINGUAL_BYTE_RANKS, tokenizer_file
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of, sha256
 from tests.support import bag, keyed, stored
@@ -22,7 +22,7 @@ from tests.support import bag, keyed, stored
 # The published split pattern of the rank files, and one that cuts numbers into threes as newer vocabularies do.
 PUBLISHED = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 IN_THREES = r"""\p{N}{1,3}| ?\p{L}+| ?[^\s\p{L}\p{N}]+|\s*[\r\n]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [" ", " ", "  ", "\n", " ", "\x1c", "'", "'s", "'ll", "l", "re", "the", "É", "7", "½", "!", "😀", "夜"]
+FRAGMENTS = [" ", " ", "  ", "\n", "\xa0", "\x1c", "'", "'s", "'ll", "l", "re", "the", "É", "7", "½", "!", "😀", "夜"]
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +37,7 @@ def one_pass(ranks, pattern=PUBLISHED):
 def assert_encoded_as_in_one_pass(spark, docs, bpe, pattern=PUBLISHED):
     encode, found = one_pass(bpe.ranks(), pattern), encode_documents(frame(spark, docs), bpe)
     wanted = Counter((doc.doc_id, tuple(ids := encode(doc.text or "")), len(ids), doc.text or "") for doc in docs)
-    assert bag(found.select("doc_id", "token_ids", "n_tokens", decode_text("token_ids", bpe))) == wanted
+    assert bag(decode_documents(found, bpe, ["doc_id", "token_ids", "n_tokens"]).drop("decoded")) == wanted
 
 
 def test_odd_rows_are_encoded_whole_and_decode_to_their_texts(spark, bpe):
@@ -73,20 +73,30 @@ def test_windows_merge_like_the_whole_piece_under_any_ranks(merges, piece, data)
     assert merge_in_windows(piece.encode(), ranks, data.draw(st.integers(1, 9))) == wanted
 
 
+@settings(max_examples=300)
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.lists(st.text("ab", min_size=1, max_size=40)))
+def test_many_words_merge_together_as_they_do_alone(merges, pieces):
+    tokens = [bytes([byte]) for byte in range(256)] + [merge.encode() for merge in merges]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    wanted = one_pass(ranks, "[ab]+")(" ".join(pieces))
+    assert PieceEncoder(ranks).encode([pieces, []]) == [struct.pack(f"<{len(wanted)}I", *wanted), b""]
+
+
 def test_decoding_joins_raw_bytes_and_gives_null_for_unknown_ids(spark, bpe):
     first, second = (bpe.ranks()[bytes([byte])] for byte in "é".encode())
     lists = [[first, second], [first], [], None, [first, None], [-1], [10**6]]
     rows = frame(spark, enumerate(lists), "number int, token_ids array<int>")
-    decoded = rows.withColumns({"raw": decode_bytes("token_ids", bpe), "text": decode_text("token_ids", bpe)})
-    nulls = dict.fromkeys(range(3, 7))
-    assert keyed(decoded, "number", "raw") == {0: "é".encode(), 1: b"\xc3", 2: b"", **nulls}
-    assert keyed(decoded, "number", "text") == {0: "é", 1: "�", 2: "", **nulls}
-    packed = keyed(rows.where("number < 4").withColumn("packed", packed_ids("token_ids")), "number", "packed")
-    assert packed == {0: struct.pack("<2I", first, second), 1: struct.pack("<I", first), 2: b"", 3: None}
+    decoded, nulls = decode_documents(rows, bpe, ["number"]), dict.fromkeys(range(3, 7))
+    assert keyed(decoded, "number", "decoded") == {0: "é".encode(), 1: b"\xc3", 2: b"", **nulls}
+    assert keyed(decoded, "number", "text") == {0: "é", 1: "\ufffd", 2: "", **nulls}
+
+    packed = [struct.pack("<2I", first, second), b"", None, b"odd", b"\xff" * 4]
+    decoded = decode_documents(frame(spark, enumerate(packed), "doc_id long, token_ids binary"), bpe)
+    assert keyed(decoded, "doc_id", "text") == {0: "é", 1: "", 2: None, 3: None, 4: None}
 
 
 def test_an_empty_table_gives_an_empty_one(spark, bpe):
-    assert not rows_of(encode_documents(frame(spark, []), bpe), "doc_id", "token_ids")
+    assert not rows_of(decode_documents(encode_documents(frame(spark, []), bpe), bpe), "doc_id", "text")
 
 
 def test_unusable_settings_are_refused(bpe):
