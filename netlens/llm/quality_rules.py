@@ -40,8 +40,8 @@ def apply_quality_rules(
     """Report each row's measures, ``failed_rules``, ``host_failure_rate``, ``host_rejected`` and ``kept``.
 
     ``host`` says where a document comes from, for example ``registered_domain(url_host("url"))``. Each host's share
-    of failing documents is shrunk towards that of all hosts by a beta prior fitted to them. A host is rejected when
-    its rate exceeds ``max_failure_rate`` with the given ``confidence``, so a few bad pages do not condemn a small
+    of failing documents is shrunk towards that of the other hosts by a beta prior fitted to them. A host is rejected
+    when its rate exceeds ``max_failure_rate`` with the given ``confidence``, so a few bad pages do not condemn a small
     site. A document is kept if it fails no rule and its host is not rejected.
 
     A null text is empty and so too short; texts of any length are measured whole. Rows with a null host have no host
@@ -55,7 +55,7 @@ def apply_quality_rules(
 
     tallies = checked.dropna(subset="host").groupBy("host")
     hosts = write_through(tallies.agg(F.count("*").alias("trials"), F.count_if(failed).alias("failures")))
-    verdicts = shrinkage.with_prior_strength(shrinkage.with_pooled_mean(hosts)).select(
+    verdicts = shrinkage.with_pooled_prior(hosts).select(
         "host",
         shrinkage.posterior_mean().alias("host_failure_rate"),
         (shrinkage.posterior_lower_bound(confidence) > max_failure_rate).alias("host_rejected"),

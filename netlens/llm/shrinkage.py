@@ -1,47 +1,86 @@
 """Empirical-Bayes estimates of failure rates under a beta-binomial model.
 
-A table of groups has ``trials``, ``failures`` and a ``prior_mean``. How far to trust that mean is learned from how
-much the groups differ from it beyond what chance explains.
+Groups have ``trials`` and ``failures``, and their rates scatter around that of a parent. How closely is the
+*strength*, the beta distribution's α + β, which is learned from how much siblings differ beyond chance. A group's
+prior comes from its parent's prior and from its siblings, and never weighs more than the evidence behind those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The prior counts as this many trials at least and at most, so that neither one outcome nor the prior decides alone.
+from netlens.functions.columns import or_else
+
+# A strength is this many trials at least and at most, so that neither one outcome nor the prior decides alone.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1000.0
 
 
-def with_pooled_mean(groups: DataFrame) -> DataFrame:
-    """Add as ``prior_mean`` the rate of all groups together, after one more success and one more failure."""
-    trials, failures = groups.agg(F.sum("trials"), F.sum("failures")).first()
-    return groups.withColumn("prior_mean", F.lit(((failures or 0) + 1) / ((trials or 0) + 2)))
+def fit_strength(groups: DataFrame, parent: Sequence[str] = ()) -> float:
+    """The strength by the method of moments, or the weakest where no two siblings can show a spread.
+
+    Over a parent's k groups with N trials and a rate p, the sum of n(rate - p)² is expected to be
+    p(1 - p)(k - 1 + (N - Σn²/N - k + 1) / (strength + 1)).
+    """
+    trials, failures = F.sum("trials"), F.sum("failures")
+    chance, freedom = failures / trials * (1 - failures / trials), F.count("*") - 1
+    between = F.sum(F.pow("failures", 2) / F.col("trials")) - F.pow(failures, 2) / trials
+    parents = groups.where("trials > 0").groupBy(F.lit(True), *parent).agg(
+        (between - chance * freedom).alias("excess"),
+        (chance * (trials - F.sum(F.pow("trials", 2)) / trials - freedom)).alias("room"),
+    )
+    excess, room = parents.where("room > 1e-6").agg(F.sum("excess"), F.sum("room")).first()
+    if room is None:
+        return WEAKEST_PRIOR
+    # Rounding hides the order in which tasks added up, so that reruns agree.
+    return round(min(max(room / excess - 1, WEAKEST_PRIOR), STRONGEST_PRIOR), 3) if excess > 0 else STRONGEST_PRIOR
 
 
-def with_prior_strength(groups: DataFrame) -> DataFrame:
-    """Add ``prior_strength``, the beta prior's α + β, fitted to all groups by the method of moments.
+def pooled(groups: DataFrame, strength: float, parent: Sequence[str] = ()) -> DataFrame:
+    """The ``trials`` and ``failures`` that each parent's groups are worth as evidence of its own rate."""
+    sums = (or_else(F.sum(_as_evidence(name, strength)), 0.0).alias(name) for name in ("trials", "failures"))
+    return groups.groupBy(*parent).agg(*sums)
 
-    A rate seen over n trials varies around its mean m by m(1 - m)(1 + (n - 1)/(α + β + 1))/n.
+
+def with_prior(groups: DataFrame, strength: float, parent_trials: Column, parent_failures: Column) -> DataFrame:
+    """Add ``prior_mean`` and ``prior_strength``, given the parent's pooled counts with its own prior added.
+
+    The group's share is taken out of those, so no outcome counts twice. The doubt that remains about the parent's
+    rate adds to the scatter around it, which makes the prior weaker than both.
     """
-    trials, mean = F.col("trials"), F.col("prior_mean")
-    spread = mean * (1 - mean)
-    beyond_chance = F.pow(F.col("failures") / trials - mean, 2) - spread / trials
-    excess, room = groups.where(trials > 1).agg(F.sum(beyond_chance), F.sum(spread * (1 - 1 / trials))).first()
-    strength = room / excess - 1 if excess and excess > 0 else STRONGEST_PRIOR
-    # Rounding hides the order in which tasks added up, so that reruns agree.
-    return groups.withColumn("prior_strength", F.lit(round(min(max(strength, WEAKEST_PRIOR), STRONGEST_PRIOR), 3)))
+    evidence = parent_trials - _as_evidence("trials", strength)
+    mean = (parent_failures - _as_evidence("failures", strength)) / evidence
+    weight = F.greatest(strength * evidence / (strength + evidence + 1), F.lit(WEAKEST_PRIOR))
+    return groups.withColumns({"prior_mean": mean, "prior_strength": weight})
+
+
+def with_pooled_prior(groups: DataFrame) -> DataFrame:
+    """Give groups without a parent their prior from all the others, and from one more success and failure."""
+    strength = fit_strength(groups)
+    trials, failures = (round(total, 6) for total in pooled(groups, strength).first())
+    return with_prior(groups, strength, F.lit(trials + 2), F.lit(failures + 1))
+
+
+def posterior_counts(prefix: str = "") -> tuple[Column, Column]:
+    """A group's trials and failures together with those that its prior stands for."""
+    strength, mean = F.col(f"{prefix}prior_strength"), F.col(f"{prefix}prior_mean")
+    return strength + F.col(f"{prefix}trials"), strength * mean + F.col(f"{prefix}failures")
 
 
 def posterior_mean() -> Column:
-    strength = F.col("prior_strength")
-    return (strength * F.col("prior_mean") + F.col("failures")) / (strength + F.col("trials"))
+    trials, failures = posterior_counts()
+    return failures / trials
 
 
 def posterior_lower_bound(confidence: float) -> Column:
     """The rate that the true one exceeds with probability ``confidence``, by the posterior's normal approximation."""
-    mean = posterior_mean()
-    deviation = F.sqrt(mean * (1 - mean) / (F.col("prior_strength") + F.col("trials") + 1))
-    return F.greatest(mean - NormalDist().inv_cdf(confidence) * deviation, F.lit(0.0))
+    mean, (trials, _) = posterior_mean(), posterior_counts()
+    return F.greatest(mean - NormalDist().inv_cdf(confidence) * F.sqrt(mean * (1 - mean) / (trials + 1)), F.lit(0.0))
+
+
+def _as_evidence(count: str, strength: float) -> Column:
+    """However many trials a group has, they show only its own rate, so they count as ``strength + 1`` at most."""
+    return F.col(count) * (strength + 1) / (F.col("trials") + strength)

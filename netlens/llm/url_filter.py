@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,31 +11,26 @@ from pyspark.sql import functions as F
 from netlens.llm import shrinkage
 from netlens.llm.urls import COMPOUND_SUFFIXES, host_name, public_suffix, registered_domain, url_host, url_path
 from netlens.operators.lookup import HotKeyLookup
+from netlens.operators.ranking import first_per_key
+from netlens.operators.sets import literal_table
+from netlens.schemas import INT, extended, record, texts
 from netlens.workspace import write_through
 
 _LEVELS = ("suffix", "domain", "host_name")
 
 
-@dataclass(frozen=True)
-class UrlRule:
+class UrlRule(NamedTuple):
     """A verdict for ``host`` and all its subdomains, on the paths that start with ``path``."""
 
     verdict: Literal["allow", "block"]
     host: str
     path: str = "/"
 
-    @property
-    def name(self) -> str:
-        return self.host + self.path
-
-    def fits(self, host: Column, path: Column) -> Column:
-        return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
-
 
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
     compound_suffixes: Collection[str] = COMPOUND_SUFFIXES,
@@ -47,6 +41,9 @@ def filter_urls(
     decides, and of equally long ones the first. Otherwise a page is blocked when its host's rate of bad pages
     exceeds ``max_bad_rate`` with the given ``confidence``; see ``host_reputation``.
 
+    A block list of any length can be given as a table of ``(verdict, host, path)``, in which rules of equal length
+    are ordered by an optional ``rank``, and then blocking ones first.
+
     Every row is judged, repeated ones and those without an id too, and other columns are ignored. Urls that are null
     or lack ``://`` have an empty host and path, and share the reputation of that host. Urls may have any length.
     Without outcomes nothing is known against any host, and no pages give no rows.
@@ -56,23 +53,50 @@ def filter_urls(
     reputation = host_reputation(outcomes.select("url", "bad").union(unlabelled), confidence, compound_suffixes)
     hosts = HotKeyLookup(reputation.select("host_name", "domain", "bad_rate", "lower_bound"), ["host_name"])
 
-    name = F.lit(None).cast("string")
-    verdict = F.when(F.col("lower_bound") > max_bad_rate, "block").otherwise("allow")
-    for rule in reversed(sorted(rules, key=lambda rule: -len(rule.name))):
-        fits = rule.fits(F.col("host"), F.col("path"))
-        name, verdict = F.when(fits, rule.name).otherwise(name), F.when(fits, rule.verdict).otherwise(verdict)
-    return hosts.attach(parts, [host_name("host")]).select(
-        *parts.columns, name.alias("rule"), verdict.alias("verdict"), "domain", "bad_rate", "lower_bound"
+    if not isinstance(rules, DataFrame):
+        ranked = ((*rule, rank) for rank, rule in enumerate(rules))
+        rules = literal_table(pages.sparkSession, extended(record(**texts(*UrlRule._fields)), rank=INT), ranked)
+    ruled = HotKeyLookup(_deciding_rules(parts, rules), ["host", "path"]).attach(parts)
+    verdict = F.coalesce("verdict", F.when(F.col("lower_bound") > max_bad_rate, "block").otherwise("allow"))
+    return hosts.attach(ruled, [host_name("host")]).select(
+        *parts.columns, "rule", verdict.alias("verdict"), "domain", "bad_rate", "lower_bound"
     )
 
 
+def _deciding_rules(parts: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(host, path, rule, verdict)`` for each distinct address that a rule fits, found by equi-joins.
+
+    An address asks under each suffix of its host which lengths of path have rules there, and then for its own path
+    cut to each of these.
+    """
+    name = F.concat("host", "path")
+    rank = F.col("rank") if "rank" in rules.columns else F.lit(0)
+    precedence = F.struct(-F.length(name), rank, F.col("verdict") != "block", name.alias("rule"), "verdict")
+    keys = ["rule_host", "rule_path"]
+    listed = rules.dropna(subset=list(UrlRule._fields)).select("host", "path", precedence).toDF(*keys, "precedence")
+    listed = HotKeyLookup(first_per_key(listed, keys, ["precedence"]), keys)
+    lengths = listed.entries.groupBy("rule_host").agg(F.collect_set(F.length("rule_path")).alias("lengths"))
+
+    def labels(host: str) -> Column:
+        return F.size(F.split(host, r"\."))
+
+    deepest = F.least(labels("host"), F.lit(listed.entries.agg(F.max(labels("rule_host"))).first()[0] or 1))
+    suffixes = parts.withColumn("depth", F.explode(F.sequence(F.lit(1), deepest)))
+    suffixes = suffixes.withColumn("rule_host", F.expr("substring_index(host, '.', -depth)"))
+    cuts = HotKeyLookup(lengths, ["rule_host"]).attach(suffixes, how="inner").withColumn("cut", F.explode("lengths"))
+    fits = listed.attach(cuts, ["rule_host", F.left("path", "cut")], how="inner")
+    best = fits.groupBy("host", "path").agg(F.min("precedence").alias("best"))
+    return best.select("host", "path", "best.rule", "best.verdict")
+
+
 def host_reputation(
     outcomes: DataFrame, confidence: float = 0.95, compound_suffixes: Collection[str] = COMPOUND_SUFFIXES
 ) -> DataFrame:
     """The posterior ``bad_rate`` and its ``lower_bound`` for each host in ``outcomes``; a null ``bad`` is unknown.
 
-    A suffix is shrunk towards all pages, a registered domain towards its suffix and a host towards its domain, each
-    level by a beta prior of its own fitted strength. So a host with few outcomes or none is judged by its relatives.
+    A suffix is shrunk towards the others, a registered domain towards its suffix and a host towards its domain, each
+    level by a beta prior of its own fitted strength. So a host with few outcomes or none is judged by its relatives,
+    but the outcomes of a single host, however many, say little about any other.
     """
     hosts = write_through(
         outcomes.groupBy(host_name(url_host("url")).alias("host_name"))
@@ -80,9 +104,7 @@ def host_reputation(
         .withColumn("suffix", public_suffix("host_name", compound_suffixes))
         .withColumn("domain", registered_domain("host_name", compound_suffixes))
     )
-    suffixes = shrinkage.with_prior_strength(shrinkage.with_pooled_mean(_summed(hosts, _LEVELS[:1])))
-    domains = _inherit_prior(_summed(hosts, _LEVELS[:2]), suffixes, _LEVELS[:1])
-    return _inherit_prior(hosts, domains, _LEVELS[:2]).select(
+    return _with_priors(hosts, _LEVELS[:2]).select(
         *_LEVELS,
         "trials",
         "failures",
@@ -93,14 +115,12 @@ def host_reputation(
     )
 
 
-def _summed(hosts: DataFrame, levels: Sequence[str]) -> DataFrame:
-    return hosts.groupBy(*levels).agg(F.sum("trials").alias("trials"), F.sum("failures").alias("failures"))
-
-
-def _inherit_prior(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Centre each child's prior on its parent's posterior without the child, so that no outcome counts twice."""
-    strength = F.col("parent_prior_strength")
-    failures = strength * F.col("parent_prior_mean") + F.col("parent_failures") - F.col("failures")
-    trials = strength + F.col("parent_trials") - F.col("trials")
-    related = HotKeyLookup(parents, keys).attach(children, prefix="parent_")
-    return shrinkage.with_prior_strength(related.select(*children.columns, (failures / trials).alias("prior_mean")))
+def _with_priors(groups: DataFrame, parent: Sequence[str]) -> DataFrame:
+    """Pool the evidence level by level upwards, and hand the priors down again."""
+    if not parent:
+        return shrinkage.with_pooled_prior(groups)
+    strength = shrinkage.fit_strength(groups, parent)
+    parents = _with_priors(shrinkage.pooled(groups, strength, parent), parent[:-1])
+    related = HotKeyLookup(parents, parent).attach(groups, prefix="parent_")
+    with_priors = shrinkage.with_prior(related, strength, *shrinkage.posterior_counts("parent_"))
+    return with_priors.select(*groups.columns, "prior_mean", "prior_strength")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from netlens.functions.columns import ColumnOrName, column, or_else
 from netlens.llm.text import ascii_lower
 
-# Common public suffixes of more than one label. Any other host's suffix is its last label.
-COMPOUND_SUFFIXES = ("ac.uk", "blogspot.com", "co.in", "co.jp", "co.uk", "com.au", "com.br", "com.cn", "github.io")
+# Suffixes under which hosting services hand out sites. Pass the Public Suffix List's entries to have them all.
+COMPOUND_SUFFIXES = ("blogspot.com", "github.io")
 
+# The labels under which country registries hand out domains, as in co.uk or gov.za.
+_COUNTRY_SUFFIX = r"(?:\A|\.)(?:ac|co|com|edu|gov|mil|net|org)\.[a-z]{2}\z"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _NUMERIC_HOST = r"^(?:[0-9.]+|\[.*\])\z"
 
@@ -33,7 +35,7 @@ def host_name(host: ColumnOrName) -> Column:
 
 
 def public_suffix(name: ColumnOrName, compound: Collection[str] = COMPOUND_SUFFIXES) -> Column:
-    """The longest listed suffix of a host name, or else its last label. Numeric addresses share the empty suffix."""
+    """A host name's longest listed or country suffix, or else its last label. Numeric addresses share the empty one."""
     return F.when(column(name).rlike(_NUMERIC_HOST), "").otherwise(_last_labels(name, compound, 0))
 
 
@@ -43,7 +45,8 @@ def registered_domain(name: ColumnOrName, compound: Collection[str] = COMPOUND_S
 
 
 def _last_labels(name: ColumnOrName, compound: Collection[str], beyond_suffix: int) -> Column:
-    labels = F.substring_index(name, ".", -1 - beyond_suffix)
+    in_country = F.when(column(name).rlike(_COUNTRY_SUFFIX), F.substring_index(name, ".", -2 - beyond_suffix))
+    labels = in_country.otherwise(F.substring_index(name, ".", -1 - beyond_suffix))
     for depth in sorted({suffix.count(".") + 1 for suffix in compound}):
         is_listed = F.substring_index(name, ".", -depth).isin(list(compound))
         labels = F.when(is_listed, F.substring_index(name, ".", -depth - beyond_suffix)).otherwise(labels)

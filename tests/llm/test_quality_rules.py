@@ -2,9 +2,12 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from netlens.llm.documents import retain
 from netlens.llm.quality_rules import MEASURES, apply_quality_rules
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of, split_words
+from tests.llm.test_url_filter import posteriors
 from tests.support import keyed
 
 
@@ -53,6 +56,14 @@ def test_only_a_host_that_surely_fails_loses_its_good_documents(spark):
     assert set(rows_of(report.where("host_rejected"), "host")) == {("farm",)}
     wanted = {(host, "extra"): good for host, (_, good) in tallies.items() if host != "farm"}
     assert rows_of(retain(table, report), "source", "kept") == wanted
+    rates = dict(rows_of(report.dropna(subset="host"), "host", "host_failure_rate").keys())
+    modelled = posteriors({(host,): tally for host, tally in tallies.items() if host})
+    assert rates == pytest.approx({host: rate for (host,), (rate, _) in modelled.items()}, abs=1e-4)
+
+
+def test_a_lone_small_site_keeps_its_good_document(spark):
+    report = apply_quality_rules(frame(spark, [Doc(1, "short"), Doc(2, "shorter"), Doc(3, prose(3, 40))]))
+    assert keyed(report, "doc_id", "kept") == {1: False, 2: False, 3: True}
 
 
 def test_no_documents(spark):

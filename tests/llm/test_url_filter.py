@@ -1,7 +1,7 @@
 """All sites and outcomes in this file are made up."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +26,36 @@ def outcomes_of(**hosts):
     ]
 
 
+def posteriors(tallies):
+    """The rate and its 95 % lower bound for each leaf of a tree, given as ``{path: (bad, good)}``."""
+
+    def with_priors(counts):
+        if () in counts:
+            return {(): (counts[()][0] + 2, counts[()][1] + 1)}
+        families, excess, room = defaultdict(list), 0, 0
+        for path in counts:
+            families[path[:-1]].append(path)
+        for family in families.values():
+            if len(seen := [counts[path] for path in family if counts[path][0]]) > 1:
+                total = sum(n for n, _ in seen)
+                rate = sum(bad for _, bad in seen) / total
+                excess += sum(n * (bad / n - rate) ** 2 for n, bad in seen) - rate * (1 - rate) * (len(seen) - 1)
+                room += rate * (1 - rate) * (total - sum(n * n for n, _ in seen) / total - len(seen) + 1)
+        strength = 2 if not room else min(max(room / excess - 1, 2), 1000) if excess > 0 else 1000
+        worth = {path: [part * (strength + 1) / (own[0] + strength) for part in own] for path, own in counts.items()}
+        above = with_priors({key: tuple(map(sum, zip(*map(worth.get, family)))) for key, family in families.items()})
+        result = {}
+        for path, (n, bad) in counts.items():
+            evidence, against = (whole - own for whole, own in zip(above[path[:-1]], worth[path]))
+            weight = max(1 / (1 - strength / (strength + 1) * evidence / (evidence + 1)) - 1, 2)
+            result[path] = n + weight, bad + weight * against / evidence
+        return result
+
+    counts = with_priors({path: (bad + good, bad) for path, (bad, good) in tallies.items()})
+    spreads = {path: (bad * (n - bad) / (n + 1)) ** 0.5 / n for path, (n, bad) in counts.items()}
+    return {path: (bad / n, max(bad / n - 1.644854 * spreads[path], 0)) for path, (n, bad) in counts.items()}
+
+
 def test_the_longest_fitting_rule_decides(spark):
     long_path = "/en/" + "x" * 200_000
     cases = [
@@ -68,12 +98,45 @@ def test_hosts_with_little_evidence_are_judged_by_their_relatives(spark):
     assert keyed(filter_urls(pages, outcomes, [UrlRule("allow", "exempt.spam.org")]), "host", "verdict") == wanted
 
 
-def test_a_lone_host_is_shrunk_towards_the_pooled_rate_only_once(spark):
-    (host,) = dicts(host_reputation(frame(spark, outcomes_of(www_site_org=(6, 2)), OUTCOMES)))
-    assert (host["suffix"], host["domain"], host["trials"], host["failures"]) == ("org", "site.org", 8, 6)
-    assert host["prior_mean"] == pytest.approx(0.7)
-    assert host["bad_rate"] == pytest.approx((700 + 6) / 1008)
-    assert host["lower_bound"] == pytest.approx(0.6767, abs=1e-4)
+def test_posteriors_equal_a_plain_model_of_the_three_levels(spark):
+    chance, tallies = random.Random(3), {}
+    for suffix, usual in (("org", 0.1), ("co.uk", 0.3), ("test", 0.4)):
+        for site in range(12):
+            site_rate = chance.betavariate(8 * usual, 8 * (1 - usual))
+            for host in range(chance.randint(1, 5)):
+                rate, pages = chance.betavariate(20 * site_rate, 20 * (1 - site_rate)), chance.randint(2, 40)
+                bad = sum(chance.random() < rate for _ in range(pages))
+                tallies[suffix, f"site{site}", f"h{host}"] = bad, pages - bad
+    outcomes = outcomes_of(**{".".join(path[::-1]): tally for path, tally in tallies.items()})
+    found = {row["host_name"]: row for row in dicts(host_reputation(frame(spark, outcomes, OUTCOMES)))}
+    for path, wanted in posteriors(tallies).items():
+        host = found[".".join(path[::-1])]
+        assert (host["bad_rate"], host["lower_bound"]) == pytest.approx(wanted, abs=1e-4)
+
+
+@pytest.mark.parametrize(("bad_pages", "own_verdict"), [(1, "allow"), (500, "block")])
+def test_one_bad_host_condemns_no_unrelated_one(spark, bad_pages, own_verdict):
+    wanted = {"www.bad.org": own_verdict, "www.other.org": "allow", "other.test": "allow"}
+    pages = frame(spark, [(1, f"http://{host}/", None) for host in wanted], SCHEMAS["pages"])
+    outcomes = frame(spark, outcomes_of(www_bad_org=(bad_pages, 0)), OUTCOMES)
+    assert keyed(filter_urls(pages, outcomes), "host", "verdict") == wanted
+
+
+def test_a_table_of_100_000_rules_equals_trying_each_one(spark):
+    def address(most_labels, longest_path):
+        host = ".".join(chance.choices("abcdef", k=chance.randint(1, most_labels)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(3, longest_path)))
+
+    chance = random.Random(4)
+    rules = [(chance.choice(["allow", "block"]), *address(4, 7)) for _ in range(100_000)]
+    pages, wanted = [address(6, 9) for _ in range(100)] + [("g", "/xxx")], Counter()
+    for number, (host, path) in enumerate(pages):
+        fits = [(own + start, verdict) for verdict, own, start in rules if path.startswith(start) and host.endswith(own)]
+        best = min(fits, key=lambda fit: (-len(fit[0]), fit[1] != "block", fit[0]), default=(None, "allow"))
+        wanted[number, *best] += 1
+    table = frame(spark, [(n, f"http://{host}{path}", None) for n, (host, path) in enumerate(pages)], SCHEMAS["pages"])
+    rule_table = frame(spark, [*rules, ("block", None, "/")], "verdict string, host string, path string")
+    assert rows_of(filter_urls(table, frame(spark, [], OUTCOMES), rule_table), "page_id", "rule", "verdict") == wanted
 
 
 def test_the_prior_strength_is_recovered_from_beta_binomial_counts(spark):
@@ -81,14 +144,14 @@ def test_the_prior_strength_is_recovered_from_beta_binomial_counts(spark):
     rates = [chance.betavariate(3, 12) for _ in range(3000)]
     groups = [(40, sum(chance.random() < rate for _ in range(40))) for rate in rates]
     table = spark.createDataFrame(groups, "trials long, failures long")
-    fitted = shrinkage.with_prior_strength(shrinkage.with_pooled_mean(table)).first()
+    fitted = shrinkage.with_pooled_prior(table).first()
     assert fitted["prior_mean"] == pytest.approx(0.2, abs=0.01)
     assert fitted["prior_strength"] == pytest.approx(15, rel=0.1)
 
 
 def test_registered_domains(spark):
     cases = [("a.b.shop.co.uk", "co.uk", "shop.co.uk"), ("www.shop.uk.", "uk", "shop.uk")]
-    cases += [("10.0.0.1:80", "", "10.0.0.1")]
+    cases += [("10.0.0.1:80", "", "10.0.0.1"), ("a.b.gov.za", "gov.za", "b.gov.za"), ("a.taco.de", "de", "taco.de")]
     cases += [("localhost", "localhost", "localhost"), ("[::1]:443", "", "[::1]"), ("", "", "")]
     hosts = frame(spark, [case[:1] for case in cases], "given string").withColumn("name", host_name("given"))
     named = hosts.withColumns({"suffix": public_suffix("name"), "domain": registered_domain(F.col("name"))})
