@@ -31,8 +31,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_documents: int = 3, ba
     if batches < 1:
         raise ValueError("there is at least one batch")
     index = LineIndex(docs.sparkSession, new_folder(docs.sparkSession, "line-index"))
-    for batch in _by_falling_id(write_through(hashed_lines(docs, min_chars)), batches):
-        index.add(batch)
+    for number, batch in enumerate(_by_falling_id(write_through(hashed_lines(docs, min_chars)), batches)):
+        index.add(batch, str(number))
     return drop_repeats(docs, index.repeats(), min_documents)
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netlens.llm.documents import KEY_SCHEMA
+from netlens.llm.documents import KEY, KEY_SCHEMA
 from netlens.sources.buckets import Bucketing
 from netlens.sources.manifests import Manifest
 from netlens.workspace import shuffle_partitions
@@ -45,16 +46,26 @@ class LineIndex:
         self.layout = Bucketing(["line_hash"], state["buckets"])
         self.runs = [Run(*run) for run in state["runs"]]
         self._repeat_tables: list[str] = state["repeats"]
-
-    def add(self, batch: DataFrame) -> None:
-        """Take in ``(doc_id, row_hash, line_no, line_hash)`` for all lines of some documents not added before."""
+        self._batch_ids: list[str] = state.get("batches", [])
+
+    def add(self, batch: DataFrame, batch_id: str | None = None) -> None:
+        """Take in ``(doc_id, row_hash, line_no, line_hash)`` for all lines of some documents not added before.
+
+        A batch that is in already is passed over, so a job may repeat its last one after a stop. It is known by
+        ``batch_id`` or, at the cost of one more pass, by a digest of its rows.
+        """
+        if batch_id is None:
+            digest = F.sum(F.xxhash64(*KEY, "line_no", "line_hash").cast("decimal(28, 0)"))
+            batch_id = f"digest {batch.agg(digest).first()[0]}"
+        if batch_id in self._batch_ids:
+            return
         self.compact()
         own_run = self._write(self.unseen(batch), level=0)
         kept = self._read(own_run).toDF("kept_hash", "keeper")
         is_kept = (F.col("line_hash") == F.col("kept_hash")) & F.col("doc_id").eqNullSafe(F.col("keeper"))
         repeats = f"repeats-{uuid.uuid4().hex}"
         batch.join(kept.hint("merge"), is_kept, "left_anti").write.parquet(f"{self.folder}/{repeats}")
-        self._commit([*self.runs, own_run], [*self._repeat_tables, repeats])
+        self._commit([*self.runs, own_run], [repeats], [batch_id])
 
     def unseen(self, batch: DataFrame) -> DataFrame:
         """``(line_hash, keeper)`` for the batch's lines that no run holds."""
@@ -71,11 +82,12 @@ class LineIndex:
         """Merge full levels. Runs share no hash, so that takes no aggregation."""
         while len(newest := self.runs[-self.fan_out :]) == self.fan_out and newest[0].level == newest[-1].level:
             entries = self.layout.deal(reduce(DataFrame.union, map(self._read, newest)))
-            self._commit([*self.runs[: -self.fan_out], self._write(entries, newest[0].level + 1)], self._repeat_tables)
+            self._commit([*self.runs[: -self.fan_out], self._write(entries, newest[0].level + 1)])
 
-    def _commit(self, runs: list[Run], repeat_tables: list[str]) -> None:
-        self._manifest.commit({"buckets": self.layout.buckets, "runs": runs, "repeats": repeat_tables})
-        self.runs, self._repeat_tables = runs, repeat_tables
+    def _commit(self, runs: list[Run], new_repeats: Sequence[str] = (), new_batches: Sequence[str] = ()) -> None:
+        repeats, batches = [*self._repeat_tables, *new_repeats], [*self._batch_ids, *new_batches]
+        self._manifest.commit({"buckets": self.layout.buckets, "runs": runs, "repeats": repeats, "batches": batches})
+        self.runs, self._repeat_tables, self._batch_ids = runs, repeats, batches
 
     def _write(self, entries: DataFrame, level: int) -> Run:
         run = Run(level, f"run-{level}-{uuid.uuid4().hex}")

@@ -46,17 +46,17 @@ def test_a_lasting_index_compacts_and_carries_on_after_a_stop(spark, tmp_path):
     def batch(number):
         return [Doc(number, f"a line that all documents have\nonly document {number} has this line")]
 
-    index = LineIndex(spark, str(tmp_path), buckets=3)
+    index, tables_before = LineIndex(spark, str(tmp_path), buckets=3), spark.catalog.listTables()
     for number in range(3):
         index.add(hashed_lines(frame(spark, batch(number))))
     assert [run.level for run in index.runs] == [1, 0]
 
     (tmp_path / "manifest-000000099.json").write_text('{"deliberately cut')
     index = LineIndex(spark, str(tmp_path))
-    for number in range(3, 5):
+    for number in (2, 3, 0, 4, 4):
         index.add(hashed_lines(frame(spark, batch(number))))
     assert (index.layout.buckets, [run.level for run in index.runs]) == (3, [2, 0])
-    assert not [table for table in spark.catalog.listTables() if table.name.startswith("line_run")]
+    assert spark.catalog.listTables() == tables_before
 
     docs = [doc for number in range(5) for doc in batch(number)]
     wanted = {doc.doc_id: doc.text.split("\n", bool(doc.doc_id))[-1] for doc in docs}
