@@ -14,6 +14,7 @@ from netlens.sources.tables import table_path
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "edits": "doc_id long, edit_no long, start long, end long, replacement string",
     "embeddings": "vec_id long, embedding array<double>",
     "labels": "doc_id long, quality int, toxic int",
     "pages": "page_id long, url string, html string",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from netlens.llm import filter_audit, whitening
 from netlens.llm.byte_bpe import ByteBpe, decode_documents, encode_documents
 from netlens.llm.corpus import (
+    BYTE_RANKS,
     MULTILINGUAL_BYTE_RANKS,
     PIECE_MODEL,
     document_urls,
@@ -25,8 +26,11 @@ from netlens.llm.quality_rules import BASE_RULES, apply_quality_rules
 from netlens.llm.secret_scan import DETECTORS, scan_secrets
 from netlens.llm.source_mix import cyclic_weights, plan_mix
 from netlens.llm.text import count, text_or_empty
+from netlens.llm.token_counts import TokenCounter, apply_edits, build_count_trees, with_edits
 from netlens.llm.url_filter import UrlRule, filter_urls
 from netlens.operators.parsing import evaluated_once
+from netlens.sources import files
+from netlens.sources.tables import table_path
 from netlens.workspace import write_through
 
 URL_RULES = (
@@ -80,6 +84,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
 
 
+def token_counts(
+    spark: SparkSession, data_dir: str, edits: Column | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document: ``n_tokens`` of its text as given, and the count after its edits with what that cost.
+
+    The edits are those of the folder's table ``edits``, if it has one, unless an expression over each row gives them.
+    """
+    counter = TokenCounter.load(tokenizer_file(BYTE_RANKS, tokenizer_dir))
+    trees = build_count_trees(read_corpus(spark, data_dir), counter).withColumn("edits", F.lit(edits))
+    if edits is None and files.exists(spark, table_path(data_dir, "edits")):
+        trees = with_edits(trees, read_corpus(spark, data_dir, "edits"))
+    return apply_edits(trees, counter).select(
+        "doc_id",
+        F.col("n_tokens_before").alias("n_tokens"),
+        "n_edits",
+        F.col("n_tokens").alias("n_tokens_edited"),
+        F.length("text").cast("long").alias("n_chars_edited"),
+        "reencoded_chars",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the least id that it reaches through texts that share 80 % of their two-word shingles."""
     report = find_near_duplicates(read_corpus(spark, data_dir), MinHash(shingle_words=2, percent=80))

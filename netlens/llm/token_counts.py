@@ -69,7 +69,9 @@ def build_count_trees(docs: DataFrame, counter: TokenCounter) -> DataFrame:
 def with_edits(trees: DataFrame, edit_log: DataFrame) -> DataFrame:
     """Add ``edits`` from a log of ``(doc_id, edit_no, start, end, replacement)``, ordered by those columns.
 
-    A repeated log row is one edit. All rows with an id get its edits, and rows without one get none.
+    A repeated log row is one edit. All rows with an id get its edits, and rows without one get none. A document's
+    edits are gathered in its row, so apply a very long log in several turns. Other columns of the log are ignored and
+    those of the trees stay. An empty log gives null ``edits``, and no trees give no rows.
     """
     fields = ("start", "end", "replacement")
     logged = edit_log.select("doc_id", "edit_no", F.struct(*fields).alias("edit")).dropna(subset="doc_id").distinct()
@@ -84,7 +86,8 @@ def apply_edits(trees: DataFrame, counter: TokenCounter, edits: ColumnOrName = "
     ``edits`` is an array of ``(start, end, replacement)``. They apply in turn, each to the text that the previous one
     left, in code points from 0 without the end. Positions outside the text move to its nearer end. An end that is
     null or before the start makes an insertion, and a null replacement a deletion. A null array, a null edit and an
-    edit without a start change nothing.
+    edit without a start change nothing. Texts may have any length, every row is edited by itself, repeated ones too,
+    other columns are ignored, and an empty table gives an empty one.
     """
     schema = arrow_schema(_EDITED_SCHEMA)
 

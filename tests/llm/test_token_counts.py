@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 import tiktoken
 
-from netlens.llm.corpus import tokenizer_file
+from netlens.llm import queries
+from netlens.llm.corpus import BYTE_RANKS, SCHEMAS, tokenizer_file
 from netlens.llm.count_tree import CountTree
 from netlens.llm.token_counts import TokenCounter, apply_edits, build_count_trees, with_edits
 from netlens.workspace import write_through
@@ -81,3 +82,15 @@ def test_stored_trees_take_logged_edits_and_encode_little_again(spark, counter,
 def test_no_documents(spark, counter):
     trees = with_edits(build_count_trees(frame(spark, []), counter), frame(spark, [], EDIT_LOG))
     assert apply_edits(trees, counter).count() == 0
+
+
+def test_the_query_applies_the_folders_edit_log_if_there_is_one(spark, tmp_path):
+    def counts():
+        return sorted(tuple(row[:4]) for row in queries.token_counts(spark, str(tmp_path)).collect())
+
+    count = TokenCounter.load(tokenizer_file(BYTE_RANKS)).open()
+    frame(spark, [Doc(1, "one two"), Doc(2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert counts() == [(1, 2, 0, 2), (2, 0, 0, 0)]
+    edits = [(1, 2, 0, 1, "St"), (1, 1, 3, 3, "henge and"), (404, 1, 0, 0, "x")]
+    frame(spark, edits, SCHEMAS["edits"]).write.parquet(f"{tmp_path}/edits.parquet")
+    assert counts() == [(1, 2, 2, count("Stnehenge and two")), (2, 0, 0, 0)]
