@@ -47,9 +47,13 @@ class Mix:
         Each partition holds a random share of the documents in the order of the schedule. So a reader of any one file
         meets the sources interleaved and a document's epochs apart, and texts need no second shuffle.
         """
+        return attach(docs, self.order().drop("slot_offset"), "inner", distinct=True).sortWithinPartitions("slot")
+
+    def order(self) -> DataFrame:
+        """The key and ``epoch`` of each of those rows, with the ``slot`` and ``slot_offset`` that order the stream."""
         middle = whole_quotient(F.col("size") - 1, 2) - F.col("first_word")
         copies = self.schedule.where((middle >= 0) & (middle < F.col("n_words")))
-        return attach(docs, copies.select(*KEY, "epoch", "slot"), "inner", distinct=True).sortWithinPartitions("slot")
+        return copies.select(*KEY, "epoch", "slot", "slot_offset")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -1,11 +1,14 @@
 from collections import Counter
 
 import pytest
+import sentencepiece
 
 import corpus_pipeline
-from netlens.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS
+from netlens.llm.corpus import DOCUMENT_COLUMNS, PIECE_MODEL, SCHEMAS, tokenizer_file
 from netlens.workspace import write_through
 from tests.llm.corpora import Doc, frame, odd_documents, prose, split_words
+from tests.llm.test_line_dedup import without_common_lines
+from tests.llm.test_near_dedup import by_all_pairs
 from tests.support import dicts
 
 FOOTER = "All rights reserved by nobody in particular."
@@ -47,6 +50,28 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids(encoded) == ids(mixed) and all(row["round_trip"] for row in encoded)
 
 
+def test_a_whole_run_equals_the_plain_stages_one_after_another_and_stores_its_order(spark, tmp_path):
+    clean = [Doc(n, prose(n, 60) + f"\n{FOOTER}" * (n < 10), source="abc"[n % 3]) for n in range(150)]
+    clean += [Doc(300 + n, prose(n, 60).replace("\n", " ") + " more", source="c") for n in range(20, 40)]
+    # Deliberately corrupted texts, made up for this test.
+    junk = [Doc(number, f"BUY{number}!! " * 60) for number in range(200, 260)]
+    labels = [(doc.doc_id, int(doc in clean), 0) for doc in (clean + junk)[::2]]
+    folder = write_corpus(spark, tmp_path, documents=clean + junk, labels=labels)
+    encoded = dicts(corpus_pipeline.run(spark, folder, order_path=f"{folder}/order"))
+
+    trimmed = {doc_id: text for doc_id, text, *_ in without_common_lines(clean)}
+    unique = {doc_id for doc_id, *_, kept in by_all_pairs([Doc(*doc) for doc in trimmed.items()], 5) if kept}
+    model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+    assert all(row["piece_ids"] == model.encode(trimmed[row["doc_id"]]) for row in encoded)
+    copies = Counter(row["doc_id"] for row in encoded)
+    # Sources of 50 documents share 225 by 5, 2 and 1; the first stops at two epochs and the others divide the rest.
+    assert copies.keys() <= unique == set(range(150)) and all(copies[doc_id] == 2 for doc_id in range(0, 150, 3))
+    assert Counter(doc_id % 3 for doc_id in copies.elements()) == pytest.approx({0: 100, 1: 250 / 3, 2: 125 / 3}, abs=1)
+    order = dicts(spark.read.parquet(f"{folder}/order"))
+    assert Counter(row["doc_id"] for row in order) == copies
+    assert len({(row["slot"], row["slot_offset"]) for row in order}) == len(order)
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_take_the_odd_rows_that_the_first_would_drop(spark, stage):
     assert stage(spark, frame(spark, odd_documents()), "unused").where("doc_id = 9012").count() >= 1
