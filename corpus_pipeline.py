@@ -17,7 +17,7 @@ from netlens.llm.minhash import MinHash
 from netlens.llm.near_dedup import find_near_duplicates
 from netlens.llm.pieces import encode_nbest, load_vocabulary
 from netlens.llm.quality_classifier import classify_quality
-from netlens.llm.source_mix import cyclic_weights, plan_mix
+from netlens.llm.source_mix import Mix, cyclic_weights, plan_mix
 from netlens.workspace import write_through
 
 
@@ -34,18 +34,25 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the least id, of each group of near duplicates. Wordless texts form no group."""
+    """Keep one row, that of the least id, of each group of near duplicates. Wordless texts form no group.
+
+    Texts are linked when they share 80 % of their five-word shingles, which about one changed word in fifty allows.
+    Copies with more changes stay; ``MinHash(shingle_words=2)`` would also take those with one in twenty.
+    """
     report = find_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
     return retain(docs, report.where("first_of_group"), distinct=True).select(*DOCUMENT_COLUMNS)
 
 
+def _mix(docs: DataFrame) -> Mix:
+    return plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), volume=1.5, max_epochs=2)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take one and a half times all words from sources weighing 5, 2 and 1 in turn.
 
     A document comes out whole, once for each time that the mix reads it: twice at most, and never if it has no words.
     """
-    mix = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), volume=1.5, max_epochs=2)
-    return mix.documents(docs).select(*DOCUMENT_COLUMNS)
+    return _mix(docs).documents(docs).select(*DOCUMENT_COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +69,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, order_path: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, storing each result as Parquet in the shared folder.
+
+    Stages pass on only the columns of ``documents``. Given an ``order_path``, the place of every row in the training
+    stream is stored there, as ``(doc_id, row_hash, epoch, slot, slot_offset)``.
+    """
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
+        if stage is mix_sources and order_path is not None:
+            _mix(docs).order().write.parquet(order_path)
         docs = write_through(stage(spark, docs, sf_dir))
     return docs
