@@ -23,7 +23,7 @@ ROTATIONS = {"daily": timedelta(days=1), "weekly": timedelta(weeks=1)}
 
 _DEFINITION_FILE = "_index.json"
 _STREAM_LOG_FOLDER = "_spark_metadata"
-_LOADED_MARK = "_LOADED"
+_LOADED_MARK, _REMEMBERED_LOADS = "_LOADED", 1000
 _OWN_FOLDER = re.compile(rf"(?:[^/]+-[0-9a-f]{{32}}/)*{PERIOD}=[^/]+")
 
 
@@ -68,7 +68,8 @@ class Index:
             raise ValueError(f"{cluster_by!r} must be a field of the index")
         index = cls(spark, path, schema, time_field, rotation, cluster_by)
         if not cls.exists(spark, path):
-            definition = dict(schema=schema.jsonValue(), time_field=time_field, rotation=rotation, cluster_by=cluster_by)
+            definition = {"schema": schema.jsonValue(), "time_field": time_field, "rotation": rotation}
+            definition |= {"cluster_by": cluster_by}
             files.create_text(spark, f"{path}/{_DEFINITION_FILE}", json.dumps(definition, indent=2))
         elif cls.open(spark, path) != index:
             raise ValueError(f"{path} already holds an index with another definition")
@@ -146,11 +147,12 @@ class Index:
         return added
 
     def has_load(self, label: str) -> bool:
-        """Whether a load with this label was completed, also if its rows have been compacted or expired since."""
+        """Whether a load with this label was completed. Maintenance remembers at least the last thousand labels."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
             raise ValueError(f"a label consists of letters, digits, '_' and '-', unlike {label!r}")
-        marks = (f"{self.path}/{inbox}load-{label}.-*/{_LOADED_MARK}" for inbox in ("", "appended-*/"))
-        return any(any(files.matching_names(self.spark, mark)) for mark in marks)
+        layout = self._layout()
+        mark = f"{self.path}/{layout['inbox']}load-{label}.-*/{_LOADED_MARK}"
+        return label in layout.get("loads", ()) or any(files.matching_names(self.spark, mark))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. The stream must be the index's only writer."""
@@ -202,7 +204,10 @@ class Index:
 
     def commit_folders(self, names: Iterable[str]) -> None:
         """Make exactly these folders the content of the index, at a stroke."""
-        self._manifest.commit({"folders": sorted(names), "inbox": new_segment()})
+        layout = self._layout()
+        labels = sorted(segment.removeprefix("load-").partition(".")[0] for segment in self._loads(layout["inbox"]))
+        loads = [*layout.get("loads", ())[-_REMEMBERED_LOADS:], *labels]
+        self._manifest.commit({"folders": sorted(names), "inbox": new_segment(), "loads": loads})
 
     @property
     def _time_in_ms(self) -> bool:
@@ -223,11 +228,15 @@ class Index:
             rows = rows.repartitionByRange(PERIOD, *self.sort_order)
         return files.append_parquet(rows, f"{self.path}/{segment}", [PERIOD], self.sort_order, self.file_layout)
 
+    def _loads(self, inbox: str) -> set[str]:
+        """The segments of the inbox that are marked as complete."""
+        marks = files.matching_names(self.spark, f"{self.path}/{inbox}load-*/{_LOADED_MARK}", parts=2)
+        return {mark.partition("/")[0] for mark in marks}
+
     def _loaded_folders(self, inbox: str) -> list[str]:
-        loads = f"{self.path}/{inbox}load-*"
-        marks = set(files.matching_names(self.spark, f"{loads}/{_LOADED_MARK}", parts=2))
-        names = files.matching_names(self.spark, f"{loads}/{PERIOD}=*", parts=2) if marks else ()
-        return [inbox + name for name in names if f"{name.partition('/')[0]}/{_LOADED_MARK}" in marks]
+        loads = self._loads(inbox)
+        names = files.matching_names(self.spark, f"{self.path}/{inbox}load-*/{PERIOD}=*", parts=2) if loads else ()
+        return [inbox + name for name in names if name.partition("/")[0] in loads]
 
     def _read_streamed(self) -> DataFrame:
         return self.spark.read.schema(StructType([*self.schema, StructField(PERIOD, DateType())])).parquet(self.path)
