@@ -95,7 +95,9 @@ class LogFolder:
             yield from (entry.base_name for entry in self._entries(file.sensor) if entry.size >= file.size)
 
     def _entries(self, sensor: str) -> Iterator[fs.FileInfo]:
-        for entry in self._system.get_file_info(fs.FileSelector(f"{self._root}/{sensor}")):
+        """A sensor's folder may have been removed, but it is an error if the whole log folder is out of reach."""
+        is_reachable = self._system.get_file_info(self._root).type == fs.FileType.Directory
+        for entry in self._system.get_file_info(fs.FileSelector(f"{self._root}/{sensor}", is_reachable)):
             name = entry.base_name
             if entry.is_file and fnmatchcase(name, self._pattern) and name[0] != "." and not name.endswith(_COMPRESSED):
                 yield entry

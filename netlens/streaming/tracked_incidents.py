@@ -15,9 +15,8 @@ from netlens.operators.endpoints import ENDPOINTS
 from netlens.operators.incident_spans import CHANGES, SPANS, apply_changes, as_incidents, opened_spans
 from netlens.operators.incidents import DEFAULT_PROJECT, IncidentMatcher
 from netlens.operators.sets import union_relaxed
-from netlens.schemas import LONG, extended, record
+from netlens.schemas import LONG, TIME, extended, record
 from netlens.sources.index import Index
-from netlens.sources.ledger import Ledger
 from netlens.sources.memory import JobMemory
 from netlens.streaming.running import StreamSettings
 from netlens.workspace import checkpoint
@@ -39,13 +38,13 @@ def stream_tracked_incidents(
     spark, folder = alerts.sparkSession, settings.checkpoint_path
     memory = settings.memory(spark, SPANS, project=project)
     ended = Index.create(spark, f"{folder}/ended", extended(SPANS, batch_id=LONG), "until")
-    handled = Ledger(spark, f"{folder}/handled", record(alert_id=LONG, batch_id=LONG), ["alert_id"])
+    handled = Index.create(spark, f"{folder}/handled", record(alert_id=LONG, ts=TIME, batch_id=LONG), "ts")
     tracker = _Tracker(project, IncidentStore(spark, store_path), memory, ended, handled)
     sides = (
         alerts.select(F.struct("alert_id", "ts", "alert_name", *ENDPOINTS).alias("alert")),
         changes.select(F.struct(*CHANGES.names).alias("change")),
     )
-    return settings.start_batches(union_relaxed(sides), memory, tracker.handle, [ended])
+    return settings.start_batches(union_relaxed(sides), memory, tracker.handle, [ended, handled])
 
 
 @dataclass(frozen=True)
@@ -56,25 +55,28 @@ class _Tracker:
     store: IncidentStore
     memory: JobMemory
     ended: Index
-    handled: Ledger
+    handled: Index
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         alerts, changes = (batch.where(F.isnotnull(side)).select(f"{side}.*") for side in ("alert", "change"))
         oldest_ms = or_else(F.min(F.unix_millis(F.coalesce("alert.ts", "change.changed_at"))), 0)
         oldest_ms, *ids = batch.agg(oldest_ms, F.min("alert.alert_id"), F.max("alert.alert_id")).first()
-        is_earlier, this_batch = F.col("batch_id") < batch_id, F.lit(batch_id).cast("long")
+        recent, is_earlier = TimeRange.covering_ms(oldest_ms), F.col("batch_id") < batch_id
+        ended, handled = (index.read(recent).where(is_earlier).drop("batch_id") for index in (self.ended, self.handled))
 
-        ended = self.ended.read(TimeRange.covering_ms(oldest_ms)).where(is_earlier).drop("batch_id")
         spans = checkpoint(apply_changes(self.memory.rows(), ended, changes, self.project))
-        lasting, ending = spans.where(F.isnull("until")), spans.where(F.isnotnull("until"))
+        lasting = spans.where(F.isnull("until"))
         if ids[0] is not None:
-            unhandled = self.handled.missing(alerts.distinct(), is_earlier & F.col("alert_id").between(*ids))
+            unhandled = alerts.distinct().join(handled, "alert_id", "left_anti")
             matcher = IncidentMatcher(unhandled, self.project, at_alert_time=True)
             lasting = lasting.unionByName(self._act(matcher, spans.unionByName(ended), ids))
-            self.handled.append(matcher.alerts.withColumn("batch_id", this_batch))
-        self.ended.append_once(ending.withColumn("batch_id", this_batch), self.memory.label(batch_id))
+            self._file(self.handled, matcher.alerts, batch_id)
+        self._file(self.ended, spans.where(F.isnotnull("until")), batch_id)
         self.memory.commit(batch_id, lasting, replace=True)
 
+    def _file(self, index: Index, rows: DataFrame, batch_id: int) -> None:
+        index.append_once(rows.withColumn("batch_id", F.lit(batch_id)), self.memory.label(batch_id))
+
     def _act(self, matcher: IncidentMatcher, spans: DataFrame, ids: list[int]) -> DataFrame:
         """Store the alerts' incidents and actions, and return the spans of the new incidents."""
         new_incidents = checkpoint(matcher.new_incidents(as_incidents(spans, self.project)))

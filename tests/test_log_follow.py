@@ -115,6 +115,14 @@ def test_a_file_that_was_out_of_sight_is_not_read_again(tmp_path):
     assert reader.run() == list(sensor.lines())
 
 
+def test_a_removed_sensor_has_no_lines_but_an_unreachable_folder_is_an_error(tmp_path):
+    Sensor(tmp_path).write("one\n")
+    (file,) = LogFolder(tmp_path.as_uri()).changes("a", [])
+    assert LogFolder(tmp_path.as_uri()).lines(file._replace(sensor="removed"), 0, 4) == ([], [])
+    with pytest.raises(FileNotFoundError):
+        LogFolder((tmp_path / "not mounted").as_uri()).lines(file, 0, 4)
+
+
 def test_a_run_reads_only_new_whole_lines_and_keeps_names_and_repeats(spark, tmp_path):
     busy, odd = Sensor(tmp_path / "logs"), Sensor(tmp_path / "logs", "_site b+ż 50%20")
     job, cut = follower(spark, tmp_path, split_bytes=300), f"{alert(9, 2)[:-1]}, \"proto\": \"夜\"}}\n".encode()
