@@ -5,12 +5,15 @@ import shutil
 import pytest
 
 from netlens.cli import main, parse_arguments
+from netlens.operators.incident_spans import status_changes
+from netlens.operators.related import alert_seeds
 from netlens.sources.index import Index
 from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.tables import read_table
 from tests.support import assert_same, data_files, stored
 
 NOW = "--now 2025-03-10T01:00"
+SAMPLES = "--arrivals {work}/mon_history"
 STREAM = "--checkpoint {work}/checkpoint --until-done"
 
 
@@ -34,6 +37,8 @@ def run(spark, awkward_data, tmp_path):
         ("events", f"stream-events --log {{work}}/logs {STREAM}"),
         ("metrics", f"sync-metrics --data {{data}} {NOW} --period 60 --keep-partial-rows"),
         ("metrics", "backfill-metrics --data {data} --ips 10.0.0.1 10.0.0.2"),
+        ("followed-events", "follow-log --log {work}/logs --state {work}/state --files *.json --once"),
+        ("metrics", f"stream-settled-metrics --data {{data}} {SAMPLES} --late {{work}}/late {STREAM}"),
         ("flows", "append-index --rows {work}/flows"),
         ("metrics", "load-metrics --folder {work}/rows --now now"),
     ],
@@ -71,11 +76,49 @@ def test_commands_that_write_a_table(run, tmp_path, command):
     assert data_files(tmp_path / "out")
 
 
+def test_published_lookups_reach_the_flow_streams(run, tmp_path):
+    flows = "--arrivals {work}/flows --versions {work}/versions --until-done"
+    run("publish-lookup --data {data} --versions {work}/versions")
+    run(f"stream-flow-labels {flows} --out {{work}}/labelled --checkpoint {{work}}/first")
+    run(f"stream-peer-polls {flows} --data {{data}} --out {{out}} --checkpoint {{work}}/second --poll-interval 15")
+    assert data_files(tmp_path / "labelled") and data_files(tmp_path / "out")
+
+
+def test_streamed_summaries_and_filed_records_can_be_looked_up(spark, run, tmp_path):
+    run(f"stream-services --arrivals {{work}}/flows --service-history {{work}}/history {STREAM}")
+    run(f"list-services --data {{data}} --service-history {{work}}/history --ips 10.0.0.1 {NOW} --out {{work}}/ports")
+    run(f"file-by-address --data {{data}} --index {{work}}/timeline {NOW} --lookback 60")
+    run(f"look-up-address --index {{work}}/timeline --ips 10.0.0.1 {NOW} --out {{out}}")
+    assert 80 in spark.read.parquet(str(tmp_path / "ports")).first().ports
+    assert {row.source for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {"flow", "alert"}
+
+
+def test_commands_that_take_changes_and_seeds(spark, awkward_data, run, tmp_path):
+    status_changes(read_table(spark, awkward_data, "incidents")).write.parquet(str(tmp_path / "changes"))
+    alert_seeds(read_table(spark, awkward_data, "alerts")).write.parquet(str(tmp_path / "seeds"))
+    run(f"stream-tracked-incidents --arrivals {{work}}/alerts --changes {{work}}/changes --store {{work}}/it {STREAM}")
+    run("list-related-alerts --data {data} --seeds {work}/seeds --key seed_id --out {out}")
+    assert data_files(tmp_path / "it" / "outbox") and data_files(tmp_path / "out")
+
+
+def test_the_second_page_is_the_same_by_cursor_and_by_offset(spark, run, tmp_path, capsys):
+    run("create-index --index {out} --fields flows")
+    run("append-index --rows {work}/flows --index {out}")
+    run("fetch-page --index {out} --limit 20 --out {work}/first")
+    run(f"fetch-page --index {{out}} --limit 20 --out {{work}}/second --cursor {capsys.readouterr().out}")
+    run("fetch-offset --index {out} --limit 20 --offset 20 --result {work}/result --out {work}/skipped")
+    next_cursor, total = capsys.readouterr().out.split()
+    assert next_cursor.count(":") == 2 and total == "900"
+    second, skipped = (spark.read.parquet(str(tmp_path / name)) for name in ("second", "skipped"))
+    assert_same(second.drop("page_pos"), skipped.drop("row_pos"))
+
+
 def test_maintenance_names_the_folders_that_can_go(spark, run, tmp_path, capsys):
     run("create-index --index {out} --fields flows")
     run("append-index --rows {work}/flows --index {out}")
-    run(f"maintain-index --index {{out}} {NOW} --retention-days 1")
-    assert f"{tmp_path}/out/period_start=2025-03-09" in capsys.readouterr().out.split()
+    for _ in range(2):
+        run(f"maintain-index --index {{out}} {NOW} --retention-days 1")
+        assert f"{tmp_path}/out/period_start=2025-03-09" in capsys.readouterr().out.split()
 
 
 def test_the_address_sync_takes_its_switches(spark, run, tmp_path):

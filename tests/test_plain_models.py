@@ -11,13 +11,14 @@ from netlens.operators import profiles
 from netlens.operators.metrics import METRIC_NAMES
 from netlens.plans import flows, hosts, metrics
 from netlens.plans.catalog import QUERIES
-from tests.plain import SIDES, Plain
+from tests.plain import SIDES
+from tests.plain_reports import PlainReports
 from tests.support import ago, bag, dicts, expected, physical_plan, recorded_plans, stored
 
-plain = cache(Plain)
+plain = cache(PlainReports)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(Plain, name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(PlainReports, name)])
 def test_query_equals_its_plain_model(spark, awkward_data, name):
     wanted = Counter(getattr(plain(awkward_data), name)())
     assert wanted and bag(QUERIES[name](spark, awkward_data)) == wanted
