@@ -110,7 +110,8 @@ def _quarantine(judged: DataFrame, table: Ledger) -> None:
     A line without a number is known by its count among the equal lines of its file, and a file by its first line,
     since both stay the same when the file grows or is renamed.
     """
-    rejected, is_raw = events.rejected_lines(judged).withColumn("event_day", utc_date("event_time")), F.isnull("line_no")
+    rejected = events.rejected_lines(judged).withColumn("event_day", utc_date("event_time"))
+    is_raw = F.isnull("line_no")
     openings = judged.groupBy("sensor", "log_file").agg(F.min("_place")["line_hash"].alias("opening"))
     counted = Lookup(openings, ["sensor", "log_file"]).attach(rejected.groupBy(*rejected.columns).count())
     numbered = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(is_raw, F.col("count")).otherwise(1))))

@@ -64,12 +64,12 @@ class IndexPager:
             raise ValueError("a page holds at least one row")
         candidates, found = self._candidates(limit, after)
         numbered = number_rows(candidates, [F.desc(self.index.time_field), self.id_field])
-        rows, size = numbered.where(F.col("row_pos") < limit).withColumnRenamed("row_pos", "page_pos"), min(found, limit)
-        if not size:
+        rows = numbered.where(F.col("row_pos") < limit).withColumnRenamed("row_pos", "page_pos")
+        if not found:
             return Page(rows, 0, after)
         instant = F.unix_micros(self.index.time)
         newest, oldest, last_id = rows.agg(F.max(instant), F.min(instant), F.max_by(self.id_field, "page_pos")).first()
-        return Page(rows, size, Cursor(oldest, last_id, _PAGES_PER_SCAN * (newest - oldest + 1)))
+        return Page(rows, min(found, limit), Cursor(oldest, last_id, _PAGES_PER_SCAN * (newest - oldest + 1)))
 
     def pages(self, limit: int = PAGE_SIZE, after: Cursor | None = None) -> Iterator[Page]:
         """All further pages. Each is fetched only when it is asked for, from the index as it is then."""

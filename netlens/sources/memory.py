@@ -50,8 +50,9 @@ class JobMemory:
         return f"{self._state['job']}-{batch:09d}"
 
     def rows(self) -> DataFrame:
-        paths = self._paths(self._state)
-        return self._spark.read.schema(self._schema).parquet(*paths) if paths else empty_table(self._spark, self._schema)
+        if paths := self._paths(self._state):
+            return self._spark.read.schema(self._schema).parquet(*paths)
+        return empty_table(self._spark, self._schema)
 
     def commit(self, batch: int, rows: DataFrame | None = None, replace: bool = False, **facts: object) -> None:
         """Finish a batch: add ``rows`` to the table or ``replace`` it by them, and update the given facts."""

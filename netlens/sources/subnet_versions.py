@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left, bisect_right
 from datetime import datetime
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,21 +52,17 @@ class SubnetVersions:
         return version
 
     def during(self, span: TimeRange) -> SubnetHistory:
-        """The versions that are valid at some time of ``span``. They are read and indexed anew only when they change."""
+        """The versions that are valid at some time of ``span``. They are indexed anew only when they change."""
         published = self.published()
         if not published:
             raise LookupError(f"no version of the subnet lookup has been published in {self._path}")
-        start, end = micros(span.start - EPOCH), micros(span.end - EPOCH)
-        needed = [
-            version
-            for version, successor in pairwise([*published, None])
-            if (version.number == 1 or version.valid_from_us < end) and (not successor or start < successor.valid_from_us)
-        ]
+        starts = [version.valid_from_us for version in published[1:]]
+        first = bisect_right(starts, micros(span.start - EPOCH))
+        needed = published[first : bisect_left(starts, micros(span.end - EPOCH), first) + 1]
         if self._loaded is None or self._loaded[0] != needed:
             folders = (f"{self._path}/{version.folder}" for version in needed)
             entries = self._spark.read.schema(extended(SUBNET_LOOKUP, **{VERSION: INT})).parquet(*folders)
-            starts = [version.valid_from_us for version in needed[1:]]
-            self._loaded = needed, SubnetHistory(entries, needed[0].number, starts)
+            self._loaded = needed, SubnetHistory(entries, needed[0].number, starts[first : first + len(needed) - 1])
         return self._loaded[1]
 
 

@@ -53,7 +53,7 @@ def stream_peer_polls(
 
     A flow more than ``lateness`` behind the newest of earlier batches is set aside. Polls before that limit are thus
     final, and the peers that only they can see are forgotten. Given versions of the subnet lookup, each poll takes
-    its ``privacy`` from the one valid at its time.
+    its ``privacy`` from the one valid at its time; publish them a lookback ahead, since rows are written ahead.
     """
     if lateness < timedelta(0):
         raise ValueError("the allowed lateness cannot be negative")

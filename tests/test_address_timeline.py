@@ -34,9 +34,10 @@ def test_a_lookup_finds_each_record_once_under_each_of_its_addresses(
     for flow in utc_rows(awkward_data, "flows"):
         client, server = flow["client_ip"], flow["server_ip"]
         for host in {client, server} & set(filter(None, asked)):
-            side, peer = ("both", host) if client == server else ("client", server) if host == client else ("server", client)
+            side, peer = ("client", server) if host == client else ("server", client)
             if span.start <= flow["ts"] < span.end:
-                wanted.add((host, "flow", flow["flow_id"], flow["ts"], side, peer, flow["server_port"], flow["protocol"]))
+                record = flow["flow_id"], flow["ts"], "both" if client == server else side, peer
+                wanted.add((host, "flow", *record, flow["server_port"], flow["protocol"]))
     assert bag(timeline.look_up(asked, span)) == Counter(wanted) and timeline.look_up([]).collect() == []
 
 
@@ -46,8 +47,8 @@ def test_a_lookup_leaves_most_bytes_unread_before_and_after_compaction(spark, tm
 
     def share_read():
         size = sum(file.stat().st_size for name in timeline.index.folders() for file in data_files(tmp_path / name))
-        before = bytes_read(spark)
-        assert len(timeline.look_up(["10.0.7.7"]).collect()) == flows.where("'10.0.7.7' IN (client_ip, server_ip)").count()
+        wanted, before = flows.where("'10.0.7.7' IN (client_ip, server_ip)").count(), bytes_read(spark)
+        assert len(timeline.look_up(["10.0.7.7"]).collect()) == wanted
         return (bytes_read(spark) - before) / size
 
     # Made-up flows, a third of which go to one server.
@@ -62,6 +63,6 @@ def test_a_lookup_leaves_most_bytes_unread_before_and_after_compaction(spark, tm
     timeline = AddressTimeline.create(spark, str(tmp_path))
     for half in (0, 1):
         timeline.add(flows.where(F.col("flow_id") % 2 == half))
-    assert share_read() < 0.1
+    assert 0 < share_read() < 0.1
     (day,) = maintain_index(timeline.index, ago(), timedelta(days=14), rows_per_file=100_000)
     assert day.rows_after == day.rows_before and day.files_after >= 8 and share_read() < 0.1

@@ -31,7 +31,11 @@ def labels_by(entries):
         around = sorted(networks_around(address) & values.keys(), key=lambda found: found.prefixlen)
         return values[around[-1]] if around else None
 
-    return cache(lambda ip: (most_specific(names, ip), "Private" if most_specific(privacies, ip) == "Private" else "Public"))
+    @cache
+    def labels(address):
+        return most_specific(names, address), "Private" if most_specific(privacies, address) == "Private" else "Public"
+
+    return labels
 
 
 @pytest.fixture(scope="module")

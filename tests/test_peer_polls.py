@@ -34,7 +34,8 @@ def counted_anew(flows, polls):
     while poll <= max(times) + 2 * polls.lookback:
         peers = defaultdict(set)
         for row in (row for row in flows if poll - polls.lookback <= row["ts"] < poll):
-            for host, peer, column in ((row["client_ip"], row["server_ip"], 0), (row["server_ip"], row["client_ip"], 2)):
+            client, server = row["client_ip"], row["server_ip"]
+            for host, peer, column in ((client, server, 0), (server, client, 2)):
                 if peer:
                     peers[host, column + (not peer.startswith("10."))].add(peer)
         for host in HOSTS:
@@ -66,7 +67,8 @@ def test_every_poll_is_exact_after_each_batch_despite_disorder_and_a_crash(spark
             continue
         feed.deliver(table(spark, FLOWS, batch * 2))
         assert bag(peer_poll_table(spark, str(tmp_path)).read()) == counted_anew(accepted, polls)
-    assert late and sorted(row.flow_id for row in late_flow_index(spark, str(tmp_path)).read().collect()) == sorted(late)
+    set_aside = late_flow_index(spark, str(tmp_path)).read().collect()
+    assert late and sorted(row.flow_id for row in set_aside) == sorted(late)
 
 
 def test_a_quiet_host_falls_to_zero_and_its_peers_are_forgotten(spark, tmp_path):
@@ -92,7 +94,7 @@ def test_each_poll_takes_its_privacy_from_the_lookup_of_its_time(spark, tmp_path
 
 
 def test_a_busy_pair_shrinks_before_the_shuffle(spark):
-    pair = {"ts": F.lit(ago()), "client_ip": F.lit("8.8.8.8"), "server_ip": F.concat(F.lit("10.0.0."), F.expr("id % 2"))}
+    pair = {"ts": F.lit(ago()), "client_ip": F.lit("8.8.8.8"), "server_ip": F.expr("concat('10.0.0.', id % 2)")}
     sightings = SlidingPeers().sightings(spark.range(100_000).withColumns(pair), hosts_to_check(spark, "", HOSTS))
     assert len(sightings.collect()) == 1 and "HashAggregate" in physical_plan(sightings).split("hashpartitioning")[1]
     with pytest.raises(ValueError, match="whole number of poll intervals"):

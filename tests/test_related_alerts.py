@@ -38,5 +38,6 @@ def test_each_seed_gets_the_whole_list_of_its_own_range(spark, awkward_data, eit
 
 def test_the_lists_are_as_long_as_the_counts_say(spark, awkward_data):
     counts = keyed(alerting.related_alert_counts(spark, awkward_data), "alert_id", "related")
-    lengths = keyed(alerting.related_alert_search(spark, awkward_data, 1).groupBy("seed_id").count(), "seed_id", "count")
+    lists = alerting.related_alert_search(spark, awkward_data, seed_every=1)
+    lengths = keyed(lists.groupBy("seed_id").count(), "seed_id", "count")
     assert lengths == {alert_id: count for alert_id, count in counts.items() if count}

@@ -34,9 +34,10 @@ def history(spark, awkward_data, tmp_path_factory):
 @pytest.fixture(scope="module")
 def listed(awkward_data):
     model = Plain(awkward_data)
+    with_port = [flow for flow in model.flows if flow["server_port"] is not None]
 
     def ports_of_each_host(poll, lookback=WEEK):
-        seen = [flow for flow in model.flows if poll - lookback <= flow["ts"] < poll and flow["server_port"] is not None]
+        seen = [flow for flow in with_port if poll - lookback <= flow["ts"] < poll]
         ports = {(flow["server_ip"], flow["server_port"]) for flow in seen if flow["server_port"] < 49152}
         return {host: sorted(port for server, port in ports if server == host) for host in model.hosts}
 
@@ -54,7 +55,8 @@ def test_the_list_at_any_moment_equals_that_from_all_flows(spark, awkward_data,
 @pytest.mark.parametrize(("lookback", "since"), [(WEEK, None), (WEEK / 7, ago(days=5, hours=23, minutes=55))])
 def test_changes_are_the_differences_between_consecutive_lists(spark, awkward_data, history, listed, lookback, since):
     times, wanted = {floor(flow["ts"], 5) for flow in Plain(awkward_data).flows}, Counter()
-    for poll in {time + shift + step * POLL for time in times for shift in (timedelta(0), lookback) for step in range(3)}:
+    times |= {time + lookback for time in times}
+    for poll in {time + step * POLL for time in times for step in range(3)}:
         before, after = listed(poll - POLL, lookback), listed(poll, lookback)
         for host in after:
             if before[host] != after[host] and (since or poll) <= poll <= ago():

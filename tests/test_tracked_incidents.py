@@ -67,11 +67,13 @@ def test_closings_reopenings_and_edits_act_at_their_time_despite_repeats_and_a_c
             for key in draw.sample(sorted({*model.changes, "IT-1", "IT-2", "IT-3"}), 3):
                 name, sides = trouble()
                 state = {"project": draw.choice(["IT"] * 5 + ["OPS"]), "is_open": draw.random() < 0.4}
-                changes.append({"issue_key": key, "summary": name, "changed_at": ago(days=day, hours=hour)} | sides | state)
+                state |= {"summary": name, **sides}
+                changes.append({"issue_key": key, "changed_at": ago(days=day, hours=hour), **state})
                 model.changes[key].append(changes[-1])
         for number in range(len(sent_alerts), len(sent_alerts) + 60):
             name, sides = trouble()
-            alerts.append({"alert_id": number, "alert_name": name, "ts": ago(days=day, hours=draw.randrange(60))} | sides)
+            fired = ago(days=day, hours=draw.randrange(60))
+            alerts.append({"alert_id": number, "alert_name": name, "ts": fired, **sides})
             model.handle(alerts[-1])
         sent_alerts, sent_changes = sent_alerts + alerts, sent_changes + changes
         delivery = alerts[::-1] + draw.sample(sent_alerts, 20), changes[::-1] + draw.sample(sent_changes, 20)
