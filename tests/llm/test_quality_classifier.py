@@ -2,10 +2,11 @@ import random
 from collections import Counter
 from statistics import mean
 
+import numpy as np
 import pytest
 
 from netlens.llm.corpus import SCHEMAS
-from netlens.llm.quality_classifier import CoTraining, classify_quality, co_train
+from netlens.llm.quality_classifier import CoTraining, _logistic_fit, classify_quality, co_train
 from netlens.llm.quality_features import describe
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of, split_words
 from tests.support import dicts, keyed
@@ -47,6 +48,15 @@ def test_scores_are_calibrated_when_labels_are_noisy_and_metadata_says_nothing(s
     assert mean(row["score"] for row in unseen if row["kept"]) == pytest.approx(0.85, abs=0.04)
 
 
+def test_the_fit_equals_that_of_plain_gradient_descent():
+    draw = np.random.default_rng(1)
+    design = np.column_stack([np.ones(200), draw.standard_normal((200, 4))])
+    good, weights = draw.logistic(size=200) < design @ [0.5, 2, -1, 0, 1], np.zeros(5)
+    for _ in range(3000):
+        weights -= 0.01 * (design.T @ (1 / (1 + np.exp(-design @ weights)) - good) + 3 * weights)
+    assert _logistic_fit(design[:, 1:], good, np.zeros(5), penalty=3) == pytest.approx(weights, abs=1e-5)
+
+
 def test_odd_documents_and_labels(spark):
     docs = [Doc(n, (stuttered if n % 2 else str)(prose(n, 40))) for n in range(200)] + odd_documents()
     labels = [(number, 1 - number % 2, None) for number in range(200)]

@@ -131,7 +131,7 @@ def test_a_table_of_100_000_rules_equals_trying_each_one(spark):
     rules = [(chance.choice(["allow", "block"]), *address(4, 7)) for _ in range(100_000)]
     pages, wanted = [address(6, 9) for _ in range(100)] + [("g", "/xxx")], Counter()
     for number, (host, path) in enumerate(pages):
-        fits = [(own + start, verdict) for verdict, own, start in rules if path.startswith(start) and host.endswith(own)]
+        fits = [(own + lead, verdict) for verdict, own, lead in rules if path.startswith(lead) and host.endswith(own)]
         best = min(fits, key=lambda fit: (-len(fit[0]), fit[1] != "block", fit[0]), default=(None, "allow"))
         wanted[number, *best] += 1
     table = frame(spark, [(n, f"http://{host}{path}", None) for n, (host, path) in enumerate(pages)], SCHEMAS["pages"])
