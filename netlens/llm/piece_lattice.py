@@ -27,6 +27,7 @@ class Vocabulary:
     """The ``spellings`` and ``scores`` of pieces by id, the ids of the 256 byte pieces, and a trie of the others.
 
     ``branches`` holds ``256 * node + byte`` for each step in the trie. The n-th leads to node n + 1; 0 is the root.
+    ``separates`` tells of two bytes whether no character and no piece holds them side by side.
 
     ``merge``, if set, gives the pieces that a BPE model's merges make of some words, with one byte piece after each
     word. Such a piece is certain in its place and scores 0 there, so a path pays only for where it departs from them.
@@ -37,12 +38,15 @@ class Vocabulary:
     byte_pieces: np.ndarray
     branches: pd.Index
     piece_at_node: np.ndarray
+    separates: np.ndarray
     merge: Callable[[list[bytes]], np.ndarray] | None = None
 
     @classmethod
     def of(cls, spellings: Sequence[bytes], log_probabilities: np.ndarray, byte_pieces: Sequence[int]) -> Vocabulary:
         """Pieces with an empty spelling, such as control symbols, are never produced."""
-        branches, pieces = {}, {}
+        branches, pieces, separates = {}, {}, np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+        for pair in {pair for spelling in spellings for pair in pairwise(spelling)}:
+            separates[pair] = False
         for piece in sorted(set(range(len(spellings))) - set(byte_pieces)):
             node = 0
             for byte in spellings[piece]:
@@ -54,6 +58,7 @@ class Vocabulary:
             np.array(byte_pieces, np.int32),
             pd.Index(list(branches), dtype=np.int64),
             np.array([pieces.get(node, -1) for node in range(len(branches) + 1)], np.int32),
+            separates,
         )
 
     def occurrences(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

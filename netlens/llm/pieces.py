@@ -20,7 +20,7 @@ from netlens.llm.documents import KEY, KEY_SCHEMA, keyed
 from netlens.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
 from netlens.llm.text import text_or_empty
 
-_SPACE, _SPACE_MARK = ord(" "), "\N{LOWER ONE EIGHTH BLOCK}"
+_SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A byte piece is this much less likely, as a logarithm, than the rarest other piece.
 _BYTE_PENALTY = 10
 # SentencePiece lets no piece hold this character, so nothing merges across it.
@@ -75,9 +75,11 @@ def encode_nbest(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Da
     the same way on every run. They differ in a few words, so an alternative lists only its changes to the best, and
     ``segmentation`` spells it out. ``round_trip`` tells that decoding the ids gave the text back. Nothing is shuffled.
 
-    A null or empty text has no pieces and no alternatives, and a short one may have fewer than asked for. Texts and
-    words may have any length. Every row is encoded by itself, whatever its id, and other columns are ignored. An empty
-    table gives an empty report. The mark "▁", which the model itself would take for a space, is spelled in bytes.
+    A null or empty text has no pieces and no alternatives, and a short one may have fewer than asked for. Texts may
+    have any length, with or without spaces; only a run that pieces can bridge everywhere, such as one of dashes, is
+    solved at once and needs about a kilobyte per byte. Every row is encoded by itself, whatever its id, and other
+    columns are ignored. An empty table gives an empty report. The mark "▁", which the model itself would take for a
+    space, is spelled in bytes.
     """
     if n_best < 1:
         raise ValueError("n_best counts the best segmentation too")
@@ -119,10 +121,13 @@ def decode(piece_ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
 
 
 def _merge(model: sentencepiece.SentencePieceProcessor, words: list[bytes]) -> np.ndarray:
-    """The merged pieces of all words, with a barrier after each. The model itself puts a space before a stretch."""
+    """The merged pieces of all words, with a barrier after each.
+
+    The model puts a space before a stretch, so a barrier goes there too, and the two pieces are dropped.
+    """
     mark, step = _SPACE_MARK.encode(), _WORDS_MERGED_AT_ONCE
-    joined = (_BARRIER.join([*words[at : at + step], b""])[1:] for at in range(0, len(words), step))
-    merged = (model.encode(stretch.replace(mark, _BARRIER * len(mark))) for stretch in joined)
+    joined = (_BARRIER.join([b"", *words[at : at + step], b""]) for at in range(0, len(words), step))
+    merged = (model.encode(stretch.replace(mark, _BARRIER * len(mark)))[2:] for stretch in joined)
     return np.fromiter(chain.from_iterable(merged), np.int32)
 
 
@@ -134,13 +139,16 @@ def _spell(vocabulary: Vocabulary, piece_ids: pa.ListArray) -> pa.BinaryArray:
     return pc.replace_substring_regex(texts, "^ ", "", max_replacements=1)
 
 
-def _split_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All words, each with the spaces before it, and where each text's words begin. A text gets one leading space."""
+def _split_words(vocabulary: Vocabulary, texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and where each text's words begin. A text gets one leading space.
+
+    A word ends wherever no piece can reach across: before a space, but also all along Chinese, code or base64.
+    """
     spaced = [b" " + text if text else b"" for text in texts]
     text_offsets, data = offsets_of([len(text) for text in spaced]), b"".join(spaced)
-    is_space = np.frombuffer(data, np.uint8) == _SPACE
+    codes = np.frombuffer(data, np.uint8)
     opens_word = np.zeros(len(data) + 1, bool)
-    opens_word[1:-1] = is_space[1:] & ~is_space[:-1]
+    opens_word[1:-1] = vocabulary.separates[codes[:-1], codes[1:]]
     opens_word[text_offsets] = True
     offsets = np.flatnonzero(opens_word)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
@@ -154,7 +162,7 @@ def _segment(vocabulary: Vocabulary, texts: list[bytes], n_best: int) -> dict[st
     The runners-up change only a text's ``n_best - 1`` words of least margin, since each of those gives a path as good
     as any that changes another word. Only their lattices are kept for the search.
     """
-    tokens, bounds = _split_words(texts)
+    tokens, bounds = _split_words(vocabulary, texts)
     words = tokens.indices.to_numpy()
     word_pieces, word_scores, margins = _best_spellings(vocabulary, tokens.dictionary)
     best = word_pieces.take(words)

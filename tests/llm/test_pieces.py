@@ -1,3 +1,4 @@
+import base64
 import random
 from collections import Counter
 from itertools import accumulate, cycle
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from netlens.llm.corpus import PIECE_MODEL, tokenizer_file
 from netlens.llm.piece_lattice import SCORE_UNIT
-from netlens.llm.pieces import decode, encode_nbest, load_vocabulary, segmentation
+from netlens.llm.pieces import _split_words, decode, encode_nbest, load_vocabulary, segmentation
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of
 from tests.support import dicts, keyed, stored
 
@@ -107,6 +108,14 @@ def test_a_text_of_many_distinct_words_is_searched_to_its_end(spark, vocabulary,
     assert [model.decode(ids) for ids in row["all"]] == [text] * 4
 
 
+def test_a_megabyte_without_a_space_is_solved_in_short_parts_and_exactly(spark, vocabulary, model):
+    text = base64.b64encode(random.Random(1).randbytes(750_000)).decode() + "夜の海𠀀" * 500
+    words, _ = _split_words(vocabulary, [text.encode()])
+    assert max(map(len, words.dictionary.to_pylist())) < 100
+    (row,) = dicts(encode_nbest(frame(spark, [Doc(1, text)]), vocabulary))
+    assert row["piece_ids"] == model.encode(text) and row["round_trip"] and len(row["alternatives"]) == 3
+
+
 def test_any_ids_decode(spark, vocabulary, model):
     hello, broken = model.encode("Hello"), [model.piece_to_id("<0xC3>")]
     cases = [(None, None), ([], ""), ([1, *hello, 2], "Hello"), ([None, -1, 0, 10**6, *hello], "Hello")]
