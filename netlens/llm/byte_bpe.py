@@ -27,6 +27,7 @@ from netlens.functions.columns import or_else
 from netlens.llm.batches import offsets_of, portions
 from netlens.llm.byte_merges import PACKED_ID, PieceEncoder
 from netlens.llm.count_tree import PRE_TOKENS
+from netlens.llm.pre_tokens import split_pre_tokens
 from netlens.llm.text import count, matches, text_or_empty
 from netlens.schemas import extended
 from netlens.workspace import observed, shuffle_partitions, write_through
@@ -44,7 +45,7 @@ class ByteBpe:
     """A vocabulary, given as the content of a rank file, with its split ``pattern`` and the size of chunks.
 
     The pattern must match every character, have no groups and not look behind, which holds for the usual ones. Its
-    letters and digits are those of the Unicode version that ``regex`` knows. Special tokens are ordinary text.
+    letters and digits are those of the Unicode version that tiktoken knows. Special tokens are ordinary text.
     Chunks start every ``chunk_chars`` code points and reach ``overlap_chars`` into the next; neither changes any id.
     """
 
@@ -72,8 +73,7 @@ class ByteBpe:
 
     def own_pieces(self, text: str, first_chunk: int, last_chunk: int, n_chunks: int) -> list[str] | None:
         """The pre-tokens between a stretch's two stitches, or none if it cannot be stitched to the next chunk."""
-        # Keeping the interpreter lock between matches nearly halves the time of a scan.
-        scan = partial(regex.compile(self.pattern).findall, concurrent=False)
+        scan = partial(split_pre_tokens, self.pattern)
         pieces = scan(text)
         if last_chunk < n_chunks - 1:
             handed_on = scan(text[-self.overlap_chars :])[-_UNSETTLED:]

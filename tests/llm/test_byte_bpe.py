@@ -56,6 +56,23 @@ def test_chunks_that_agree_with_each_other_but_not_with_the_text_are_welded_too(
     assert_encoded_as_in_one_pass(spark, docs, in_threes, IN_THREES)
 
 
+def test_every_character_is_classed_as_in_one_pass(bpe):
+    """The vocabulary joins a letter, a digit or a tab to any next byte, so each boundary shows in the ids."""
+    tokens = [bytes([byte]) for byte in range(256)] + [bytes([lead, byte]) for lead in b"a1\t" for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = [chr(code) for code in (*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000))]
+    for lead in "a1\t":
+        text = "".join(f"{lead}{character}\n" for character in characters)
+        wanted = one_pass(ranks)(text)
+        assert PieceEncoder(ranks).encode([bpe.own_pieces(text, 0, 0, 1)]) == [struct.pack(f"<{len(wanted)}I", *wanted)]
+
+
+def test_recently_assigned_characters_are_encoded_alike_in_any_chunk(spark, bpe):
+    codes = [*range(0x10000, 0x20000, 53), *range(0x30000, 0x40000, 499)]
+    docs = [Doc(code, f"it{chr(code)}'s 1{chr(code)}'ll {chr(code)}.") for code in codes]
+    assert_encoded_as_in_one_pass(spark, docs, replace(bpe, chunk_chars=9, overlap_chars=6))
+
+
 def test_prose_is_stitched_without_welding(spark, bpe, monkeypatch):
     monkeypatch.delattr("netlens.llm.byte_bpe._weld")
     text = prose(1, 20_000)
