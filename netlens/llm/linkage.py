@@ -21,18 +21,25 @@ from netlens.workspace import observed, write_through
 
 # Given some rows, a matcher returns a test that tells which pairs of row numbers are linked.
 Matcher = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Given crowds as ``(group, vertex, weight, component)``, a regrouping returns such rows that are cheaper to compare.
+Regrouping = Callable[[DataFrame], DataFrame]
 
 _TILE = ("group", "low_block", "high_block")
+_MEMBER = ("group", "vertex", "weight", "component")
 _ANCHORS = 8
+# Up to so many blocks of strays, copying a group to each of them costs less than regrouping it.
+_FEW_BLOCKS = 4
 
 
-def link_within_groups(members: DataFrame, details: DataFrame, matcher: Matcher, block_weight: int) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, details: DataFrame, matcher: Matcher, block_weight: int, regroup: Regrouping | None = None
+) -> DataFrame:
     """``(vertex, component)`` for the vertices that ``matcher`` links to another in one of their groups.
 
     ``members`` is ``(group, vertex, weight)``, and ``details`` has the columns that the matcher reads for each
     ``vertex``. A group heavier than ``block_weight`` is cut into blocks that share a few anchor members, which
     connects most of a crowd of look-alikes in linear time. The *strays* outside that core are then tested against
-    the whole group, block by block, so only their number makes the work grow faster than the group.
+    the whole group, block by block. That is quadratic in their number, so ``regroup`` gets the crowds with many first.
     """
     totals = {"group_size": (F.sum, F.lit(1)), "group_weight": (F.sum, "weight")}
     members = with_group_totals(members, ["group"], ["vertex"], **totals).where(F.col("group_size") > 1)
@@ -45,8 +52,40 @@ def link_within_groups(members: DataFrame, details: DataFrame, matcher: Matcher,
     if not seen.get["split"]:
         return labels
     crowds = members.where(is_split).join(labels, "vertex", "left")
-    crowds = write_through(crowds.withColumn("component", F.coalesce("component", "vertex")))
-    return label_components(scan(_stray_tiles(crowds, block_weight)).union(labels))
+    crowds = write_through(crowds.withColumn("component", F.coalesce("component", "vertex")).select(*_MEMBER))
+
+    is_scattered = F.col("stray_blocks") > _FEW_BLOCKS
+    layouts, seen = observed(_layouts(crowds, block_weight), scattered=F.count_if(is_scattered))
+    layouts = write_through(layouts)
+    if regroup is None or not seen.get["scattered"]:
+        return label_components(scan(_stray_tiles(crowds, layouts)).union(labels))
+    regrouped = write_through(regroup(_in_groups(crowds, layouts.where(is_scattered))).select(*_MEMBER))
+    tiles = _stray_tiles(crowds, layouts.where(~is_scattered))
+    tiles = tiles.unionByName(_stray_tiles(regrouped, _layouts(regrouped, block_weight)))
+    presumed = regrouped.where("vertex != component").select("vertex", "component")
+    return label_components(scan(tiles).union(labels).union(presumed))
+
+
+def presume_linked(crowds: DataFrame) -> DataFrame:
+    """A regrouping that takes each crowd as one component, for a search whose links are only candidates."""
+    return with_group_totals(crowds.drop("component"), ["group"], ["vertex"], component=(F.min, "vertex"))
+
+
+def split_into_parts(crowds: DataFrame, parts_of: Callable[[DataFrame], DataFrame], block_weight: int) -> DataFrame:
+    """A regrouping that replaces each crowd by its parts, unless these overlap so much that they would cost more.
+
+    ``parts_of`` gives ``(group, vertex, part)``. It must leave every linked pair together in some part.
+    """
+    parts = parts_of(crowds).join(crowds, ["group", "vertex"])
+    parts = write_through(parts.select(F.col("group").alias("crowd"), F.col("part").alias("group"), *_MEMBER[1:]))
+    in_parts = _layouts(parts, block_weight, "crowd").groupBy("crowd").agg(F.sum("cost")).toDF("group", "in_parts")
+    stay_whole = write_through(_layouts(crowds, block_weight).join(in_parts, "group").where("cost < in_parts"))
+    split = salted_join(parts, stay_whole.select(F.col("group").alias("crowd")), ["crowd"], ["vertex"], "left_anti")
+    return split.select(*_MEMBER).unionByName(_in_groups(crowds, stay_whole))
+
+
+def _in_groups(crowds: DataFrame, groups: DataFrame) -> DataFrame:
+    return salted_join(crowds, groups.select("group"), ["group"], ["vertex"], "left_semi")
 
 
 def _block(blocks: Column) -> Column:
@@ -61,19 +100,26 @@ def _anchored_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     return placed.withColumns({"low_block": F.col("block"), "high_block": F.col("block"), "component": F.col("vertex")})
 
 
-def _stray_tiles(crowds: DataFrame, block_weight: int) -> DataFrame:
-    """Pair each block of strays with every block of its group. The core's blocks are numbered last."""
-    weights = crowds.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    cores = weights.groupBy("group").agg(
+def _layouts(crowds: DataFrame, block_weight: int, *carried: str) -> DataFrame:
+    """Each group's ``core``, its ``core_blocks`` and ``stray_blocks``, and as ``cost`` the weight of all its tiles."""
+    weights = crowds.groupBy(*carried, "group", "component").agg(F.sum("weight").alias("weight"))
+    core, strays = F.max("weight"), F.sum("weight") - F.max("weight")
+    core_blocks, stray_blocks = F.ceil(core / block_weight), F.ceil(strays / block_weight)
+    return weights.groupBy(*carried, "group").agg(
         F.max(F.struct("weight", "component"))["component"].alias("core"),
-        F.ceil(F.max("weight") / block_weight).alias("core_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("stray_blocks"),
+        core_blocks.alias("core_blocks"),
+        stray_blocks.alias("stray_blocks"),
+        (core.cast("double") * stray_blocks + strays.cast("double") * (stray_blocks + core_blocks)).alias("cost"),
     )
+
+
+def _stray_tiles(crowds: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Pair each block of strays with every block of its group. The core's blocks are numbered last."""
     in_core = F.col("component") == F.col("core")
     stray_blocks, core_blocks = F.col("stray_blocks"), F.col("core_blocks")
     partners = F.when(in_core, stray_blocks).otherwise(stray_blocks + core_blocks)
     return (
-        salted_join(crowds, cores.where(stray_blocks > 0), ["group"], spread_by=["vertex"])
+        salted_join(crowds, layouts.where(stray_blocks > 0), ["group"], spread_by=["vertex"])
         .withColumn("block", F.when(in_core, stray_blocks + _block(core_blocks)).otherwise(_block(stray_blocks)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from netlens.llm.batches import offsets_of, portions, utf8_texts
 from netlens.llm.documents import KEY, KEY_SCHEMA, attach, keyed
 from netlens.llm.groups import salted_join, with_group_totals
-from netlens.llm.linkage import link_within_groups
+from netlens.llm.linkage import link_within_groups, presume_linked, split_into_parts
 from netlens.llm.minhash import MinHash
+from netlens.llm.prefix_filter import rare_shingle_groups
 from netlens.llm.text import text_or_empty
 from netlens.workspace import write_through
 
@@ -34,7 +35,8 @@ def find_near_duplicates(
     1. Texts with equal sets are represented by one of them.
     2. Representatives that share a band, and whose signatures allow the threshold, form neighbourhoods.
     3. Within a neighbourhood, links are confirmed on the full sets. No link is false, and one at the very threshold
-       is missed about once in 100,000 times.
+       is missed about once in 100,000 times. A large neighbourhood that is mostly unlinked, like the pages of one
+       template, is first split by its rare shingles, which parts no linked pair.
 
     The block sizes bound what one task compares at once and do not change the result. A null or blank text has no
     shingles and is linked with nothing, and texts of any length are read whole. A null id is never the least, but a
@@ -52,7 +54,7 @@ def find_near_duplicates(
         F.explode("band_keys").alias("group"), "vertex", F.lit(1).alias("weight")
     )
     signatures = representatives.select("vertex", "signature")
-    neighbourhoods = link_within_groups(buckets, signatures, partial(_Estimated, minhash), block_texts)
+    neighbourhoods = link_within_groups(buckets, signatures, partial(_Estimated, minhash), block_texts, presume_linked)
 
     suspects = write_through(representatives.join(neighbourhoods, "vertex"))
     # Short texts weigh more than their shingles, so that a block of them holds no more than ``block_texts`` either.
@@ -60,7 +62,9 @@ def find_near_duplicates(
     members = suspects.select(F.col("component").alias("group"), "vertex", weight.alias("weight"))
     texts = attach(docs, suspects.select(*KEY, "vertex", "signature"), "inner", distinct=True)
     texts = write_through(texts.select("vertex", "signature", "text"))
-    confirmed = link_within_groups(members, texts, partial(_Confirmed, minhash), block_shingles)
+    by_rare_shingles = partial(rare_shingle_groups, texts=texts, minhash=minhash)
+    regroup = partial(split_into_parts, parts_of=by_rare_shingles, block_weight=block_shingles)
+    confirmed = link_within_groups(members, texts, partial(_Confirmed, minhash), block_shingles, regroup)
 
     alone = {"component_id": F.col("doc_id"), "kept": F.lit(True), "first_of_group": F.lit(True)}
     blank = sketches.where("n_shingles = 0").select(*KEY, "n_shingles").withColumns(alone)

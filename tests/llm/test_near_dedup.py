@@ -5,10 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from netlens.llm import linkage
 from netlens.llm.components import label_components
-from netlens.llm.linkage import link_within_groups
+from netlens.llm.linkage import link_within_groups, split_into_parts
 from netlens.llm.minhash import MinHash
 from netlens.llm.near_dedup import find_near_duplicates
+from netlens.llm.prefix_filter import rare_shingle_groups
 from tests.llm.corpora import Doc, connected, frame, lower_ascii, odd_documents, prose, rows_of, split_words
 from tests.support import configured, keyed
 
@@ -55,6 +57,57 @@ def test_components_equal_those_of_comparing_all_pairs(spark, width, blocks):
     assert rows_of(report, "doc_id", "n_shingles", "component_id", "kept") == Counter(by_all_pairs(docs, width))
 
 
+def templated(page, own_words):
+    """A page of 100 words from a template and some of its own; with 25, two pages have a similarity of two thirds."""
+    return f"{numbered(0, 100)} {numbered(1000 * page + 1000, 1000 * page + 1000 + own_words)}"
+
+
+def test_copies_among_the_pages_of_a_template_are_all_found(spark):
+    chance = random.Random(3)
+    texts = [templated(page, chance.randrange(14, 60)) for page in range(300)]
+    texts += [mutated(text, chance.randrange(1, 10), chance) for text in texts[:80]]
+    texts += [templated(page, own_words) for page, own_words in enumerate((9, 10, 12, 13), start=300)]
+    docs = [*map(Doc, range(len(texts)), texts), *odd_documents()]
+    report = find_near_duplicates(frame(spark, docs), MinHash(shingle_words=2), block_texts=8, block_shingles=1500)
+    assert rows_of(report, "doc_id", "n_shingles", "component_id", "kept") == Counter(by_all_pairs(docs, 2))
+
+
+def test_twice_the_pages_of_a_template_make_about_twice_the_copies(spark, monkeypatch):
+    scan, copies = linkage._scan, Counter()
+
+    def counting_scan(tiles, details, **options):
+        copies[pages, "text" in details.columns] += tiles.count()
+        return scan(tiles, details, **options)
+
+    monkeypatch.setattr(linkage, "_scan", counting_scan)
+    for pages in (6000, 12_000):
+        docs = frame(spark, (Doc(page, templated(page, 25)) for page in range(pages)))
+        assert find_near_duplicates(docs, MinHash(shingle_words=2)).where("kept").count() == pages
+        assert copies[pages, True] < 1.2 * pages
+    assert copies[12_000, False] < 2.5 * copies[6000, False]
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_every_pair_at_the_threshold_shares_a_part(spark, percent):
+    chance = random.Random(percent)
+    sets = [set(chance.sample(range(16), chance.randrange(1, 15))) for _ in range(150)]
+    texts = frame(spark, ((n, " ".join(map(str, words))) for n, words in enumerate(sets)), "vertex long, text string")
+    members, parts = texts.selectExpr("vertex % 2 AS group", "vertex"), [set() for _ in sets]
+    for vertex, part in rows_of(rare_shingle_groups(members, texts, MinHash(1, percent)), "vertex", "part"):
+        parts[vertex].add(part)
+    for (one, ours), (other, theirs) in combinations(enumerate(sets), 2):
+        if (one - other) % 2 or 100 * len(ours & theirs) >= percent * len(ours | theirs):
+            assert bool(parts[one] & parts[other]) == ((one - other) % 2 == 0)
+
+
+def test_a_crowd_stays_whole_if_its_parts_would_cost_more(spark):
+    crowds = spark.range(60).selectExpr("id DIV 20 AS group", "id AS vertex", "1L AS weight", "id AS component")
+    pairs = crowds.where("group = 0").selectExpr("group", "vertex", "100 + vertex DIV 2 AS part")
+    overlapping = crowds.where("group = 1").selectExpr("group", "vertex", "explode(sequence(200L, 205L)) AS part")
+    regrouped = split_into_parts(crowds, lambda _: pairs.union(overlapping), block_weight=2)
+    assert rows_of(regrouped, "vertex", "group") == Counter((n, 100 + n // 2 if n < 20 else 1) for n in range(40))
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_estimates_are_unbiased_and_pairs_at_the_threshold_are_candidates(bits):
     minhash = MinHash(shingle_words=1, bits=bits)
