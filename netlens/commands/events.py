@@ -29,6 +29,7 @@ from netlens.operators import dashboards
 from netlens.operators.events import KEYED_TYPES, EventRules
 from netlens.sources.event_log import LAYOUTS, RAW, stream_event_log
 from netlens.sources.index import Index
+from netlens.sources.log_folder import COPY_TIME
 from netlens.streaming.events import stream_event_counts, stream_event_ingest
 
 _RULES = (
@@ -66,11 +67,13 @@ def _ingest_events(spark: SparkSession, args: Namespace) -> None:
     option("--quarantine", "index for the rejected lines, if not with the state"),
     option("--files", "pattern for the names of the live and rotated files"),
     option("--every", "minutes between runs", type=minutes, default=INTERVAL),
+    option("--copy-time", "minutes from a rotation's copy to its truncation, at most", type=minutes, default=COPY_TIME),
     switch("--once", "stop after one run"),
 )
 def _follow_log(spark: SparkSession, args: Namespace) -> None:
     """Follow logs that grow and rotate, taking each complete line once."""
-    settings = FollowSettings(args.log, args.index, args.state, _event_rules(args), args.quarantine, args.files)
+    paths, rules = (args.log, args.index, args.state), _event_rules(args)
+    settings = FollowSettings(*paths, rules, args.quarantine, args.files, copy_time=args.copy_time)
     follower = LogFollower(spark, settings)
     if args.once:
         follower.run()

@@ -18,6 +18,7 @@ from netlens.operators.events import Actions, EventRules
 from netlens.operators.ranking import last_per_key
 from netlens.schemas import INT, LONG, TEXT, TIME, extended, record, texts
 from netlens.sources.index import Index
+from netlens.sources.log_folder import COPY_TIME
 from netlens.sources.log_tail import LOG_FILES, SPLIT_BYTES, changed_files, locate_logs, read_new_lines
 from netlens.sources.memory import JobMemory
 from netlens.workspace import cached, checkpoint, observed
@@ -38,7 +39,10 @@ _REMEMBERED_RUNS = 1000
 
 @dataclass(frozen=True)
 class FollowSettings:
-    """``log_path`` holds a folder per sensor, or is one live file. The quarantine lies with the state by default."""
+    """``log_path`` holds a folder per sensor, or is one live file. The quarantine lies with the state by default.
+
+    ``copy_time`` is the longest that a rotation may take from copying a live file to truncating it.
+    """
 
     log_path: str
     index_path: str
@@ -49,6 +53,7 @@ class FollowSettings:
     actions: Actions | None = None
     split_bytes: int = SPLIT_BYTES
     runs_per_compaction: int = 500
+    copy_time: timedelta = COPY_TIME
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,8 @@ class LogFollower:
     """Reads only what the logs gained since the last run, up to their last line feed, however old the events are.
 
     Each sensor's files are numbered from 1 as they appear and keep that number when they are renamed, so ``sensor``,
-    ``file_no`` and ``byte_offset`` identify a line. Compressed files are passed over: leave a rotated log as it is
-    until a run has finished it.
+    ``file_no`` and ``byte_offset`` identify a line. That holds too when a rotation copies and truncates the live file,
+    or compresses it with gzip, bzip2, xz or zstd before a run has finished it.
 
     A run first commits which bytes it is going to take, and then loads the index and the quarantine, each at a stroke
     and under the run's label. After a stop anywhere, the next run completes the missing loads from the same bytes.
@@ -77,7 +82,7 @@ class LogFollower:
         self.settings, self.index = settings, Index.open(spark, settings.index_path)
         quarantine_path = settings.quarantine_path or f"{settings.state_path}/quarantine"
         self.quarantine = Index.create(spark, quarantine_path, QUARANTINE, "rejected_at")
-        self._folder = locate_logs(spark, settings.log_path, settings.file_pattern)
+        self._folder = locate_logs(spark, settings.log_path, settings.file_pattern, settings.copy_time)
         self._memory = JobMemory(spark, f"{settings.state_path}/positions", _POSITIONS)
 
     def positions(self) -> DataFrame:

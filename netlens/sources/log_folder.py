@@ -8,26 +8,35 @@ from __future__ import annotations
 
 import hashlib
 import sys
+import time
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from datetime import timedelta
 from fnmatch import fnmatchcase
 from itertools import accumulate, count
+from os.path import splitext
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from netlens.sources.log_archive import Archive, DamagedArchive, is_archive
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_COMPRESSED = (".gz", ".bz2", ".xz", ".zst", ".zip")
+COPY_TIME = timedelta(minutes=10)
+
 _FINGERPRINT_BYTES, _BLOCK_BYTES = 1024, 2**16
 
+_Content = pa.NativeFile | Archive
+
 
 class LogFile(NamedTuple):
     """A sensor's file as one run saw it. The whole lines from ``start`` to ``end`` were new to that run.
 
-    ``name`` is none once the file has gone. The ``fingerprint`` is that of its first ``size`` bytes.
+    ``name`` is none once the file has gone. The ``fingerprint`` is that of its first ``size`` bytes. For a compressed
+    file these all refer to its content, and ``packed_size`` is what it takes in storage.
     """
 
     sensor: str
@@ -38,14 +47,21 @@ class LogFile(NamedTuple):
     fingerprint: str = ""
     start: int = 0
     end: int = 0
+    packed_size: int | None = None
 
 
 class LogFolder:
-    """A folder with one folder per sensor, whose uncompressed files that match ``pattern`` are logs."""
+    """A folder with one folder per sensor, whose files that match ``pattern`` are logs, compressed or not.
+
+    A rotation that copies the live file and then truncates it shows the same lines twice for a while. So a file that
+    only repeats the beginning of one with a shorter name waits, until ``copy_time`` after it was last written.
+    """
 
-    def __init__(self, uri: str, pattern: str = "*", only_sensor: str | None = None) -> None:
+    def __init__(
+        self, uri: str, pattern: str = "*", only_sensor: str | None = None, copy_time: timedelta = COPY_TIME
+    ) -> None:
         self._system, self._root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://"))
-        self._pattern, self._only_sensor = pattern, only_sensor
+        self._pattern, self._only_sensor, self._copy_time = pattern, only_sensor, copy_time
 
     def sensors(self) -> list[str]:
         if self._only_sensor is not None:
@@ -54,73 +70,107 @@ class LogFolder:
         return [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
 
     def changes(self, sensor: str, known: list[LogFile]) -> Iterator[LogFile]:
-        """The sensor's files that are new, have grown, were renamed or have gone. No other file is opened.
+        """The sensor's files that are new, have grown, were renamed or compressed, or have gone.
 
         A name says nothing after a rotation, so a file continues the known one whose content it starts with. Where
-        that leaves a choice, older files choose first and take the one of which most is known.
+        that leaves a choice, older files choose first and take the one of which most is known. An archive waits until
+        it is whole, and is not unpacked again when it is renamed.
         """
         listed = {(entry.base_name, entry.size, entry.mtime_ns) for entry in self._entries(sensor)}
         names, stamps = {file.name for file in known}, set(map(_stamp, known))
+        listed -= {stamp for stamp in listed - stamps if self._is_fresh_copy(sensor, stamp, listed)}
         # An empty file that has gone would be taken for the beginning of any other.
         unclaimed = [file for file in known if _stamp(file) not in listed and (file.name or file.size)]
         unclaimed.sort(key=lambda file: (-file.size, file.name is None, file.file_no))
         numbers = count(max((file.file_no for file in known), default=0) + 1)
 
-        for name, _, modified_ns in sorted(listed - stamps, key=lambda stamp: (stamp[2], stamp[0] in names, stamp[0])):
-            with suppress(FileNotFoundError), self._open(sensor, name) as content:
-                if before := next((file for file in unclaimed if _starts_with(content, file)), None):
+        for name, size, modified_ns in sorted(listed - stamps, key=lambda new: (new[2], new[0] in names, new[0])):
+            packed_size = size if is_archive(name) else None
+            renamed = (file for file in unclaimed if (file.packed_size, file.modified_ns) == (size, modified_ns))
+            if packed_size and (before := next(renamed, None)):
+                unclaimed.remove(before)
+                yield before._replace(name=name, start=before.end)
+                continue
+            with suppress(FileNotFoundError, DamagedArchive), self._open(sensor, name) as content:
+                length = content.size()
+                continued = (file for file in unclaimed if file.size <= length and _starts_with(content, file))
+                if before := next(continued, None):
                     unclaimed.remove(before)
                 grown = _measured(content, before or LogFile(sensor, next(numbers)))
-                yield grown._replace(name=name, modified_ns=modified_ns)
+                yield grown._replace(name=name, modified_ns=modified_ns, packed_size=packed_size)
         yield from (file._replace(name=None, start=file.end) for file in unclaimed if file.name)
 
-    def lines(self, file: LogFile, first: int, beyond: int) -> tuple[list[int], list[bytes]]:
-        """The offsets and bytes of the new lines that begin from byte ``first`` up to ``beyond``.
+    def lines(self, file: LogFile, first: int, beyond: int, step: int) -> Iterator[tuple[list[int], list[bytes]]]:
+        """The offsets and bytes of the new lines that begin from byte ``first`` up to ``beyond``, ``step`` at a time.
 
-        The file is found even if it was rotated since it was seen. If it has been deleted, there are no lines.
+        The file is found even if it was rotated or compressed since it was seen, and one that is truncated meanwhile
+        is finished from its copy. A deleted one has no lines.
         """
         for name in self._likely_names(file):
-            with suppress(FileNotFoundError), self._open(file.sensor, name) as content:
-                if _starts_with(content, file):
-                    first = _line_start(content, first, beyond)
-                    beyond = _line_start(content, beyond, file.end) if first < beyond else first
-                    lines = content.read_at(beyond - first, first).split(b"\n")[:-1]
-                    return list(accumulate((len(line) + 1 for line in lines), initial=first))[:-1], lines
-        return [], []
+            # The file itself was whole when it was seen, so a failure to unpack it is worth another try of the task.
+            passed_over = (FileNotFoundError,) if name == file.name else (FileNotFoundError, DamagedArchive)
+            with suppress(*passed_over), self._open(file.sensor, name) as content:
+                is_same = _starts_with(content, file)
+                while is_same and first < beyond:
+                    offsets, lines = _lines_between(content, first, min(first + step, beyond), file.end)
+                    if is_same := is_archive(name) or _starts_with(content, file):
+                        yield offsets, lines
+                        first += step
+                if is_same:
+                    return
+
+    def _is_fresh_copy(self, sensor: str, stamp: tuple[str, int, int], listed: set[tuple[str, int, int]]) -> bool:
+        name, size, modified_ns = stamp
+        if not size or abs(time.time_ns() - modified_ns) >= self._copy_time.total_seconds() * 1e9:
+            return False
+        for other, other_size, _ in listed:
+            if len(other) < len(name) and other_size >= size and not is_archive(other) and not is_archive(name):
+                with suppress(FileNotFoundError), self._open(sensor, name) as copy, self._open(sensor, other) as source:
+                    if source.size() >= size and _fingerprint(source, size) == _fingerprint(copy, size):
+                        return True
+        return False
 
     def _likely_names(self, file: LogFile) -> Iterator[str]:
         yield file.name
         # A second listing finds a file that was renamed during the first.
         for _ in range(2):
-            yield from (entry.base_name for entry in self._entries(file.sensor) if entry.size >= file.size)
+            entries = sorted(self._entries(file.sensor), key=lambda entry: -entry.mtime_ns)
+            yield from (entry.base_name for entry in entries if entry.size >= file.size or is_archive(entry.base_name))
 
     def _entries(self, sensor: str) -> Iterator[fs.FileInfo]:
-        """A sensor's folder may have been removed, but it is an error if the whole log folder is out of reach."""
+        """A sensor's logs, but for archives whose source still lies beside them.
+
+        The sensor's folder may have been removed, but it is an error if the whole log folder is out of reach.
+        """
         is_reachable = self._system.get_file_info(self._root).type == fs.FileType.Directory
-        for entry in self._system.get_file_info(fs.FileSelector(f"{self._root}/{sensor}", is_reachable)):
-            name = entry.base_name
-            if entry.is_file and fnmatchcase(name, self._pattern) and name[0] != "." and not name.endswith(_COMPRESSED):
-                yield entry
+        entries = self._system.get_file_info(fs.FileSelector(f"{self._root}/{sensor}", is_reachable))
+        logs = {entry.base_name: entry for entry in entries if entry.is_file and self._is_log(entry.base_name)}
+        return (entry for name, entry in logs.items() if not (is_archive(name) and splitext(name)[0] in logs))
+
+    def _is_log(self, name: str) -> bool:
+        return fnmatchcase(name, self._pattern) and not name.startswith(".") and not name.endswith(".zip")
 
-    def _open(self, sensor: str, name: str) -> pa.NativeFile:
-        return self._system.open_input_file(f"{self._root}/{sensor}/{name}")
+    @contextmanager
+    def _open(self, sensor: str, name: str) -> Iterator[_Content]:
+        with self._system.open_input_file(f"{self._root}/{sensor}/{name}") as stored:
+            yield Archive(name, stored) if is_archive(name) else stored
 
 
 def _stamp(file: LogFile) -> tuple[str | None, int, int]:
-    return file.name, file.size, file.modified_ns
+    return file.name, file.packed_size or file.size, file.modified_ns
 
 
-def _fingerprint(content: pa.NativeFile, size: int) -> str:
+def _fingerprint(content: _Content, size: int) -> str:
     """A digest of both ends of the first ``size`` bytes."""
     length = min(size, _FINGERPRINT_BYTES)
     return hashlib.sha256(content.read_at(length, 0) + content.read_at(length, size - length)).hexdigest()
 
 
-def _starts_with(content: pa.NativeFile, file: LogFile) -> bool:
+def _starts_with(content: _Content, file: LogFile) -> bool:
     return content.size() >= file.size and _fingerprint(content, file.size) == file.fingerprint
 
 
-def _measured(content: pa.NativeFile, before: LogFile) -> LogFile:
+def _measured(content: _Content, before: LogFile) -> LogFile:
     """The file as it is now. Its last line feed is sought backwards, and only among the new bytes."""
     size, end = content.size(), before.end
     for block_start in reversed(range(before.size, size, _BLOCK_BYTES)):
@@ -131,7 +181,14 @@ def _measured(content: pa.NativeFile, before: LogFile) -> LogFile:
     return before._replace(size=size, fingerprint=_fingerprint(content, size), start=before.end, end=end)
 
 
-def _line_start(content: pa.NativeFile, offset: int, limit: int) -> int:
+def _lines_between(content: _Content, first: int, beyond: int, end: int) -> tuple[list[int], list[bytes]]:
+    first = _line_start(content, first, beyond)
+    beyond = _line_start(content, beyond, end) if first < beyond else first
+    lines = content.read_at(beyond - first, first).split(b"\n")[:-1]
+    return list(accumulate((len(line) + 1 for line in lines), initial=first))[:-1], lines
+
+
+def _line_start(content: _Content, offset: int, limit: int) -> int:
     """The first place from ``offset`` on where a line begins, or ``limit`` if that comes first."""
     if offset == 0:
         return 0

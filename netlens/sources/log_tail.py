@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 from collections.abc import Iterable, Iterator
+from datetime import timedelta
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -15,11 +16,19 @@ from pyspark.sql.types import BinaryType
 
 from netlens.schemas import INT, LONG, TEXT, record
 from netlens.sources import files
-from netlens.sources.log_folder import LogFile, LogFolder
+from netlens.sources.log_folder import COPY_TIME, LogFile, LogFolder
 from netlens.workspace import shuffle_partitions
 
 LOG_FILES = record(
-    sensor=TEXT, file_no=INT, name=TEXT, size=LONG, modified_ns=LONG, fingerprint=TEXT, start=LONG, end=LONG
+    sensor=TEXT,
+    file_no=INT,
+    name=TEXT,
+    size=LONG,
+    modified_ns=LONG,
+    fingerprint=TEXT,
+    start=LONG,
+    end=LONG,
+    packed_size=LONG,
 )
 SPLIT_BYTES = 16 * 2**20
 
@@ -27,16 +36,19 @@ _RAW_LINES = record(sensor=TEXT, file_no=INT, log_file=TEXT, byte_offset=LONG, r
 _SPLITS_PER_TASK = 8
 
 
-def locate_logs(spark: SparkSession, path: str, pattern: str | None = None) -> LogFolder:
+def locate_logs(
+    spark: SparkSession, path: str, pattern: str | None = None, copy_time: timedelta = COPY_TIME
+) -> LogFolder:
     """The logs at ``path``: a folder with one folder per sensor, or one sensor's live file.
 
     Unless a ``pattern`` says otherwise, a live file's rotations are the files beside it that begin with its stem.
     """
     uri = files.real_uri(spark, path)
     if not files.is_file(spark, path):
-        return LogFolder(uri, pattern or "*")
+        return LogFolder(uri, pattern or "*", copy_time=copy_time)
     root, sensor, name = uri.rsplit("/", 2)
-    return LogFolder(f"{root}/", pattern or f"{glob.escape(unquote(name).partition('.')[0])}*", unquote(sensor))
+    rotations = f"{glob.escape(unquote(name).partition('.')[0])}*"
+    return LogFolder(f"{root}/", pattern or rotations, unquote(sensor), copy_time)
 
 
 def changed_files(folder: LogFolder, known: DataFrame) -> DataFrame:
@@ -66,7 +78,8 @@ def read_new_lines(folder: LogFolder, changed: DataFrame, new_bytes: int, split_
 
     Each has its ``sensor``, ``file_no``, ``log_file`` and ``byte_offset``, and the ``line_bytes`` that it took up. A
     file is read in splits of ``split_bytes``, each with the lines that begin in it, so one busy sensor's log occupies
-    the whole cluster. Bytes that are not UTF-8 become U+FFFD.
+    the whole cluster. An archive cannot be entered in the middle, so one task reads its splits in turn. Bytes that are
+    not UTF-8 become U+FFFD.
     """
     schema = to_arrow_schema(_RAW_LINES)
 
@@ -74,11 +87,13 @@ def read_new_lines(folder: LogFolder, changed: DataFrame, new_bytes: int, split_
         for split in (row for batch in batches for row in batch.to_pylist()):
             first = split.pop("first")
             file = LogFile(**split)
-            offsets, lines = folder.lines(file, first, min(first + split_bytes, file.end))
-            origin = ([value] * len(lines) for value in (file.sensor, file.file_no, file.name))
-            yield pa.record_batch([*origin, offsets, lines], schema=schema)
+            beyond = file.end if file.packed_size else min(first + split_bytes, file.end)
+            for offsets, lines in folder.lines(file, first, beyond, split_bytes):
+                origin = ([value] * len(lines) for value in (file.sensor, file.file_no, file.name))
+                yield pa.record_batch([*origin, offsets, lines], schema=schema)
 
-    firsts = F.explode(F.sequence("start", F.col("end") - 1, F.lit(split_bytes))).alias("first")
+    last = F.when(F.col("packed_size") > 0, F.col("start")).otherwise(F.col("end") - 1)
+    firsts = F.explode(F.sequence("start", last, F.lit(split_bytes))).alias("first")
     splits = changed.where(F.col("start") < F.col("end")).select(*LOG_FILES.names, firsts)
     cores = changed.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(new_bytes / (SPLIT_BYTES * _SPLITS_PER_TASK)), cores)

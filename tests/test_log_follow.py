@@ -1,16 +1,21 @@
 """Following logs that grow and rotate. The log lines, sound and corrupted, are made up for the tests."""
 
+import bz2
+import gzip
+import lzma
 import os
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 from random import Random
 from threading import Event
 
+import pyarrow as pa
 import pytest
 
 from netlens.jobs import log_follow
 from netlens.jobs.log_follow import FOLLOWED_EVENTS, FollowReport, FollowSettings, LogFollower
-from netlens.sources import memory
+from netlens.sources import log_archive, memory
 from netlens.sources.index import Index
 from netlens.sources.log_folder import LogFolder
 from netlens.sources.memory import JobMemory
@@ -18,6 +23,12 @@ from tests.support import bag, data_files
 from tests.test_event_ingest import alert
 
 LIVE = "events.json"
+PACKERS = {
+    ".gz": gzip.compress,
+    ".bz2": bz2.compress,
+    ".xz": lzma.compress,
+    ".zst": partial(pa.compress, codec="zstd", asbytes=True),
+}
 
 
 class Sensor:
@@ -42,7 +53,27 @@ class Sensor:
 
     def rotate(self):
         for age in reversed(range(len(self.written))):
-            (self.folder / (f"{LIVE}.{age}" if age else LIVE)).rename(self.folder / f"{LIVE}.{age + 1}")
+            for suffix in ("", *PACKERS):
+                if (file := self.folder / (f"{LIVE}.{age}{suffix}" if age else LIVE)).exists():
+                    file.rename(self.folder / f"{LIVE}.{age + 1}{suffix}")
+        self.begin()
+
+    def rotate_and_compress(self, suffix=".gz", meanwhile=lambda: None):
+        self.rotate()
+        source, archive = self.folder / f"{LIVE}.1", self.folder / f"{LIVE}.1{suffix}"
+        packed = PACKERS[suffix](source.read_bytes())
+        for length in (0, len(packed) // 2, len(packed)):
+            archive.write_bytes(packed[:length])
+            meanwhile()
+        os.utime(archive, ns=(source.stat().st_mtime_ns,) * 2)
+        source.unlink()
+
+    def copy_and_truncate(self, meanwhile=lambda: None):
+        content, copy = self.written[-1], self.folder / f"{LIVE}-{len(self.written):03d}"
+        for length in (len(content) // 2, len(content)):
+            copy.write_bytes(content[:length])
+            meanwhile()
+        os.truncate(self.folder / LIVE, 0)
         self.begin()
 
     def lines(self):
@@ -63,8 +94,8 @@ class Reader:
         for file in list(self.folder.changes("a", list(self.known.values()))):
             self.known[file.file_no] = file
             for first in range(file.start, file.end, self.split_bytes):
-                found = self.folder.lines(file, first, min(first + self.split_bytes, file.end))
-                self.lines += [(file.file_no, *line) for line in zip(*found)]
+                for found in self.folder.lines(file, first, min(first + self.split_bytes, file.end), step=700):
+                    self.lines += [(file.file_no, *line) for line in zip(*found)]
         return sorted(self.lines)
 
 
@@ -94,6 +125,57 @@ def test_any_course_of_writes_rotations_and_runs_gives_every_whole_line_once(tmp
     assert seed % 2 or reader.run() == list(sensor.lines())
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_runs_in_the_middle_of_copying_or_compressing_take_every_line_once(tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(log_archive, "_WINDOW_BYTES", 512)
+    draw = Random(seed)
+    sensor, reader = Sensor(tmp_path), Reader(tmp_path, draw.choice([300, 100_000]))
+
+    def perhaps_run(chance=0.2):
+        if draw.random() < chance:
+            assert Counter(line[1:] for line in reader.run()) == Counter(line[1:] for line in sensor.lines())
+
+    for _ in range(40):
+        sensor.write(draw.randbytes(draw.choice([30, 1500])) + draw.choice([b"\n", b"\n", b""]))
+        if draw.random() < 0.2:
+            compress = partial(sensor.rotate_and_compress, draw.choice(list(PACKERS)))
+            (compress if seed % 2 else sensor.copy_and_truncate)(meanwhile=perhaps_run)
+        perhaps_run()
+    perhaps_run(chance=1)
+
+
+@pytest.mark.parametrize("suffix", PACKERS)
+def test_an_archive_waits_until_it_is_whole_and_is_not_unpacked_for_a_new_name(tmp_path, monkeypatch, suffix):
+    sensor, reader, packed = Sensor(tmp_path), Reader(tmp_path), PACKERS[suffix](b"one\ntwo\n")
+    (archive := sensor.folder / f"{LIVE}.1{suffix}").write_bytes(packed[:-3])
+    assert reader.run() == []
+    archive.write_bytes(packed)
+    assert reader.run() == [(2, 0, b"one"), (2, 4, b"two")]
+
+    monkeypatch.delattr(log_archive.Archive, "read_at")
+    archive.rename(sensor.folder / f"{LIVE}.2{suffix}")
+    assert len(reader.run()) == 2 and reader.known[2].name == f"{LIVE}.2{suffix}"
+
+
+def test_a_file_that_is_truncated_while_it_is_read_is_finished_from_its_copy(tmp_path):
+    sensor, folder = Sensor(tmp_path), LogFolder(tmp_path.as_uri())
+    sensor.write("one\ntwo\n")
+    portions = folder.lines(*folder.changes("a", []), 0, 8, step=4)
+    assert next(portions) == ([0], [b"one"])
+    sensor.copy_and_truncate()
+    sensor.write("six\nten\n")
+    assert list(portions) == [([4], [b"two"])]
+
+
+def test_a_file_that_only_looks_like_a_copy_is_taken_after_the_copy_time(tmp_path):
+    sensor, reader = Sensor(tmp_path), Reader(tmp_path)
+    sensor.write("one\n")
+    (twin := sensor.folder / f"{LIVE}.1").write_text("one\n")
+    assert len(reader.run()) == 1
+    os.utime(twin, (twin.stat().st_mtime - 601,) * 2)
+    assert len(reader.run()) == 2
+
+
 def test_a_copied_and_truncated_log_is_finished_from_its_copy(tmp_path):
     sensor, reader = Sensor(tmp_path), Reader(tmp_path)
     sensor.write("one\ntw")
@@ -118,9 +200,9 @@ def test_a_file_that_was_out_of_sight_is_not_read_again(tmp_path):
 def test_a_removed_sensor_has_no_lines_but_an_unreachable_folder_is_an_error(tmp_path):
     Sensor(tmp_path).write("one\n")
     (file,) = LogFolder(tmp_path.as_uri()).changes("a", [])
-    assert LogFolder(tmp_path.as_uri()).lines(file._replace(sensor="removed"), 0, 4) == ([], [])
+    assert not list(LogFolder(tmp_path.as_uri()).lines(file._replace(sensor="removed"), 0, 4, step=4))
     with pytest.raises(FileNotFoundError):
-        LogFolder((tmp_path / "not mounted").as_uri()).lines(file, 0, 4)
+        list(LogFolder((tmp_path / "not mounted").as_uri()).lines(file, 0, 4, step=4))
 
 
 def test_a_run_reads_only_new_whole_lines_and_keeps_names_and_repeats(spark, tmp_path):
@@ -167,6 +249,19 @@ def test_a_stop_after_any_step_loses_and_repeats_nothing_even_across_a_rotation(
     assert_each_line_taken_once(job, sensor)
 
 
+def test_logs_that_are_compressed_before_or_during_a_run_lose_no_line(spark, tmp_path):
+    sensor = Sensor(tmp_path / "logs")
+    sensor.write(f"{alert(1)}\n" * 9 + "[")
+    follower(spark, tmp_path)._plan()
+    for suffix in PACKERS:
+        sensor.write("]\n" + f"{alert(len(sensor.written))}\n" * 9)
+        sensor.rotate_and_compress(suffix)
+    job = follower(spark, tmp_path, split_bytes=300)
+    report = job.run()
+    assert (report.processed, report.bytes_read, report.bytes_lost) == (45, sum(map(len, sensor.written)), 0)
+    assert_each_line_taken_once(job, sensor)
+
+
 def test_bytes_that_vanish_before_they_are_read_are_reported(spark, tmp_path):
     sensor = Sensor(tmp_path / "logs")
     sensor.write("[1]\n")
