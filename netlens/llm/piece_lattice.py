@@ -19,7 +19,7 @@ SCORE_UNIT = 1_000_000
 NEVER = np.iinfo(np.int64).max // 2
 
 # No UTF-8 text holds this byte, so no piece reaches across it.
-_WORD_END = 0xFF
+WORD_END = 0xFF
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class Vocabulary:
         """``(start, end, piece)`` of every piece in ``data``. A character that is no piece is spelled in bytes."""
         characters = np.flatnonzero(data & 0xC0 != 0x80)
         widths = np.diff(characters, append=len(data))
-        unknown = data[characters] != _WORD_END
+        unknown = data[characters] != WORD_END
         found = []
         walking, nodes = np.arange(len(characters)), np.zeros(len(characters), np.int64)
         for length in count(1):
@@ -101,7 +101,7 @@ class Lattice:
         offsets = offsets_of(pc.binary_length(words).to_numpy() + 1)
         self._first_node, self._last_node = offsets[:-1], offsets[1:] - 1
         spelled = words.to_pylist()
-        data = np.frombuffer(bytes([_WORD_END]).join([*spelled, b""]), np.uint8)
+        data = np.frombuffer(bytes([WORD_END]).join([*spelled, b""]), np.uint8)
         depth = np.arange(len(data)) - np.repeat(self._first_node, np.diff(offsets))
 
         start, end, piece = vocabulary.occurrences(data)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from netlens.functions.columns import ColumnOrName
 from netlens.llm.batches import arrow_schema, offsets_of, portions, stretches, utf8_texts
 from netlens.llm.documents import KEY, KEY_SCHEMA, keyed
-from netlens.llm.piece_lattice import SCORE_UNIT, Lattice, Vocabulary
+from netlens.llm.long_words import LongWord, Spelling
+from netlens.llm.piece_lattice import NEVER, SCORE_UNIT, Lattice, Vocabulary
 from netlens.llm.text import text_or_empty
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -27,13 +28,16 @@ _BYTE_PENALTY = 10
 _BARRIER = b"\0"
 _WORDS_MERGED_AT_ONCE = 16
 # The more text is taken at once, the more of its words repeat. A lattice needs some hundred times its words' bytes.
-_TEXT_BYTES, _LATTICE_BYTES = 8 * 2**20, 2**16
+_TEXT_BYTES, _LATTICE_BYTES, _LONG_WORD_BYTES = 8 * 2**20, 2**16, 2**10
 _ENCODED_SCHEMA = f"""
     {KEY_SCHEMA}, piece_ids array<int>, n_pieces long, score double,
     alternatives array<struct<score: double, changes: array<struct<at: int, replaces: int, piece_ids: array<int>>>>>,
     round_trip boolean
 """
 
+# A spelling of a text, as its score and its changes to the best one.
+_Changed = tuple[int, list[tuple]]
+
 
 def load_vocabulary(model_file: str, follow_merges: bool = True) -> Vocabulary:
     """Read a model that has byte fallback, splits at spaces and leaves text unnormalised.
@@ -76,10 +80,9 @@ def encode_nbest(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> Da
     ``segmentation`` spells it out. ``round_trip`` tells that decoding the ids gave the text back. Nothing is shuffled.
 
     A null or empty text has no pieces and no alternatives, and a short one may have fewer than asked for. Texts may
-    have any length, with or without spaces; only a run that pieces can bridge everywhere, such as one of dashes, is
-    solved at once and needs about a kilobyte per byte. Every row is encoded by itself, whatever its id, and other
-    columns are ignored. An empty table gives an empty report. The mark "▁", which the model itself would take for a
-    space, is spelled in bytes.
+    have any length, with or without spaces; a long run that pieces can bridge everywhere, such as one of dashes, is
+    solved in windows. Every row is encoded by itself, whatever its id, and other columns are ignored. An empty table
+    gives an empty report. The mark "▁", which the model itself would take for a space, is spelled in bytes.
     """
     if n_best < 1:
         raise ValueError("n_best counts the best segmentation too")
@@ -160,36 +163,50 @@ def _segment(vocabulary: Vocabulary, texts: list[bytes], n_best: int) -> dict[st
     """No piece spans two words, so a text's lattice is a chain of word lattices, each solved once for all texts.
 
     The runners-up change only a text's ``n_best - 1`` words of least margin, since each of those gives a path as good
-    as any that changes another word. Only their lattices are kept for the search.
+    as any that changes another word. Only their lattices are kept for the search. Long words are numbered last and
+    searched on their own.
     """
     tokens, bounds = _split_words(vocabulary, texts)
-    words = tokens.indices.to_numpy()
-    word_pieces, word_scores, margins = _best_spellings(vocabulary, tokens.dictionary)
+    is_long = pc.binary_length(tokens.dictionary).to_numpy() > _LONG_WORD_BYTES
+    short = tokens.dictionary.filter(~is_long)
+    solved = [LongWord(vocabulary, word).search(n_best) for word in tokens.dictionary.filter(is_long).to_pylist()]
+    numbers = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)).astype(np.int32) - 1
+    words = numbers[tokens.indices.to_numpy()]
+    word_pieces, word_scores, margins = _best_spellings(vocabulary, short, [spellings[0] for spellings in solved])
     best = word_pieces.take(words)
     places = best.offsets.to_numpy()
     scores = np.diff(offsets_of(word_scores[words])[bounds])
 
     chosen = [first + _least(margins[words[first:end]], n_best - 1) for first, end in pairwise(bounds)]
+    chosen = [at[words[at] < len(short)] for at in chosen]
     searched = np.unique(words[np.concatenate(chosen)])
-    lattice = Lattice(vocabulary, tokens.dictionary.take(searched))
+    lattice = Lattice(vocabulary, short.take(searched))
     searches = (
         _runners_up(lattice, np.searchsorted(searched, words[at]), places[at] - places[first], score)
         for at, first, score in zip(chosen, bounds, scores.tolist())
     )
+    ranked = [[(score, []), *islice(search, n_best - 1)] for score, search in zip(scores.tolist(), searches)]
+    for at in np.flatnonzero(words >= len(short)):
+        text = np.searchsorted(bounds, at, "right") - 1
+        start = int(places[at] - places[bounds[text]])
+        ranked[text] = _combined(ranked[text], solved[words[at] - len(short)], start)[:n_best]
     return {
         "piece_ids": pa.ListArray.from_arrays(places[bounds], best.values),
         "n_pieces": np.diff(places[bounds]).astype(np.int64),
         "score": scores / SCORE_UNIT,
-        "alternatives": [list(islice(search, n_best - 1)) for search in searches],
+        "alternatives": [[(score / SCORE_UNIT, changes) for score, changes in found[1:]] for found in ranked],
     }
 
 
-def _best_spellings(vocabulary: Vocabulary, words: pa.BinaryArray) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """Each word's best pieces, score and margin. One small lattice exists at a time, however many words there are."""
+def _best_spellings(
+    vocabulary: Vocabulary, words: pa.BinaryArray, solved: list[Spelling]
+) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """The best pieces, score and margin of each word and each ``solved`` one. One small lattice exists at a time."""
     offsets = offsets_of(pc.binary_length(words).to_numpy())
     parts = [words[first:end] for first, end in stretches(offsets, _LATTICE_BYTES)] or [words]
     lattices = (Lattice(vocabulary, part) for part in parts)
-    pieces, scores, margins = zip(*((one.best_pieces, one.best_scores, one.margins) for one in lattices))
+    found = [(one.best_pieces, one.best_scores, one.margins) for one in lattices]
+    pieces, scores, margins = zip(*found, *((pa.array([one.pieces]), [one.score], [NEVER]) for one in solved))
     return pa.concat_arrays(pieces), np.concatenate(scores), np.concatenate(margins)
 
 
@@ -198,7 +215,18 @@ def _least(values: np.ndarray, wanted: int) -> np.ndarray:
     return np.sort(np.argsort(values, kind="stable")[:wanted])
 
 
-def _runners_up(lattice: Lattice, words: np.ndarray, starts: np.ndarray, best_score: int) -> Iterator[dict]:
+def _combined(ranked: list[_Changed], spellings: list[Spelling], start: int) -> list[_Changed]:
+    """A text's spellings with each of those of a further word, whose pieces begin at ``start``, best first."""
+    usual, *others = spellings
+    respelled = [
+        (score + other.score - usual.score, sorted([*changes, (start, len(usual.pieces), other.pieces)]))
+        for score, changes in ranked
+        for other in others
+    ]
+    return sorted(ranked + respelled, key=lambda changed: -changed[0])
+
+
+def _runners_up(lattice: Lattice, words: np.ndarray, starts: np.ndarray, best_score: int) -> Iterator[_Changed]:
     """The other spellings of a text, best first, that change only ``words``, whose pieces begin at ``starts``."""
     if not len(words):
         return
@@ -206,4 +234,4 @@ def _runners_up(lattice: Lattice, words: np.ndarray, starts: np.ndarray, best_sc
     usual = [lattice.best_pieces[word].as_py() for word in words.tolist()]
     for score, spelled in lattice.search(words):
         if changes := [(at, len(old), new) for at, old, new in zip(starts.tolist(), usual, spelled) if new != old]:
-            yield {"score": (elsewhere + score) / SCORE_UNIT, "changes": changes}
+            yield elsewhere + score, changes

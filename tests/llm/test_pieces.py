@@ -1,6 +1,8 @@
 import base64
 import random
+import tracemalloc
 from collections import Counter
+from functools import partial
 from itertools import accumulate, cycle
 
 import pytest
@@ -8,8 +10,9 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from netlens.llm.corpus import PIECE_MODEL, tokenizer_file
+from netlens.llm.long_words import LongWord
 from netlens.llm.piece_lattice import SCORE_UNIT
-from netlens.llm.pieces import _split_words, decode, encode_nbest, load_vocabulary, segmentation
+from netlens.llm.pieces import _segment, _split_words, decode, encode_nbest, load_vocabulary, segmentation
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of
 from tests.support import dicts, keyed, stored
 
@@ -116,6 +119,47 @@ def test_a_megabyte_without_a_space_is_solved_in_short_parts_and_exactly(spark,
     assert row["piece_ids"] == model.encode(text) and row["round_trip"] and len(row["alternatives"]) == 3
 
 
+@pytest.mark.parametrize("follow_merges", [True, False])
+def test_words_that_are_solved_in_windows_give_exactly_the_best_too(model, monkeypatch, follow_merges):
+    vocabulary = load_vocabulary(tokenizer_file(PIECE_MODEL), follow_merges)
+    pieces = {model.id_to_piece(piece).replace("▁", " "): piece for piece in range(259, len(model))}
+    runs = [*BITS, "-" * 211, "ab" * 130, "не" * 70, " " * 233, "═" * 90, "internationalisation" * 12]
+    monkeypatch.setattr("netlens.llm.pieces._LONG_WORD_BYTES", 3)
+    for seed in range(40):
+        monkeypatch.setattr("netlens.llm.pieces.LongWord", partial(LongWord, window_bytes=3 + 5 * seed))
+        text = "".join(random.Random(seed).choices(runs, k=1 + seed % 5))
+        found = _segment(vocabulary, [b"", text.encode()], N_BEST)
+        best, alternatives = found["piece_ids"][1].as_py(), found["alternatives"][1]
+        spelled = [best, *(best.copy() for _ in alternatives)]
+        for ids, (_, changes) in zip(spelled[1:], alternatives):
+            for at, replaces, new in reversed(changes):
+                ids[at : at + replaces] = map(int, new)
+
+        certain = set(placed(own_encoding(text, model), vocabulary)) if follow_merges else set()
+        wanted, scores = best_scores(text, vocabulary, pieces, certain), [score for score, _ in alternatives]
+        assert [round(score * SCORE_UNIT) for score in (found["score"][1], *scores)] == wanted
+        assert [path_score(ids, vocabulary, certain) for ids in spelled] == wanted
+        assert len(set(map(tuple, spelled))) == len(wanted) and set(map(model.decode, spelled)) == {text}
+
+
+def test_long_runs_that_pieces_bridge_everywhere_get_the_model_s_own_encoding(spark, vocabulary, model):
+    texts = ["-" * 1_000_003, f"a {'=' * 70_001} b {' ' * 30_000}", "".join(random.Random(2).choices("acgt", k=50_000))]
+    encoded = encode_nbest(frame(spark, map(Doc, range(len(texts)), texts)), vocabulary)
+    encoded = encoded.withColumn("all", F.array(*map(segmentation, range(4))))
+    for number, spelled in keyed(encoded, "doc_id", "all").items():
+        assert list(spelled[0]) == model.encode(texts[number]) and len(set(map(tuple, spelled))) == 4
+        assert {model.decode(list(ids)) for ids in spelled} == {texts[number]}
+
+
+def test_a_long_run_needs_a_few_bytes_of_memory_per_byte(vocabulary):
+    text = b"-" * 3_000_000
+    tracemalloc.start()
+    found = _segment(vocabulary, [text], 4)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(found["alternatives"][0]) == 3 and peak < 25 * len(text)
+
+
 def test_any_ids_decode(spark, vocabulary, model):
     hello, broken = model.encode("Hello"), [model.piece_to_id("<0xC3>")]
     cases = [(None, None), ([], ""), ([1, *hello, 2], "Hello"), ([None, -1, 0, 10**6, *hello], "Hello")]
