@@ -14,6 +14,7 @@ from netlens.commands.options import (
     FILES_PER_BATCH,
     IPS,
     LATENESS,
+    MAX_LEAD,
     NOW,
     OUT,
     STREAM,
@@ -107,6 +108,7 @@ def _stream_connections(spark: SparkSession, args: Namespace) -> StreamingQuery:
     option("--lookback", "minutes that a poll sees", type=minutes, default=SlidingPeers.lookback),
     option("--poll-interval", "minutes between polls", type=minutes, default=SlidingPeers.every),
     option("--lateness", "minutes by which a flow may lag and still count", type=minutes, default=ALLOWED_LATENESS),
+    MAX_LEAD,
 )
 def _stream_peer_polls(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every host's sliding counts of distinct peers current at each poll."""

@@ -14,6 +14,7 @@ from netlens.commands.options import (
     INDEX,
     IPS,
     LATENESS,
+    MAX_LEAD,
     NOW,
     OUT,
     STREAM,
@@ -76,6 +77,7 @@ def _stream_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
     IPS,
     *STREAM,
     _PARTIAL_ROWS,
+    MAX_LEAD,
     required("--late", "index for the samples that come too late"),
     option("--settling-time", "minutes to wait for a slot's samples", type=minutes, default=metric_sync.SETTLING_TIME),
 )

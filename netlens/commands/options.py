@@ -67,11 +67,13 @@ STREAM = (
     option("--every", "minutes between batches", type=minutes, default=StreamSettings.every),
 )
 LATENESS = option("--lateness", "minutes after which a window is closed and forgotten", type=minutes)
+MAX_LEAD = option("--max-lead", "minutes by which a row may be ahead of the present", type=minutes, default="1")
 FILES_PER_BATCH = option("--files-per-batch", "the most files that one batch takes", type=int, default=1000)
 
 
 def stream_settings(args: Namespace) -> StreamSettings:
-    return StreamSettings(args.checkpoint, args.until_done, args.every, getattr(args, "lateness", None))
+    limits = {name: getattr(args, name, None) for name in ("lateness", "max_lead")}
+    return StreamSettings(args.checkpoint, args.until_done, args.every, **limits)
 
 
 def read_tables(spark: SparkSession, args: Namespace, *names: str) -> list[DataFrame]:

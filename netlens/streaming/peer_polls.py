@@ -54,6 +54,7 @@ def stream_peer_polls(
     A flow more than ``lateness`` behind the newest of earlier batches is set aside. Polls before that limit are thus
     final, and the peers that only they can see are forgotten. Given versions of the subnet lookup, each poll takes
     its ``privacy`` from the one valid at its time; publish them a lookback ahead, since rows are written ahead.
+    A flow from the future, by the settings' ``max_lead``, is set aside too and makes no other flow late.
     """
     if lateness < timedelta(0):
         raise ValueError("the allowed lateness cannot be negative")
@@ -79,7 +80,9 @@ class _PeerCounter:
     def handle(self, flows: DataFrame, batch_id: int) -> None:
         time, newest = F.unix_micros("ts"), self.memory.facts.get("newest_us")
         in_time = time.isNotNull() if newest is None else or_else(time >= newest - self.lateness_us, False)
-        first, last, late = flows.agg(F.min(F.when(in_time, time)), F.max(time), F.count_if(~in_time)).first()
+        in_time &= ~self.settings.is_premature(F.unix_seconds("ts"), self.memory, batch_id)
+        counted = F.when(in_time, time)
+        first, last, late = flows.agg(F.min(counted), F.max(counted), F.count_if(~in_time)).first()
         if late:
             self.late_flows.append_once(flows.where(~in_time), self.memory.label(batch_id))
         if first is None:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
@@ -31,6 +31,9 @@ class StreamSettings:
     With ``until_done`` it stops once the input at hand is used up; otherwise it looks for more ``every`` so
     often. By default a row counts however late it is, and so state is kept for good. Set ``lateness`` to forget
     windows, and ignore their stragglers, once the stream is that far past them.
+
+    One row from a device with a wrong clock would take a stream that far into the future for good. With ``max_lead``,
+    the peer polls and the settled metrics set aside rows that are more than that ahead of the present.
     """
 
     checkpoint_path: str
@@ -38,6 +41,7 @@ class StreamSettings:
     every: timedelta = timedelta(seconds=30)
     lateness: timedelta | None = None
     batches_per_compaction: int = 500
+    max_lead: timedelta | None = None
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"availableNow": True} if self.until_done else {"processingTime": _interval(self.every)}
@@ -69,6 +73,18 @@ class StreamSettings:
 
         return self.start(rows.writeStream.foreachBatch(handle_once))
 
+    def is_premature(self, seconds: Column, memory: JobMemory, batch_id: int) -> Column:
+        """Whether a time in epoch seconds lies more than ``max_lead`` after the first attempt at its batch.
+
+        That moment is stored in ``memory``, so a replay judges every row alike.
+        """
+        if self.max_lead is None:
+            return F.lit(False)
+        if memory.facts.get("horizon_batch") != batch_id:
+            horizon = int((datetime.now(UTC) + self.max_lead).timestamp())
+            memory.commit(memory.batch, horizon_batch=batch_id, horizon=horizon)
+        return seconds > memory.facts["horizon"]
+
     def compacts_after(self, batch_id: int) -> bool:
         return (batch_id + 1) % self.batches_per_compaction == 0
 

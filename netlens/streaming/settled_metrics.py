@@ -30,7 +30,7 @@ def settled_index(spark: SparkSession, path: str, names: Sequence[str] = metrics
 
 
 def late_sample_index(spark: SparkSession, path: str) -> Index:
-    """The cleaned samples that came after all their minutes had settled, with the ``batch_no`` that brought them."""
+    """The cleaned samples that came too late for all their minutes, or from the future, with their ``batch_no``."""
     return Index.create(spark, path, extended(_SAMPLES, ts=TIME, batch_no=INT), "ts")
 
 
@@ -45,7 +45,7 @@ def stream_settled_minutes(
 ) -> StreamingQuery:
     """Append each minute to the index once its slot lies ``settling_time`` or more behind the newest sample.
 
-    The clock of any item counts, monitored or not, so keep samples from the future out of ``history``. A settled
+    The clock of any item counts, monitored or not, unless the settings' ``max_lead`` sets it aside. A settled
     minute has the nearest samples received by then, is left out if it lacks a metric unless ``keep_partial_rows``, and
     never changes. A later sample still serves its other minute if that is open, and otherwise goes to ``late_path``.
 
@@ -57,7 +57,7 @@ def stream_settled_minutes(
     spark = history.sparkSession
     index, late = settled_index(spark, index_path, monitored.cleaner.names), late_sample_index(spark, late_path)
     memory = settings.memory(spark, extended(_SAMPLES, slot=TIME))
-    settler = _Settler(monitored, int(settling_time.total_seconds()), keep_partial_rows, index, late, memory)
+    settler = _Settler(monitored, int(settling_time.total_seconds()), keep_partial_rows, index, late, memory, settings)
     return settings.start_batches(history, memory, settler.handle, [index, late])
 
 
@@ -69,20 +69,23 @@ class _Settler:
     index: Index
     late_samples: Index
     memory: JobMemory
+    settings: StreamSettings
 
     def handle(self, history: DataFrame, batch_id: int) -> None:
         settled_before = self.memory.facts.get("settled_to")
-        reached = F.try_subtract(F.max("clock"), F.lit(self.settling_seconds))
-        settled_now = history.agg(F.greatest(reached, F.lit(settled_before))).first()[0]
+        is_premature = self.settings.is_premature(F.col("clock"), self.memory, batch_id)
+        reached = F.try_subtract(F.max(F.when(~is_premature, F.col("clock"))), F.lit(self.settling_seconds))
+        settled_now, early = history.agg(F.greatest(reached, F.lit(settled_before)), F.count_if(is_premature)).first()
         label, batch_no = self.memory.label(batch_id), F.lit(batch_id + 1)
 
         samples = self.monitored.cleaner.clean(history)
-        if settled_before is not None:
-            late = samples.where(metrics.last_slot_of(F.col("clock")) <= settled_before)
+        if settled_before is not None or early:
+            late = samples.where(is_premature | (metrics.last_slot_of(F.col("clock")) <= settled_before))
             ts = F.timestamp_seconds(F.when(metrics.is_on_calendar(), F.col("clock")))
             self.late_samples.append_once(late.withColumns({"ts": ts, "batch_no": batch_no}), label)
 
-        offered = metrics.with_slots(samples).where(~_is_settled(settled_before)).unionByName(self.memory.rows())
+        slotted = metrics.with_slots(samples.where(~is_premature))
+        offered = slotted.where(~_is_settled(settled_before)).unionByName(self.memory.rows())
         with cached(metrics.nearest_samples(offered)) as nearest:
             if settled_now != settled_before:
                 minutes = self._minutes(nearest.where(_is_settled(settled_now)))

@@ -46,10 +46,10 @@ def counted_anew(flows, polls):
     return +rows
 
 
-def feed_of(spark, folder, privacy=None, **options):
+def feed_of(spark, folder, privacy=None, max_lead=None, **options):
     privacy, hosts = privacy or Privacy(table(spark, SUBNET_LOOKUP, INSIDE)), hosts_to_check(spark, "", HOSTS)
     start = partial(stream_peer_polls, privacy=privacy, hosts=hosts, path=str(folder), **options)
-    return Feed(spark, folder, "flows", start, batches_per_compaction=3)
+    return Feed(spark, folder, "flows", start, batches_per_compaction=3, max_lead=max_lead)
 
 
 @pytest.mark.parametrize("polls", [SlidingPeers(), SlidingPeers(timedelta(minutes=7), timedelta(minutes=7))])
@@ -84,6 +84,14 @@ def test_a_quiet_host_falls_to_zero_and_its_peers_are_forgotten(spark, tmp_path)
         feed_of(spark, tmp_path, polls=SlidingPeers(timedelta(hours=1))).deliver(table(spark, FLOWS, []))
 
 
+def test_a_flow_from_the_future_is_set_aside_and_makes_no_other_late(spark, tmp_path):
+    feed, sound = feed_of(spark, tmp_path, max_lead=timedelta(minutes=1)), [flow(20, "8.8.8.8"), flow(10, "9.9.9.9")]
+    feed.deliver(table(spark, FLOWS, [sound[0], flow(-10**8, "10.0.0.3", flow_id=7)]))
+    feed.deliver(table(spark, FLOWS, sound[1:]))
+    assert bag(peer_poll_table(spark, str(tmp_path)).read()) == counted_anew(sound, SlidingPeers())
+    assert bag(late_flow_index(spark, str(tmp_path)).read().select("flow_id")) == {(7,): 1}
+
+
 def test_each_poll_takes_its_privacy_from_the_lookup_of_its_time(spark, tmp_path):
     versions = SubnetVersions(spark, str(tmp_path / "versions"))
     versions.publish(table(spark, SUBNET_LOOKUP, []))

@@ -1,15 +1,19 @@
 """Minutes are written once, when they settle. The samples are made up."""
 
+from dataclasses import replace
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from netlens.jobs.metric_sync import MonitoredHosts
 from netlens.operators.metrics import METRICS
 from netlens.plans import AS_OF
 from netlens.schemas import HISTORY, HOSTS, ITEMS, LONG, TIME, record
 from netlens.sources.memory import JobMemory
+from netlens.streaming.running import StreamSettings
 from netlens.streaming.settled_metrics import late_sample_index, settled_index, stream_settled_minutes
 from tests.support import bag, data_files, table
 from tests.test_streaming import Feed
@@ -21,14 +25,14 @@ LOAD, MEMORY, UNKNOWN = 1, 2, 3
 class Host:
     """One host with a load and a memory item. Times are seconds after ``START``, so slots lie at 30, 90, 150..."""
 
-    def __init__(self, spark, folder, **options):
+    def __init__(self, spark, folder, max_lead=None, **options):
         hosts = table(spark, HOSTS, [{"hostid": 1, "interfaces": [{"ip": "10.0.0.1", "main": "1"}]}])
         keys = {LOAD: "system.cpu.load", MEMORY: "vm.memory.util"}
         items = table(spark, ITEMS, ({"itemid": item, "hostid": 1, "key_": key} for item, key in keys.items()))
         self.spark, self.index, self.late = spark, str(folder / "index"), str(folder / "late")
         options |= {"monitored": MonitoredHosts(hosts, items, gauges=METRICS[1:3])}
         start = partial(stream_settled_minutes, index_path=self.index, late_path=self.late, **options)
-        self.feed = Feed(spark, folder, "mon_history", start)
+        self.feed = Feed(spark, folder, "mon_history", start, max_lead=max_lead)
 
     def report(self, *samples):
         rows = ({"itemid": item, "clock": START + second, "value": str(value)} for item, second, value in samples)
@@ -71,3 +75,21 @@ def test_a_batch_that_is_stopped_before_its_commit_stores_nothing_twice(spark, t
     host.report()
     assert host.minutes() == [(30, 0.1, None, 1), (90, 0.2, 0.4, 2)]
     assert late_sample_index(spark, host.late).read().count() == 1
+
+
+def test_a_sample_from_the_future_is_set_aside_and_settles_nothing(spark, tmp_path):
+    host = Host(spark, tmp_path, max_lead=timedelta(minutes=1))
+    host.report((LOAD, 30, 10), (LOAD, 5 * 10**9, 99))
+    host.report((MEMORY, 30, 20), (UNKNOWN, 105, 0))
+    assert host.minutes() == [(30, 0.1, 0.2, 2)] and host.remembered() == []
+    assert bag(late_sample_index(spark, host.late).read().select("clock", "batch_no")) == {(START + 5 * 10**9, 1): 1}
+
+
+def test_a_replayed_batch_is_judged_by_the_horizon_of_its_first_attempt(spark, tmp_path):
+    def is_premature(settings, batch_id):
+        tomorrow = F.unix_seconds(F.current_timestamp()) + 86_400
+        return spark.range(1).select(settings.is_premature(tomorrow, settings.memory(spark), batch_id)).first()[0]
+
+    strict = StreamSettings(str(tmp_path), max_lead=timedelta(0))
+    lenient = replace(strict, max_lead=timedelta(days=2))
+    assert [is_premature(strict, 0), is_premature(lenient, 0), is_premature(lenient, 1)] == [True, True, False]
