@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from netlens.functions.columns import or_else
 from netlens.llm.documents import KEY
 from netlens.llm.groups import salted_join
-from netlens.llm.quality_features import CONTENT_FEATURES, METADATA_SLOTS, describe
+from netlens.llm.quality_features import CONTENT_FEATURES, METADATA_SLOTS, STATISTICS, describe
+from netlens.operators.parsing import evaluated_once
 from netlens.workspace import write_through
 
 VIEWS = ("content", "metadata")
@@ -111,7 +112,7 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining = CoT
 
 
 def _surest(unlabelled: DataFrame, log_odds: Column, per_class: int, confidence: float) -> pa.Table:
-    scored = unlabelled.withColumn("log_odds", log_odds).withColumn("good", F.col("log_odds") > 0)
+    scored = evaluated_once(unlabelled, log_odds=log_odds).withColumn("good", F.col("log_odds") > 0)
     sure = scored.where(_probability(F.abs("log_odds")) >= confidence)
     order = (F.abs("log_odds").desc(), F.xxhash64(*KEY))
     good, bad = (sure.where(side).orderBy(*order).limit(per_class) for side in (F.col("good"), ~F.col("good")))
@@ -145,12 +146,12 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table, calibrating: pa.T
     features = np.vstack([_features(view, labelled), _features(view, taught)])
     good = np.concatenate([labelled["good"].to_numpy(), taught["good"].to_numpy()])
     importance = np.repeat([1.0, _PSEUDO_LABEL_WEIGHT], [len(labelled), len(taught)])
-    centre, scale = np.zeros(features.shape[1]), np.ones(features.shape[1])
+    centre, basis = np.zeros(features.shape[1]), np.eye(features.shape[1])
     if view == "content" and len(features):
-        centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_SPREAD)
-        features = (features - centre) / scale
-    fitted = _logistic_fit(features, good, np.zeros(len(scale) + 1), _PENALTIES[view], importance)
-    slopes = fitted[1:] / scale
+        centre, basis = _standardisation(features)
+        features = (features - centre) @ basis
+    fitted = _logistic_fit(features, good, np.zeros(features.shape[1] + 1), _PENALTIES[view], importance)
+    slopes = basis @ fitted[1:]
     intercept = fitted[0] - centre @ slopes
 
     raw = intercept + _features(view, calibrating) @ slopes
@@ -158,6 +159,20 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table, calibrating: pa.T
     return np.concatenate([[shift + stretch * intercept], stretch * slopes])
 
 
+def _standardisation(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The centre to take off the content features, and the matrix to multiply them by.
+
+    Statistics get a mean of 0 and a spread of 1. A wording becomes its difference from the usual one, times its
+    evidence, so a text of a few words is not taken for gibberish merely because it lacks the common trigrams.
+    """
+    statistics, evidence, sketches = np.split(content, [STATISTICS, STATISTICS + 1], axis=1)
+    centre, basis = np.zeros(CONTENT_FEATURES), np.delete(np.eye(CONTENT_FEATURES), STATISTICS, axis=1)
+    centre[:STATISTICS] = statistics.mean(axis=0)
+    basis[:STATISTICS, :STATISTICS] /= np.maximum(statistics.std(axis=0), _LEAST_SPREAD)
+    basis[STATISTICS, STATISTICS:] = -sketches.sum(axis=0) / evidence.sum()
+    return centre, basis
+
+
 def _fit_combination(views: dict[str, np.ndarray], calibrating: pa.Table) -> np.ndarray:
     """Start as if the views were independent, adding their log odds with one base rate, and let labels correct that."""
     good = calibrating["good"].to_numpy()

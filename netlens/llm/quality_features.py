@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netlens.llm.batches import portions, utf8_texts
+from netlens.llm.batches import portions, scramble, utf8_texts
 from netlens.llm.documents import KEY, KEY_SCHEMA, keyed
 from netlens.llm.groups import salted_join
 from netlens.llm.text import text_or_empty
@@ -23,9 +23,12 @@ from netlens.workspace import write_through
 
 # The kinds of characters whose share of a text is a feature.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&@^~", "|/\\<>=_+", "()[]{}", "\n")
-CONTENT_FEATURES = len(CHARACTER_KINDS) + 7
-METADATA_SLOTS = 256
+STATISTICS, TRIGRAM_SLOTS, METADATA_SLOTS = len(CHARACTER_KINDS) + 7, 64, 256
+CONTENT_FEATURES = STATISTICS + 1 + TRIGRAM_SLOTS
 
+# The wording of a text with this many trigrams counts half.
+_HALF_EVIDENCE = 100
+_BLOCK_BYTES = 2**16
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for byte in range(256)] for kind in CHARACTER_KINDS], np.int64)
 _DESCRIBED_SCHEMA = f"{KEY_SCHEMA}, lang string, source string, n_chars long, content array<float>"
 
@@ -33,8 +36,8 @@ _DESCRIBED_SCHEMA = f"{KEY_SCHEMA}, lang string, source string, n_chars long, co
 def describe(docs: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     """Each row's key and its two views, stored. ``urls`` gives ``(doc_id, url)``; of several, the least is used.
 
-    ``content`` holds statistics of the whole text, and is null without words. ``metadata`` holds the hash slots of
-    the source, the language, the declared length and the parts of the url; null is a value like any other.
+    ``content`` holds statistics of the whole text and its ``wording``, and is null without words. ``metadata`` holds
+    the hash slots of the source, the language, the declared length and the url's parts; null is a value like any other.
     """
     declared = F.col("lang").cast("string"), F.col("source").cast("string"), F.col("n_chars").cast("long")
     rows = keyed(docs, *declared, text_or_empty())
@@ -48,6 +51,22 @@ def describe(docs: DataFrame, urls: DataFrame | None = None) -> DataFrame:
     return write_through(rows.select(*KEY, "content", F.array(*slots).alias("metadata")))
 
 
+def wording(words: list[bytes]) -> list[float]:
+    """How much evidence these words are, from 0 to 1, and that times a unit sketch of their byte trigrams.
+
+    Each trigram adds 1 or -1 to one slot, both by its hash (Weinberger et al., 2009), so the products of sketches
+    estimate those of the full counts. Values are rounded to eight bits, which keeps the stored tables small.
+    """
+    spelled, counts = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8), np.zeros(2 * TRIGRAM_SLOTS)
+    for start in range(0, len(spelled) - 2, _BLOCK_BYTES):
+        block = spelled[start : start + _BLOCK_BYTES + 2].astype(np.uint64)
+        hashes = scramble(block[:-2] << 16 | block[1:-1] << 8 | block[2:])
+        counts += np.bincount((hashes % len(counts)).astype(np.intp), minlength=len(counts))
+    sketch = counts[:TRIGRAM_SLOTS] - counts[TRIGRAM_SLOTS:]
+    evidence = counts.sum() / (counts.sum() + _HALF_EVIDENCE)
+    return [evidence, *(np.round(sketch * (256 * evidence / max(np.linalg.norm(sketch), 1))) / 256).tolist()]
+
+
 def _url_traits(url: Column) -> list[Column]:
     host = host_name(url_host(url))
     depth = F.regexp_count(url_path(url), F.lit("/"))
@@ -56,11 +75,11 @@ def _url_traits(url: Column) -> list[Column]:
 
 def _with_content(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "text"):
-        content = pa.array(map(_statistics, utf8_texts(batch)), pa.list_(pa.float32()))
+        content = pa.array(map(_content, utf8_texts(batch)), pa.list_(pa.float32()))
         yield batch.drop_columns(["text"]).append_column("content", content)
 
 
-def _statistics(text: bytes) -> list[float] | None:
+def _content(text: bytes) -> list[float] | None:
     words = text.lower().split()
     if not words:
         return None
@@ -75,4 +94,5 @@ def _statistics(text: bytes) -> list[float] | None:
         (len(set(pairwise(words))) + 1) / len(words),
         (max(frequencies.values()) - 1) / len(words),
         sum(map(eq, words, words[1:])) / len(words),
+        *wording(words),
     ]

@@ -1,3 +1,4 @@
+import codecs
 import random
 from collections import Counter
 from statistics import mean
@@ -5,9 +6,10 @@ from statistics import mean
 import numpy as np
 import pytest
 
+from netlens.llm.batches import scramble
 from netlens.llm.corpus import SCHEMAS
 from netlens.llm.quality_classifier import CoTraining, _logistic_fit, classify_quality, co_train
-from netlens.llm.quality_features import describe
+from netlens.llm.quality_features import TRIGRAM_SLOTS, describe, wording
 from tests.llm.corpora import Doc, frame, odd_documents, prose, rows_of, split_words
 from tests.support import dicts, keyed
 
@@ -22,6 +24,37 @@ def ornate(text):
     return text.replace("a", "#").replace("o", "$")
 
 
+def rotated(text):
+    """Deliberately corrupted text, made up for the tests, with all the statistics of the original."""
+    return codecs.encode(text, "rot13")
+
+
+def scrambled(text):
+    """Deliberately corrupted text, made up for the tests, in a substitution cipher of its own."""
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    cipher = "".join(random.Random(text).sample(letters, len(letters)))
+    return text.translate(str.maketrans(letters + letters.upper(), cipher + cipher.upper()))
+
+
+def test_junk_that_differs_from_prose_only_in_its_letters_is_told_from_it(spark):
+    docs = [Doc(n, (str, rotated, str, scrambled)[n % 4](prose(n, 40 + n % 97))) for n in range(1200)]
+    labels = frame(spark, [(number, 1 - number % 2, 0) for number in range(600)], SCHEMAS["labels"])
+    unseen = dicts(classify_quality(frame(spark, docs), labels).where("doc_id >= 600"))
+    assert mean(row["kept"] == (row["doc_id"] % 2 == 0) for row in unseen) > 0.99
+
+
+@pytest.mark.parametrize("text", ["a", "né 😀", prose(1, 30), prose(2, 30_000)], ids=len)
+def test_the_wording_equals_a_plain_count_of_all_trigrams(text):
+    spelled, sketch = f" {' '.join(text.split())} ".encode(), np.zeros(TRIGRAM_SLOTS)
+    trigrams = Counter(spelled[at : at + 3] for at in range(len(spelled) - 2))
+    for trigram, times in trigrams.items():
+        rest, slot = divmod(int(scramble(np.array([int.from_bytes(trigram)], np.uint64))[0]), TRIGRAM_SLOTS)
+        sketch[slot] += -times if rest % 2 else times
+    evidence = trigrams.total() / (trigrams.total() + 100)
+    wanted = [evidence, *(evidence * sketch / np.linalg.norm(sketch))]
+    assert wording(text.encode().split()) == pytest.approx(wanted, abs=1 / 512)
+
+
 def test_one_view_teaches_the_other_a_kind_of_junk_that_no_label_shows(spark):
     """Only stuttered junk is labelled. Its site also has ornate junk, of which a little is found on a good site too."""
     kinds = [(str, "good")] * 700 + [(stuttered, "farm")] * 300 + [(ornate, "farm")] * 200 + [(ornate, "good")] * 6
