@@ -12,11 +12,13 @@ from netlens.commands.options import (
     LATENESS,
     NOW,
     OUT,
+    RESULT,
     STREAM,
     command,
     many,
     minutes,
     option,
+    present,
     required,
     stream_settings,
     switch,
@@ -24,7 +26,7 @@ from netlens.commands.options import (
 from netlens.functions.times import TimeRange
 from netlens.jobs import event_ingest
 from netlens.jobs.event_reports import export_events, refresh_dashboard
-from netlens.jobs.log_follow import INTERVAL, FollowSettings, LogFollower
+from netlens.jobs.log_follow import INTERVAL, FollowSettings, LogFollower, sensor_status
 from netlens.operators import dashboards
 from netlens.operators.events import KEYED_TYPES, EventRules
 from netlens.sources.event_log import LAYOUTS, RAW, stream_event_log
@@ -81,6 +83,12 @@ def _follow_log(spark: SparkSession, args: Namespace) -> None:
         follower.follow(args.every)
 
 
+@command("log-status", required("--state", "folder of a follower's read positions"), RESULT)
+def _log_status(spark: SparkSession, args: Namespace) -> None:
+    """Show when each followed sensor last wrote, its unfinished lines and its damaged archives."""
+    present(sensor_status(spark, args.state), args)
+
+
 @command("stream-events", *_EVENT_LOG, INDEX, *STREAM)
 def _stream_events(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Ingest rotated log files into the event index as they arrive."""

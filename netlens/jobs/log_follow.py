@@ -17,6 +17,7 @@ from netlens.operators import events
 from netlens.operators.events import Actions, EventRules
 from netlens.operators.ranking import last_per_key
 from netlens.schemas import INT, LONG, TEXT, TIME, extended, record, texts
+from netlens.sources import files
 from netlens.sources.index import Index
 from netlens.sources.log_folder import COPY_TIME
 from netlens.sources.log_tail import LOG_FILES, SPLIT_BYTES, changed_files, locate_logs, read_new_lines
@@ -58,13 +59,17 @@ class FollowSettings:
 
 @dataclass(frozen=True)
 class FollowReport:
-    """The non-blank lines of a run by outcome, the bytes it read, and those that were deleted before it could."""
+    """The non-blank lines of a run by outcome, the bytes it read, and those that were deleted before it could.
+
+    ``damaged_archives`` are those that this run tried and failed to unpack; ``sensor_status`` counts all.
+    """
 
     processed: int = 0
     skipped: int = 0
     invalid: int = 0
     bytes_read: int = 0
     bytes_lost: int = 0
+    damaged_archives: int = 0
 
 
 class LogFollower:
@@ -72,7 +77,7 @@ class LogFollower:
 
     Each sensor's files are numbered from 1 as they appear and keep that number when they are renamed, so ``sensor``,
     ``file_no`` and ``byte_offset`` identify a line. That holds too when a rotation copies and truncates the live file,
-    or compresses it with gzip, bzip2, xz or zstd before a run has finished it.
+    or compresses it with gzip, bzip2, xz, zstd or zip before a run has finished it.
 
     A run first commits which bytes it is going to take, and then loads the index and the quarantine, each at a stroke
     and under the run's label. After a stop anywhere, the next run completes the missing loads from the same bytes.
@@ -92,9 +97,10 @@ class LogFollower:
     def run(self) -> FollowReport:
         """Take in what is new. A run that finds no change writes nothing and has no number."""
         counts = self._load()
-        self._plan()
-        report = FollowReport(**(counts + self._load()))
-        log.log(logging.WARNING if report.bytes_lost else logging.INFO, "%s: %s", self.settings.log_path, report)
+        damaged = self._plan()
+        report = FollowReport(**(counts + self._load()), damaged_archives=damaged)
+        level = logging.WARNING if report.bytes_lost or damaged else logging.INFO
+        log.log(level, "%s: %s", self.settings.log_path, report)
         return report
 
     def follow(self, every: timedelta = INTERVAL, stop: Event | None = None) -> None:
@@ -103,16 +109,18 @@ class LogFollower:
         while not (stop or Event()).wait(every.total_seconds()):
             self.run()
 
-    def _plan(self) -> None:
-        """Commit the changed files as the next run."""
+    def _plan(self) -> int:
+        """Commit the changed files as the next run, and return how many of them are damaged archives."""
         memory, run_no = self._memory, max(self._memory.batch, 0) + 1
         changed = changed_files(self._folder, self.positions()).withColumn("run_no", F.lit(run_no))
-        changed, found = observed(changed, files=F.count("*"), new_bytes=F.sum(F.col("end") - F.col("start")))
+        new_bytes = F.sum(F.col("end") - F.col("start"))
+        changed, found = observed(changed, files=F.count("*"), new_bytes=new_bytes, damaged=F.count("damaged_ns"))
         changed = checkpoint(changed)
         if found.get["files"]:
             if memory.is_scattered:
                 changed = _worth_remembering(memory.rows().unionByName(changed), run_no)
             memory.commit(run_no, changed, replace=memory.is_scattered, pending_bytes=found.get["new_bytes"])
+        return found.get["damaged"]
 
     def _load(self) -> Counter:
         """Complete the committed run, if it has bytes pending."""
@@ -139,6 +147,32 @@ class LogFollower:
         return Counter(counts.asDict(), bytes_lost=pending - counts.bytes_read)
 
 
+def sensor_status(spark: SparkSession, state_path: str) -> DataFrame:
+    """What a follower's last run knew of each sensor. It reads only the state, and may be asked while that runs.
+
+    * ``files`` in view, and when the newest was ``last_written``, which shows a silent sensor;
+    * ``waiting_bytes`` of lines that lack their line feed so far;
+    * ``cut_bytes`` of such lines in the remembered files that have gone, which no run will take;
+    * ``damaged_archives`` whose lines cannot be taken, and the name of the ``first_damaged`` one.
+    """
+    if not files.exists(spark, f"{state_path}/positions"):
+        raise FileNotFoundError(f"no follower keeps its state in {state_path}")
+    remembered = JobMemory(spark, f"{state_path}/positions", _POSITIONS).rows()
+    is_log, in_view, unfinished = F.col("file_no") > 0, F.isnotnull("name"), F.col("size") - F.col("end")
+    return (
+        last_per_key(remembered, ["sensor", "file_no"], ["run_no"])
+        .groupBy("sensor")
+        .agg(
+            F.count_if(is_log & in_view).alias("files"),
+            F.timestamp_micros(F.max(F.when(is_log, F.expr("modified_ns DIV 1000")))).alias("last_written"),
+            F.sum(F.when(in_view, unfinished).otherwise(0)).alias("waiting_bytes"),
+            F.sum(F.when(~in_view, unfinished).otherwise(0)).alias("cut_bytes"),
+            F.count("damaged_ns").alias("damaged_archives"),
+            F.min(F.when(~is_log, F.col("name"))).alias("first_damaged"),
+        )
+    )
+
+
 def _worth_remembering(positions: DataFrame, run_no: int) -> DataFrame:
     """The latest position of each file, unless it has long gone. A sensor's last file stays, so no number is reused."""
     latest = last_per_key(positions, ["sensor", "file_no"], ["run_no"])

@@ -6,9 +6,11 @@ import bz2
 import gzip
 import lzma
 import sys
+import zipfile
 import zlib
 from functools import partial
 from os.path import splitext
+from typing import IO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -21,7 +23,9 @@ _UNPACKERS = {
     ".xz": lzma.open,
     ".zst": partial(pa.CompressedInputStream, compression="zstd"),
 }
-_WINDOW_BYTES = 2**20
+_ZIP, _WINDOW_BYTES = ".zip", 2**20
+# An encrypted zip file, or one of an unknown method, raises a RuntimeError.
+_DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zlib.error, lzma.LZMAError, zipfile.BadZipFile)
 
 
 class DamagedArchive(OSError):
@@ -29,7 +33,17 @@ class DamagedArchive(OSError):
 
 
 def is_archive(name: str) -> bool:
-    return splitext(name)[1] in _UNPACKERS
+    return splitext(name)[1] in (*_UNPACKERS, _ZIP)
+
+
+def _unpacked(name: str, packed: pa.NativeFile) -> IO[bytes] | pa.NativeFile:
+    if not name.endswith(_ZIP):
+        return _UNPACKERS[splitext(name)[1]](packed.get_stream(0, packed.size()))
+    bundle = zipfile.ZipFile(packed)
+    members = [member for member in bundle.infolist() if not member.is_dir()]
+    if len(members) != 1:
+        raise zipfile.BadZipFile(f"a rotation is one file, not {len(members)}")
+    return bundle.open(members[0])
 
 
 class Archive:
@@ -57,11 +71,12 @@ class Archive:
         return bytes(self._window[offset - self._start : offset - self._start + length])
 
     def _rewind(self) -> None:
-        self._stream = _UNPACKERS[splitext(self._name)[1]](self._packed.get_stream(0, self._packed.size()))
-        self._window, self._start = bytearray(), 0
+        self._stream, self._window, self._start = None, bytearray(), 0
 
     def _next_block(self) -> bytes:
         try:
+            if self._stream is None:
+                self._stream = _unpacked(self._name, self._packed)
             return self._stream.read(_WINDOW_BYTES)
-        except (OSError, EOFError, zlib.error, lzma.LZMAError) as error:
+        except _DAMAGE as error:
             raise DamagedArchive(f"{self._name}: {error}") from error

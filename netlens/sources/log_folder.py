@@ -26,6 +26,8 @@ from netlens.sources.log_archive import Archive, DamagedArchive, is_archive
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COPY_TIME = timedelta(minutes=10)
+# A failing read looks like damage, so even an archive that has not changed is tried again now and then.
+RETRY_TIME = timedelta(hours=1)
 
 _FINGERPRINT_BYTES, _BLOCK_BYTES = 1024, 2**16
 
@@ -37,6 +39,8 @@ class LogFile(NamedTuple):
 
     ``name`` is none once the file has gone. The ``fingerprint`` is that of its first ``size`` bytes. For a compressed
     file these all refer to its content, and ``packed_size`` is what it takes in storage.
+
+    An archive that could not be unpacked at ``damaged_ns`` is noted under a negative number, and has no lines.
     """
 
     sensor: str
@@ -48,6 +52,7 @@ class LogFile(NamedTuple):
     start: int = 0
     end: int = 0
     packed_size: int | None = None
+    damaged_ns: int | None = None
 
 
 class LogFolder:
@@ -74,9 +79,12 @@ class LogFolder:
 
         A name says nothing after a rotation, so a file continues the known one whose content it starts with. Where
         that leaves a choice, older files choose first and take the one of which most is known. An archive waits until
-        it is whole, and is not unpacked again when it is renamed.
+        it is whole, and is not unpacked again when it is renamed. Meanwhile it is noted as damaged, and tried again
+        only once it changes or ``RETRY_TIME`` has passed.
         """
         listed = {(entry.base_name, entry.size, entry.mtime_ns) for entry in self._entries(sensor)}
+        damage = _DamageNotes(sensor, [file for file in known if file.damaged_ns], listed)
+        known, listed = [file for file in known if file.file_no > 0], listed - damage.waiting
         names, stamps = {file.name for file in known}, set(map(_stamp, known))
         listed -= {stamp for stamp in listed - stamps if self._is_fresh_copy(sensor, stamp, listed)}
         # An empty file that has gone would be taken for the beginning of any other.
@@ -91,7 +99,8 @@ class LogFolder:
                 unclaimed.remove(before)
                 yield before._replace(name=name, start=before.end)
                 continue
-            with suppress(FileNotFoundError, DamagedArchive), self._open(sensor, name) as content:
+            noting_damage = damage.noting(name, size, modified_ns)
+            with suppress(FileNotFoundError), noting_damage, self._open(sensor, name) as content:
                 length = content.size()
                 continued = (file for file in unclaimed if file.size <= length and _starts_with(content, file))
                 if before := next(continued, None):
@@ -99,6 +108,7 @@ class LogFolder:
                 grown = _measured(content, before or LogFile(sensor, next(numbers)))
                 yield grown._replace(name=name, modified_ns=modified_ns, packed_size=packed_size)
         yield from (file._replace(name=None, start=file.end) for file in unclaimed if file.name)
+        yield from damage.changes()
 
     def lines(self, file: LogFile, first: int, beyond: int, step: int) -> Iterator[tuple[list[int], list[bytes]]]:
         """The offsets and bytes of the new lines that begin from byte ``first`` up to ``beyond``, ``step`` at a time.
@@ -121,7 +131,7 @@ class LogFolder:
 
     def _is_fresh_copy(self, sensor: str, stamp: tuple[str, int, int], listed: set[tuple[str, int, int]]) -> bool:
         name, size, modified_ns = stamp
-        if not size or abs(time.time_ns() - modified_ns) >= self._copy_time.total_seconds() * 1e9:
+        if not size or not _is_recent(modified_ns, self._copy_time):
             return False
         for other, other_size, _ in listed:
             if len(other) < len(name) and other_size >= size and not is_archive(other) and not is_archive(name):
@@ -148,7 +158,7 @@ class LogFolder:
         return (entry for name, entry in logs.items() if not (is_archive(name) and splitext(name)[0] in logs))
 
     def _is_log(self, name: str) -> bool:
-        return fnmatchcase(name, self._pattern) and not name.startswith(".") and not name.endswith(".zip")
+        return fnmatchcase(name, self._pattern) and not name.startswith(".")
 
     @contextmanager
     def _open(self, sensor: str, name: str) -> Iterator[_Content]:
@@ -156,6 +166,33 @@ class LogFolder:
             yield Archive(name, stored) if is_archive(name) else stored
 
 
+class _DamageNotes:
+    """One run's update of a sensor's notes on damaged archives. Those ``waiting`` are not due for another try."""
+
+    def __init__(self, sensor: str, noted: list[LogFile], listed: set[tuple[str, int, int]]) -> None:
+        unchanged = (note for note in noted if _stamp(note) in listed)
+        standing = {note.file_no for note in unchanged if _is_recent(note.damaged_ns, RETRY_TIME)}
+        self.waiting = {_stamp(note) for note in noted if note.file_no in standing}
+        self._blanks = (LogFile(sensor, number) for number in count(-1, -1) if number not in standing)
+        self._changes = {note.file_no: LogFile(sensor, note.file_no) for note in noted if note.file_no not in standing}
+
+    @contextmanager
+    def noting(self, name: str, size: int, modified_ns: int) -> Iterator[None]:
+        try:
+            yield
+        except DamagedArchive:
+            note = next(self._blanks)._replace(name=name, packed_size=size, modified_ns=modified_ns)
+            self._changes[note.file_no] = note._replace(damaged_ns=time.time_ns())
+
+    def changes(self) -> list[LogFile]:
+        """The new notes, and blanks in place of those that no longer hold."""
+        return list(self._changes.values())
+
+
+def _is_recent(time_ns: int, span: timedelta) -> bool:
+    return abs(time.time_ns() - time_ns) < span.total_seconds() * 1e9
+
+
 def _stamp(file: LogFile) -> tuple[str | None, int, int]:
     return file.name, file.packed_size or file.size, file.modified_ns
 

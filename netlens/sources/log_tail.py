@@ -29,6 +29,7 @@ LOG_FILES = record(
     start=LONG,
     end=LONG,
     packed_size=LONG,
+    damaged_ns=LONG,
 )
 SPLIT_BYTES = 16 * 2**20
 

@@ -2,8 +2,10 @@
 
 import bz2
 import gzip
+import io
 import lzma
 import os
+import zipfile
 from collections import Counter
 from datetime import timedelta
 from functools import partial
@@ -13,21 +15,33 @@ from threading import Event
 import pyarrow as pa
 import pytest
 
+from netlens.cli import main
 from netlens.jobs import log_follow
-from netlens.jobs.log_follow import FOLLOWED_EVENTS, FollowReport, FollowSettings, LogFollower
-from netlens.sources import log_archive, memory
+from netlens.jobs.log_follow import FOLLOWED_EVENTS, FollowReport, FollowSettings, LogFollower, sensor_status
+from netlens.sources import log_archive, log_folder, memory
 from netlens.sources.index import Index
 from netlens.sources.log_folder import LogFolder
 from netlens.sources.memory import JobMemory
+from tests.plain import EPOCH
 from tests.support import bag, data_files
 from tests.test_event_ingest import alert
 
+
+def zipped(*contents):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for number, content in enumerate(contents):
+            bundle.writestr(f"logs/{number}.json", content)
+    return packed.getvalue()
+
+
 LIVE = "events.json"
 PACKERS = {
     ".gz": gzip.compress,
     ".bz2": bz2.compress,
     ".xz": lzma.compress,
     ".zst": partial(pa.compress, codec="zstd", asbytes=True),
+    ".zip": zipped,
 }
 
 
@@ -157,6 +171,43 @@ def test_an_archive_waits_until_it_is_whole_and_is_not_unpacked_for_a_new_name(t
     assert len(reader.run()) == 2 and reader.known[2].name == f"{LIVE}.2{suffix}"
 
 
+@pytest.mark.parametrize("packed", [b"", b"not packed", zipped(), zipped(b"one\n", b"two\n")], ids=len)
+def test_a_damaged_archive_is_noted_and_tried_again_only_after_a_while(tmp_path, monkeypatch, packed):
+    def noted():
+        return {file.name: file.damaged_ns for file in reader.known.values() if file.damaged_ns}
+
+    sensor, reader = Sensor(tmp_path), Reader(tmp_path)
+    for name in ("1.zip", "2.zip"):
+        (sensor.folder / name).write_bytes(packed)
+    assert reader.run() == [] and (first := noted()).keys() == {"1.zip", "2.zip"}
+    (sensor.folder / "1.zip").rename(sensor.folder / "3.zip")
+    assert reader.run() == [] and noted().keys() == {"2.zip", "3.zip"} and noted()["2.zip"] == first["2.zip"]
+
+    monkeypatch.setattr(log_folder, "RETRY_TIME", timedelta(0))
+    (sensor.folder / "3.zip").write_bytes(zipped(b"mended\n"))
+    assert reader.run() == [(2, 0, b"mended")] and noted().keys() == {"2.zip"} and noted()["2.zip"] > first["2.zip"]
+
+
+def test_the_status_shows_damaged_archives_and_unfinished_lines(spark, tmp_path):
+    troubled, sound = Sensor(tmp_path / "logs"), Sensor(tmp_path / "logs", "b")
+    troubled.write("cut")
+    troubled.rotate()
+    troubled.write("waits")
+    (troubled.folder / "old.gz").write_bytes(gzip.compress(b"one\n")[:-3])
+    job = follower(spark, tmp_path)
+    assert job.run() == FollowReport(damaged_archives=1)
+    (troubled.folder / f"{LIVE}.1").unlink()
+    assert job.run() == FollowReport()
+
+    main(["log-status", "--state", job.settings.state_path, "--out", str(tmp_path / "status")])
+    assert bag(spark.read.parquet(str(tmp_path / "status"))) == {
+        ("a", 1, EPOCH + timedelta(seconds=troubled.clock), 5, 3, 1, "old.gz"): 1,
+        ("b", 1, EPOCH + timedelta(seconds=sound.clock), 0, 0, 0, None): 1,
+    }
+    with pytest.raises(FileNotFoundError):
+        sensor_status(spark, str(tmp_path / "elsewhere"))
+
+
 def test_a_file_that_is_truncated_while_it_is_read_is_finished_from_its_copy(tmp_path):
     sensor, folder = Sensor(tmp_path), LogFolder(tmp_path.as_uri())
     sensor.write("one\ntwo\n")
@@ -258,7 +309,7 @@ def test_logs_that_are_compressed_before_or_during_a_run_lose_no_line(spark, tmp
         sensor.rotate_and_compress(suffix)
     job = follower(spark, tmp_path, split_bytes=300)
     report = job.run()
-    assert (report.processed, report.bytes_read, report.bytes_lost) == (45, sum(map(len, sensor.written)), 0)
+    assert (report.processed, report.bytes_read, report.bytes_lost) == (54, sum(map(len, sensor.written)), 0)
     assert_each_line_taken_once(job, sensor)
 
 
