@@ -80,11 +80,12 @@ def _stream_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
     MAX_LEAD,
     required("--late", "index for the samples that come too late"),
     option("--settling-time", "minutes to wait for a slot's samples", type=minutes, default=metric_sync.SETTLING_TIME),
+    option("--catch-up", "further minutes in which late samples may complete a minute", type=minutes, default="0"),
 )
 def _stream_settled_metrics(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append each minute to the metric index once, when it has settled."""
-    history, options = stream_table(spark, args.arrivals, "mon_history"), (args.settling_time, args.keep_partial_rows)
-    monitored = _monitored(spark, args)
+    history, monitored = stream_table(spark, args.arrivals, "mon_history"), _monitored(spark, args)
+    options = args.settling_time, args.keep_partial_rows, args.catch_up
     return stream_settled_minutes(history, monitored, args.index, args.late, stream_settings(args), *options)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from netlens.functions.times import TimeRange
 from netlens.jobs.metric_load import load_metric_files, read_metric_batches
-from netlens.jobs.metric_sync import MonitoredHosts, backfill_metrics, sync_metrics
+from netlens.jobs.metric_sync import PERIOD, MonitoredHosts, backfill_metrics, sync_metrics
 from netlens.operators import metrics
 from netlens.operators.inventory import resolve_hosts
 from netlens.operators.metrics import METRIC_INDEX, METRIC_NAMES, SampleCleaner
@@ -118,11 +118,31 @@ def metric_settled_minutes(
     The batches end at ``batch_ends``, and clocks divisible by ``delayed_one_in`` come one batch late, which shows what
     slow pollers cost against ``metric_stream_sync``. Each row has the ``batch_no`` that settled it.
     """
+    return _stream_with_delays(spark, data_dir, batch_ends, delayed_one_in, catch_up=timedelta(0))
+
+
+def metric_caught_up_minutes(
+    spark: SparkSession,
+    data_dir: str,
+    batch_ends: Sequence[datetime] = BATCH_ENDS,
+    delayed_one_in: int = 7,
+    catch_up: timedelta = PERIOD,
+) -> DataFrame:
+    """The minutes of ``metric_settled_minutes``, and those that delayed samples complete within another half hour.
+
+    Each is still written once, and has the ``batch_no`` that first found it both settled and complete.
+    """
+    return _stream_with_delays(spark, data_dir, batch_ends, delayed_one_in, catch_up)
+
+
+def _stream_with_delays(
+    spark: SparkSession, data_dir: str, batch_ends: Sequence[datetime], delayed_one_in: int, catch_up: timedelta
+) -> DataFrame:
     folder, history, clock = new_folder(spark, "settled-metrics"), _history(spark, data_dir), F.col("clock")
     delay = (clock % delayed_one_in == 0).cast("int")
     batch = sum(((clock >= end.timestamp()).cast("int") for end in batch_ends), delay)
     paths = {"index_path": f"{folder}/index", "late_path": f"{folder}/late"}
-    start = partial(stream_settled_minutes, monitored=_monitored(spark, data_dir), **paths)
+    start = partial(stream_settled_minutes, monitored=_monitored(spark, data_dir), catch_up=catch_up, **paths)
     replay(spark, "mon_history", (history.where(batch == number) for number in range(len(batch_ends) + 2)), start)
     return settled_index(spark, paths["index_path"]).read()
 

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from netlens.jobs.metric_sync import SETTLING_TIME, MonitoredHosts
 from netlens.operators import metrics
+from netlens.operators.lookup import Lookup
 from netlens.schemas import DOUBLE, INT, LONG, TEXT, TIME, extended, record
 from netlens.sources.index import Index
 from netlens.sources.memory import JobMemory
@@ -42,6 +43,7 @@ def stream_settled_minutes(
     settings: StreamSettings,
     settling_time: timedelta = SETTLING_TIME,
     keep_partial_rows: bool = False,
+    catch_up: timedelta = timedelta(0),
 ) -> StreamingQuery:
     """Append each minute to the index once its slot lies ``settling_time`` or more behind the newest sample.
 
@@ -49,22 +51,32 @@ def stream_settled_minutes(
     minute has the nearest samples received by then, is left out if it lacks a metric unless ``keep_partial_rows``, and
     never changes. A later sample still serves its other minute if that is open, and otherwise goes to ``late_path``.
 
+    With ``catch_up``, a minute that lacks a metric when it settles stays open for that much longer, and is appended by
+    the first batch that completes it. So a slow poller delays only its own hosts' minutes. Partial rows are written
+    when that time is over. Of the minutes written meanwhile only host and slot are remembered.
+
     Spark's own watermark would close a minute one batch later and drop late samples unseen. So the stream keeps its
     limit itself, together with the best sample so far of each host, metric and open minute.
     """
-    if settling_time < timedelta(0) or settling_time.microseconds:
-        raise ValueError("the settling time is a number of whole seconds")
+    if any(span < timedelta(0) or span.microseconds for span in (settling_time, catch_up)):
+        raise ValueError("the times to settle and to catch up are numbers of whole seconds")
     spark = history.sparkSession
     index, late = settled_index(spark, index_path, monitored.cleaner.names), late_sample_index(spark, late_path)
-    memory = settings.memory(spark, extended(_SAMPLES, slot=TIME))
-    settler = _Settler(monitored, int(settling_time.total_seconds()), keep_partial_rows, index, late, memory, settings)
+    # A longer catch-up on resuming would reopen minutes that are written and forgotten.
+    fixed = {"catch_up": str(catch_up)} if catch_up else {}
+    memory = settings.memory(spark, extended(_SAMPLES, slot=TIME), **fixed)
+    seconds = (int(span.total_seconds()) for span in (settling_time, catch_up))
+    settler = _Settler(monitored, *seconds, keep_partial_rows, index, late, memory, settings)
     return settings.start_batches(history, memory, settler.handle, [index, late])
 
 
 @dataclass(frozen=True)
 class _Settler:
+    """Its memory holds samples, and a row without a metric for each minute that is written but not yet closed."""
+
     monitored: MonitoredHosts
     settling_seconds: int
+    catch_up_seconds: int
     keep_partial_rows: bool
     index: Index
     late_samples: Index
@@ -80,17 +92,50 @@ class _Settler:
 
         samples = self.monitored.cleaner.clean(history)
         if settled_before is not None or early:
-            late = samples.where(is_premature | (metrics.last_slot_of(F.col("clock")) <= settled_before))
+            late = self._flag_late(samples, settled_before).where(is_premature | F.col("late"))
             ts = F.timestamp_seconds(F.when(metrics.is_on_calendar(), F.col("clock")))
             self.late_samples.append_once(late.withColumns({"ts": ts, "batch_no": batch_no}), label)
 
         slotted = metrics.with_slots(samples.where(~is_premature))
-        offered = slotted.where(~_is_settled(settled_before)).unionByName(self.memory.rows())
-        with cached(metrics.nearest_samples(offered)) as nearest:
-            if settled_now != settled_before:
-                minutes = self._minutes(nearest.where(_is_settled(settled_now)))
-                self.index.append_once(minutes.withColumn("batch_no", batch_no), label)
-            self.memory.commit(batch_id, nearest.where(~_is_settled(settled_now)), replace=True, settled_to=settled_now)
+        offered = slotted.where(~self._is_closed(settled_before)).unionByName(self.memory.rows())
+        with cached(self._flag_due(metrics.nearest_samples(offered), settled_now)) as nearest:
+            if settled_now != settled_before or self.catch_up_seconds:
+                self.index.append_once(self._minutes(nearest.where("due")).withColumn("batch_no", batch_no), label)
+            self.memory.commit(batch_id, self._to_remember(nearest, settled_now), replace=True, settled_to=settled_now)
+
+    def _is_closed(self, settled_to: int | None) -> Column:
+        return _is_settled(None if settled_to is None else settled_to - self.catch_up_seconds)
+
+    def _flag_late(self, samples: DataFrame, settled_to: int | None) -> DataFrame:
+        """Add ``late``: whether each minute that a sample could serve is closed or written."""
+        last = metrics.last_slot_of(F.col("clock"))
+        if settled_to is None or not self.catch_up_seconds:
+            return samples.withColumn("late", last <= settled_to)
+        marks = self.memory.rows().where(F.isnull("metric")).select("hostid", F.unix_seconds("slot").alias("slot"))
+        written = Lookup(marks.withColumn("written", F.lit(True)), ["hostid", "slot"])
+        first = F.when(last == F.col("clock"), last).otherwise(F.try_subtract(last, F.lit(metrics.SLOT_SECONDS)))
+        late = F.lit(True)
+        for prefix, slot in (("first_", first), ("last_", last)):
+            samples = written.attach(samples, ["hostid", slot], prefix=prefix)
+            late &= (slot <= settled_to - self.catch_up_seconds) | F.isnotnull(f"{prefix}written")
+        return samples.withColumn("late", late)
+
+    def _flag_due(self, nearest: DataFrame, settled_to: int | None) -> DataFrame:
+        """Add whether a row's minute was ``written`` before, and whether it is ``due`` to be written now."""
+        if not self.catch_up_seconds:
+            return nearest.withColumns({"written": F.lit(False), "due": _is_settled(settled_to)})
+        minute = Window.partitionBy("hostid", "slot")
+        written = F.bool_or(F.isnull("metric")).over(minute)
+        is_complete = F.count("value").over(minute) == len(self.monitored.cleaner.names)
+        due = ~written & (self._is_closed(settled_to) | _is_settled(settled_to) & is_complete)
+        return nearest.withColumns({"written": written, "due": due})
+
+    def _to_remember(self, nearest: DataFrame, settled_to: int | None) -> DataFrame:
+        unclosed, is_out = nearest.where(~self._is_closed(settled_to)), F.col("written") | F.col("due")
+        if not self.catch_up_seconds:
+            return unclosed
+        marks = unclosed.where(is_out).select("hostid", "slot").distinct()
+        return unclosed.where(~is_out).unionByName(marks, allowMissingColumns=True)
 
     def _minutes(self, slotted: DataFrame) -> DataFrame:
         names = self.monitored.cleaner.names

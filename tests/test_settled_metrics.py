@@ -77,6 +77,26 @@ def test_a_batch_that_is_stopped_before_its_commit_stores_nothing_twice(spark, t
     assert late_sample_index(spark, host.late).read().count() == 1
 
 
+def test_late_samples_complete_a_minute_once_while_it_may_catch_up(spark, tmp_path):
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    host = Host(spark, tmp_path, catch_up=timedelta(minutes=5), keep_partial_rows=True)
+    host.report((LOAD, 30, 10), (MEMORY, 30, 10), (LOAD, 90, 20), (LOAD, 210, 30), (UNKNOWN, 285, 0))
+    assert host.minutes() == [(30, 0.1, 0.1, 1)]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(JobMemory, "commit", stop)
+        host.report((LOAD, 30, 99), (MEMORY, 30, 99), (MEMORY, 50, 40))
+    host.report((MEMORY, 89, 99), (UNKNOWN, 585, 0))
+    assert host.minutes() == [(30, 0.1, 0.1, 1), (90, 0.2, 0.4, 2), (210, 0.3, None, 3)]
+    late = late_sample_index(spark, host.late).read().select("clock", "batch_no")
+    assert bag(late) == {(START + 30, 2): 2, (START + 89, 3): 1}
+    assert host.feed.settings.memory(spark, record(slot=TIME), catch_up="0:05:00").rows().isEmpty()
+    with pytest.raises(ValueError, match="was written with the settings"):
+        Host(spark, tmp_path, catch_up=timedelta(hours=1)).report()
+
+
 def test_a_sample_from_the_future_is_set_aside_and_settles_nothing(spark, tmp_path):
     host = Host(spark, tmp_path, max_lead=timedelta(minutes=1))
     host.report((LOAD, 30, 10), (LOAD, 5 * 10**9, 99))
