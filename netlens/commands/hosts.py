@@ -21,6 +21,7 @@ from netlens.commands.options import (
     command,
     many,
     minutes,
+    moment,
     option,
     required,
     stream_settings,
@@ -30,17 +31,23 @@ from netlens.functions.times import TimeRange
 from netlens.jobs import host_poll
 from netlens.jobs.server_summaries import estimate_peers, label_servers
 from netlens.jobs.service_history import ServiceHistory
+from netlens.operators.inventory import discover_host_ips
+from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.scorecard import OVERRIDES, CheckOptions, Lookbacks
-from netlens.operators.sliding_peers import SlidingPeers
+from netlens.operators.sliding_peers import SlidingPeers, SlidingProfilePeers
 from netlens.operators.subnets import Privacy
+from netlens.sources import stored_lookups
+from netlens.sources.host_roster import HostRoster
 from netlens.sources.snapshots import SnapshotTable
 from netlens.sources.subnet_versions import SubnetVersions
 from netlens.sources.tables import read_table
 from netlens.streaming.hosts import stream_alert_levels, stream_connections
 from netlens.streaming.peer_polls import ALLOWED_LATENESS, stream_peer_polls
 from netlens.streaming.running import stream_table
+from netlens.streaming.scorecard import StreamedChecks, poll_from_streams
 
 _VERSIONS = option("--versions", "folder of the subnet lookup's versions, to follow its changes without a restart")
+_POLL_INTERVAL = option("--poll-interval", "minutes between polls", type=minutes, default=SlidingPeers.every)
 
 
 def _privacy(spark: SparkSession, args: Namespace) -> Privacy | SubnetVersions:
@@ -105,18 +112,55 @@ def _stream_connections(spark: SparkSession, args: Namespace) -> StreamingQuery:
     *STREAM,
     FILES_PER_BATCH,
     _VERSIONS,
-    option("--lookback", "minutes that a poll sees", type=minutes, default=SlidingPeers.lookback),
-    option("--poll-interval", "minutes between polls", type=minutes, default=SlidingPeers.every),
+    option("--roster", "folder of the published host lists, to follow them in place of --ips or the monitored hosts"),
+    switch("--by-profile", "count each server's peers inside and outside the traffic profiles, not by direction"),
+    option("--lookback", "minutes that a poll sees: 30, or 60 by profile", type=minutes),
+    _POLL_INTERVAL,
     option("--lateness", "minutes by which a flow may lag and still count", type=minutes, default=ALLOWED_LATENESS),
     MAX_LEAD,
 )
 def _stream_peer_polls(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep every host's sliding counts of distinct peers current at each poll."""
     flows = stream_table(spark, args.arrivals, "flows", args.files_per_batch)
-    hosts, polls = host_poll.hosts_to_check(spark, args.data, args.ips), SlidingPeers(args.lookback, args.poll_interval)
+    hosts = HostRoster(spark, args.roster) if args.roster else host_poll.hosts_to_check(spark, args.data, args.ips)
+    times = {"every": args.poll_interval} | ({} if args.lookback is None else {"lookback": args.lookback})
+    if args.by_profile:
+        profiles = stored_lookups.traffic_profiles(read_table(spark, args.data, "lookup_rows"))
+        polls = SlidingProfilePeers(**times, profiles=ProfileMatcher(profiles))
+    else:
+        polls = SlidingPeers(**times)
     return stream_peer_polls(flows, _privacy(spark, args), hosts, args.out, stream_settings(args), polls, args.lateness)
 
 
+@command(
+    "publish-hosts",
+    DATA,
+    required("--roster", "folder of the published host lists"),
+    option("--valid-from", "ISO time ahead of all flows so far; not needed for the first list", type=moment),
+)
+def _publish_hosts(spark: SparkSession, args: Namespace) -> None:
+    """Publish the monitored addresses as a new host list, which running peer polls take up."""
+    monitored = discover_host_ips(read_table(spark, args.data, "mon_hosts"))
+    HostRoster(spark, args.roster).publish(monitored, args.valid_from)
+
+
+@command(
+    "poll-streams",
+    DATA,
+    OUT,
+    NOW,
+    IPS,
+    required("--service-history", "index of port summaries that stream-services keeps"),
+    required("--connections", "output of stream-peer-polls"),
+    required("--profiles", "output of stream-peer-polls --by-profile"),
+    _POLL_INTERVAL,
+)
+def _poll_streams(spark: SparkSession, args: Namespace) -> None:
+    """Store all check items of every host from what the flow streams keep, without reading a flow."""
+    streamed = StreamedChecks(args.service_history, args.connections, args.profiles, args.poll_interval)
+    poll_from_streams(spark, args.data, streamed, args.out, args.now, args.ips)
+
+
 @command("label-servers", DATA, OUT, required("--model", "file with the roles; they are learned if it is absent"))
 def _label_servers(spark: SparkSession, args: Namespace) -> None:
     """Give every server a role by the mix of ports that it serves."""

@@ -73,7 +73,11 @@ def poll_hosts(
         Privacy(read_table(spark, data_dir, "subnet_lookup")),
         _service_flows(spark, data_dir, poll, service_history),
     )
+    return store_items(spark, items, items_path, now)
 
+
+def store_items(spark: SparkSession, items: DataFrame, items_path: str, now: datetime) -> DataFrame:
+    """Add those ``items`` of the poll at ``now`` that are not stored yet, and return all that then are."""
     table = Ledger(spark, items_path, POLLED_ITEMS, ["poll_time", "host_ip", "item"], folders_by=["poll_day"])
     day = now.astimezone(UTC).date()
     this_poll = (F.col("poll_day") == day) & (F.col("poll_time") == now)

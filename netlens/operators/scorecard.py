@@ -105,18 +105,24 @@ class Poll:
 
         The service check looks back furthest, and can be given ``service_flows`` of its own, such as summarised ones.
         """
-        served, hosts = self._seen(flows if service_flows is None else service_flows, "services")
+        profiled, hosts = self._seen(flows, "profiles")
+        peers = checks.profile_peer_counts(profiled, profiles, privacy, hosts)
+        connected, hosts = self._seen(flows, "connections")
+        counts = peers, checks.connection_counts(connected, privacy, hosts)
+        return self.items_with(counts, alerts, flows if service_flows is None else service_flows, applications)
+
+    def items_with(
+        self, counts: Iterable[DataFrame], alerts: DataFrame, service_flows: DataFrame, applications: DataFrame
+    ) -> DataFrame:
+        """The alert and service items, and one for each column of ``counts``: tables of at most one row per host."""
+        served, hosts = self._seen(service_flows, "services")
         served, hosts = self._unless(served, hosts, "ephemeral_ports", traffic.is_service())
         services = checks.service_lists(served, applications, hosts)
         listed = _Items(
             _stack(services, _described(F.lit(SERVICES), F.col(SERVICES), F.col("message"))),
             _described(F.lit(SERVICES), F.lit(0), F.lit(checks.NO_SERVICES)),
         )
-        profiled, hosts = self._seen(flows, "profiles")
-        peers = _counted(checks.profile_peer_counts(profiled, profiles, privacy, hosts))
-        connected, hosts = self._seen(flows, "connections")
-        connections = _counted(checks.connection_counts(connected, privacy, hosts))
-        return self._complete([*self._alert_checks(alerts), listed, peers, connections])
+        return self._complete([*self._alert_checks(alerts), listed, *map(_counted, counts)])
 
     def _alert_checks(self, alerts: DataFrame) -> list[_Items]:
         recent, hosts = self._seen(alerts, "alerts")

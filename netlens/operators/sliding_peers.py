@@ -7,26 +7,38 @@ sighting raises them at just those polls at which no other sighting of the same
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
+from itertools import product
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from netlens.functions.text import is_filled
 from netlens.functions.times import TimeRange, micros
 from netlens.operators import checks
 from netlens.operators.lookup import Lookup
+from netlens.operators.profiles import CONVERSATION, ProfileMatcher
+from netlens.operators.subnets import Privacy
 from netlens.schemas import BOOLEAN, LONG, TEXT, record
 
 SIGHTINGS = record(host_ip=TEXT, outbound=BOOLEAN, peer=TEXT, poll=LONG)
+PROFILE_SIGHTINGS = record(host_ip=TEXT, role=TEXT, peer=TEXT, poll=LONG)
 
-_CONTACT = ("host_ip", "outbound", "peer")
+_ROLES = tuple(map("_".join, product(("matched", "unmatched"), ("client", "server"))))
 
 
 @dataclass(frozen=True)
 class SlidingPeers:
-    """Polls at each multiple of ``every`` that see the ``lookback`` before them, its start included."""
+    """Polls at each multiple of ``every`` that see the ``lookback`` before them, its start included.
+
+    They count the peers that a host contacted and was contacted by. A subclass may sight and count other peers.
+    """
+
+    schema: ClassVar[StructType] = SIGHTINGS
+    counts: ClassVar[tuple[str, ...]] = checks.CONNECTION_COUNTS
 
     lookback: timedelta = checks.CONNECTION_LOOKBACK
     every: timedelta = checks.POLL_INTERVAL
@@ -49,7 +61,11 @@ class SlidingPeers:
     def sightings(self, flows: DataFrame, hosts: Lookup) -> DataFrame:
         """The distinct ``SIGHTINGS`` in these flows. Each task merges its own first, so a busy pair costs no more."""
         peers = checks.distinct_peers(checks.in_fixed_windows(flows, self.every), hosts).where(is_filled("peer"))
-        return peers.select(*_CONTACT, F.expr(f"unix_micros(window_end) DIV {micros(self.every):d}").alias("poll"))
+        return self._numbered(peers)
+
+    def count(self, peers: DataFrame, privacy: Privacy) -> DataFrame:
+        """The ``counts`` per host and poll of rows from ``newly_in_view``."""
+        return checks.count_peers(peers, privacy)
 
     def newly_in_view(self, sightings: DataFrame, known: DataFrame) -> DataFrame:
         """Each peer at every poll, as ``window_end``, that sees it in ``sightings`` but not in the ``known`` ones.
@@ -58,8 +74,9 @@ class SlidingPeers:
         its row of zeros even if no further flow of it ever arrives.
         """
         both = sightings.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
-        in_order = Window.partitionBy(*_CONTACT).orderBy("poll", F.desc("known"))
-        backwards = Window.partitionBy(*_CONTACT).orderBy(F.desc("poll"))
+        contact = [name for name in self.schema.names if name != "poll"]
+        in_order = Window.partitionBy(*contact).orderBy("poll", F.desc("known"))
+        backwards = Window.partitionBy(*contact).orderBy(F.desc("poll"))
         next_known = F.min(F.when(F.col("known"), F.col("poll"))).over(backwards)
         stretch = {
             "first": F.greatest("poll", F.lag("poll").over(in_order) + self.polls_in_view),
@@ -67,8 +84,44 @@ class SlidingPeers:
         }
         gains = both.withColumns(stretch).where(F.col("first") < F.col("beyond"))
         return gains.withColumn("poll", F.explode(F.sequence("first", "beyond"))).select(
-            "host_ip",
+            *(name for name in contact if name != "peer"),
             F.timestamp_micros(F.col("poll") * micros(self.every)).alias("window_end"),
-            "outbound",
             F.when(F.col("poll") < F.col("beyond"), F.col("peer")).otherwise("").alias("peer"),
         )
+
+    def _numbered(self, peers: DataFrame) -> DataFrame:
+        poll = F.expr(f"unix_micros(window_end) DIV {micros(self.every):d}")
+        return peers.withColumn("poll", poll).select(*self.schema.names)
+
+
+@dataclass(frozen=True)
+class SlidingProfilePeers(SlidingPeers):
+    """Polls of the eight counts of ``checks.profile_peer_counts``, for each host as a server.
+
+    A flow sights its client and its server, each in the ``role`` of a matched or an unmatched one. The server is the
+    host itself, so its counts come out as 0 or 1 by the same rule as the clients'.
+    """
+
+    schema: ClassVar[StructType] = PROFILE_SIGHTINGS
+    counts: ClassVar[tuple[str, ...]] = tuple(map("_".join, product(_ROLES, ("public", "private"))))
+
+    lookback: timedelta = checks.PROFILE_LOOKBACK
+    profiles: ProfileMatcher = field(kw_only=True)
+
+    def sightings(self, flows: DataFrame, hosts: Lookup) -> DataFrame:
+        """The distinct ``PROFILE_SIGHTINGS``. A conversation is matched once per interval, however busy it is."""
+        in_intervals = checks.in_fixed_windows(flows, self.every)
+        served = hosts.distinct_matching(in_intervals, [checks.SERVER], ["window_end", *CONVERSATION])
+        ends = self.profiles.flag_allowed(served).withColumn("side", F.explode(F.lit(["client", "server"])))
+        seen = {
+            "host_ip": F.col(checks.SERVER),
+            "role": F.concat_ws("_", F.when(F.col("allowed"), "matched").otherwise("unmatched"), "side"),
+            "peer": F.when(F.col("side") == "client", F.col(checks.CLIENT)).otherwise(F.col(checks.SERVER)),
+        }
+        return self._numbered(ends.withColumns(seen).where(is_filled("peer"))).distinct()
+
+    def count(self, peers: DataFrame, privacy: Privacy) -> DataFrame:
+        scope = F.when(F.col("private"), "private").otherwise("public")
+        item = F.when(is_filled("peer"), F.concat_ws("_", "role", scope))
+        polls = privacy.flag(peers, "peer").withColumn("item", item).groupBy(*checks.HOST_WINDOW)
+        return polls.agg(*(F.count_if(F.col("item") == name).alias(name) for name in self.counts))

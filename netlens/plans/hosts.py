@@ -17,6 +17,7 @@ from netlens.operators import checks, events, triggers
 from netlens.operators.profiles import ProfileMatcher
 from netlens.operators.scorecard import OVERRIDES, CheckOptions
 from netlens.operators.sets import literal_table
+from netlens.operators.sliding_peers import SlidingProfilePeers
 from netlens.operators.subnets import Privacy
 from netlens.plans import AS_OF
 from netlens.sources import check_replies, stored_lookups
@@ -25,6 +26,7 @@ from netlens.streaming import hosts as live
 from netlens.streaming.flows import stream_service_history
 from netlens.streaming.peer_polls import peer_poll_table, stream_peer_polls
 from netlens.streaming.replay import deliveries, replay_table
+from netlens.streaming.scorecard import StreamedChecks, poll_from_streams
 from netlens.workspace import new_folder, write_through
 
 EXTRA_ALERTS = ('Beacon-like "heartbeat" & retry',)
@@ -42,6 +44,10 @@ def _privacy(spark: SparkSession, data_dir: str) -> Privacy:
     return Privacy(read_table(spark, data_dir, "subnet_lookup"))
 
 
+def _profiles(spark: SparkSession, data_dir: str) -> ProfileMatcher:
+    return ProfileMatcher(stored_lookups.traffic_profiles(read_table(spark, data_dir, "lookup_rows")))
+
+
 def _alerts_by_quarter_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.in_fixed_windows(read_table(spark, data_dir, "alerts"), checks.ALERT_LOOKBACK)
 
@@ -121,8 +127,7 @@ def host_active_services(spark: SparkSession, data_dir: str, now: datetime = AS_
 
 def host_profile_peer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's public and private peers inside and outside the traffic profiles, per hour."""
-    profiles = ProfileMatcher(stored_lookups.traffic_profiles(read_table(spark, data_dir, "lookup_rows")))
-    flows = _flows_by(spark, data_dir, checks.PROFILE_LOOKBACK)
+    profiles, flows = _profiles(spark, data_dir), _flows_by(spark, data_dir, checks.PROFILE_LOOKBACK)
     return checks.profile_peer_counts(flows, profiles, _privacy(spark, data_dir), hosts_to_check(spark, data_dir))
 
 
@@ -185,6 +190,31 @@ def host_stream_peer_polls(spark: SparkSession, data_dir: str, batches: int = 3)
     return peer_poll_table(spark, path).read()
 
 
+def host_stream_profile_polls(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Each host's peers inside and outside the traffic profiles over the trailing hour, at every five-minute poll.
+
+    The eight counts are kept current from a stream, and a row of zeros ends each active stretch.
+    """
+    path, polls = new_folder(spark, "profile-polls"), SlidingProfilePeers(profiles=_profiles(spark, data_dir))
+    privacy, hosts = _privacy(spark, data_dir), hosts_to_check(spark, data_dir)
+    start = partial(stream_peer_polls, privacy=privacy, hosts=hosts, path=path, polls=polls)
+    replay_table(spark, data_dir, "flows", F.unix_seconds("ts"), start, batches)
+    return peer_poll_table(spark, path).read()
+
+
+def host_streamed_scorecard(spark: SparkSession, data_dir: str, now: datetime = AS_OF, batches: int = 1) -> DataFrame:
+    """Stream the flows into port summaries and sliding peer counts, then poll all 33 items without reading a flow."""
+    streamed = StreamedChecks(*(new_folder(spark, name) for name in ("service-history", "peer-polls", "profile-polls")))
+    peers = partial(stream_peer_polls, privacy=_privacy(spark, data_dir), hosts=hosts_to_check(spark, data_dir))
+    for start in (
+        partial(stream_service_history, history=ServiceHistory.create(spark, streamed.services_path)),
+        partial(peers, path=streamed.connections_path),
+        partial(peers, path=streamed.profiles_path, polls=SlidingProfilePeers(profiles=_profiles(spark, data_dir))),
+    ):
+        replay_table(spark, data_dir, "flows", F.unix_seconds("ts"), start, batches)
+    return poll_from_streams(spark, data_dir, streamed, new_folder(spark, "host-items"), now)
+
+
 def host_service_changes(spark: SparkSession, data_dir: str, now: datetime = AS_OF, batches: int = 3) -> DataFrame:
     """The ports that enter and leave each host's seven-day list at every poll so far, from streamed summaries."""
     history = ServiceHistory.create(spark, new_folder(spark, "service-history"))

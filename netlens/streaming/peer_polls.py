@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from netlens.functions.columns import or_else
 from netlens.functions.times import micros
-from netlens.operators.checks import CONNECTION_COUNTS, count_peers
 from netlens.operators.lookup import Lookup
-from netlens.operators.sliding_peers import SIGHTINGS, SlidingPeers
+from netlens.operators.sliding_peers import SlidingPeers
 from netlens.operators.subnets import Privacy
 from netlens.schemas import FLOWS, LONG, TEXT, TIME, record
+from netlens.sources.host_roster import HostRoster, current_hosts
 from netlens.sources.index import Index
 from netlens.sources.memory import JobMemory
 from netlens.sources.subnet_versions import SubnetVersions, privacy_during
@@ -24,8 +24,6 @@ from netlens.workspace import cached
 
 ALLOWED_LATENESS = timedelta(hours=6)
 
-_POLLS = record(host_ip=TEXT, poll_time=TIME, **dict.fromkeys(CONNECTION_COUNTS, LONG))
-
 
 def peer_poll_table(spark: SparkSession, path: str) -> LiveTable:
     """The counts per host and poll that ``stream_peer_polls`` keeps."""
@@ -40,13 +38,13 @@ def late_flow_index(spark: SparkSession, path: str) -> Index:
 def stream_peer_polls(
     flows: DataFrame,
     privacy: Privacy | SubnetVersions,
-    hosts: Lookup,
+    hosts: Lookup | HostRoster,
     path: str,
     settings: StreamSettings,
     polls: SlidingPeers = SlidingPeers(),
     lateness: timedelta = ALLOWED_LATENESS,
 ) -> StreamingQuery:
-    """Keep the exact counts of each host's private and public peers, in both directions, current for all ``polls``.
+    """Keep the exact counts of each host's private and public peers current for all ``polls``, by direction or profile.
 
     A host has a row at each poll that sees a peer, and a row of zeros at the next. Rows are written ahead for all
     polls that will see the flows so far, so a quiet host's counts fall by themselves, even while the stream stands.
@@ -55,13 +53,16 @@ def stream_peer_polls(
     final, and the peers that only they can see are forgotten. Given versions of the subnet lookup, each poll takes
     its ``privacy`` from the one valid at its time; publish them a lookback ahead, since rows are written ahead.
     A flow from the future, by the settings' ``max_lead``, is set aside too and makes no other flow late.
+
+    Given a roster as ``hosts``, a flow counts for the hosts listed at its time, and a new list needs no restart. The
+    counts of a host that leaves the list fall to zero like those of a quiet one.
     """
     if lateness < timedelta(0):
         raise ValueError("the allowed lateness cannot be negative")
     spark = flows.sparkSession
     table, late_flows = peer_poll_table(spark, path), late_flow_index(spark, path)
-    table.prepare(_POLLS, settings)
-    memory = settings.memory(spark, SIGHTINGS, lookback=str(polls.lookback), every=str(polls.every))
+    table.prepare(record(host_ip=TEXT, poll_time=TIME, **dict.fromkeys(polls.counts, LONG)), settings)
+    memory = settings.memory(spark, polls.schema, lookback=str(polls.lookback), every=str(polls.every))
     counter = _PeerCounter(polls, micros(lateness), privacy, hosts, table, late_flows, memory, settings)
     return settings.start_batches(flows, memory, counter.handle, [late_flows])
 
@@ -71,7 +72,7 @@ class _PeerCounter:
     polls: SlidingPeers
     lateness_us: int
     privacy: Privacy | SubnetVersions
-    hosts: Lookup
+    hosts: Lookup | HostRoster
     table: LiveTable
     late_flows: Index
     memory: JobMemory
@@ -88,7 +89,7 @@ class _PeerCounter:
         if first is None:
             self.memory.commit(batch_id)
             return
-        with cached(self.polls.sightings(flows.where(in_time), self.hosts)) as sightings:
+        with cached(self.polls.sightings(flows.where(in_time), current_hosts(self.hosts))) as sightings:
             totals = self._new_totals(sightings, *map(self.polls.first_poll_after, (first, last)))
             self.table.store(totals, batch_id, self.settings)
             self._remember(sightings, batch_id, last if newest is None else max(newest, last))
@@ -98,10 +99,10 @@ class _PeerCounter:
         reach = self.polls.polls_in_view
         known = self.memory.rows().where(F.col("poll").between(first_poll - reach, last_poll + reach))
         touched = self.polls.times_of(first_poll, last_poll + reach)
-        gains = count_peers(self.polls.newly_in_view(sightings, known), privacy_during(self.privacy, touched))
+        gains = self.polls.count(self.polls.newly_in_view(sightings, known), privacy_during(self.privacy, touched))
         stored = self.table.read(touched, before=self.memory.batch + 1)
-        before = stored.select(*self.table.keys, F.struct(*CONNECTION_COUNTS).alias("before"))
-        totals = {name: F.col(name) + or_else(f"before.{name}", 0) for name in CONNECTION_COUNTS}
+        before = stored.select(*self.table.keys, F.struct(*self.polls.counts).alias("before"))
+        totals = {name: F.col(name) + or_else(f"before.{name}", 0) for name in self.polls.counts}
         changed = gains.withColumnRenamed("window_end", "poll_time").join(before, self.table.keys, "left")
         return changed.withColumns(totals)
 
