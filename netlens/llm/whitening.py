@@ -6,17 +6,19 @@ spectrum, so its work depends on the dimension and not on the number of vectors.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netlens.functions.columns import ColumnOrName, column, or_else
 from netlens.llm.batches import portions
 from netlens.llm.spectrum import leading_eigenpairs
+from netlens.sources import files
 
 # Sums of squares of greater entries could overflow, and whole numbers beyond the other bound are not exact as doubles.
 _LARGEST_ENTRY, _LARGEST_STEP = 1e100, 2.0**52
@@ -48,6 +50,19 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new JSON file, so that later batches and search queries are put in the very same space."""
+        fields = {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        files.create_text(spark, path, json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """A saved fit, bit for bit; also one without components."""
+        fields = json.loads(files.read_text(spark, path))
+        mean, variances = np.array(fields["mean"]), np.array(fields["variances"])
+        components = np.array(fields["components"]).reshape(len(variances), len(mean))
+        return cls(fields["n"], mean, components, variances, fields["total_variance"])
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

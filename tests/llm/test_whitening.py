@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from netlens.llm import queries
 from netlens.llm.spectrum import count_above, leading_eigenpairs
-from netlens.llm.whitening import fit_whitening, scaled_deviation
+from netlens.llm.whitening import Whitening, fit_whitening, scaled_deviation
 from tests.llm.corpora import frame
 from tests.support import dicts, keyed, stored
 
@@ -87,6 +87,16 @@ def test_directions_without_variance_give_no_component(spark, vectors, component
     assert all(len(whitened or ()) == components for (whitened,) in rows.select(fit.whitened("embedding")).collect())
 
 
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2.0]], [[0.1, 0.7], [1 / 3, -2.0], [5.0, 1e-9]]], ids=len)
+def test_a_saved_fit_whitens_later_vectors_exactly_alike(spark, tmp_path, vectors):
+    fit, later = fit_whitening(frame(spark, enumerate(vectors), VECTORS)), frame(spark, [(1, [0.3, 4.0])], VECTORS)
+    fit.save(spark, str(tmp_path / "fit.json"))
+    loaded = Whitening.load(spark, str(tmp_path / "fit.json"))
+    np.testing.assert_equal(vars(loaded), vars(fit))
+    before, after = later.select(fit.whitened("embedding"), loaded.whitened("embedding")).first()
+    assert before == after
+
+
 def test_deviations_are_exact_until_they_outgrow_a_long(spark):
     rows = frame(spark, [(1, [10**15, 7]), (2, [10**15 + 1, 7]), (3, [0, 7])], "vec_id long, x array<long>")
     deviation = scaled_deviation("x", 10**9, [10**24 + 3, 7 * 10**9]).alias("deviation")
