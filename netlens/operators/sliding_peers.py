@@ -12,7 +12,7 @@ from datetime import timedelta
 from itertools import product
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,8 +21,10 @@ from netlens.functions.times import TimeRange, micros
 from netlens.operators import checks
 from netlens.operators.lookup import Lookup
 from netlens.operators.profiles import CONVERSATION, ProfileMatcher
+from netlens.operators.subnet_history import SubnetHistory
 from netlens.operators.subnets import Privacy
 from netlens.schemas import BOOLEAN, LONG, TEXT, record
+from netlens.workspace import ROWS_PER_TASK
 
 SIGHTINGS = record(host_ip=TEXT, outbound=BOOLEAN, peer=TEXT, poll=LONG)
 PROFILE_SIGHTINGS = record(host_ip=TEXT, role=TEXT, peer=TEXT, poll=LONG)
@@ -63,35 +65,88 @@ class SlidingPeers:
         peers = checks.distinct_peers(checks.in_fixed_windows(flows, self.every), hosts).where(is_filled("peer"))
         return self._numbered(peers)
 
-    def count(self, peers: DataFrame, privacy: Privacy) -> DataFrame:
-        """The ``counts`` per host and poll of rows from ``newly_in_view``."""
-        return checks.count_peers(peers, privacy)
+    def newly_in_view(self, sightings: DataFrame, known: DataFrame, tasks: int) -> DataFrame:
+        """Each peer's stretches of polls, ``first`` up to ``beyond``, that see it in ``sightings`` but not ``known``.
 
-    def newly_in_view(self, sightings: DataFrame, known: DataFrame) -> DataFrame:
-        """Each peer at every poll, as ``window_end``, that sees it in ``sightings`` but not in the ``known`` ones.
-
-        The poll after each such stretch comes out too, with the peer ``''``. It counts for nothing, but gives a host
-        its row of zeros even if no further flow of it ever arrives.
+        A host's peers share one of the ``tasks``, so that they can be summed there. Only a host with too many
+        sightings for a task is divided, by peer, into more than one ``part``. Both tables are read twice.
         """
         both = sightings.withColumn("known", F.lit(False)).unionByName(known.withColumn("known", F.lit(True)))
+        sizes = both.groupBy(F.xxhash64("host_ip").alias("host")).count()
+        busy = [row.host for row in sizes.where(F.col("count") > ROWS_PER_TASK).collect()]
+        part = F.pmod(F.xxhash64("peer"), F.when(F.xxhash64("host_ip").isin(busy), tasks).otherwise(1))
+        both = both.withColumn("part", part).repartition(tasks, "host_ip", "part")
+
         contact = [name for name in self.schema.names if name != "poll"]
-        in_order = Window.partitionBy(*contact).orderBy("poll", F.desc("known"))
-        backwards = Window.partitionBy(*contact).orderBy(F.desc("poll"))
-        next_known = F.min(F.when(F.col("known"), F.col("poll"))).over(backwards)
+        # Addresses mostly begin alike and so sort slowly. With their hash in front, few have to be compared.
+        both = both.withColumn("hash", F.xxhash64(*contact))
+        in_order = Window.partitionBy("hash", *contact, "part").orderBy("poll", F.desc("known"))
+        last_known = F.max(F.when(F.col("known"), F.col("poll"))).over(_so_far(in_order))
         stretch = {
-            "first": F.greatest("poll", F.lag("poll").over(in_order) + self.polls_in_view),
-            "beyond": F.least(F.col("poll") + self.polls_in_view, next_known),
+            "first": F.greatest("poll", last_known + self.polls_in_view),
+            "beyond": F.least(F.col("poll") + self.polls_in_view, F.lead("poll").over(in_order)),
         }
-        gains = both.withColumns(stretch).where(F.col("first") < F.col("beyond"))
-        return gains.withColumn("poll", F.explode(F.sequence("first", "beyond"))).select(
-            *(name for name in contact if name != "peer"),
-            F.timestamp_micros(F.col("poll") * micros(self.every)).alias("window_end"),
-            F.when(F.col("poll") < F.col("beyond"), F.col("peer")).otherwise("").alias("peer"),
-        )
+        return both.withColumns(stretch).where(F.col("first") < F.col("beyond")).select(*contact, "part", *stretch)
+
+    def count(self, stretches: DataFrame, privacy: Privacy | SubnetHistory, before: DataFrame, tasks: int) -> DataFrame:
+        """The ``counts`` per host and ``poll_time`` that stretches from ``newly_in_view`` make of those ``before``.
+
+        A stretch is a step up at its first poll and a step down beyond it, and the counts are the running sums of a
+        host's steps. No peer is thus repeated for the polls that see it. The poll after a stretch comes out too, which
+        gives a host its row of zeros even if no further flow of it ever arrives.
+        """
+        poll, sign, stored_at = F.col("poll"), F.col("sign"), self._poll_of("poll_time")
+        stored = before.select("host_ip", *self.counts, _steps(stored_at, stored_at + 1))
+        stored = stored.select("host_ip", "poll", *((sign * F.col(name)).alias(name) for name in self.counts))
+        steps = self._gains(stretches, privacy).unionByName(stored, allowMissingColumns=True)
+        steps = steps.repartition(tasks, "host_ip")
+        steps = steps.withColumns({"hash": F.xxhash64("host_ip"), "is_new": F.isnotnull("gained")})
+
+        in_order = Window.partitionBy("hash", "host_ip").orderBy("poll", "is_new")
+        sums = (F.sum(name).over(_so_far(in_order)).alias(name) for name in ("gained", *self.counts))
+        levels = steps.select("host_ip", "poll", "is_new", F.lead("poll").over(in_order).alias("next"), *sums)
+        is_raised = F.col("gained") > 0
+        changed = levels.where(~poll.eqNullSafe(F.col("next")) & (is_raised | F.col("is_new")))
+        lasting = F.sequence(poll, F.when(is_raised, F.col("next") - 1).otherwise(poll))
+        polls = changed.withColumn("poll", F.explode(lasting))
+        return polls.select("host_ip", self._time_of("poll").alias("poll_time"), *self.counts)
+
+    def _gains(self, stretches: DataFrame, privacy: Privacy | SubnetHistory) -> DataFrame:
+        """The steps of each count, and of all together as ``gained``, per host, part and poll."""
+        if cuts := sorted({self.first_poll_after(start - 1) for start in privacy.starts_us}):
+            # A peer's privacy may change with the lookup, so a stretch ends there and another begins.
+            inside = F.filter(F.lit(cuts), lambda cut: (F.col("first") < cut) & (cut < F.col("beyond")))
+            firsts, beyonds = F.concat(F.array("first"), inside), F.concat(inside, F.array("beyond"))
+            pieces = F.inline(F.arrays_zip(firsts, beyonds)).alias("first", "beyond")
+            stretches = stretches.select(*stretches.drop("first", "beyond").columns, pieces)
+        flagged = privacy.flag(stretches.withColumn("window_end", self._time_of("first")), "peer")
+        steps, sign = flagged.select("*", _steps(F.col("first"), F.col("beyond"))), F.col("sign")
+        sums = (F.sum(F.when(fits, sign).otherwise(0)).alias(name) for name, fits in zip(self.counts, self._kinds()))
+        return steps.groupBy("host_ip", "part", "poll").agg(F.sum(sign).alias("gained"), *sums).drop("part")
+
+    def _kinds(self) -> list[Column]:
+        """For each of the ``counts``, whether a flagged peer belongs to it."""
+        outbound, private = F.col("outbound"), F.col("private")
+        return [direction & scope for direction in (outbound, ~outbound) for scope in (private, ~private)]
 
     def _numbered(self, peers: DataFrame) -> DataFrame:
-        poll = F.expr(f"unix_micros(window_end) DIV {micros(self.every):d}")
-        return peers.withColumn("poll", poll).select(*self.schema.names)
+        return peers.withColumn("poll", self._poll_of("window_end")).select(*self.schema.names)
+
+    def _poll_of(self, time: str) -> Column:
+        return F.expr(f"unix_micros({time}) DIV {micros(self.every):d}")
+
+    def _time_of(self, poll: str) -> Column:
+        return F.timestamp_micros(F.col(poll) * micros(self.every))
+
+
+def _steps(up: Column, down: Column) -> Column:
+    """A generator of ``(poll, sign)``: 1 at the poll ``up`` and -1 at the poll ``down``."""
+    both = (F.struct(poll.alias("poll"), F.lit(sign).alias("sign")) for poll, sign in ((up, 1), (down, -1)))
+    return F.inline(F.array(*both))
+
+
+def _so_far(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 @dataclass(frozen=True)
@@ -120,8 +175,6 @@ class SlidingProfilePeers(SlidingPeers):
         }
         return self._numbered(ends.withColumns(seen).where(is_filled("peer"))).distinct()
 
-    def count(self, peers: DataFrame, privacy: Privacy) -> DataFrame:
-        scope = F.when(F.col("private"), "private").otherwise("public")
-        item = F.when(is_filled("peer"), F.concat_ws("_", "role", scope))
-        polls = privacy.flag(peers, "peer").withColumn("item", item).groupBy(*checks.HOST_WINDOW)
-        return polls.agg(*(F.count_if(F.col("item") == name).alias(name) for name in self.counts))
+    def _kinds(self) -> list[Column]:
+        private = F.col("private")
+        return [(F.col("role") == role) & scope for role in _ROLES for scope in (~private, private)]

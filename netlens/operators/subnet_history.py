@@ -21,7 +21,7 @@ class SubnetHistory:
     """
 
     def __init__(self, entries: DataFrame, first_version: int, starts_us: Sequence[int]) -> None:
-        self._entries, self._first_version, self._starts_us = entries, first_version, starts_us
+        self._entries, self._first_version, self.starts_us = entries, first_version, starts_us
 
     def with_version(self, rows: DataFrame, time: str) -> DataFrame:
         """Add ``lookup_version``, found by a binary search among the starts."""
@@ -31,9 +31,9 @@ class SubnetHistory:
             if low == high:
                 return F.lit(self._first_version + low)
             middle = (low + high) // 2
-            return F.when(instant >= self._starts_us[middle], search(middle + 1, high)).otherwise(search(low, middle))
+            return F.when(instant >= self.starts_us[middle], search(middle + 1, high)).otherwise(search(low, middle))
 
-        return rows.withColumn(VERSION, search(0, len(self._starts_us)))
+        return rows.withColumn(VERSION, search(0, len(self.starts_us)))
 
     def flag(self, rows: DataFrame, address: str, time: str = "window_end") -> DataFrame:
         """Like ``Privacy.flag``, so that a host check can take either."""

@@ -105,6 +105,9 @@ class Privacy:
     itself, and entries that a sync added without a privacy hide nothing.
     """
 
+    # The times at which a later version of the lookup takes over; a fixed one has none.
+    starts_us: Sequence[int] = ()
+
     def __init__(self, subnet_lookup: DataFrame, within: Sequence[str] = ()) -> None:
         stated = subnet_lookup.where(is_filled("privacy")).withColumn("private", F.col("privacy") == PRIVATE)
         self._matcher = SubnetMatcher(stated, ["private", "cidr"], within)

@@ -20,7 +20,7 @@ from netlens.sources.index import Index
 from netlens.sources.memory import JobMemory
 from netlens.sources.subnet_versions import SubnetVersions, privacy_during
 from netlens.streaming.running import LiveTable, StreamSettings
-from netlens.workspace import cached
+from netlens.workspace import cached, tasks_for
 
 ALLOWED_LATENESS = timedelta(hours=6)
 
@@ -83,28 +83,27 @@ class _PeerCounter:
         in_time = time.isNotNull() if newest is None else or_else(time >= newest - self.lateness_us, False)
         in_time &= ~self.settings.is_premature(F.unix_seconds("ts"), self.memory, batch_id)
         counted = F.when(in_time, time)
-        first, last, late = flows.agg(F.min(counted), F.max(counted), F.count_if(~in_time)).first()
+        measures = F.min(counted), F.max(counted), F.count(counted), F.count_if(~in_time)
+        first, last, size, late = flows.agg(*measures).first()
         if late:
             self.late_flows.append_once(flows.where(~in_time), self.memory.label(batch_id))
         if first is None:
             self.memory.commit(batch_id)
             return
         with cached(self.polls.sightings(flows.where(in_time), current_hosts(self.hosts))) as sightings:
-            totals = self._new_totals(sightings, *map(self.polls.first_poll_after, (first, last)))
+            totals = self._new_totals(sightings, size, *map(self.polls.first_poll_after, (first, last)))
             self.table.store(totals, batch_id, self.settings)
             self._remember(sightings, batch_id, last if newest is None else max(newest, last))
 
-    def _new_totals(self, sightings: DataFrame, first_poll: int, last_poll: int) -> DataFrame:
+    def _new_totals(self, sightings: DataFrame, flow_count: int, first_poll: int, last_poll: int) -> DataFrame:
         """The rows that these sightings change. Only what was stored for the polls around them is read."""
         reach = self.polls.polls_in_view
         known = self.memory.rows().where(F.col("poll").between(first_poll - reach, last_poll + reach))
         touched = self.polls.times_of(first_poll, last_poll + reach)
-        gains = self.polls.count(self.polls.newly_in_view(sightings, known), privacy_during(self.privacy, touched))
-        stored = self.table.read(touched, before=self.memory.batch + 1)
-        before = stored.select(*self.table.keys, F.struct(*self.polls.counts).alias("before"))
-        totals = {name: F.col(name) + or_else(f"before.{name}", 0) for name in self.polls.counts}
-        changed = gains.withColumnRenamed("window_end", "poll_time").join(before, self.table.keys, "left")
-        return changed.withColumns(totals)
+        before = self.table.read(touched, before=self.memory.batch + 1)
+        tasks = tasks_for(sightings.sparkSession, flow_count + known.count())
+        stretches = self.polls.newly_in_view(sightings, known, tasks)
+        return self.polls.count(stretches, privacy_during(self.privacy, touched), before, tasks)
 
     def _remember(self, sightings: DataFrame, batch_id: int, newest_us: int) -> None:
         """Add the sightings that an open poll can see. The outdated ones are swept out once per lookback."""

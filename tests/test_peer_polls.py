@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from netlens.jobs.host_poll import hosts_to_check
+from netlens.operators import sliding_peers
 from netlens.operators.sliding_peers import SIGHTINGS, SlidingPeers
 from netlens.operators.subnets import Privacy
-from netlens.schemas import FLOWS, SUBNET_LOOKUP
+from netlens.schemas import FLOWS, LONG, SUBNET_LOOKUP, TEXT, TIME, record
 from netlens.sources.index import Index
 from netlens.sources.subnet_versions import SubnetVersions
 from netlens.streaming.peer_polls import late_flow_index, peer_poll_table, stream_peer_polls
@@ -107,3 +108,16 @@ def test_a_busy_pair_shrinks_before_the_shuffle(spark):
     assert len(sightings.collect()) == 1 and "HashAggregate" in physical_plan(sightings).split("hashpartitioning")[1]
     with pytest.raises(ValueError, match="whole number of poll intervals"):
         SlidingPeers(timedelta(minutes=12))
+
+
+def test_a_busy_host_is_summed_in_parts_and_no_peer_is_repeated_for_its_polls(spark, monkeypatch):
+    monkeypatch.setattr(sliding_peers, "ROWS_PER_TASK", 20)
+    polls, privacy = SlidingPeers(), Privacy(table(spark, SUBNET_LOOKUP, INSIDE))
+    flows = [flow(3 * n, f"{9 + n % 2}.1.1.{n % 7}", HOSTS[n % 10 == 0]) for n in range(60)]
+    sightings = polls.sightings(table(spark, FLOWS, flows), hosts_to_check(spark, "", HOSTS))
+    stretches = polls.newly_in_view(sightings, sightings.limit(0), tasks=4)
+    parts = keyed(stretches.select("host_ip", "part").distinct().groupBy("host_ip").count(), "host_ip", "count")
+    assert stretches.count() == len(flows) and parts[HOSTS[0]] > 1 and parts[HOSTS[1]] == 1
+
+    before = table(spark, record(host_ip=TEXT, poll_time=TIME, **dict.fromkeys(polls.counts, LONG)), [])
+    assert bag(polls.count(stretches, privacy, before, tasks=4)) == counted_anew(flows, polls)
