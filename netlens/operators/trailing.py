@@ -10,84 +10,103 @@ from pyspark.sql import functions as F
 
 from netlens.functions.columns import or_else
 from netlens.functions.times import micros
-from netlens.operators.lookup import HotKeyLookup
-from netlens.workspace import checkpoint
+from netlens.operators.lookup import KeyFilter, Lookup
+from netlens.workspace import ROWS_PER_TASK, observed, tasks_for, write_through
 
 _SEGMENT = timedelta(seconds=10)
 _ENTRY, _EXPIRY = 0, 1
+_SAMPLED_PER_TASK = 100
 
 
-def trailing_counts(probes: DataFrame, events: DataFrame, keys: Sequence[str], lookback: timedelta) -> DataFrame:
+def trailing_counts(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], lookback: timedelta, labels: Sequence[str] = ()
+) -> DataFrame:
     """Add to each probe the number of ``events`` with its ``keys`` and a time in ``[ts - lookback, ts)``.
 
-    Also adds ``first_event`` and ``last_event``, null without events. Keys must not be null, and event rows that
-    are equal in all columns count once.
+    Also adds the times ``first_event`` and ``last_event``, null without events, and those events' ``labels`` as
+    ``first_<label>`` and ``last_<label>``; of simultaneous events the lowest labels count. Keys must not be null, and
+    event rows that are equal in all columns count once. The events are read once and the probes several times.
 
     An interval join would grow with the square of a busy key. Instead, each key's time is cut into lanes one
     lookback long. An event enters in one lane and expires at the same offset in the next. A probe sees exactly the
-    entries before it and the expiries from it onwards in its own lane, which are two running totals. These are
-    taken within ten-second segments and then over the segments, so what a task sorts for one key is bounded by the
-    clock and not by the key's share of the rows.
+    entries before it and the expiries from it onwards in its own lane, which are two running totals. In a lane that
+    is too busy for one task, these are taken within ten-second segments and then over the segments.
     """
-    span, at = micros(lookback), F.col("at")
-    lane_key = [*keys, _floor(at, span)]
-    probes = probes.withColumn("at", F.unix_micros("ts"))
-    probed = probes.select(*lane_key).toDF(*keys, "lane_start").distinct()
-    # Numbering the lanes drops the events that no probe sees, and leaves only whole numbers to shuffle and sort.
-    lanes = HotKeyLookup(probed.withColumn("lane", F.monotonically_increasing_id()), probed.columns)
-    probes = lanes.attach(probes, lane_key, how="inner")
+    span, at, lane = micros(lookback), F.col("at"), [*keys, "lane"]
+    asked = probes.select(*keys, F.unix_micros("ts").alias("at"), F.struct(*probes.drop(*keys).columns).alias("probe"))
+    asked = asked.dropna(subset=[*keys, "at"]).withColumn("lane", _floor(at, span))
 
     entry = F.unix_micros("ts")
-    steps = events.select("*", F.posexplode(F.array(entry, entry + span)).alias("step", "at")).drop("ts")
-    steps = lanes.attach(steps, lane_key, how="inner").drop(*keys).distinct()
-    marks = steps.select("lane", "at", "step").unionByName(probes.select("lane", "at"), allowMissingColumns=True)
-    return probes.join(_readings(marks, span), ["lane", "at"]).drop("lane", "at")
-
-
-def _readings(marks: DataFrame, span: int) -> DataFrame:
-    """What a probe would see at each distinct ``lane`` and ``at``."""
-    at, step = F.col("at"), F.col("step")
-    entry_time, expiring_time = F.when(F.col("entries") > 0, at), F.when(F.col("expiries") > 0, at - span)
-    counts = F.count_if(step == _ENTRY).alias("entries"), F.count_if(step == _EXPIRY).alias("expiries")
-    moments = (
-        checkpoint(marks.groupBy("lane", "at").agg(*counts))
-        .withColumns({"first_entries": entry_time, "last_entries": entry_time})
-        .withColumns({"first_expiries": expiring_time, "last_expiries": expiring_time})
-        .withColumn("segment", _floor(at, micros(_SEGMENT)))
-    )
-    totals = _totals("entries") | _totals("expiries")
-    segments = moments.groupBy("lane", "segment").agg(*(total.alias(name) for name, total in totals.items()))
-
-    # An event that expires at the probe's own moment still counts, so the near search includes that moment.
-    near = moments.select("lane", "segment", "at", _seen(["lane", "segment"], "at", expiries_from=0).alias("near"))
-    far = segments.select("lane", "segment", _seen(["lane"], "segment", expiries_from=1).alias("far"))
-    return near.join(far, ["lane", "segment"]).select(
-        "lane",
-        "at",
-        (F.col("near.events") + F.col("far.events")).alias("events"),
-        F.timestamp_micros(F.least("near.first", "far.first")).alias("first_event"),
-        F.timestamp_micros(F.greatest("near.last", "far.last")).alias("last_event"),
-    )
+    steps = events.dropna(subset="ts").select("*", F.posexplode(F.array(entry, entry + span)).alias("step", "at"))
+    # Most lanes have no probe, so their events are dropped where they are read.
+    steps = KeyFilter(asked, lane).sift(steps.drop("ts").withColumn("lane", _floor(at, span))).distinct()
+    marks = write_through(steps.select(*lane, "at", "step", *labels)).unionByName(asked, allowMissingColumns=True)
+
+    def end(name: str, sign: int) -> list[Column]:
+        event = F.col("seen")[name]
+        time = F.timestamp_micros(sign * (event["time"] if labels else event))
+        return [time.alias(f"{name}_event"), *(event[label].alias(f"{name}_{label}") for label in labels)]
+
+    own = (name if name in keys else F.col("probe")[name].alias(name) for name in probes.columns)
+    return _readings(marks, lane, span, labels).select(*own, "seen.events", *end("first", 1), *end("last", -1))
+
+
+def _readings(marks: DataFrame, lane: Sequence[str], span: int, labels: Sequence[str]) -> DataFrame:
+    """The marks that are probes, with what each has ``seen``."""
+    marks, lane = marks.withColumn("hash", F.xxhash64(*lane)), ["hash", *lane]
+    size, busy = _size_and_busy_lanes(marks)
+    is_busy, segment = F.col("hash").isin(busy), [*lane, "segment"]
+    marks = marks.withColumn("segment", F.when(is_busy, _floor(F.col("at"), micros(_SEGMENT))).otherwise(F.col("lane")))
+
+    # A probe sorts ahead of the steps of its own moment, so it sees the expiries then but not the entries.
+    dealt = marks.repartition(tasks_for(marks.sparkSession, size), "hash", "segment")
+    near = _tallied(dealt, span, labels).withColumn("seen", _seen(segment, ["at", "step"])).where(F.isnull("step"))
+    if not busy:
+        return near
+    totals = (total.alias(name) for name, total in (_totals("entries") | _totals("expiries")).items())
+    segments = _tallied(marks.where(is_busy), span, labels).groupBy(*segment).agg(*totals)
+    far = Lookup(segments.select(*segment, _seen(lane, ["segment"]).alias("far")), segment)
+    parts = ([F.col(part)[name] for name in ("events", "first", "last")] for part in ("seen", "far"))
+    return far.attach(near).withColumn("seen", _merged(*parts))
+
+
+def _size_and_busy_lanes(marks: DataFrame) -> tuple[int, list[int]]:
+    """The number of marks, and by a sample the lanes with more than a task's share. Neither affects any count."""
+    hashes, seen = observed(marks.select("hash"), rows=F.count("*"))
+    sizes = write_through(hashes.sample(_SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0)).groupBy("hash").count()
+    return seen.get["rows"], [row.hash for row in sizes.where(F.col("count") > _SAMPLED_PER_TASK).collect()]
+
+
+def _tallied(marks: DataFrame, span: int, labels: Sequence[str]) -> DataFrame:
+    """Add each mark's share of the ``_totals``. The last event's time is negated, so that both ends are minima."""
+    shares = {}
+    for kind, step, time in (("entries", _ENTRY, F.col("at")), ("expiries", _EXPIRY, F.col("at") - span)):
+        is_kind = F.col("step") == step
+        shares[kind] = is_kind.cast("long")
+        for end, signed in (("first", time), ("last", -time)):
+            shares[f"{end}_{kind}"] = F.when(is_kind, F.struct(signed.alias("time"), *labels) if labels else signed)
+    return marks.withColumns(shares)
 
 
 def _totals(kind: str) -> dict[str, Column]:
-    """Aggregates that merge the number of entries or of expiries, and the times of their first and last event."""
-    return {kind: F.sum(kind), f"first_{kind}": F.min(f"first_{kind}"), f"last_{kind}": F.max(f"last_{kind}")}
+    """Aggregates that merge the number of entries or of expiries, and their first and last event."""
+    return {kind: F.sum(kind), f"first_{kind}": F.min(f"first_{kind}"), f"last_{kind}": F.min(f"last_{kind}")}
 
 
-def _seen(within: Sequence[str], order: str, expiries_from: int) -> Column:
-    """Count, first and last time of the entries before a row and of the expiries from ``expiries_from`` rows on."""
-    group = Window.partitionBy(*within)
-    before = group.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+def _seen(within: Sequence[str], order: Sequence[str]) -> Column:
+    """The number, the first and the last of the entries before a row and the expiries after it."""
+    group, earlier_rows = Window.partitionBy(*within), (Window.unboundedPreceding, -1)
+    before = group.orderBy(*order).rowsBetween(*earlier_rows)
     # Spark evaluates a frame that runs to the end anew for every row, so the order is reversed instead.
-    onwards = group.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -expiries_from)
-    entries, first_entry, last_entry = (total.over(before) for total in _totals("entries").values())
-    expiries, first_expiring, last_expiring = (total.over(onwards) for total in _totals("expiries").values())
-    return F.struct(
-        (or_else(entries, 0) + or_else(expiries, 0)).alias("events"),
-        F.least(first_entry, first_expiring).alias("first"),
-        F.greatest(last_entry, last_expiring).alias("last"),
-    )
+    after = group.orderBy(*map(F.desc, order)).rowsBetween(*earlier_rows)
+    entries = [total.over(before) for total in _totals("entries").values()]
+    return _merged(entries, [total.over(after) for total in _totals("expiries").values()])
+
+
+def _merged(one: Sequence[Column], other: Sequence[Column]) -> Column:
+    counts, firsts, lasts = zip(one, other)
+    events = or_else(counts[0], 0) + or_else(counts[1], 0)
+    return F.struct(events.alias("events"), F.least(*firsts).alias("first"), F.least(*lasts).alias("last"))
 
 
 def _floor(instant: Column, width: int) -> Column:

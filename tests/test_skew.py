@@ -8,9 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from netlens.operators import ranking
+from netlens.operators import ranking, trailing
 from netlens.operators.graph import shortest_hops
-from netlens.operators.lookup import BROADCAST_BYTES_SETTING, HotKeyLookup, Lookup
+from netlens.operators.lookup import BROADCAST_BYTES_SETTING, HotKeyLookup, KeyFilter, Lookup
 from netlens.operators.trailing import trailing_counts
 from netlens.plans.indexes import flow_result_page
 from netlens.schemas import LONG, TEXT, TIME, record
@@ -155,3 +155,23 @@ def test_trailing_counts_equal_a_search_per_probe(spark, either_join):
         seen = own[bisect_left(own, row["ts"] - lookback) : bisect_left(own, row["ts"])]
         wanted = len(seen), min(seen, default=None), max(seen, default=None)
         assert (row["events"], row["first_event"], row["last_event"]) == wanted
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [("100000", 900), ("500", 29_000), ("0", 29_000)])
+def test_a_key_filter_of_any_size_loses_no_match(spark, limit, most_others):
+    with configured(spark, {BROADCAST_BYTES_SETTING: limit}):
+        sifted = KeyFilter(spark.range(0, 30_000, 30), ["id"]).sift(spark.range(30_000).selectExpr("int(id) AS id"))
+    others = Counter(row["id"] % 30 > 0 for row in dicts(sifted))
+    assert others[False] == 1000 and others[True] <= most_others
+
+
+def test_trailing_counts_shuffle_no_unasked_events_and_divide_a_busy_lane(spark, facts, monkeypatch):
+    monkeypatch.setattr(trailing, "ROWS_PER_TASK", 500)
+    events = facts.withColumn("ts", F.timestamp_seconds("id"))
+    with configured(spark, {BROADCAST_BYTES_SETTING: "5000"}), recorded_plans(spark) as plans:
+        found = dicts(trailing_counts(events.where("id % 100 = 0"), events, ["key"], timedelta(seconds=6000)))
+    assert len(found) == 300 and not any("SortMergeJoin" in plan and "posexplode" in plan for plan in plans)
+    for row in found:
+        seen = [n for n in range(max(row["id"] - 6000, 0), row["id"]) if (n % 5000 if n % 3 else 0) == row["key"]]
+        ends = [row[end].timestamp() for end in ("first_event", "last_event") if row[end]]
+        assert (row["events"], ends) == (len(seen), seen[:1] + seen[-1:])
