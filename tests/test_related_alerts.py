@@ -4,9 +4,10 @@ from collections import Counter
 from datetime import timedelta
 from random import Random
 
-from netlens.operators.related import list_related_alerts
+from netlens.operators import ranking
+from netlens.operators.related import alert_seeds, list_related_alerts
 from netlens.plans import alerting
-from netlens.schemas import TIME, record, texts
+from netlens.schemas import ALERTS, TIME, record, texts
 from netlens.sources.tables import read_table
 from tests.plain import EPOCH, SIDES, utc_rows
 from tests.support import ago, bag, keyed, recorded_plans, table
@@ -41,3 +42,18 @@ def test_the_lists_are_as_long_as_the_counts_say(spark, awkward_data):
     lists = alerting.related_alert_search(spark, awkward_data, seed_every=1)
     lengths = keyed(lists.groupBy("seed_id").count(), "seed_id", "count")
     assert lengths == {alert_id: count for alert_id, count in counts.items() if count}
+
+
+def test_long_lists_are_numbered_without_sorting_their_pairs(spark, monkeypatch):
+    sorted_rows, number_chunks = [], ranking.number_chunks
+
+    def recording(rows, *arguments, **options):
+        sorted_rows.append(rows.count())
+        return number_chunks(rows, *arguments, **options)
+
+    monkeypatch.setattr(ranking, "number_chunks", recording)
+    # These alerts are made up for the test: one rule without addresses, fired twice a minute.
+    alerts = table(spark, ALERTS, ({"alert_id": n, "ts": ago(minutes=n // 2), "alert_name": "a"} for n in range(200)))
+    lists = list_related_alerts(alert_seeds(alerts), alerts, "seed_id", [])
+    wanted = ((seed, n, place) for seed in range(200) for place, n in enumerate(range(seed // 2 * 2 + 2, 200)))
+    assert bag(lists) == Counter(wanted) and max(sorted_rows) <= 400
