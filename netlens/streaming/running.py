@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
+from netlens.functions.columns import or_else
 from netlens.functions.times import TimeRange, micros
 from netlens.jobs.index_maintenance import maintain_index
 from netlens.operators.ranking import last_per_key
@@ -23,6 +24,9 @@ from netlens.sources.tables import TABLES
 
 REVISION = "revision"
 
+# Spark names the files of one write after the same UUID. Any other name counts as a write of its own.
+_WRITE_ID = r"^part-[0-9]+-([0-9a-f-]{36}).*"
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -138,7 +142,7 @@ class LiveTable:
             raise ValueError(f"{self.path} was written under another checkpoint, whose revisions would hide new ones")
 
     def store(self, changed: DataFrame, batch_id: int, settings: StreamSettings) -> None:
-        """Append the rows that a batch changed."""
+        """Append the rows that a batch changed, one per key."""
         Index.open(self.spark, self.path).append(changed.withColumn(REVISION, F.lit(batch_id)))
         if settings.compacts_after(batch_id):
             self.compact(datetime.now(UTC), unsettled=batch_id)
@@ -161,5 +165,22 @@ class LiveTable:
         return rows if before is None else rows.where(F.col(REVISION) < before)
 
     def read(self, within: TimeRange | None = None, before: int | None = None) -> DataFrame:
-        """The current row of every key among those ``revisions``."""
-        return last_per_key(self.revisions(within, before), self.keys, [REVISION]).drop(REVISION)
+        """The current row of every key among those ``revisions``.
+
+        A write holds each key once per revision. Only the hours with several writes or revisions can thus repeat a
+        key, and only their rows are shuffled. Finding them takes a scan of the times and revisions.
+        """
+        rows = self.revisions(within, before)
+        hour = or_else(F.floor(F.unix_seconds(Index.open(self.spark, self.path).time) / 3600), 0)
+        is_revised = hour.isin(_revised_hours(rows, hour))
+        newest = last_per_key(rows.where(is_revised), self.keys, [REVISION])
+        return rows.where(~is_revised).unionByName(newest).drop(REVISION)
+
+
+def _revised_hours(rows: DataFrame, hour: Column) -> list[int]:
+    by_file = rows.select(hour.alias("hour"), "_metadata.file_name", REVISION).groupBy("hour", "file_name")
+    stored = by_file.agg(F.min(REVISION).alias("lowest"), F.max(REVISION).alias("highest"))
+    write = F.regexp_replace("file_name", _WRITE_ID, "$1").alias("write")
+    lowest, highest = (F.struct(write, F.col(end).alias(REVISION)) for end in ("lowest", "highest"))
+    hours = stored.groupBy("hour").agg((F.min(lowest) != F.max(highest)).alias("is_revised"))
+    return [row.hour for row in hours.where("is_revised").collect()]
