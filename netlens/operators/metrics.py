@@ -13,11 +13,11 @@ from netlens.functions.columns import or_else, recode
 from netlens.functions.numbers import decimal_number, round_exact
 from netlens.functions.text import is_filled
 from netlens.functions.times import EPOCH, TimeRange, bucket_start, epoch_ms, shift
-from netlens.operators.lookup import HotKeyLookup, Lookup
+from netlens.operators.lookup import HotKeyLookup, KeyFilter, Lookup
 from netlens.operators.parsing import evaluated_once
 from netlens.operators.ranking import last_per_key
 from netlens.schemas import DOUBLE, LONG, TEXT, record
-from netlens.workspace import shuffle_partitions
+from netlens.workspace import shuffle_partitions, write_through
 
 # Slots lie at second 30 of every minute and take samples up to 59 seconds away.
 SLOT_SECONDS, SLOT_OFFSET, TOLERANCE = 60, 30, 59
@@ -235,7 +235,7 @@ def coverage_gaps(samples: DataFrame) -> DataFrame:
 def metrics_at_alerts(alerts: DataFrame, samples: DataFrame, addresses: Lookup) -> DataFrame:
     """For each side of each alert, the aligned metrics of that address in the minute in which the alert fired.
 
-    Only the slots that some alert asks for are aligned.
+    Samples of slots that no alert asks for are sifted out where they are read, however many alerts there are.
     """
     slot = shift(bucket_start("ts", timedelta(seconds=SLOT_SECONDS)), timedelta(seconds=SLOT_OFFSET))
     sides = (
@@ -243,9 +243,11 @@ def metrics_at_alerts(alerts: DataFrame, samples: DataFrame, addresses: Lookup)
         .unpivot(["alert_id", "alert_name", "slot"], ["client", "server"], "side", "ip")
         .where(is_filled("ip"))
     )
-    asked = Lookup(sides.select("ip", "slot").distinct().join(addresses.entries, "ip"), ["hostid", "slot"])
-    aligned = asof_nearest(asked.matching(with_slots(samples))).dropna(how="all", subset=list(METRIC_NAMES))
-    answers = HotKeyLookup(asked.attach(aligned, how="inner"), ["ip", "slot"])
+    asked = write_through(sides.select("ip", "slot").distinct().join(addresses.entries, "ip"))
+    wanted = KeyFilter(asked, ["hostid", "slot"]).sift(with_slots(samples))
+    aligned = asof_nearest(wanted).dropna(how="all", subset=list(METRIC_NAMES))
+    # A host has one aligned row per slot, so this join has no hot key and needs no salted copies.
+    answers = HotKeyLookup(aligned.join(asked, ["hostid", "slot"]), ["ip", "slot"])
     found = answers.attach(sides, how="inner")
     return found.select("alert_id", "side", "alert_name", "ip", "hostname", *METRIC_NAMES).distinct()
 
