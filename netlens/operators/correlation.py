@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from netlens.functions.text import empty_to_null
 from netlens.functions.times import shift
-from netlens.operators.lookup import HotKeyLookup
 from netlens.operators.trailing import trailing_counts
 from netlens.workspace import write_through
 
 _SUBJECT = ("kind", "one", "other")
-_MOMENT = (*_SUBJECT, "ts")
+_LABELS = ("lacks_id", "id", "name")
 _FLOW_BETWEEN, _ALERT_ON, _ALERT_BETWEEN = range(3)
 
 
@@ -25,25 +24,28 @@ def correlate_events(
 
     A flow must be between the event's two addresses, in either direction, and an alert on at least one of them.
     Of equally near ones the lowest id is taken. Alerts on either address are counted as those on the one, plus those
-    on the other, less those between both; so all counts are by plain keys, and come from one sweep through time.
+    on the other, less those between both; so all counts are by plain keys. One sweep through time for the flows and
+    one for the alerts give both the counts and the nearest.
     """
     events = write_through(events.withColumn("_event", F.monotonically_increasing_id()))
-    sightings = _sightings(flows, "flow_id", F.lit(None), _FLOW_BETWEEN).union(
-        _sightings(alerts, "alert_id", F.col("alert_name"), _ALERT_ON, _ALERT_BETWEEN)
-    )
+    near_flows = _near(events, flows, "flow_id", F.lit(None), reach, _FLOW_BETWEEN)
+    near_alerts = _near(events, alerts, "alert_id", F.col("alert_name"), reach, _ALERT_ON, _ALERT_BETWEEN)
+    found = events.join(_per_event(near_flows.union(near_alerts)), "_event", "left").drop("_event")
+    return found.fillna(0, ["flow_count", "alert_count"])
 
+
+def _near(events: DataFrame, rows: DataFrame, row_id: str, name: Column, reach: timedelta, *kinds: int) -> DataFrame:
+    """How many ``rows`` lie before an event, and how many from it on, for each of its subjects, and the closest."""
     # The sweep looks back over half-open ranges, so one probe ends just before the event and one just beyond its reach.
     at, span = F.timestamp_millis("timestamp_ms"), reach + timedelta.resolution
-    probes = events.select("_event", "timestamp_ms", _subjects(_FLOW_BETWEEN, _ALERT_ON, _ALERT_BETWEEN))
+    probes = events.select("_event", "timestamp_ms", _subjects(*kinds))
     probes = probes.select("*", F.posexplode(F.array(at, shift(at, span))).alias("onwards", "ts"))
-    closest = F.when(F.col("onwards") == 1, F.col("first_event")).otherwise(F.col("last_event"))
-    counted = trailing_counts(probes, sightings.drop("name"), _SUBJECT, span).where("events > 0")
-    counted = write_through(counted.select("_event", "timestamp_ms", *_SUBJECT, "events", closest.alias("ts")))
-
-    nearest = HotKeyLookup(counted.select(*_MOMENT).distinct(), _MOMENT).aggregate_matching(sightings, _lowest_ids)
-    named = HotKeyLookup(nearest, _MOMENT).attach(counted, how="inner")
-    found = events.join(_per_event(named), "_event", "left").drop("_event")
-    return found.fillna(0, ["flow_count", "alert_count"])
+    counted = trailing_counts(probes, _sightings(rows, row_id, name, *kinds), _SUBJECT, span, _LABELS)
+    closest = (
+        F.when(F.col("onwards") == 1, F.col(f"first_{field}")).otherwise(F.col(f"last_{field}")).alias(alias)
+        for field, alias in (("event", "ts"), ("id", "id"), ("name", "name"))
+    )
+    return counted.where("events > 0").select("_event", "timestamp_ms", "kind", "events", *closest)
 
 
 def _subjects(*kinds: int) -> Column:
@@ -57,20 +59,17 @@ def _subjects(*kinds: int) -> Column:
         (_ALERT_BETWEEN, low, high, low != high),
     )
     listed = (
-        F.when(applies, F.struct(F.lit(kind).alias("kind"), one.alias("one"), other.alias("other")))
+        F.when(applies, F.array(F.struct(F.lit(kind).alias("kind"), one.alias("one"), other.alias("other"))))
         for kind, one, other, applies in subjects
         if kind in kinds
     )
-    return F.inline(F.array_compact(F.array(*listed)))
+    return F.inline(F.concat(*(subject.otherwise(F.array()) for subject in listed)))
 
 
 def _sightings(rows: DataFrame, row_id: str, name: Column, *kinds: int) -> DataFrame:
     whole_ms = F.timestamp_millis(F.unix_millis("ts")).alias("ts")
-    return rows.select(_subjects(*kinds), whole_ms, F.col(row_id).alias("id"), name.cast("string").alias("name"))
-
-
-def _lowest_ids(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*_MOMENT).agg(F.min("id").alias("id"), F.min_by("name", "id").alias("name"))
+    labels = F.isnull(row_id), F.col(row_id), F.when(F.isnotnull(row_id), name.cast("string"))
+    return rows.select(_subjects(*kinds), whole_ms, *(label.alias(alias) for label, alias in zip(labels, _LABELS)))
 
 
 def _per_event(named: DataFrame) -> DataFrame:
