@@ -22,6 +22,7 @@ from netlens.operators.lookup import Lookup
 from netlens.operators.profiles import CONVERSATION, ProfileMatcher
 from netlens.operators.ranking import top_rows_per_key
 from netlens.operators.subnets import Privacy
+from netlens.workspace import tasks_for
 
 HOST_WINDOW = ("host_ip", "window_end")
 CLIENT, SERVER, EITHER = "client_ip", "server_ip", "either"
@@ -168,8 +169,12 @@ def profile_peer_counts(flows: DataFrame, profiles: ProfileMatcher, privacy: Pri
     """Eight counts for the host as server: inside or outside the profiles, by side, public or private.
 
     The client counts are of distinct addresses. The server is the host itself, so its counts are 0 or 1.
+
+    A task holds its conversations in several hash tables at once. The flows are therefore counted and dealt out in
+    shares of bounded size, by pair and window, after which merging, matching and regrouping them moves no row.
     """
-    served = hosts.distinct_matching(flows, [SERVER], ["window_end", *CONVERSATION])
+    served = hosts.matching(flows, [SERVER]).select("window_end", *CONVERSATION)
+    served = served.repartition(tasks_for(flows.sparkSession, flows.count()), SERVER, "window_end", CLIENT).distinct()
     clients = (
         profiles.flag_allowed(served)
         .groupBy(F.col(SERVER).alias("host_ip"), "window_end", CLIENT)
