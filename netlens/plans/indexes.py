@@ -138,7 +138,7 @@ def flow_page_walk(spark: SparkSession, data_dir: str, pages: int = 5, pages_bef
         return marked.select("reader", "flow_id", "page_no", "page_pos", *FLOWS.names[1:])
 
     def by_offset(offset: int) -> DataFrame:
-        rows = stored.page(limit, offset).withColumn("page_pos", F.col("row_pos") - offset)
+        rows = stored.page(limit, offset, in_order=False).withColumn("page_pos", F.col("row_pos") - offset)
         return received("offset", offset // limit, rows)
 
     cursor_walk = (received("cursor", page_no, page.rows) for page_no, page in enumerate(by_cursor))

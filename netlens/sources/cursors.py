@@ -7,17 +7,18 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, time, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netlens.functions.times import EPOCH, TimeRange, micros
-from netlens.operators.ranking import PAGE_SIZE, number_rows
+from netlens.operators.ranking import PAGE_SIZE, number_distinct_rows
 from netlens.sources.index import Index
-from netlens.workspace import observed, write_through
 
 _FIRST_REACH = timedelta(minutes=1)
 # A range is sized for this many pages, so that the next scan seldom falls short, and grows by at most that factor.
 _PAGES_PER_SCAN, _FASTEST_GROWTH = 2, 64
+# A range is counted in this many slices of time, and a page is cut from it with that share to spare for copies.
+_SLICES, _SPARE = 4096, 0.05
 
 
 class Cursor(NamedTuple):
@@ -52,7 +53,7 @@ class IndexPager:
     state is kept between fetches. Copies of a row count once; rows without a time or id are not listed.
 
     A fetch scans only a range of time below the cursor, sized by the density of the page before, and widens it only if
-    it holds too few rows. Its cost is thus that of about two pages, at any depth.
+    it holds too few rows. At any depth it thus scans about two pages, and shuffles and stores little more than one.
     """
 
     index: Index
@@ -62,8 +63,7 @@ class IndexPager:
         """Up to ``limit`` rows, from the newest or from those ``after`` a cursor. An empty page keeps that cursor."""
         if limit < 1:
             raise ValueError("a page holds at least one row")
-        candidates, found = self._candidates(limit, after)
-        numbered = number_rows(candidates, [F.desc(self.index.time_field), self.id_field])
+        numbered, found = self._candidates(limit, after)
         rows = numbered.where(F.col("row_pos") < limit).withColumnRenamed("row_pos", "page_pos")
         if not found:
             return Page(rows, 0, after)
@@ -78,7 +78,7 @@ class IndexPager:
             after = page.cursor
 
     def _candidates(self, limit: int, after: Cursor | None) -> tuple[DataFrame, int]:
-        """All rows of a range that leads down from the cursor and holds a page or all the rest, and their number."""
+        """The numbered rows of a range down from the cursor that holds a page or all the rest, and how many."""
         periods = filter(None, self.index.folders().values())
         starts = [micros(datetime.combine(day, time(), UTC) - EPOCH) for day in periods] or [0]
         instant, row_id = F.unix_micros(self.index.time), F.col(self.id_field)
@@ -90,10 +90,25 @@ class IndexPager:
             top, reach = after.time_us, max(after.reach_us, 1000)
             is_ahead = row_id.isNotNull() & ((instant < top) | (instant == top) & (row_id > after.row_id))
 
+        wanted = limit + int(limit * _SPARE)
         while True:
             rows = self.index.read(TimeRange.covering_ms((top - reach) // 1000, top // 1000)).where(is_ahead)
-            rows, seen = observed(rows.distinct(), rows=F.count("*"))
-            rows, found = write_through(rows), seen.get["rows"]
-            if found >= limit or top - reach <= min(starts):
-                return rows, found
-            reach *= min(_PAGES_PER_SCAN * limit // found, _FASTEST_GROWTH) if found else _FASTEST_GROWTH
+            rows, taken = _first_slices(rows, F.floor((top - instant) / (reach / _SLICES)), wanted)
+            if taken < wanted and top - reach > min(starts):
+                reach *= min(_PAGES_PER_SCAN * wanted // taken, _FASTEST_GROWTH) if taken else _FASTEST_GROWTH
+                continue
+            numbered = number_distinct_rows(rows, [F.desc(self.index.time_field), self.id_field])
+            found = numbered.count()
+            if found >= limit or taken < wanted:
+                return numbered, found
+            wanted = taken + max(_PAGES_PER_SCAN * (limit - found), min(taken - found, limit * _FASTEST_GROWTH))
+
+
+def _first_slices(rows: DataFrame, slice_no: Column, wanted: int) -> tuple[DataFrame, int]:
+    """The rows of the lowest slices that together hold ``wanted``, or else all, and their number."""
+    taken = 0
+    for last, size in sorted(rows.groupBy(slice_no).count().collect()):
+        taken += size
+        if taken >= wanted:
+            return rows.where(slice_no <= last), taken
+    return rows, taken
