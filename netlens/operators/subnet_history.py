@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netlens.functions import ip
 from netlens.operators.subnets import PRIVATE, PUBLIC, Privacy, SubnetMatcher
 
 VERSION = "lookup_version"
@@ -43,9 +44,10 @@ class SubnetHistory:
         """Add ``lookup_version`` and, within that version alone, the name and privacy of client and server."""
         labelled = self.with_version(flows, "ts")
         for side in ("client", "server"):
-            flagged = self._privacy.flag(self._names.attach(labelled, f"{side}_ip", f"{side}_"), f"{side}_ip")
+            parsed, number = labelled.withColumn("_number", ip.ip_number(f"{side}_ip")), F.col("_number")
+            flagged = self._privacy.flag_by_number(self._names.attach_by_number(parsed, number, f"{side}_"), number)
             privacy = F.when(F.col("private"), PRIVATE).otherwise(PUBLIC)
-            labelled = flagged.withColumn(f"{side}_privacy", privacy).drop("private")
+            labelled = flagged.withColumn(f"{side}_privacy", privacy).drop("private", "_number")
         return labelled
 
     @cached_property

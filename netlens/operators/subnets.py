@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from netlens.functions.columns import or_else
 from netlens.functions.text import is_filled
 from netlens.operators.lookup import Lookup
 from netlens.operators.ranking import last_per_key
+from netlens.workspace import checkpoint
 
 PRIVATE, PUBLIC = "Private", "Public"
 
@@ -19,6 +21,7 @@ _NETWORK = ["network", "prefix_len"]
 _SLOT_BITS = 8
 _SLOTS = 2**_SLOT_BITS
 _WIDE_BLOCK, _NARROW_BLOCK = 8, 24
+_WORD_BITS = 64
 
 
 def with_networks(entries: DataFrame, cidr: str = "cidr") -> DataFrame:
@@ -41,20 +44,63 @@ class SubnetMatcher:
     def __init__(self, entries: DataFrame, columns: Sequence[str], within: Sequence[str] = ()) -> None:
         self.columns, self._within = list(columns), within
         networks = with_networks(entries).select(*within, *_NETWORK, "row_no", F.struct(*columns).alias("entry"))
-        blocks = Lookup(_blocks(last_per_key(networks, [*within, *_NETWORK], ["row_no"]), within), [*within, "block"])
+        newest = last_per_key(networks, [*within, *_NETWORK], ["row_no"])
+        blocks = Lookup(self._packed(_blocks(newest, within)), [*within, "block"])
         # There are at most 256 wide blocks, so they stay broadcast when the narrow ones no longer are.
         self._levels = {size: blocks.narrowed(F.col("block_len") == size) for size in (_NARROW_BLOCK, _WIDE_BLOCK)}
 
     def attach(self, rows: DataFrame, address: str, prefix: str = "") -> DataFrame:
         """Add the winning entry's columns, named with ``prefix``; null where no entry holds the address."""
-        matched = rows.withColumns({"_address": ip.ip_number(address), "_entry": F.lit(None)})
+        return self.attach_by_number(rows, ip.ip_number(address), prefix)
+
+    def attach_by_number(self, rows: DataFrame, number: Column, prefix: str = "") -> DataFrame:
+        """Like ``attach``, for an address that has been parsed already."""
+        matched = rows.withColumns({"_address": number, "_entry": F.lit(None)})
         for block_len, blocks in self._levels.items():
             host_bits = ip.ADDRESS_BITS - block_len
-            slot = F.shiftright("_address", host_bits - _SLOT_BITS).bitwiseAND(_SLOTS - 1).cast("int")
-            winner = F.get("_block_entries", F.get("_block_winners", slot))
+            winner = self._winner(F.shiftright("_address", host_bits - _SLOT_BITS).bitwiseAND(_SLOTS - 1).cast("int"))
             matched = blocks.attach(matched, [*self._within, F.shiftright("_address", host_bits)], prefix="_block_")
             matched = matched.select(*rows.columns, "_address", F.coalesce("_entry", winner).alias("_entry"))
-        return matched.select(*rows.columns, *(F.col("_entry")[name].alias(prefix + name) for name in self.columns))
+        return matched.select(*rows.columns, *(self._field(name).alias(prefix + name) for name in self.columns))
+
+    def _packed(self, blocks: DataFrame) -> DataFrame:
+        return blocks
+
+    def _winner(self, slot: Column) -> Column:
+        return F.get("_block_entries", F.get("_block_winners", slot))
+
+    def _field(self, name: str) -> Column:
+        return F.col("_entry")[name]
+
+
+class _FlagMatcher(SubnetMatcher):
+    """A matcher for one boolean column without nulls.
+
+    A block is two bitmaps, of the slots that are ``held`` and those whose flag is ``raised``. At 64 bytes, however
+    many entries lie in it, the index stays broadcast long after one with the entries would have the rows shuffled.
+    """
+
+    def _packed(self, blocks: DataFrame) -> DataFrame:
+        def bitmap(bits: str) -> Column:
+            def word(start: Column) -> Column:
+                highest_first, zero = F.reverse(F.slice(bits, start + 1, _WORD_BITS)), F.lit(0).cast("long")
+                return F.aggregate(highest_first, zero, lambda high, bit: F.shiftleft(high, 1) + bit.cast("long"))
+
+            return F.transform(F.lit(list(range(0, _SLOTS, _WORD_BITS))), word)
+
+        bits = {
+            "held": F.transform("winners", lambda place: place >= 0),
+            "raised": F.transform("winners", lambda place: or_else(F.get("entries", place)[self.columns[0]], False)),
+        }
+        return blocks.withColumns(bits).withColumns({name: bitmap(name) for name in bits}).drop("entries", "winners")
+
+    def _winner(self, slot: Column) -> Column:
+        word, bit = F.shiftright(slot, 6), slot.bitwiseAND(_WORD_BITS - 1)
+        held, raised = (F.getbit(F.get(f"_block_{name}", word), bit) == 1 for name in ("held", "raised"))
+        return F.when(held, raised)
+
+    def _field(self, name: str) -> Column:
+        return F.col("_entry")
 
 
 def _blocks(networks: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -110,11 +156,20 @@ class Privacy:
 
     def __init__(self, subnet_lookup: DataFrame, within: Sequence[str] = ()) -> None:
         stated = subnet_lookup.where(is_filled("privacy")).withColumn("private", F.col("privacy") == PRIVATE)
-        self._matcher = SubnetMatcher(stated, ["private", "cidr"], within)
+        self._stated, self._within = checkpoint(stated.select(*within, "cidr", "row_no", "private")), within
+        self._flags = _FlagMatcher(self._stated, ["private"], within)
+
+    @cached_property
+    def _matcher(self) -> SubnetMatcher:
+        return SubnetMatcher(self._stated, ["private", "cidr"], self._within)
 
     def flag(self, rows: DataFrame, address: str) -> DataFrame:
         """Add the boolean ``private``, which is never null."""
-        matched = self._matcher.attach(rows, address, prefix="_privacy_")
+        return self.flag_by_number(rows, ip.ip_number(address))
+
+    def flag_by_number(self, rows: DataFrame, number: Column) -> DataFrame:
+        """Like ``flag``, for an address that has been parsed already."""
+        matched = self._flags.attach_by_number(rows, number, prefix="_privacy_")
         return matched.select(*rows.columns, or_else("_privacy_private", False).alias("private"))
 
     def classify(self, rows: DataFrame, address: str) -> DataFrame:
