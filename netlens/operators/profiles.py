@@ -37,7 +37,7 @@ class ProfileMatcher:
     """
 
     def __init__(self, profiles: DataFrame) -> None:
-        self._rules = Lookup(_readable_rules(profiles), _KEYS)
+        self._rules = Lookup(_readable_rules(profiles).withColumn("hash", F.xxhash64(*_KEYS)), ["hash"])
         self._shapes_json = self._rules.entries.agg(F.to_json(F.collect_set("shape"))).first()[0]
 
     def with_profile_names(self, flows: DataFrame) -> DataFrame:
@@ -100,7 +100,10 @@ class ProfileMatcher:
         probes = conversations.withColumns(numbers).select("*", F.posexplode_outer(shapes).alias("_shape_no", "_shape"))
         rest = _accepts({name: F.col(f"_rule_{name}") for name in ("port_from", "port_to", "protocol")})
         keys = _keys(F.col("_shape"), F.col("_client"), F.col("_server"), F.col("server_port"))
-        return self._rules.attach(probes, list(keys.values()), how, prefix="_rule_", provided=rest)
+        # Spark looks up one number faster than three, so the hash is the join key. The keys confirm each hit; they
+        # are subtracted, since a plain equality would become part of the join key again.
+        fits = all_of(key - F.col(f"_rule_{name}").cast("long") == 0 for name, key in keys.items())
+        return self._rules.attach(probes, [F.xxhash64(*keys.values())], how, prefix="_rule_", provided=fits & rest)
 
 
 def audit_profiles(flows: DataFrame, profiles: DataFrame) -> DataFrame:
