@@ -18,7 +18,7 @@ from netlens.operators.inventory import resolve_hosts
 from netlens.operators.lookup import Lookup
 from netlens.operators.metrics import METRICS, Metric, SampleCleaner
 from netlens.sources.index import Index
-from netlens.workspace import observed, write_through
+from netlens.workspace import observed, tasks_for, write_through
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def sync_metrics(
     minutes = TimeRange(first, last + timedelta.resolution).widened(_MINUTE)
     seen = history.where(F.col("clock").between(math.ceil(first.timestamp()), math.floor(last.timestamp())))
     names = monitored.cleaner.names
-    aligned, valid, invalid = _align_and_count(monitored.cleaner.clean(seen), names)
+    aligned, valid, invalid = _align_and_count(monitored.cleaner.clean(seen), names, seen.count())
 
     rows = metrics.name_hosts(aligned.dropna(how="all", subset=names), monitored.addresses, names)
     rows = rows.where(minutes.contains_ms("timestamp_ms"))
@@ -94,11 +94,18 @@ def sync_metrics(
     return report
 
 
-def _align_and_count(samples: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
-    """From one pass over the samples: the aligned slots, and the valid and invalid samples of each reported metric."""
+def _align_and_count(
+    samples: DataFrame, names: Sequence[str], most_samples: int
+) -> tuple[DataFrame, dict[str, int], dict[str, int]]:
+    """From one pass over the samples: the aligned slots, and the valid and invalid samples of each reported metric.
+
+    Aligning sorts all that a task holds, and a file of history unpacks to many times its size. The samples are
+    therefore first dealt out by host and slot, in shares of bounded size.
+    """
     columns = {(name, valid): f"_{name}_{valid}" for name in names for valid in (True, False)}
     tallies = (metrics.slot_tally(*kind).alias(column) for kind, column in columns.items())
-    aligned = metrics.asof_nearest(metrics.with_slots(samples), names, *tallies)
+    slotted = metrics.with_slots(samples).repartition(tasks_for(samples.sparkSession, most_samples), "hostid", "slot")
+    aligned = metrics.asof_nearest(slotted, names, *tallies)
     aligned, sums = observed(aligned, **{column: or_else(F.sum(column), 0) for column in columns.values()})
     aligned = write_through(aligned.drop(*columns.values()))
     counts = dict(zip(columns, map(sums.get.get, columns.values())))
