@@ -60,15 +60,17 @@ def stream_connections(
     seen.prepare(extended(_HOST_WINDOW, outbound=BOOLEAN, peer=TEXT), settings)
 
     def count_new_peers(batch: DataFrame, batch_id: int) -> None:
-        with cached(checks.distinct_peers(checks.in_fixed_windows(batch, width), hosts)) as peers:
-            windows = _open_windows(peers, counts, batch_id, settings.lateness)
-            if windows is None:
-                return
-            known = seen.revisions(windows, before=batch_id)
-            with cached(peers.where(windows.contains("window_end")).join(known, list(_PEER_KEYS), "left_anti")) as new:
-                seen.store(new, batch_id, settings)
-                gains = checks.count_peers(new, privacy_during(privacy, windows))
-                counts.store(_added(gains, counts.read(windows, before=batch_id)), batch_id, settings)
+        in_windows = checks.in_fixed_windows(batch, width)
+        ends = in_windows.select("ts", "window_end", F.explode(F.array(checks.CLIENT, checks.SERVER)).alias("host_ip"))
+        windows = _open_windows(hosts.matching(ends), counts, batch_id, settings.lateness)
+        if windows is None:
+            return
+        peers, known = checks.distinct_peers(in_windows, hosts), seen.revisions(windows, before=batch_id)
+        with cached(peers.where(windows.contains("window_end")).join(known, list(_PEER_KEYS), "left_anti")) as new:
+            gains = checks.count_peers(new, privacy_during(privacy, windows))
+            counts.store(_added(gains, counts.read(windows, before=batch_id)), batch_id, settings)
+            # This comes last, since writing to a table drops every cache that was computed from it.
+            seen.store(new, batch_id, settings)
 
     return settings.start(flows.writeStream.foreachBatch(count_new_peers))
 
